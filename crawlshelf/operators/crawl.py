@@ -1,0 +1,91 @@
+"""The steps of a running crawl. Its state is one row per URL, which waits until it is settled one way or another."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crawlshelf.functions import urls
+from crawlshelf.operators import frontier, links, seeds
+from crawlshelf.operators.domains import AllowList
+from crawlshelf.operators.pages import is_ok
+from crawlshelf.operators.skew import top_per_group
+
+STATE = (
+    "fingerprint string, url string, host string, kind string, priority int, found_in int, "
+    "attempts int, state string, cycle int"
+)
+# A fetcher's answer to one request: a page, or else an `error_kind` and a `message` as in the fetch log.
+RESPONSE = (
+    "fingerprint string, capture_id bigint, url string, final_url string, kind string, status int, html string, "
+    "fetched_at timestamp_ntz, node string, error_kind string, message string"
+)
+
+
+def pages_in(responses: DataFrame) -> DataFrame:
+    return responses.where(F.isnull("error_kind"))
+
+
+def failures_in(responses: DataFrame) -> DataFrame:
+    return responses.where(F.isnotnull("error_kind")).withColumnsRenamed({"capture_id": "event_id", "fetched_at": "ts"})
+
+
+def _as_waiting(requests: DataFrame, cycle: int) -> DataFrame:
+    """One waiting row per canonical URL, which bypasses the seen set if any of its requests does."""
+    return (
+        frontier.with_fingerprints(requests)
+        .groupBy("fingerprint", F.col("canonical_url").alias("url"))
+        .agg(F.max(F.struct("priority", "kind")).alias("most_urgent"), F.bool_or("bypass_dedup").alias("bypass_dedup"))
+        .select(
+            "fingerprint",
+            "url",
+            urls.host(F.col("url")).alias("host"),
+            "most_urgent.kind",
+            "most_urgent.priority",
+            F.lit(cycle).alias("found_in"),
+            F.lit(0).alias("attempts"),
+            F.lit("waiting").alias("state"),
+            F.lit(cycle).alias("cycle"),
+            "bypass_dedup",
+        )
+    )
+
+
+def initial_state(start_entries: DataFrame, allowed: AllowList) -> DataFrame:
+    request = {"kind": F.lit("index"), "priority": F.lit(0), "bypass_dedup": F.lit(True)}
+    return allowed.onsite(_as_waiting(seeds.accepted(start_entries).withColumns(request), 0)).drop("bypass_dedup")
+
+
+def choose_batch(waiting: DataFrame, budget: int) -> DataFrame:
+    """Up to `budget` URLs per host, books first and then the longest waiting, each with its `attempt_no`."""
+    chosen = top_per_group(waiting, ["host"], [F.desc("priority"), F.col("found_in"), F.col("url")], budget, "slot")
+    return chosen.select("fingerprint", "url", "host", "slot", "kind", (F.col("attempts") + 1).alias("attempt_no"))
+
+
+def settle(waiting: DataFrame, batch: DataFrame, responses: DataFrame, cycle: int, max_retries: int) -> DataFrame:
+    """The waiting rows after a batch: 'fetched', 'unanswered', 'given_up', or 'waiting' for their (next) turn."""
+    usable = responses.groupBy("fingerprint").agg(F.bool_or(F.isnull("error_kind") & is_ok()).alias("usable"))
+    state = (
+        F.when(F.isnull("attempt_no"), "waiting")
+        .when(F.isnull("usable"), "unanswered")
+        .when(F.col("usable"), "fetched")
+        .when(F.col("attempt_no") > max_retries, "given_up")
+        .otherwise("waiting")
+    )
+    return (
+        waiting.join(batch.select("fingerprint", "attempt_no"), "fingerprint", "left")
+        .join(usable, "fingerprint", "left")
+        .withColumns({"attempts": F.coalesce("attempt_no", "attempts"), "state": state, "cycle": F.lit(cycle)})
+        .select(waiting.columns)
+    )
+
+
+def linked_urls(responses: DataFrame, cycle: int) -> DataFrame:
+    """The URLs that the usable pages among the responses link to."""
+    return _as_waiting(links.requests_from(links.find_links(pages_in(responses))), cycle)
+
+
+def newcomers(linked: DataFrame, allowed: AllowList, known: DataFrame, seen_before: DataFrame) -> DataFrame:
+    """The linked URLs that join the crawl. Tag lists ignore what earlier crawls saw, but no URL joins twice."""
+    onsite = allowed.onsite(linked)
+    unseen = frontier.not_among(onsite.where("not bypass_dedup"), seen_before).union(onsite.where("bypass_dedup"))
+    in_crawl = known.join(linked, "fingerprint", "left_semi")
+    return unseen.join(in_crawl, "fingerprint", "left_anti").drop("bypass_dedup")

@@ -1,0 +1,76 @@
+"""The crawl itself: cycles of choosing URLs, having them fetched and following their links."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crawlshelf.functions.times import HOUR
+from crawlshelf.operators import crawl, merge, records
+from crawlshelf.operators.attempts import MAX_RETRIES
+from crawlshelf.operators.domains import AllowList
+from crawlshelf.operators.hosts import DELAY_SECONDS
+from crawlshelf.sources import fetchers
+from crawlshelf.sources.catalogue import apply_changes
+from crawlshelf.sources.folders import Output, Source
+from crawlshelf.sources.scratch import materialize, scratch_scope
+
+log = logging.getLogger(__name__)
+
+# What a host can be asked for in one day.
+DAILY_BUDGET = 24 * HOUR // DELAY_SECONDS
+
+
+def live_crawl_loop(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    exchange_dir: str | None = None,
+    budget: int = DAILY_BUDGET,
+    max_retries: int = MAX_RETRIES,
+) -> DataFrame:
+    """Crawl from the start list until no URL is waiting, update the catalogue, and list what became of each URL.
+
+    With `exchange_dir`, batches go to outside fetchers; without, the stored pages and the fetch log answer them.
+    """
+    source = Source(spark, input_dir)
+    if exchange_dir:
+        fetch = fetchers.outside_fetchers(exchange_dir)
+    else:
+        fetch = fetchers.from_archive(source.read("crawl_pages"), source.read("fetch_log"), max_retries + 1)
+    return run_crawl(source, Output(spark, output_dir), fetch, budget, max_retries)
+
+
+def run_crawl(source: Source, output: Output, fetch: fetchers.Fetcher, budget: int, max_retries: int) -> DataFrame:
+    """Run cycles of at most `budget` requests per host. After a stop it goes on with the unfinished cycle.
+
+    Each cycle adds to `crawl_responses`, and then one version to `crawl_state`: the URLs it settled and all
+    those still waiting. The end of the crawl updates `book_catalogue` and `seen_fingerprints`.
+    """
+    if budget < 1:
+        raise ValueError("the budget must allow at least one request per host")
+    allowed = AllowList(source.read("allowed_domains"))
+    seen_before = output.current("seen_fingerprints", source)
+    state, responses = output.table("crawl_state", crawl.STATE), output.table("crawl_responses", crawl.RESPONSE)
+    is_waiting = F.col("state") == "waiting"
+
+    state.append(crawl.initial_state(source.read("start_urls"), allowed), "cycle-0")
+    while not (waiting := state.read_last_write().where(is_waiting)).isEmpty():
+        cycle = len(state.versions)
+        label = f"cycle-{cycle}"
+        log.info("crawl cycle %d", cycle)
+        with scratch_scope(source.spark):
+            batch = materialize(crawl.choose_batch(waiting, budget))
+            if not responses.has(label):
+                responses.append(fetch(batch, cycle), label)
+            answers = responses.read_last_write()
+            known = state.read().where(~is_waiting).union(waiting)
+            found = crawl.newcomers(materialize(crawl.linked_urls(answers, cycle)), allowed, known, seen_before)
+            state.append(crawl.settle(waiting, batch, answers, cycle, max_retries).unionByName(found), label)
+
+    settled, answers = state.read().where(~is_waiting), responses.read()
+    harvested = records.harvest(crawl.pages_in(answers), crawl.failures_in(answers))
+    apply_changes(source, output, merge.changes_from_harvest(harvested))
+    fetched = settled.where("state = 'fetched'").select("fingerprint")
+    output.extend("seen_fingerprints", source, fetched.join(seen_before, "fingerprint", "left_anti"))
+    return settled

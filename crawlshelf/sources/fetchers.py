@@ -1,0 +1,57 @@
+"""Where a running crawl gets its pages. The library itself never touches the network."""
+
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crawlshelf.functions import urls
+from crawlshelf.operators.crawl import RESPONSE
+from crawlshelf.operators.skew import top_per_group
+from crawlshelf.sources import files
+from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.table import Table
+
+Fetcher = Callable[[DataFrame, int], DataFrame]
+"""Takes a batch of requests and the cycle's number, and returns RESPONSE rows for the requests it could try."""
+
+
+def outside_fetchers(exchange_dir: str, timeout_seconds: float = 86_400, poll_seconds: float = 5) -> Fetcher:
+    """Hand batches to other programs through a shared folder.
+
+    Each batch appears as a new version of the table `requests`, labelled `cycle-<n>`. The fetchers answer with
+    Parquet files in `responses/cycle-<n>`, followed by an empty `_SUCCESS`.
+    """
+
+    def fetch(batch: DataFrame, cycle: int) -> DataFrame:
+        spark, inbox = batch.sparkSession, f"{exchange_dir}/responses/cycle-{cycle}"
+        Table(spark, f"{exchange_dir}/requests").replace(batch, f"cycle-{cycle}")
+        deadline = time.monotonic() + timeout_seconds
+        while not files.exists(spark, f"{inbox}/_SUCCESS"):
+            if time.monotonic() >= deadline:
+                raise TimeoutError(f"no answer in {inbox}; run the crawl again to keep waiting for this batch")
+            time.sleep(poll_seconds)
+        return spark.read.schema(RESPONSE).parquet(inbox)
+
+    return fetch
+
+
+def from_archive(pages: DataFrame, log: DataFrame, max_attempts: int) -> Fetcher:
+    """Answer the n-th attempt at a URL with its n-th stored page or logged error, as a cache would.
+
+    That shows what a start list, an allow-list or a budget leads to without asking any host again.
+    """
+    errors = log.where(F.isnotnull("error_kind")).select(
+        F.col("event_id").alias("capture_id"), "url", "status", F.col("ts").alias("fetched_at"), "node", "error_kind", "message"
+    )
+    stored = pages.drop("kind").unionByName(errors.distinct(), allowMissingColumns=True)
+    stored = stored.withColumn("fingerprint", urls.fingerprint(F.col("url"))).drop("url")
+    order = [F.col("fetched_at"), F.col("capture_id"), F.col("error_kind")]
+    answers = materialize(top_per_group(stored, ["fingerprint"], order, max_attempts, "attempt_no"))
+
+    def fetch(batch: DataFrame, _cycle: int) -> DataFrame:
+        asked = batch.select("fingerprint", "attempt_no", "url", "kind")
+        return answers.join(asked, ["fingerprint", "attempt_no"]).drop("attempt_no")
+
+    return fetch
