@@ -1,6 +1,6 @@
 """General helpers for composing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
 
+def apply_lambda(sql: str, first: Column, second: Column) -> Column:
+    """Apply a SQL lambda of two arguments. A large expression is built much faster from text than call by call."""
+    return F.get(F.call_function("zip_with", F.array(first), F.array(second), F.expr(sql)), 0)
+
+
+def looked_up(key: Column, values: Mapping) -> Column:
+    """The constant that `values` holds for the key; null for any other key."""
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[key]
+
+
 def whole_division(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -6,50 +6,34 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.columns import bind
-
-# As in attribute values, a name without its semicolon is no entity before '=': '?a=1&copy=2' stays.
-_ENTITY = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
+from crawlshelf.functions.columns import apply_lambda
 
 # All standard names as one searchable text of "\1&name\2meaning" entries, the everyday ones first.
-_NAMES = sorted(html5, key=lambda name: (not html5[name].isascii(), len(name)))
-_NAMED = "".join(f"\1&{name}\2{html5[name]}" for name in _NAMES)
+_NAMES = "".join(f"\1&{name}\2{html5[name]}" for name in sorted(html5, key=lambda name: (not html5[name].isascii(), len(name))))
 # Browsers read the numbers 128 to 159 as Windows-1252.
 _WINDOWS_RANGE = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
+# As in attribute values, a name without its semicolon is no entity before '=': '?a=1&copy=2' stays.
+_ENTITY = "&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
+# Eight significant digits are enough to tell that a number lies beyond Unicode.
+_NUMBER = "bigint(conv(regexp_extract(piece, '0*([0-9a-fA-F]{1,8})'), if(piece RLIKE '[xX]', 16, 10), 10))"
+
+_DECODE = f"""(text, names) -> if(NOT contains(text, '&'), text, array_join(transform(
+    regexp_extract_all(text, '{_ENTITY}|&|[^&]+', 0),
+    piece -> CASE
+        WHEN startswith(piece, '&#') THEN transform(array({_NUMBER}), number -> CASE
+            WHEN number >= 128 AND number < 160 THEN substr('{_WINDOWS_RANGE}', int(number) - 127, 1)
+            WHEN number = 0 OR number > {0x10FFFF} OR number >= {0xD800} AND number <= {0xDFFF}
+                THEN '\N{REPLACEMENT CHARACTER}'
+            ELSE decode(unhex('0000FEFF' || lpad(hex(number), 8, '0')), 'UTF-32')
+        END)[0]
+        WHEN startswith(piece, '&') AND contains(names, piece || chr(2))
+            THEN substring_index(substr(names, instr(names, piece || chr(2)) + length(piece) + 1, 2), chr(1), 1)
+        ELSE piece
+    END
+), ''))"""
+
 
 def decode_entities(text: Column) -> Column:
     """`text` with every entity replaced once; unknown names stay as written."""
-
-    def decode(source: Column) -> Column:
-        pieces = F.regexp_extract_all(source, F.lit(f"{_ENTITY}|&|[^&]+"), 0)
-        return F.when(F.contains(source, F.lit("&")), F.array_join(F.transform(pieces, _meaning), "")).otherwise(source)
-
-    return bind(text, decode)
-
-
-def _meaning(piece: Column) -> Column:
-    entry = F.concat(piece, F.lit("\2"))
-    named = bind(
-        F.lit(_NAMED),
-        lambda names: F.when(
-            F.contains(names, entry),
-            F.substring_index(F.substr(names, F.position(entry, names) + F.length(entry), F.lit(2)), "\1", 1),
-        ),
-    )
-    meaning = F.when(F.startswith(piece, F.lit("&#")), _numbered(piece)).when(F.startswith(piece, F.lit("&")), named)
-    return F.coalesce(meaning, piece)
-
-
-def _numbered(entity: Column) -> Column:
-    def character(number: Column) -> Column:
-        return (
-            F.when(number.between(128, 159), F.substr(F.lit(_WINDOWS_RANGE), number - 127, F.lit(1)))
-            .when(number.between(0xD800, 0xDFFF) | ~number.between(1, 0x10FFFF), "\N{REPLACEMENT CHARACTER}")
-            .otherwise(F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(number), 8, "0"))), "UTF-32"))
-        )
-
-    # Eight significant digits are enough to tell that a number is beyond Unicode.
-    digits = F.regexp_extract(entity, "0*([0-9a-fA-F]{1,8})", 1)
-    base = F.when(F.rlike(entity, F.lit("[xX]")), 16).otherwise(10)
-    return bind(F.call_function("conv", digits, base, F.lit(10)).cast("bigint"), character)
+    return apply_lambda(_DECODE, text, F.lit(_NAMES))

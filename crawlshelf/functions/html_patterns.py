@@ -1,0 +1,117 @@
+"""The regular expressions behind `markup`, in Java's dialect and meant to be matched ignoring case.
+
+All repetition is possessive, so matching neither backtracks nor recurses, however long or broken a page is.
+"""
+
+import re
+from collections.abc import Sequence
+from functools import cache
+from itertools import product
+from typing import NamedTuple
+
+# Regular expressions cannot count, so nesting is spelled out to this depth below a selected element. One that
+# nests deeper is taken to reach the end of the page, which loses none of its content.
+NESTING = 20
+
+VOID_TAGS = "br|img|hr|input|meta|link|area|base|col|embed|source|track|wbr"
+INLINE_TAGS = "a|span|p|b|i|u|em|strong|small|font"
+LIST_TAGS = "table|ul|ol|dl|select"
+ITEM_TAGS = "li|td|th|tr|tbody|dd|dt|option"
+RAW_TAGS = ("script", "style")
+
+NAME = r"[a-z][^\s/>]*+"
+NAME_ENDS = r"(?![^\s/>])"
+VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
+CAPTURED_VALUE = r"""(?:\s*=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
+ATTRIBUTES = rf"(?>[^>=/]+|=\s*{VALUE}|/(?!>))*+"
+TEXT = r"(?>[^<]+|<(?![a-z/!?]))++"
+
+_RAW_TEXT = {tag: rf"(?>[^<]+|<(?!/{tag}))*+" for tag in RAW_TAGS}
+_COMMENT = r"!--(?>[^-]+|-(?!->))*+(?:-->)?|[!?][^>]*>?"
+_HIDDEN = "|".join([_COMMENT, *(rf"{tag}{NAME_ENDS}{text}[^>]*>?" for tag, text in _RAW_TEXT.items())])
+# A tag, or a whole comment, script or style.
+MARKUP = rf"<(?>{_HIDDEN}|/?{NAME}{ATTRIBUTES}/?>?)"
+
+_STEP = re.compile(r"([a-z][a-z0-9]*)(?:(\.|#|\[([\w-]+)\*=)([\w/-]+)(?(3)\]))?")
+
+
+class Step(NamedTuple):
+    """One step of a selector."""
+
+    tag: str
+    start: str
+    """Takes '<' and the name of a matching start tag."""
+    clues: tuple[str, ...]
+    """Plain texts, one of which is part of every matching start tag."""
+
+
+@cache
+def step(text: str) -> Step:
+    parsed = _STEP.fullmatch(text)
+    if not parsed:
+        raise ValueError(f"unsupported selector step {text!r}: use tag, tag.class, tag#id or tag[attribute*=text]")
+    tag, test, attribute, wanted = parsed.groups()
+    if not test:
+        spellings = product("<", *(sorted({letter, letter.upper()}) for letter in tag[:2]))
+        return Step(tag, f"<{tag}{NAME_ENDS}", tuple(map("".join, spellings)))
+    if test == "#":
+        attribute, value = "id", rf"""'{wanted}'|"{wanted}"|{wanted}[\s>]"""
+    elif test == ".":
+        attribute, value = "class", rf"""'(?:[^']*\s)?{wanted}[\s']|"(?:[^"]*\s)?{wanted}[\s"]|{wanted}[\s>]"""
+    else:
+        value = rf"""(?:'[^']*|"[^"]*|[^\s>"']*){wanted}"""
+    return Step(tag, rf"<{tag}(?=\s{up_to_attribute(attribute)}\s*=\s*(?-i:{value}))", (wanted,))
+
+
+def up_to_attribute(name: str) -> str:
+    """Inside a start tag, everything up to and including the name of an attribute."""
+    wanted = rf"{name}(?![^\s/>=])"
+    return rf"(?>[\s/]*+(?!{wanted})[^\s/>=]+(?:\s*=\s*{VALUE})?)*+[\s/]*+{wanted}"
+
+
+def everything_before(target: str) -> str:
+    return rf"(?>[^<]+|(?!{target})(?>{MARKUP}|<))*+"
+
+
+def skip_to(target: str) -> str:
+    """Opens a pattern: goes on at the previous match and steps over whole tags, so nothing hidden can match."""
+    return rf"(?i)\G{everything_before(target)}"
+
+
+def family(tag: str) -> str:
+    """Elements of one family follow the same rules for what ends them."""
+    if tag in RAW_TAGS:
+        return tag
+    return "inline" if re.fullmatch(INLINE_TAGS, tag) else "list" if re.fullmatch(LIST_TAGS, tag) else "block"
+
+
+def element(steps: Sequence[Step]) -> str:
+    """A whole element, tags included, that matches any of the steps."""
+    starts: dict[str, list[str]] = {}
+    for each in steps:
+        starts.setdefault(family(each.tag), []).append(each.start)
+    return "|".join(
+        rf"(?=<(?<{kind}>{NAME}))(?:{'|'.join(alike)}){ATTRIBUTES}(?:/>|>{content(kind)}(?:</\k<{kind}>\s*>)?)"
+        for kind, alike in starts.items()
+    )
+
+
+def content(kind: str, depth: int = NESTING) -> str:
+    """What lies inside an element of a family, up to the first end tag that was not opened there."""
+    return _RAW_TEXT.get(kind) or rf"(?>[^<]+|<(?>{child(kind, depth)}|(?!/[a-z])))*+"
+
+
+@cache
+def child(kind: str, depth: int = NESTING) -> str:
+    """What may follow a '<' in `content`: a tag that needs no partner, hidden markup, or a nested element."""
+    unpaired = VOID_TAGS if kind == "inline" else f"{INLINE_TAGS}|{VOID_TAGS}"
+    # Directly inside a list, item tags need no partner either. For a nested element that is settled while
+    # matching: its guard group holds '' if it is a list and otherwise '>', which never precedes a name.
+    if depth < NESTING:
+        unpaired += rf"|\k<{kind}Guard{depth + 1}>(?:{ITEM_TAGS})"
+    elif kind == "list":
+        unpaired += f"|{ITEM_TAGS}"
+    guard = rf"(?=(?:(?=(?:{LIST_TAGS}){NAME_ENDS})|[a-z][^>]*)(?<{kind}Guard{depth}>>?))"
+    inside = content(kind, depth - 1) if depth else "(?s:.*)"
+    nested = rf"{guard}(?<{kind}{depth}>{NAME}){ATTRIBUTES}(?>/>|>?{inside}(?:</\k<{kind}{depth}>\s*>)?)"
+    return rf"/?(?:{unpaired}){NAME_ENDS}{ATTRIBUTES}/?>?|{_HIDDEN}|{nested}"

@@ -5,59 +5,27 @@ A selector is a CSS descendant chain of steps like `a`, `div#info`, `span.next`
 
 Comments, scripts and styles hide their markup. An element ends at its own end tag or, if it has none, at the
 first end tag that was not opened inside it. As in browsers, the end tag of a paragraph or of an inline element
-never ends a block, and that of an item never ends the list or table around it.
+never ends a block, and that of an item never ends the list or table it lies in.
 """
 
-import re
-from collections.abc import Iterable
-from functools import cache, reduce
-from itertools import product
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlshelf.functions import html_patterns as html
 from crawlshelf.functions.entities import decode_entities
-
-# Regular expressions cannot count, so nesting is spelled out to this depth below a selected element. One that
-# nests deeper is taken to reach the end of the page, which loses none of its content.
-NESTING = 20
-
-_VOID = "br|img|hr|input|meta|link|area|base|col|embed|source|track|wbr"
-_INLINE = "a|span|p|b|i|u|em|strong|small|font"
-_LISTS = "table|ul|ol|dl|select"
-_ITEMS = "li|t[dhr]|tbody|d[dt]|option"
-
-_NAME = r"[a-z][^\s/>]*"
-_NAME_ENDS = r"(?![^\s/>])"
-_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
-_CAPTURED_VALUE = r"""(?:\s*=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
-_ATTRIBUTES = rf"(?>[^>=/]+|=\s*{_VALUE}|/(?!>))*+"
-_TEXT = r"(?>[^<]+|<(?![a-z/!?]))++"
-_RAW_TEXT = {tag: rf"(?>[^<]+|<(?!/{tag}))*+" for tag in ("script", "style")}
-_COMMENT = r"!--(?>[^-]+|-(?!->))*+(?:-->)?|[!?][^>]*>?"
-_HIDDEN = "|".join([_COMMENT, *(rf"{tag}{_NAME_ENDS}{text}[^>]*>?" for tag, text in _RAW_TEXT.items())])
-_MARKUP = rf"<(?>{_HIDDEN}|/?{_NAME}{_ATTRIBUTES}/?>?)"
+from crawlshelf.functions.html_patterns import ATTRIBUTES, CAPTURED_VALUE, MARKUP, NAME, NAME_ENDS, TEXT
 
 # Joins excerpts: an end tag that nothing opened keeps an unclosed element out of the next excerpt.
 _BOUNDARY = "</excerpt>"
 
-_STEP = re.compile(r"([a-z][a-z0-9]*)(?:(\.|#|\[([\w-]+)\*=)([\w/-]+)(?(3)\]))?")
-
-
-class _Step(NamedTuple):
-    tag: str
-    start: str
-    """Pattern that takes '<' and the name of a matching start tag."""
-    clues: tuple[str, ...]
-    """Plain texts, one of which is part of every matching start tag."""
-
 
-def excerpts(html: Column, selectors: Iterable[str]) -> Column:
+def excerpts(page: Column, selectors: Iterable[str]) -> Column:
     """The markup of the outermost elements at which any of `selectors` begins, in document order."""
-    steps = dict.fromkeys(_step(selector.split()[0]) for selector in selectors)
-    return _outermost(html, list(steps))
+    return _outermost(page, list(dict.fromkeys(html.step(selector.split()[0]) for selector in selectors)))
 
 
 def elements(parts: Column, selector: str) -> Column:
@@ -69,123 +37,69 @@ def elements(parts: Column, selector: str) -> Column:
 def attributes(parts: Column, selector: str, name: str) -> Column:
     """The decoded values of an attribute on all matches that have it."""
     scope, last = _descend(parts, selector)
-    skipped = _skip_to(f"{last.start}{_up_to_attribute(name)}")
-    pattern = rf"{skipped}{last.start}(?={_up_to_attribute(name)}{_CAPTURED_VALUE}){_ATTRIBUTES}/?>"
-    return F.transform(F.regexp_extract_all(scope, F.lit(pattern), 1), decode_entities)
+    named = html.up_to_attribute(name)
+    pattern = f"{html.skip_to(last.start + named)}{last.start}(?={named}{CAPTURED_VALUE}){ATTRIBUTES}/?>"
+    return F.transform(_all(scope, pattern), decode_entities)
 
 
 def own_text(parts: Column, selector: str) -> Column:
     """The first text node that lies directly inside a match, decoded; null if there is none."""
     scope, last = _descend(parts, selector)
-    opening = f"{last.start}{_ATTRIBUTES}"
-    # A nested match that starts with text comes first in the document, so the outer one gives way to it.
-    before_text = rf"(?>(?!{opening}>[^<])<(?>{_nodes(last.tag, NESTING)}))*+"
-    pattern = rf"{_skip_to(last.start)}{opening}(?:/>|>(?=(?:{before_text}({_TEXT}))?))"
-    return decode_entities(F.get(F.array_remove(F.regexp_extract_all(scope, F.lit(pattern), 1), ""), 0))
+    up_to_text = f"{last.start}{ATTRIBUTES}>(?><(?>{html.child('inline')}))*+{TEXT}"
+    leads = F.array_remove(_all(scope, f"{html.skip_to(last.start)}(?=({up_to_text})?){MARKUP}"), "")
+    # A match that is nested before the text of another one reaches its own text first.
+    first = F.aggregate(leads, F.lit(None).cast("string"), lambda best, lead: F.when(F.instr(best, lead) <= 1, best).otherwise(lead))
+    return decode_entities(F.regexp_replace(first, rf"(?i)\A(?>(?:{TEXT})?{MARKUP})++", ""))
 
 
-def plain_text(markup: Column) -> Column:
+def plain_text(piece: Column) -> Column:
     """All text of a piece of markup, decoded."""
-    return decode_entities(F.regexp_replace(markup, f"(?i){_MARKUP}", ""))
+    return decode_entities(F.regexp_replace(piece, f"(?i){MARKUP}", ""))
 
 
-def labelled_lines(markup: Column, label: str) -> Column:
+def labelled_lines(piece: Column, label: str) -> Column:
     """Each element matching the step `label`, with what follows it up to a line break or the next label."""
-    step = _step(label)
-    rest = _everything_before(f"{step.start}|<br{_NAME_ENDS}")
-    return F.regexp_extract_all(markup, F.lit(f"{_skip_to(step.start)}({_element([step])}{rest})"), 1)
+    heading = html.step(label)
+    rest = html.everything_before(f"{heading.start}|<br{NAME_ENDS}")
+    return _all(piece, f"{html.skip_to(heading.start)}({html.element([heading])}{rest})")
+
+
+def label_of(line: Column, label: str) -> Column:
+    """The label element with which one of `labelled_lines` begins."""
+    return F.regexp_extract(line, rf"(?i)\A{html.element([html.step(label)])}", 0)
+
 
+def after_label(line: Column, label: str) -> Column:
+    return F.regexp_replace(line, rf"(?i)\A{html.element([html.step(label)])}", "")
 
-def start_tags(html: Column, names: Iterable[str]) -> Column:
+
+def start_tags(page: Column, names: Iterable[str]) -> Column:
     """A page's start tags with the given names, as written."""
-    start = f"<(?:{'|'.join(names)}){_NAME_ENDS}"
-    return F.regexp_extract_all(html, F.lit(rf"{_skip_to(start)}({start}{_ATTRIBUTES}/?>)"), 1)
+    start = f"<(?:{'|'.join(names)}){NAME_ENDS}"
+    return _all(page, f"{html.skip_to(start)}({start}{ATTRIBUTES}/?>)")
 
 
 def attribute_of(start_tag: Column, name: str) -> Column:
     """An attribute of a start tag as written; '' if it has none."""
-    return F.regexp_extract(start_tag, rf"(?i)\A<{_NAME}+{_up_to_attribute(name)}{_CAPTURED_VALUE}", 1)
+    return F.regexp_extract(start_tag, rf"(?i)\A<{NAME}{html.up_to_attribute(name)}{CAPTURED_VALUE}", 1)
+
+
+def _all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern))
 
 
-def _descend(parts: Column, selector: str) -> tuple[Column, _Step]:
+def _descend(parts: Column, selector: str) -> tuple[Column, html.Step]:
     """The markup in which the selector's last step may match, and that step."""
-    steps = [_step(text) for text in selector.split()]
+    steps = [html.step(text) for text in selector.split()]
     likely = F.filter(parts, lambda part: reduce(or_, (F.contains(part, F.lit(clue)) for clue in steps[0].clues)))
     scope = F.array_join(likely, _BOUNDARY)
-    for step in steps[:-1]:
-        inside = rf"{_skip_to(step.start)}{step.start}{_ATTRIBUTES}(?:/>|>({_content(step.tag)}))"
-        scope = F.array_join(F.regexp_extract_all(scope, F.lit(inside), 1), _BOUNDARY)
+    for outer in steps[:-1]:
+        inside = f"{html.skip_to(outer.start)}{outer.start}{ATTRIBUTES}(?:/>|>({html.content(html.family(outer.tag))}))"
+        scope = F.array_join(_all(scope, inside), _BOUNDARY)
     return scope, steps[-1]
 
 
-def _outermost(markup: Column, steps: list[_Step]) -> Column:
-    alike: dict[str, list[_Step]] = {}
-    for step in steps:
-        alike.setdefault(_content(step.tag), []).append(step)
-    skipped = _skip_to("|".join(step.start for step in steps))
-    pattern = rf"{skipped}({'|'.join(map(_element, alike.values()))}|\z)"
-    return F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), 1), "")
-
-
-@cache
-def _step(text: str) -> _Step:
-    parsed = _STEP.fullmatch(text)
-    if not parsed:
-        raise ValueError(f"unsupported selector step {text!r}: use tag, tag.class, tag#id or tag[attribute*=text]")
-    tag, test, attribute, wanted = parsed.groups()
-    if not test:
-        spellings = product("<", *(sorted({letter, letter.upper()}) for letter in tag[:2]))
-        return _Step(tag, f"<{tag}{_NAME_ENDS}", tuple(map("".join, spellings)))
-    attribute, value = {
-        "#": ("id", rf"""'{wanted}'|"{wanted}"|{wanted}[\s>]"""),
-        ".": ("class", rf"""'(?:[^']*\s)?{wanted}[\s']|"(?:[^"]*\s)?{wanted}[\s"]|{wanted}[\s>]"""),
-    }.get(test, (attribute, rf"""(?:'[^']*|"[^"]*|[^\s>"']*){wanted}"""))
-    return _Step(tag, rf"<{tag}(?=\s{_up_to_attribute(attribute)}\s*=\s*(?-i:{value}))", (wanted,))
-
-
-def _up_to_attribute(name: str) -> str:
-    wanted = rf"{name}(?![^\s/>=])"
-    return rf"(?>[\s/]*+(?!{wanted})[^\s/>=]+(?:\s*=\s*{_VALUE})?)*+[\s/]*{wanted}"
-
-
-def _everything_before(target: str) -> str:
-    return rf"(?>[^<]+|(?!{target})(?>{_MARKUP}|<))*+"
-
-
-def _skip_to(target: str) -> str:
-    """Continues at the previous match and steps over whole tags, so that nothing hidden can match."""
-    return rf"(?i)\G{_everything_before(target)}"
-
-
-def _element(steps: list[_Step]) -> str:
-    """A whole element for any of `steps`, which must agree in what their content is."""
-    tag = steps[0].tag
-    opening = rf"(?=<(?<{tag}Name>{_NAME}))(?:{'|'.join(step.start for step in steps)})"
-    return rf"{opening}{_ATTRIBUTES}(?:/>|>{_content(tag)}(?:</\k<{tag}Name>\s*>)?)"
-
-
-def _content(tag: str) -> str:
-    return _RAW_TEXT.get(tag) or _content_of(_nodes(tag, NESTING))
-
-
-def _content_of(nodes: str) -> str:
-    return rf"(?>[^<]+|<(?>{nodes}|(?!/[a-z])))*+"
-
-
-@cache
-def _nodes(tag: str, depth: int) -> str:
-    """What may follow a '<' inside the selected element `tag`, with `depth` more levels to spell out."""
-    family, unpaired = ("i", _VOID) if re.fullmatch(_INLINE, tag) else ("b", f"{_INLINE}|{_VOID}")
-    if re.fullmatch(_LISTS, tag):
-        family = "l"
-    name, guard = f"{family}{depth}", f"{family}g{depth}"
-    # Item tags are unpaired directly inside a list. For a nested element that is decided while matching: its
-    # guard group holds '' if it is a list and otherwise '>', which cannot stand before an item's name.
-    if depth < NESTING:
-        unpaired += rf"|\k<{family}g{depth + 1}>(?:{_ITEMS})"
-    elif family == "l":
-        unpaired += f"|{_ITEMS}"
-    opening = rf"(?=(?:(?=(?:{_LISTS})\b)|[^>]*)(?<{guard}>>?))(?<{name}>{_NAME}){_ATTRIBUTES}"
-    inside = _content_of(_nodes(tag, depth - 1)) if depth else "(?s:.*)"
-    child = rf"{opening}(?>/>|>?{inside}(?:</\k<{name}>\s*>)?)"
-    return rf"/?(?:{unpaired}){_NAME_ENDS}{_ATTRIBUTES}/?>?|{_HIDDEN}|{child}"
+def _outermost(piece: Column, steps: Sequence[html.Step]) -> Column:
+    skipped = html.skip_to("|".join(each.start for each in steps))
+    # Matching the end of the text as well keeps the search from trying every position of the remainder.
+    return F.array_remove(_all(piece, rf"{skipped}({html.element(steps)}|\z)"), "")

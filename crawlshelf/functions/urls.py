@@ -6,7 +6,7 @@ Crawled links are often malformed, so these work on the text and never reject or
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.columns import bind
+from crawlshelf.functions.columns import apply_lambda
 from crawlshelf.functions.text import first_match
 
 # The address of a book's detail page; the group is the book's number.
@@ -14,6 +14,33 @@ DETAIL_URL = r"^https?://[^/]+/subject/([0-9]+)/"
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 _ORIGIN = rf"\A(?:{_SCHEME})?(?://[^/?#]*)?"
+_PATH = rf"regexp_extract(link, r'{_ORIGIN}(?:\.\.?(?:/|(?![^?#])))*+([^?#]*)')"
+
+_WITHOUT_DOT_SEGMENTS = rf"""link -> if(NOT (contains(link, '/.') OR contains(':' || link, ':.')), link, concat(
+    regexp_extract(link, r'{_ORIGIN}', 0),
+    aggregate(
+        regexp_extract_all(regexp_replace({_PATH}, r'/\.\.?\z', '$0/'), '/[^/]*|[^/]+', 0),
+        '',
+        (done, segment) -> CASE segment
+            WHEN '/..' THEN regexp_replace(done, r'(?:\A|/)[^/]*+\z', '')
+            WHEN '/.' THEN done
+            ELSE done || segment
+        END
+    ),
+    regexp_extract(link, '(?s)[?#].*', 0)
+))"""
+
+_RESOLVE = rf"""(base, href) -> CASE
+    WHEN href = '' OR startswith(href, '#') THEN substring_index(base, '#', 1) || href
+    WHEN startswith(href, '?') THEN regexp_extract(base, '[^?#]*', 0) || href
+    ELSE transform(array(CASE
+        WHEN href RLIKE r'\A{_SCHEME}' THEN ''
+        WHEN startswith(href, '//') THEN regexp_extract(base, r'\A{_SCHEME}', 0)
+        WHEN startswith(href, '/') THEN regexp_extract(base, r'{_ORIGIN}', 0)
+        WHEN base RLIKE r'\A(?:{_SCHEME})?//[^/?#]*+(?!/)' THEN regexp_extract(base, r'{_ORIGIN}', 0) || '/'
+        ELSE regexp_extract(base, r'{_ORIGIN}(?:[^?#]*/)?', 0)
+    END || href), {_WITHOUT_DOT_SEGMENTS})[0]
+END"""
 
 
 def is_web_url(url: Column) -> Column:
@@ -71,32 +98,4 @@ def route(url: Column) -> Column:
 
 def resolve(base: Column, href: Column) -> Column:
     """The target of a link on the page at `base`, by RFC 3986 section 5.2."""
-
-    def after(pattern: str) -> Column:
-        return F.concat(F.regexp_extract(base, pattern, 0), href)
-
-    rooted_base = F.regexp_replace(base, rf"\A((?:{_SCHEME})?//[^/?#]*+)(?!/)", "$1/")
-    joined = (
-        F.when(href.rlike(rf"\A{_SCHEME}"), href)
-        .when(href.startswith("//"), after(rf"\A{_SCHEME}"))
-        .when(href.startswith("/"), after(_ORIGIN))
-        .otherwise(F.concat(F.regexp_extract(rooted_base, rf"{_ORIGIN}(?:[^?#]*/)?", 0), href))
-    )
-    first = F.substring(href, 1, 1)
-    return (
-        F.when(first.isin("", "#"), after(r"\A[^#]*"))
-        .when(first == "?", after(r"\A[^?#]*"))
-        .otherwise(bind(joined, _without_dot_segments))
-    )
-
-
-def _without_dot_segments(url: Column) -> Column:
-    def step(done: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(done, r"(?:\A|/)[^/]*+\z", "")
-        return F.when(segment == "/..", parent).when(segment == "/.", done).otherwise(F.concat(done, segment))
-
-    origin, path, rest = (F.regexp_extract(url, rf"(?s)({_ORIGIN})([^?#]*)(.*)", part) for part in (1, 2, 3))
-    path = F.regexp_replace(F.regexp_replace(path, r"\A(?:\.\.?(?:/|\z))++", ""), r"/\.\.?\z", "$0/")
-    segments = F.regexp_extract_all(path, F.lit("/[^/]*|[^/]+"), 0)
-    dotted = url.contains("/.") | url.contains(":.") | url.startswith(".")
-    return F.when(dotted, F.concat(origin, F.aggregate(segments, F.lit(""), step), rest)).otherwise(url)
+    return apply_lambda(_RESOLVE, base, href)

@@ -1,4 +1,4 @@
-"""Tag suggestions from what other books by the same people, of the same publisher or series are tagged with.
+"""Tag suggestions from other editions of a book, and from other books of its author, publisher or series.
 
 A tag's confidence for a book is the highest that any of the book's traits gives it. A book's best tags are
 therefore always among the best tags of its traits, and the model needs to keep no others.
@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import books
-from crawlshelf.functions.columns import is_true
+from crawlshelf.functions.columns import is_true, looked_up
 from crawlshelf.models.holdout import held_out, traits
 from crawlshelf.operators.skew import HotKeys, salted_join, top_per_group
 from crawlshelf.sources.scratch import materialize
 
 # The trait that all books have, which supplies the most common tags when nothing else is known.
 ANY_BOOK = "*"
-# A trait's tag shares are pulled towards those of all books as if by this many further books.
-SMOOTHING_BOOKS = 5.0
+# A trait's tag shares are pulled towards those of all books as if by this many further books. One other
+# edition says a lot about a book; one other book of its publisher says little.
+SMOOTHING_BOOKS = {"title": 2, "isbn": 2, "author": 10, "publisher": 10, "series": 10}
 
 
 def examples(catalogue: DataFrame) -> DataFrame:
     """Each book's `traits` and `tags`, and whether it is for `training`."""
     tags = books.distinct_tags(F.col("js_tags"))
-    described = F.array_append(traits("author", "translator", "publisher", "series"), ANY_BOOK)
+    described = F.array_append(traits(*SMOOTHING_BOOKS), ANY_BOOK)
     training = is_true(F.size(tags) > 0) & ~held_out()
     return catalogue.select("book_id", described.alias("traits"), tags.alias("tags"), training.alias("training"))
 
@@ -40,7 +41,8 @@ def train(training: DataFrame, count: int = 3) -> DataFrame:
     sizes = together.where(F.isnull("tag")).select("trait", F.col("count").alias("books"))
     sized = salted_join(pairs, sizes, ["trait"])
     overall = sized.where(F.col("trait") == ANY_BOOK).select("tag", (F.col("count") / F.col("books")).alias("share"))
-    confidence = (F.col("count") + F.col("share") * SMOOTHING_BOOKS) / (F.col("books") + SMOOTHING_BOOKS)
+    smoothing = F.coalesce(looked_up(F.substring_index("trait", "=", 1), SMOOTHING_BOOKS), F.lit(0))
+    confidence = (F.col("count") + F.col("share") * smoothing) / (F.col("books") + smoothing)
     scored = HotKeys(pairs, ["tag"]).join(sized, overall).select("trait", "tag", confidence.alias("confidence"))
     return top_per_group(scored, ["trait"], [F.desc("confidence"), F.col("tag")], count, "place").drop("place")
 

@@ -49,9 +49,10 @@ def page_retries(pages: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     verdicts = materialize(classify(pages).select("capture_id", "url", "kind", "verdict", "fetched_at"))
     ok = F.col("verdict") == "ok"
     history = ordered(verdicts, ["url"], ["fetched_at", "capture_id"]).add(
-        attempt_no=running_sum((~ok).cast("int")), recovered=following(F.when(ok, True))
+        attempt_no=running_sum((~ok).cast("int")), next_ok=following(F.when(ok, F.col("capture_id")))
     )
-    return history.rows.where(~ok).withColumns({"action": _action(max_retries), "recovered": F.isnotnull("recovered")})
+    judged = {"action": _action(max_retries), "recovered": F.isnotnull("next_ok")}
+    return history.rows.where(~ok).withColumns(judged).drop("next_ok")
 
 
 def retry_requests(retries: DataFrame) -> DataFrame:

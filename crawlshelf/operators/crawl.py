@@ -18,6 +18,13 @@ RESPONSE = (
     "fingerprint string, capture_id bigint, url string, final_url string, kind string, status int, html string, "
     "fetched_at timestamp_ntz, node string, error_kind string, message string"
 )
+EXAMINED_RESPONSE = f"{RESPONSE}, usable boolean, links array<struct<pos: int, url: string, kind: string>>"
+
+
+def examine(responses: DataFrame) -> DataFrame:
+    """Add whether each response is `usable`, and its `links`, so that the cycle need not read its body again."""
+    judged = responses.withColumn("usable", F.isnull("error_kind") & is_ok())
+    return judged.withColumn("links", F.when(F.col("usable"), links.links_of_page()))
 
 
 def pages_in(responses: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def choose_batch(waiting: DataFrame, budget: int) -> DataFrame:
 
 def settle(waiting: DataFrame, batch: DataFrame, responses: DataFrame, cycle: int, max_retries: int) -> DataFrame:
     """The waiting rows after a batch: 'fetched', 'unanswered', 'given_up', or 'waiting' for their (next) turn."""
-    usable = responses.groupBy("fingerprint").agg(F.bool_or(F.isnull("error_kind") & is_ok()).alias("usable"))
+    usable = responses.groupBy("fingerprint").agg(F.bool_or("usable").alias("usable"))
     state = (
         F.when(F.isnull("attempt_no"), "waiting")
         .when(F.isnull("usable"), "unanswered")
@@ -78,14 +85,11 @@ def settle(waiting: DataFrame, batch: DataFrame, responses: DataFrame, cycle: in
     )
 
 
-def linked_urls(responses: DataFrame, cycle: int) -> DataFrame:
-    """The URLs that the usable pages among the responses link to."""
-    return _as_waiting(links.requests_from(links.find_links(pages_in(responses))), cycle)
-
-
-def newcomers(linked: DataFrame, allowed: AllowList, known: DataFrame, seen_before: DataFrame) -> DataFrame:
+def newcomers(responses: DataFrame, cycle: int, allowed: AllowList, known: DataFrame, seen_before: DataFrame) -> DataFrame:
     """The linked URLs that join the crawl. Tag lists ignore what earlier crawls saw, but no URL joins twice."""
-    onsite = allowed.onsite(linked)
-    unseen = frontier.not_among(onsite.where("not bypass_dedup"), seen_before).union(onsite.where("bypass_dedup"))
-    in_crawl = known.join(linked, "fingerprint", "left_semi")
-    return unseen.join(in_crawl, "fingerprint", "left_anti").drop("bypass_dedup")
+    linked = _as_waiting(allowed.onsite(links.requests_from(responses)), cycle)
+    barriers = known.select("fingerprint", F.lit(True).alias("absolute")).union(seen_before.select("fingerprint", F.lit(False)))
+    # Narrowing both large sets to the linked URLs first spares a small cycle from shuffling them.
+    met = barriers.join(linked, "fingerprint", "left_semi").toDF("barred", "absolute")
+    is_barred = (F.col("fingerprint") == F.col("barred")) & (F.col("absolute") | ~F.col("bypass_dedup"))
+    return linked.join(met, is_barred, "left_anti").drop("bypass_dedup")

@@ -76,11 +76,9 @@ def people(keep_spaces: bool = False) -> FieldGroup:
     """Authors and translators. Names lose all spaces; with `keep_spaces` one stays between words."""
 
     def names(entries: Column, label: str) -> Column:
-        def heading(entry: Column) -> Column:
-            return F.get(markup.elements(F.array(entry), INFO_LABEL), 0)
-
         def is_wanted(entry: Column) -> Column:
-            return (entry.contains(label[0]) | entry.contains("&#")) & markup.plain_text(heading(entry)).contains(label)
+            heading = markup.plain_text(markup.label_of(entry, INFO_LABEL))
+            return (entry.contains(label[0]) | entry.contains("&#")) & heading.contains(label)
 
         def links_or_whole(body: Column) -> Column:
             links = markup.elements(F.array(body), "a")
@@ -89,8 +87,7 @@ def people(keep_spaces: bool = False) -> FieldGroup:
         def clean(name: Column) -> Column:
             return trim_unicode(F.regexp_replace(markup.plain_text(name), "[ \n]+", " " if keep_spaces else ""))
 
-        entry = F.get(F.filter(entries, is_wanted), 0)
-        body = or_default(bind(entry, lambda text: F.substr(text, F.length(heading(text)) + 1)), "")
+        body = or_default(markup.after_label(F.get(F.filter(entries, is_wanted), 0), INFO_LABEL), "")
         return F.array_remove(F.transform(bind(body, links_or_whole), clean), "")
 
     def add_to(rows: DataFrame, page: Column) -> DataFrame:
@@ -121,11 +118,11 @@ def _facts(rows: DataFrame, page: Column) -> DataFrame:
         return trim_unicode(F.regexp_extract("_info", pattern, group))
 
     publisher = F.when(F.col("_info").rlike(entry("publisher")), trim_unicode(strip_tags(text(entry("publisher")))))
-    plain = ("publish_date", "pages", "price", "binding", "subtitle", "original_title")
     facts = {
         "publisher": publisher.otherwise(UNKNOWN),
-        **{field: text(entry(field)) for field in plain},
+        **{field: text(entry(field)) for field in ("publish_date", "pages", "price", "binding")},
         "isbn": text(entry("isbn", "(.*?)(?:<br|</div>)")),
+        **{field: text(entry(field)) for field in ("subtitle", "original_title")},
         "series": text(entry("series", r"\p{IsWhite_Space}*<(span|a)(?:\s[^>]*)?>(.*?)</\1>"), 2),
     }
     return rows.withColumn("_info", F.array_join(markup.elements(page, INFO_BLOCK), "")).withColumns(facts).drop("_info")

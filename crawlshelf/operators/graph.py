@@ -1,57 +1,53 @@
 """Algorithms on links (src, dst): chains, distances, connected groups and PageRank.
 
-Every iteration is written to shared storage, so lineage stays short and a lost executor costs one step. Most
-URLs of a crawl are books, which link nowhere; the loops leave such leaves out and attach them at the end.
+Loops write their state to shared storage, so lineage stays short and a lost executor costs one step. Most URLs
+of a crawl are books, which link nowhere; the loops leave such leaves out and attach them at the end.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.operators.skew import HotKeys, salted_join
-from crawlshelf.sources.scratch import materialize, materialize_measuring
+from crawlshelf.sources.scratch import materialize
+
+STRIDE_GROWTH = 4
+WAVES_PER_WRITE = 5
 
 
 def follow(pointers: DataFrame) -> DataFrame:
-    """Walk from every `node` along `next`, which is another node or null, doubling the stride each time.
+    """Walk from every `node` along `next`, which is another node or null, in ever longer strides.
 
-    A walk that `ended` has its last node as `target`, `steps` away. Any other runs into a cycle: the targets of
-    those walks are exactly the nodes on cycles, and for such a node `lowest` is the smallest one of its cycle.
+    A walk that `ended` has its last node as `target`, `steps` away. All others run into a cycle.
     """
     walks = materialize(
         pointers.select(
             "node",
             "next",
             F.coalesce("next", "node").alias("target"),
-            F.isnotnull("next").cast("int").alias("steps"),
+            F.isnotnull("next").cast("bigint").alias("steps"),
             F.isnull("next").alias("ended"),
             F.col("node").alias("lowest"),
         )
     )
-    open_targets = None
-    while True:
-        ahead = walks.select(F.col("node").alias("target"), F.struct("target", "steps", "ended", "lowest").alias("ahead"))
-        advanced = salted_join(walks.where("not ended"), ahead, ["target"]).select(
-            "node",
-            "next",
-            "ahead.target",
-            (F.col("steps") + F.col("ahead.steps")).alias("steps"),
-            "ahead.ended",
-            F.least("lowest", "ahead.lowest").alias("lowest"),
-            (F.col("ahead.ended") | (F.col("ahead.lowest") < F.col("lowest"))).alias("progressed"),
-        )
-        walks, counts = materialize_measuring(
-            advanced.unionByName(walks.where("ended").withColumn("progressed", F.lit(False))),
-            open=F.count_if(~F.col("ended")),
-            progressed=F.count_if("progressed"),
+    stride = 1
+    # If a longer walk ends at all, one of its later nodes has a walk that ends at the very edge of the stride.
+    while not walks.where(F.col("ended") & (F.col("steps") == stride - 1)).isEmpty():
+        walks, stride = _lengthen(walks), stride * STRIDE_GROWTH
+    return walks
+
+
+def _lengthen(walks: DataFrame) -> DataFrame:
+    """Continue each open walk with the walks that start at its target. `lowest` is the smallest node passed."""
+    ahead = walks.select(F.col("node").alias("target"), F.struct("target", "steps", "ended", "lowest").alias("ahead"))
+    longer = walks.where("not ended")
+    hubs = HotKeys(longer, ["target"])
+    for _ in range(STRIDE_GROWTH - 1):
+        longer = hubs.join(longer, ahead).selectExpr(
+            "node", "next", "ahead.target", "steps + ahead.steps AS steps", "ahead.ended", "least(lowest, ahead.lowest) AS lowest"
         )
-        if not counts["open"]:
-            break
-        if not counts["progressed"]:
-            # Only cycles are left. Every walk has reached its cycle once the set of targets stops shrinking.
-            before, open_targets = open_targets, walks.where("not ended").select("target").distinct().count()
-            if open_targets in (before, counts["open"]):
-                break
-    return walks.drop("progressed")
+    return materialize(longer.union(walks.where("ended")))
 
 
 def chains(pointers: DataFrame) -> DataFrame:
@@ -65,24 +61,33 @@ def chains(pointers: DataFrame) -> DataFrame:
     walks = follow(salted_join(pointers, nodes, ["next"], "left").select("node", F.col("held").alias("next")))
     ending = F.when(F.isnull("next"), "last_page").otherwise("missing")
     endings = pointers.select(F.col("node").alias("target"), ending.alias("ending"))
-    finished = salted_join(walks.where("ended"), endings, ["target"]).select(
+    found = salted_join(walks.where("ended"), endings, ["target"]).select(
         "node", F.col("target").alias("last"), (F.col("steps") + 1).alias("length"), "ending"
     )
-    looping = walks.where("not ended")
-    return finished if looping.isEmpty() else finished.unionByName(_loops(looping).withColumn("ending", F.lit("loop")))
+    if not (looping := walks.where("not ended")).isEmpty():
+        found = found.unionByName(_loops(looping).withColumn("ending", F.lit("loop")))
+    return found.withColumn("length", F.col("length").cast("int"))
 
 
 def _loops(walks: DataFrame) -> DataFrame:
-    """A looping walk enters its cycle at some node, goes around once, and stops at the node before that entry."""
-    on_cycle = walks.select(F.col("target").alias("node")).distinct().withColumn("on_cycle", F.lit(True))
-    marked = materialize(walks.select("node", "next", "lowest").join(on_cycle, "node", "left"))
-    cycles = marked.where("on_cycle")
-    laps = salted_join(cycles, cycles.groupBy("lowest").count(), ["lowest"]).select(
-        F.col("next").alias("target"), F.col("node").alias("last"), "count"
-    )
-    entries = follow(marked.select("node", F.when(F.isnull("on_cycle"), F.col("next")).alias("next")))
-    length = (F.col("steps") + F.col("count")).cast("int")
-    return salted_join(entries, laps, ["target"]).select("node", "last", length.alias("length"))
+    """A looping walk enters its cycle at some node, makes one lap, and stops at the node before that entry."""
+    cycles = _cycle_nodes(walks)
+    entries = follow(walks.join(cycles, "node", "left_anti").select("node", "next").union(cycles.select("node", F.lit(None))))
+    laps = cycles.select(F.col("next").alias("target"), F.col("node").alias("last"), "lap")
+    return salted_join(entries, laps, ["target"]).select("node", "last", (F.col("steps") + F.col("lap")).alias("length"))
+
+
+def _cycle_nodes(walks: DataFrame) -> DataFrame:
+    """The nodes on cycles, each with the length of a `lap`. They are the targets of walks that are long enough."""
+    while True:
+        targets = walks.join(walks.select(F.col("target").alias("node")).distinct(), "node")
+        laps = targets.groupBy("lowest").agg(F.count("*").alias("lap"))
+        cycles = materialize(HotKeys(walks, ["lowest"]).join(targets, laps))
+        # Two targets have the same next node only where a tail joins a cycle or another tail.
+        on_tails = cycles.groupBy("next").count().where("count > 1")
+        if cycles.where("lap >= steps").isEmpty() and on_tails.isEmpty():
+            return cycles
+        walks = _lengthen(walks)
 
 
 def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -92,6 +97,7 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     a junction, so the search visits junctions only and its iterations do not grow with the length of a list.
     """
     links, starts = materialize(links), starts.select("node").distinct()
+    hubs = HotKeys(links, ["src"])
     sources = links.select(F.col("src").alias("dst")).distinct()
     inner = materialize(salted_join(links, sources, ["dst"], "left_semi"))
     ways_in = (
@@ -100,24 +106,18 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
         .union(starts.select("node", F.lit(None), F.lit(2)))
     )
     sole_parents = ways_in.groupBy("node").agg(F.when(F.sum("ways") == 1, F.min("src")).alias("next"))
-    hanging = follow(sole_parents).where("ended").select("node", F.col("target").alias("junction"), "steps")
+    hanging = follow(sole_parents).where("ended").select(F.col("node").alias("src"), F.col("target").alias("junction"), "steps")
 
-    junctions = hanging.where("steps = 0").select(F.col("node").alias("dst"))
-    arriving = salted_join(inner, junctions, ["dst"], "left_semi")
+    junctions = hanging.where("steps = 0").select(F.col("src").alias("dst"))
     shortcuts = (
-        HotKeys(inner, ["src"])
-        .join(arriving, hanging.withColumnRenamed("node", "src"))
+        hubs.join(salted_join(inner, junctions, ["dst"], "left_semi"), hanging)
         .where(F.col("junction") != F.col("dst"))
         .groupBy(F.col("junction").alias("src"), "dst")
         .agg((F.min("steps") + 1).alias("length"))
     )
     junction_depths = _shortest_paths(materialize(shortcuts), starts).withColumnRenamed("node", "junction")
-    source_depths = salted_join(hanging, junction_depths, ["junction"]).select(
-        F.col("node").alias("src"), (F.col("depth") + F.col("steps")).alias("depth")
-    )
-    offers = salted_join(links, source_depths, ["src"]).select(
-        F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"), F.col("src").alias("parent")
-    )
+    next_depths = salted_join(hanging, junction_depths, ["junction"]).selectExpr("src", "int(depth + steps + 1) AS depth")
+    offers = hubs.join(links, next_depths).select(F.col("dst").alias("node"), "depth", F.col("src").alias("parent"))
     offers = offers.union(starts.select("node", F.lit(0), F.lit(None)))
     return offers.groupBy("node").agg(F.min(F.struct("depth", "parent")).alias("best")).select("node", "best.*")
 
@@ -125,89 +125,87 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
 def _shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Bellman-Ford over links with a `length`. Only nodes that just improved pass their depth on."""
     hubs = HotKeys(links, ["src"])
-    known = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("improved"))
+    known = senders = starts.select("node", F.lit(0).alias("depth"))
+    best = F.least(F.min("depth"), F.min("offer"))
     while True:
-        senders = known.where("improved").select(F.col("node").alias("src"), "depth")
-        offers = hubs.join(links, senders).select(F.col("dst").alias("node"), (F.col("depth") + F.col("length")).alias("offer"))
-        best = F.least(F.min("depth"), F.min("offer"))
-        known, counts = materialize_measuring(
+        offers = hubs.join(links, senders.toDF("src", "depth")).selectExpr("dst AS node", "depth + length AS offer")
+        compared = materialize(
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
-            .agg(best.alias("depth"), (~F.equal_null(best, F.min("depth"))).alias("improved")),
-            improved=F.count_if("improved"),
+            .agg(best.alias("depth"), F.equal_null(best, F.min("depth")).alias("same"))
         )
-        if not counts["improved"]:
-            return known.drop("improved")
+        known, senders = compared.drop("same"), compared.where("not same").drop("same")
+        if senders.isEmpty():
+            return known
 
 
 def components(links: DataFrame) -> DataFrame:
     """Each linked `node` with the smallest node of its connected group as `component`. Direction is ignored.
 
-    Every node hooks onto its smallest neighbour and each resulting tree collapses into its root, which at least
-    halves the graph every second iteration.
+    Every node hooks onto its smallest neighbour and each resulting tree collapses into its root. That at least
+    halves the graph every second time, and what is left is solved in the same way.
     """
-    members = None
-    links = materialize(links.select("src", "dst"))
-    while True:
-        ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least("src", "dst").alias("low"))
-        hooks = ends.groupBy("node").agg(F.min(F.when(F.col("low") < F.col("node"), F.col("low"))).alias("next"))
-        roots = follow(hooks).select("node", "target")
-        if members is None:
-            members = roots.toDF("node", "component")
-        else:
-            moved = salted_join(members, roots.toDF("component", "root"), ["component"], "left")
-            members = materialize(moved.select("node", F.coalesce("root", "component").alias("component")))
-        collapsed = links
-        for end in ("src", "dst"):
-            collapsed = HotKeys(links, [end]).join(collapsed, roots.toDF(end, f"{end}_root"))
-        links, counts = materialize_measuring(
-            collapsed.select("src_root", "dst_root").toDF("src", "dst").where("src != dst").distinct(), left=F.count("*")
-        )
-        if not counts["left"]:
-            return members
+    return _collapse(materialize(links.select("src", "dst")))
+
+
+def _collapse(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least("src", "dst").alias("low"))
+    hooks = ends.groupBy("node").agg(F.min(F.when(F.col("low") < F.col("node"), F.col("low"))).alias("next"))
+    roots = follow(hooks).select("node", F.col("target").alias("component"))
+    rooted = links
+    for end in links.columns:
+        rooted = HotKeys(links, [end]).join(rooted, roots.toDF(end, f"{end}_root"))
+    between_trees = materialize(rooted.select("src_root", "dst_root").toDF("src", "dst").where("src != dst").distinct())
+    if between_trees.isEmpty():
+        return roots
+    merged = salted_join(roots, _collapse(between_trees).toDF("component", "merged"), ["component"], "left")
+    return materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `score`, `in_links` and `out_links`. A node without links shares with all nodes.
 
-    A score is a base that all nodes get, plus what the node `received` over links. Scores add up to 1, so the
-    leaves' part of the base follows from the other nodes' scores, and only the last iteration needs the leaves.
+    Every iteration gives all nodes the same base amount, which then travels along the links. So a score is a
+    weighted sum of waves, where wave k is what reaches a node over k links if every node starts with 1. Waves
+    need no global total between iterations, and they thin out quickly. The weights follow from their sums.
     """
-    if iterations < 1:
-        raise ValueError("PageRank needs at least one iteration")
     links = materialize(links)
     incidences = (
         nodes.select("node", F.lit(0).alias("arrives"), F.lit(0).alias("leaves"))
         .union(links.select("dst", F.lit(1), F.lit(0)))
         .union(links.select("src", F.lit(0), F.lit(1)))
     )
-    degrees, counts = materialize_measuring(
-        incidences.groupBy("node").agg(F.sum("arrives").alias("in_links"), F.sum("leaves").alias("out_links")),
-        nodes=F.count("*"),
-        sources=F.count_if(F.col("out_links") > 0),
-    )
-    sources = degrees.where("out_links > 0")
+    degrees = materialize(incidences.groupBy("node").agg(F.sum("arrives").alias("in_links"), F.sum("leaves").alias("out_links")))
+    sources = degrees.where("out_links > 0").select(F.col("node").alias("src"), (damping / F.col("out_links")).alias("share"))
     hubs = HotKeys(links, ["src"])
-    weighted = hubs.join(links, sources.select(F.col("node").alias("src"), (damping / F.col("out_links")).alias("weight")))
-    inner = materialize(HotKeys(links, ["dst"]).join(weighted, sources.select(F.col("node").alias("dst")), "left_semi"))
-    inner_hubs = HotKeys(inner, ["src"])
-
-    def spread(edges: DataFrame, hot: HotKeys, held: DataFrame | None, base: float) -> DataFrame:
-        score = F.lit(base)
-        if held is not None:
-            edges = hot.join(edges, held.withColumnRenamed("node", "src"), "left")
-            score += F.coalesce("received", F.lit(0.0))
-        return edges.groupBy(F.col("dst").alias("node")).agg(F.sum(score * F.col("weight")).alias("received"))
-
-    size = max(counts["nodes"], 1)
-    received, base, passed_on = None, 1 / size, 0.0
-    for iteration in range(1, iterations + 1):
-        next_base = (1 - damping * (counts["sources"] * base + passed_on)) / size
-        if iteration == iterations:
-            received = spread(weighted, hubs, received, base)
-        else:
-            received, sums = materialize_measuring(spread(inner, inner_hubs, received, base), total=F.sum("received"))
-            passed_on = sums["total"] or 0.0
-        base = next_base
-    score = F.coalesce("received", F.lit(0.0)) + base
+    inner = hubs.join(salted_join(links, sources.select(F.col("src").alias("dst")), ["dst"], "left_semi"), sources)
+    waves = _waves(materialize(inner), sources.select("src"), iterations)
+
+    size, sums = max(degrees.count(), 1), dict(waves.groupBy("wave").sum("amount").collect())
+    # bases[k] is the base of k iterations ago. Whatever does not travel along links makes up the next one.
+    bases = [1 / size]
+    for _ in range(iterations):
+        bases.insert(0, (1 - damping * sum(base * sums.get(wave, 0) for wave, base in enumerate(bases))) / size)
+
+    last_but_one = waves.groupBy("src").agg(F.sum(F.col("amount") * F.get(F.lit(bases), F.col("wave") + 1)).alias("amount"))
+    sent = last_but_one.join(sources, "src")
+    received = hubs.join(links, sent).groupBy(F.col("dst").alias("node")).agg(F.expr("sum(amount * share) AS received"))
+    score = F.coalesce("received", F.lit(0.0)) + bases[0]
     return degrees.join(received, "node", "left").select("node", score.alias("score"), "in_links", "out_links")
+
+
+def _waves(links: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """(src, amount, wave) for the first `count` waves over links with a `share`, or until one dies out."""
+    hubs = HotKeys(links, ["src"])
+    wave = sources.select("src", F.lit(1.0).alias("amount"), F.lit(0).alias("wave"))
+    written = [wave]
+    for first in range(1, count, WAVES_PER_WRITE):
+        numbers, unwritten = range(first, min(first + WAVES_PER_WRITE, count)), []
+        for number in numbers:
+            wave = hubs.join(links, wave).groupBy(F.col("dst").alias("src")).agg(F.expr("sum(amount * share) AS amount"))
+            unwritten.append(wave.withColumn("wave", F.lit(number)))
+        written.append(materialize(reduce(DataFrame.union, unwritten)))
+        wave = written[-1].where(F.col("wave") == numbers[-1])
+        if wave.isEmpty():
+            break
+    return reduce(DataFrame.union, written)

@@ -53,7 +53,7 @@ def batch_effects(catalogue: DataFrame, records: DataFrame, batch_size: int = SI
         ordered(effects, ["node"], ["received_at", "event_id"])
         .add(arrival=position())
         .rows.groupBy("node", (whole_division(F.col("arrival") - 1, batch_size) + 1).alias("batch_no"))
-        .agg(F.count("*").alias("record_count"), *(count.alias(name) for name, count in effect_counts().items()))
+        .agg(F.count("*").alias("record_count"), *effect_counts())
     )
 
 

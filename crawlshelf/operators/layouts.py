@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import markup, urls
+from crawlshelf.functions.columns import looked_up
 from crawlshelf.functions.text import or_default
 from crawlshelf.operators import details, links
 from crawlshelf.operators.graph import components
@@ -83,14 +84,8 @@ def summarize_layouts(assigned: DataFrame) -> DataFrame:
     It is 'blocked' if most of its pages are known to be unusable, 'unrecognised' if most of the others lack what
     the extraction looks for (a new layout, or a block page without a marker), and else 'known'.
     """
-    expected = F.create_map(
-        *(
-            F.lit(part)
-            for kind, selectors in _EXPECTED.items()
-            for part in (kind, [selector.split()[0] for selector in selectors])
-        )
-    )
-    missed = F.col("ok") & ~F.arrays_overlap("landmarks", expected[F.col("kind")])
+    roots = {kind: [selector.split()[0] for selector in selectors] for kind, selectors in _EXPECTED.items()}
+    missed = F.col("ok") & ~F.arrays_overlap("landmarks", looked_up(F.col("kind"), roots))
     layouts = assigned.groupBy("layout_id").agg(
         F.count("*").alias("page_count"),
         F.count_if("ok").alias("ok_pages"),

@@ -1,6 +1,7 @@
 """Link discovery: index pages lead to tag lists, and tag lists to books and to their own next page."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def _list_links(html: Column) -> Column:
 _FINDERS = {"index": _index_links, "list": _list_links}
 
 
-def links_of_page(kinds: Sequence[str] = ("index", "list")) -> Column:
+@cache
+def links_of_page(kinds: tuple[str, ...] = ("index", "list")) -> Column:
     """A page's web links as an array of (pos, url, kind); null unless the page is of one of `kinds`."""
     found = F.coalesce(*(F.when(F.col("kind") == kind, _FINDERS[kind](F.col("html"))) for kind in kinds))
     resolved = F.transform(
@@ -58,7 +60,7 @@ def links_of_page(kinds: Sequence[str] = ("index", "list")) -> Column:
 def find_links(pages: DataFrame, kinds: Sequence[str] = ("index", "list")) -> DataFrame:
     """One row per usable page of the given kinds, with its `links` in place of its body. No shuffle."""
     usable = pages.where(F.col("kind").isin(*kinds) & is_ok())
-    return usable.select("capture_id", "url", "kind", "fetched_at", links_of_page(kinds).alias("links"))
+    return usable.select("capture_id", "url", "kind", "fetched_at", links_of_page(tuple(kinds)).alias("links"))
 
 
 def requests_from(linking_pages: DataFrame) -> DataFrame:

@@ -75,6 +75,6 @@ def upsert(catalogue: DataFrame, changes: DataFrame, clear_errors: bool = False)
     return joined.select("book_id", *(column.alias(name) for name, column in (values | extras).items()))
 
 
-def effect_counts() -> dict[str, Column]:
+def effect_counts() -> list[Column]:
     """Aggregates that count the rows of each `effect`."""
-    return {effect: F.count_if(F.col("effect") == effect) for effect in ("inserted", "modified", "unchanged")}
+    return [F.count_if(F.col("effect") == effect).alias(effect) for effect in ("inserted", "modified", "unchanged")]

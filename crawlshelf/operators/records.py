@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
 from crawlshelf.functions.books import FETCH_FAILED, PARSE_FAILED, PLACEHOLDERS
+from crawlshelf.functions.columns import looked_up
 from crawlshelf.functions.times import clock_text
 from crawlshelf.operators import details
 from crawlshelf.operators.attempts import distinct_attempts
@@ -76,10 +77,8 @@ def from_unparsable_pages(pages: DataFrame) -> DataFrame:
 def from_failures(log: DataFrame) -> DataFrame:
     """A 'fetch_error' record for each attempt that ended in an error."""
     kind = F.col("error_kind")
-    reason = F.when(kind == "http", F.concat_ws(" ", F.lit("HTTP"), "status"))
-    for error_kind, text in ERROR_TEXTS.items():
-        reason = reason.when(kind == error_kind, text)
-    reason = reason.otherwise(F.coalesce("message", F.lit("")))
+    by_status = F.when(kind == "http", F.concat_ws(" ", F.lit("HTTP"), "status"))
+    reason = F.coalesce(by_status, looked_up(kind, ERROR_TEXTS), "message", F.lit(""))
     failures = distinct_attempts(log.where(kind.isNotNull()), "url", "ts", reason.alias("error_info"))
     values = _identity("failed", "ts") | {"title": F.lit(FETCH_FAILED), "error_info": F.col("error_info")}
     return _as_records(failures, "fetch_error", "event_id", values, F.lit(list(ERROR_FIELDS)))

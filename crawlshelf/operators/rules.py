@@ -52,7 +52,7 @@ def load_rules(rule_table: DataFrame, rule_set: str) -> RuleSet:
                 raise InvalidPattern(f"regular expression {row.regex!r} has no group")
             field.rules.append(Rule(row.tier, pattern.text, row.strip_tags))
         except InvalidPattern as problem:
-            unusable.append((row.rule_id, row.field_name, str(problem)))
+            unusable.append({"rule_id": row.rule_id, "field_name": row.field_name, "problem": str(problem)})
     return RuleSet(list(fields.values()), local_table(spark, unusable, "rule_id bigint, field_name string, problem string"))
 
 

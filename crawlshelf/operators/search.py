@@ -14,7 +14,6 @@ from crawlshelf.sources.scratch import materialize
 # Keywords become part of the query plan, so each is compiled once per task. More than this take further scans.
 TERMS_PER_SCAN = 500
 
-_MATCHES = "term_id bigint, book_id string, title string"
 _SKIPPED = "term_id bigint, keyword string, problem string"
 
 
@@ -32,7 +31,7 @@ def by_title(catalogue: DataFrame, keyword: str | None, literal: bool = False) -
 def saved_searches(catalogue: DataFrame, terms: DataFrame, terms_per_scan: int = TERMS_PER_SCAN) -> tuple[DataFrame, DataFrame]:
     """The matches of all saved searches, and the searches that were skipped, each with its `problem`."""
     spark = catalogue.sparkSession
-    matches, skipped = [local_table(spark, [], _MATCHES)], [local_table(spark, [], _SKIPPED)]
+    matches, skipped = [], []
     for chunk in _chunks(terms, terms_per_scan):
         tests, problems = [], []
         for term_id, keyword, literal in chunk:
@@ -41,7 +40,7 @@ def saved_searches(catalogue: DataFrame, terms: DataFrame, terms_per_scan: int =
                     raise InvalidPattern("empty keyword")
                 tests.append(F.when(F.rlike("title", F.lit(_pattern(spark, keyword, literal))), term_id))
             except InvalidPattern as problem:
-                problems.append((term_id, keyword, str(problem)))
+                problems.append({"term_id": term_id, "keyword": keyword, "problem": str(problem)})
         hits = F.array_compact(F.array(*tests).cast("array<bigint>"))
         found = catalogue.select(F.explode(hits).alias("term_id"), "book_id", "title")
         matches.append(materialize(found) if len(chunk) == terms_per_scan else found)
@@ -51,7 +50,10 @@ def saved_searches(catalogue: DataFrame, terms: DataFrame, terms_per_scan: int =
 
 def _chunks(terms: DataFrame, size: int) -> Iterator[list]:
     terms = terms.select("term_id", "keyword", "is_literal")
-    chunk = terms.orderBy("term_id").take(size)
-    while chunk:
+    remaining = terms
+    while True:
+        chunk = remaining.orderBy("term_id").take(size)
         yield chunk
-        chunk = len(chunk) == size and terms.where(F.col("term_id") > chunk[-1].term_id).orderBy("term_id").take(size)
+        if len(chunk) < size:
+            return
+        remaining = terms.where(F.col("term_id") > chunk[-1].term_id)

@@ -5,6 +5,7 @@ A sample only decides how work is divided among tasks. Every row is processed, a
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,22 +35,33 @@ def sample_shares(rows: DataFrame) -> tuple[DataFrame, int] | None:
     return rows.sample(per_share / share, seed=0), per_share
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check for a join without a shuffle."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class HotKeys:
     """The keys that hold more than a task's share of a table. There are about as many as tasks at most."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.shares: dict[int, int] = {}
-        if sampled := sample_shares(rows.select(self.keys)):
-            sample, per_share = sampled
-            counts = sample.groupBy(key_hash(keys)).count().where(F.col("count") > per_share)
-            self.shares = {hashed: math.ceil(count / per_share) for hashed, count in counts.collect()}
+        self._rows, self.keys = rows, list(keys)
+
+    @cached_property
+    def shares(self) -> dict[int, int]:
+        """For the hash of each hot key, how many shares it holds."""
+        sampled = sample_shares(self._rows.select(self.keys))
+        if not sampled:
+            return {}
+        sample, per_share = sampled
+        counts = sample.groupBy(key_hash(self.keys)).count().where(F.col("count") > per_share)
+        return {hashed: math.ceil(count / per_share) for hashed, count in counts.collect()}
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a table with few rows per key: hot rows are dealt out and their partners copied."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
-        if not self.shares:
+        if _will_be_broadcast(lookup) or not self.shares:
             return rows.join(lookup, self.keys, how)
         # Several salts per share, because salts are hashed to tasks and some of them meet again.
         salts = 4 * max(self.shares.values())

@@ -13,7 +13,6 @@ from crawlshelf.operators.hosts import DELAY_SECONDS
 from crawlshelf.sources import fetchers
 from crawlshelf.sources.catalogue import apply_changes
 from crawlshelf.sources.folders import Output, Source
-from crawlshelf.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +50,7 @@ def run_crawl(source: Source, output: Output, fetch: fetchers.Fetcher, budget: i
         raise ValueError("the budget must allow at least one request per host")
     allowed = AllowList(source.read("allowed_domains"))
     seen_before = output.current("seen_fingerprints", source)
-    state, responses = output.table("crawl_state", crawl.STATE), output.table("crawl_responses", crawl.RESPONSE)
+    state, responses = output.table("crawl_state", crawl.STATE), output.table("crawl_responses", crawl.EXAMINED_RESPONSE)
     is_waiting = F.col("state") == "waiting"
 
     state.append(crawl.initial_state(source.read("start_urls"), allowed), "cycle-0")
@@ -59,14 +58,12 @@ def run_crawl(source: Source, output: Output, fetch: fetchers.Fetcher, budget: i
         cycle = len(state.versions)
         label = f"cycle-{cycle}"
         log.info("crawl cycle %d", cycle)
-        with scratch_scope(source.spark):
-            batch = materialize(crawl.choose_batch(waiting, budget))
-            if not responses.has(label):
-                responses.append(fetch(batch, cycle), label)
-            answers = responses.read_last_write()
-            known = state.read().where(~is_waiting).union(waiting)
-            found = crawl.newcomers(materialize(crawl.linked_urls(answers, cycle)), allowed, known, seen_before)
-            state.append(crawl.settle(waiting, batch, answers, cycle, max_retries).unionByName(found), label)
+        batch = crawl.choose_batch(waiting, budget)
+        if not responses.has(label):
+            responses.append(crawl.examine(fetch(batch, cycle)), label)
+        answers = responses.read_last_write()
+        found = crawl.newcomers(answers, cycle, allowed, state.read().where(~is_waiting).union(waiting), seen_before)
+        state.append(crawl.settle(waiting, batch, answers, cycle, max_retries).unionByName(found), label)
 
     settled, answers = state.read().where(~is_waiting), responses.read()
     harvested = records.harvest(crawl.pages_in(answers), crawl.failures_in(answers))

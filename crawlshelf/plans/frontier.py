@@ -73,11 +73,10 @@ def frontier_cycle(spark: SparkSession, input_dir: str, output_dir: str | None =
     seen = output.current("seen_fingerprints", source)
     allowed = AllowList(source.read("allowed_domains"))
     found = materialize(links.requests_from(links.find_links(source.read_for_parsing("crawl_pages"))))
-    link = ("capture_id", "pos")
-    output.table("offsite_links", key=link).append(allowed.offsite(found))
+    output.table("offsite_links").append(allowed.offsite(found))
     admitted = frontier.admit(frontier.with_fingerprints(allowed.onsite(found)).drop("url"), seen)
-    admitted = output.table("frontier", key=link).append(
-        admitted.select(*link, "parent_url", "canonical_url", "fingerprint", "kind", "priority", "bypass_dedup")
+    admitted = output.table("frontier").append(
+        admitted.select("capture_id", "pos", "parent_url", "canonical_url", "fingerprint", "kind", "priority", "bypass_dedup")
     )
     output.extend("seen_fingerprints", source, admitted.where("not bypass_dedup").select("fingerprint"))
     return admitted

@@ -59,5 +59,15 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Tables that streaming jobs update row by row, with the columns that identify a row.
-KEYS = {"book_catalogue": ("book_id",), "keyless_records": ("event_id",)}
+# Published tables in which a later row replaces an earlier one, with the columns that identify a row.
+KEYS = {
+    "book_catalogue": ("book_id",),
+    "keyless_records": ("event_id",),
+    "frontier": ("capture_id", "pos"),
+    "offsite_links": ("capture_id", "pos"),
+    "url_frontier": ("fingerprint",),
+    "url_ledger": ("url",),
+    "host_hours": ("host", "hour_start"),
+    "worker_runs": ("node", "started_at"),
+    "watched_requests": ("request_id",),
+}

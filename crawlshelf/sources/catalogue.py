@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from crawlshelf.operators import keys, merge
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.folders import Output, Source
-from crawlshelf.sources.scratch import materialize_measuring
+from crawlshelf.sources.scratch import materialize
 
 
 def publish_catalogue(output: Output, books: DataFrame) -> DataFrame:
@@ -16,8 +16,7 @@ def publish_catalogue(output: Output, books: DataFrame) -> DataFrame:
 
 def apply_changes(source: Source, output: Output, changes: DataFrame, clear_errors: bool = False) -> DataFrame:
     """Publish the current catalogue with `changes` merged in, and `merge_counts`. Returns the merged rows."""
-    merged = merge.upsert(output.current("book_catalogue", source), changes, clear_errors)
-    merged, counts = materialize_measuring(merged, **merge.effect_counts())
+    merged = materialize(merge.upsert(output.current("book_catalogue", source), changes, clear_errors))
     publish_catalogue(output, merged)
-    output.report("merge_counts", **counts)
+    output.publish("merge_counts", merged.select(merge.effect_counts()))
     return merged

@@ -66,8 +66,8 @@ class Output:
         self.spark, self.path = spark, str(path or unused_path(spark, "output"))
         log.info("publishing to %s", self.path)
 
-    def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schema, key or KEYS.get(name, ()))
+    def table(self, name: str, schema: str | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, KEYS.get(name, ()))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back."""

@@ -1,13 +1,13 @@
 """Small tables made from Python values, such as lists of rejected settings."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """The rows as one partition. An empty table needs no Python worker and is pruned from plans."""
-    if rows:
-        return spark.createDataFrame(rows, schema).coalesce(1)
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+def local_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """The rows as a literal in the plan. Unlike createDataFrame, this starts no Python workers."""
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))

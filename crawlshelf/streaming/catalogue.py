@@ -24,8 +24,7 @@ class _CatalogueSink:
 
     def apply(self, changes: DataFrame, label: str) -> None:
         merged = materialize(merge.upsert(self.books.lookup(changes.select("book_id").distinct()), changes))
-        effects = [count.alias(effect) for effect, count in merge.effect_counts().items()]
-        self.counts.append(merged.select(F.lit(label).alias("batch"), *effects), label)
+        self.counts.append(merged.select(F.lit(label).alias("batch"), *merge.effect_counts()), label)
         self.books.append(merged.drop("effect"), label)
 
 

@@ -44,7 +44,7 @@ def stream_frontier(
     """Collect the links of arriving pages in `url_frontier`, and publish each host's `next_urls` after every batch."""
     job = StreamJob("frontier", spark, input_dir, output_dir, checkpoint_dir, pace)
     allowed, seen = AllowList(job.source.read("allowed_domains")), job.source.read("seen_fingerprints")
-    stored = job.output.table("url_frontier", FRONTIER, key=["fingerprint"])
+    stored = job.output.table("url_frontier", FRONTIER)
     upcoming = job.output.table("next_urls", f"{FRONTIER}, host string, slot int")
 
     def handle(requests: DataFrame, label: str) -> None:
