@@ -39,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
         options = _plain_parameters(job) | (_plain_parameters(Pace) if _is_paced(job) else {})
         for option, (kind, default) in options.items():
             form = {"action": "store_true"} if kind is bool else {"type": kind, "default": default}
-            command.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s" if default else None, **form)
+            command.add_argument(
+                f"--{option.replace('_', '-')}", help="default: %(default)s" if default else None, **form
+            )
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the whole result there instead of printing")
         command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet", help="for --save")

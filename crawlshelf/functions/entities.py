@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from crawlshelf.functions.columns import apply_lambda
 
 # All standard names as one searchable text of "\1&name\2meaning" entries, the everyday ones first.
-_NAMES = "".join(f"\1&{name}\2{html5[name]}" for name in sorted(html5, key=lambda name: (not html5[name].isascii(), len(name))))
+_ENTRIES = sorted(html5.items(), key=lambda entry: (not entry[1].isascii(), len(entry[0])))
+_NAMES = "".join(f"\1&{name}\2{meaning}" for name, meaning in _ENTRIES)
 # Browsers read the numbers 128 to 159 as Windows-1252.
 _WINDOWS_RANGE = "".join(unescape(f"&#{number};") for number in range(128, 160))
 

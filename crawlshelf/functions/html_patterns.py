@@ -23,14 +23,16 @@ NAME = r"[a-z][^\s/>]*+"
 NAME_ENDS = r"(?![^\s/>])"
 VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
 CAPTURED_VALUE = r"""(?:\s*=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
-ATTRIBUTES = rf"(?>[^>=/]+|=\s*{VALUE}|/(?!>))*+"
+ATTRIBUTES = rf"""(?>[^>=/]*(?>(?>="[^"]*"|=\s*{VALUE}|/(?!>))[^>=/]*)*+)"""
 TEXT = r"(?>[^<]+|<(?![a-z/!?]))++"
 
-_RAW_TEXT = {tag: rf"(?>[^<]+|<(?!/{tag}))*+" for tag in RAW_TAGS}
+# Text up to the next '<'. Java runs this atomic form in a tight loop, unlike the possessive `[^<]*+`.
+_RUN = "(?>[^<]*)"
+_RAW_TEXT = {tag: rf"{_RUN}(?><(?!/{tag})[^<]*)*+" for tag in RAW_TAGS}
 _COMMENT = r"!--(?>[^-]+|-(?!->))*+(?:-->)?|[!?][^>]*>?"
 _HIDDEN = "|".join([_COMMENT, *(rf"{tag}{NAME_ENDS}{text}[^>]*>?" for tag, text in _RAW_TEXT.items())])
 # A tag, or a whole comment, script or style.
-MARKUP = rf"<(?>{_HIDDEN}|/?{NAME}{ATTRIBUTES}/?>?)"
+MARKUP = rf"<(?>/[a-z][^>]*>?|(?=[!?s])(?:{_HIDDEN})|[a-z]{ATTRIBUTES}/?>?)"
 
 _STEP = re.compile(r"([a-z][a-z0-9]*)(?:(\.|#|\[([\w-]+)\*=)([\w/-]+)(?(3)\]))?")
 
@@ -70,7 +72,7 @@ def up_to_attribute(name: str) -> str:
 
 
 def everything_before(target: str) -> str:
-    return rf"(?>[^<]+|(?!{target})(?>{MARKUP}|<))*+"
+    return rf"{_RUN}(?></[^<]*|(?!{target})(?>{MARKUP}|<)[^<]*)*+"
 
 
 def skip_to(target: str) -> str:
@@ -98,7 +100,7 @@ def element(steps: Sequence[Step]) -> str:
 
 def content(kind: str, depth: int = NESTING) -> str:
     """What lies inside an element of a family, up to the first end tag that was not opened there."""
-    return _RAW_TEXT.get(kind) or rf"(?>[^<]+|<(?>{child(kind, depth)}|(?!/[a-z])))*+"
+    return _RAW_TEXT.get(kind) or rf"{_RUN}(?><(?>{child(kind, depth)}|(?!/[a-z]))[^<]*)*+"
 
 
 @cache
@@ -114,4 +116,4 @@ def child(kind: str, depth: int = NESTING) -> str:
     guard = rf"(?=(?:(?=(?:{LIST_TAGS}){NAME_ENDS})|[a-z][^>]*)(?<{kind}Guard{depth}>>?))"
     inside = content(kind, depth - 1) if depth else "(?s:.*)"
     nested = rf"{guard}(?<{kind}{depth}>{NAME}){ATTRIBUTES}(?>/>|>?{inside}(?:</\k<{kind}{depth}>\s*>)?)"
-    return rf"/?(?:{unpaired}){NAME_ENDS}{ATTRIBUTES}/?>?|{_HIDDEN}|{nested}"
+    return rf"/?+(?!div)(?:{unpaired}){NAME_ENDS}{ATTRIBUTES}/?>?|(?=[!?s])(?:{_HIDDEN})|{nested}"

@@ -48,7 +48,9 @@ def own_text(parts: Column, selector: str) -> Column:
     up_to_text = f"{last.start}{ATTRIBUTES}>(?><(?>{html.child('inline')}))*+{TEXT}"
     leads = F.array_remove(_all(scope, f"{html.skip_to(last.start)}(?=({up_to_text})?){MARKUP}"), "")
     # A match that is nested before the text of another one reaches its own text first.
-    first = F.aggregate(leads, F.lit(None).cast("string"), lambda best, lead: F.when(F.instr(best, lead) <= 1, best).otherwise(lead))
+    first = F.aggregate(
+        leads, F.lit(None).cast("string"), lambda best, lead: F.when(F.instr(best, lead) <= 1, best).otherwise(lead)
+    )
     return decode_entities(F.regexp_replace(first, rf"(?i)\A(?>(?:{TEXT})?{MARKUP})++", ""))
 
 

@@ -54,17 +54,13 @@ def host(url: Column) -> Column:
 
 def canonical(url: Column) -> Column:
     """The URL without fragment, with scheme and host in lower case and its parameters sorted."""
-    located = F.substring_index(url, "#", 1)
-    base = F.substring_index(located, "?", 1)
-    origin = F.regexp_extract(base, r"(?s)\A.*?://[^/]*", 0)
-    path = F.substr(base, F.length(origin) + 1)
-    parameters = F.array_remove(F.split(F.substr(located, F.length(base) + 2), "&"), "")
-    return F.concat(
-        F.lower(origin),
-        F.when((origin != "") & (path == ""), "/").otherwise(path),
-        F.when(F.size(parameters) > 0, "?").otherwise(""),
-        F.array_join(F.sort_array(parameters), "&"),
-    )
+    origin = F.regexp_extract(url, r"\A[^?#]*?://[^/?#]*", 0)
+    path = F.regexp_replace(F.regexp_extract(url, "[^?#]*", 0), r"(?s)\A.*?://[^/]*/?", "/")
+    parameters = F.sort_array(F.regexp_extract_all(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit("([^&]+)")))
+    query = F.when(url.rlike(r"\A[^?#]*+\?&*+[^#]"), F.array_join(parameters, "&"))
+    # Most URLs are canonical already, and one test is cheaper than taking them apart.
+    is_plain = url.rlike(r"\Ahttps?://[a-z0-9.-]*/(?>[^?#]*)\z") | url.isNull()
+    return F.when(is_plain, url).otherwise(F.concat_ws("?", F.concat(F.lower(origin), path), query))
 
 
 def digest(text: Column) -> Column:

@@ -18,6 +18,7 @@ from crawlshelf.sources.scratch import materialize
 FADING_SECONDS = (20, 300)
 OUTCOMES = ("success", "block", "error")
 HASH_SLOTS = 1 << 15
+ITERATIONS = 25
 # The strength of the L2 penalty, in attempts.
 SHRINKAGE_ATTEMPTS = 3.0
 
@@ -35,14 +36,14 @@ def examples(log: DataFrame) -> DataFrame:
     attempts = materialize(host_attempts(log, "node", "kind", "ts", outcome.alias("outcome")))
     doubled = attempts.withColumn("is_answer", F.explode(F.lit([False, True])))
     latest = {name: previous(F.when(F.col("is_answer") & (F.col("outcome") == name), F.col("ts"))) for name in OUTCOMES}
-    questions = ordered(doubled, ["node", "host"], ["ts", "is_answer", "event_id"]).add(**latest).rows.where("not is_answer")
+    timeline = ordered(doubled, ["node", "host"], ["ts", "is_answer", "event_id"]).add(**latest).rows
 
     history = {}
     for name in OUTCOMES:
         age = times.seconds_between(F.col(name), F.col("ts")).cast("double")
         history |= {f"{name}_{seconds}": F.exp(-age / seconds) for seconds in FADING_SECONDS}
         history[f"{name}_was_last"] = F.when(F.col(name) == F.greatest(*OUTCOMES), F.exp(-age / FADING_SECONDS[-1]))
-    return questions.select(
+    return timeline.where("not is_answer").select(
         "event_id",
         "ts",
         (F.col("outcome") != "success").alias("failed"),
@@ -61,7 +62,7 @@ def train(training: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {chance}D AS failure_chance FROM __THIS__")])
     stages = [
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_SLOTS),
-        LogisticRegression(regParam=SHRINKAGE_ATTEMPTS / count, standardization=False, tol=1e-4),
+        LogisticRegression(regParam=SHRINKAGE_ATTEMPTS / count, standardization=False, maxIter=ITERATIONS),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.col("failed").cast("double")))
 

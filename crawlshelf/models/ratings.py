@@ -13,7 +13,8 @@ from crawlshelf.models.holdout import held_out, traits
 SHRINKAGE_BOOKS = 3.0
 MIDDLE_SCORE = 5.0
 # Traits are hashed, so the model's size is bounded however many people there are.
-MAX_HASH_BITS = 22
+MAX_HASH_BITS = 20
+ITERATIONS = 30
 
 
 def examples(catalogue: DataFrame) -> DataFrame:
@@ -30,11 +31,15 @@ def train(training: DataFrame) -> tuple[PipelineModel, float]:
     mean = mean if count else MIDDLE_SCORE
     if not spread:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean}D AS prediction FROM __THIS__")]), mean
-    slots = 1 << min((16 * count).bit_length(), MAX_HASH_BITS)
+    slots = 1 << min((8 * count).bit_length(), MAX_HASH_BITS)
     stages = [
         HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True),
         LinearRegression(
-            labelCol="score", regParam=SHRINKAGE_BOOKS / count, standardization=False, solver="l-bfgs", tol=1e-4
+            labelCol="score",
+            regParam=SHRINKAGE_BOOKS / count,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=ITERATIONS,
         ),
     ]
     return Pipeline(stages=stages).fit(training), mean

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.columns import is_true
+from crawlshelf.functions.columns import is_true, percentage
 from crawlshelf.operators.pages import classify
-from crawlshelf.operators.running import following, ordered, position, running_sum
+from crawlshelf.operators.running import following, ordered, position, previous, running_sum
 from crawlshelf.operators.skew import HotKeys
 from crawlshelf.sources.scratch import materialize
 
@@ -78,6 +78,24 @@ def given_up(retries: DataFrame) -> DataFrame:
     )
 
 
+def payoff(log: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """How often a request's n-th retry succeeds, by the status of the attempt before it.
+
+    Only retries before the request's first success count. All beyond `max_retries` share the next number.
+    """
+    attempts = materialize(distinct_attempts(log.where(F.isnotnull("request_id")), "request_id", "ts", "status"))
+    history = ordered(attempts, ["request_id"], ["ts", "event_id"]).add(
+        attempt_no=position(), before=previous(F.struct("status")), served=previous(F.when(succeeded(), True))
+    )
+    retry_no = F.least(F.col("attempt_no") - 1, F.lit(max_retries + 1)).cast("int")
+    return (
+        history.rows.where(F.isnotnull("before") & F.isnull("served"))
+        .groupBy(F.col("before.status").alias("after_status"), retry_no.alias("retry_no"))
+        .agg(F.count("*").alias("retries"), F.count_if(succeeded()).alias("successes"))
+        .withColumn("success_pct", percentage(F.col("successes"), F.col("retries")))
+    )
+
+
 def outcomes(log: DataFrame) -> DataFrame:
     """Per URL: its totals, its last attempt, and the failures since its last success."""
     moment = F.struct("ts", "event_id")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import books, urls
+from crawlshelf.functions.columns import is_true, percentage
 from crawlshelf.functions.text import or_default
 from crawlshelf.functions.times import clock_text
 from crawlshelf.operators.attempts import succeeded
@@ -17,6 +18,10 @@ def _score() -> Column:
     return books.score(F.col("rating_score"))
 
 
+def _is_failed() -> Column:
+    return F.col("title").isin(books.FETCH_FAILED, books.PARSE_FAILED)
+
+
 def flattened(catalogue: DataFrame) -> DataFrame:
     """The book fields as scalars, with the tags joined by '|'."""
     return catalogue.select(*BOOK_FIELDS).withColumn("js_tags", F.array_join("js_tags", "|"))
@@ -122,15 +127,40 @@ def publisher_years(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def list_coverage(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each tag list, over all its pages: how many of the books it links to are harvested, failed or missing."""
+    list_page = urls.canonical(F.col("parent_url"))
+    linked = requests.where(urls.route(F.col("parent_url")) == "list").select(
+        F.substring_index(list_page, "?", 1).alias("list_url"), urls.book_number(F.col("url")).alias("book_id")
+    )
+    listed = materialize(linked.where(F.isnotnull("book_id")).distinct())
+    stored = catalogue.select("book_id", is_true(_is_failed()).alias("failed"))
+    return (
+        salted_join(listed, stored, ["book_id"], "left")
+        .groupBy("list_url")
+        .agg(
+            F.count("*").alias("books"),
+            F.count_if(~F.col("failed")).alias("harvested"),
+            F.count_if("failed").alias("failed"),
+            F.count_if(F.isnull("failed")).alias("missing"),
+        )
+        .withColumn("harvested_pct", percentage(F.col("harvested"), F.col("books")))
+    )
+
+
 def due_for_recrawl(catalogue: DataFrame, log: DataFrame, stale_before: str) -> DataFrame:
     """Books whose row is failed, incomplete or stale, unless the log shows a successful fetch since."""
     title, crawled = F.col("title"), F.col("crawl_time")
     reason = (
-        F.when(title.isin(books.FETCH_FAILED, books.PARSE_FAILED), "failed")
+        F.when(_is_failed(), "failed")
         .when(title.isNull() | (title == books.UNKNOWN_TITLE), "incomplete")
         .when(crawled.isNull() | (crawled < stale_before), "stale")
     )
     due = catalogue.where(books.is_book_number(F.col("book_id")) & reason.isNotNull())
-    fetched = log.where(succeeded()).groupBy(urls.book_number(F.col("url")).alias("number")).agg(F.max("ts").alias("ts"))
+    fetched = (
+        log.where(succeeded())
+        .groupBy(urls.book_number(F.col("url")).alias("number"))
+        .agg(F.max("ts").alias("ts"))
+    )
     refetched = (F.col("book_id") == F.col("number")) & (crawled.isNull() | (clock_text(F.col("ts")) > crawled))
     return due.join(fetched, refetched, "left_anti").select("book_id", "url", "crawl_time", reason.alias("reason"))

@@ -85,10 +85,12 @@ def settle(waiting: DataFrame, batch: DataFrame, responses: DataFrame, cycle: in
     )
 
 
-def newcomers(responses: DataFrame, cycle: int, allowed: AllowList, known: DataFrame, seen_before: DataFrame) -> DataFrame:
+def newcomers(
+    responses: DataFrame, cycle: int, allowed: AllowList, known: DataFrame, seen_before: DataFrame
+) -> DataFrame:
     """The linked URLs that join the crawl. Tag lists ignore what earlier crawls saw, but no URL joins twice."""
     linked = _as_waiting(allowed.onsite(links.requests_from(responses)), cycle)
-    barriers = known.select("fingerprint", F.lit(True).alias("absolute")).union(seen_before.select("fingerprint", F.lit(False)))
+    barriers = known.selectExpr("fingerprint", "true AS absolute").union(seen_before.selectExpr("fingerprint", "false"))
     # Narrowing both large sets to the linked URLs first spares a small cycle from shuffling them.
     met = barriers.join(linked, "fingerprint", "left_semi").toDF("barred", "absolute")
     is_barred = (F.col("fingerprint") == F.col("barred")) & (F.col("absolute") | ~F.col("bypass_dedup"))

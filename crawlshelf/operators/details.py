@@ -19,11 +19,9 @@ INFO_LABEL = "span.pl"
 SCORE = "strong.rating_num"
 VOTERS_LINK = "a.rating_people span"
 VOTERS_SUMMARY = "div.rating_sum span"
-COUNT_LINKS = {
-    "comments_count": "div.mod-hd h2 a[href*=comments] span",
-    "reviews_count": "div.mod-hd h2 a[href*=reviews] span",
-}
-EBOOK_LINK = "div#buyinfo-printed li.ebook span.buy-info a"
+COUNT_HEADINGS = "div.mod-hd h2"
+COUNT_LINKS = {"comments_count": "a[href*=comments] span", "reviews_count": "a[href*=reviews] span"}
+EBOOK_OFFERS = "div#buyinfo-printed li.ebook span.buy-info"
 
 # The labels of the entries in the info block.
 LABELS = {
@@ -45,22 +43,24 @@ TAG_LIST = r"""criteria\s*=\s*['"]([^'"]+)['"]"""
 COUNT = "全部([0-9]{1,9})条"
 EBOOK_PRICE = r"(?U)¥\s*([0-9]+\.[0-9]+)"
 
-_EXCERPTS = "_excerpts"
-
 
 class FieldGroup(NamedTuple):
     selectors: tuple[str, ...]
     add_to: Callable[[DataFrame, Column], DataFrame]
-    """Adds the group's columns, given the page's excerpts for `selectors`."""
+    """Adds the group's columns, given the page's excerpts. Working columns start with an underscore."""
 
 
 def extract(pages: DataFrame, groups: Sequence[FieldGroup]) -> DataFrame:
     """Replace `html` by the fields of `groups`. Each body is scanned once, and nothing is shuffled."""
     selectors = [selector for group in groups for selector in group.selectors]
-    rows = pages.withColumn(_EXCERPTS, markup.excerpts(F.col("html"), selectors)).drop("html")
+    rows = pages.withColumn("_excerpts", markup.excerpts(F.col("html"), selectors))
     for group in groups:
-        rows = group.add_to(rows, F.col(_EXCERPTS))
-    return rows.drop(_EXCERPTS)
+        rows = group.add_to(rows, F.col("_excerpts"))
+    return rows.drop("html", *(name for name in rows.columns if name.startswith("_") and name not in pages.columns))
+
+
+def _with_info_blocks(rows: DataFrame, page: Column) -> DataFrame:
+    return rows if "_blocks" in rows.columns else rows.withColumn("_blocks", markup.elements(page, INFO_BLOCK))
 
 
 def _title_and_cover(rows: DataFrame, page: Column) -> DataFrame:
@@ -91,10 +91,10 @@ def people(keep_spaces: bool = False) -> FieldGroup:
         return F.array_remove(F.transform(bind(body, links_or_whole), clean), "")
 
     def add_to(rows: DataFrame, page: Column) -> DataFrame:
-        blocks = markup.elements(page, INFO_BLOCK)
-        entries = F.flatten(F.transform(blocks, lambda block: markup.labelled_lines(block, INFO_LABEL)))
+        entries = F.flatten(F.transform("_blocks", lambda block: markup.labelled_lines(block, INFO_LABEL)))
         return (
-            rows.withColumn("_entries", entries)
+            _with_info_blocks(rows, page)
+            .withColumn("_entries", entries)
             .withColumns({f"{role}s": names(F.col("_entries"), LABELS[role]) for role in ("author", "translator")})
             .withColumns(
                 {
@@ -104,7 +104,6 @@ def people(keep_spaces: bool = False) -> FieldGroup:
                     "translator_count": F.size("translators"),
                 }
             )
-            .drop("_entries")
         )
 
     return FieldGroup((INFO_BLOCK,), add_to)
@@ -125,7 +124,7 @@ def _facts(rows: DataFrame, page: Column) -> DataFrame:
         **{field: text(entry(field)) for field in ("subtitle", "original_title")},
         "series": text(entry("series", r"\p{IsWhite_Space}*<(span|a)(?:\s[^>]*)?>(.*?)</\1>"), 2),
     }
-    return rows.withColumn("_info", F.array_join(markup.elements(page, INFO_BLOCK), "")).withColumns(facts).drop("_info")
+    return _with_info_blocks(rows, page).withColumn("_info", F.array_join("_blocks", "")).withColumns(facts)
 
 
 def _rating(rows: DataFrame, page: Column) -> DataFrame:
@@ -145,7 +144,6 @@ def _rating(rows: DataFrame, page: Column) -> DataFrame:
                 "people_source": source,
             }
         )
-        .drop("_linked", "_summed")
     )
 
 
@@ -158,16 +156,18 @@ def _tags(rows: DataFrame, page: Column) -> DataFrame:
 
 
 def _counts(rows: DataFrame, page: Column) -> DataFrame:
-    return rows.withColumns(
-        {field: first_match(markup.own_text(page, link), COUNT).cast("int") for field, link in COUNT_LINKS.items()}
-    )
+    headings = F.col("_headings")
+    counts = {field: first_match(markup.own_text(headings, link), COUNT) for field, link in COUNT_LINKS.items()}
+    rows = rows.withColumn("_headings", markup.elements(page, COUNT_HEADINGS))
+    return rows.withColumns({field: count.cast("int") for field, count in counts.items()})
 
 
 def _ebook_offer(rows: DataFrame, page: Column) -> DataFrame:
-    return rows.withColumns(
+    offers = F.col("_offers")
+    return rows.withColumn("_offers", markup.elements(page, EBOOK_OFFERS)).withColumns(
         {
-            "ebook_price": first_match(markup.own_text(page, EBOOK_LINK), EBOOK_PRICE),
-            "ebook_url": empty_to_null(F.get(markup.attributes(page, EBOOK_LINK, "href"), 0)),
+            "ebook_price": first_match(markup.own_text(offers, "a"), EBOOK_PRICE),
+            "ebook_url": empty_to_null(F.get(markup.attributes(offers, "a", "href"), 0)),
         }
     )
 
@@ -177,6 +177,6 @@ PEOPLE = people()
 FACTS = FieldGroup((INFO_BLOCK,), _facts)
 RATING = FieldGroup((SCORE, VOTERS_LINK, VOTERS_SUMMARY), _rating)
 TAGS = FieldGroup(("script",), _tags)
-COUNTS = FieldGroup(tuple(COUNT_LINKS.values()), _counts)
-EBOOK_OFFER = FieldGroup((EBOOK_LINK,), _ebook_offer)
+COUNTS = FieldGroup((COUNT_HEADINGS,), _counts)
+EBOOK_OFFER = FieldGroup((EBOOK_OFFERS,), _ebook_offer)
 WHOLE_BOOK = (TITLE_AND_COVER, PEOPLE, FACTS, RATING, TAGS, COUNTS, EBOOK_OFFER)

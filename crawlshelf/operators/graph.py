@@ -45,7 +45,12 @@ def _lengthen(walks: DataFrame) -> DataFrame:
     hubs = HotKeys(longer, ["target"])
     for _ in range(STRIDE_GROWTH - 1):
         longer = hubs.join(longer, ahead).selectExpr(
-            "node", "next", "ahead.target", "steps + ahead.steps AS steps", "ahead.ended", "least(lowest, ahead.lowest) AS lowest"
+            "node",
+            "next",
+            "ahead.target",
+            "steps + ahead.steps AS steps",
+            "ahead.ended",
+            "least(lowest, ahead.lowest) AS lowest",
         )
     return materialize(longer.union(walks.where("ended")))
 
@@ -72,9 +77,10 @@ def chains(pointers: DataFrame) -> DataFrame:
 def _loops(walks: DataFrame) -> DataFrame:
     """A looping walk enters its cycle at some node, makes one lap, and stops at the node before that entry."""
     cycles = _cycle_nodes(walks)
-    entries = follow(walks.join(cycles, "node", "left_anti").select("node", "next").union(cycles.select("node", F.lit(None))))
+    tails = walks.join(cycles, "node", "left_anti").select("node", "next")
+    entries = follow(tails.union(cycles.select("node", F.lit(None))))
     laps = cycles.select(F.col("next").alias("target"), F.col("node").alias("last"), "lap")
-    return salted_join(entries, laps, ["target"]).select("node", "last", (F.col("steps") + F.col("lap")).alias("length"))
+    return salted_join(entries, laps, ["target"]).selectExpr("node", "last", "steps + lap AS length")
 
 
 def _cycle_nodes(walks: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
         .union(starts.select("node", F.lit(None), F.lit(2)))
     )
     sole_parents = ways_in.groupBy("node").agg(F.when(F.sum("ways") == 1, F.min("src")).alias("next"))
-    hanging = follow(sole_parents).where("ended").select(F.col("node").alias("src"), F.col("target").alias("junction"), "steps")
+    hanging = follow(sole_parents).where("ended").selectExpr("node AS src", "target AS junction", "steps")
 
     junctions = hanging.where("steps = 0").select(F.col("src").alias("dst"))
     shortcuts = (
@@ -116,7 +122,9 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
         .agg((F.min("steps") + 1).alias("length"))
     )
     junction_depths = _shortest_paths(materialize(shortcuts), starts).withColumnRenamed("node", "junction")
-    next_depths = salted_join(hanging, junction_depths, ["junction"]).selectExpr("src", "int(depth + steps + 1) AS depth")
+    next_depths = salted_join(hanging, junction_depths, ["junction"]).selectExpr(
+        "src", "int(depth + steps + 1) AS depth"
+    )
     offers = hubs.join(links, next_depths).select(F.col("dst").alias("node"), "depth", F.col("src").alias("parent"))
     offers = offers.union(starts.select("node", F.lit(0), F.lit(None)))
     return offers.groupBy("node").agg(F.min(F.struct("depth", "parent")).alias("best")).select("node", "best.*")
@@ -175,8 +183,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
         .union(links.select("dst", F.lit(1), F.lit(0)))
         .union(links.select("src", F.lit(0), F.lit(1)))
     )
-    degrees = materialize(incidences.groupBy("node").agg(F.sum("arrives").alias("in_links"), F.sum("leaves").alias("out_links")))
-    sources = degrees.where("out_links > 0").select(F.col("node").alias("src"), (damping / F.col("out_links")).alias("share"))
+    degrees = materialize(
+        incidences.groupBy("node").agg(F.sum("arrives").alias("in_links"), F.sum("leaves").alias("out_links"))
+    )
+    sources = degrees.where("out_links > 0").select(
+        F.col("node").alias("src"), (damping / F.col("out_links")).alias("share")
+    )
     hubs = HotKeys(links, ["src"])
     inner = hubs.join(salted_join(links, sources.select(F.col("src").alias("dst")), ["dst"], "left_semi"), sources)
     waves = _waves(materialize(inner), sources.select("src"), iterations)
@@ -187,8 +199,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     for _ in range(iterations):
         bases.insert(0, (1 - damping * sum(base * sums.get(wave, 0) for wave, base in enumerate(bases))) / size)
 
-    last_but_one = waves.groupBy("src").agg(F.sum(F.col("amount") * F.get(F.lit(bases), F.col("wave") + 1)).alias("amount"))
-    sent = last_but_one.join(sources, "src")
+    # The scores before the last iteration, which is the only one that has to reach the leaves.
+    weight = F.get(F.lit(bases), F.col("wave") + 1)
+    sent = waves.groupBy("src").agg(F.sum(F.col("amount") * weight).alias("amount")).join(sources, "src")
     received = hubs.join(links, sent).groupBy(F.col("dst").alias("node")).agg(F.expr("sum(amount * share) AS received"))
     score = F.coalesce("received", F.lit(0.0)) + bases[0]
     return degrees.join(received, "node", "left").select("node", score.alias("score"), "in_links", "out_links")
@@ -202,7 +215,11 @@ def _waves(links: DataFrame, sources: DataFrame, count: int) -> DataFrame:
     for first in range(1, count, WAVES_PER_WRITE):
         numbers, unwritten = range(first, min(first + WAVES_PER_WRITE, count)), []
         for number in numbers:
-            wave = hubs.join(links, wave).groupBy(F.col("dst").alias("src")).agg(F.expr("sum(amount * share) AS amount"))
+            wave = (
+                hubs.join(links, wave)
+                .groupBy(F.col("dst").alias("src"))
+                .agg(F.expr("sum(amount * share) AS amount"))
+            )
             unwritten.append(wave.withColumn("wave", F.lit(number)))
         written.append(materialize(reduce(DataFrame.union, unwritten)))
         wave = written[-1].where(F.col("wave") == numbers[-1])

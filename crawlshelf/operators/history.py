@@ -25,22 +25,23 @@ def _timeline(catalogue: DataFrame, records: DataFrame, fields: Sequence[str], *
 
     A value is wrapped in a struct so that a field set to null differs from one that is not set.
     """
-
-    def setting(name: str, condition: Column) -> Column:
-        return F.when(condition, F.named_struct(F.lit("value"), name)).alias(f"new_{name}")
-
-    changes = changes_from_records(records).select(
-        "book_id", "version", "event_id", *kept, *(setting(name, change_sets(name)) for name in fields)
+    wrapped = {name: F.expr(f"struct({name} AS value)") for name in fields}
+    settings = {f"new_{name}": F.when(change_sets(name), value) for name, value in wrapped.items()}
+    changes = (
+        changes_from_records(records)
+        .withColumns(settings)
+        .select("book_id", "version", "event_id", *kept, *settings)
     )
     # The stored row has no version, which puts it first.
-    stored = catalogue.select("book_id", *(setting(name, F.lit(True)) for name in fields))
+    stored = catalogue.select("book_id", *wrapped.values()).toDF("book_id", *settings)
     steps = materialize(changes.distinct().unionByName(stored, allowMissingColumns=True))
     before = {f"old_{name}": previous(F.col(f"new_{name}")) for name in fields}
-    return ordered(steps, ["book_id"], ["version"]).add(known=previous(F.lit(True)), **before).where(F.isnotnull("version"))
+    timeline = ordered(steps, ["book_id"], ["version"]).add(known=previous(F.lit(True)), **before)
+    return timeline.where(F.isnotnull("version"))
 
 
 def _changes(field: str) -> Column:
-    return F.isnotnull(f"new_{field}") & ~F.equal_null(f"new_{field}.value", f"old_{field}.value")
+    return F.expr(f"new_{field} IS NOT NULL AND new_{field}.value IS DISTINCT FROM old_{field}.value")
 
 
 def batch_effects(catalogue: DataFrame, records: DataFrame, batch_size: int = SINK_BATCH_SIZE) -> DataFrame:

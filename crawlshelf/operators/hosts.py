@@ -11,6 +11,9 @@ from crawlshelf.sources.scratch import materialize
 
 # The pause that the crawl owes a host between two fetches.
 DELAY_SECONDS = 5
+# Throttling aims at this many requests in flight per host on average, and never waits longer than this.
+TARGET_CONCURRENCY = 0.2
+MAX_DELAY_SECONDS = 30
 
 
 def host_attempts(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -92,6 +95,27 @@ def politeness(log: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     )
 
 
+def throttle_delays(log: DataFrame, target_concurrency: float = TARGET_CONCURRENCY) -> DataFrame:
+    """The delay at which each host has `target_concurrency` requests in flight, and the fetches per hour it allows.
+
+    Refusals come back quickly, so they may slow a host down but never speed it up: the latency that counts is
+    the higher of the means over all attempts and over the successes. A host without a success gets the maximum.
+    """
+    elapsed = F.col("elapsed_ms")
+    latencies = (
+        host_attempts(log.where(elapsed.isNotNull()), "status", "elapsed_ms")
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(succeeded()).alias("successes"),
+            F.greatest(F.avg(elapsed), F.avg(F.when(succeeded(), elapsed))).alias("latency_ms"),
+        )
+    )
+    wanted = F.when(F.col("successes") > 0, F.col("latency_ms") / 1000 / target_concurrency)
+    delay = F.greatest(F.least(wanted, F.lit(MAX_DELAY_SECONDS)), F.lit(DELAY_SECONDS))
+    return latencies.withColumns({"delay_s": delay, "fetches_per_hour": F.floor(times.HOUR / delay)})
+
+
 def episodes(log: DataFrame) -> DataFrame:
     """The unbroken runs of blocked attempts of a worker at a host, with the next success after each."""
     attempts = materialize(host_attempts(log, "node", "ts", "status"))

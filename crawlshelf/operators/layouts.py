@@ -33,13 +33,17 @@ def landmarks(html: Column) -> Column:
     """Sorted names like 'div#info' and 'table.tagCol'. Digits are dropped, as they mostly number items."""
 
     def of_tag(tag: Column) -> Column:
+        element = F.lower(F.regexp_extract(tag, r"<(\w+)", 1))
+
         def names(attribute: str, sign: str) -> Column:
-            words = F.regexp_extract_all(F.regexp_replace(markup.attribute_of(tag, attribute), "[0-9]", ""), F.lit(r"\S+"), 0)
-            return F.transform(words, lambda word: F.concat(F.lower(F.regexp_extract(tag, r"<(\w+)", 1)), F.lit(sign), word))
+            value = F.regexp_replace(markup.attribute_of(tag, attribute), "[0-9]", "")
+            words = F.regexp_extract_all(value, F.lit(r"(\S+)"))
+            return F.transform(words, lambda word: F.concat(element, F.lit(sign), word))
 
         return F.concat(names("id", "#"), names("class", "."))
 
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array_distinct(markup.start_tags(html, BLOCK_TAGS)), of_tag))))
+    tags = F.array_distinct(markup.start_tags(html, BLOCK_TAGS))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(tags, of_tag))))
 
 
 def assign_layouts(pages: DataFrame, min_similarity: float = 0.8) -> DataFrame:

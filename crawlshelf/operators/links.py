@@ -24,19 +24,24 @@ def _leading_to(kind: str, hrefs: Column) -> Column:
     return F.transform(hrefs, lambda href: F.struct(href.alias("href"), F.lit(kind).alias("kind")))
 
 
+def _hrefs(html: Column, selector: str) -> Column:
+    return markup.attributes(F.array(html), selector, "href")
+
+
 def _index_links(html: Column) -> Column:
-    def hrefs(selector: str) -> Column:
-        return markup.attributes(F.array(html), selector, "href")
+    def or_fallback(hrefs: Column) -> Column:
+        return F.when(F.size(hrefs) > 0, hrefs).otherwise(_hrefs(html, FALLBACK_TAG_LINKS))
 
-    found = bind(hrefs(TAG_LINKS), lambda tags: F.when(F.size(tags) > 0, tags).otherwise(hrefs(FALLBACK_TAG_LINKS)))
-    return _leading_to("list", found)
+    return _leading_to("list", bind(_hrefs(html, TAG_LINKS), or_fallback))
 
 
 def _list_links(html: Column) -> Column:
-    books = _leading_to("detail", markup.attributes(F.array(html), BOOK_LINKS, "href"))
-    next_page = F.array_remove(F.slice(markup.attributes(F.array(html), NEXT_LINK, "href"), 1, 1), "")
-    # A page without books is past the end of its list, so its next link is not followed.
-    return bind(books, lambda found: F.when(F.size(found) > 0, F.concat(found, _leading_to("list", next_page))).otherwise(found))
+    def with_next_page(books: Column) -> Column:
+        """A page without books is past the end of its list, so its next link is not followed."""
+        next_page = F.array_remove(F.slice(_hrefs(html, NEXT_LINK), 1, 1), "")
+        return F.when(F.size(books) > 0, F.concat(books, _leading_to("list", next_page))).otherwise(books)
+
+    return bind(_leading_to("detail", _hrefs(html, BOOK_LINKS)), with_next_page)
 
 
 _FINDERS = {"index": _index_links, "list": _list_links}

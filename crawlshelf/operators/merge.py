@@ -4,14 +4,10 @@ A change is a record with a key and a `version`, the struct that orders the chan
 changes are reduced to one row before they are shuffled, so a hot book costs no more than a cold one.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.columns import is_true
-from crawlshelf.operators.records import has_key, record_time, sets
+from crawlshelf.operators.records import has_key, record_time, sets, with_field_flags
 from crawlshelf.schemas import BOOK, VALUE_FIELDS
 
 _VERSION = "struct<time: string, rank: int, sequence: bigint>"
@@ -19,19 +15,19 @@ _VERSION = "struct<time: string, rank: int, sequence: bigint>"
 VERSIONED_BOOK = f"{BOOK}, versions struct<{', '.join(f'{name}: {_VERSION}' for name in VALUE_FIELDS)}>"
 
 
-def _version(rank: Column, sequence: str) -> Column:
-    return F.struct(F.col("crawl_time").alias("time"), rank.alias("rank"), F.col(sequence).alias("sequence"))
+def _as_changes(records: DataFrame, rank: Column, sequence: str) -> DataFrame:
+    version = F.struct(F.col("crawl_time").alias("time"), rank.alias("rank"), F.col(sequence).alias("sequence"))
+    return with_field_flags(records).withColumn("version", version)
 
 
 def changes_from_records(records: DataFrame) -> DataFrame:
     """Delivered records as changes, ordered by crawl time and then by arrival. Those without a key are left out."""
-    timed = records.where(has_key()).withColumn("crawl_time", record_time())
-    return timed.withColumn("version", _version(F.lit(0), "event_id"))
+    return _as_changes(records.where(has_key()).withColumn("crawl_time", record_time()), F.lit(0), "event_id")
 
 
 def changes_from_harvest(records: DataFrame) -> DataFrame:
     """Harvested records as changes. Within one second a failed fetch comes before a page."""
-    return records.withColumn("version", _version((F.col("origin") != "fetch_error").cast("int"), "source_id"))
+    return _as_changes(records, (F.col("origin") != "fetch_error").cast("int"), "source_id")
 
 
 def change_sets(field: str) -> Column:
@@ -40,39 +36,45 @@ def change_sets(field: str) -> Column:
 
 def _net_changes(changes: DataFrame) -> DataFrame:
     """One row per book: for each field `new_<field>`, the last (version, value) set, or null if none was."""
-    settings = [F.when(change_sets(name), F.struct("version", name)).alias(name) for name in VALUE_FIELDS]
-    latest = [F.max(name).alias(f"new_{name}") for name in VALUE_FIELDS]
-    return changes.select("book_id", *settings).groupBy("book_id").agg(*latest)
+    latest = [F.max(F.when(change_sets(name), F.expr(f"struct(version, {name} AS value)"))) for name in VALUE_FIELDS]
+    return changes.groupBy("book_id").agg(*latest).toDF("book_id", *(f"new_{name}" for name in VALUE_FIELDS))
+
+
+def _merged(catalogue: DataFrame, changes: DataFrame, values: dict[str, str], *extras: str) -> DataFrame:
+    """Every book with `values`, SQL over its stored fields and its net changes, and with its `effect`."""
+    differs = " OR ".join(f"({value}) IS DISTINCT FROM {name}" for name, value in values.items())
+    return (
+        catalogue.withColumn("stored", F.lit(True))
+        .join(_net_changes(changes), "book_id", "full")
+        .selectExpr(
+            "book_id",
+            *(f"{value} AS {name}" for name, value in values.items()),
+            *extras,
+            f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {differs} THEN 'modified' ELSE 'unchanged' END AS effect",
+        )
+    )
 
 
 def upsert(catalogue: DataFrame, changes: DataFrame, clear_errors: bool = False) -> DataFrame:
     """The catalogue after the changes, with each book's `effect`: 'inserted', 'modified' or 'unchanged'.
 
-    Stored values count as older than all changes, unless the catalogue has the `versions` of VERSIONED_BOOK.
-    With `clear_errors`, a book whose last change is a success loses its `error_info` and is marked `cleared`.
+    Stored values count as older than all changes. With `clear_errors`, a book whose last change is a success
+    loses its `error_info` and is marked `cleared`.
     """
-    versioned = "versions" in catalogue.columns
-    if versioned and clear_errors:
-        raise ValueError("errors cannot be cleared in a catalogue that keeps versions")
-    values, versions = {}, {}
-    for name in VALUE_FIELDS:
-        new = F.col(f"new_{name}")
-        wins = F.isnotnull(new)
-        if versioned:
-            versions[name] = F.greatest(f"new_{name}.version", f"versions.{name}")
-            wins = F.col(f"new_{name}.version") == versions[name]
-        values[name] = F.when(wins, new[name]).otherwise(F.col(name))
-    extras = {}
-    if versioned:
-        extras["versions"] = F.struct(*(version.alias(name) for name, version in versions.items()))
-    if clear_errors:
-        last_is_success = ~F.equal_null("new_crawl_time.version", "new_error_info.version")
-        extras["cleared"] = is_true(last_is_success & F.isnotnull(values["error_info"]))
-        values["error_info"] = F.when(~last_is_success, values["error_info"])
-    differs = reduce(or_, (~F.equal_null(value, name) for name, value in values.items()))
-    extras["effect"] = F.when(F.isnull("stored"), "inserted").when(differs, "modified").otherwise("unchanged")
-    joined = catalogue.withColumn("stored", F.lit(True)).join(_net_changes(changes), "book_id", "full")
-    return joined.select("book_id", *(column.alias(name) for name, column in (values | extras).items()))
+    values = {name: f"IF(new_{name} IS NULL, {name}, new_{name}.value)" for name in VALUE_FIELDS}
+    if not clear_errors:
+        return _merged(catalogue, changes, values)
+    error, succeeded = values["error_info"], "new_crawl_time.version IS DISTINCT FROM new_error_info.version"
+    values["error_info"] = f"IF({succeeded}, NULL, {error})"
+    return _merged(catalogue, changes, values, f"{succeeded} AND {error} IS NOT NULL AS cleared")
+
+
+def upsert_versioned(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """`upsert` into a VERSIONED_BOOK table, where a change leaves alone the fields that a newer one has set."""
+    newest = {name: f"greatest(new_{name}.version, versions.{name})" for name in VALUE_FIELDS}
+    values = {name: f"IF(new_{name}.version = {newest[name]}, new_{name}.value, {name})" for name in VALUE_FIELDS}
+    versions = ", ".join(f"{version} AS {name}" for name, version in newest.items())
+    return _merged(catalogue, changes, values, f"struct({versions}) AS versions")
 
 
 def effect_counts() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
-from crawlshelf.functions.columns import is_true
+from crawlshelf.sources.scratch import materialize
 
 KINDS = ("index", "list", "detail")
 
@@ -80,38 +80,32 @@ def screen_statuses(pages: DataFrame) -> DataFrame:
     )
 
 
-def deliveries(pages: DataFrame) -> DataFrame:
-    """Per page: what is wrong with it, if anything, and a digest that is equal for double deliveries."""
+def check_deliveries(pages: DataFrame) -> DataFrame:
+    """Add each page's `fault`, if any, a `delivery` digest that is equal for doubles, and its `fetch_day`."""
     fault = (
         F.when(~urls.is_web_url(F.col("url")), "bad_url")
         .when(~F.col("kind").isin(*KINDS), "bad_kind")
         .when(~F.col("status").between(100, 599), "bad_status")
     )
     body = F.coalesce(urls.digest(F.col("html")), F.lit("none"))
-    return pages.select(
-        "capture_id",
-        F.to_date("fetched_at").alias("fetch_day"),
-        fault.alias("fault"),
-        urls.digest(F.concat_ws("|", body, "fetched_at", "url")).alias("delivery"),
-    )
+    delivery = urls.digest(F.concat_ws("|", body, "fetched_at", "url"))
+    return pages.withColumns({"fault": fault, "delivery": delivery, "fetch_day": F.to_date("fetched_at")})
 
 
-def intake_outcomes(pages: DataFrame, store: DataFrame | None = None) -> DataFrame:
-    """Give each page its outcome: a fault, 'duplicate' or 'accepted'. Only digests are shuffled, never bodies.
+def refusals(checked: DataFrame, store: DataFrame) -> DataFrame:
+    """The `capture_id` and `outcome` of the checked pages that are faulty or doubles. No body is shuffled.
 
     Of equal deliveries the one already in `store` is accepted, or else the one with the smallest id.
     """
-    arrived = deliveries(pages)
+    arrived = materialize(checked.select("capture_id", "fault", "delivery"))
     claims = arrived.where(F.isnull("fault")).select("delivery", "capture_id", F.lit(True).alias("is_new"))
-    if store is not None:
-        claims = claims.union(store.select("delivery", "capture_id", F.lit(False)))
-    winners = claims.groupBy("delivery").agg(F.min_by("capture_id", F.struct("is_new", "capture_id")).alias("capture_id"))
-    outcome = F.coalesce("fault", F.when(F.isnull("delivery"), "duplicate").otherwise("accepted"))
-    return (
-        arrived.drop("delivery")
-        .join(winners, "capture_id", "left")
-        .select("capture_id", outcome.alias("outcome"), "fetch_day", "delivery")
+    accepted = (
+        claims.union(store.select("delivery", "capture_id", F.lit(False)))
+        .groupBy("delivery")
+        .agg(F.min_by("capture_id", F.struct("is_new", "capture_id")).alias("capture_id"))
     )
+    refused = arrived.join(accepted, "capture_id", "left_anti")
+    return refused.select("capture_id", F.coalesce("fault", F.lit("duplicate")).alias("outcome"))
 
 
 def host_health(pages: DataFrame) -> DataFrame:

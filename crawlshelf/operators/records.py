@@ -18,6 +18,7 @@ from crawlshelf.operators import details
 from crawlshelf.operators.attempts import distinct_attempts
 from crawlshelf.operators.pages import is_ok, verdict
 from crawlshelf.schemas import BOOK_FIELDS
+from crawlshelf.sources.local import local_table
 
 ERROR_FIELDS = ("book_id", "url", "title", "error_info", "crawl_time")
 OPTIONAL_FIELDS = ("comments_count", "reviews_count", "ebook_price", "ebook_url")
@@ -28,8 +29,16 @@ ERROR_TEXTS = {"dns": "DNS解析失败", "timeout": "请求超时"}
 NO_MARKUP = "no markup"
 
 
+def with_field_flags(records: DataFrame) -> DataFrame:
+    """Add `present` as a bit mask, which `sets` then tests in place of searching the list for every field."""
+    known = ", ".join(map(repr, BOOK_FIELDS))
+    flag = f"shiftleft(1, int(coalesce(array_position(array({known}), field), 0)))"
+    return records.withColumn("field_flags", F.expr(f"aggregate(present, 0, (flags, field) -> flags | {flag})"))
+
+
 def sets(field: str) -> Column:
-    return F.array_contains("present", field).eqNullSafe(True)
+    """Whether a record of `with_field_flags` sets the field."""
+    return F.expr(f"getbit(field_flags, {list(BOOK_FIELDS).index(field) + 1}) = 1")
 
 
 def has_key() -> Column:
@@ -49,29 +58,39 @@ def _usable_details(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("kind") == "detail") & is_ok())
 
 
-def _as_records(rows: DataFrame, origin: str, source_id: str, values: dict[str, Column], present: Column) -> DataFrame:
-    fields = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in BOOK_FIELDS.items()]
-    return rows.select(F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *fields, present.alias("present"))
+def _as_records(
+    rows: DataFrame, origin: str, source_id: str, fields: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Records that set the columns `fields`, and the `optional` ones where they are not null."""
+    values = [
+        name if name in (*fields, *optional) else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in BOOK_FIELDS.items()
+    ]
+    present = [*(f"'{name}'" for name in fields), *(f"IF({name} IS NULL, NULL, '{name}')" for name in optional)]
+    return rows.selectExpr(
+        f"'{origin}' AS origin",
+        f"{source_id} AS source_id",
+        *values,
+        f"array_compact(array({', '.join(present)})) AS present",
+    )
 
 
 def _identity(key_prefix: str, time: str) -> dict[str, Column]:
-    url = F.col("url")
-    return {"book_id": urls.record_key(url, key_prefix), "url": url, "crawl_time": clock_text(F.col(time))}
+    return {"book_id": urls.record_key(F.col("url"), key_prefix), "crawl_time": clock_text(F.col(time))}
 
 
 def from_pages(pages: DataFrame, groups: Sequence[details.FieldGroup] = details.WHOLE_BOOK) -> DataFrame:
     """A 'success' record for each usable detail page. Works on streams too."""
     books = details.extract(_usable_details(pages).where(_has_markup()), groups)
-    values = {name: F.col(name) for name in (*REGULAR_FIELDS, *OPTIONAL_FIELDS)} | _identity("unknown", "fetched_at")
-    found = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in OPTIONAL_FIELDS)))
-    return _as_records(books, "success", "capture_id", values, F.concat(F.lit(list(REGULAR_FIELDS)), found))
+    identified = books.withColumns(_identity("unknown", "fetched_at"))
+    return _as_records(identified, "success", "capture_id", REGULAR_FIELDS, OPTIONAL_FIELDS)
 
 
 def from_unparsable_pages(pages: DataFrame) -> DataFrame:
     """A 'parse_error' record for each detail page that looks usable but is no HTML, such as an undecoded body."""
     values = _identity("error", "fetched_at") | {"title": F.lit(PARSE_FAILED), "error_info": F.lit(NO_MARKUP)}
-    unparsable = _usable_details(pages).where(~_has_markup())
-    return _as_records(unparsable, "parse_error", "capture_id", values, F.lit(list(ERROR_FIELDS)))
+    unparsable = _usable_details(pages).where(~_has_markup()).withColumns(values)
+    return _as_records(unparsable, "parse_error", "capture_id", ERROR_FIELDS)
 
 
 def from_failures(log: DataFrame) -> DataFrame:
@@ -80,8 +99,8 @@ def from_failures(log: DataFrame) -> DataFrame:
     by_status = F.when(kind == "http", F.concat_ws(" ", F.lit("HTTP"), "status"))
     reason = F.coalesce(by_status, looked_up(kind, ERROR_TEXTS), "message", F.lit(""))
     failures = distinct_attempts(log.where(kind.isNotNull()), "url", "ts", reason.alias("error_info"))
-    values = _identity("failed", "ts") | {"title": F.lit(FETCH_FAILED), "error_info": F.col("error_info")}
-    return _as_records(failures, "fetch_error", "event_id", values, F.lit(list(ERROR_FIELDS)))
+    values = _identity("failed", "ts") | {"title": F.lit(FETCH_FAILED)}
+    return _as_records(failures.withColumns(values), "fetch_error", "event_id", ERROR_FIELDS)
 
 
 def harvest(pages: DataFrame, log: DataFrame) -> DataFrame:
@@ -110,7 +129,7 @@ def _fill_crawl_time() -> dict[str, Column]:
 
 STANDARD_STAGES = (
     Stage(100, drops=lambda: ~has_key()),
-    Stage(200, drops=lambda: sets("error_info")),
+    Stage(200, drops=lambda: F.array_contains("present", "error_info")),
     Stage(300, updates=_fill_crawl_time),
 )
 
@@ -124,33 +143,45 @@ def run_stages(records: DataFrame, stages: Iterable[Stage]) -> DataFrame:
             records = records.withColumn("dropped_at", F.coalesce("dropped_at", F.when(stage.drops(), stage.number)))
         if stage.updates:
             before = {name: F.col(name) for name in records.columns}
-            updates = {name: F.when(alive, value).otherwise(before.get(name)) for name, value in stage.updates().items()}
+            updates = {
+                name: F.when(alive, value).otherwise(before.get(name)) for name, value in stage.updates().items()
+            }
             records = records.withColumns(updates)
     return records
 
 
 def field_coverage(records: DataFrame) -> DataFrame:
     """Per field, how many records leave it absent, null, at a placeholder or filled."""
-    states = ("absent", "null", "placeholder", "filled")
+    names = F.lit(list(BOOK_FIELDS))
+    states = F.zip_with(
+        names,
+        F.array(*map(_value_state, BOOK_FIELDS)),
+        lambda name, state: F.when(F.array_contains("present", name), state).otherwise("a"),
+    )
+    # Records have few distinct patterns of states, so patterns are counted before they are taken apart.
+    patterns = (
+        records.select("event_id", F.array_join(states, "").alias("pattern"))
+        .distinct()
+        .groupBy("pattern")
+        .count()
+    )
+    no_records = local_table(records.sparkSession, [{"pattern": "", "count": 0}], "pattern string, count bigint")
+    fields = patterns.union(no_records).select("*", F.posexplode(names).alias("index", "field_name"))
 
-    def state(name: str) -> Column:
-        value = F.col(name)
-        if BOOK_FIELDS[name] == "string":
-            placeholder = value.isin(*PLACEHOLDERS)
-        else:
-            placeholder = {"js_tags": F.size(value) == 0, "rating_people": value == 0}.get(name, F.lit(False))
-        return F.when(~sets(name), 0).when(F.isnull(value), 1).when(placeholder, 2).otherwise(3)
+    def count_of(state: str) -> Column:
+        return F.sum(F.when(F.substring("pattern", F.col("index") + 1, 1) == state[0], F.col("count")).otherwise(0))
 
-    # Records have few distinct patterns of states, so patterns are counted before they are taken apart.
-    patterns = records.select("event_id", F.array(*map(state, BOOK_FIELDS)).cast("array<tinyint>").alias("pattern"))
-    tallies = patterns.distinct().groupBy("pattern").count().select(F.posexplode("pattern").alias("field", "state"), "count")
-    every_field = records.sparkSession.range(len(BOOK_FIELDS), numPartitions=1).select("id", F.lit(0), F.lit(0))
-    counts = [F.sum(F.when(F.col("state") == code, F.col("count")).otherwise(0)) for code in range(len(states))]
-    return (
-        tallies.union(every_field)
-        .groupBy(F.get(F.lit(list(BOOK_FIELDS)), F.col("field").cast("int")).alias("field_name"))
-        .agg(
-            *(count.alias(f"{name}_count") for name, count in zip(states, counts)),
-            F.try_divide(counts[-1], F.sum("count")).alias("filled_share"),
-        )
+    return fields.groupBy("field_name").agg(
+        *(count_of(state).alias(f"{state}_count") for state in ("absent", "null", "placeholder", "filled")),
+        F.try_divide(count_of("filled"), F.sum("count")).alias("filled_share"),
     )
+
+
+def _value_state(field: str) -> Column:
+    """'n' for null, 'p' for a placeholder, 'f' for a filled field."""
+    value = F.col(field)
+    if BOOK_FIELDS[field] == "string":
+        placeholder = value.isin(*PLACEHOLDERS)
+    else:
+        placeholder = {"js_tags": F.size(value) == 0, "rating_people": value == 0}.get(field, F.lit(False))
+    return F.when(F.isnull(value), "n").when(placeholder, "p").otherwise("f")

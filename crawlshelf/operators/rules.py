@@ -53,7 +53,9 @@ def load_rules(rule_table: DataFrame, rule_set: str) -> RuleSet:
             field.rules.append(Rule(row.tier, pattern.text, row.strip_tags))
         except InvalidPattern as problem:
             unusable.append({"rule_id": row.rule_id, "field_name": row.field_name, "problem": str(problem)})
-    return RuleSet(list(fields.values()), local_table(spark, unusable, "rule_id bigint, field_name string, problem string"))
+    return RuleSet(
+        list(fields.values()), local_table(spark, unusable, "rule_id bigint, field_name string, problem string")
+    )
 
 
 def extract_fields(pages: DataFrame, rules: RuleSet) -> DataFrame:

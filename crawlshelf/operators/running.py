@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from crawlshelf.functions.columns import bind
 from crawlshelf.operators.skew import key_hash, sample_shares
 
 _SLICE = "_slice"
@@ -63,6 +64,8 @@ class OrderedGroups:
     sliced: DataFrame
     keys: list[str]
     order: list[Column]
+    is_cut: Column | None = None
+    """True on the rows of groups that were cut into slices; None if no group was."""
 
     @property
     def rows(self) -> DataFrame:
@@ -73,8 +76,7 @@ class OrderedGroups:
 
     def add(self, **measures: Running) -> "OrderedGroups":
         """Add a column for each running value. Further calls reuse the same shuffle."""
-        is_cut = _SLICE in self.sliced.columns
-        parts = [*self.keys, _SLICE] if is_cut else self.keys
+        parts = self.keys if self.is_cut is None else [*self.keys, _SLICE]
         frames = {
             direction: _frame(parts, self.order, *direction)
             for direction in {(measure.backward, measure.inclusive) for measure in measures.values()}
@@ -82,9 +84,10 @@ class OrderedGroups:
         rows = self.sliced.withColumns(
             {name: each.fold(each.value).over(frames[each.backward, each.inclusive]) for name, each in measures.items()}
         )
-        if is_cut:
+        if self.is_cut is not None:
             # There are about two slices per shuffle partition at most, whatever the size of the data.
-            rows = rows.withColumn("_part", F.struct(*parts)).join(F.broadcast(self._carried(measures)), "_part", "left")
+            carried = F.broadcast(self._carried(measures))
+            rows = rows.withColumn("_part", F.struct(*parts)).join(carried, "_part", "left")
             combined = {name: each.combine(F.col(name), F.col(f"_carried.{name}")) for name, each in measures.items()}
             rows = rows.withColumns(combined).drop("_part", "_carried")
         return replace(self, sliced=rows)
@@ -97,7 +100,7 @@ class OrderedGroups:
             return each.pick(each.value, F.when(F.isnotnull(each.value), place)) if each.pick else each.fold(each.value)
 
         totals = (
-            self.sliced.where(F.isnotnull(_SLICE))
+            self.sliced.where(self.is_cut)
             .groupBy(*self.keys, _SLICE)
             .agg(*(total(each).alias(name) for name, each in measures.items()))
         )
@@ -114,12 +117,14 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     point = F.struct(key_hash(keys).alias("hashed"), *(column.alias(f"by{n}") for n, column in enumerate(order)))
     points = rows.select(point.alias("point"))
-    if cuts := _cut_points(points):
-        listed = f"[{','.join(text for _, text in cuts)}]"
-        bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(points.schema["point"].dataType)))
-        is_large = key_hash(keys).isin(sorted({hashed for hashed, _ in cuts}))
-        rows = rows.withColumn(_SLICE, F.when(is_large, _count_below(bounds, len(cuts), point)))
-    return OrderedGroups(rows, list(keys), order)
+    cuts = _cut_points(points)
+    if not cuts:
+        return OrderedGroups(rows, list(keys), order)
+    listed = f"[{','.join(text for _, text in cuts)}]"
+    bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(points.schema["point"].dataType)))
+    is_cut = key_hash(keys).isin(sorted({hashed for hashed, _ in cuts}))
+    number = F.when(is_cut, bind(point, lambda here: _count_below(bounds, len(cuts), here)))
+    return OrderedGroups(rows.withColumn(_SLICE, number), list(keys), order, is_cut)
 
 
 def _cut_points(points: DataFrame) -> list[tuple[int, str]]:
@@ -134,10 +139,11 @@ def _cut_points(points: DataFrame) -> list[tuple[int, str]]:
 
 def _count_below(bounds: Column, size: int, point: Column) -> Column:
     """Binary search in a sorted array."""
-    strides = F.lit([1 << power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda below, stride: below + F.when(F.get(bounds, below + stride - 1) < point, stride).otherwise(0)
-    )
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, below + stride - 1) < point, below + stride).otherwise(below)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(size.bit_length()))]), F.lit(0), advance)
 
 
 def _frame(parts: Sequence[str], order: Sequence[Column], backward: bool, inclusive: bool):

@@ -28,7 +28,9 @@ def by_title(catalogue: DataFrame, keyword: str | None, literal: bool = False) -
     return catalogue.where(F.col("title").rlike(_pattern(catalogue.sparkSession, keyword, literal)))
 
 
-def saved_searches(catalogue: DataFrame, terms: DataFrame, terms_per_scan: int = TERMS_PER_SCAN) -> tuple[DataFrame, DataFrame]:
+def saved_searches(
+    catalogue: DataFrame, terms: DataFrame, terms_per_scan: int = TERMS_PER_SCAN
+) -> tuple[DataFrame, DataFrame]:
     """The matches of all saved searches, and the searches that were skipped, each with its `problem`."""
     spark = catalogue.sparkSession
     matches, skipped = [], []

@@ -100,7 +100,9 @@ def top_overall(rows: DataFrame, order: Sequence[Column], count: int) -> DataFra
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], **totals: Column
+) -> DataFrame:
     """The first row of each group, plus aggregates over the group. Both are combined before the shuffle."""
     first = F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_first")
     aggregates = [total.alias(name) for name, total in totals.items()]

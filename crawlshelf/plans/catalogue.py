@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from crawlshelf.operators import catalogue, search, tags
 from crawlshelf.sources.folders import Output, Source
 
+EXAMPLE_KEYWORD = "élanth|^velmor|雾灯"
+
 
 def _books(spark: SparkSession, input_dir: str) -> DataFrame:
     return Source(spark, input_dir).read("book_catalogue")
@@ -18,13 +20,20 @@ def catalogue_stats_report(spark: SparkSession, input_dir: str, count: int = 5)
 
 def top_rated_numeric(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
     """List the best-rated books, comparing scores as numbers."""
-    return catalogue.top_rated(_books(spark, input_dir), count).select("place", "book_id", "title", "score", "rating_people")
+    return (
+        catalogue.top_rated(_books(spark, input_dir), count)
+        .select("place", "book_id", "title", "score", "rating_people")
+    )
 
 
-def title_search(spark: SparkSession, input_dir: str, keyword: str = "élanth|^velmor|雾灯", literal: bool = False) -> DataFrame:
+def title_search(
+    spark: SparkSession, input_dir: str, keyword: str = EXAMPLE_KEYWORD, literal: bool = False
+) -> DataFrame:
     """Find the books whose title matches a regular expression, or with `literal` holds a text, in any case."""
     found = search.by_title(_books(spark, input_dir), keyword, literal)
-    return found.select("book_id", "title", "author", "rating_score", "rating_people", F.concat_ws(", ", "js_tags").alias("tags"))
+    return found.select(
+        "book_id", "title", "author", "rating_score", "rating_people", F.concat_ws(", ", "js_tags").alias("tags")
+    )
 
 
 def title_search_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,6 +78,11 @@ def publisher_year_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalogue.publisher_years(_books(spark, input_dir))
 
 
+def tag_list_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how many of each tag list's books have reached the catalogue, to see where the crawl has gaps."""
+    return catalogue.list_coverage(_books(spark, input_dir), Source(spark, input_dir).read("queued_requests"))
+
+
 def recrawl_candidates(spark: SparkSession, input_dir: str, stale_before: str = "2025-01-01") -> DataFrame:
     """List the books to fetch again because their row is failed, incomplete or stale."""
     return catalogue.due_for_recrawl(_books(spark, input_dir), Source(spark, input_dir).read("fetch_log"), stale_before)

@@ -50,7 +50,8 @@ def run_crawl(source: Source, output: Output, fetch: fetchers.Fetcher, budget: i
         raise ValueError("the budget must allow at least one request per host")
     allowed = AllowList(source.read("allowed_domains"))
     seen_before = output.current("seen_fingerprints", source)
-    state, responses = output.table("crawl_state", crawl.STATE), output.table("crawl_responses", crawl.EXAMINED_RESPONSE)
+    state = output.table("crawl_state", crawl.STATE)
+    responses = output.table("crawl_responses", crawl.EXAMINED_RESPONSE)
     is_waiting = F.col("state") == "waiting"
 
     state.append(crawl.initial_state(source.read("start_urls"), allowed), "cycle-0")

@@ -35,7 +35,9 @@ def extract_rating(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def extract_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the tags in each detail page's script, one per row."""
-    tags = _extract(spark, input_dir, details.TAGS).select("capture_id", F.posexplode_outer("js_tags").alias("pos", "tag"))
+    tags = _extract(spark, input_dir, details.TAGS).select(
+        "capture_id", F.posexplode_outer("js_tags").alias("pos", "tag")
+    )
     return tags.where(F.isnotnull("pos")).withColumn("pos", F.col("pos") + 1)
 
 

@@ -23,6 +23,11 @@ def blocked_page_retries(
     return retries.drop("fetched_at")
 
 
+def retry_payoff(spark: SparkSession, input_dir: str, max_retries: int = attempts.MAX_RETRIES) -> DataFrame:
+    """Show how often each retry succeeds after each status, to choose what to retry and how often."""
+    return attempts.payoff(Source(spark, input_dir).read("fetch_log"), max_retries)
+
+
 def url_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the current fetch state of every URL."""
     return attempts.outcomes(Source(spark, input_dir).read("fetch_log"))
@@ -43,6 +48,13 @@ def politeness_audit(spark: SparkSession, input_dir: str, delay_seconds: int = h
     return hosts.politeness(Source(spark, input_dir).read("fetch_log"), delay_seconds)
 
 
+def host_throttle_delays(
+    spark: SparkSession, input_dir: str, target_concurrency: float = hosts.TARGET_CONCURRENCY
+) -> DataFrame:
+    """Derive from each host's response times how long to wait between its fetches."""
+    return hosts.throttle_delays(Source(spark, input_dir).read("fetch_log"), target_concurrency)
+
+
 def block_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the stretches in which a host turned a worker away, and when it next answered."""
     return hosts.episodes(Source(spark, input_dir).read("fetch_log"))

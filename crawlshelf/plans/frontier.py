@@ -18,7 +18,8 @@ def start_queue_load(spark: SparkSession, input_dir: str, output_dir: str | None
     rejected = output.publish("rejected_starts", seeds.rejected(entries))
     queue = output.publish("start_queue", seeds.start_queue(entries))
     listed = queue.withColumn("outcome", F.lit("queued")).unionByName(rejected, allowMissingColumns=True)
-    return listed.select("entry_id", "url", "outcome", "queue_pos", F.lit(queue.count()).cast("bigint").alias("queue_length"))
+    length = F.lit(queue.count()).cast("bigint")
+    return listed.select("entry_id", "url", "outcome", "queue_pos", length.alias("queue_length"))
 
 
 def url_fingerprint(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,8 +76,7 @@ def frontier_cycle(spark: SparkSession, input_dir: str, output_dir: str | None =
     found = materialize(links.requests_from(links.find_links(source.read_for_parsing("crawl_pages"))))
     output.table("offsite_links").append(allowed.offsite(found))
     admitted = frontier.admit(frontier.with_fingerprints(allowed.onsite(found)).drop("url"), seen)
-    admitted = output.table("frontier").append(
-        admitted.select("capture_id", "pos", "parent_url", "canonical_url", "fingerprint", "kind", "priority", "bypass_dedup")
-    )
+    kept = ("capture_id", "pos", "parent_url", "canonical_url", "fingerprint", "kind", "priority", "bypass_dedup")
+    admitted = output.table("frontier").append(admitted.select(*kept))
     output.extend("seen_fingerprints", source, admitted.where("not bypass_dedup").select("fingerprint"))
     return admitted

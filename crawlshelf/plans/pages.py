@@ -1,7 +1,6 @@
 """Jobs on the page store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlshelf.operators import layouts, pages
 from crawlshelf.schemas import SCHEMAS
@@ -12,21 +11,21 @@ from crawlshelf.sources.scratch import materialize
 def page_intake(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw responses into the page store, by fetch day, and quarantine invalid rows and double deliveries.
 
-    Publishes `page_store` and `page_quarantine`. Loading the same files again adds nothing to either.
+    Publishes the store as `crawl_pages`, for other jobs to read, and `page_quarantine`. Loading the same files
+    again adds nothing to either.
     """
-    arrived, output = Source(spark, input_dir).read("crawl_pages"), Output(spark, output_dir)
-    store = output.table("page_store", f"{SCHEMAS['crawl_pages']}, delivery string, fetch_day date")
-    quarantine = output.table("page_quarantine")
-    outcomes = materialize(pages.intake_outcomes(arrived, store.read() if store.exists() else None))
-    accepted = F.col("outcome") == "accepted"
-    for table, chosen, folders in (
-        (store, outcomes.where(accepted).drop("outcome"), ["fetch_day"]),
-        (quarantine, outcomes.where(~accepted).drop("delivery"), []),
-    ):
-        if table.exists():
-            chosen = chosen.join(table.read(), "capture_id", "left_anti")
-        table.append(arrived.join(chosen, "capture_id"), partition_by=folders)
-    return outcomes.drop("delivery")
+    output = Output(spark, output_dir)
+    store = output.table("crawl_pages", f"{SCHEMAS['crawl_pages']}, delivery string, fetch_day date")
+    quarantine = output.table("page_quarantine", f"{SCHEMAS['crawl_pages']}, outcome string")
+    checked = pages.check_deliveries(Source(spark, input_dir).read_raw("crawl_pages"))
+    # Joining on the few refused pages, not on the many accepted ones, lets Spark leave the bodies where they are.
+    refused = materialize(pages.refusals(checked, store.read()))
+    barred = refused.select("capture_id").union(store.lookup(checked.select("capture_id")).select("capture_id"))
+    store.append(checked.drop("fault").join(barred, "capture_id", "left_anti"), partition_by=["fetch_day"])
+    unlisted = refused.join(quarantine.read(), "capture_id", "left_anti")
+    quarantine.append(checked.drop("fault", "delivery", "fetch_day").join(unlisted, "capture_id"))
+    outcomes = checked.join(refused, "capture_id", "left").fillna({"outcome": "accepted"})
+    return outcomes.select("capture_id", "outcome", "fetch_day")
 
 
 def page_verdict(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,4 +6,5 @@ WITH ranked AS (
 )
 SELECT 'total' AS section, 1 AS place, count(*) AS total FROM book_catalogue
 UNION ALL BY NAME
-SELECT section, place::INT AS place, book_id, title, rating_score, rating_people, crawl_time FROM ranked WHERE place <= 5
+SELECT section, place::INT AS place, book_id, title, rating_score, rating_people, crawl_time
+FROM ranked WHERE place <= 5

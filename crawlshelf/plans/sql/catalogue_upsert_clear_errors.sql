@@ -1,5 +1,6 @@
 WITH last_records AS (
-    SELECT book_id, NOT list_contains(arg_max(present, step), 'error_info') AS succeeded FROM ${changes} GROUP BY book_id
+    SELECT book_id, NOT list_contains(arg_max(present, step), 'error_info') AS succeeded
+    FROM ${changes} GROUP BY book_id
 )
 SELECT
     book_id, title, rating_score, crawl_time,

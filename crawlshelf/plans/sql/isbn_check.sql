@@ -1,5 +1,6 @@
 WITH compacted AS (
-    SELECT book_id, replace(replace(replace(coalesce(isbn, ''), '-', ''), ' ', ''), 'x', 'X') AS code, '978' || code[:9] AS stem
+    SELECT book_id, replace(replace(replace(coalesce(isbn, ''), '-', ''), ' ', ''), 'x', 'X') AS code,
+        '978' || code[:9] AS stem
     FROM book_catalogue
 ), checked AS (
     SELECT book_id, code, CASE

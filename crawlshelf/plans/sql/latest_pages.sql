@@ -1,5 +1,6 @@
 WITH copies AS (
-    SELECT *, ${canonical_url} AS canonical_url, verdict = 'ok' AS ok, row_number() OVER (ORDER BY fetched_at, capture_id) AS n
+    SELECT *, ${canonical_url} AS canonical_url, verdict = 'ok' AS ok,
+        row_number() OVER (ORDER BY fetched_at, capture_id) AS n
     FROM ${classified_pages}
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT ${host} AS host, fetched_at::DATE AS fetch_day, field_name, count(*) AS page_count, count(*) FILTER (tier = 1) AS hits
+    SELECT ${host} AS host, fetched_at::DATE AS fetch_day, field_name, count(*) AS page_count,
+        count(*) FILTER (tier = 1) AS hits
     FROM ${rule_extraction} JOIN crawl_pages USING (capture_id)
     GROUP BY ALL
 )

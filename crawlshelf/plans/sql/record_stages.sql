@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT DISTINCT
         event_id, book_id, crawl_time, received_at,
-        CASE WHEN coalesce(book_id, '') = '' THEN 100 WHEN list_contains(present, 'error_info') THEN 200 END AS dropped_at,
+        CASE WHEN coalesce(book_id, '') = '' THEN 100
+            WHEN list_contains(present, 'error_info') THEN 200 END AS dropped_at,
         dropped_at IS NULL AND crawl_time IS NULL AS time_filled
     FROM book_records
 )

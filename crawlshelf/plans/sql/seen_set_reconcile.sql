@@ -1,6 +1,7 @@
 SELECT
     fingerprint,
-    CASE WHEN count(ts) = 0 THEN 'seen_only' WHEN count(seen.fingerprint) = 0 THEN 'fetched_only' ELSE 'both' END AS state,
+    CASE WHEN count(ts) = 0 THEN 'seen_only'
+        WHEN count(seen.fingerprint) = 0 THEN 'fetched_only' ELSE 'both' END AS state,
     count(ts) AS fetches,
     min(ts) AS first_fetched
 FROM seen_fingerprints AS seen

@@ -50,7 +50,9 @@ def clock_key_repair(spark: SparkSession, input_dir: str, output_dir: str | None
     return keys.clock_key_moves(books)
 
 
-def catalogue_range_layout(spark: SparkSession, input_dir: str, output_dir: str | None = None, ranges: int = 16) -> DataFrame:
+def catalogue_range_layout(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, ranges: int = 16
+) -> DataFrame:
     """Publish `catalogue_ranges`, the catalogue in balanced and sorted key ranges, and list where each book lies."""
     output = Output(spark, output_dir)
     books = output.current("book_catalogue", Source(spark, input_dir))

@@ -43,7 +43,13 @@ def from_archive(pages: DataFrame, log: DataFrame, max_attempts: int) -> Fetcher
     That shows what a start list, an allow-list or a budget leads to without asking any host again.
     """
     errors = log.where(F.isnotnull("error_kind")).select(
-        F.col("event_id").alias("capture_id"), "url", "status", F.col("ts").alias("fetched_at"), "node", "error_kind", "message"
+        F.col("event_id").alias("capture_id"),
+        "url",
+        "status",
+        F.col("ts").alias("fetched_at"),
+        "node",
+        "error_kind",
+        "message",
     )
     stored = pages.drop("kind").unionByName(errors.distinct(), allowMissingColumns=True)
     stored = stored.withColumn("fingerprint", urls.fingerprint(F.col("url"))).drop("url")

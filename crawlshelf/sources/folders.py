@@ -20,10 +20,13 @@ BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 class Source:
-    """A folder holding each table as `<name>.parquet` (a file or a folder) or as published by an earlier job."""
+    """Where input tables lie: one folder, or several separated by commas, of which the first with a table counts.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path)
+    A table is `<name>.parquet`, a file or a folder of files, or `<name>` as an earlier job has published it.
+    """
+
+    def __init__(self, spark: SparkSession, folders: str):
+        self.spark, self.folders = spark, str(folders).split(",")
 
     def read(self, name: str) -> DataFrame:
         location = self._locate(name)
@@ -31,32 +34,38 @@ class Source:
             return self.spark.read.schema(SCHEMAS[name]).parquet(location)
         return Table(self.spark, location, SCHEMAS[name], KEYS.get(name, ())).read()
 
+    def read_raw(self, name: str) -> DataFrame:
+        """Read the delivered files, even if a job has published a table of that name."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._locate(name, raw=True))
+
     def read_for_parsing(self, name: str) -> DataFrame:
         """Read a table whose rows are costly to process."""
-        return self.spread(name, self.read(name))
-
-    def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal the rows of a small table out to all cores. A large table is never shuffled for this."""
-        cores = self.spark.sparkContext.defaultParallelism
-        small = files.size_in_bytes(self.spark, self._locate(name)) < cores * BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if small else rows
+        return self._spread(self.read(name), self._locate(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None, for_parsing: bool = False) -> DataFrame:
         """Follow the Parquet files that arrive in `<name>.parquet`, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = f"{self.path}/{name}.parquet"
+        location = self._locate(name, raw=True)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}" if files.is_file(self.spark, location) else location)
-
-    def _locate(self, name: str) -> str:
-        plain, published = f"{self.path}/{name}.parquet", f"{self.path}/{name}"
-        if files.exists(self.spark, plain):
-            return plain
-        if Table(self.spark, published).exists():
-            return published
-        raise FileNotFoundError(f"{self.path} holds no table {name}")
+        pattern = location.removesuffix(".parquet") + ".{parquet}"
+        rows = reader.parquet(pattern if files.is_file(self.spark, location) else location)
+        return self._spread(rows, location) if for_parsing else rows
+
+    def _spread(self, rows: DataFrame, location: str) -> DataFrame:
+        """Deal the rows of a small table out to all cores, by their id. A large table is never shuffled for this."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = files.size_in_bytes(self.spark, location) < cores * BYTES_PER_CORE
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+
+    def _locate(self, name: str, raw: bool = False) -> str:
+        for folder in self.folders:
+            if not raw and Table(self.spark, f"{folder}/{name}").exists():
+                return f"{folder}/{name}"
+            if files.exists(self.spark, f"{folder}/{name}.parquet"):
+                return f"{folder}/{name}.parquet"
+        raise FileNotFoundError(f"there is no table {name} in {', '.join(self.folders)}")
 
 
 class Output:

@@ -23,13 +23,17 @@ class _CatalogueSink:
         self.counts = job.output.table("batch_merge_counts")
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        merged = materialize(merge.upsert(self.books.lookup(changes.select("book_id").distinct()), changes))
+        merged = materialize(merge.upsert_versioned(self.books.lookup(changes.select("book_id").distinct()), changes))
         self.counts.append(merged.select(F.lit(label).alias("batch"), *merge.effect_counts()), label)
         self.books.append(merged.drop("effect"), label)
 
 
 def stream_catalogue_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Merge arriving records into `book_catalogue`. Those without a key go to `keyless_records`."""
     job = StreamJob("catalogue_upsert", spark, input_dir, output_dir, checkpoint_dir, pace)
@@ -44,10 +48,15 @@ def stream_catalogue_upsert(
 
 
 def stream_harvest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Extract books from arriving pages and merge them into `book_catalogue`."""
     job = StreamJob("harvest", spark, input_dir, output_dir, checkpoint_dir, pace)
     sink = _CatalogueSink(job)
-    job.for_each_batch(merge.changes_from_harvest(records.from_pages(job.stream_for_parsing("crawl_pages"))), sink.apply)
+    books = records.from_pages(job.stream_for_parsing("crawl_pages"))
+    job.for_each_batch(merge.changes_from_harvest(books), sink.apply)
     return catalogue.flattened(sink.books.read())

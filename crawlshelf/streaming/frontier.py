@@ -12,7 +12,10 @@ from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.scratch import materialize
 from crawlshelf.streaming.runner import Pace, StreamJob, first_arrivals
 
-FRONTIER = "fingerprint string, canonical_url string, priority int, bypass_dedup boolean, first_found timestamp_ntz, links bigint"
+FRONTIER = (
+    "fingerprint string, canonical_url string, priority int, bypass_dedup boolean, "
+    "first_found timestamp_ntz, links bigint"
+)
 PASSED_REQUEST = f"{SCHEMAS['queued_requests']}, canonical_url string, fingerprint string"
 
 
@@ -61,14 +64,19 @@ def stream_frontier(
 
 
 def stream_request_dedup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append each unseen URL's request once to `passed_requests`, and all bypassing ones. Counts them per URL."""
     job = StreamJob("request_dedup", spark, input_dir, output_dir, checkpoint_dir, pace)
     seen, passed = job.source.read("seen_fingerprints"), job.output.table("passed_requests", PASSED_REQUEST)
 
     def handle(batch: DataFrame, label: str) -> None:
-        passed.append(frontier.not_among(batch.where("not bypass_dedup"), seen).union(batch.where("bypass_dedup")), label)
+        unseen = frontier.not_among(batch.where("not bypass_dedup"), seen)
+        passed.append(unseen.union(batch.where("bypass_dedup")), label)
 
     requests = frontier.with_fingerprints(job.stream("queued_requests"))
     firsts = first_arrivals(requests.where("not bypass_dedup"), "fingerprint")
@@ -94,8 +102,16 @@ def stream_request_dedup_bounded(
     requests = frontier.with_fingerprints(job.stream("queued_requests"))
     # A watermark needs an instant, so the clock is read as UTC.
     instant = F.timestamp_seconds(F.lit(0)) + (F.col("queued_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    timed = requests.where("not bypass_dedup").withColumn("instant", instant).withWatermark("instant", f"{horizon_hours} hours")
+    timed = (
+        requests.where("not bypass_dedup")
+        .withColumn("instant", instant)
+        .withWatermark("instant", f"{horizon_hours} hours")
+    )
     firsts = first_arrivals(timed, "fingerprint", within_watermark=True).drop("instant")
     store = f"{job.output.path}/recently_new_requests"
     job.run(firsts.union(requests.where("bypass_dedup")).writeStream.format("parquet").option("path", store))
-    return spark.read.schema(PASSED_REQUEST).parquet(store).select("request_id", "url", "fingerprint", "queued_at", "bypass_dedup")
+    return (
+        spark.read.schema(PASSED_REQUEST)
+        .parquet(store)
+        .select("request_id", "url", "fingerprint", "queued_at", "bypass_dedup")
+    )

@@ -29,12 +29,18 @@ RUNS = (
     "node string, started_at timestamp_ntz, ended_at timestamp_ntz, attempts bigint, successes bigint, "
     "resumed_at timestamp_ntz, absorbed boolean"
 )
-WATCHED_REQUESTS = "request_id bigint, url string, kind string, queued_at timestamp_ntz, timely_attempts bigint, served boolean"
+WATCHED_REQUESTS = (
+    "request_id bigint, url string, kind string, queued_at timestamp_ntz, timely_attempts bigint, served boolean"
+)
 EARLY_ATTEMPTS = "request_id bigint, event_id bigint, ts timestamp_ntz, status int"
 
 
 def stream_attempt_ledger(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each URL's count of refused attempts in `url_ledger`, and the moment its retries were used up."""
     job = StreamJob("attempt_ledger", spark, input_dir, output_dir, checkpoint_dir, pace)
@@ -52,7 +58,10 @@ def _updated_ledger(stored: DataFrame, refusals: DataFrame) -> DataFrame:
     """A late refusal can move the moment of giving up, so each row keeps its `earliest` times up to that one."""
     decisive = MAX_RETRIES + 1
     counts = refusals.select("url", F.lit(1).alias("refused"), F.col("ts").alias("last_refused_at"))
-    firsts = top_per_group(refusals, ["url"], [F.col("ts")], decisive, "place").select("url", F.array("ts").alias("earliest"))
+    firsts = (
+        top_per_group(refusals, ["url"], [F.col("ts")], decisive, "place")
+        .select("url", F.array("ts").alias("earliest"))
+    )
     parts = stored.unionByName(counts, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
     refused, earliest = F.sum("refused"), F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, decisive)
     return parts.groupBy("url").agg(
@@ -66,13 +75,20 @@ def _updated_ledger(stored: DataFrame, refusals: DataFrame) -> DataFrame:
 
 
 def stream_host_availability(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each host's hourly success rate in `host_hours`."""
     job = StreamJob("host_availability", spark, input_dir, output_dir, checkpoint_dir, pace)
     hours = job.output.table("host_hours", HOST_HOURS)
     attempts = job.stream("fetch_log").select(
-        "event_id", urls.host(F.col("url")).alias("host"), times.period_start(F.col("ts"), times.HOUR).alias("hour_start"), "status"
+        "event_id",
+        urls.host(F.col("url")).alias("host"),
+        times.period_start(F.col("ts"), times.HOUR).alias("hour_start"),
+        "status",
     )
     totals = (
         first_arrivals(attempts, "event_id")
@@ -90,7 +106,11 @@ def stream_host_availability(
 
 
 def stream_worker_activity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each worker's runs of attempts without a long silence in `worker_runs`.
 
@@ -105,7 +125,8 @@ def stream_worker_activity(
         absorbed = before.join(after, runs.key, "left_anti").withColumn("absorbed", F.lit(True))
         runs.append(after.subtract(before).unionByName(absorbed), label)
 
-    job.for_each_batch(first_arrivals(job.stream("fetch_log").select("event_id", "node", "ts", "status"), "event_id"), handle)
+    log = job.stream("fetch_log").select("event_id", "node", "ts", "status")
+    job.for_each_batch(first_arrivals(log, "event_id"), handle)
     return runs.read().where("not absorbed").drop("absorbed")
 
 
@@ -142,7 +163,11 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def stream_overdue_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Match arriving requests with arriving attempts, and list those not fetched successfully in time.
 

@@ -8,7 +8,11 @@ from crawlshelf.streaming.runner import Pace, StreamJob
 
 
 def stream_page_intake(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Classify arriving pages and append each once to `classified_pages`, under `shelf=ok` or `shelf=set_aside`."""
     job = StreamJob("page_intake", spark, input_dir, output_dir, checkpoint_dir, pace)
@@ -16,4 +20,8 @@ def stream_page_intake(
     pages = classify(job.stream("crawl_pages")).withColumn("shelf", shelf)
     store = f"{job.output.path}/classified_pages"
     job.run(pages.writeStream.format("parquet").partitionBy("shelf").option("path", store))
-    return spark.read.schema(pages.schema).parquet(store).select("capture_id", "url", "kind", "fetched_at", "body_bytes", "verdict")
+    return (
+        spark.read.schema(pages.schema)
+        .parquet(store)
+        .select("capture_id", "url", "kind", "fetched_at", "body_bytes", "verdict")
+    )

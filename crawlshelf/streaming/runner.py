@@ -1,6 +1,7 @@
 """What all streaming jobs share: pacing, replay-safe batches and deduplication."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,14 @@ from crawlshelf.sources.scratch import materialize, scratch_scope
 
 DEDUPLICATION_SALTS = 64
 
+# Exact deduplication keeps state for every row, which outgrows the heap. These apply unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,7 +34,13 @@ class StreamJob:
     """One run of a streaming job over its folders."""
 
     def __init__(
-        self, name: str, spark: SparkSession, input_dir: str, output_dir: str | None, checkpoint_dir: str | None, pace: Pace
+        self,
+        name: str,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None,
+        checkpoint_dir: str | None,
+        pace: Pace,
     ):
         self.spark, self.pace = spark, pace
         self.source, self.output = Source(spark, input_dir), Output(spark, output_dir)
@@ -36,12 +51,13 @@ class StreamJob:
 
     def stream_for_parsing(self, table: str) -> DataFrame:
         """As `Source.read_for_parsing`, but only for a backlog: the size of future batches is unknown."""
-        return self.stream(table) if self.pace.interval_seconds else self.source.spread(table, self.stream(table))
+        return self.source.stream(table, self.pace.files_per_batch, for_parsing=not self.pace.interval_seconds)
 
     def run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval_seconds
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
+        with _defaulting(self.spark, STATE_DEFAULTS):
+            query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -50,7 +66,8 @@ class StreamJob:
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
         """Call `handle` with each batch, stored, and a label that stays the same if the batch is replayed.
 
-        `handle` must write under that label, and write the table that it reads from last.
+        `handle` must write under that label, and write the table that it reads from last. If it fails, the job
+        stops, and the next run starts with the same batch.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -61,14 +78,24 @@ class StreamJob:
         self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
+@contextmanager
+def _defaulting(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def first_arrivals(stream: DataFrame, key: str, within_watermark: bool = False) -> DataFrame:
     """Let one row per key through, across batches and restarts.
 
     Streaming deduplication does not combine before its shuffle, so a salted pass first thins out hot keys.
     """
-
-    def drop_repeats(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.dropDuplicatesWithinWatermark(list(columns)) if within_watermark else rows.dropDuplicates(list(columns))
-
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DEDUPLICATION_SALTS)
-    return drop_repeats(drop_repeats(salted, key, "_salt").drop("_salt"), key)
+    drop_repeats = type(stream).dropDuplicatesWithinWatermark if within_watermark else type(stream).dropDuplicates
+    salt = F.pmod(F.hash(F.spark_partition_id(), *stream.columns), F.lit(DEDUPLICATION_SALTS))
+    thinned = drop_repeats(stream.withColumn("_salt", salt), [key, "_salt"])
+    return drop_repeats(thinned.drop("_salt"), [key])

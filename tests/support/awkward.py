@@ -31,7 +31,8 @@ URLS = [
 
 INDEX_BODIES = [
     '<table class="x tagCol"><tr><th><a href="no"></a><td><a href=" x ">x</a><td><a name=n></a><a href="../tag/诗">',
-    '<div class=article><div><p>a<p>b</div><table><tr><td><a href="//m.books.a.example/tag/诗?start=20"></a></table></div>'
+    '<div class=article><div><p>a<p>b</div>'
+    '<table><tr><td><a href="//m.books.a.example/tag/诗?start=20"></a></table></div>'
     "<table><tr><td><a href=/aside></a></table>",
     '<table class="tagCol"><td><a href="javascript:x"></a></table><div class="article"><table><td><a href="/no">',
     '<!-- <table class="tagCol"><td><a href="/no"> --><div class="article"></div>',
@@ -39,14 +40,24 @@ INDEX_BODIES = [
 LIST_BODIES = [
     '<li><div class="info"><h2><a href="/subject/1/">a</li><li><h2><a href="/no"></a></h2></li>'
     '<span class="next"><a href="?start=20&amp;"></a></span>',
-    "<DIV CLASS='info'><H2><A HREF='https://ads.test/subject/9/'></A><a href=\"mailto:x\"></a><a href=''></a></H2></DIV>"
-    '<span class="next"><a href="/tag/x"></a></span>',
-    '<div class="info"><h2><a href="/subject/2/#a"></a><a href="/subject/2/"></a></h2></div><span class=next><a href="">',
+    "<DIV CLASS='info'><H2><A HREF='https://ads.test/subject/9/'></A><a href=\"mailto:x\"></a><a href=''></a>"
+    '</H2></DIV><span class="next"><a href="/tag/x"></a></span>',
+    '<div class="info"><h2><a href="/subject/2/#a"></a><a href="/subject/2/"></a></h2></div>'
+    '<span class=next><a href="">',
     '<div class="info-box"><h2><a href="/no"></a></h2></div><span class="next"><a href="/no"></a></span>',
 ]
 DETAIL_PARTS = [
-    ["<h1><span> A &amp;amp; B&#x3000;</span></h1>", "<h1>bare</h1>", "<h1><span><b>x</b>y</span></h1>", "<h1><span> </h1>"],
-    ['<div id=mainpic><a class="z nbg"><img data-src="no" src=" a?b&amp;c"></a></div>', '<div id="mainpic"><img src="no"></div>', ""],
+    [
+        "<h1><span> A &amp;amp; B&#x3000;</span></h1>",
+        "<h1>bare</h1>",
+        "<h1><span><b>x</b>y</span></h1>",
+        "<h1><span> </h1>",
+    ],
+    [
+        '<div id=mainpic><a class="z nbg"><img data-src="no" src=" a?b&amp;c"></a></div>',
+        '<div id="mainpic"><img src="no"></div>',
+        "",
+    ],
     [
         '<div id="info"><span><span class="pl"> 作者</span>: <a>Ann\n Lee</a> / <a> </a><a><i>Bo</i></a></span><br/>'
         '<span class="pl">出版社:</span> <a>P &amp; Q</a> <br><span class="pl">ISBN:</span> 123</div>',
@@ -55,7 +66,11 @@ DETAIL_PARTS = [
         '<span class="pl">定价:</span> 3</div><br>',
         '<span class="pl">作者:</span> outside<br>',
     ],
-    ['<strong class="rating_num"> 9.1 </strong>', '<strong class="rating_num"></strong>', "<strong class=rating_num>--</strong>"],
+    [
+        '<strong class="rating_num"> 9.1 </strong>',
+        '<strong class="rating_num"></strong>',
+        "<strong class=rating_num>--</strong>",
+    ],
     [
         '<div class="rating_sum"><a class="rating_people"><span> 12\n</span></a></div>',
         '<a class="rating_people"><span>1,234</span></a>',
@@ -80,7 +95,18 @@ DETAIL_PARTS = [
     ],
 ]
 
-BOOK_IDS = [*map(str, range(1, 40)), "007", "100", "٣", "12\n", "failed_1", "failed_2", "failed_3", "error_9", "unknown_x"]
+BOOK_IDS = [
+    *map(str, range(1, 40)),
+    "007",
+    "100",
+    "٣",
+    "12\n",
+    "failed_1",
+    "failed_2",
+    "failed_3",
+    "error_9",
+    "unknown_x",
+]
 BOOK_VALUES = {
     "title": ["Élanth", "Élanth", "VELMOR 1+1", "x\nvelmor", "雾灯(3)", "", "未知标题", "请求失败", "解析出错"],
     "author": ["Ann", "Ann / Bo / Ann", "Bo /  / 未知", " Ann", "未知", ""],
@@ -109,7 +135,16 @@ RULES = [
     (6, "links", "any", 1, "HREF='([^']*)'", False, None),
     (7, "links", "bad", 1, "[a-", False, None),
 ]
-TERMS = [("élanth", False), ("^velmor", False), ("1+1", True), ("(3", True), ("(3", False), (r"\)$", False), ("", True), (None, False)]
+TERMS = [
+    ("élanth", False),
+    ("^velmor", False),
+    ("1+1", True),
+    ("(3", True),
+    ("(3", False),
+    (r"\)$", False),
+    ("", True),
+    (None, False),
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -135,7 +170,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def stored_page() -> dict:
         kind = pick(["index", "list", "list", "detail", "detail", "detail", "Detail"])
         body = {"index": pick(INDEX_BODIES), "list": pick(LIST_BODIES)}.get(kind, "".join(map(pick, DETAIL_PARTS)))
-        broken = [None, "", "书" * 333, "书" * 333 + "x", PADDING + "验证码", PADDING + body[: len(body) // 2].rpartition("<")[0]]
+        broken = [
+            None,
+            "",
+            "书" * 333,
+            "书" * 333 + "x",
+            PADDING + "验证码",
+            PADDING + body[: len(body) // 2].rpartition("<")[0],
+        ]
         return {
             "url": url(),
             "final_url": pick([None] * 12 + ["https://x/LOGIN", "https://x/login", "https://sec.x/"]),
@@ -185,18 +227,35 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
         for n in range(400)
     ]
-    starts = [HOT_URL.encode(), b" \t" + HOT_URL.encode() + b"\r\n", b"HTTP://x", b"", b"x", b"http://\xc0\xaf", b"http://\xed\xa0\x80"]
+    starts = [
+        HOT_URL.encode(),
+        b" \t" + HOT_URL.encode() + b"\r\n",
+        b"HTTP://x",
+        b"",
+        b"x",
+        b"http://\xc0\xaf",
+        b"http://\xed\xa0\x80",
+    ]
     rule_columns = ("rule_id", "rule_set", "field_name", "tier", "regex", "strip_tags", "default_value")
     return {
         "crawl_pages": pages,
         "fetch_log": with_copies(attempts),
         "queued_requests": requests,
         "start_urls": [{"entry_id": n - 5, "raw": pick(starts)} for n in range(60)],
-        "seen_fingerprints": [{"fingerprint": text} for text in (naive.fingerprint(URLS[0]), naive.fingerprint(HOT_URL), "stray")],
+        "seen_fingerprints": [
+            {"fingerprint": text} for text in (naive.fingerprint(URLS[0]), naive.fingerprint(HOT_URL), "stray")
+        ],
         "book_catalogue": [book() | {"book_id": book_id} for book_id in BOOK_IDS],
         "book_records": with_copies(records),
-        "allowed_domains": [{"domain_name": name} for name in ("Books.A.example", "books.a.example", "m.books.a.example", "", " x")],
+        "allowed_domains": [
+            {"domain_name": name} for name in ("Books.A.example", "books.a.example", "m.books.a.example", "", " x")
+        ],
         "extract_rules": [dict(zip(rule_columns, rule)) for rule in RULES],
-        "search_terms": [{"term_id": n, "keyword": text, "is_literal": literal} for n, (text, literal) in enumerate(TERMS * 2)],
-        "pages": [{"page_id": n, "url": pick([None, url()]), "html": pick([None, *INDEX_BODIES, *LIST_BODIES])} for n in range(80)],
+        "search_terms": [
+            {"term_id": n, "keyword": text, "is_literal": literal} for n, (text, literal) in enumerate(TERMS * 2)
+        ],
+        "pages": [
+            {"page_id": n, "url": pick([None, url()]), "html": pick([None, *INDEX_BODIES, *LIST_BODIES])}
+            for n in range(80)
+        ],
     }

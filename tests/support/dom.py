@@ -82,7 +82,9 @@ class Document(HTMLParser):
         return [node for node in self.nodes if start <= node.start < end]
 
     def text_between(self, start: int, end: int) -> str:
-        return "".join(node.text for node in self.between(start, end) if node.text and node.parent.tag not in ("script", "style"))
+        return "".join(
+            node.text for node in self.between(start, end) if node.text and node.parent.tag not in ("script", "style")
+        )
 
     def markup(self, node: Node) -> str:
         return self.html[node.start : node.end]

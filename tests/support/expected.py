@@ -29,7 +29,9 @@ def _requests(kinds: tuple[str, ...], folder: str) -> list[dict]:
 
 
 def _link_counts(folder: str) -> list[dict]:
-    pages = [page for page in read_table(folder, "crawl_pages") if page["kind"] in ("index", "list") and naive.is_ok(page)]
+    pages = [
+        page for page in read_table(folder, "crawl_pages") if page["kind"] in ("index", "list") and naive.is_ok(page)
+    ]
     return [
         {
             **{name: page[name] for name in ("capture_id", "url", "kind")},
@@ -78,7 +80,12 @@ def _page_records(folder: str) -> list[dict]:
 def _record_union(folder: str) -> list[dict]:
     shown = ("book_id", "url", "title", "error_info", "crawl_time")
     return [
-        {"origin": origin, "source_id": source_id, **{name: fields.get(name) for name in shown}, "field_count": len(fields)}
+        {
+            "origin": origin,
+            "source_id": source_id,
+            **{name: fields.get(name) for name in shown},
+            "field_count": len(fields),
+        }
         for origin, source_id, fields in _harvested(folder)
     ]
 
@@ -127,7 +134,9 @@ def _edges(requests: list[dict]) -> set[tuple[str, str]]:
 
 
 def _depths(folder: str) -> list[dict]:
-    starts = {naive.canonical(row["url"]) for row in stated_result("start_queue_load", folder) if row["outcome"] == "queued"}
+    starts = {
+        naive.canonical(row["url"]) for row in stated_result("start_queue_load", folder) if row["outcome"] == "queued"
+    }
     found = naive.distances(_edges(_requests(("index", "list"), folder)), starts)
     return [{"canonical_url": url, "depth": depth, "reached_from": parent} for url, (depth, parent) in found.items()]
 

@@ -8,7 +8,14 @@ from collections.abc import Iterable
 from crawlshelf.schemas import BOOK_FIELDS
 from tests.support.dom import Document
 
-LABELS = {"publish_date": "出版年", "pages": "页数", "price": "定价", "binding": "装帧", "subtitle": "副标题", "original_title": "原作名"}
+LABELS = {
+    "publish_date": "出版年",
+    "pages": "页数",
+    "price": "定价",
+    "binding": "装帧",
+    "subtitle": "副标题",
+    "original_title": "原作名",
+}
 OPTIONAL = ("comments_count", "reviews_count", "ebook_price", "ebook_url")
 
 
@@ -90,14 +97,21 @@ def requests(pages: Iterable[dict], kinds: tuple[str, ...] = ("index", "list"))
     for page in (page for page in pages if page["kind"] in kinds and is_ok(page)):
         document = Document(page["html"])
         if page["kind"] == "index":
-            hrefs = document.attributes("table.tagCol td a", "href") or document.attributes("div.article table td a", "href")
+            hrefs = document.attributes("table.tagCol td a", "href") or document.attributes(
+                "div.article table td a", "href"
+            )
             links = [(href, "list") for href in hrefs]
         else:
             links = [(href, "detail") for href in document.attributes("div.info h2 a", "href")]
             links += [(href, "list") for href in document.attributes("span.next a", "href")[:1] if links and href]
         for pos, (href, kind) in enumerate(links, 1):
             if is_web_url(url := resolve(page["url"], href.strip(" \t\n\r\f\v"))):
-                request = {"url": url, "kind": kind, "priority": int(kind == "detail"), "bypass_dedup": page["kind"] == "index"}
+                request = {
+                    "url": url,
+                    "kind": kind,
+                    "priority": int(kind == "detail"),
+                    "bypass_dedup": page["kind"] == "index",
+                }
                 found.append({"capture_id": page["capture_id"], "pos": pos, "parent_url": page["url"]} | request)
     return found
 
@@ -171,7 +185,11 @@ def page_records(pages: Iterable[dict]) -> list[tuple[str, int, dict]]:
         if "<" in page["html"]:
             found = detail_fields(page["html"]).items()
             origin, prefix = "success", "unknown"
-            fields = {name: value for name, value in found if name in BOOK_FIELDS and (value is not None or name not in OPTIONAL)}
+            fields = {
+                name: value
+                for name, value in found
+                if name in BOOK_FIELDS and (value is not None or name not in OPTIONAL)
+            }
         else:
             origin, prefix, fields = "parse_error", "error", {"title": "解析出错", "error_info": "no markup"}
         book_id = group("^https?://[^/]+/subject/([0-9]+)/", page["url"]) or f"{prefix}_{sha256(page['url'])}"
@@ -188,7 +206,9 @@ def flat_book(fields: dict) -> dict:
 
 def merged(catalogue: Iterable[dict], records: Iterable[tuple[str, int, dict]]) -> list[dict]:
     books = defaultdict(dict, {book["book_id"]: dict(book) for book in catalogue})
-    for _, _, fields in sorted(records, key=lambda record: (record[2]["crawl_time"], record[0] != "fetch_error", record[1])):
+    for _, _, fields in sorted(
+        records, key=lambda record: (record[2]["crawl_time"], record[0] != "fetch_error", record[1])
+    ):
         books[fields["book_id"]].update(fields)
     return list(map(flat_book, books.values()))
 
@@ -209,7 +229,9 @@ def chain(pointers: dict, node) -> tuple:
     visited = [node]
     while (following := pointers[visited[-1]]) in pointers and following not in visited:
         visited.append(following)
-    return visited[-1], len(visited), "last_page" if following is None else "loop" if following in visited else "missing"
+    return (
+        visited[-1], len(visited), "last_page" if following is None else "loop" if following in visited else "missing"
+    )
 
 
 def page_rank(nodes: set, links: set[tuple], iterations: int = 20) -> dict:

@@ -45,7 +45,9 @@ def page(capture_id: int, url: str, kind: str, body: str, **others) -> dict:
 
 
 def attempt(event_id: int, url: str, seconds: float, status: int | None = 200, **others) -> dict:
-    return {"event_id": event_id, "url": url, "kind": "detail", "node": "w1", "ts": at(seconds), "status": status} | others
+    return (
+        {"event_id": event_id, "url": url, "kind": "detail", "node": "w1", "ts": at(seconds), "status": status} | others
+    )
 
 
 def record(event_id: int, book_id: str | None, **fields) -> dict:
@@ -106,7 +108,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -
     """Equal as multisets, with floats compared to nine digits."""
 
     def in_order(rows: Iterable[dict]) -> list[dict]:
-        return sorted(rows, key=lambda row: repr([item for item in sorted(row.items()) if not isinstance(item[1], float)]))
+        return sorted(
+            rows, key=lambda row: repr([item for item in sorted(row.items()) if not isinstance(item[1], float)])
+        )
 
     def agree(got: object, wanted: object) -> bool:
         if isinstance(got, float) and isinstance(wanted, float):

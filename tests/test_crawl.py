@@ -11,20 +11,30 @@ from tests.support import naive
 from tests.support.tables import SITE, attempt, failing_write, page, published, rows_of, to_arrow, write_tables
 
 SETUP = {
-    "start_urls": [{"entry_id": n, "raw": url.encode()} for n, url in enumerate([f"{SITE}/tag/", f"{SITE}/tag/", "http://off.test/"])],
+    "start_urls": [
+        {"entry_id": n, "raw": url.encode()}
+        for n, url in enumerate([f"{SITE}/tag/", f"{SITE}/tag/", "http://off.test/"])
+    ],
     "allowed_domains": [{"domain_name": "a.example"}],
 }
 
 
 def test_a_crawl_follows_links_retries_and_survives_a_stop(spark, tmp_path):
-    books = "".join(f'<a href="{href}"></a>' for href in [*(f"/subject/{n}/" for n in range(1, 5)), "http://off.test/subject/5/"])
+    books = "".join(
+        f'<a href="{href}"></a>' for href in [*(f"/subject/{n}/" for n in range(1, 5)), "http://off.test/subject/5/"]
+    )
     folder = write_tables(
         tmp_path / "in",
         **SETUP,
         seen_fingerprints=[{"fingerprint": naive.fingerprint(SITE + path)} for path in ("/tag/x", "/subject/4/")],
         crawl_pages=[
             page(1, f"{SITE}/tag/", "index", '<table class="tagCol"><td><a href="x">'),
-            page(2, f"{SITE}/tag/x", "list", f'<div class="info"><h2>{books}</h2></div><span class="next"><a href="#again">'),
+            page(
+                2,
+                f"{SITE}/tag/x",
+                "list",
+                f'<div class="info"><h2>{books}</h2></div><span class="next"><a href="#again">',
+            ),
             page(3, f"{SITE}/subject/1/", "detail", "验证码"),
             page(4, f"{SITE}/subject/1/", "detail", "<h1><span>Found</span></h1>"),
         ],
@@ -41,7 +51,9 @@ def test_a_crawl_follows_links_retries_and_survives_a_stop(spark, tmp_path):
         ("/tag/", "fetched", 1, 1),
         ("/tag/x", "fetched", 1, 2),
     ]
-    assert {row["book_id"]: row["title"] for row in published(spark, tmp_path, "book_catalogue")} == {"1": "Found", "2": "请求失败"}
+    assert {
+        row["book_id"]: row["title"] for row in published(spark, tmp_path, "book_catalogue")
+    } == {"1": "Found", "2": "请求失败"}
     seen = Counter(row["fingerprint"] for row in published(spark, tmp_path, "seen_fingerprints"))
     assert seen == Counter(naive.fingerprint(SITE + path) for path in ("/tag/", "/tag/x", "/subject/1/", "/subject/4/"))
 
@@ -55,7 +67,9 @@ def test_outside_fetchers_get_a_batch_and_answer_through_a_folder(spark, tmp_pat
     (request,) = published(spark, tmp_path, "requests")
     inbox = tmp_path / "responses" / "cycle-1"
     inbox.mkdir(parents=True)
-    pq.write_table(to_arrow([request | page(1, request["url"], request["kind"], "")], RESPONSE), inbox / "answers.parquet")
+    pq.write_table(
+        to_arrow([request | page(1, request["url"], request["kind"], "")], RESPONSE), inbox / "answers.parquet"
+    )
     (inbox / "_SUCCESS").touch()
     result = run_crawl(source, output, fetch, budget=1, max_retries=0)
     assert [(row.url, row.state) for row in result.collect()] == [(f"{SITE}/tag/", "fetched")]

@@ -28,8 +28,12 @@ def test_chains_end_where_a_walk_ends(spark, path, tail, cycle):
     straight, looping, others = names[:path], names[path:-60], names[-60:]
     pointers = dict(pairwise([*straight, None])) | dict(pairwise([*looping, looping[tail]]))
     pointers |= {node: rng.choice([None, -1, *others, looping[-1], straight[0]]) for node in others}
-    table = frame(spark, [{"node": node, "next": following} for node, following in pointers.items()], "node int, next int")
-    expected = [dict(zip(("node", "last", "length", "ending"), (node, *naive.chain(pointers, node)))) for node in pointers]
+    table = frame(
+        spark, [{"node": node, "next": following} for node, following in pointers.items()], "node int, next int"
+    )
+    expected = [
+        dict(zip(("node", "last", "length", "ending"), (node, *naive.chain(pointers, node)))) for node in pointers
+    ]
     assert_same_rows(graph.chains(table), expected)
 
 
@@ -48,7 +52,9 @@ def test_distances_equal_a_breadth_first_search(spark, seed):
 def test_components_join_long_chains_and_stars(spark):
     rng = random.Random(0)
     nodes = rng.sample(range(10_000), 400)
-    links = set(pairwise(nodes[:120])) | {(nodes[120], node) for node in nodes[120:300]} | random_links(rng, nodes[300:], 50)
+    links = set(pairwise(nodes[:120])) | {
+        (nodes[120], node) for node in nodes[120:300]
+    } | random_links(rng, nodes[300:], 50)
     both_ways = links | {(dst, src) for src, dst in links}
     component = {}
     for node in sorted({src for src, _ in both_ways}):

@@ -22,8 +22,22 @@ def texts(spark, selector, pages):
 def sloppy_page(rng: random.Random) -> str:
     """A made-up page with unclosed elements, decoys and all styles of quoting."""
     children = {"ul": ["li"], "span": ["span", "a", "b"], "a": ["span", "b"], "b": ["span", "a"]}
-    decoys = ["<!-- <div class=x><a href=no>no -->", "<script>'</div><span class=x>no'</script>", "<br>", "<img src=/>", "<x/>"]
-    classes = ["", "", ' class="x"', " class='w x'", " CLASS=x", ' class="xx" data-class="x"', ' title="class=x >" class="X"']
+    decoys = [
+        "<!-- <div class=x><a href=no>no -->",
+        "<script>'</div><span class=x>no'</script>",
+        "<br>",
+        "<img src=/>",
+        "<x/>",
+    ]
+    classes = [
+        "",
+        "",
+        ' class="x"',
+        " class='w x'",
+        " CLASS=x",
+        ' class="xx" data-class="x"',
+        ' title="class=x >" class="X"',
+    ]
 
     def element(tag: str, depth: int, above: tuple[str, ...]) -> str:
         # An element is left open only where its parent's end tag cannot be mistaken for its own.
@@ -36,7 +50,8 @@ def sloppy_page(rng: random.Random) -> str:
             else:
                 parts.append(rng.choice([f"t{rng.randrange(99)} &amp; u", rng.choice(decoys)]))
         name = rng.choice([tag, tag, tag.upper()])
-        return f"<{name}{rng.choice(classes)} href='{rng.randrange(999)}'>{''.join(parts)}{f'</{name} >' if closed else ''}"
+        end_tag = f"</{name} >" if closed else ""
+        return f"<{name}{rng.choice(classes)} href='{rng.randrange(999)}'>{''.join(parts)}{end_tag}"
 
     return "".join(f"<section>{element('div', 4, ())}</section>" for _ in range(2))
 
@@ -47,7 +62,9 @@ def sloppy_pages():
     return [sloppy_page(rng) for _ in range(2000)]
 
 
-@pytest.mark.parametrize("selector", ["a", "div.x a", "div.x h2 a", "span.x a", "li.x a", "ul.x li a", "div.x div", "a[href*=7]"])
+@pytest.mark.parametrize(
+    "selector", ["a", "div.x a", "div.x h2 a", "span.x a", "li.x a", "ul.x li a", "div.x div", "a[href*=7]"]
+)
 def test_attributes_agree_with_a_document_tree(spark, sloppy_pages, selector):
     expected = [Document(page).attributes(selector, "href") for page in sloppy_pages]
     assert any(expected)
@@ -91,7 +108,14 @@ def test_a_page_that_is_cut_off_keeps_what_is_complete(spark):
 
 def test_entities_are_decoded_like_in_the_standard_library(spark):
     numbered = [f"&#{number};" for number in (0, 39, 128, 150, 160, 0xD800, 0xFEFF, 0x1F600, 0x110000, 10**30)]
-    samples = [*(f"a&{name} b" for name in html5), *numbered, "&#x4e66;&#X00000004E66 ", "&amp;lt;", "&zzz; & &#; &#x;", ""]
+    samples = [
+        *(f"a&{name} b" for name in html5),
+        *numbered,
+        "&#x4e66;&#X00000004E66 ",
+        "&amp;lt;",
+        "&zzz; & &#; &#x;",
+        "",
+    ]
     assert evaluate(spark, decode_entities, samples) == list(map(html.unescape, samples))
 
 

@@ -9,7 +9,17 @@ from crawlshelf.models import failures, ratings
 from crawlshelf.plans import pages, predictions
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Source
-from tests.support.tables import SITE, assert_same_rows, attempt, frame, page, published, read_table, rows_of, write_tables
+from tests.support.tables import (
+    SITE,
+    assert_same_rows,
+    attempt,
+    frame,
+    page,
+    published,
+    read_table,
+    rows_of,
+    write_tables,
+)
 
 
 def is_held_out(book):
@@ -18,7 +28,11 @@ def is_held_out(book):
 
 def test_failures_are_ranked_above_successes(spark, samples, tmp_path):
     result = rows_of(predictions.fetch_failure_model(spark, samples / "sf0.1", tmp_path))
-    later = {row["event_id"]: row["status"] != 200 for row in read_table(samples / "sf0.1", "fetch_log") if row["ts"].day >= 11}
+    later = {
+        row["event_id"]: row["status"] != 200
+        for row in read_table(samples / "sf0.1", "fetch_log")
+        if row["ts"].day >= 11
+    }
     assert sorted((row["event_id"], row["failed"]) for row in result) == sorted(later.items())
     ranks = [rank for rank, row in enumerate(sorted(result, key=lambda row: row["failure_chance"])) if row["failed"]]
     area = (fmean(ranks) - (len(ranks) - 1) / 2) / (len(result) - len(ranks))
@@ -58,7 +72,10 @@ def test_suggested_tags_often_include_a_true_one(spark, samples, tmp_path):
     suggested = {}
     for row in rows_of(predictions.tag_suggestions(spark, samples / "sf0.1", tmp_path)):
         suggested.setdefault(row["book_id"], {})[row["tag"]] = row["place"]
-    tags = {book["book_id"]: set(filter(None, book["js_tags"] or [])) for book in read_table(samples / "sf0.1", "book_catalogue")}
+    tags = {
+        book["book_id"]: set(filter(None, book["js_tags"] or []))
+        for book in read_table(samples / "sf0.1", "book_catalogue")
+    }
     assert suggested.keys() == {book_id for book_id in tags if is_held_out({"book_id": book_id}) or not tags[book_id]}
     assert all(sorted(places.values()) == [1, 2, 3] for places in suggested.values())
     share = fmean(bool(tags[book_id] & places.keys()) for book_id, places in suggested.items() if tags[book_id])
@@ -67,7 +84,8 @@ def test_suggested_tags_often_include_a_true_one(spark, samples, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "answer"), [(predictions.rating_model, {"rating_score": "1.0"}), (predictions.tag_suggestions, {"js_tags": ["leak"]})]
+    ("job", "answer"),
+    [(predictions.rating_model, {"rating_score": "1.0"}), (predictions.tag_suggestions, {"js_tags": ["leak"]})],
 )
 def test_the_answers_of_held_out_books_have_no_influence(spark, awkward_dir, tmp_path, job, answer):
     altered = [book | answer if is_held_out(book) else book for book in read_table(awkward_dir, "book_catalogue")]
@@ -86,7 +104,11 @@ def test_layouts_absorb_small_variations_and_expose_new_markup(spark, tmp_path):
         "unrecognised": ['<dl id="facts"></dl>' + body("hero", "stars")] * 2,
         "blocked": [body("notice") + "验证码"],
     }
-    stored = [page(n, SITE, "detail", text) for n, text in enumerate(text for group in bodies.values() for text in group)]
+    stored = [
+        page(n, SITE, "detail", text) for n, text in enumerate(text for group in bodies.values() for text in group)
+    ]
     layouts = rows_of(pages.page_layout_clusters(spark, write_tables(tmp_path / "in", crawl_pages=stored), tmp_path))
-    assert sorted((row["finding"], row["page_count"]) for row in layouts) == [("blocked", 1), ("known", 3), ("unrecognised", 2)]
+    assert sorted(
+        (row["finding"], row["page_count"]) for row in layouts
+    ) == [("blocked", 1), ("known", 3), ("unrecognised", 2)]
     assert len(published(spark, tmp_path, "page_layouts")) == len(stored)

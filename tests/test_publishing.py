@@ -8,7 +8,18 @@ from crawlshelf.plans import catalogue, fetches, frontier, links, pages, records
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.folders import Output, Source
 from tests.support import naive
-from tests.support.tables import SITE, assert_same_rows, at, failing_write, page, published, read_table, record, rows_of, write_tables
+from tests.support.tables import (
+    SITE,
+    assert_same_rows,
+    at,
+    failing_write,
+    page,
+    published,
+    read_table,
+    record,
+    rows_of,
+    write_tables,
+)
 
 
 def column(rows, name):
@@ -19,15 +30,19 @@ def test_loading_pages_twice_adds_nothing(spark, awkward_dir, tmp_path):
     outcomes = rows_of(pages.page_intake(spark, awkward_dir, tmp_path))
     assert_same_rows(pages.page_intake(spark, awkward_dir, tmp_path), outcomes)
     accepted = [row for row in outcomes if row["outcome"] == "accepted"]
-    stored, quarantined = published(spark, tmp_path, "page_store"), published(spark, tmp_path, "page_quarantine")
+    stored, quarantined = published(spark, tmp_path, "crawl_pages"), published(spark, tmp_path, "page_quarantine")
     assert column(stored, "capture_id") == column(accepted, "capture_id")
     assert column(stored + quarantined, "capture_id") == column(outcomes, "capture_id")
-    assert {path.name for path in tmp_path.glob("page_store/*/fetch_day=*")} == {f"fetch_day={row['fetch_day']}" for row in accepted}
+    assert {
+        path.name for path in tmp_path.glob("crawl_pages/*/fetch_day=*")
+    } == {f"fetch_day={row['fetch_day']}" for row in accepted}
 
 
 def test_a_page_delivered_again_in_a_later_load_is_a_duplicate(spark, tmp_path):
     def load(capture_id):
-        folder = write_tables(tmp_path / str(capture_id), crawl_pages=[page(capture_id, SITE, "index", "", fetched_at=at(0))])
+        folder = write_tables(
+            tmp_path / str(capture_id), crawl_pages=[page(capture_id, SITE, "index", "", fetched_at=at(0))]
+        )
         return pages.page_intake(spark, folder, tmp_path / "out").first().outcome
 
     assert [load(2), load(1)] == ["accepted", "duplicate"]
@@ -35,21 +50,31 @@ def test_a_page_delivered_again_in_a_later_load_is_a_duplicate(spark, tmp_path):
 
 def test_compaction_keeps_the_bodies(spark, awkward_dir, tmp_path):
     chosen = column(rows_of(pages.latest_pages(spark, awkward_dir, tmp_path)), "capture_id")
-    bodies = {row["capture_id"]: row["html"] for row in read_table(awkward_dir, "crawl_pages") if row["capture_id"] in chosen}
+    bodies = {
+        row["capture_id"]: row["html"] for row in read_table(awkward_dir, "crawl_pages") if row["capture_id"] in chosen
+    }
     assert {row["capture_id"]: row["html"] for row in published(spark, tmp_path, "latest_pages")} == bodies
 
 
 def test_loading_the_start_list_replaces_the_queue(spark, tmp_path):
-    folder = write_tables(tmp_path / "in", start_urls=[{"entry_id": 1, "raw": b" http://a\n"}, {"entry_id": 2, "raw": b"\xff"}])
+    folder = write_tables(
+        tmp_path / "in", start_urls=[{"entry_id": 1, "raw": b" http://a\n"}, {"entry_id": 2, "raw": b"\xff"}]
+    )
     for _ in range(2):
         frontier.start_queue_load(spark, folder, tmp_path)
     assert published(spark, tmp_path, "start_queue") == [{"entry_id": 1, "url": "http://a", "queue_pos": 1}]
-    assert published(spark, tmp_path, "rejected_starts") == [{"entry_id": 2, "raw": b"\xff", "url": None, "outcome": "bad_utf8"}]
+    assert published(spark, tmp_path, "rejected_starts") == [
+        {"entry_id": 2, "raw": b"\xff", "url": None, "outcome": "bad_utf8"}
+    ]
 
 
 def test_pages_without_links_are_reported(spark, tmp_path):
     listing = '<div class="info"><h2><a href="{}"></a></h2></div><span class="next"><a href="?2"></a></span>'
-    stored = [page(1, SITE, "list", listing.format("/subject/1/")), page(2, SITE, "list", listing.format("mailto:x")), page(3, SITE, "index", "")]
+    stored = [
+        page(1, SITE, "list", listing.format("/subject/1/")),
+        page(2, SITE, "list", listing.format("mailto:x")),
+        page(3, SITE, "index", ""),
+    ]
     folder = write_tables(tmp_path / "in", crawl_pages=stored)
     links.list_page_requests(spark, folder, tmp_path)
     links.index_page_requests(spark, folder, tmp_path)
@@ -61,7 +86,9 @@ def test_a_frontier_cycle_survives_a_stop_and_a_second_one_admits_only_bypassing
     with failing_write("seen_fingerprints"):
         frontier.frontier_cycle(spark, awkward_dir, tmp_path)
     first = rows_of(frontier.frontier_cycle(spark, awkward_dir, tmp_path))
-    assert_same_rows(frontier.frontier_cycle(spark, awkward_dir, tmp_path), [row for row in first if row["bypass_dedup"]])
+    assert_same_rows(
+        frontier.frontier_cycle(spark, awkward_dir, tmp_path), [row for row in first if row["bypass_dedup"]]
+    )
 
     assert_same_rows(published(spark, tmp_path, "frontier"), first)
     seen = read_table(awkward_dir, "seen_fingerprints") + [row for row in first if not row["bypass_dedup"]]
@@ -79,7 +106,11 @@ def test_retries_keep_their_kind_until_the_url_is_given_up(spark, tmp_path):
 
 def test_records_list_their_fields_and_other_pages_are_set_aside(spark, tmp_path):
     body = "<script>criteria='7:a|7:b'</script><div class=mod-hd><h2><a href=reviews><span>全部0条"
-    stored = [page(1, SITE, "detail", body), page(2, SITE, "detail", "验证码"), page(3, SITE, "detail", "", html="x" * 1000)]
+    stored = [
+        page(1, SITE, "detail", body),
+        page(2, SITE, "detail", "验证码"),
+        page(3, SITE, "detail", "", html="x" * 1000),
+    ]
     records.detail_page_records(spark, write_tables(tmp_path / "in", crawl_pages=stored), tmp_path)
     (book,) = published(spark, tmp_path, "page_records")
     assert book["js_tags"] == ["a", "b"]
@@ -90,7 +121,9 @@ def test_records_list_their_fields_and_other_pages_are_set_aside(spark, tmp_path
 def test_an_upsert_erases_what_is_set_to_null_and_keeps_what_is_absent(spark, tmp_path):
     stored = [{"book_id": "1", "title": "A", "rating_score": "9.1", "comments_count": 4}, {"book_id": "2"}]
     incoming = [record(1, "1", title="B", rating_score=None), record(2, "3", title="C"), record(3, "", title="D")]
-    upserts.catalogue_upsert(spark, write_tables(tmp_path / "in", book_catalogue=stored, book_records=incoming), tmp_path)
+    upserts.catalogue_upsert(
+        spark, write_tables(tmp_path / "in", book_catalogue=stored, book_records=incoming), tmp_path
+    )
     book = min(published(spark, tmp_path, "book_catalogue"), key=lambda row: row["book_id"])
     assert (book["title"], book["rating_score"], book["comments_count"]) == ("B", None, 4)
     assert published(spark, tmp_path, "merge_counts") == [{"inserted": 1, "modified": 1, "unchanged": 1}]
@@ -134,7 +167,9 @@ def test_key_repair_leaves_one_row_per_url_and_nothing_to_repair(spark, tmp_path
 
 
 def test_key_ranges_are_balanced_and_sorted_on_disk(spark, sample_dir, tmp_path):
-    placed = sorted(rows_of(upserts.catalogue_range_layout(spark, sample_dir, tmp_path)), key=lambda row: row["book_id"])
+    placed = sorted(
+        rows_of(upserts.catalogue_range_layout(spark, sample_dir, tmp_path)), key=lambda row: row["book_id"]
+    )
     all_keys = column(read_table(sample_dir, "book_catalogue"), "book_id")
     assert [(row["key_pos"], row["book_id"]) for row in placed] == list(enumerate(all_keys, 1))
     ranges = [pq.read_table(folder) for number in range(1, 17) for folder in tmp_path.glob(f"*/*/range_no={number}")]

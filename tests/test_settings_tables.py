@@ -26,14 +26,22 @@ def test_skipped_search_terms_are_reported(spark, awkward_dir, tmp_path):
 
 def test_more_terms_than_one_scan_takes_are_all_searched(spark, awkward_dir):
     source = Source(spark, awkward_dir)
-    matches, skipped = search.saved_searches(source.read("book_catalogue"), source.read("search_terms"), terms_per_scan=4)
+    matches, skipped = search.saved_searches(
+        source.read("book_catalogue"), source.read("search_terms"), terms_per_scan=4
+    )
     assert_same_rows(matches, stated_result("title_search_batch", awkward_dir))
     assert skipped.count() == 6
 
 
 @pytest.mark.parametrize(
     ("keyword", "literal", "found"),
-    [("", False, []), ("a$", False, ["A"]), ("[$]", False, ["a$ \\E"]), ("A$ \\e", True, ["a$ \\E"]), (r"\Q$\E", False, ["a$ \\E"])],
+    [
+        ("", False, []),
+        ("a$", False, ["A"]),
+        ("[$]", False, ["a$ \\E"]),
+        ("A$ \\e", True, ["a$ \\E"]),
+        (r"\Q$\E", False, ["a$ \\E"]),
+    ],
 )
 def test_title_search_modes(spark, keyword, literal, found):
     titles = frame(spark, [{"title": title} for title in ("A", "a\n", "a$ \\E", None)], "title string")
@@ -48,7 +56,9 @@ def test_an_invalid_keyword_is_refused_before_the_search(spark, awkward_dir):
 def test_a_long_allow_list_matches_like_a_short_one(spark, awkward_dir, tiny_shares):
     source = Source(spark, awkward_dir)
     matched = AllowList(source.read("allowed_domains"), max_inline=1).match(source.read("queued_requests"))
-    assert_same_rows(matched.select("request_id", "host", "onsite", "matched_domain"), stated_result("offsite_split", awkward_dir))
+    assert_same_rows(
+        matched.select("request_id", "host", "onsite", "matched_domain"), stated_result("offsite_split", awkward_dir)
+    )
 
 
 def test_an_empty_allow_list_allows_nothing(spark, awkward_dir):
@@ -70,4 +80,6 @@ def test_stages_run_by_number_and_spare_dropped_records(spark, tmp_path):
 def test_names_can_keep_their_spaces(spark, tmp_path):
     body = '<div id="info"><span class="pl">作者:</span> <a>\n Ann \n Lee </a></div>'
     folder = write_tables(tmp_path, crawl_pages=[page(1, SITE, "detail", body)])
-    assert [extraction.extract_people(spark, folder, keep).first().author for keep in (False, True)] == ["AnnLee", "Ann Lee"]
+    assert [
+        extraction.extract_people(spark, folder, keep).first().author for keep in (False, True)
+    ] == ["AnnLee", "Ann Lee"]

@@ -10,7 +10,18 @@ from crawlshelf.streaming.runner import Pace
 from tests.support import naive
 from tests.support.awkward import awkward_tables
 from tests.support.expected import EXPECTED
-from tests.support.tables import SITE, assert_same_rows, at, attempt, failing_write, page, published, record, rows_of, write_tables
+from tests.support.tables import (
+    SITE,
+    assert_same_rows,
+    at,
+    attempt,
+    failing_write,
+    page,
+    published,
+    record,
+    rows_of,
+    write_tables,
+)
 
 # Each job's streamed tables, and the table it writes last.
 STREAMS = {
@@ -69,7 +80,12 @@ def test_a_late_record_sets_only_what_no_newer_one_has_set(spark, tmp_path):
 def test_each_batch_publishes_the_next_urls_of_every_host(spark, tmp_path):
     def listing(capture_id, *hrefs):
         books = "".join(f'<a href="{href}"></a>' for href in hrefs)
-        return page(capture_id, f"{SITE}/tag/x", "list", f'<div class="info"><h2>{books}</h2></div><span class="next"><a href="/next">')
+        return page(
+            capture_id,
+            f"{SITE}/tag/x",
+            "list",
+            f'<div class="info"><h2>{books}</h2></div><span class="next"><a href="/next">',
+        )
 
     def next_urls(arrived):
         frontier.stream_frontier(spark, write_tables(tmp_path / "in", crawl_pages=[arrived]), tmp_path, budget=2)
@@ -94,13 +110,22 @@ def test_a_late_attempt_joins_two_runs(spark, tmp_path):
 def test_bounded_deduplication_forgets_after_the_horizon(spark, tmp_path):
     def passed_after(*arrivals):
         requests = [
-            {"request_id": request_id, "url": f"{SITE}/{path}", "queued_at": at(hours * 3600), "bypass_dedup": path == "bypass"}
+            {
+                "request_id": request_id,
+                "url": f"{SITE}/{path}",
+                "queued_at": at(hours * 3600),
+                "bypass_dedup": path == "bypass",
+            }
             for request_id, path, hours in arrivals
         ]
-        result = frontier.stream_request_dedup_bounded(spark, write_tables(tmp_path / "in", queued_requests=requests), tmp_path)
+        result = frontier.stream_request_dedup_bounded(
+            spark, write_tables(tmp_path / "in", queued_requests=requests), tmp_path
+        )
         assert all(row.fingerprint == naive.fingerprint(row.url) for row in result.collect())
         return sorted(row.request_id for row in result.collect())
 
     assert passed_after((1, "a", 0), (2, "bypass", 0), (3, "bypass", 0)) == [1, 2, 3]
     assert passed_after((4, "a#again", 71), (5, "b", 150)) == [1, 2, 3, 5]
-    assert passed_after((6, "a", 151), (7, "b", 151), (8, "too-late", 1), (9, "bypass", 1), (10, "c", 79)) == [1, 2, 3, 5, 6, 9, 10]
+    assert passed_after(
+        (6, "a", 151), (7, "b", 151), (8, "too-late", 1), (9, "bypass", 1), (10, "c", 79)
+    ) == [1, 2, 3, 5, 6, 9, 10]

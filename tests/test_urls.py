@@ -37,12 +37,35 @@ RFC_TARGETS = {
 def scrambled_urls(seed: int, count: int = 3000) -> list[str]:
     """Deliberately malformed URLs, made up for the test."""
     rng = random.Random(seed)
-    pieces = ["HTTP:", "x:", "//", "/", "/", "/", ".", "..", "../", "?", "#", "&", "A", "b", "书", "É", " ", "\n", "%2e", "://"]
+    pieces = [
+        "HTTP:",
+        "x:",
+        "//",
+        "/",
+        "/",
+        "/",
+        ".",
+        "..",
+        "../",
+        "?",
+        "#",
+        "&",
+        "A",
+        "b",
+        "书",
+        "É",
+        " ",
+        "\n",
+        "%2e",
+        "://",
+    ]
     return ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(count)]
 
 
 def test_resolves_the_examples_of_the_standard(spark):
-    assert evaluate(spark, lambda href: urls.resolve(F.lit(RFC_BASE), href), list(RFC_TARGETS)) == list(RFC_TARGETS.values())
+    assert evaluate(
+        spark, lambda href: urls.resolve(F.lit(RFC_BASE), href), list(RFC_TARGETS)
+    ) == list(RFC_TARGETS.values())
 
 
 def test_resolves_malformed_links_like_the_plain_algorithm(spark):
