@@ -1,4 +1,4 @@
-"""Algorithms on links (src, dst): chains, distances, connected groups and PageRank.
+"""Algorithms on distinct links (src, dst): chains, distances, connected groups and PageRank. Self-links are ignored.
 
 Loops write their state to shared storage, so lineage stays short and a lost executor costs one step. Most URLs
 of a crawl are books, which link nowhere; the loops leave such leaves out and attach them at the end.
@@ -102,7 +102,7 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     Pagination makes long chains of pages with a single way in. Each of them hangs a known number of steps below
     a junction, so the search visits junctions only and its iterations do not grow with the length of a list.
     """
-    links, starts = materialize(links), starts.select("node").distinct()
+    links, starts = materialize(links).where("src != dst"), starts.select("node").distinct()
     hubs = HotKeys(links, ["src"])
     sources = links.select(F.col("src").alias("dst")).distinct()
     inner = materialize(salted_join(links, sources, ["dst"], "left_semi"))
@@ -177,7 +177,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     weighted sum of waves, where wave k is what reaches a node over k links if every node starts with 1. Waves
     need no global total between iterations, and they thin out quickly. The weights follow from their sums.
     """
-    links = materialize(links)
+    links = materialize(links).where("src != dst")
     incidences = (
         nodes.select("node", F.lit(0).alias("arrives"), F.lit(0).alias("leaves"))
         .union(links.select("dst", F.lit(1), F.lit(0)))

@@ -104,11 +104,9 @@ def count_links(linking_pages: DataFrame) -> DataFrame:
 
 
 def link_graph(requests: DataFrame) -> DataFrame:
-    """The distinct links (src, dst) between different canonical URLs."""
-    edges = requests.where(F.isnotnull("parent_url")).select(
-        urls.canonical(F.col("parent_url")).alias("src"), urls.canonical(F.col("url")).alias("dst")
-    )
-    return edges.distinct().where(F.col("src") != F.col("dst"))
+    """The distinct links (src, dst) between canonical URLs."""
+    ends = urls.canonical(F.col("parent_url")).alias("src"), urls.canonical(F.col("url")).alias("dst")
+    return requests.where(F.isnotnull("parent_url")).select(*ends).distinct()
 
 
 def next_pages(pages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from crawlshelf.functions.columns import looked_up
 from crawlshelf.functions.times import clock_text
 from crawlshelf.operators import details
 from crawlshelf.operators.attempts import distinct_attempts
-from crawlshelf.operators.pages import is_ok, verdict
+from crawlshelf.operators.pages import classify
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.local import local_table
 
@@ -50,12 +50,15 @@ def record_time() -> Column:
     return F.coalesce("crawl_time", clock_text(F.col("received_at")))
 
 
-def _has_markup() -> Column:
-    return F.col("html").contains("<")
+def parse_pages(pages: DataFrame, groups: Sequence[details.FieldGroup] = details.WHOLE_BOOK) -> DataFrame:
+    """Read each body once: give the `reason` why a page is of no use, and the book's fields for a detail page.
 
-
-def _usable_details(pages: DataFrame) -> DataFrame:
-    return pages.where((F.col("kind") == "detail") & is_ok())
+    The result is far smaller than the pages, so store it if it is needed more than once. Works on streams too.
+    """
+    is_detail, is_ok = F.col("kind") == "detail", F.col("verdict") == "ok"
+    reason = F.when(~is_ok, F.col("verdict")).when(is_detail & ~F.col("html").contains("<"), NO_MARKUP)
+    judged = classify(pages).select("capture_id", "url", "kind", "fetched_at", reason.alias("reason"), "html")
+    return details.extract(judged.withColumn("html", F.when(is_detail & F.isnull("reason"), F.col("html"))), groups)
 
 
 def _as_records(
@@ -79,17 +82,16 @@ def _identity(key_prefix: str, time: str) -> dict[str, Column]:
     return {"book_id": urls.record_key(F.col("url"), key_prefix), "crawl_time": clock_text(F.col(time))}
 
 
-def from_pages(pages: DataFrame, groups: Sequence[details.FieldGroup] = details.WHOLE_BOOK) -> DataFrame:
-    """A 'success' record for each usable detail page. Works on streams too."""
-    books = details.extract(_usable_details(pages).where(_has_markup()), groups)
-    identified = books.withColumns(_identity("unknown", "fetched_at"))
-    return _as_records(identified, "success", "capture_id", REGULAR_FIELDS, OPTIONAL_FIELDS)
+def from_pages(parsed: DataFrame) -> DataFrame:
+    """A 'success' record for each usable detail page of `parse_pages`."""
+    books = parsed.where("kind = 'detail' and reason is null").withColumns(_identity("unknown", "fetched_at"))
+    return _as_records(books, "success", "capture_id", REGULAR_FIELDS, OPTIONAL_FIELDS)
 
 
-def from_unparsable_pages(pages: DataFrame) -> DataFrame:
+def from_unparsable_pages(parsed: DataFrame) -> DataFrame:
     """A 'parse_error' record for each detail page that looks usable but is no HTML, such as an undecoded body."""
-    values = _identity("error", "fetched_at") | {"title": F.lit(PARSE_FAILED), "error_info": F.lit(NO_MARKUP)}
-    unparsable = _usable_details(pages).where(~_has_markup()).withColumns(values)
+    values = _identity("error", "fetched_at") | {"title": F.lit(PARSE_FAILED), "error_info": F.col("reason")}
+    unparsable = parsed.where(F.col("reason") == NO_MARKUP).withColumns(values)
     return _as_records(unparsable, "parse_error", "capture_id", ERROR_FIELDS)
 
 
@@ -103,15 +105,13 @@ def from_failures(log: DataFrame) -> DataFrame:
     return _as_records(failures.withColumns(values), "fetch_error", "event_id", ERROR_FIELDS)
 
 
-def harvest(pages: DataFrame, log: DataFrame) -> DataFrame:
+def harvest(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """Successes, parse errors and fetch errors in one schema."""
-    return from_pages(pages).unionByName(from_unparsable_pages(pages)).unionByName(from_failures(log))
+    return from_pages(parsed).unionByName(from_unparsable_pages(parsed)).unionByName(from_failures(log))
 
 
-def set_aside(pages: DataFrame) -> DataFrame:
-    """The pages that cannot be parsed, without their bodies, each with the `reason`."""
-    reason = F.when(~is_ok(), verdict()).when(~_has_markup(), NO_MARKUP)
-    return pages.select("capture_id", "url", "kind", "fetched_at", reason.alias("reason")).where(F.isnotnull("reason"))
+def set_aside(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("reason")).select("capture_id", "url", "kind", "fetched_at", "reason")
 
 
 @dataclass(frozen=True)

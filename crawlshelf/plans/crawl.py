@@ -13,6 +13,7 @@ from crawlshelf.operators.hosts import DELAY_SECONDS
 from crawlshelf.sources import fetchers
 from crawlshelf.sources.catalogue import apply_changes
 from crawlshelf.sources.folders import Output, Source
+from crawlshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +68,8 @@ def run_crawl(source: Source, output: Output, fetch: fetchers.Fetcher, budget: i
         state.append(crawl.settle(waiting, batch, answers, cycle, max_retries).unionByName(found), label)
 
     settled, answers = state.read().where(~is_waiting), responses.read()
-    harvested = records.harvest(crawl.pages_in(answers), crawl.failures_in(answers))
-    apply_changes(source, output, merge.changes_from_harvest(harvested))
+    parsed = materialize(records.parse_pages(crawl.pages_in(answers).where("kind = 'detail'")))
+    apply_changes(source, output, merge.changes_from_harvest(records.harvest(parsed, crawl.failures_in(answers))))
     fetched = settled.where("state = 'fetched'").select("fingerprint")
     output.extend("seen_fingerprints", source, fetched.join(seen_before, "fingerprint", "left_anti"))
     return settled

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from crawlshelf.operators import history, keys, records
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.folders import Output, Source
+from crawlshelf.sources.scratch import materialize
 
 
 def detail_page_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn usable detail pages into `page_records`, and list the others with a reason in `pages_set_aside`."""
-    source, output = Source(spark, input_dir), Output(spark, output_dir)
-    output.publish("pages_set_aside", records.set_aside(source.read("crawl_pages").where("kind = 'detail'")))
-    books = output.publish("page_records", records.from_pages(source.read_for_parsing("crawl_pages")))
+    pages, output = Source(spark, input_dir).read_for_parsing("crawl_pages"), Output(spark, output_dir)
+    parsed = materialize(records.parse_pages(pages.where("kind = 'detail'")))
+    output.publish("pages_set_aside", records.set_aside(parsed))
+    books = output.publish("page_records", records.from_pages(parsed))
     shown = books.select(F.col("source_id").alias("capture_id"), *BOOK_FIELDS).drop("error_info")
     return shown.withColumn("js_tags", F.array_join("js_tags", "|"))
 
@@ -29,8 +31,8 @@ def fetch_failure_records(spark: SparkSession, input_dir: str, output_dir: str |
 def record_union(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring successes, parse errors and fetch errors into one table, `harvested_records`."""
     source = Source(spark, input_dir)
-    harvested = records.harvest(source.read_for_parsing("crawl_pages"), source.read("fetch_log"))
-    stored = Output(spark, output_dir).publish("harvested_records", harvested)
+    parsed = materialize(records.parse_pages(source.read_for_parsing("crawl_pages").where("kind = 'detail'")))
+    stored = Output(spark, output_dir).publish("harvested_records", records.harvest(parsed, source.read("fetch_log")))
     return stored.select("origin", "source_id", *records.ERROR_FIELDS, F.size("present").alias("field_count"))
 
 

@@ -29,12 +29,13 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/crawlshelf-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and read them back, which cuts their lineage and tells Spark their true size.
 
-    The table lives until the enclosing `scratch_scope` ends, or else until the application does.
+    The table lives until the enclosing `scratch_scope` ends, or else until the application does. It is read back
+    in the session of `rows` unless `spark` names another.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = unused_path(spark, "scratch")
     files.make_temporary_folder(spark, folder)
     if (made := _scope.get()) is not None:

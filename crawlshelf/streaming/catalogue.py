@@ -57,6 +57,9 @@ def stream_harvest(
     """Extract books from arriving pages and merge them into `book_catalogue`."""
     job = StreamJob("harvest", spark, input_dir, output_dir, checkpoint_dir, pace)
     sink = _CatalogueSink(job)
-    books = records.from_pages(job.stream_for_parsing("crawl_pages"))
-    job.for_each_batch(merge.changes_from_harvest(books), sink.apply)
+
+    def handle(parsed: DataFrame, label: str) -> None:
+        sink.apply(merge.changes_from_harvest(records.from_pages(parsed)), label)
+
+    job.for_each_batch(records.parse_pages(job.stream_for_parsing("crawl_pages").where("kind = 'detail'")), handle)
     return catalogue.flattened(sink.books.read())

@@ -13,7 +13,7 @@ from crawlshelf.sources.scratch import materialize, scratch_scope
 
 DEDUPLICATION_SALTS = 64
 
-# Exact deduplication keeps state for every row, which outgrows the heap. These apply unless the session says otherwise.
+# Exact deduplication keeps state for every row, which outgrows the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +56,7 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval_seconds
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
-        with _defaulting(self.spark, STATE_DEFAULTS):
+        with _state_defaults(self.spark):
             query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -73,13 +73,19 @@ class StreamJob:
         def on_batch(batch: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
-                handle(materialize(batch), f"{query_id[:8]}-batch-{number}")
+                # The session of a stateful stream has adaptive execution turned off, so the batch leaves it.
+                handle(materialize(batch, self.spark), f"{query_id[:8]}-batch-{number}")
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
 @contextmanager
-def _defaulting(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a starting stream copies from the session, and restore the session afterwards."""
+    defaults, context = dict(STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition is a store that commits on every batch, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crawlshelf import create_session
-from crawlshelf.operators.skew import MIN_SHARE_SETTING
 from tests.support.awkward import awkward_tables
-from tests.support.tables import setting, write_tables
+from tests.support.tables import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +42,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def tiny_shares(spark: SparkSession) -> Iterator[None]:
-    """Treats tables of a few rows like large ones: keys count as hot, groups are cut, and joins shuffle."""
-    with setting(spark, MIN_SHARE_SETTING, "1"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlshelf.operators.skew import MIN_SHARE_SETTING
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Output
 from crawlshelf.sources.scratch import materialize
@@ -22,6 +23,8 @@ from crawlshelf.statements import statement
 START = datetime(2025, 3, 9, 1, 50)
 SITE = "https://books.a.example"
 PADDING = "<!--" + "." * 1000 + "-->"
+# Settings under which tables of a few rows are treated like large ones: keys are hot, groups are cut, joins shuffle.
+AS_IF_LARGE = {MIN_SHARE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -143,10 +146,14 @@ def failing_write(name: str, after_writing: bool = False) -> Iterator[None]:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+        for name, value in reversed(before.items()):
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)

@@ -1,29 +1,45 @@
 """Every job with an exact result gives it: on the sample crawl, on awkward rows with hot keys split, and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crawlshelf.jobs import all_jobs
 from tests.support.expected import EXPECTED
-from tests.support.tables import assert_same_rows, rows_of, write_tables
+from tests.support.tables import AS_IF_LARGE, assert_same_rows, rows_of, write_tables
 
 JOBS = all_jobs()
+CASES = [
+    *((job, "sample") for job in EXPECTED),
+    *((job, "awkward") for job in EXPECTED if not job.startswith("stream_")),
+    *((job, "empty") for job in JOBS),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
 
-@pytest.mark.parametrize("job", EXPECTED)
-def test_sample_crawl(spark, sample_dir, job):
-    expected = EXPECTED[job](sample_dir)
-    assert expected
-    assert_same_rows(JOBS[job](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases side by side, each in its own session. One alone would leave most cores idle."""
 
+    def run(job, tables):
+        session = spark.newSession()
+        if tables == "awkward":
+            for name, value in AS_IF_LARGE.items():
+                session.conf.set(name, value)
+        return rows_of(JOBS[job](session, folders[tables]))
 
-@pytest.mark.parametrize("job", [job for job in EXPECTED if not job.startswith("stream_")])
-def test_awkward_rows(spark, awkward_dir, tiny_shares, job):
-    expected = EXPECTED[job](awkward_dir)
-    assert expected
-    assert_same_rows(JOBS[job](spark, awkward_dir), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_empty_tables(spark, tmp_path, job):
-    folder = write_tables(tmp_path)
-    assert_same_rows(rows_of(JOBS[job](spark, folder)), EXPECTED[job](folder) if job in EXPECTED else [])
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_result(results, folders, job, tables):
+    expected = EXPECTED[job](folders[tables]) if job in EXPECTED else []
+    assert expected or tables == "empty"
+    assert_same_rows(results[job, tables].result(), expected)

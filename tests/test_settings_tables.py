@@ -53,7 +53,7 @@ def test_an_invalid_keyword_is_refused_before_the_search(spark, awkward_dir):
         catalogue.title_search(spark, awkward_dir, "(3")
 
 
-def test_a_long_allow_list_matches_like_a_short_one(spark, awkward_dir, tiny_shares):
+def test_a_long_allow_list_matches_like_a_short_one(spark, awkward_dir, as_if_large):
     source = Source(spark, awkward_dir)
     matched = AllowList(source.read("allowed_domains"), max_inline=1).match(source.read("queued_requests"))
     assert_same_rows(

@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +7,7 @@ from crawlshelf.sources import files
 from crawlshelf.sources.folders import Source
 from crawlshelf.sources.scratch import materialize, scratch_scope, shared_dir
 from crawlshelf.sources.table import DELTAS_PER_COMPACTION, Table
-from tests.support.tables import setting
+from tests.support.tables import settings
 
 
 def ids(rows):
@@ -47,16 +46,16 @@ def test_a_missing_input_table_is_named(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, tmp_path):
-    with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
-        with setting(spark, "spark.checkpoint.dir", str(tmp_path)), scratch_scope(spark):
-            assert ids(materialize(spark.range(2))) == [0, 1]
-            assert list(tmp_path.rglob("*.parquet"))
+    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    with settings(spark, shared), scratch_scope(spark):
+        assert ids(materialize(spark.range(2))) == [0, 1]
+        assert list(tmp_path.rglob("*.parquet"))
     assert not list(tmp_path.iterdir())
 
 
 def test_only_own_temporary_folders_are_removed(spark, tmp_path):
     files.remove_temporary_folder(spark, str(tmp_path))
-    assert Path(tmp_path).exists()
+    assert tmp_path.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
