@@ -1,5 +1,6 @@
 """Extraction driven by a table of user-written, tiered regular expressions, and reports on how they fare."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
 from crawlshelf.functions.text import strip_tags, trim_unicode
 from crawlshelf.sources.local import local_table
 
+log = logging.getLogger(__name__)
+
 # Rules become part of the query plan, so that each pattern is compiled once per task and pages are not shuffled.
 MAX_RULES = 2000
 
@@ -52,6 +55,7 @@ def load_rules(rule_table: DataFrame, rule_set: str) -> RuleSet:
                 raise InvalidPattern(f"regular expression {row.regex!r} has no group")
             field.rules.append(Rule(row.tier, pattern.text, row.strip_tags))
         except InvalidPattern as problem:
+            log.warning("rule %d is unusable: %s", row.rule_id, problem)
             unusable.append({"rule_id": row.rule_id, "field_name": row.field_name, "problem": str(problem)})
     return RuleSet(
         list(fields.values()), local_table(spark, unusable, "rule_id bigint, field_name string, problem string")

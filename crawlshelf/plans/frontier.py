@@ -58,9 +58,9 @@ def unseen_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def seen_set_reconcile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the seen set with what was really fetched, and publish the repaired `seen_fingerprints`."""
-    source = Source(spark, input_dir)
-    compared = materialize(frontier.reconcile(source.read("seen_fingerprints"), source.read("fetch_log")))
-    Output(spark, output_dir).publish("seen_fingerprints", compared.select("fingerprint"))
+    source, output = Source(spark, input_dir), Output(spark, output_dir)
+    compared = materialize(frontier.reconcile(output.current("seen_fingerprints", source), source.read("fetch_log")))
+    output.publish("seen_fingerprints", compared.select("fingerprint"))
     return compared
 
 

@@ -13,7 +13,7 @@ from crawlshelf.sources.scratch import materialize
 
 def _upsert_records(source: Source, output: Output, clear_errors: bool) -> DataFrame:
     delivered = source.read("book_records")
-    output.publish("keyless_records", delivered.where(~records.has_key()).distinct())
+    output.table("keyless_records").append(delivered.where(~records.has_key()).distinct())
     return apply_changes(source, output, merge.changes_from_records(delivered), clear_errors)
 
 

@@ -2,24 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column operation makes building a plan five times slower.
+    # Recording a Python call site for every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` win over those of spark-submit, and those over the defaults."""
-    conf = SparkConf().setIfMissing("spark.app.name", "crawlshelf")
-    for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. `settings` add to the defaults or replace them."""
+    builder = SparkSession.builder.appName("crawlshelf").config(map=DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

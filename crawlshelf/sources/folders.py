@@ -16,7 +16,9 @@ from crawlshelf.sources.table import Table
 log = logging.getLogger(__name__)
 
 # With less Parquet per core than this, a table has too few row groups to give every core a task.
-BYTES_PER_CORE = 32 * 1024 * 1024
+SMALL_BYTES_PER_CORE = 32 << 20
+# A stream works off a backlog in batches of this size, so that a stop loses little.
+BATCH_BYTES_PER_CORE = 1 << 30
 
 
 class Source:
@@ -47,6 +49,9 @@ class Source:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         location = self._locate(name, raw=True)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         pattern = location.removesuffix(".parquet") + ".{parquet}"
@@ -56,7 +61,7 @@ class Source:
     def _spread(self, rows: DataFrame, location: str) -> DataFrame:
         """Deal the rows of a small table out to all cores, by their id. A large table is never shuffled for this."""
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = files.size_in_bytes(self.spark, location) < cores * BYTES_PER_CORE
+        is_small = files.size_in_bytes(self.spark, location) < cores * SMALL_BYTES_PER_CORE
         return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
     def _locate(self, name: str, raw: bool = False) -> str:

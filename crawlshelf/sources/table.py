@@ -26,7 +26,7 @@ class Version(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "Version":
-        number, extent, label, _ = path.rpartition("/version=")[2].split(".")
+        number, extent, label = path.rpartition("/version=")[2].rpartition(".")[0].split(".", 2)
         return cls(int(number), extent == "full", label, path)
 
 

@@ -12,6 +12,7 @@ from tests.support.tables import (
     SITE,
     assert_same_rows,
     at,
+    attempt,
     failing_write,
     page,
     published,
@@ -96,6 +97,22 @@ def test_a_frontier_cycle_survives_a_stop_and_a_second_one_admits_only_bypassing
     assert "https://ads.test/subject/9/" in column(published(spark, tmp_path, "offsite_links"), "url")
 
 
+def test_repairing_the_seen_set_keeps_what_earlier_runs_added(spark, tmp_path):
+    for number in (1, 2):
+        folder = write_tables(tmp_path / str(number), fetch_log=[attempt(number, f"{SITE}/{number}", 0)])
+        frontier.seen_set_reconcile(spark, folder, tmp_path)
+    seen = column(published(spark, tmp_path, "seen_fingerprints"), "fingerprint")
+    assert seen == sorted(naive.fingerprint(f"{SITE}/{number}") for number in (1, 2))
+
+
+def test_a_job_reads_what_another_has_published(spark, tmp_path):
+    delivered = [page(1, SITE, "index", ""), page(2, "no url", "index", "")]
+    folder = write_tables(tmp_path / "in", crawl_pages=delivered)
+    pages.page_intake(spark, folder, tmp_path / "out")
+    assert column(rows_of(pages.page_verdict(spark, f"{tmp_path / 'out'},{folder}")), "capture_id") == [1]
+    assert column(rows_of(pages.page_verdict(spark, f"{folder},{tmp_path / 'out'}")), "capture_id") == [1, 2]
+
+
 def test_retries_keep_their_kind_until_the_url_is_given_up(spark, tmp_path):
     folder = write_tables(tmp_path / "in", crawl_pages=[page(n, SITE, "detail", "", status=403) for n in range(5)])
     fetches.blocked_page_retries(spark, folder, tmp_path)
