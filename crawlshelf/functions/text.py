@@ -20,7 +20,8 @@ def trim_ascii(text: Column) -> Column:
 
 
 def strip_tags(text: Column) -> Column:
-    return F.regexp_replace(text, "<[^>]+>", "")
+    """Remove everything like '<…>'. A tail without '>' is kept in one piece, not searched again from each '<'."""
+    return F.regexp_replace(text, r"<[^>]++>|(<[^>]++\z)", "$1")
 
 
 def empty_to_null(text: Column) -> Column:

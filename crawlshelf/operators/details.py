@@ -110,19 +110,18 @@ def people(keep_spaces: bool = False) -> FieldGroup:
 
 
 def _facts(rows: DataFrame, page: Column) -> DataFrame:
-    def entry(field: str, value: str = "(.*?)<br") -> str:
-        return f"(?s){LABELS[field]}:</span>{value}"
-
-    def text(pattern: str, group: int = 1) -> Column:
+    def entry(field: str, value: str = "(.*?)(<br)", group: int = 1, opening: str = "") -> Column:
+        # If the first label's value has no end, neither has a later one's, so the rest is passed over.
+        pattern = f"(?s){LABELS[field]}:</span>{opening}(?:{value}|.*)"
         return trim_unicode(F.regexp_extract("_info", pattern, group))
 
-    publisher = F.when(F.col("_info").rlike(entry("publisher")), trim_unicode(strip_tags(text(entry("publisher")))))
+    has_publisher = entry("publisher", group=2) != ""
     facts = {
-        "publisher": publisher.otherwise(UNKNOWN),
-        **{field: text(entry(field)) for field in ("publish_date", "pages", "price", "binding")},
-        "isbn": text(entry("isbn", "(.*?)(?:<br|</div>)")),
-        **{field: text(entry(field)) for field in ("subtitle", "original_title")},
-        "series": text(entry("series", r"\p{IsWhite_Space}*<(span|a)(?:\s[^>]*)?>(.*?)</\1>"), 2),
+        "publisher": F.when(has_publisher, trim_unicode(strip_tags(entry("publisher")))).otherwise(UNKNOWN),
+        **{field: entry(field) for field in ("publish_date", "pages", "price", "binding")},
+        "isbn": entry("isbn", "(.*?)(?:<br|</div>)"),
+        **{field: entry(field) for field in ("subtitle", "original_title")},
+        "series": entry("series", r"[^>]*+>(.*?)</\1>", group=2, opening=r"\p{IsWhite_Space}*+<(span|a)(?=[\s>])"),
     }
     return _with_info_blocks(rows, page).withColumn("_info", F.array_join("_blocks", "")).withColumns(facts)
 

@@ -51,10 +51,16 @@ class Table:
         return [version.path for version in self.versions[: -len(self._live())]]
 
     def read(self) -> DataFrame:
-        return self._newest_per_key(self._scan(self._live()))
+        """The current rows. Only the deltas are reconciled; the bulk keeps its filter and column pushdown."""
+        live = self._live()
+        if not self.key or len(live) < 2:
+            return self._scan(live).drop("version")
+        bulk, deltas = self._scan(live[:1]), self._scan(live[1:])
+        untouched = bulk.join(deltas, self.key, "left_anti").select(bulk.columns)
+        return untouched.union(self._newest_per_key(deltas).select(bulk.columns))
 
     def read_last_write(self) -> DataFrame:
-        return self._scan(self.versions[-1:]).drop("version")
+        return self._scan(self.versions[-1:])
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match `keys`, a table of key columns. Only those rows are reconciled."""
@@ -68,7 +74,7 @@ class Table:
     def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` and return them as read back. A label is written only once, so replays are harmless."""
         if self.key and len(self._live()) > DELTAS_PER_COMPACTION:
-            self.replace(self.read())
+            self.replace(self.read().repartitionByRange(*self.key).sortWithinPartitions(self.key))
         return self._write(rows, "delta", label, partition_by)
 
     def _write(self, rows: DataFrame, extent: str, label: str, partition_by: Sequence[str]) -> DataFrame:
@@ -80,13 +86,14 @@ class Table:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(written[0].path, partitionBy=list(partition_by) or None)
             self.versions += written
-        return self._scan(written).drop("version")
+        return self._scan(written)
 
     def _live(self) -> list[Version]:
         start = max((index for index, version in enumerate(self.versions) if version.full), default=0)
         return self.versions[start:]
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of some versions; if there are several, with a column `version` that sorts by age."""
         if not versions and self.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -95,7 +102,8 @@ class Table:
         return reader.parquet(*(version.path for version in versions))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "version"]
-        if not self.key or len(self._live()) <= 1:
-            return rows.select(columns)
-        return rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), "version").alias("row")).select("row.*")
+        if not self.key or "version" not in rows.columns:
+            return rows.drop("version")
+        columns = rows.drop("version").columns
+        newest = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in self.key]
+        return rows.groupBy(self.key).agg(*newest).select(columns)
