@@ -1,110 +1,115 @@
 """Extraction driven by a table of user-written, tiered regular expressions, and reports on how they fare."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
 from crawlshelf.functions.columns import bind
 from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
 from crawlshelf.functions.text import strip_tags, trim_unicode
-from crawlshelf.sources.local import local_table
+from crawlshelf.operators.skew import first_per_group
+from crawlshelf.sources.local import in_chunks, local_table
+from crawlshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Rules become part of the query plan, so that each pattern is compiled once per task and pages are not shuffled.
-MAX_RULES = 2000
+# Rules become part of the query plan, so each is compiled once per task. More than this take further scans.
+RULES_PER_SCAN = 500
 
+_UNUSABLE = "rule_id bigint, field_name string, problem string"
 
-@dataclass(frozen=True)
-class Rule:
-    tier: int
-    pattern: str
-    strip_tags: bool
 
-
-@dataclass(frozen=True)
-class Field:
-    name: str
-    default: str | None
-    rules: list[Rule]
-    """The usable rules, in the order in which they are tried."""
-
-
-@dataclass(frozen=True)
-class RuleSet:
-    fields: list[Field]
+class Extraction(NamedTuple):
+    rows: DataFrame
     unusable: DataFrame
     """The rules that can never match, each with its `problem`."""
 
 
-def load_rules(rule_table: DataFrame, rule_set: str) -> RuleSet:
-    spark = rule_table.sparkSession
-    rows = rule_table.where(F.col("rule_set") == rule_set).orderBy("tier", "rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has over {MAX_RULES} rules; split it into several sets")
-    fields, unusable = {}, []
-    for row in rows:
-        field = fields.setdefault(row.field_name, Field(row.field_name, row.default_value, []))
-        try:
-            pattern = compile_pattern(spark, row.regex)
-            if not pattern.groups:
-                raise InvalidPattern(f"regular expression {row.regex!r} has no group")
-            field.rules.append(Rule(row.tier, pattern.text, row.strip_tags))
-        except InvalidPattern as problem:
-            log.warning("rule %d is unusable: %s", row.rule_id, problem)
-            unusable.append({"rule_id": row.rule_id, "field_name": row.field_name, "problem": str(problem)})
-    return RuleSet(
-        list(fields.values()), local_table(spark, unusable, "rule_id bigint, field_name string, problem string")
-    )
+class _Reading(NamedTuple):
+    """What a rule finds given its pattern, whether that is a hit, and what a field's first rule gives otherwise."""
+
+    find: Callable[[Row, str], Column]
+    is_hit: Callable[[Column], Column]
+    fallback: Callable[[Row], Column]
 
 
-def extract_fields(pages: DataFrame, rules: RuleSet) -> DataFrame:
+def extract_fields(pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> Extraction:
     """One row per page and field, with `field_value` and the `tier` that gave it (0 for the default)."""
 
-    def attempt(rule: Rule) -> Column:
-        text = F.regexp_extract("html", rule.pattern, 1)
-        value = trim_unicode(strip_tags(text) if rule.strip_tags else text)
-        return bind(value, lambda found: F.when(found != "", _result(found, rule.tier)))
+    def find(rule: Row, pattern: str) -> Column:
+        text = F.regexp_extract("html", pattern, 1)
+        return trim_unicode(strip_tags(text) if rule.strip_tags else text)
 
-    results = _first_results(pages, rules, attempt, lambda field: F.lit(field.default).cast("string"))
-    return results.withColumnRenamed("found", "field_value")
+    reading = _Reading(find, lambda text: text != "", lambda rule: F.lit(rule.default_value).cast("string"))
+    found, unusable = _apply(pages, rules, reading, rules_per_scan)
+    return Extraction(found.withColumnRenamed("found", "field_value"), unusable)
 
 
-def extract_links(pages: DataFrame, rules: RuleSet) -> DataFrame:
+def extract_links(pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> Extraction:
     """One row per match of each field's first matching rule, with `pos`, `href` and the resolved `target`."""
-
-    def attempt(rule: Rule) -> Column:
-        hrefs = F.regexp_extract_all("html", F.lit(rule.pattern), 1)
-        return bind(hrefs, lambda found: F.when(F.size(found) > 0, _result(found, rule.tier)))
-
-    results = _first_results(pages, rules, attempt, lambda _: F.lit(None).cast("array<string>"))
+    reading = _Reading(
+        lambda _, pattern: F.regexp_extract_all("html", F.lit(pattern)),
+        lambda hrefs: F.size(hrefs) > 0,
+        lambda _: F.lit(None).cast("array<string>"),
+    )
+    found, unusable = _apply(pages, rules, reading, rules_per_scan)
     target = F.when(urls.is_web_url(F.col("url")), urls.resolve(F.col("url"), F.col("href")))
-    matches = results.select("*", F.posexplode("found").alias("pos", "href")).drop("found")
-    return matches.withColumns({"pos": F.col("pos") + 1, "target": target})
-
-
-def _result(found: Column, tier: int) -> Column:
-    return F.struct(found.alias("found"), F.lit(tier).alias("tier"))
-
-
-def _first_results(
-    pages: DataFrame, rules: RuleSet, attempt: Callable[[Rule], Column], fallback: Callable[[Field], Column]
-) -> DataFrame:
-    """Per page and field the first attempt that is not null. Later rules are not evaluated."""
-
-    def outcome(field: Field) -> Column:
-        result = F.coalesce(*map(attempt, field.rules), _result(fallback(field), 0))
-        return F.struct(F.lit(field.name).alias("field_name"), result.alias("result"))
-
-    if not rules.fields:
-        pages = pages.limit(0)
-    outcomes = F.array(*map(outcome, rules.fields or [Field("", None, [])]))
+    matches = found.select("*", F.posexplode("found").alias("pos", "href")).drop("found")
+    return Extraction(matches.withColumns({"pos": F.col("pos") + 1, "target": target}), unusable)
+
+
+def _apply(pages: DataFrame, rules: DataFrame, reading: _Reading, rules_per_scan: int) -> Extraction:
+    """Per page and field, what was `found` by the first rule that hits. A single scan needs no shuffle."""
+    scans, unusable = [], []
+    for number, chunk in enumerate(in_chunks(rules.orderBy("tier", "rule_id"), rules_per_scan)):
+        found, problems = _scan(pages, chunk, reading)
+        found = found.withColumn("scan", F.lit(number))
+        scans.append(materialize(found) if len(chunk) == rules_per_scan else found)
+        unusable.append(problems)
+    found = reduce(DataFrame.union, scans)
+    if len(scans) > 1:
+        found = first_per_group(found, [*pages.drop("html").columns, "field_name"], ["missed", "scan"])
+    return Extraction(found.drop("missed", "scan"), reduce(DataFrame.union, unusable))
+
+
+def _scan(pages: DataFrame, rules: Sequence[Row], reading: _Reading) -> Extraction:
+    """Try rules in order. Once one has hit, a page is spared the field's later ones."""
+
+    def outcome(found: Column, tier: int, missed: bool) -> Column:
+        return F.struct(found.alias("found"), F.lit(tier).alias("tier"), F.lit(missed).alias("missed"))
+
+    def attempt(rule: Row) -> Column:
+        pattern = compile_pattern(pages.sparkSession, rule.regex)
+        if not pattern.groups:
+            raise InvalidPattern(f"regular expression {rule.regex!r} has no group")
+        found = reading.find(rule, pattern.text)
+        return bind(found, lambda value: F.when(reading.is_hit(value), outcome(value, rule.tier, missed=False)))
+
+    def field(first_rule: Row, attempts: Sequence[Column]) -> Column:
+        result = F.coalesce(*attempts, outcome(reading.fallback(first_rule), 0, missed=True))
+        return F.struct(F.lit(first_rule.field_name).alias("field_name"), result.alias("result"))
+
+    fields, problems = {}, []
+    for rule in rules:
+        _, attempts = fields.setdefault(rule.field_name, (rule, []))
+        try:
+            attempts.append(attempt(rule))
+        except InvalidPattern as problem:
+            log.warning("rule %d is unusable: %s", rule.rule_id, problem)
+            problems.append({"rule_id": rule.rule_id, "field_name": rule.field_name, "problem": str(problem)})
+    if not rules:
+        # A nameless field over no pages gives the empty result its columns.
+        pages, fields = pages.limit(0), {"": (Row(field_name="", default_value=None), [])}
     kept = pages.drop("html").columns
-    return pages.select(*kept, F.inline(outcomes)).select(*kept, "field_name", "result.*")
+    results = pages.select(*kept, F.inline(F.array(*(field(*parts) for parts in fields.values()))))
+    return Extraction(
+        results.select(*kept, "field_name", "result.*"), local_table(pages.sparkSession, problems, _UNUSABLE)
+    )
 
 
 def coverage(extracted: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Title search that ignores case, for one keyword or for a table of saved ones."""
 
 import re
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
-from crawlshelf.sources.local import local_table
+from crawlshelf.sources.local import in_chunks, local_table
 from crawlshelf.sources.scratch import materialize
 
 # Keywords become part of the query plan, so each is compiled once per task. More than this take further scans.
@@ -34,7 +33,7 @@ def saved_searches(
     """The matches of all saved searches, and the searches that were skipped, each with its `problem`."""
     spark = catalogue.sparkSession
     matches, skipped = [], []
-    for chunk in _chunks(terms, terms_per_scan):
+    for chunk in in_chunks(terms.select("term_id", "keyword", "is_literal").orderBy("term_id"), terms_per_scan):
         tests, problems = [], []
         for term_id, keyword, literal in chunk:
             try:
@@ -48,14 +47,3 @@ def saved_searches(
         matches.append(materialize(found) if len(chunk) == terms_per_scan else found)
         skipped.append(local_table(spark, problems, _SKIPPED))
     return reduce(DataFrame.union, matches), reduce(DataFrame.union, skipped)
-
-
-def _chunks(terms: DataFrame, size: int) -> Iterator[list]:
-    terms = terms.select("term_id", "keyword", "is_literal")
-    remaining = terms
-    while True:
-        chunk = remaining.orderBy("term_id").take(size)
-        yield chunk
-        if len(chunk) < size:
-            return
-        remaining = terms.where(F.col("term_id") > chunk[-1].term_id)

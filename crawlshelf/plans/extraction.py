@@ -51,15 +51,15 @@ def extract_ebook_offer(spark: SparkSession, input_dir: str) -> DataFrame:
     return _extract(spark, input_dir, details.EBOOK_OFFER)
 
 
-def _apply_book_rules(source: Source) -> tuple[DataFrame, rules.RuleSet]:
-    rule_set = rules.load_rules(source.read("extract_rules"), "book")
-    return rules.extract_fields(full_detail_pages(source.read_for_parsing("crawl_pages")), rule_set), rule_set
+def _apply_book_rules(source: Source) -> rules.Extraction:
+    pages = full_detail_pages(source.read_for_parsing("crawl_pages"))
+    return rules.extract_fields(pages, source.read("extract_rules").where("rule_set = 'book'"))
 
 
 def rule_extraction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract fields from detail pages with the user's tiered 'book' rules. Publishes `unusable_rules`."""
-    extracted, rule_set = _apply_book_rules(Source(spark, input_dir))
-    Output(spark, output_dir).publish("unusable_rules", rule_set.unusable)
+    extracted, unusable = _apply_book_rules(Source(spark, input_dir))
+    Output(spark, output_dir).publish("unusable_rules", unusable)
     return extracted.select("capture_id", "field_name", "field_value", "tier")
 
 
@@ -78,7 +78,7 @@ def layout_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def rule_link_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract and resolve the links of any site's `pages` with the 'links' rules. Publishes `unusable_rules`."""
     source = Source(spark, input_dir)
-    rule_set = rules.load_rules(source.read("extract_rules"), "links")
-    Output(spark, output_dir).publish("unusable_rules", rule_set.unusable)
-    edges = rules.extract_links(source.read_for_parsing("pages"), rule_set)
+    link_rules = source.read("extract_rules").where("rule_set = 'links'")
+    edges, unusable = rules.extract_links(source.read_for_parsing("pages"), link_rules)
+    Output(spark, output_dir).publish("unusable_rules", unusable)
     return edges.select("page_id", "field_name", "pos", "tier", "href", "target")

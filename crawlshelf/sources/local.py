@@ -1,9 +1,10 @@
-"""Small tables made from Python values, such as lists of rejected settings."""
+"""Moving settings, such as rules and search terms, between tables and Python in bounded amounts."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +12,12 @@ def local_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataF
     """The rows as a literal in the plan. Unlike createDataFrame, this starts no Python workers."""
     literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(literal))
+
+
+def in_chunks(ordered: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The rows of a sorted table, `size` at a time. Only the last chunk is shorter, and it may be empty."""
+    for start in count(0, size):
+        chunk = ordered.offset(start).take(size)
+        yield chunk
+        if len(chunk) < size:
+            return

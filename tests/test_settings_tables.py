@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlshelf.functions.patterns import InvalidPattern
-from crawlshelf.operators import search
+from crawlshelf.operators import rules, search
 from crawlshelf.operators.domains import AllowList
+from crawlshelf.operators.pages import full_detail_pages
 from crawlshelf.operators.records import Stage
 from crawlshelf.plans import catalogue, extraction, records
 from crawlshelf.sources.folders import Source
@@ -19,6 +20,15 @@ def test_unusable_rules_are_reported(spark, awkward_dir, tmp_path):
     assert "Unclosed group" in problems[1] and "no group" in problems[2]
 
 
+def test_more_rules_than_one_scan_takes_are_all_tried_in_order(spark, awkward_dir):
+    source = Source(spark, awkward_dir)
+    book_rules = source.read("extract_rules").where("rule_set = 'book'")
+    found, unusable = rules.extract_fields(full_detail_pages(source.read("crawl_pages")), book_rules, rules_per_scan=2)
+    expected = stated_result("rule_extraction", awkward_dir)
+    assert_same_rows(found.select("capture_id", "field_name", "field_value", "tier"), expected)
+    assert unusable.count() == 2
+
+
 def test_skipped_search_terms_are_reported(spark, awkward_dir, tmp_path):
     catalogue.title_search_batch(spark, awkward_dir, tmp_path)
     assert {row["keyword"] for row in published(spark, tmp_path, "skipped_terms")} == {"(3", "", None}
