@@ -17,7 +17,7 @@ def page_intake(spark: SparkSession, input_dir: str, output_dir: str | None = No
     output = Output(spark, output_dir)
     store = output.table("crawl_pages", f"{SCHEMAS['crawl_pages']}, delivery string, fetch_day date")
     quarantine = output.table("page_quarantine", f"{SCHEMAS['crawl_pages']}, outcome string")
-    checked = pages.check_deliveries(Source(spark, input_dir).read_raw("crawl_pages"))
+    checked = pages.check_deliveries(Source(spark, input_dir).read("crawl_pages", raw=True))
     # Joining on the few refused pages, not on the many accepted ones, lets Spark leave the bodies where they are.
     refused = materialize(pages.refusals(checked, store.read()))
     barred = refused.select("capture_id").union(store.lookup(checked.select("capture_id")).select("capture_id"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlshelf.schemas import KEYS, SCHEMAS
 from crawlshelf.sources import files
+from crawlshelf.sources.formats import FORMATS
 from crawlshelf.sources.scratch import unused_path
 from crawlshelf.sources.table import Table
 
@@ -24,38 +25,37 @@ BATCH_BYTES_PER_CORE = 1 << 30
 class Source:
     """Where input tables lie: one folder, or several separated by commas, of which the first with a table counts.
 
-    A table is `<name>.parquet`, a file or a folder of files, or `<name>` as an earlier job has published it.
+    A table is delivered as `<name>.parquet` or `<name>.jsonl`, a file or a folder of files, or it is `<name>` as an
+    earlier job has published it.
     """
 
     def __init__(self, spark: SparkSession, folders: str):
         self.spark, self.folders = spark, str(folders).split(",")
 
-    def read(self, name: str) -> DataFrame:
-        location = self._locate(name)
-        if location.endswith(".parquet"):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(location)
+    def read(self, name: str, raw: bool = False) -> DataFrame:
+        """With `raw`, read the delivered files even if a job has published a table of that name."""
+        location = self._locate(name, raw)
+        if load := FORMATS.get(location.rpartition(".")[2]):
+            return load(self.spark.read, location, SCHEMAS[name])
         return Table(self.spark, location, SCHEMAS[name], KEYS.get(name, ())).read()
 
-    def read_raw(self, name: str) -> DataFrame:
-        """Read the delivered files, even if a job has published a table of that name."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._locate(name, raw=True))
-
     def read_for_parsing(self, name: str) -> DataFrame:
         """Read a table whose rows are costly to process."""
         return self._spread(self.read(name), self._locate(name))
 
     def stream(self, name: str, files_per_batch: int | None = None, for_parsing: bool = False) -> DataFrame:
-        """Follow the Parquet files that arrive in `<name>.parquet`, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """Follow a table's files as they are delivered, oldest first."""
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         location = self._locate(name, raw=True)
+        stem, _, extension = location.rpartition(".")
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        pattern = location.removesuffix(".parquet") + ".{parquet}"
-        rows = reader.parquet(pattern if files.is_file(self.spark, location) else location)
+        followed = f"{stem}.{{{extension}}}" if files.is_file(self.spark, location) else location
+        rows = FORMATS[extension](reader, followed, SCHEMAS[name])
         return self._spread(rows, location) if for_parsing else rows
 
     def _spread(self, rows: DataFrame, location: str) -> DataFrame:
@@ -68,8 +68,9 @@ class Source:
         for folder in self.folders:
             if not raw and Table(self.spark, f"{folder}/{name}").exists():
                 return f"{folder}/{name}"
-            if files.exists(self.spark, f"{folder}/{name}.parquet"):
-                return f"{folder}/{name}.parquet"
+            for extension in FORMATS:
+                if files.exists(self.spark, delivered := f"{folder}/{name}.{extension}"):
+                    return delivered
         raise FileNotFoundError(f"there is no table {name} in {', '.join(self.folders)}")
 
 

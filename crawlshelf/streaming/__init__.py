@@ -1,4 +1,4 @@
-"""Streaming jobs. Each follows the Parquet files that arrive in its input tables and returns its final table.
+"""Streaming jobs. Each follows the files that arrive in its input tables and returns its final table.
 
 By default a job works off what has arrived and ends; run it again with the same folders and it carries on. The
 checkpoint lies in the output folder unless `checkpoint_dir` says otherwise, and the two belong together.

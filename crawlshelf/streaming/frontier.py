@@ -47,8 +47,8 @@ def stream_frontier(
     """Collect the links of arriving pages in `url_frontier`, and publish each host's `next_urls` after every batch."""
     job = StreamJob("frontier", spark, input_dir, output_dir, checkpoint_dir, pace)
     allowed, seen = AllowList(job.source.read("allowed_domains")), job.source.read("seen_fingerprints")
-    stored = job.output.table("url_frontier", FRONTIER)
-    upcoming = job.output.table("next_urls", f"{FRONTIER}, host string, slot int")
+    stored = job.own_table("url_frontier", FRONTIER)
+    upcoming = job.own_table("next_urls", f"{FRONTIER}, host string, slot int")
 
     def handle(requests: DataFrame, label: str) -> None:
         sighting = {"first_found": F.col("fetched_at"), "links": F.lit(1)}
@@ -72,7 +72,7 @@ def stream_request_dedup(
 ) -> DataFrame:
     """Append each unseen URL's request once to `passed_requests`, and all bypassing ones. Counts them per URL."""
     job = StreamJob("request_dedup", spark, input_dir, output_dir, checkpoint_dir, pace)
-    seen, passed = job.source.read("seen_fingerprints"), job.output.table("passed_requests", PASSED_REQUEST)
+    seen, passed = job.source.read("seen_fingerprints"), job.own_table("passed_requests", PASSED_REQUEST)
 
     def handle(batch: DataFrame, label: str) -> None:
         unseen = frontier.not_among(batch.where("not bypass_dedup"), seen)

@@ -44,7 +44,7 @@ def stream_attempt_ledger(
 ) -> DataFrame:
     """Keep each URL's count of refused attempts in `url_ledger`, and the moment its retries were used up."""
     job = StreamJob("attempt_ledger", spark, input_dir, output_dir, checkpoint_dir, pace)
-    ledger = job.output.table("url_ledger", LEDGER)
+    ledger = job.own_table("url_ledger", LEDGER)
 
     def handle(refusals: DataFrame, label: str) -> None:
         ledger.append(_updated_ledger(ledger.lookup(refusals.select("url").distinct()), refusals), label)
@@ -83,7 +83,7 @@ def stream_host_availability(
 ) -> DataFrame:
     """Keep each host's hourly success rate in `host_hours`."""
     job = StreamJob("host_availability", spark, input_dir, output_dir, checkpoint_dir, pace)
-    hours = job.output.table("host_hours", HOST_HOURS)
+    hours = job.own_table("host_hours", HOST_HOURS)
     attempts = job.stream("fetch_log").select(
         "event_id",
         urls.host(F.col("url")).alias("host"),
@@ -117,7 +117,7 @@ def stream_worker_activity(
     A late attempt can join two runs or move a run's start; the row that this replaces is marked `absorbed`.
     """
     job = StreamJob("worker_activity", spark, input_dir, output_dir, checkpoint_dir, pace)
-    runs = job.output.table("worker_runs", RUNS)
+    runs = job.own_table("worker_runs", RUNS)
 
     def handle(attempts: DataFrame, label: str) -> None:
         before = runs.lookup(attempts.select("node").distinct()).where("not absorbed")
@@ -174,8 +174,8 @@ def stream_overdue_requests(
     `watched_requests` holds a tally per request. An attempt that overtakes its request waits in `early_attempts`.
     """
     job = StreamJob("overdue_requests", spark, input_dir, output_dir, checkpoint_dir, pace)
-    watched = job.output.table("watched_requests", WATCHED_REQUESTS)
-    early = job.output.table("early_attempts", EARLY_ATTEMPTS)
+    watched = job.own_table("watched_requests", WATCHED_REQUESTS)
+    early = job.own_table("early_attempts", EARLY_ATTEMPTS)
     requests = job.stream("queued_requests").select(
         "request_id", "url", "kind", "queued_at", F.lit(0).alias("timely_attempts"), F.lit(False).alias("served")
     )

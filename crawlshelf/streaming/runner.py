@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize, scratch_scope
+from crawlshelf.sources.table import Table
 
 DEDUPLICATION_SALTS = 64
 
@@ -45,6 +46,12 @@ class StreamJob:
         self.spark, self.pace = spark, pace
         self.source, self.output = Source(spark, input_dir), Output(spark, output_dir)
         self.checkpoint_dir = str(checkpoint_dir or f"{self.output.path}/checkpoints/{name}")
+        self._own_tables: list[Table] = []
+
+    def own_table(self, name: str, schema: str) -> Table:
+        """An output table that belongs to one checkpoint, since another would add the same input to it again."""
+        self._own_tables.append(self.output.table(name, schema))
+        return self._own_tables[-1]
 
     def stream(self, table: str) -> DataFrame:
         return self.source.stream(table, self.pace.files_per_batch)
@@ -71,10 +78,15 @@ class StreamJob:
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")[:8]
+            for table in self._own_tables:
+                if any(version.label and not version.label.startswith(query_id) for version in table.versions):
+                    raise RuntimeError(
+                        f"{table.path} belongs to another checkpoint; use that one or a new output folder"
+                    )
             with scratch_scope(self.spark):
                 # The session of a stateful stream has adaptive execution turned off, so the batch leaves it.
-                handle(materialize(batch, self.spark), f"{query_id[:8]}-batch-{number}")
+                handle(materialize(batch, self.spark), f"{query_id}-batch-{number}")
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 

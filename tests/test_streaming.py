@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from crawlshelf.jobs import all_jobs
 from crawlshelf.streaming import catalogue, frontier, monitors, pages
@@ -97,6 +98,14 @@ def test_each_batch_publishes_the_next_urls_of_every_host(spark, tmp_path):
     assert next_urls(listing(2, "/b", "/z")) == ["/z", "/b", "https://m.a.example/"]
 
 
+def test_a_new_checkpoint_cannot_count_into_old_output(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", fetch_log=[attempt(1, SITE, 0, 403)])
+    monitors.stream_attempt_ledger(spark, folder, tmp_path, tmp_path / "first")
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        monitors.stream_attempt_ledger(spark, folder, tmp_path, tmp_path / "second")
+    assert [row["refused"] for row in published(spark, tmp_path, "url_ledger")] == [1]
+
+
 def test_a_late_attempt_joins_two_runs(spark, tmp_path):
     def runs(*seconds):
         folder = write_tables(tmp_path / "in", fetch_log=[attempt(int(second), SITE, second) for second in seconds])
