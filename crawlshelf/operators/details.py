@@ -81,7 +81,8 @@ def people(keep_spaces: bool = False) -> FieldGroup:
             return (entry.contains(label[0]) | entry.contains("&#")) & heading.contains(label)
 
         def links_or_whole(body: Column) -> Column:
-            links = markup.elements(F.array(body), "a")
+            # As in browsers, a link ends where the next begins, so an unclosed one cannot swallow another name.
+            links = markup.elements(F.array(F.regexp_replace(body, r"(?i)<a[\s>]", "</a>$0")), "a")
             return bind(links, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(body)))
 
         def clean(name: Column) -> Column:

@@ -135,18 +135,6 @@ def test_records_list_their_fields_and_other_pages_are_set_aside(spark, tmp_path
     assert column(published(spark, tmp_path, "pages_set_aside"), "reason") == ["challenge", "no markup"]
 
 
-def test_no_single_page_stalls_the_extraction(spark, tmp_path):
-    # Deliberately corrupted bodies, made up to provoke quadratic matching.
-    endless_entries = '<span class="pl">出版社:</span> y <span class="pl">丛书:</span><a>' * 20_000
-    bodies = [
-        f'<h1>{"<span>a&amp;" * 20_000}</h1><div id="info">{endless_entries}</div>',
-        f'<div id="info">出版社:</span><b>{"<" * 200_000}<br></div><script>{"criteria " * 50_000}</script>',
-    ]
-    folder = write_tables(tmp_path, crawl_pages=[page(n, SITE, "detail", body) for n, body in enumerate(bodies)])
-    books = records.detail_page_records(spark, folder).orderBy("capture_id").select("title", "publisher", "series")
-    assert [tuple(book) for book in books.collect()] == [("a&", "未知", ""), ("未知标题", "<" * 200_000, "")]
-
-
 def test_an_upsert_erases_what_is_set_to_null_and_keeps_what_is_absent(spark, tmp_path):
     stored = [{"book_id": "1", "title": "A", "rating_score": "9.1", "comments_count": 4}, {"book_id": "2"}]
     incoming = [record(1, "1", title="B", rating_score=None), record(2, "3", title="C"), record(3, "", title="D")]

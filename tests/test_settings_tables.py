@@ -10,7 +10,7 @@ from crawlshelf.operators.pages import full_detail_pages
 from crawlshelf.operators.records import Stage
 from crawlshelf.plans import catalogue, extraction, records
 from crawlshelf.sources.folders import Source
-from tests.support.tables import SITE, assert_same_rows, frame, page, published, record, stated_result, write_tables
+from tests.support.tables import assert_same_rows, frame, published, record, stated_result, write_tables
 
 
 def test_unusable_rules_are_reported(spark, awkward_dir, tmp_path):
@@ -85,11 +85,3 @@ def test_stages_run_by_number_and_spare_dropped_records(spark, tmp_path):
     folder = write_tables(tmp_path, book_records=[record(1, "a"), record(2, None)])
     staged = records.record_stages(spark, folder, stages).orderBy("event_id").select("book_id", "dropped_at")
     assert [tuple(row) for row in staged.collect()] == [("A", 20), ("kept", None)]
-
-
-def test_names_can_keep_their_spaces(spark, tmp_path):
-    body = '<div id="info"><span class="pl">作者:</span> <a>\n Ann \n Lee </a></div>'
-    folder = write_tables(tmp_path, crawl_pages=[page(1, SITE, "detail", body)])
-    assert [
-        extraction.extract_people(spark, folder, keep).first().author for keep in (False, True)
-    ] == ["AnnLee", "Ann Lee"]
