@@ -45,7 +45,8 @@ def run_crawl(source: Source, output: Output, fetch: fetchers.Fetcher, budget: i
     """Run cycles of at most `budget` requests per host. After a stop it goes on with the unfinished cycle.
 
     Each cycle adds to `crawl_responses`, and then one version to `crawl_state`: the URLs it settled and all
-    those still waiting. The end of the crawl updates `book_catalogue` and `seen_fingerprints`.
+    those still waiting. The end of the crawl updates `book_catalogue` and `seen_fingerprints`. A finished crawl
+    stays finished: start the next one in a new output folder, with this one among its inputs.
     """
     if budget < 1:
         raise ValueError("the budget must allow at least one request per host")

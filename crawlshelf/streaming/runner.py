@@ -111,9 +111,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 def first_arrivals(stream: DataFrame, key: str, within_watermark: bool = False) -> DataFrame:
     """Let one row per key through, across batches and restarts.
 
-    Streaming deduplication does not combine before its shuffle, so a salted pass first thins out hot keys.
+    Streaming deduplication does not combine before its shuffle, so a salted pass first thins out hot keys. Exact
+    copies must be spread too, so the salt is drawn per row. A retried task draws the same salts as long as
+    `stream` comes from files without a shuffle in between.
     """
     drop_repeats = type(stream).dropDuplicatesWithinWatermark if within_watermark else type(stream).dropDuplicates
-    salt = F.pmod(F.hash(F.spark_partition_id(), *stream.columns), F.lit(DEDUPLICATION_SALTS))
+    salt = (F.rand(0) * DEDUPLICATION_SALTS).cast("int")
     thinned = drop_repeats(stream.withColumn("_salt", salt), [key, "_salt"])
     return drop_repeats(thinned.drop("_salt"), [key])
