@@ -1,5 +1,12 @@
 """Crawl-data analytics on Spark: stored pages, fetch logs and request queues in, a book catalogue out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from crawlshelf.session import create_session
 
+# Functions that run in tasks travel with the job, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["create_session"]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,15 @@ def apply_lambda(sql: str, first: Column, second: Column) -> Column:
     return F.get(F.call_function("zip_with", F.array(first), F.array(second), F.expr(sql)), 0)
 
 
+def unpacked(rows: DataFrame, struct: str, **added: Column) -> DataFrame:
+    """The fields of a struct column as a table, with the `added` columns in place of any fields of those names.
+
+    An operator that carries its input in one struct can name its working columns without regard to the input's.
+    """
+    kept = [F.col(struct)[name].alias(name) for name in rows.schema[struct].dataType.names if name.lower() not in added]
+    return rows.select(struct, *(column.alias(name) for name, column in added.items())).select(*kept, *added)
+
+
 def looked_up(key: Column, values: Mapping) -> Column:
     """The constant that `values` holds for the key; null for any other key."""
     return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[key]

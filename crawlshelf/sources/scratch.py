@@ -8,8 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlshelf.session import overridden
 from crawlshelf.sources import files
 
+# Once a table is written, nothing can ask for the shuffles that produced it again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -40,7 +44,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     files.make_temporary_folder(spark, folder)
     if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(f"{folder}/rows")
+    with overridden(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
