@@ -1,0 +1,181 @@
+"""Finding and redacting credentials in text, with a random forest that removes false positives.
+
+A generous pattern proposes candidates. The forest judges each by its length, its transitions between kinds of
+character, its share of dictionary words, the path of its document and the words beside it. It is trained on labelled
+findings and then turned into one column expression, so a scan is a projection: no shuffle and no Python.
+"""
+
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crawlshelf.functions.columns import bind, unpacked
+from crawlshelf.sources.scratch import materialize
+
+REDACTION = "[SECRET]"
+NEIGHBOUR_CHARS = 48
+
+CANDIDATE = r"""(?x) (?<![A-Za-z0-9+/_-]) (?:
+      -----BEGIN\ [A-Z\ ]{0,30}PRIVATE\ KEY----- [A-Za-z0-9+/=\r\n]*+ (?:-----END\ [A-Z\ ]{1,45}-----)?
+    | (?<=:) [^\s:/@]{4,}+ (?=@[A-Za-z0-9])
+    | (?<=[:=]|[:=][\ "']|[:=]\ ["']) (?!//) [^\s"',;&]{8,}+
+    | (?:[A-Za-z0-9]{2,4}+\.)? [A-Za-z0-9+/_-]{16,}+ (?:\.[A-Za-z0-9+/_-]{6,}+){0,4}+ ={0,2}+ (?!@)
+)"""
+
+# Words that are common in code, configuration and placeholders.
+DICTIONARY = """
+    access account admin api app application auth base build cache change class client cloud code config content create
+    data default demo description development dummy enter env error example factory fake false file get handler here
+    home http image index info insert install internal item java key lib list local main manager message name node none
+    null object package page password path placeholder private production project public redacted replace request
+    response sample secret server service session set settings src string system test text the this todo token true
+    type update user usr value version with xxx your
+""".split()
+SECRET_WORDS = "api.?key|auth|bearer|credential|key|pass|private|pwd|secret|token"
+HARMLESS_WORDS = r"build|checksum|commit|digest|etag|hash|id\b|integrity|md5|order|revision|sha.?\d|uuid|version"
+EXAMPLE_WORDS = "dummy|example|fake|placeholder|replace|sample"
+EXAMPLE_PATHS = r"\b(?:docs?|examples?|fixtures?|samples?|tests?)\b|\.(?:lock|md|rst|sum)$"
+CONFIG_PATHS = r"config|credential|secret|settings|\.(?:env|ini|json|pem|properties|toml|ya?ml)$"
+
+
+def candidates(text: Column, path: Column) -> Column:
+    """The candidates in a text, in order: each `value` with the text just `before` and `after` it, and the `path`."""
+    return _with_pieces(text, lambda values, gaps: _in_context(values, gaps, path))
+
+
+def features(finding: Column) -> Column:
+    """What the forest sees of a struct (value, before, after, path), as an array."""
+    value, before, after, path = (F.coalesce(finding[name], F.lit("")) for name in ("value", "before", "after", "path"))
+    length = F.greatest(F.length(value), F.lit(1))
+
+    def rate(pattern: str) -> Column:
+        return F.regexp_count(value, F.lit(pattern)) / length
+
+    def share(pattern: str) -> Column:
+        return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
+
+    longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    measures = [
+        length,
+        rate("[a-z](?=[^a-z])|[A-Z](?=[^A-Za-z])|[0-9](?=[^0-9])"),
+        rate("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
+        rate("[a-z](?=[A-Z])"),
+        rate(r"(.)(?=\1)"),
+        share("[0-9]+"),
+        share("[A-Z]+"),
+        share("[^A-Za-z0-9]+"),
+        share("[0-9A-Fa-f]+"),
+        share(f"(?i){longest_first}"),
+        path.rlike(f"(?i){EXAMPLE_PATHS}"),
+        path.rlike(f"(?i){CONFIG_PATHS}"),
+        before.rlike(rf"(?i)(?:{SECRET_WORDS})\w*\W{{1,5}}(?:is\W{{1,3}})?\z|://[^\s:/]*:\z"),
+        before.rlike(rf"(?i)(?:{HARMLESS_WORDS})\w*\W{{1,5}}(?:is\W{{1,3}})?\z"),
+        before.rlike(r"""[:=] ?["']?\z"""),
+        F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![.@])\b(?:{EXAMPLE_WORDS})\b"),
+    ]
+    return F.array(*(measure.cast("double") for measure in measures))
+
+
+@dataclass(frozen=True)
+class SecretForest:
+    """Made by `train_forest`."""
+
+    votes: str
+    """SQL for the share of the trees that call a finding with the features `f` a secret."""
+
+    def scan(self, docs: DataFrame, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+        """Add or replace `findings` (start from 0 and size in characters, score) and the `redacted` form of `text`.
+
+        A candidate that scores `threshold` or more is a finding. A null text has none and stays null; a null path
+        counts as empty. Every row is scanned by itself, and no finding repeats the secret.
+        """
+        path = F.lit(None).cast("string") if path is None else path
+
+        def proposed(values: Column, gaps: Column) -> Column:
+            described = F.transform(_in_context(values, gaps, path), features)
+            return F.struct(values.alias("values"), gaps.alias("gaps"), described.alias("features"))
+
+        # Each step unpacks an array of one element. Spark would otherwise repeat the step wherever it is used.
+        scores = F.expr(f"transform(found.features, f -> {self.votes})")
+        scanned = (
+            docs.select(F.struct("*").alias("doc"), F.explode(F.array(_with_pieces(F.col("text"), proposed))))
+            .toDF("doc", "found")
+            .select("doc", "found.values", "found.gaps", F.explode(F.array(scores)).alias("scores"))
+        )
+        redacted = F.when(F.isnotnull("doc.text"), _redacted(threshold))
+        return unpacked(scanned, "doc", findings=_findings(threshold), redacted=redacted)
+
+
+def train_forest(findings: DataFrame, trees: int = 25, depth: int = 9, max_examples: int = 10_000) -> SecretForest:
+    """Learn from findings (value, before, after, path, is_secret); at most `max_examples` of each kind, by hash.
+
+    Findings without a value or label are ignored, and repeated ones count once. Unless both kinds are present nothing
+    can be learned, and every candidate counts as a secret.
+    """
+    finding = F.struct("value", "before", "after", "path").alias("finding")
+    labelled = materialize(findings.dropna(subset=["value", "is_secret"]).select(finding, "is_secret").distinct())
+    secret, harmless = (
+        labelled.where(F.col("is_secret") == kind).orderBy(F.xxhash64("finding")).limit(max_examples)
+        for kind in (True, False)
+    )
+    if secret.isEmpty() or harmless.isEmpty():
+        return SecretForest("1D")
+    sample = secret.union(harmless).repartition(1).sortWithinPartitions("finding", "is_secret")
+    examples = materialize(sample.select(features(F.col("finding")).alias("f"), F.col("is_secret").cast("double")))
+    learner = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=0)
+    model = learner.setFeatureSubsetStrategy("0.4").fit(examples.withColumn("features", array_to_vector("f")))
+    votes = (_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees)
+    return SecretForest(f"({' + '.join(votes)}) / {trees}")
+
+
+def _as_sql(lines: Iterator[str]) -> str:
+    """A decision tree, from the lines in which MLlib lists it."""
+    line = next(lines)
+    if not (split := re.search(r"feature (\d+) <= (\S+)\)", line)):
+        return f"{float(line.split()[-1]):.0f}"
+    below, _, above = _as_sql(lines), next(lines), _as_sql(lines)
+    return f"if(f[{split[1]}] <= {split[2]}D, {below}, {above})"
+
+
+def _with_pieces(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Cut a text into its candidate values and the gaps around them, of which there is one more."""
+    text = F.coalesce(text, F.lit(""))
+
+    def with_gaps(values: Column) -> Column:
+        gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+        return bind(gaps, lambda gaps: use(values, gaps))
+
+    return bind(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_gaps)
+
+
+def _in_context(values: Column, gaps: Column, path: Column) -> Column:
+    def finding(value: Column, place: Column) -> Column:
+        before, after = F.right(gaps[place], F.lit(NEIGHBOUR_CHARS)), F.left(gaps[place + 1], F.lit(NEIGHBOUR_CHARS))
+        return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), path.alias("path"))
+
+    return F.transform(values, finding)
+
+
+def _findings(threshold: float) -> Column:
+    def add_earlier(ends: Column, stride: Column) -> Column:
+        return F.transform(ends, lambda end, place: end + F.coalesce(F.get(ends, place - stride), F.lit(0)))
+
+    def finding(end: Column, place: Column) -> Column:
+        size = F.length(F.col("values")[place])
+        return F.struct((end - size).alias("start"), size.alias("size"), F.col("scores")[place].alias("score"))
+
+    # A running sum in doubling strides, because appending to an array copies it every time.
+    steps = F.transform("values", lambda value, place: F.length(F.col("gaps")[place]) + F.length(value))
+    strides = F.filter(F.lit([1 << power for power in range(31)]), lambda stride: stride < F.size("values"))
+    located = F.transform(F.aggregate(strides, steps, add_earlier), finding)
+    return F.filter(located, lambda each: each["score"] >= threshold)
+
+
+def _redacted(threshold: float) -> Column:
+    shown = F.zip_with("values", "scores", lambda value, score: F.when(score >= threshold, REDACTION).otherwise(value))
+    return F.array_join(F.flatten(F.zip_with("gaps", shown, lambda gap, value: F.array(gap, value))), "")
