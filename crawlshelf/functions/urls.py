@@ -44,9 +44,15 @@ END"""
 
 
 def is_web_url(url: Column) -> Column:
+    """Whether a delivered URL has the scheme http or https, in any letter case."""
     return F.rlike(url, F.lit(r"\A(?i)https?://"))
 
 
+def is_web_link(url: Column) -> Column:
+    """Whether a link is one to follow: its scheme is http or https, in lower case."""
+    return F.rlike(url, F.lit(r"\Ahttps?://"))
+
+
 def host(url: Column) -> Column:
     """The lower-cased host without port; '' for a text without '://'."""
     return F.lower(F.regexp_extract(url, "://([^/:?#]*)", 1))

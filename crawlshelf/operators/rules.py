@@ -58,7 +58,7 @@ def extract_links(pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULE
         lambda _: F.lit(None).cast("array<string>"),
     )
     found, unusable = _apply(pages, rules, reading, rules_per_scan)
-    target = F.when(urls.is_web_url(F.col("url")), urls.resolve(F.col("url"), F.col("href")))
+    target = F.when(urls.is_web_link(F.col("url")), urls.resolve(F.col("url"), F.col("href")))
     matches = found.select("*", F.posexplode("found").alias("pos", "href")).drop("found")
     return Extraction(matches.withColumns({"pos": F.col("pos") + 1, "target": target}), unusable)
 

@@ -57,7 +57,7 @@ def _rule_links(folder: str) -> list[dict]:
         matching = [rule for rule in rules if rule["rule_set"] == "links" and hrefs(rule, page["html"])]
         for field, rule in {rule["field_name"]: rule for rule in reversed(matching)}.items():
             for pos, href in enumerate(hrefs(rule, page["html"]), 1):
-                target = naive.resolve(page["url"], href) if naive.is_web_url(page["url"]) else None
+                target = naive.resolve(page["url"], href) if naive.is_web_link(page["url"]) else None
                 edge = {"field_name": field, "pos": pos, "tier": rule["tier"], "href": href, "target": target}
                 edges.append({"page_id": page["page_id"]} | edge)
     return edges

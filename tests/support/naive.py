@@ -47,7 +47,11 @@ def host(url: str) -> str:
 
 
 def is_web_url(url: str | None) -> bool:
-    return (url or "").lower().startswith(("http://", "https://"))
+    return is_web_link((url or "").lower())
+
+
+def is_web_link(url: str | None) -> bool:
+    return (url or "").startswith(("http://", "https://"))
 
 
 def is_onsite(url: str, domains: Iterable[dict]) -> bool:
@@ -105,7 +109,7 @@ def requests(pages: Iterable[dict], kinds: tuple[str, ...] = ("index", "list"))
             links = [(href, "detail") for href in document.attributes("div.info h2 a", "href")]
             links += [(href, "list") for href in document.attributes("span.next a", "href")[:1] if links and href]
         for pos, (href, kind) in enumerate(links, 1):
-            if is_web_url(url := resolve(page["url"], href.strip(" \t\n\r\f\v"))):
+            if is_web_link(url := resolve(page["url"], href.strip(" \t\n\r\f\v"))):
                 request = {
                     "url": url,
                     "kind": kind,

@@ -73,7 +73,7 @@ def test_resolves_malformed_links_like_the_plain_algorithm(spark):
     assert evaluate(spark, urls.resolve, bases, hrefs) == list(map(naive.resolve, bases, hrefs))
 
 
-@pytest.mark.parametrize("name", ["canonical", "fingerprint", "host", "is_web_url"])
+@pytest.mark.parametrize("name", ["canonical", "fingerprint", "host", "is_web_url", "is_web_link"])
 def test_malformed_urls_get_the_same_answer_as_row_by_row(spark, name):
     texts = scrambled_urls(3)
     assert evaluate(spark, getattr(urls, name), texts) == list(map(getattr(naive, name), texts))
