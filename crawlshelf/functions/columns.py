@@ -1,9 +1,15 @@
 """General helpers for composing column expressions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+# Results go back to Spark this many at a time, so that few are Python objects at once.
+RESULTS_PER_BATCH = 1000
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -16,6 +22,19 @@ def apply_lambda(sql: str, first: Column, second: Column) -> Column:
     return F.get(F.call_function("zip_with", F.array(first), F.array(second), F.expr(sql)), 0)
 
 
+def per_text(function: Callable[[str | None], object], texts: Column, result_type: str) -> Column:
+    """Apply a Python function to every text, in Arrow batches. Only for what column functions cannot do."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), RESULTS_PER_BATCH):
+                yield pa.array([function(text.as_py()) for text in batch.slice(start, RESULTS_PER_BATCH)], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(texts))
+
+
 def unpacked(rows: DataFrame, struct: str, **added: Column) -> DataFrame:
     """The fields of a struct column as a table, with the `added` columns in place of any fields of those names.
 

@@ -1,40 +1,19 @@
-"""Decoding of HTML entities such as `&amp;`, `&#233;` and `&#x4E66;`."""
+"""Decoding of HTML character references such as `&amp;`, `&#233;` and `&#x4E66;`."""
 
+import re
 from html import unescape
 from html.entities import html5
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Python refuses to read very long numbers, and eight significant digits show that one lies beyond Unicode.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_REFERENCE = re.compile("&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
 
-from crawlshelf.functions.columns import apply_lambda
 
-# All standard names as one searchable text of "\1&name\2meaning" entries, the everyday ones first.
-_ENTRIES = sorted(html5.items(), key=lambda entry: (not entry[1].isascii(), len(entry[0])))
-_NAMES = "".join(f"\1&{name}\2{meaning}" for name, meaning in _ENTRIES)
-# Browsers read the numbers 128 to 159 as Windows-1252.
-_WINDOWS_RANGE = "".join(unescape(f"&#{number};") for number in range(128, 160))
+def decode_text(text: str) -> str:
+    """`text` with every reference replaced once; unknown names stay as written."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
-# As in attribute values, a name without its semicolon is no entity before '=': '?a=1&copy=2' stays.
-_ENTITY = "&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
-# Eight significant digits are enough to tell that a number lies beyond Unicode.
-_NUMBER = "bigint(conv(regexp_extract(piece, '0*([0-9a-fA-F]{1,8})'), if(piece RLIKE '[xX]', 16, 10), 10))"
 
-_DECODE = f"""(text, names) -> if(NOT contains(text, '&'), text, array_join(transform(
-    regexp_extract_all(text, '{_ENTITY}|&|[^&]+', 0),
-    piece -> CASE
-        WHEN startswith(piece, '&#') THEN transform(array({_NUMBER}), number -> CASE
-            WHEN number >= 128 AND number < 160 THEN substr('{_WINDOWS_RANGE}', int(number) - 127, 1)
-            WHEN number = 0 OR number > {0x10FFFF} OR number >= {0xD800} AND number <= {0xDFFF}
-                THEN '\N{REPLACEMENT CHARACTER}'
-            ELSE decode(unhex('0000FEFF' || lpad(hex(number), 8, '0')), 'UTF-32')
-        END)[0]
-        WHEN startswith(piece, '&') AND contains(names, piece || chr(2))
-            THEN substring_index(substr(names, instr(names, piece || chr(2)) + length(piece) + 1, 2), chr(1), 1)
-        ELSE piece
-    END
-), ''))"""
-
-
-def decode_entities(text: Column) -> Column:
-    """`text` with every entity replaced once; unknown names stay as written."""
-    return apply_lambda(_DECODE, text, F.lit(_NAMES))
+def decode_attribute(value: str) -> str:
+    """Like `decode_text`, but a name without its semicolon is no reference before '=': '?a=1&copy=2' stays."""
+    return _REFERENCE.sub(lambda found: html5.get(found[1], found[0]) if found[1] else decode_text(found[0]), value)

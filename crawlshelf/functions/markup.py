@@ -1,107 +1,133 @@
-"""Selecting from HTML with regular expressions, so that pages never leave the JVM.
+"""Selecting from HTML. A page is tokenised once, however many selections are made from it.
 
-A selector is a CSS descendant chain of steps like `a`, `div#info`, `span.next` or `a[href*=comments]`.
-`excerpts` cuts the few elements of interest out of a page in one pass; the other functions work on those.
-
-Comments, scripts and styles hide their markup. An element ends at its own end tag or, if it has none, at the
-first end tag that was not opened inside it. As in browsers, the end tag of a paragraph or of an inline element
-never ends a block, and that of an item never ends the list or table it lies in.
+A selector is a CSS descendant chain of steps like `a`, `div#info`, `span.next` or `a[href*=comments]`. Only the
+selected pieces come back from the page, and everything that is made of them is left to column expressions.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+import re
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from crawlshelf.functions import html_patterns as html
-from crawlshelf.functions.entities import decode_entities
-from crawlshelf.functions.html_patterns import ATTRIBUTES, CAPTURED_VALUE, MARKUP, NAME, NAME_ENDS, TEXT
+from crawlshelf.functions.columns import per_text
+from crawlshelf.functions.entities import decode_text
+from crawlshelf.functions.page import Page
+
+_STEP = re.compile(r"([a-z][a-z0-9]*)(?:(\.|#|\[([\w-]+)\*=)([\w/-]+)(?(3)\]))?")
+
+
+class Selection(NamedTuple):
+    result_type: str
+    read: Callable[[Page], object]
+
 
-# Joins excerpts: an end tag that nothing opened keeps an unclosed element out of the next excerpt.
-_BOUNDARY = "</excerpt>"
+class _Step(NamedTuple):
+    tag: str
+    test: str | None
+    attribute: str | None
+    wanted: str | None
 
+    def fits(self, page: Page, element: int) -> bool:
+        if not self.test:
+            return True
+        if self.wanted not in page.tags[element] and "&" not in page.tags[element]:
+            return False
+        if self.test == "#":
+            return page.attribute(element, "id") == self.wanted
+        value = page.attribute(element, self.attribute or "class") or ""
+        return self.wanted in (value if self.attribute else value.split())
 
-def excerpts(page: Column, selectors: Iterable[str]) -> Column:
-    """The markup of the outermost elements at which any of `selectors` begins, in document order."""
-    return _outermost(page, list(dict.fromkeys(html.step(selector.split()[0]) for selector in selectors)))
 
+def select(html: Column, **selections: Selection) -> Column:
+    """A struct with the result of each selection. A null page counts as empty."""
 
-def elements(parts: Column, selector: str) -> Column:
-    """The markup, tags included, of the outermost matches of `selector` in an array of excerpts."""
-    scope, last = _descend(parts, selector)
-    return _outermost(scope, [last])
+    def read(text: str | None) -> tuple:
+        page = Page(text or "")
+        return tuple(selection.read(page) for selection in selections.values())
 
+    fields = ", ".join(f"{name}: {selection.result_type}" for name, selection in selections.items())
+    return per_text(read, html, f"struct<{fields}>")
 
-def attributes(parts: Column, selector: str, name: str) -> Column:
+
+def elements(selector: str) -> Selection:
+    """The markup of the outermost matches, tags included."""
+    steps = _steps(selector)
+    return Selection("array<string>", lambda page: list(map(page.markup, page.outermost(_matches(page, steps)))))
+
+
+def attributes(selector: str, name: str) -> Selection:
     """The decoded values of an attribute on all matches that have it."""
-    scope, last = _descend(parts, selector)
-    named = html.up_to_attribute(name)
-    pattern = f"{html.skip_to(last.start + named)}{last.start}(?={named}{CAPTURED_VALUE}){ATTRIBUTES}/?>"
-    return F.transform(_all(scope, pattern), decode_entities)
+    steps = _steps(selector)
 
+    def read(page: Page) -> list[str]:
+        return [value for each in _matches(page, steps) if (value := page.attribute(each, name)) is not None]
 
-def own_text(parts: Column, selector: str) -> Column:
-    """The first text node that lies directly inside a match, decoded; null if there is none."""
-    scope, last = _descend(parts, selector)
-    up_to_text = f"{last.start}{ATTRIBUTES}>(?><(?>{html.child('inline')}))*+{TEXT}"
-    leads = F.array_remove(_all(scope, f"{html.skip_to(last.start)}(?=({up_to_text})?){MARKUP}"), "")
-    # A match that is nested before the text of another one reaches its own text first.
-    first = F.aggregate(
-        leads, F.lit(None).cast("string"), lambda best, lead: F.when(F.instr(best, lead) <= 1, best).otherwise(lead)
-    )
-    return decode_entities(F.regexp_replace(first, rf"(?i)\A(?>(?:{TEXT})?{MARKUP})++", ""))
+    return Selection("array<string>", read)
 
 
-def plain_text(piece: Column) -> Column:
-    """All text of a piece of markup, decoded."""
-    return decode_entities(F.regexp_replace(piece, f"(?i){MARKUP}", ""))
+def own_text(selector: str) -> Selection:
+    """The first text node that lies directly inside a match, decoded; null if there is none."""
+    steps = _steps(selector)
 
+    def read(page: Page) -> str | None:
+        first = min(filter(None, map(page.first_own_text, _matches(page, steps))), default=None)
+        return first and decode_text(page.texts[first])
 
-def labelled_lines(piece: Column, label: str) -> Column:
-    """Each element matching the step `label`, with what follows it up to a line break or the next label."""
-    heading = html.step(label)
-    rest = html.everything_before(f"{heading.start}|<br{NAME_ENDS}")
-    return _all(piece, f"{html.skip_to(heading.start)}({html.element([heading])}{rest})")
+    return Selection("string", read)
 
 
-def label_of(line: Column, label: str) -> Column:
-    """The label element with which one of `labelled_lines` begins."""
-    return F.regexp_extract(line, rf"(?i)\A{html.element([html.step(label)])}", 0)
+def labelled_lines(block: str, label: str) -> Selection:
+    """For each `label` in a block: its text, and the `text` and `links` after it up to a line break or label."""
+    blocks, (heading,) = _steps(block), _steps(label)
 
+    def read(page: Page) -> list[tuple[str, str, list[str]]]:
+        lines = []
+        for outer in page.outermost(_matches(page, blocks)):
+            labels = _inside(page, heading, outer, page.stop(outer))
+            for start, limit in zip(labels, [*labels[1:], page.stop(outer)]):
+                middle = min(page.stop(start), limit)
+                stop = min([*page.between("br", middle, limit), limit])
+                links = page.between("a", middle, stop)
+                # As in browsers, a link ends where the next begins, so an unclosed one cannot swallow another.
+                ends = map(min, map(page.stop, links), [*links[1:], stop])
+                texts = page.text_between(start, middle), page.text_between(middle, stop)
+                lines.append((*texts, list(map(page.text_between, links, ends))))
+        return lines
 
-def after_label(line: Column, label: str) -> Column:
-    return F.regexp_replace(line, rf"(?i)\A{html.element([html.step(label)])}", "")
+    return Selection("array<struct<label: string, text: string, links: array<string>>>", read)
 
 
-def start_tags(page: Column, names: Iterable[str]) -> Column:
-    """A page's start tags with the given names, as written."""
-    start = f"<(?:{'|'.join(names)}){NAME_ENDS}"
-    return _all(page, f"{html.skip_to(start)}({start}{ATTRIBUTES}/?>)")
+def ids_and_classes(tags: Iterable[str]) -> Selection:
+    """The different ids and classes on elements with these tags, written like 'div#info' and 'table.tagCol'."""
 
+    def read(page: Page) -> list[str]:
+        return sorted(
+            {
+                f"{tag}{sign}{word}"
+                for tag in tags
+                for element in page.named[tag]
+                for sign, attribute in (("#", "id"), (".", "class"))
+                for word in (page.attribute(element, attribute) or "").split()
+            }
+        )
 
-def attribute_of(start_tag: Column, name: str) -> Column:
-    """An attribute of a start tag as written; '' if it has none."""
-    return F.regexp_extract(start_tag, rf"(?i)\A<{NAME}{html.up_to_attribute(name)}{CAPTURED_VALUE}", 1)
+    return Selection("array<string>", read)
 
 
-def _all(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern))
+def _steps(selector: str) -> list[_Step]:
+    parsed = [_STEP.fullmatch(step) for step in selector.split()]
+    if not parsed or not all(parsed):
+        raise ValueError(f"unsupported selector {selector!r}: use tag, tag.class, tag#id or tag[attribute*=text]")
+    return [_Step(*step.groups()) for step in parsed]
 
 
-def _descend(parts: Column, selector: str) -> tuple[Column, html.Step]:
-    """The markup in which the selector's last step may match, and that step."""
-    steps = [html.step(text) for text in selector.split()]
-    likely = F.filter(parts, lambda part: reduce(or_, (F.contains(part, F.lit(clue)) for clue in steps[0].clues)))
-    scope = F.array_join(likely, _BOUNDARY)
-    for outer in steps[:-1]:
-        inside = f"{html.skip_to(outer.start)}{outer.start}{ATTRIBUTES}(?:/>|>({html.content(html.family(outer.tag))}))"
-        scope = F.array_join(_all(scope, inside), _BOUNDARY)
-    return scope, steps[-1]
+def _inside(page: Page, step: _Step, start: int, stop: int) -> list[int]:
+    return [element for element in page.between(step.tag, start, stop) if step.fits(page, element)]
 
 
-def _outermost(piece: Column, steps: Sequence[html.Step]) -> Column:
-    skipped = html.skip_to("|".join(each.start for each in steps))
-    # Matching the end of the text as well keeps the search from trying every position of the remainder.
-    return F.array_remove(_all(piece, rf"{skipped}({html.element(steps)}|\z)"), "")
+def _matches(page: Page, steps: Sequence[_Step]) -> list[int]:
+    found = _inside(page, steps[0], -1, len(page.tags))
+    for step in steps[1:]:
+        found = [inner for outer in page.outermost(found) for inner in _inside(page, step, outer, page.stop(outer))]
+    return found

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlshelf.functions import urls
+from crawlshelf.functions import markup, urls
 from crawlshelf.operators import frontier, links, seeds
 from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.pages import is_ok
@@ -24,7 +24,8 @@ EXAMINED_RESPONSE = f"{RESPONSE}, usable boolean, links array<struct<pos: int, u
 def examine(responses: DataFrame) -> DataFrame:
     """Add whether each response is `usable`, and its `links`, so that the cycle need not read its body again."""
     judged = responses.withColumn("usable", F.isnull("error_kind") & is_ok())
-    return judged.withColumn("links", F.when(F.col("usable"), links.links_of_page()))
+    hrefs = markup.select(F.col("html"), **links.HREFS)
+    return judged.withColumn("links", F.when(F.col("usable"), links.links_of_page(hrefs)))
 
 
 def pages_in(responses: DataFrame) -> DataFrame:

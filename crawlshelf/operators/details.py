@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from crawlshelf.functions import markup
 from crawlshelf.functions.books import NAME_SEPARATOR, UNKNOWN, UNKNOWN_TITLE
-from crawlshelf.functions.columns import bind
 from crawlshelf.functions.text import empty_to_null, first_match, matches_whole, or_default, strip_tags, trim_unicode
 
 # Where the book sites put each fact.
@@ -19,9 +18,11 @@ INFO_LABEL = "span.pl"
 SCORE = "strong.rating_num"
 VOTERS_LINK = "a.rating_people span"
 VOTERS_SUMMARY = "div.rating_sum span"
-COUNT_HEADINGS = "div.mod-hd h2"
-COUNT_LINKS = {"comments_count": "a[href*=comments] span", "reviews_count": "a[href*=reviews] span"}
-EBOOK_OFFERS = "div#buyinfo-printed li.ebook span.buy-info"
+COUNT_LINKS = {
+    "comments_count": "div.mod-hd h2 a[href*=comments] span",
+    "reviews_count": "div.mod-hd h2 a[href*=reviews] span",
+}
+EBOOK_LINKS = "div#buyinfo-printed li.ebook span.buy-info a"
 
 # The labels of the entries in the info block.
 LABELS = {
@@ -45,138 +46,115 @@ EBOOK_PRICE = r"(?U)¥\s*([0-9]+\.[0-9]+)"
 
 
 class FieldGroup(NamedTuple):
-    selectors: tuple[str, ...]
-    add_to: Callable[[DataFrame, Column], DataFrame]
-    """Adds the group's columns, given the page's excerpts. Working columns start with an underscore."""
+    selections: dict[str, markup.Selection]
+    fields: Callable[..., dict[str, Column]]
+    """Makes the group's columns, given what was selected as keyword arguments."""
 
 
 def extract(pages: DataFrame, groups: Sequence[FieldGroup]) -> DataFrame:
-    """Replace `html` by the fields of `groups`. Each body is scanned once, and nothing is shuffled."""
-    selectors = [selector for group in groups for selector in group.selectors]
-    rows = pages.withColumn("_excerpts", markup.excerpts(F.col("html"), selectors))
+    """Replace `html` by the fields of `groups`. Each body is tokenised once, and nothing is shuffled."""
+    selections = {name: selection for group in groups for name, selection in group.selections.items()}
+    fields = {}
     for group in groups:
-        rows = group.add_to(rows, F.col("_excerpts"))
-    return rows.drop("html", *(name for name in rows.columns if name.startswith("_") and name not in pages.columns))
+        fields |= group.fields(**{name: F.col(f"_selected.{name}") for name in group.selections})
+    selected = pages.withColumn("_selected", markup.select(F.col("html"), **selections))
+    return selected.withColumns(fields).drop("html", "_selected")
+
 
+def _title_and_cover(title: Column, covers: Column) -> dict[str, Column]:
+    return {"title": or_default(trim_unicode(title), UNKNOWN_TITLE), "cover_url": or_default(F.get(covers, 0), "")}
 
-def _with_info_blocks(rows: DataFrame, page: Column) -> DataFrame:
-    return rows if "_blocks" in rows.columns else rows.withColumn("_blocks", markup.elements(page, INFO_BLOCK))
 
+def people(keep_spaces: bool = False) -> FieldGroup:
+    """Authors and translators. Names lose all spaces; with `keep_spaces` one stays between words."""
 
-def _title_and_cover(rows: DataFrame, page: Column) -> DataFrame:
-    return rows.withColumns(
-        {
-            "title": or_default(trim_unicode(markup.own_text(page, TITLE)), UNKNOWN_TITLE),
-            "cover_url": or_default(F.get(markup.attributes(page, COVER, "src"), 0), ""),
+    def clean(name: Column) -> Column:
+        return trim_unicode(F.regexp_replace(name, "[ \n]+", " " if keep_spaces else ""))
+
+    def links_or_whole(line: Column) -> Column:
+        return F.when(F.size(line["links"]) > 0, line["links"]).otherwise(F.array(line["text"]))
+
+    def names(lines: Column, label: str) -> Column:
+        first = F.slice(F.filter(lines, lambda line: line["label"].contains(label)), 1, 1)
+        return F.array_remove(F.transform(F.flatten(F.transform(first, links_or_whole)), clean), "")
+
+    def fields(lines: Column) -> dict[str, Column]:
+        authors, translators = names(lines, LABELS["author"]), names(lines, LABELS["translator"])
+        return {
+            "authors": authors,
+            "translators": translators,
+            "author": or_default(F.array_join(authors, NAME_SEPARATOR), UNKNOWN),
+            "translator": F.array_join(translators, NAME_SEPARATOR),
+            "author_count": F.size(authors),
+            "translator_count": F.size(translators),
         }
-    )
 
+    return FieldGroup({"lines": markup.labelled_lines(INFO_BLOCK, INFO_LABEL)}, fields)
 
-def people(keep_spaces: bool = False) -> FieldGroup:
-    """Authors and translators. Names lose all spaces; with `keep_spaces` one stays between words."""
 
-    def names(entries: Column, label: str) -> Column:
-        def is_wanted(entry: Column) -> Column:
-            heading = markup.plain_text(markup.label_of(entry, INFO_LABEL))
-            return (entry.contains(label[0]) | entry.contains("&#")) & heading.contains(label)
-
-        def links_or_whole(body: Column) -> Column:
-            # As in browsers, a link ends where the next begins, so an unclosed one cannot swallow another name.
-            links = markup.elements(F.array(F.regexp_replace(body, r"(?i)<a[\s>]", "</a>$0")), "a")
-            return bind(links, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(body)))
-
-        def clean(name: Column) -> Column:
-            return trim_unicode(F.regexp_replace(markup.plain_text(name), "[ \n]+", " " if keep_spaces else ""))
-
-        body = or_default(markup.after_label(F.get(F.filter(entries, is_wanted), 0), INFO_LABEL), "")
-        return F.array_remove(F.transform(bind(body, links_or_whole), clean), "")
-
-    def add_to(rows: DataFrame, page: Column) -> DataFrame:
-        entries = F.flatten(F.transform("_blocks", lambda block: markup.labelled_lines(block, INFO_LABEL)))
-        return (
-            _with_info_blocks(rows, page)
-            .withColumn("_entries", entries)
-            .withColumns({f"{role}s": names(F.col("_entries"), LABELS[role]) for role in ("author", "translator")})
-            .withColumns(
-                {
-                    "author": or_default(F.array_join("authors", NAME_SEPARATOR), UNKNOWN),
-                    "translator": F.array_join("translators", NAME_SEPARATOR),
-                    "author_count": F.size("authors"),
-                    "translator_count": F.size("translators"),
-                }
-            )
-        )
-
-    return FieldGroup((INFO_BLOCK,), add_to)
-
-
-def _facts(rows: DataFrame, page: Column) -> DataFrame:
+def _facts(blocks: Column) -> dict[str, Column]:
+    info = F.array_join(blocks, "")
+
     def entry(field: str, value: str = "(.*?)(<br)", group: int = 1, opening: str = "") -> Column:
         # If the first label's value has no end, neither has a later one's, so the rest is passed over.
         pattern = f"(?s){LABELS[field]}:</span>{opening}(?:{value}|.*)"
-        return trim_unicode(F.regexp_extract("_info", pattern, group))
+        return trim_unicode(F.regexp_extract(info, pattern, group))
 
     has_publisher = entry("publisher", group=2) != ""
-    facts = {
+    return {
         "publisher": F.when(has_publisher, trim_unicode(strip_tags(entry("publisher")))).otherwise(UNKNOWN),
         **{field: entry(field) for field in ("publish_date", "pages", "price", "binding")},
         "isbn": entry("isbn", "(.*?)(?:<br|</div>)"),
         **{field: entry(field) for field in ("subtitle", "original_title")},
         "series": entry("series", r"[^>]*+>(.*?)</\1>", group=2, opening=r"\p{IsWhite_Space}*+<(span|a)(?=[\s>])"),
     }
-    return _with_info_blocks(rows, page).withColumn("_info", F.array_join("_blocks", "")).withColumns(facts)
 
 
-def _rating(rows: DataFrame, page: Column) -> DataFrame:
+def _rating(score: Column, linked: Column, summary: Column) -> dict[str, Column]:
     """A voter count that is there but unreadable discredits the whole rating, so the score goes too."""
-    linked, summed = F.col("_linked"), F.col("_summed")
+    linked = trim_unicode(linked)
     readable = matches_whole(linked, "[0-9]{1,9}")
-    summary = first_match(markup.own_text(page, VOTERS_SUMMARY), "([0-9]{1,9})")
-    score = empty_to_null(trim_unicode(markup.own_text(page, SCORE)))
+    summed = F.when(linked.isNull(), first_match(summary, "([0-9]{1,9})"))
     source = F.when(readable, "link").when(~readable, "failed").when(summed.isNotNull(), "summary").otherwise("none")
-    return (
-        rows.withColumn("_linked", trim_unicode(markup.own_text(page, VOTERS_LINK)))
-        .withColumn("_summed", F.when(linked.isNull(), summary))
-        .withColumns(
-            {
-                "rating_score": F.when(linked.isNull() | readable, score),
-                "rating_people": F.coalesce(F.when(readable, linked), summed, F.lit("0")).cast("int"),
-                "people_source": source,
-            }
-        )
-    )
-
-
-def _tags(rows: DataFrame, page: Column) -> DataFrame:
+    return {
+        "rating_score": F.when(linked.isNull() | readable, empty_to_null(trim_unicode(score))),
+        "rating_people": F.coalesce(F.when(readable, linked), summed, F.lit("0")).cast("int"),
+        "people_source": source,
+    }
+
+
+def _tags(scripts: Column) -> dict[str, Column]:
     """The script lists entries like '7:tag'; the one that starts with '3:/' is the page's own address."""
-    script = F.get(F.filter(markup.elements(page, "script"), lambda text: text.rlike("(?s)\\A[^>]*>.*?criteria")), 0)
+    script = F.get(F.filter(scripts, lambda text: text.rlike("(?s)\\A[^>]*>.*?criteria")), 0)
     pieces = F.split(F.regexp_extract(or_default(script, ""), TAG_LIST, 1), r"\|")
     entries = F.filter(pieces, lambda piece: piece.contains(":") & ~piece.startswith("3:/"))
-    return rows.withColumn("js_tags", F.transform(entries, lambda entry: F.substring_index(entry, ":", -1)))
+    return {"js_tags": F.transform(entries, lambda entry: F.substring_index(entry, ":", -1))}
 
 
-def _counts(rows: DataFrame, page: Column) -> DataFrame:
-    headings = F.col("_headings")
-    counts = {field: first_match(markup.own_text(headings, link), COUNT) for field, link in COUNT_LINKS.items()}
-    rows = rows.withColumn("_headings", markup.elements(page, COUNT_HEADINGS))
-    return rows.withColumns({field: count.cast("int") for field, count in counts.items()})
+def _counts(**texts: Column) -> dict[str, Column]:
+    return {field: first_match(text, COUNT).cast("int") for field, text in texts.items()}
 
 
-def _ebook_offer(rows: DataFrame, page: Column) -> DataFrame:
-    offers = F.col("_offers")
-    return rows.withColumn("_offers", markup.elements(page, EBOOK_OFFERS)).withColumns(
-        {
-            "ebook_price": first_match(markup.own_text(offers, "a"), EBOOK_PRICE),
-            "ebook_url": empty_to_null(F.get(markup.attributes(offers, "a", "href"), 0)),
-        }
-    )
+def _ebook_offer(offer: Column, offer_links: Column) -> dict[str, Column]:
+    return {"ebook_price": first_match(offer, EBOOK_PRICE), "ebook_url": empty_to_null(F.get(offer_links, 0))}
 
 
-TITLE_AND_COVER = FieldGroup((TITLE, COVER), _title_and_cover)
+TITLE_AND_COVER = FieldGroup(
+    {"title": markup.own_text(TITLE), "covers": markup.attributes(COVER, "src")}, _title_and_cover
+)
 PEOPLE = people()
-FACTS = FieldGroup((INFO_BLOCK,), _facts)
-RATING = FieldGroup((SCORE, VOTERS_LINK, VOTERS_SUMMARY), _rating)
-TAGS = FieldGroup(("script",), _tags)
-COUNTS = FieldGroup((COUNT_HEADINGS,), _counts)
-EBOOK_OFFER = FieldGroup((EBOOK_OFFERS,), _ebook_offer)
+FACTS = FieldGroup({"blocks": markup.elements(INFO_BLOCK)}, _facts)
+RATING = FieldGroup(
+    {
+        "score": markup.own_text(SCORE),
+        "linked": markup.own_text(VOTERS_LINK),
+        "summary": markup.own_text(VOTERS_SUMMARY),
+    },
+    _rating,
+)
+TAGS = FieldGroup({"scripts": markup.elements("script")}, _tags)
+COUNTS = FieldGroup({field: markup.own_text(link) for field, link in COUNT_LINKS.items()}, _counts)
+EBOOK_OFFER = FieldGroup(
+    {"offer": markup.own_text(EBOOK_LINKS), "offer_links": markup.attributes(EBOOK_LINKS, "href")}, _ebook_offer
+)
 WHOLE_BOOK = (TITLE_AND_COVER, PEOPLE, FACTS, RATING, TAGS, COUNTS, EBOOK_OFFER)

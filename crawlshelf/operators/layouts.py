@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import markup, urls
-from crawlshelf.functions.columns import looked_up
-from crawlshelf.functions.text import or_default
 from crawlshelf.operators import details, links
 from crawlshelf.operators.graph import components
 from crawlshelf.operators.pages import is_ok
@@ -21,42 +19,34 @@ BLOCK_TAGS = ("div", "table", "ul", "ol", "dl", "h1", "form", "section", "articl
 BANDS = 24
 HASHES_PER_BAND = 6
 
-# The selectors that must find something on a page of each kind.
-_EXPECTED = {
-    "index": (links.TAG_LINKS, links.FALLBACK_TAG_LINKS),
-    "list": (links.BOOK_LINKS,),
-    "detail": (details.INFO_BLOCK,),
-}
 
-
-def landmarks(html: Column) -> Column:
-    """Sorted names like 'div#info' and 'table.tagCol'. Digits are dropped, as they mostly number items."""
-
-    def of_tag(tag: Column) -> Column:
-        element = F.lower(F.regexp_extract(tag, r"<(\w+)", 1))
-
-        def names(attribute: str, sign: str) -> Column:
-            value = F.regexp_replace(markup.attribute_of(tag, attribute), "[0-9]", "")
-            words = F.regexp_extract_all(value, F.lit(r"(\S+)"))
-            return F.transform(words, lambda word: F.concat(element, F.lit(sign), word))
-
-        return F.concat(names("id", "#"), names("class", "."))
-
-    tags = F.array_distinct(markup.start_tags(html, BLOCK_TAGS))
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(tags, of_tag))))
+def _is_missed(selected: Column) -> Column:
+    """Whether the extraction finds nothing on a page: no tag list, no book, or no block of facts."""
+    leads_to = links.links_of_page(selected)["kind"]
+    return (
+        F.when(F.col("kind") == "index", ~F.array_contains(leads_to, "list"))
+        .when(F.col("kind") == "list", ~F.array_contains(leads_to, "detail"))
+        .otherwise((F.col("kind") == "detail") & (F.size(selected["blocks"]) == 0))
+    )
 
 
 def assign_layouts(pages: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Each page, without its body, with its `layout_id`. Shapes that are similar enough (Jaccard) share one."""
+    selections = {"names": markup.ids_and_classes(BLOCK_TAGS)} | links.HREFS | details.FACTS.selections
+    # Digits mostly number items, so they are no part of a landmark.
+    landmarks = F.transform("selected.names", lambda name: F.regexp_replace(name, "[0-9](?![.#])", ""))
     shaped = materialize(
-        pages.select(
+        pages.withColumn("selected", markup.select(F.col("html"), **selections))
+        .select(
             "capture_id",
             urls.host(F.col("url")).alias("host"),
             "kind",
             "fetched_at",
             is_ok().alias("ok"),
-            landmarks(or_default(F.col("html"), "")).alias("landmarks"),
-        ).withColumn("shape", F.md5(F.array_join("landmarks", " ")))
+            (is_ok() & _is_missed(F.col("selected"))).alias("missed"),
+            F.sort_array(F.array_distinct(landmarks)).alias("landmarks"),
+        )
+        .withColumn("shape", F.md5(F.array_join("landmarks", " ")))
     )
     shapes = shaped.groupBy("shape", "landmarks").count()
     layouts = components(_similar_shapes(shapes, min_similarity)).toDF("shape", "layout_id")
@@ -85,15 +75,13 @@ def _similar_shapes(shapes: DataFrame, min_similarity: float) -> DataFrame:
 def summarize_layouts(assigned: DataFrame) -> DataFrame:
     """One row per layout, with a `finding`.
 
-    It is 'blocked' if most of its pages are known to be unusable, 'unrecognised' if most of the others lack what
-    the extraction looks for (a new layout, or a block page without a marker), and else 'known'.
+    It is 'blocked' if most of its pages are known to be unusable, 'unrecognised' if the extraction finds nothing on
+    most of the others (a new layout, or a block page without a marker), 'patchy' if on some, and else 'known'.
     """
-    roots = {kind: [selector.split()[0] for selector in selectors] for kind, selectors in _EXPECTED.items()}
-    missed = F.col("ok") & ~F.arrays_overlap("landmarks", looked_up(F.col("kind"), roots))
     layouts = assigned.groupBy("layout_id").agg(
         F.count("*").alias("page_count"),
         F.count_if("ok").alias("ok_pages"),
-        F.count_if(missed).alias("missed_pages"),
+        F.count_if("missed").alias("missed_pages"),
         F.count_distinct("host").alias("host_count"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -103,6 +91,7 @@ def summarize_layouts(assigned: DataFrame) -> DataFrame:
     finding = (
         F.when(F.col("ok_pages") * 2 < F.col("page_count"), "blocked")
         .when(F.col("missed_pages") * 2 > F.col("ok_pages"), "unrecognised")
+        .when(F.col("missed_pages") > 0, "patchy")
         .otherwise("known")
     )
     return layouts.withColumn("finding", finding)

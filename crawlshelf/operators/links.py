@@ -1,13 +1,11 @@
 """Link discovery: index pages lead to tag lists, and tag lists to books and to their own next page."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import markup, urls
-from crawlshelf.functions.columns import bind
 from crawlshelf.functions.text import trim_ascii
 from crawlshelf.operators.pages import fetch_order, is_ok
 
@@ -17,6 +15,12 @@ FALLBACK_TAG_LINKS = "div.article table td a"
 BOOK_LINKS = "div.info h2 a"
 NEXT_LINK = "span.next a"
 
+HREFS = {
+    "tag_lists": markup.attributes(TAG_LINKS, "href"),
+    "fallback": markup.attributes(FALLBACK_TAG_LINKS, "href"),
+    "books": markup.attributes(BOOK_LINKS, "href"),
+    "next_pages": markup.attributes(NEXT_LINK, "href"),
+}
 REQUEST_COLUMNS = ("capture_id", "pos", "parent_url", "url", "kind", "priority", "bypass_dedup")
 
 
@@ -24,33 +28,13 @@ def _leading_to(kind: str, hrefs: Column) -> Column:
     return F.transform(hrefs, lambda href: F.struct(href.alias("href"), F.lit(kind).alias("kind")))
 
 
-def _hrefs(html: Column, selector: str) -> Column:
-    return markup.attributes(F.array(html), selector, "href")
-
-
-def _index_links(html: Column) -> Column:
-    def or_fallback(hrefs: Column) -> Column:
-        return F.when(F.size(hrefs) > 0, hrefs).otherwise(_hrefs(html, FALLBACK_TAG_LINKS))
-
-    return _leading_to("list", bind(_hrefs(html, TAG_LINKS), or_fallback))
-
-
-def _list_links(html: Column) -> Column:
-    def with_next_page(books: Column) -> Column:
-        """A page without books is past the end of its list, so its next link is not followed."""
-        next_page = F.array_remove(F.slice(_hrefs(html, NEXT_LINK), 1, 1), "")
-        return F.when(F.size(books) > 0, F.concat(books, _leading_to("list", next_page))).otherwise(books)
-
-    return bind(_leading_to("detail", _hrefs(html, BOOK_LINKS)), with_next_page)
-
-
-_FINDERS = {"index": _index_links, "list": _list_links}
-
-
-@cache
-def links_of_page(kinds: tuple[str, ...] = ("index", "list")) -> Column:
-    """A page's web links as an array of (pos, url, kind); null unless the page is of one of `kinds`."""
-    found = F.coalesce(*(F.when(F.col("kind") == kind, _FINDERS[kind](F.col("html"))) for kind in kinds))
+def links_of_page(hrefs: Column) -> Column:
+    """The web links of an index or list page as an array of (pos, url, kind), given its selected HREFS."""
+    tag_lists = F.when(F.size(hrefs["tag_lists"]) > 0, hrefs["tag_lists"]).otherwise(hrefs["fallback"])
+    # A page without books is past the end of its list, so its next link is not followed.
+    next_page = F.array_remove(F.slice(hrefs["next_pages"], 1, F.least(F.size(hrefs["books"]), F.lit(1))), "")
+    listed = F.concat(_leading_to("detail", hrefs["books"]), _leading_to("list", next_page))
+    found = F.when(F.col("kind") == "index", _leading_to("list", tag_lists)).when(F.col("kind") == "list", listed)
     resolved = F.transform(
         found,
         lambda link, index: F.struct(
@@ -59,13 +43,14 @@ def links_of_page(kinds: tuple[str, ...] = ("index", "list")) -> Column:
             link["kind"].alias("kind"),
         ),
     )
-    return F.filter(resolved, lambda link: urls.is_web_url(link["url"]))
+    return F.filter(resolved, lambda link: urls.is_web_link(link["url"]))
 
 
 def find_links(pages: DataFrame, kinds: Sequence[str] = ("index", "list")) -> DataFrame:
     """One row per usable page of the given kinds, with its `links` in place of its body. No shuffle."""
     usable = pages.where(F.col("kind").isin(*kinds) & is_ok())
-    return usable.select("capture_id", "url", "kind", "fetched_at", links_of_page(tuple(kinds)).alias("links"))
+    selected = usable.withColumn("hrefs", markup.select(F.col("html"), **HREFS))
+    return selected.select("capture_id", "url", "kind", "fetched_at", links_of_page(F.col("hrefs")).alias("links"))
 
 
 def requests_from(linking_pages: DataFrame) -> DataFrame:

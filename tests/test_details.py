@@ -13,7 +13,18 @@ def entry(label, value):
     return f'<span class="pl">{label}:</span> {value}'
 
 
+DEEP = "<div>" * 150 + "</div>" * 150
 CASES = {
+    info(DEEP) + entry("出版社", "no<br>") + entry("作者", "no<br>"): {"author": "未知", "publisher": "未知"},
+    f'<div id="mainpic">{DEEP}</div><a class="nbg"><img src="no"></a>': {"cover_url": ""},
+    f'<div class="rating_sum">{DEEP}</div><span>77</span>': {"rating_people": 0},
+    f'<div class="mod-hd">{DEEP}</div><h2><a href="comments"><span>全部5条</span></a></h2>': {"comments_count": None},
+    f'<div id="buyinfo-printed">{DEEP}</div><li class="ebook"><span class="buy-info"><a href="no">¥1.00': {
+        "ebook_price": None,
+        "ebook_url": None,
+    },
+    "<h1><span></b>Title</span></h1>": {"title": "Title"},
+    info("</td>", entry("出版社", "P<br>"), entry("ISBN", "1<br>")): {"publisher": "P", "isbn": "1"},
     "<p>nothing": {"title": "未知标题", "author": "未知", "translator": "", "publisher": "未知", "js_tags": []},
     "<!-- <h1><span>old</span></h1> --><h1><span>\u3000A &amp; B\n</span></h1>": {"title": "A & B"},
     info(entry("作者", "<b>Ann Lee</b><br>")): {"author": "AnnLee"},

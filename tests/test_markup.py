@@ -3,24 +3,23 @@ import random
 from html.entities import html5
 
 import pytest
-from pyspark.sql import functions as F
 
 from crawlshelf.functions import markup
-from crawlshelf.functions.entities import decode_entities
+from crawlshelf.functions.entities import decode_attribute, decode_text
 from tests.support.dom import Document
 from tests.support.tables import evaluate
 
 
 def hrefs(spark, selector, pages):
-    return evaluate(spark, lambda page: markup.attributes(markup.excerpts(page, [selector]), selector, "href"), pages)
+    return evaluate(spark, lambda page: markup.select(page, it=markup.attributes(selector, "href"))["it"], pages)
 
 
 def texts(spark, selector, pages):
-    return evaluate(spark, lambda page: markup.own_text(markup.excerpts(page, [selector]), selector), pages)
+    return evaluate(spark, lambda page: markup.select(page, it=markup.own_text(selector))["it"], pages)
 
 
 def sloppy_page(rng: random.Random) -> str:
-    """A made-up page with unclosed elements, decoys and all styles of quoting."""
+    """A made-up page with unclosed elements, stray end tags, deep nesting, decoys and all styles of quoting."""
     children = {"ul": ["li"], "span": ["span", "a", "b"], "a": ["span", "b"], "b": ["span", "a"]}
     decoys = [
         "<!-- <div class=x><a href=no>no -->",
@@ -28,6 +27,8 @@ def sloppy_page(rng: random.Random) -> str:
         "<br>",
         "<img src=/>",
         "<x/>",
+        *(f"</{tag}>" for tag in ("li", "td", "b", "p", "span", "div", "h2")),
+        f"{'<div>' * 120}<a href=deep>deep</a>{'</div>' * 120}",
     ]
     classes = [
         "",
@@ -53,7 +54,8 @@ def sloppy_page(rng: random.Random) -> str:
         end_tag = f"</{name} >" if closed else ""
         return f"<{name}{rng.choice(classes)} href='{rng.randrange(999)}'>{''.join(parts)}{end_tag}"
 
-    return "".join(f"<section>{element('div', 4, ())}</section>" for _ in range(2))
+    outside = "<h2><span>outside</span><a href=outside>outside</a></h2>"
+    return "".join(f"<section>{element('div', 4, ())}</section>{outside}" for _ in range(2))
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +92,7 @@ def test_stray_inline_end_tags_do_not_end_a_block(spark):
 
 
 def test_very_deep_nesting_loses_no_content(spark):
-    page = f"<div class=x>{'<div>' * 5000}<a href=deep>{'</div>' * 5000}<a href=after></div>"
+    page = f"<div class=x>{'<div>' * 5000}<a href=deep>{'</div>' * 5000}<a href=after></div><a href=outside>"
     assert hrefs(spark, "div.x a", [page]) == [["deep", "after"]]
 
 
@@ -106,7 +108,7 @@ def test_a_page_that_is_cut_off_keeps_what_is_complete(spark):
     assert texts(spark, "h1 span", pages) == ["Tit", None, None, "a < b", None, None]
 
 
-def test_entities_are_decoded_like_in_the_standard_library(spark):
+def test_entities_are_decoded_like_in_the_standard_library():
     numbered = [f"&#{number};" for number in (0, 39, 128, 150, 160, 0xD800, 0xFEFF, 0x1F600, 0x110000, 10**30)]
     samples = [
         *(f"a&{name} b" for name in html5),
@@ -116,13 +118,17 @@ def test_entities_are_decoded_like_in_the_standard_library(spark):
         "&zzz; & &#; &#x;",
         "",
     ]
-    assert evaluate(spark, decode_entities, samples) == list(map(html.unescape, samples))
+    assert list(map(decode_text, samples)) == list(map(decode_attribute, samples)) == list(map(html.unescape, samples))
+
+
+def test_a_number_of_any_length_is_decoded():
+    assert decode_text(f"&#{'9' * 5000};&#{'0' * 5000}65;") == "\N{REPLACEMENT CHARACTER}A"
 
 
 def test_parameters_that_look_like_entities_are_kept(spark):
-    assert evaluate(spark, decode_entities, ["?a=1&copy=2&region=3"]) == ["?a=1&copy=2&region=3"]
+    assert hrefs(spark, "a", ["<a href='?a=1&copy=2&region=3&amp;x'>"]) == [["?a=1&copy=2&region=3&x"]]
 
 
-def test_an_unsupported_selector_is_refused(spark):
+def test_an_unsupported_selector_is_refused():
     with pytest.raises(ValueError, match="unsupported selector"):
-        markup.elements(F.col("parts"), "div > a")
+        markup.elements("div > a")

@@ -112,3 +112,10 @@ def test_layouts_absorb_small_variations_and_expose_new_markup(spark, tmp_path):
         (row["finding"], row["page_count"]) for row in layouts
     ) == [("blocked", 1), ("known", 3), ("unrecognised", 2)]
     assert len(published(spark, tmp_path, "page_layouts")) == len(stored)
+
+
+def test_a_layout_counts_the_pages_on_which_nothing_is_found(spark, tmp_path):
+    cells = ['<a href="x">', '<a href="y">', "no link", '<a href="z">', '<a href="javascript:x">']
+    stored = [page(n, SITE, "index", f'<div class="article"><table><td>{cell}') for n, cell in enumerate(cells)]
+    (layout,) = rows_of(pages.page_layout_clusters(spark, write_tables(tmp_path, crawl_pages=stored)))
+    assert (layout["ok_pages"], layout["missed_pages"], layout["finding"]) == (5, 2, "patchy")
