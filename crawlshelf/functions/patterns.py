@@ -1,42 +1,51 @@
-"""User-written regular expressions, checked before a job starts so that a bad one cannot fail a task."""
+"""User-written, Perl-style regular expressions.
+
+They do not run in the JVM, whose matcher recurses for every repetition of a group and takes the executor with it
+when a text is long. The `regex` package does not recurse, and it can abandon a match that would never end.
+"""
 
 import re
-from typing import NamedTuple
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
+import regex
+
+MATCH_SECONDS = 10.0
+# What an abandoned match raises.
+MATCH_FAILURES = (MemoryError, TimeoutError)
 
-# The pieces of a pattern inside which '$' and '(' mean themselves, then the two constructs that get rewritten.
-_PIECES = re.compile(r"(?s)\\Q.*?(?:\\E|\Z)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|(\$)|\(\?P?<(\w+)>")
+# Quoted text, escapes and classes, inside which special characters mean themselves; then '$' and a plain brace.
+_PIECES = re.compile(
+    r"""\\Q(?P<quoted>.*?)(?:\\E|\Z) | \\x\{(?P<code>[0-9A-Fa-f]{1,6})\} | \\[kg][<{'](?P<group>\w+)[>}']
+    | \\[NpP]\{[^}]*\} | \\. | \(\?\#[^)]*\) | (?P<set>\[\^?\]?(?:\\.|\[:\^?[a-z]+:\]|[^\]\\])*+\])
+    | \$ | \{(?![0-9]+(?:,[0-9]*)?\}|,[0-9]+\})""",
+    re.DOTALL | re.VERBOSE,
+)
+# What Perl writes differently.
+_SPELLINGS = {r"\z": r"\Z", r"\Z": r"(?=\n?\Z)", r"\e": r"\x1b", "{": r"\{"}
 
 
 class InvalidPattern(ValueError):
     """The text is not a regular expression."""
 
 
-class Pattern(NamedTuple):
-    text: str
-    groups: int
-
-
-def compile_pattern(spark: SparkSession, written: str, strict_end: bool = False) -> Pattern:
-    """Turn a Perl-style expression into one that means the same to Spark.
-
-    Only a line feed ends a line, and named groups may be written `(?P<name>...)`. With `strict_end`, '$' is the
-    very end of the text and does not match before a final line feed.
-    """
-
-    def rewrite(piece: re.Match) -> str:
-        if piece[1] and strict_end:
-            return r"\z"
-        if piece[2]:
-            return f"(?<{piece[2]}>" if piece[2].isalnum() else "("
-        return piece[0]
-
-    text = _PIECES.sub(rewrite, written)
+def compile_pattern(written: str, ignore_case: bool = False, strict_end: bool = False) -> regex.Pattern:
+    """With `strict_end`, '$' is the very end of the text and does not match before a final line feed."""
+    spellings = _SPELLINGS | ({"$": r"\Z"} if strict_end else {})
     try:
-        groups = spark._jvm.java.util.regex.Pattern.compile(text).matcher("").groupCount()
-    except IllegalArgumentException as error:
-        reason = str(error).splitlines()[0]
-        raise InvalidPattern(f"invalid regular expression {written!r}: {reason}") from None
-    return Pattern(f"(?d){text}", groups)
+        return regex.compile(_respelled(written, spellings), regex.IGNORECASE if ignore_case else 0)
+    except (regex.error, OverflowError, RecursionError, ValueError) as error:
+        raise InvalidPattern(f"invalid regular expression {written!r}: {error}") from None
+
+
+def _respelled(written: str, spellings: dict[str, str]) -> str:
+    def respell(piece: re.Match) -> str:
+        if piece["quoted"] is not None:
+            return regex.escape(piece["quoted"])
+        if piece["code"]:
+            return rf"\U{int(piece['code'], 16):08x}"
+        if piece["group"]:
+            return rf"\g<{piece['group']}>"
+        if piece["set"]:
+            return f"[{_respelled(piece[0][1:-1], {})}]"
+        return spellings.get(piece[0], piece[0])
+
+    return _PIECES.sub(respell, written)

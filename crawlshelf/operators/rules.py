@@ -2,114 +2,129 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import regex
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
-from crawlshelf.functions.columns import bind
-from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
-from crawlshelf.functions.text import strip_tags, trim_unicode
+from crawlshelf.functions.columns import per_text
+from crawlshelf.functions.patterns import MATCH_FAILURES, MATCH_SECONDS, InvalidPattern, compile_pattern
+from crawlshelf.functions.text import UNICODE_SPACE
 from crawlshelf.operators.skew import first_per_group
 from crawlshelf.sources.local import in_chunks, local_table
 from crawlshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Rules become part of the query plan, so each is compiled once per task. More than this take further scans.
+# Rules travel with the tasks, so each is compiled once per task. More than this take further scans.
 RULES_PER_SCAN = 500
 
 _UNUSABLE = "rule_id bigint, field_name string, problem string"
+# A tail without '>' is kept in one piece, not searched again from each '<'.
+_TAG = regex.compile(r"<[^>]++>|(<[^>]++\Z)")
 
 
 class Extraction(NamedTuple):
     rows: DataFrame
     unusable: DataFrame
     """The rules that can never match, each with its `problem`."""
+    abandoned: DataFrame
+    """Each page and `rule_id` whose match ran out of time or memory. There the rule counts as a miss."""
+
+
+class _Rule(NamedTuple):
+    rule_id: int
+    tier: int
+    strip_tags: bool
+    pattern: regex.Pattern
 
 
 class _Reading(NamedTuple):
-    """What a rule finds given its pattern, whether that is a hit, and what a field's first rule gives otherwise."""
+    """What a rule finds in a page, which is a hit unless it is empty, and whether a miss gives the default."""
 
-    find: Callable[[Row, str], Column]
-    is_hit: Callable[[Column], Column]
-    fallback: Callable[[Row], Column]
+    find: Callable[[_Rule, str], str | list[str] | None]
+    result_type: str
+    has_default: bool
 
 
-def extract_fields(pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> Extraction:
+def extract_fields(
+    pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN, match_seconds: float = MATCH_SECONDS
+) -> Extraction:
     """One row per page and field, with `field_value` and the `tier` that gave it (0 for the default)."""
 
-    def find(rule: Row, pattern: str) -> Column:
-        text = F.regexp_extract("html", pattern, 1)
-        return trim_unicode(strip_tags(text) if rule.strip_tags else text)
+    def find(rule: _Rule, html: str) -> str:
+        match = rule.pattern.search(html, timeout=match_seconds)
+        text = match and match[1] or ""
+        return (_TAG.sub(r"\1", text) if rule.strip_tags else text).strip(UNICODE_SPACE)
 
-    reading = _Reading(find, lambda text: text != "", lambda rule: F.lit(rule.default_value).cast("string"))
-    found, unusable = _apply(pages, rules, reading, rules_per_scan)
-    return Extraction(found.withColumnRenamed("found", "field_value"), unusable)
+    extraction = _apply(pages, rules, _Reading(find, "string", has_default=True), rules_per_scan)
+    return extraction._replace(rows=extraction.rows.withColumnRenamed("found", "field_value"))
 
 
-def extract_links(pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> Extraction:
+def extract_links(
+    pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN, match_seconds: float = MATCH_SECONDS
+) -> Extraction:
     """One row per match of each field's first matching rule, with `pos`, `href` and the resolved `target`."""
-    reading = _Reading(
-        lambda _, pattern: F.regexp_extract_all("html", F.lit(pattern)),
-        lambda hrefs: F.size(hrefs) > 0,
-        lambda _: F.lit(None).cast("array<string>"),
-    )
-    found, unusable = _apply(pages, rules, reading, rules_per_scan)
+
+    def find(rule: _Rule, html: str) -> list[str]:
+        return [match[1] or "" for match in rule.pattern.finditer(html, timeout=match_seconds)]
+
+    extraction = _apply(pages, rules, _Reading(find, "array<string>", has_default=False), rules_per_scan)
     target = F.when(urls.is_web_link(F.col("url")), urls.resolve(F.col("url"), F.col("href")))
-    matches = found.select("*", F.posexplode("found").alias("pos", "href")).drop("found")
-    return Extraction(matches.withColumns({"pos": F.col("pos") + 1, "target": target}), unusable)
+    matches = extraction.rows.select("*", F.posexplode("found").alias("pos", "href")).drop("found")
+    return extraction._replace(rows=matches.withColumns({"pos": F.col("pos") + 1, "target": target}))
 
 
 def _apply(pages: DataFrame, rules: DataFrame, reading: _Reading, rules_per_scan: int) -> Extraction:
     """Per page and field, what was `found` by the first rule that hits. A single scan needs no shuffle."""
-    scans, unusable = [], []
+    kept, scans, unusable = pages.drop("html").columns, [], []
+    outcome = f"field_name string, found {reading.result_type}, tier int, missed boolean, abandoned array<long>"
     for number, chunk in enumerate(in_chunks(rules.orderBy("tier", "rule_id"), rules_per_scan)):
-        found, problems = _scan(pages, chunk, reading)
-        found = found.withColumn("scan", F.lit(number))
-        scans.append(materialize(found) if len(chunk) == rules_per_scan else found)
-        unusable.append(problems)
+        fields, problems = _by_field(chunk, reading.has_default)
+        outcomes = per_text(partial(_read_fields, fields, reading.find), F.col("html"), f"array<struct<{outcome}>>")
+        # A plain inline makes Spark add a size filter, which would match every page a second time.
+        found = pages.select(*kept, F.inline_outer(outcomes), F.lit(number).alias("scan"))
+        scans.append(materialize(found.where(F.isnotnull("missed"))))
+        unusable.append(local_table(pages.sparkSession, problems, _UNUSABLE))
     found = reduce(DataFrame.union, scans)
+    abandoned = found.select(*kept, F.explode("abandoned").alias("rule_id"))
     if len(scans) > 1:
-        found = first_per_group(found, [*pages.drop("html").columns, "field_name"], ["missed", "scan"])
-    return Extraction(found.drop("missed", "scan"), reduce(DataFrame.union, unusable))
-
-
-def _scan(pages: DataFrame, rules: Sequence[Row], reading: _Reading) -> Extraction:
-    """Try rules in order. Once one has hit, a page is spared the field's later ones."""
+        found = first_per_group(found, [*kept, "field_name"], ["missed", "scan"])
+    return Extraction(found.drop("missed", "abandoned", "scan"), reduce(DataFrame.union, unusable), abandoned)
 
-    def outcome(found: Column, tier: int, missed: bool) -> Column:
-        return F.struct(found.alias("found"), F.lit(tier).alias("tier"), F.lit(missed).alias("missed"))
-
-    def attempt(rule: Row) -> Column:
-        pattern = compile_pattern(pages.sparkSession, rule.regex)
-        if not pattern.groups:
-            raise InvalidPattern(f"regular expression {rule.regex!r} has no group")
-        found = reading.find(rule, pattern.text)
-        return bind(found, lambda value: F.when(reading.is_hit(value), outcome(value, rule.tier, missed=False)))
-
-    def field(first_rule: Row, attempts: Sequence[Column]) -> Column:
-        result = F.coalesce(*attempts, outcome(reading.fallback(first_rule), 0, missed=True))
-        return F.struct(F.lit(first_rule.field_name).alias("field_name"), result.alias("result"))
 
+def _by_field(rules: Sequence[Row], has_default: bool) -> tuple[dict[str, tuple[str | None, list[_Rule]]], list[dict]]:
+    """Each field's default and usable rules, and the problems of the other rules."""
     fields, problems = {}, []
     for rule in rules:
-        _, attempts = fields.setdefault(rule.field_name, (rule, []))
+        _, usable = fields.setdefault(rule.field_name, (rule.default_value if has_default else None, []))
         try:
-            attempts.append(attempt(rule))
+            if not (pattern := compile_pattern(rule.regex)).groups:
+                raise InvalidPattern(f"regular expression {rule.regex!r} has no group")
+            usable.append(_Rule(rule.rule_id, rule.tier, rule.strip_tags, pattern))
         except InvalidPattern as problem:
             log.warning("rule %d is unusable: %s", rule.rule_id, problem)
             problems.append({"rule_id": rule.rule_id, "field_name": rule.field_name, "problem": str(problem)})
-    if not rules:
-        # A nameless field over no pages gives the empty result its columns.
-        pages, fields = pages.limit(0), {"": (Row(field_name="", default_value=None), [])}
-    kept = pages.drop("html").columns
-    results = pages.select(*kept, F.inline(F.array(*(field(*parts) for parts in fields.values()))))
-    return Extraction(
-        results.select(*kept, "field_name", "result.*"), local_table(pages.sparkSession, problems, _UNUSABLE)
-    )
+    return fields, problems
+
+
+def _read_fields(fields: dict[str, tuple[str | None, list[_Rule]]], find: Callable, html: str | None) -> list[tuple]:
+    """Try each field's rules in order. Once one has hit, the page is spared the later ones."""
+
+    def read(name: str, default: str | None, rules: list[_Rule]) -> tuple:
+        abandoned = []
+        for rule in rules if html is not None else ():
+            try:
+                if found := find(rule, html):
+                    return name, found, rule.tier, False, abandoned
+            except MATCH_FAILURES:
+                abandoned.append(rule.rule_id)
+        return name, default, 0, True, abandoned
+
+    return [read(name, *field) for name, field in fields.items()]
 
 
 def coverage(extracted: DataFrame) -> DataFrame:

@@ -1,49 +1,73 @@
 """Title search that ignores case, for one keyword or for a table of saved ones."""
 
 import re
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
+from crawlshelf.functions.columns import per_text
+from crawlshelf.functions.patterns import MATCH_FAILURES, MATCH_SECONDS, InvalidPattern, compile_pattern
 from crawlshelf.sources.local import in_chunks, local_table
 from crawlshelf.sources.scratch import materialize
 
-# Keywords become part of the query plan, so each is compiled once per task. More than this take further scans.
+# Keywords travel with the tasks, so each is compiled once per task. More than this take further scans.
 TERMS_PER_SCAN = 500
 
 _SKIPPED = "term_id bigint, keyword string, problem string"
 
 
-def _pattern(spark: SparkSession, keyword: str, literal: bool) -> str:
-    return "(?iu)" + (re.escape(keyword) if literal else compile_pattern(spark, keyword, strict_end=True).text)
+def _pattern(keyword: str | None, literal: bool) -> regex.Pattern:
+    if not keyword:
+        raise InvalidPattern("empty keyword")
+    return compile_pattern(re.escape(keyword) if literal else keyword, ignore_case=True, strict_end=True)
+
+
+def _search(patterns: dict[int, regex.Pattern], seconds: float, title: str | None) -> list[tuple[int, bool]]:
+    outcomes = []
+    for term_id, pattern in patterns.items() if title is not None else ():
+        try:
+            if pattern.search(title, timeout=seconds):
+                outcomes.append((term_id, False))
+        except MATCH_FAILURES:
+            outcomes.append((term_id, True))
+    return outcomes
+
+
+def _outcomes(patterns: dict[int, regex.Pattern], seconds: float) -> Column:
+    """The terms that match a book's title, and those whose match was `abandoned`."""
+    return per_text(partial(_search, patterns, seconds), F.col("title"), "array<struct<term_id long, abandoned boolean>>")
 
 
 def by_title(catalogue: DataFrame, keyword: str | None, literal: bool = False) -> DataFrame:
-    """The books whose title holds the keyword. An empty one finds nothing; an invalid one raises."""
+    """The books whose title holds the keyword. An empty one finds nothing; an invalid or endless one is an error."""
     if not keyword:
         return catalogue.limit(0)
-    return catalogue.where(F.col("title").rlike(_pattern(catalogue.sparkSession, keyword, literal)))
+    outcome = F.explode_outer(_outcomes({0: _pattern(keyword, literal)}, MATCH_SECONDS))
+    endless = F.raise_error(f"the search for {keyword!r} does not end on some title")
+    found = F.when(F.col("_outcome.abandoned"), endless).otherwise(F.isnotnull("_outcome"))
+    return catalogue.withColumn("_outcome", outcome).where(found).drop("_outcome")
 
 
 def saved_searches(
-    catalogue: DataFrame, terms: DataFrame, terms_per_scan: int = TERMS_PER_SCAN
+    catalogue: DataFrame, terms: DataFrame, terms_per_scan: int = TERMS_PER_SCAN, match_seconds: float = MATCH_SECONDS
 ) -> tuple[DataFrame, DataFrame]:
-    """The matches of all saved searches, and the searches that were skipped, each with its `problem`."""
-    spark = catalogue.sparkSession
-    matches, skipped = [], []
-    for chunk in in_chunks(terms.select("term_id", "keyword", "is_literal").orderBy("term_id"), terms_per_scan):
-        tests, problems = [], []
+    """The matches of all saved searches, and those skipped for all books or for one `book_id`, with the `problem`."""
+    scans, invalid = [], []
+    for chunk in in_chunks(terms.select("term_id", "keyword", "is_literal"), terms_per_scan):
+        patterns, problems = {}, []
         for term_id, keyword, literal in chunk:
             try:
-                if not keyword:
-                    raise InvalidPattern("empty keyword")
-                tests.append(F.when(F.rlike("title", F.lit(_pattern(spark, keyword, literal))), term_id))
+                patterns[term_id] = _pattern(keyword, literal)
             except InvalidPattern as problem:
                 problems.append({"term_id": term_id, "keyword": keyword, "problem": str(problem)})
-        hits = F.array_compact(F.array(*tests).cast("array<bigint>"))
-        found = catalogue.select(F.explode(hits).alias("term_id"), "book_id", "title")
-        matches.append(materialize(found) if len(chunk) == terms_per_scan else found)
-        skipped.append(local_table(spark, problems, _SKIPPED))
-    return reduce(DataFrame.union, matches), reduce(DataFrame.union, skipped)
+        found = catalogue.select(F.inline_outer(_outcomes(patterns, match_seconds)), "book_id", "title")
+        scans.append(materialize(found.where(F.isnotnull("term_id"))))
+        invalid.append(local_table(catalogue.sparkSession, problems, _SKIPPED))
+    outcomes = reduce(DataFrame.union, scans)
+    abandoned = outcomes.where("abandoned").join(terms, "term_id").withColumn("problem", F.lit("match abandoned"))
+    skipped = reduce(DataFrame.union, invalid).unionByName(
+        abandoned.select("term_id", "keyword", "problem", "book_id"), allowMissingColumns=True
+    )
+    return outcomes.where("not abandoned").drop("abandoned"), skipped

@@ -51,34 +51,38 @@ def extract_ebook_offer(spark: SparkSession, input_dir: str) -> DataFrame:
     return _extract(spark, input_dir, details.EBOOK_OFFER)
 
 
-def _apply_book_rules(source: Source) -> rules.Extraction:
-    pages = full_detail_pages(source.read_for_parsing("crawl_pages"))
+def _apply_book_rules(source: Source, *page_columns: str) -> rules.Extraction:
+    pages = full_detail_pages(source.read_for_parsing("crawl_pages")).select("capture_id", *page_columns, "html")
     return rules.extract_fields(pages, source.read("extract_rules").where("rule_set = 'book'"))
 
 
+def _reported(extraction: rules.Extraction, output: Output) -> DataFrame:
+    output.publish("unusable_rules", extraction.unusable)
+    output.publish("abandoned_matches", extraction.abandoned)
+    return extraction.rows
+
+
 def rule_extraction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract fields from detail pages with the user's tiered 'book' rules. Publishes `unusable_rules`."""
-    extracted, unusable = _apply_book_rules(Source(spark, input_dir))
-    Output(spark, output_dir).publish("unusable_rules", unusable)
-    return extracted.select("capture_id", "field_name", "field_value", "tier")
+    """Extract fields from detail pages with the user's tiered 'book' rules.
+
+    Publishes `unusable_rules`, and in `abandoned_matches` the pages on which a rule did not come to an end.
+    """
+    return _reported(_apply_book_rules(Source(spark, input_dir)), Output(spark, output_dir))
 
 
 def rule_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which tier of the 'book' rules supplies each field, and how often only the default is left."""
-    extracted, _ = _apply_book_rules(Source(spark, input_dir))
-    return rules.coverage(extracted)
+    return rules.coverage(_apply_book_rules(Source(spark, input_dir)).rows)
 
 
 def layout_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag hosts and days on which a field's main rule hits far less than before, a sign of changed markup."""
-    extracted, _ = _apply_book_rules(Source(spark, input_dir))
-    return rules.drift(extracted)
+    return rules.drift(_apply_book_rules(Source(spark, input_dir), "url", "fetched_at").rows)
 
 
 def rule_link_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract and resolve the links of any site's `pages` with the 'links' rules. Publishes `unusable_rules`."""
+    """Extract and resolve the links of any site's `pages` with the 'links' rules. Reports like rule_extraction."""
     source = Source(spark, input_dir)
     link_rules = source.read("extract_rules").where("rule_set = 'links'")
-    edges, unusable = rules.extract_links(source.read_for_parsing("pages"), link_rules)
-    Output(spark, output_dir).publish("unusable_rules", unusable)
+    edges = _reported(rules.extract_links(source.read_for_parsing("pages"), link_rules), Output(spark, output_dir))
     return edges.select("page_id", "field_name", "pos", "tier", "href", "target")

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ def local_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataF
     return spark.range(1, numPartitions=1).select(F.inline(literal))
 
 
-def in_chunks(ordered: DataFrame, size: int) -> Iterator[list[Row]]:
-    """The rows of a sorted table, `size` at a time. Only the last chunk is shorter, and it may be empty."""
-    for start in count(0, size):
-        chunk = ordered.offset(start).take(size)
+def in_chunks(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The rows of a table in its order, `size` at a time. Only the last chunk is shorter, and it may be empty."""
+    if len(head := rows.take(size)) < size:
+        yield head
+        return
+    remaining = rows.toLocalIterator()
+    while chunk := list(islice(remaining, size)):
         yield chunk
-        if len(chunk) < size:
-            return

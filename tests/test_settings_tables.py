@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.patterns import InvalidPattern
+from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
 from crawlshelf.operators import rules, search
 from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.pages import full_detail_pages
 from crawlshelf.operators.records import Stage
 from crawlshelf.plans import catalogue, extraction, records
+from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Source
 from tests.support.tables import assert_same_rows, frame, published, record, stated_result, write_tables
 
@@ -17,18 +18,68 @@ def test_unusable_rules_are_reported(spark, awkward_dir, tmp_path):
     extraction.rule_extraction(spark, awkward_dir, tmp_path)
     problems = {row["rule_id"]: row["problem"] for row in published(spark, tmp_path, "unusable_rules")}
     assert problems.keys() == {1, 2}
-    assert "Unclosed group" in problems[1] and "no group" in problems[2]
+    assert "missing )" in problems[1] and "no group" in problems[2]
 
 
 def test_more_rules_than_one_scan_takes_are_all_tried_in_order(spark, awkward_dir):
     source = Source(spark, awkward_dir)
     book_rules = source.read("extract_rules").where("rule_set = 'book'")
-    found, unusable = rules.extract_fields(full_detail_pages(source.read("crawl_pages")), book_rules, rules_per_scan=2)
+    pages = full_detail_pages(source.read("crawl_pages"))
+    found, unusable, _ = rules.extract_fields(pages, book_rules, rules_per_scan=2)
     expected = stated_result("rule_extraction", awkward_dir)
     assert_same_rows(found.select("capture_id", "field_name", "field_value", "tier"), expected)
     assert unusable.count() == 2
 
 
+def tiers(spark, *patterns):
+    rows = [{"rule_id": n, "field_name": "f", "tier": n, "regex": pattern} for n, pattern in enumerate(patterns, 1)]
+    return frame(spark, rows, SCHEMAS["extract_rules"])
+
+
+@pytest.mark.parametrize("repeated", [r"(?:.|\n)*", r"(?:\s|\S)+?", r"(?:[^<]|<(?!/body))*", r"(?:ab|\n)*"])
+def test_a_repeated_group_spans_a_long_page(spark, repeated):
+    body = "ab\n" * 60_000 + "ab"
+    pages = frame(spark, [{"html": f"<body class=x>{body}</body>"}], "html string")
+    assert rules.extract_fields(pages, tiers(spark, f"<body[^>]*>({repeated})</body>")).rows.first().field_value == body
+
+
+def test_an_endless_match_is_reported_and_costs_only_its_own_result(spark):
+    endless, texts = "^((?:a|aa)+)$", ["a" * 99 + "b", "aa"]
+    pages = frame(spark, [{"page_id": n, "html": text} for n, text in enumerate(texts)], "page_id int, html string")
+    found, _, abandoned = rules.extract_fields(pages, tiers(spark, endless, "(b)"), match_seconds=0.2)
+    assert sorted(found.collect()) == [(0, "f", "b", 2), (1, "f", "aa", 1)]
+    assert abandoned.collect() == [(0, 1)]
+
+    terms = frame(spark, [{"term_id": 7, "keyword": endless, "is_literal": False}], SCHEMAS["search_terms"])
+    matches, skipped = search.saved_searches(pages.toDF("book_id", "title"), terms, match_seconds=0.2)
+    assert matches.collect() == [(7, 1, "aa")]
+    assert skipped.collect() == [(7, endless, "match abandoned", 0)]
+
+
+def test_saved_searches_are_read_as_perl_reads_them(spark):
+    expected = {"^[[:digit:]]+$": "42", "a{b}": "A{b}", "(?#c)xyz": "xyz", "(?P<a>w)(?P=a)?": "WW", "q{e}": "q{e}"}
+    titles = frame(spark, [{"title": title} for title in [*expected.values(), "dig", "q"]], SCHEMAS["book_catalogue"])
+    terms = [{"term_id": n, "keyword": keyword, "is_literal": False} for n, keyword in enumerate(expected)]
+    matches, skipped = search.saved_searches(titles, frame(spark, terms, SCHEMAS["search_terms"]))
+    assert [row.title for row in matches.orderBy("term_id").collect()] == list(expected.values())
+    assert skipped.isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("pattern", "hit", "miss"),
+    [
+        (r"(?<x>.)\k<x>", "aa", "ab"),
+        (r"[\x{4e66}]\p{Han}", "书书", "书a"),
+        (r"a\Z", "a\n", "a\n\n"),
+        (r"a\z", "a", "a\n"),
+        ("^[[:alpha:]$]{2}{", "a${", "a{"),
+    ],
+)
+def test_perl_spellings(pattern, hit, miss):
+    compiled = compile_pattern(pattern, strict_end=True)
+    assert compiled.search(hit) and not compiled.search(miss)
+
+
 def test_skipped_search_terms_are_reported(spark, awkward_dir, tmp_path):
     catalogue.title_search_batch(spark, awkward_dir, tmp_path)
     assert {row["keyword"] for row in published(spark, tmp_path, "skipped_terms")} == {"(3", "", None}
