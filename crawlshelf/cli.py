@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{option.replace('_', '-')}", help="default: %(default)s" if default else None, **form
             )
+        command.add_argument("--partitions", type=int, help="shuffle and state partitions; on one machine, its cores")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the whole result there instead of printing")
         command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet", help="for --save")
@@ -59,6 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("crawlshelf").setLevel(logging.INFO)
     spark = create_session()
+    if arguments.partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", arguments.partitions)
     try:
         with scratch_scope(spark):
             result = arguments.job(spark, arguments.input_dir, **options)

@@ -9,7 +9,7 @@ from crawlshelf.sources.folders import Output, Source
 
 
 def _extract(spark: SparkSession, input_dir: str, group: details.FieldGroup) -> DataFrame:
-    pages = full_detail_pages(Source(spark, input_dir).read_for_parsing("crawl_pages"))
+    pages = full_detail_pages(Source(spark, input_dir).read("crawl_pages"))
     return details.extract(pages.select("capture_id", "html"), [group])
 
 
@@ -52,7 +52,7 @@ def extract_ebook_offer(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _apply_book_rules(source: Source, *page_columns: str) -> rules.Extraction:
-    pages = full_detail_pages(source.read_for_parsing("crawl_pages")).select("capture_id", *page_columns, "html")
+    pages = full_detail_pages(source.read("crawl_pages")).select("capture_id", *page_columns, "html")
     return rules.extract_fields(pages, source.read("extract_rules").where("rule_set = 'book'"))
 
 
@@ -84,5 +84,5 @@ def rule_link_edges(spark: SparkSession, input_dir: str, output_dir: str | None
     """Extract and resolve the links of any site's `pages` with the 'links' rules. Reports like rule_extraction."""
     source = Source(spark, input_dir)
     link_rules = source.read("extract_rules").where("rule_set = 'links'")
-    edges = _reported(rules.extract_links(source.read_for_parsing("pages"), link_rules), Output(spark, output_dir))
+    edges = _reported(rules.extract_links(source.read("pages"), link_rules), Output(spark, output_dir))
     return edges.select("page_id", "field_name", "pos", "tier", "href", "target")

@@ -73,7 +73,7 @@ def frontier_cycle(spark: SparkSession, input_dir: str, output_dir: str | None =
     source, output = Source(spark, input_dir), Output(spark, output_dir)
     seen = output.current("seen_fingerprints", source)
     allowed = AllowList(source.read("allowed_domains"))
-    found = materialize(links.requests_from(links.find_links(source.read_for_parsing("crawl_pages"))))
+    found = materialize(links.requests_from(links.find_links(source.read("crawl_pages"))))
     output.table("offsite_links").append(allowed.offsite(found))
     admitted = frontier.admit(frontier.with_fingerprints(allowed.onsite(found)).drop("url"), seen)
     kept = ("capture_id", "pos", "parent_url", "canonical_url", "fingerprint", "kind", "priority", "bypass_dedup")

@@ -10,7 +10,7 @@ from crawlshelf.sources.scratch import materialize
 
 
 def _publish_requests(source: Source, output: Output, kind: str, leads_to: str) -> DataFrame:
-    linking = materialize(links.find_links(source.read_for_parsing("crawl_pages"), [kind]))
+    linking = materialize(links.find_links(source.read("crawl_pages"), [kind]))
     output.publish(f"{kind}_pages_without_links", links.without_links(linking, leads_to))
     return output.publish(f"{kind}_page_requests", links.requests_from(linking).select(*links.REQUEST_COLUMNS))
 
@@ -27,7 +27,7 @@ def list_page_requests(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def link_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the links of each usable index and list page, and mark dead ends."""
-    return links.count_links(links.find_links(Source(spark, input_dir).read_for_parsing("crawl_pages")))
+    return links.count_links(links.find_links(Source(spark, input_dir).read("crawl_pages")))
 
 
 def held_links(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,13 +40,13 @@ def crawl_depth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every URL that stored pages lead to from the start list, and how many links away it is."""
     source = Source(spark, input_dir)
     starts = seeds.accepted(source.read("start_urls")).select(urls.canonical(F.col("url")).alias("node"))
-    requests = links.requests_from(links.find_links(source.read_for_parsing("crawl_pages")))
+    requests = links.requests_from(links.find_links(source.read("crawl_pages")))
     return graph.distances(links.link_graph(requests), starts).toDF("canonical_url", "depth", "reached_from")
 
 
 def pagination_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow next-page links from every list page: was the list crawled to its end, cut off, or does it loop?"""
-    pointers = links.next_pages(Source(spark, input_dir).read_for_parsing("crawl_pages"))
+    pointers = links.next_pages(Source(spark, input_dir).read("crawl_pages"))
     return graph.chains(pointers).toDF("canonical_url", "last_url", "page_count", "ending")
 
 

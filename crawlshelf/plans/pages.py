@@ -59,5 +59,5 @@ def page_layout_clusters(
 
     Publishes `page_layouts`, the layout of each page.
     """
-    assigned = layouts.assign_layouts(Source(spark, input_dir).read_for_parsing("crawl_pages"), min_similarity)
+    assigned = layouts.assign_layouts(Source(spark, input_dir).read("crawl_pages"), min_similarity)
     return layouts.summarize_layouts(Output(spark, output_dir).publish("page_layouts", assigned))

@@ -13,7 +13,7 @@ from crawlshelf.sources.scratch import materialize
 
 def detail_page_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn usable detail pages into `page_records`, and list the others with a reason in `pages_set_aside`."""
-    pages, output = Source(spark, input_dir).read_for_parsing("crawl_pages"), Output(spark, output_dir)
+    pages, output = Source(spark, input_dir).read("crawl_pages"), Output(spark, output_dir)
     parsed = materialize(records.parse_pages(pages.where("kind = 'detail'")))
     output.publish("pages_set_aside", records.set_aside(parsed))
     books = output.publish("page_records", records.from_pages(parsed))
@@ -31,7 +31,7 @@ def fetch_failure_records(spark: SparkSession, input_dir: str, output_dir: str |
 def record_union(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring successes, parse errors and fetch errors into one table, `harvested_records`."""
     source = Source(spark, input_dir)
-    parsed = materialize(records.parse_pages(source.read_for_parsing("crawl_pages").where("kind = 'detail'")))
+    parsed = materialize(records.parse_pages(source.read("crawl_pages").where("kind = 'detail'")))
     stored = Output(spark, output_dir).publish("harvested_records", records.harvest(parsed, source.read("fetch_log")))
     return stored.select("origin", "source_id", *records.ERROR_FIELDS, F.size("present").alias("field_count"))
 

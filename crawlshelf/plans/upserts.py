@@ -36,7 +36,7 @@ def harvest_to_catalogue(spark: SparkSession, input_dir: str, output_dir: str |
     Also publishes `pages_set_aside` and `merge_counts`.
     """
     source, output = Source(spark, input_dir), Output(spark, output_dir)
-    parsed = materialize(records.parse_pages(source.read_for_parsing("crawl_pages")))
+    parsed = materialize(records.parse_pages(source.read("crawl_pages")))
     output.publish("pages_set_aside", records.set_aside(parsed))
     apply_changes(source, output, merge.changes_from_harvest(records.harvest(parsed, source.read("fetch_log"))))
     return catalogue.flattened(output.current("book_catalogue", source))

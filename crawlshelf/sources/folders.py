@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from crawlshelf.schemas import KEYS, SCHEMAS
 from crawlshelf.sources import files
-from crawlshelf.sources.formats import FORMATS
+from crawlshelf.sources.formats import FORMATS, Reader
 from crawlshelf.sources.scratch import unused_path
 from crawlshelf.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# With less Parquet per core than this, a table has too few row groups to give every core a task.
-SMALL_BYTES_PER_CORE = 32 << 20
 # A stream works off a backlog in batches of this size, so that a stop loses little.
 BATCH_BYTES_PER_CORE = 1 << 30
 
@@ -26,46 +24,44 @@ class Source:
     """Where input tables lie: one folder, or several separated by commas, of which the first with a table counts.
 
     A table is delivered as `<name>.parquet` or `<name>.jsonl`, a file or a folder of files, or it is `<name>` as an
-    earlier job has published it.
+    earlier job has published it. An entry `<name>=<path>` lets any output with the right columns stand for a table.
     """
 
     def __init__(self, spark: SparkSession, folders: str):
         self.spark, self.folders = spark, str(folders).split(",")
 
-    def read(self, name: str, raw: bool = False) -> DataFrame:
+    def read(self, name: str, raw: bool = False, schema: str | None = None) -> DataFrame:
         """With `raw`, read the delivered files even if a job has published a table of that name."""
-        location = self._locate(name, raw)
-        if load := FORMATS.get(location.rpartition(".")[2]):
-            return load(self.spark.read, location, SCHEMAS[name])
-        return Table(self.spark, location, SCHEMAS[name], KEYS.get(name, ())).read()
+        location, schema = self._locate(name, raw), schema or SCHEMAS[name]
+        if (table := Table(self.spark, location, schema, KEYS.get(name, ()))).exists():
+            return table.read()
+        return self._load(self.spark.read, location, location, schema)
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """Read a table whose rows are costly to process."""
-        return self._spread(self.read(name), self._locate(name))
-
-    def stream(self, name: str, files_per_batch: int | None = None, for_parsing: bool = False) -> DataFrame:
-        """Follow a table's files as they are delivered, oldest first."""
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Follow a table's files as they are delivered, oldest first, or all that jobs write to a published one."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        location = self._locate(name, raw=True)
-        stem, _, extension = location.rpartition(".")
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        followed = f"{stem}.{{{extension}}}" if files.is_file(self.spark, location) else location
-        rows = FORMATS[extension](reader, followed, SCHEMAS[name])
-        return self._spread(rows, location) if for_parsing else rows
-
-    def _spread(self, rows: DataFrame, location: str) -> DataFrame:
-        """Deal the rows of a small table out to all cores, by their id. A large table is never shuffled for this."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = files.size_in_bytes(self.spark, location) < cores * SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        location = followed = self._locate(name)
+        if files.is_file(self.spark, location):
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+            followed = f"{location[:-1]}[{location[-1]}]"
+        elif Table(self.spark, location).exists():
+            reader, followed = reader.option("recursiveFileLookup", "true"), f"{location}/version=*"
+        return self._load(reader, location, followed, SCHEMAS[name])
+
+    def _load(self, reader: Reader, location: str, paths: str, schema: str) -> DataFrame:
+        return FORMATS.get(location.rpartition(".")[2], FORMATS["parquet"])(reader, paths, schema)
 
     def _locate(self, name: str, raw: bool = False) -> str:
         for folder in self.folders:
+            if (named := folder.partition("="))[1] and named[0] in SCHEMAS:
+                if named[0] == name:
+                    return named[2]
+                continue
             if not raw and Table(self.spark, f"{folder}/{name}").exists():
                 return f"{folder}/{name}"
             for extension in FORMATS:

@@ -61,5 +61,5 @@ def stream_harvest(
     def handle(parsed: DataFrame, label: str) -> None:
         sink.apply(merge.changes_from_harvest(records.from_pages(parsed)), label)
 
-    job.for_each_batch(records.parse_pages(job.stream_for_parsing("crawl_pages").where("kind = 'detail'")), handle)
+    job.for_each_batch(records.parse_pages(job.stream("crawl_pages").where("kind = 'detail'")), handle)
     return catalogue.flattened(sink.books.read())

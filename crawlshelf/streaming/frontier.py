@@ -59,7 +59,7 @@ def stream_frontier(
         upcoming.replace(_next_urls(upcoming.read(), changed, budget), label)
         stored.append(changed, label)
 
-    job.for_each_batch(links.requests_from(links.find_links(job.stream_for_parsing("crawl_pages"))), handle)
+    job.for_each_batch(links.requests_from(links.find_links(job.stream("crawl_pages"))), handle)
     return stored.read()
 
 

@@ -1,13 +1,13 @@
 """What all streaming jobs share: pacing, replay-safe batches and deduplication."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlshelf.session import overridden
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize, scratch_scope
 from crawlshelf.sources.table import Table
@@ -56,14 +56,11 @@ class StreamJob:
     def stream(self, table: str) -> DataFrame:
         return self.source.stream(table, self.pace.files_per_batch)
 
-    def stream_for_parsing(self, table: str) -> DataFrame:
-        """As `Source.read_for_parsing`, but only for a backlog: the size of future batches is unknown."""
-        return self.source.stream(table, self.pace.files_per_batch, for_parsing=not self.pace.interval_seconds)
-
     def run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval_seconds
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        unset = {name: value for name, value in STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
+        with overridden(self.spark, unset):
             query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -91,23 +88,6 @@ class StreamJob:
         self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that a starting stream copies from the session, and restore the session afterwards."""
-    defaults, context = dict(STATE_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Every partition is a store that commits on every batch, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def first_arrivals(stream: DataFrame, key: str, within_watermark: bool = False) -> DataFrame:
     """Let one row per key through, across batches and restarts.
 
