@@ -1,7 +1,8 @@
 """Algorithms on distinct links (src, dst): chains, distances, connected groups and PageRank. Self-links are ignored.
 
-Loops write their state to shared storage, so lineage stays short and a lost executor costs one step. Most URLs
-of a crawl are books, which link nowhere; the loops leave such leaves out and attach them at the end.
+Loops write their state to shared storage, so lineage stays short and a lost executor costs one step, and they free
+what earlier steps wrote. Most URLs of a crawl are books, which link nowhere; the loops leave such leaves out and
+attach them at the end.
 """
 
 from functools import reduce
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.operators.skew import HotKeys, salted_join
-from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.scratch import materialize, release
 
 STRIDE_GROWTH = 4
 WAVES_PER_WRITE = 5
+STEPS_PER_MERGE = 8
 
 
 def follow(pointers: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def follow(pointers: DataFrame) -> DataFrame:
     stride = 1
     # If a longer walk ends at all, one of its later nodes has a walk that ends at the very edge of the stride.
     while not walks.where(F.col("ended") & (F.col("steps") == stride - 1)).isEmpty():
-        walks, stride = _lengthen(walks), stride * STRIDE_GROWTH
+        shorter, walks, stride = walks, _lengthen(walks), stride * STRIDE_GROWTH
+        release(shorter)
     return walks
 
 
@@ -85,6 +88,7 @@ def _loops(walks: DataFrame) -> DataFrame:
 
 def _cycle_nodes(walks: DataFrame) -> DataFrame:
     """The nodes on cycles, each with the length of a `lap`. They are the targets of walks that are long enough."""
+    given = walks
     while True:
         targets = walks.join(walks.select(F.col("target").alias("node")).distinct(), "node")
         laps = targets.groupBy("lowest").agg(F.count("*").alias("lap"))
@@ -93,7 +97,8 @@ def _cycle_nodes(walks: DataFrame) -> DataFrame:
         on_tails = cycles.groupBy("next").count().where("count > 1")
         if cycles.where("lap >= steps").isEmpty() and on_tails.isEmpty():
             return cycles
-        walks = _lengthen(walks)
+        shorter, walks = walks, _lengthen(walks)
+        release(cycles, *([] if shorter is given else [shorter]))
 
 
 def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -131,20 +136,22 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Bellman-Ford over links with a `length`. Only nodes that just improved pass their depth on."""
+    """Bellman-Ford over links with a `length`. A step writes only the nodes that improved, and only they send."""
+
+    def best(*depths: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, depths).groupBy("node").agg(F.min("depth").alias("depth"))
+
     hubs = HotKeys(links, ["src"])
-    known = senders = starts.select("node", F.lit(0).alias("depth"))
-    best = F.least(F.min("depth"), F.min("offer"))
-    while True:
-        offers = hubs.join(links, senders.toDF("src", "depth")).selectExpr("dst AS node", "depth + length AS offer")
-        compared = materialize(
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(best.alias("depth"), F.equal_null(best, F.min("depth")).alias("same"))
-        )
-        known, senders = compared.drop("same"), compared.where("not same").drop("same")
-        if senders.isEmpty():
-            return known
+    written = [materialize(starts.select("node", F.lit(0).cast("bigint").alias("depth")))]
+    while not written[-1].isEmpty():
+        if len(written) > STEPS_PER_MERGE:
+            older, written = written[:-1], [materialize(best(*written[:-1])), written[-1]]
+            release(*older)
+        sent = hubs.join(links, written[-1].toDF("src", "depth"))
+        offers = best(sent.selectExpr("dst AS node", "depth + length AS depth"))
+        known = reduce(DataFrame.union, written).toDF("known", "known_depth")
+        written.append(materialize(offers.join(known, F.expr("known = node AND known_depth <= depth"), "left_anti")))
+    return best(*written)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -153,21 +160,26 @@ def components(links: DataFrame) -> DataFrame:
     Every node hooks onto its smallest neighbour and each resulting tree collapses into its root. That at least
     halves the graph every second time, and what is left is solved in the same way.
     """
-    return _collapse(materialize(links.select("src", "dst")))
-
-
-def _collapse(links: DataFrame) -> DataFrame:
+    labels, links = _collapse(materialize(links.select("src", "dst")))
+    while not links.isEmpty():
+        roots, links = _collapse(links)
+        higher = roots.selectExpr("node AS target", "target AS root")
+        merged = salted_join(labels.select("node", "target"), higher, ["target"], "left")
+        outdated, labels = labels, materialize(merged.selectExpr("node", "coalesce(root, target) AS target"))
+        release(outdated, roots)
+    return labels.select("node", F.col("target").alias("component"))
+
+
+def _collapse(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node with the root of its tree as `target`, and the links between those roots, which replace `links`."""
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least("src", "dst").alias("low"))
-    hooks = ends.groupBy("node").agg(F.min(F.when(F.col("low") < F.col("node"), F.col("low"))).alias("next"))
-    roots = follow(hooks).select("node", F.col("target").alias("component"))
+    roots = follow(ends.groupBy("node").agg(F.min(F.when(F.col("low") < F.col("node"), F.col("low"))).alias("next")))
     rooted = links
     for end in links.columns:
-        rooted = HotKeys(links, [end]).join(rooted, roots.toDF(end, f"{end}_root"))
+        rooted = HotKeys(links, [end]).join(rooted, roots.select("node", "target").toDF(end, f"{end}_root"))
     between_trees = materialize(rooted.select("src_root", "dst_root").toDF("src", "dst").where("src != dst").distinct())
-    if between_trees.isEmpty():
-        return roots
-    merged = salted_join(roots, _collapse(between_trees).toDF("component", "merged"), ["component"], "left")
-    return materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
+    release(links)
+    return roots, between_trees
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

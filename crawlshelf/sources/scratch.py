@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +16,19 @@ from crawlshelf.sources import files
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named in `spark.checkpoint.dir`. Only a local session may do without; its folder ends with it."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crawlshelf-"))
+    files.make_temporary_folder(spark, folder := f"{tempfile.gettempdir()}/crawlshelf-{uuid.uuid4().hex}")
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -46,7 +49,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         made.append(folder)
     with overridden(rows.sparkSession, FREE_SHUFFLES):
         rows.write.parquet(f"{folder}/rows", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables of `materialize` early, once nothing that is still to be computed reads them."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _folders.pop(table))
 
 
 @contextmanager

@@ -5,8 +5,10 @@ from itertools import pairwise
 import pytest
 
 from crawlshelf.operators import graph
+from crawlshelf.sources.scratch import scratch_scope
 from tests.support import naive
-from tests.support.tables import assert_same_rows, frame
+from tests.support.plans import watched
+from tests.support.tables import assert_same_rows, frame, settings
 
 
 def link_table(spark, links):
@@ -49,6 +51,18 @@ def test_distances_equal_a_breadth_first_search(spark, seed):
     assert_same_rows(graph.distances(link_table(spark, links), node_table(spark, [*starts, *starts])), expected)
 
 
+def test_a_search_through_skip_links_writes_little_and_keeps_few_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "STEPS_PER_MERGE", 3)
+    starts = range(-3000, 1)
+    links = {(node, node + step) for node in range(24) for step in (1, 2)}
+    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    with settings(spark, shared), scratch_scope(spark):
+        with watched(spark) as work:
+            found = graph.distances(link_table(spark, links), node_table(spark, starts))
+        assert dict(found.where("node > 0").drop("parent").collect()) == {n: (n + 1) // 2 for n in range(1, 26)}
+        assert len(list(tmp_path.iterdir())) <= 8 and work.rows_written < 9 * len(starts)
+
+
 def test_components_join_long_chains_and_stars(spark):
     rng = random.Random(0)
     nodes = rng.sample(range(10_000), 400)
