@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from crawlshelf.functions import books
 
+# The trait that all books have, which speaks for a book when nothing else is known of it.
+ANY_BOOK = "*"
+
 
 def held_out() -> Column:
     """A fifth of the books are never learnt from, the same ones on every run."""

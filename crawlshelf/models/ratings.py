@@ -1,53 +1,72 @@
-"""A book's score as the sum of effects of its people, publisher and tags, fitted by ridge regression."""
+"""A book's score as the sum of effects of its people, publisher and tags, fitted by ridge regression.
+
+The model is a table with one `effect` for each `trait`, so it can have as many as the catalogue has people.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import books
-from crawlshelf.models.holdout import held_out, traits
+from crawlshelf.models.holdout import ANY_BOOK, held_out, traits
+from crawlshelf.operators.skew import HotKeys, salted_join
+from crawlshelf.sources.local import local_table
+from crawlshelf.sources.scratch import materialize, release
 
+FIELDS = ("author", "translator", "publisher", "js_tags")
 # An effect is shrunk as if this many further books had shown none.
 SHRINKAGE_BOOKS = 3.0
 MIDDLE_SCORE = 5.0
-# Traits are hashed, so the model's size is bounded however many people there are.
-MAX_HASH_BITS = 20
-ITERATIONS = 30
+ITERATIONS = 8
+# Steps may be lengthened by any factor below 2 without ever raising the loss.
+OVERSTEP = 1.6
 
 
 def examples(catalogue: DataFrame) -> DataFrame:
     """Each book's `traits` and `score`, and its `split`: 'train', 'test' or 'unrated'."""
     score = books.score(F.col("rating_score")).cast("double")
     split = F.when(score.isNull(), "unrated").when(held_out(), "test").otherwise("train")
-    described = traits("author", "translator", "publisher", "js_tags")
-    return catalogue.select("book_id", split.alias("split"), score.alias("score"), described.alias("traits"))
-
-
-def train(training: DataFrame) -> tuple[PipelineModel, float]:
-    """The model and the mean score it was trained on. Without differing scores it predicts that mean."""
-    count, mean, spread = training.agg(F.count("*"), F.avg("score"), F.max("score") - F.min("score")).first()
-    mean = mean if count else MIDDLE_SCORE
-    if not spread:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean}D AS prediction FROM __THIS__")]), mean
-    slots = 1 << min((8 * count).bit_length(), MAX_HASH_BITS)
-    stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True),
-        LinearRegression(
-            labelCol="score",
-            regParam=SHRINKAGE_BOOKS / count,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=ITERATIONS,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training), mean
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    predicted = F.greatest(F.least("prediction", F.lit(10.0)), F.lit(0.0))
-    return model.transform(rows).select("book_id", "split", "score", predicted.alias("predicted"))
+    return catalogue.select("book_id", split.alias("split"), score.alias("score"), traits(*FIELDS).alias("traits"))
+
+
+def train(training: DataFrame) -> tuple[DataFrame, float]:
+    """The model and the mean score it was trained on.
+
+    All effects move at once, each towards the mean residual of its books. So that they do not overshoot together, a
+    book shares its residual equally among its fields, and within a field among the traits.
+    """
+    mean = training.agg(F.coalesce(F.avg("score"), F.lit(MIDDLE_SCORE))).first()[0]
+    fields = F.transform("traits", lambda trait: F.substring_index(trait, "=", 1))
+    sizes = F.transform(F.lit(list(FIELDS)), lambda name: F.size(F.filter(fields, lambda field: field == name)))
+    sharers = F.transform(sizes, lambda size: size * F.size(F.array_distinct(fields)))
+    uses = materialize(
+        training.withColumn("sharers", F.map_from_arrays(F.lit(list(FIELDS)), sharers))
+        .select("book_id", (F.col("score") - mean).alias("excess"), "sharers", F.explode("traits").alias("trait"))
+        .withColumn("sharers", F.col("sharers")[F.substring_index("trait", "=", 1)])
+    )
+    common, effect = HotKeys(uses, ["trait"]), F.coalesce("effect", F.lit(0.0))
+    effects = materialize(local_table(training.sparkSession, [], "trait string, effect double"))
+    step = (F.sum("residual") - SHRINKAGE_BOOKS * F.first(effect)) / (F.sum("sharers") + SHRINKAGE_BOOKS)
+    for _ in range(ITERATIONS):
+        residual = (F.first("excess") - F.sum(effect)).alias("residual")
+        moved = (
+            common.join(uses, effects, "left")
+            .groupBy("book_id")
+            .agg(residual, F.collect_list(F.struct("trait", "sharers", "effect")).alias("uses"))
+            .select("residual", F.inline("uses"))
+            .groupBy("trait")
+            .agg((F.first(effect) + OVERSTEP * step).alias("effect"))
+        )
+        before, effects = effects, materialize(moved)
+        release(before)
+    base = local_table(training.sparkSession, [{"trait": ANY_BOOK, "effect": mean}], "trait string, effect double")
+    return effects.union(base), mean
+
+
+def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+    shown = ["book_id", "split", "score"]
+    uses = rows.select(*shown, F.explode(F.array_append("traits", ANY_BOOK)).alias("trait"))
+    predicted = F.greatest(F.least(F.sum("effect"), F.lit(10.0)), F.lit(0.0))
+    return salted_join(uses, model, ["trait"]).groupBy(shown).agg(predicted.alias("predicted"))
 
 
 def evaluate(predictions: DataFrame, training_mean: float) -> dict:

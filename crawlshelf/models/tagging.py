@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from crawlshelf.functions import books
 from crawlshelf.functions.columns import is_true, looked_up
-from crawlshelf.models.holdout import held_out, traits
+from crawlshelf.models.holdout import ANY_BOOK, held_out, traits
 from crawlshelf.operators.skew import HotKeys, salted_join, top_per_group
 from crawlshelf.sources.scratch import materialize
 
-# The trait that all books have, which supplies the most common tags when nothing else is known.
-ANY_BOOK = "*"
 # A trait's tag shares are pulled towards those of all books as if by this many further books. One other
 # edition says a lot about a book; one other book of its publisher says little.
 SMOOTHING_BOOKS = {"title": 2, "isbn": 2, "author": 10, "publisher": 10, "series": 10}

@@ -27,7 +27,7 @@ def rating_model(spark: SparkSession, input_dir: str, output_dir: str | None = N
     output = Output(spark, output_dir)
     examples = ratings.examples(Source(spark, input_dir).read("book_catalogue"))
     model, mean = ratings.train(examples.where("split = 'train'"))
-    output.store_model("rating_model", model)
+    model = output.publish("rating_model", model)
     predictions = output.publish("predicted_ratings", ratings.predict(model, examples.where("split != 'train'")))
     output.report("rating_model_quality", **ratings.evaluate(predictions, mean))
     return predictions

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from crawlshelf.models import failures, ratings
 from crawlshelf.plans import pages, predictions
 from crawlshelf.schemas import SCHEMAS
-from crawlshelf.sources.folders import Source
+from crawlshelf.sources.folders import Output, Source
 from tests.support.tables import (
     SITE,
     assert_same_rows,
@@ -39,6 +39,10 @@ def test_failures_are_ranked_above_successes(spark, samples, tmp_path):
     assert area > 0.78
     assert published(spark, tmp_path, "failure_model_quality")[0]["area_under_roc"] == pytest.approx(area, abs=0.005)
 
+    stored = PipelineModel.load(str(next(tmp_path.glob("failure_model/*"))))
+    examples = failures.examples(Source(spark, samples / "sf0.1").read("fetch_log"))
+    assert_same_rows(failures.predict(stored, examples.where("day(ts) >= 11")), result)
+
 
 def test_failure_features_ignore_the_present_and_the_future(spark):
     def features_at_second_five(statuses):
@@ -63,8 +67,10 @@ def test_ratings_beat_the_mean_and_the_stored_model_repeats_them(spark, samples,
     assert error == pytest.approx(quality["test_rmse"])
     assert error < 0.8 * quality["training_mean_rmse"]
 
-    model = PipelineModel.load(str(next(tmp_path.glob("rating_model/*"))))
+    model = Output(spark, tmp_path).table("rating_model").read()
     examples = ratings.examples(Source(spark, samples / "sf0.1").read("book_catalogue"))
+    learned = {trait for row in rows_of(examples.where("split = 'train'")) for trait in row["traits"]}
+    assert sorted(row["trait"] for row in rows_of(model)) == sorted({"*", *learned})
     assert_same_rows(ratings.predict(model, examples.where("split != 'train'")), result)
 
 
