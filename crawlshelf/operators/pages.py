@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
-from crawlshelf.sources.scratch import materialize
 
 KINDS = ("index", "list", "detail")
 
@@ -80,32 +79,48 @@ def screen_statuses(pages: DataFrame) -> DataFrame:
     )
 
 
-def check_deliveries(pages: DataFrame) -> DataFrame:
-    """Add each page's `fault`, if any, a `delivery` digest that is equal for doubles, and its `fetch_day`."""
-    fault = (
+def _fault() -> Column:
+    return (
         F.when(~urls.is_web_url(F.col("url")), "bad_url")
         .when(~F.col("kind").isin(*KINDS), "bad_kind")
         .when(~F.col("status").between(100, 599), "bad_status")
     )
+
+
+def with_deliveries(pages: DataFrame) -> DataFrame:
+    """Add a `delivery` digest that is equal for doubles, and the `fetch_day`."""
     body = F.coalesce(urls.digest(F.col("html")), F.lit("none"))
     delivery = urls.digest(F.concat_ws("|", body, "fetched_at", "url"))
-    return pages.withColumns({"fault": fault, "delivery": delivery, "fetch_day": F.to_date("fetched_at")})
+    return pages.withColumns({"delivery": delivery, "fetch_day": F.to_date("fetched_at")})
+
+
+def doubtful_fetches(arrived: DataFrame, store: DataFrame) -> DataFrame:
+    """Each (`url`, `fetched_at`) at which an arrived page may be refused. No body is read to find them."""
+    fetch = ["url", "fetched_at"]
+    return (
+        arrived.select(*fetch, F.isnotnull(_fault()).alias("faulty"))
+        .unionByName(store.select(fetch), allowMissingColumns=True)
+        .groupBy(fetch)
+        .agg(F.count("*").alias("pages"), F.bool_or("faulty").alias("faulty"))
+        .where("faulty is not null and (faulty or pages > 1)")
+        .select(fetch)
+    )
 
 
-def refusals(checked: DataFrame, store: DataFrame) -> DataFrame:
-    """The `capture_id` and `outcome` of the checked pages that are faulty or doubles. No body is shuffled.
+def intake_outcomes(arrived: DataFrame, store: DataFrame) -> DataFrame:
+    """The `capture_id` and `outcome` of pages `with_deliveries`: their fault, 'duplicate' or 'accepted'.
 
     Of equal deliveries the one already in `store` is accepted, or else the one with the smallest id.
     """
-    arrived = materialize(checked.select("capture_id", "fault", "delivery"))
-    claims = arrived.where(F.isnull("fault")).select("delivery", "capture_id", F.lit(True).alias("is_new"))
+    claims = arrived.where(F.isnull(_fault())).select("delivery", "capture_id", F.lit(True).alias("is_new"))
     accepted = (
         claims.union(store.select("delivery", "capture_id", F.lit(False)))
         .groupBy("delivery")
         .agg(F.min_by("capture_id", F.struct("is_new", "capture_id")).alias("capture_id"))
+        .withColumn("outcome", F.lit("accepted"))
     )
-    refused = arrived.join(accepted, "capture_id", "left_anti")
-    return refused.select("capture_id", F.coalesce("fault", F.lit("duplicate")).alias("outcome"))
+    judged = arrived.join(accepted, ["delivery", "capture_id"], "left")
+    return judged.select("capture_id", F.coalesce(_fault(), "outcome", F.lit("duplicate")).alias("outcome"))
 
 
 def host_health(pages: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Jobs on the page store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlshelf.operators import layouts, pages
+from crawlshelf.operators.sieve import Sieve, join_few
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize
@@ -17,15 +19,18 @@ def page_intake(spark: SparkSession, input_dir: str, output_dir: str | None = No
     output = Output(spark, output_dir)
     store = output.table("crawl_pages", f"{SCHEMAS['crawl_pages']}, delivery string, fetch_day date")
     quarantine = output.table("page_quarantine", f"{SCHEMAS['crawl_pages']}, outcome string")
-    checked = pages.check_deliveries(Source(spark, input_dir).read("crawl_pages", raw=True))
-    # Joining on the few refused pages, not on the many accepted ones, lets Spark leave the bodies where they are.
-    refused = materialize(pages.refusals(checked, store.read()))
-    barred = refused.select("capture_id").union(store.lookup(checked.select("capture_id")).select("capture_id"))
-    store.append(checked.drop("fault").join(barred, "capture_id", "left_anti"), partition_by=["fetch_day"])
-    unlisted = refused.join(quarantine.read(), "capture_id", "left_anti")
-    quarantine.append(checked.drop("fault", "delivery", "fetch_day").join(unlisted, "capture_id"))
-    outcomes = checked.join(refused, "capture_id", "left").fillna({"outcome": "accepted"})
-    return outcomes.select("capture_id", "outcome", "fetch_day")
+    arrived = Source(spark, input_dir).read("crawl_pages", raw=True)
+    # Only the few doubtful pages are compared with others. All other bodies go straight from the scan to the store.
+    doubtful = Sieve(pages.doubtful_fetches(arrived, store.read()))
+    suspects, rivals = materialize(pages.with_deliveries(doubtful.candidates(arrived))), store.read(doubtful.candidates)
+    outcomes = materialize(pages.intake_outcomes(suspects, rivals))
+    loaded = rivals.select("capture_id").union(quarantine.read().select("capture_id"))
+    judged = join_few(suspects, materialize(outcomes.join(loaded, "capture_id", "left_anti")), "capture_id")
+    quarantine.append(judged.where("outcome != 'accepted'").drop("delivery", "fetch_day"))
+    cleared = judged.where("outcome = 'accepted'").drop("outcome")
+    store.append(pages.with_deliveries(doubtful.others(arrived)).unionByName(cleared), partition_by=["fetch_day"])
+    listed = arrived.join(outcomes, "capture_id", "left").fillna({"outcome": "accepted"})
+    return listed.select("capture_id", "outcome", F.to_date("fetched_at").alias("fetch_day"))
 
 
 def page_verdict(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def latest_pages(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Compact the store to the newest usable copy of each URL. Publishes `latest_pages`, bodies included."""
     stored = Source(spark, input_dir).read("crawl_pages")
     latest = pages.latest_copies(stored)
-    compacted = materialize(latest).join(stored.drop("fetched_at"), "capture_id")
+    compacted = join_few(stored.drop("fetched_at"), materialize(latest), "capture_id")
     return Output(spark, output_dir).publish("latest_pages", compacted).select(latest.columns)
 
 
