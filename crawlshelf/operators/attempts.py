@@ -1,10 +1,13 @@
 """Fetch attempts per URL: the retry ledger and each URL's current state."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlshelf.functions import times
 from crawlshelf.functions.columns import is_true, percentage
-from crawlshelf.operators.pages import classify
+from crawlshelf.operators.pages import classify, is_ok
 from crawlshelf.operators.running import following, ordered, position, previous, running_sum
 from crawlshelf.operators.skew import HotKeys
 from crawlshelf.sources.scratch import materialize
@@ -16,6 +19,23 @@ MAX_RETRIES = 3
 BLOCKING_STATUSES = (403, 429)
 
 
+@dataclass(frozen=True)
+class Waits:
+    """The seconds before a retry. Those after a blocked page vary, so that retries do not come in step."""
+
+    attempt: float = 10
+    shortest_page: float = 5
+    longest_page: float = 15
+
+    def for_page(self, capture_id: Column) -> Column:
+        """Evenly spread over the range in milliseconds, and the same on every run."""
+        if self.longest_page < self.shortest_page:
+            raise ValueError("the longest wait is shorter than the shortest")
+        draw = F.conv(F.substring(F.md5(capture_id.cast("string")), 1, 8), 16, 10).cast("bigint")
+        choices = round(1000 * (self.longest_page - self.shortest_page)) + 1
+        return times.seconds(self.shortest_page + draw % choices / 1000)
+
+
 def succeeded() -> Column:
     return F.col("status").eqNullSafe(200)
 
@@ -55,20 +75,50 @@ def page_retries(pages: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     return history.rows.where(~ok).withColumns(judged).drop("next_ok")
 
 
-def retry_requests(retries: DataFrame) -> DataFrame:
-    """The requests for `page_retries`. They keep their kind, so each page returns to its own parser."""
-    return retries.where(F.col("action") == "retry").select(
-        "capture_id",
+def _as_retry(due_at: Column) -> list[Column | str]:
+    """A retry keeps its kind, so each page returns to its own parser."""
+    no_parent = F.lit(None).cast("string").alias("parent_url")
+    flags = F.lit(0).alias("priority"), F.lit(True).alias("bypass_dedup")
+    return ["url", "kind", *flags, no_parent, due_at.alias("queued_at")]
+
+
+def retry_requests(retries: DataFrame, waits: Waits = Waits()) -> DataFrame:
+    """The requests for `page_retries`, queued when their wait is over."""
+    due_at = F.col("fetched_at") + waits.for_page(F.col("capture_id"))
+    return retries.where(F.col("action") == "retry").select("capture_id", *_as_retry(due_at), "attempt_no")
+
+
+def schedule(log: DataFrame, pages: DataFrame, waits: Waits = Waits(), max_retries: int = MAX_RETRIES) -> DataFrame:
+    """The retries of `ledger` and of `page_retries`: when each is `due_at`, and when its URL was `retried_at`."""
+    columns = ("source_id", "origin", "url", "kind", "failed_at", "failed")
+    attempts = distinct_attempts(log, F.lit("attempt"), "url", "kind", "ts", is_true(retryable()))
+    stored = pages.select("capture_id", F.lit("page"), "url", "kind", "fetched_at", ~is_ok())
+    fetches = materialize(attempts.toDF(*columns).union(stored))
+    is_page, failed = F.col("origin") == "page", F.col("failed")
+    history = ordered(fetches, ["url"], ["failed_at", "origin", "source_id"]).add(
+        bad_pages=running_sum((failed & is_page).cast("int")),
+        bad_attempts=running_sum((failed & ~is_page).cast("int")),
+        retried_at=following(F.col("failed_at")),
+    )
+    retry_no = F.when(is_page, F.col("bad_pages")).otherwise(F.col("bad_attempts"))
+    wait = F.when(is_page, waits.for_page(F.col("source_id"))).otherwise(times.seconds(waits.attempt))
+    return history.rows.where(failed & (retry_no <= max_retries)).select(
+        "origin",
+        "source_id",
         "url",
         "kind",
-        F.lit(0).alias("priority"),
-        F.lit(True).alias("bypass_dedup"),
-        F.lit(None).cast("string").alias("parent_url"),
-        F.col("fetched_at").alias("queued_at"),
-        "attempt_no",
+        retry_no.cast("int").alias("retry_no"),
+        "failed_at",
+        (F.col("failed_at") + wait).alias("due_at"),
+        "retried_at",
     )
 
 
+def pending_requests(scheduled: DataFrame) -> DataFrame:
+    """The requests for the retries of `schedule` that no fetch has followed yet."""
+    return scheduled.where(F.isnull("retried_at")).select("origin", "source_id", *_as_retry(F.col("due_at")))
+
+
 def given_up(retries: DataFrame) -> DataFrame:
     """The URLs of `page_retries` that have used up their retries."""
     return (
@@ -78,16 +128,16 @@ def given_up(retries: DataFrame) -> DataFrame:
     )
 
 
-def payoff(log: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+def payoff(log: DataFrame) -> DataFrame:
     """How often a request's n-th retry succeeds, by the status of the attempt before it.
 
-    Only retries before the request's first success count. All beyond `max_retries` share the next number.
+    Only retries before the request's first success count.
     """
     attempts = materialize(distinct_attempts(log.where(F.isnotnull("request_id")), "request_id", "ts", "status"))
     history = ordered(attempts, ["request_id"], ["ts", "event_id"]).add(
         attempt_no=position(), before=previous(F.struct("status")), served=previous(F.when(succeeded(), True))
     )
-    retry_no = F.least(F.col("attempt_no") - 1, F.lit(max_retries + 1)).cast("int")
+    retry_no = (F.col("attempt_no") - 1).cast("int")
     return (
         history.rows.where(F.isnotnull("before") & F.isnull("served"))
         .groupBy(F.col("before.status").alias("after_status"), retry_no.alias("retry_no"))

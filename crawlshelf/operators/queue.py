@@ -1,5 +1,8 @@
 """The request queue: what is waiting, what is served next, and how long requests wait."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +45,34 @@ def next_batch(requests: DataFrame, size: int) -> DataFrame:
     return top_overall(requests, _serving_order(), size)
 
 
-def pending(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """The queue after a restart, with `queue_pos`: one request for each URL that no attempt has reached."""
+def unserved(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """One request for each URL that no attempt has reached. A bypassing request stands for itself only."""
     marked = requests.join(_attempted_ids(log).withColumn("attempted", F.lit(True)), "request_id", "left")
-    # A bypassing request stands for itself only.
     bypass = F.col("bypass_dedup")
     identity = [F.when(bypass, F.col("request_id")), F.when(~bypass, urls.canonical(F.col("url")))]
-    firsts = first_per_group(marked.drop("parent_url"), identity, QUEUE_ORDER, attempts=F.count("attempted"))
-    unserved = materialize(firsts.where("attempts = 0").select("request_id", "url", "kind", "priority", "queued_at"))
-    return ordered(unserved, [], _serving_order()).add(queue_pos=position()).rows
+    firsts = first_per_group(marked, identity, QUEUE_ORDER, attempts=F.count("attempted"))
+    return firsts.where("attempts = 0").select(requests.columns)
+
+
+def pending(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The queue after a restart: the `unserved` requests with their `queue_pos`."""
+    waiting_once = materialize(unserved(requests.drop("parent_url"), log).drop("bypass_dedup"))
+    return ordered(waiting_once, [], _serving_order()).add(queue_pos=position()).rows
+
+
+def never_requested(links: DataFrame, requests: DataFrame) -> DataFrame:
+    """The admitted links that bypass deduplication or whose `fingerprint` no ordinary request has ever had."""
+    asked = requests.where("not bypass_dedup").select(urls.fingerprint(F.col("url")).alias("fingerprint")).distinct()
+    ordinary = links.where("not bypass_dedup").join(asked, "fingerprint", "left_anti")
+    return links.where("bypass_dedup").unionByName(ordinary)
+
+
+def combined(parts: Sequence[DataFrame], last_id: int) -> DataFrame:
+    """One queue of requests that each have an `origin` and a `source_id`. New ones get ids after `last_id`."""
+    requests = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna({"pos": 0})
+    order = [_urgency(), "queued_at", "origin", "source_id", "pos"]
+    numbered = ordered(materialize(requests), [], order).add(queue_pos=position()).rows
+    return numbered.withColumn("request_id", F.coalesce("request_id", F.col("queue_pos") + last_id))
 
 
 def within_budget(requests: DataFrame, budget: int = HOST_BUDGET) -> DataFrame:

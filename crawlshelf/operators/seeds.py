@@ -20,6 +20,11 @@ def accepted(entries: DataFrame) -> DataFrame:
     return decode(entries).where(F.col("outcome") == "queued").select("entry_id", "url")
 
 
+def start_requests(entries: DataFrame) -> DataFrame:
+    """The accepted entries as requests for index pages, which are fetched however often they were seen."""
+    return accepted(entries).withColumns({"kind": F.lit("index"), "priority": F.lit(0), "bypass_dedup": F.lit(True)})
+
+
 def rejected(entries: DataFrame) -> DataFrame:
     return decode(entries).where(F.col("outcome") != "queued")
 

@@ -23,9 +23,24 @@ def blocked_page_retries(
     return retries.drop("fetched_at")
 
 
-def retry_payoff(spark: SparkSession, input_dir: str, max_retries: int = attempts.MAX_RETRIES) -> DataFrame:
+def retry_schedule(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    attempt_wait: float = attempts.Waits.attempt,
+    shortest_page_wait: float = attempts.Waits.shortest_page,
+    longest_page_wait: float = attempts.Waits.longest_page,
+) -> DataFrame:
+    """Give each retry the time at which it is due. Those not yet followed by a fetch become `pending_retries`."""
+    source, waits = Source(spark, input_dir), attempts.Waits(attempt_wait, shortest_page_wait, longest_page_wait)
+    scheduled = materialize(attempts.schedule(source.read("fetch_log"), source.read("crawl_pages"), waits))
+    Output(spark, output_dir).publish("pending_retries", attempts.pending_requests(scheduled))
+    return scheduled
+
+
+def retry_payoff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how often each retry succeeds after each status, to choose what to retry and how often."""
-    return attempts.payoff(Source(spark, input_dir).read("fetch_log"), max_retries)
+    return attempts.payoff(Source(spark, input_dir).read("fetch_log"))
 
 
 def url_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Jobs that order, ration and measure the request queue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crawlshelf.operators import queue
+from crawlshelf.functions import urls
+from crawlshelf.operators import attempts, frontier, links, queue, seeds
 from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.hosts import DELAY_SECONDS
 from crawlshelf.sources.folders import Output, Source
+from crawlshelf.sources.scratch import materialize
 
 
 def _requests_and_log(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,6 +24,47 @@ def crawl_resume(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return pending.drop("queued_at")
 
 
+def shared_queue_load(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: str = "2025-03-15 00:00:00",
+    retry_wait: float = attempts.Waits.attempt,
+) -> DataFrame:
+    """Put start URLs, new links and due retries beside the pending requests, and publish all as `queued_requests`.
+
+    Start URLs are queued at `run_time`. The new links join `seen_fingerprints` only after the queue is written, so a
+    stop never leaves a URL seen but not queued.
+    """
+    source, output = Source(spark, input_dir), Output(spark, output_dir)
+    requests, log, pages = map(source.read, ("queued_requests", "fetch_log", "crawl_pages"))
+    allowed = AllowList(source.read("allowed_domains"))
+
+    def coming_from(origin: str, rows: DataFrame, source_id: str) -> DataFrame:
+        own = [name for name in (*requests.columns, "pos") if name in rows.columns]
+        return rows.select(*own, F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"))
+
+    found = materialize(links.requests_from(links.find_links(pages)))
+    admitted = frontier.admit(frontier.with_fingerprints(allowed.onsite(found)), source.read("seen_fingerprints"))
+    linked = queue.never_requested(admitted, requests).withColumn("queued_at", F.col("fetched_at"))
+    starts = allowed.onsite(seeds.start_requests(source.read("start_urls")))
+    retries = attempts.pending_requests(attempts.schedule(log, pages, attempts.Waits(*[retry_wait] * 3)))
+    parts = [
+        coming_from("stored", queue.unserved(allowed.onsite(requests), log), "request_id"),
+        coming_from("start", starts.withColumn("queued_at", F.lit(run_time).cast("timestamp_ntz")), "entry_id"),
+        coming_from("link", linked, "capture_id"),
+        allowed.onsite(retries),
+    ]
+    (last_id,) = requests.select("request_id").union(log.select("request_id")).agg(F.max("request_id")).first()
+    shared = output.publish("queued_requests", queue.combined(parts, last_id or 0))
+
+    marked = frontier.with_fingerprints(shared.where("origin = 'link' and not bypass_dedup")).select("fingerprint")
+    seen = output.current("seen_fingerprints", source)
+    output.extend("seen_fingerprints", source, marked.join(seen, "fingerprint", "left_anti"))
+    shown = ["kind", "priority", "bypass_dedup", "queued_at", "queue_pos"]
+    return shared.select("origin", "source_id", "pos", urls.canonical(F.col("url")).alias("canonical_url"), *shown)
+
+
 def next_request_batch(spark: SparkSession, input_dir: str, size: int = 100) -> DataFrame:
     """Pick the waiting requests to serve next, detail pages first."""
     batch = queue.next_batch(queue.waiting(*_requests_and_log(spark, input_dir)), size)

@@ -10,7 +10,7 @@ WITH history AS (
 )
 SELECT
     after_status,
-    least(earlier_attempts, 4)::INT AS retry_no,
+    earlier_attempts::INT AS retry_no,
     count(*) AS retries,
     count(*) FILTER (status = 200) AS successes,
     ((2000 * successes + retries) // (2 * retries)) / 10 AS success_pct
