@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlshelf.operators import history, keys, records
+from crawlshelf.operators import audit, history, keys, records
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize
@@ -58,6 +58,14 @@ def record_field_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return records.field_coverage(Source(spark, input_dir).read("book_records"))
 
 
+def book_loss_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace every book from the queue to the catalogue, to find where it was lost. Publishes `books_per_stage`."""
+    tables = ("queued_requests", "fetch_log", "crawl_pages", "book_records", "book_catalogue")
+    traced = materialize(audit.stages(*map(Source(spark, input_dir).read, tables)))
+    Output(spark, output_dir).publish("books_per_stage", traced.groupBy("stage").agg(F.count("*").alias("books")))
+    return traced
+
+
 def rating_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each book's score and voters moved between its first and last crawl."""
     return history.rating_trends(Source(spark, input_dir).read("book_records"))
