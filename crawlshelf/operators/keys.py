@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import books, urls
@@ -48,25 +48,33 @@ def _with_new_ids(catalogue: DataFrame) -> DataFrame:
     return catalogue.withColumn("new_id", F.when(matches_whole(F.col("book_id"), f"{_MADE_KEY}[0-9]+"), new_id))
 
 
-def clock_key_moves(catalogue: DataFrame) -> DataFrame:
-    """Each clock-made key with its replacement. Of the rows that then share a key, the newest is `kept`."""
-    moves = _with_new_ids(catalogue).where(F.isnotnull("new_id"))
-    moves = moves.select(F.col("book_id").alias("old_id"), "new_id", "url", "crawl_time")
-    newest = moves.groupBy("new_id").agg(F.max_by("old_id", F.struct("crawl_time", "old_id")).alias("old_id"))
-    return moves.join(newest.select("old_id", F.lit(True).alias("kept")), "old_id", "left").fillna({"kept": False})
+def _has_made_key() -> Column:
+    return F.col("book_id").rlike(rf"\A{_MADE_KEY}")
 
 
-def repair_clock_keys(catalogue: DataFrame) -> DataFrame:
-    """The catalogue after `clock_key_moves`. A row that has the new key already competes on its crawl time."""
-    made_up = F.col("book_id").rlike(rf"\A{_MADE_KEY}")
-    values = catalogue.drop("book_id").columns
-    repaired = (
-        _with_new_ids(catalogue.where(made_up))
+def _winners(catalogue: DataFrame) -> DataFrame:
+    """The `winner` of each repaired `key`: the newest row that claims or holds it, and on a tie the holder."""
+    claim = F.struct("crawl_time", F.isnull("new_id"), "book_id")
+    return (
+        _with_new_ids(catalogue.where(_has_made_key()))
         .groupBy(F.coalesce("new_id", "book_id").alias("key"))
-        .agg(F.max_by(F.struct(*values), F.struct("crawl_time", "book_id")).alias("newest"))
-        .select(F.col("key").alias("book_id"), "newest.*")
+        .agg(F.max_by(F.struct(*catalogue.columns), claim).alias("winner"))
     )
-    return catalogue.where(~made_up).unionByName(repaired)
+
+
+def clock_key_moves(catalogue: DataFrame) -> DataFrame:
+    """Each clock-made key with its replacement, and whether its row is `kept` there."""
+    identities = catalogue.select("book_id", "url", "crawl_time")
+    moves = _with_new_ids(identities).where(F.isnotnull("new_id"))
+    kept = _winners(identities).select("winner.book_id", F.lit(True).alias("kept"))
+    moves = moves.join(kept, "book_id", "left").fillna({"kept": False})
+    return moves.select(F.col("book_id").alias("old_id"), "new_id", "url", "crawl_time", "kept")
+
+
+def repair_clock_keys(catalogue: DataFrame) -> DataFrame:
+    """The catalogue after `clock_key_moves`."""
+    repaired = _winners(catalogue).select("key", "winner.*").withColumn("book_id", F.col("key")).drop("key")
+    return catalogue.where(~_has_made_key()).unionByName(repaired)
 
 
 def in_key_order(catalogue: DataFrame) -> DataFrame:
