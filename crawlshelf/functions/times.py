@@ -29,6 +29,15 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def to_microseconds(time: Column) -> Column:
+    """The time as a plain number, for Python code that must not apply a zone to it."""
+    return (seconds_between(F.expr(_ORIGIN), time) * 1_000_000).cast("bigint")
+
+
+def from_microseconds(number: Column) -> Column:
+    return F.expr(_ORIGIN) + F.expr("INTERVAL '0.000001' SECOND") * number
+
+
 def period_number(time: Column, length: int) -> Column:
     """Numbers consecutive periods of `length` seconds."""
     return whole_division((time - F.expr(_ORIGIN)).cast("bigint"), length)

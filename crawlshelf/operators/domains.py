@@ -2,12 +2,13 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
 from crawlshelf.functions.text import first_match
 from crawlshelf.operators.skew import salted_join
+from crawlshelf.sources.scratch import materialize
 
 MAX_INLINE_DOMAINS = 200
 
@@ -34,19 +35,31 @@ class AllowList:
         return matched.withColumn("onsite", F.isnotnull("matched_domain"))
 
     def onsite(self, requests: DataFrame) -> DataFrame:
-        return self.match(requests).where("onsite").select(requests.columns)
+        """The requests for allowed hosts. Works on streams too."""
+        if self._inline is not None or not requests.isStreaming:
+            return self.match(requests).where("onsite").select(requests.columns)
+        # A stream has no table of distinct hosts. Without the entries inside others, a host has one entry at most.
+        above = self._domains.select("domain", F.explode(_suffixes(F.col("domain"))).alias("above"))
+        inner = above.where("domain != above").join(self._domains.toDF("above"), "above", "left_semi")
+        outermost = materialize(self._domains.subtract(inner.select("domain")).toDF("_suffix"))
+        tried = requests.withColumn("_suffix", F.explode(_suffixes(urls.host(F.col("url")))))
+        return tried.join(outermost, "_suffix").select(requests.columns)
 
     def offsite(self, requests: DataFrame) -> DataFrame:
         return self.match(requests).where("not onsite").select(requests.columns)
 
     def _longest_entries(self, hosted: DataFrame) -> DataFrame:
-        labels = F.split("host", r"\.")
-        suffixes = F.transform(labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), "."))
         return (
             hosted.select("host")
             .distinct()
-            .withColumn("domain", F.explode(suffixes))
+            .withColumn("domain", F.explode(_suffixes(F.col("host"))))
             .join(self._domains, "domain", "left_semi")
             .groupBy("host")
             .agg(F.max_by("domain", F.length("domain")).alias("matched_domain"))
         )
+
+
+def _suffixes(host: Column) -> Column:
+    """The host and all domains above it."""
+    labels = F.split(host, r"\.")
+    return F.transform(labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), "."))

@@ -44,15 +44,6 @@ def drop_seen(requests: DataFrame, seen: DataFrame) -> DataFrame:
     return marked.fillna({"was_seen": False}).where("bypass_dedup or not was_seen")
 
 
-def not_among(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    """The candidates, distinct by `fingerprint`, that a much larger set lacks.
-
-    The set is first narrowed to the candidates, so while they are few it is scanned but not shuffled.
-    """
-    known = seen.select("fingerprint").join(candidates.select("fingerprint"), "fingerprint", "left_semi")
-    return candidates.join(known, "fingerprint", "left_anti").select(candidates.columns)
-
-
 def admit(links: DataFrame, seen: DataFrame) -> DataFrame:
     """The discovered links that enter the frontier. Deduplicating first leaves the join without hot keys."""
     firsts = first_per_group(links.where("not bypass_dedup"), ["fingerprint"], DISCOVERY_ORDER)

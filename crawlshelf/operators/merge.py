@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from crawlshelf.operators.records import has_key, record_time, sets, with_field_flags
 from crawlshelf.schemas import BOOK, VALUE_FIELDS
 
-_VERSION = "struct<time: string, rank: int, sequence: bigint>"
-# A catalogue that remembers which change set each field, so that late changes can be told from new ones.
-VERSIONED_BOOK = f"{BOOK}, versions struct<{', '.join(f'{name}: {_VERSION}' for name in VALUE_FIELDS)}>"
+_VERSIONS = f"struct<{', '.join(f'{name}: string' for name in VALUE_FIELDS)}>"
+# A published catalogue remembers which change set each field, so that late changes can be told from new ones.
+VERSIONED_BOOK = f"{BOOK}, versions {_VERSIONS}"
 
 
 def _as_changes(records: DataFrame, rank: Column, sequence: str) -> DataFrame:
@@ -34,47 +34,69 @@ def change_sets(field: str) -> Column:
     return F.lit(True) if field == "crawl_time" else sets(field)
 
 
-def _net_changes(changes: DataFrame) -> DataFrame:
-    """One row per book: for each field `new_<field>`, the last (version, value) set, or null if none was."""
-    latest = [F.max(F.when(change_sets(name), F.expr(f"struct(version, {name} AS value)"))) for name in VALUE_FIELDS]
-    return changes.groupBy("book_id").agg(*latest).toDF("book_id", *(f"new_{name}" for name in VALUE_FIELDS))
+def _stamp() -> Column:
+    """The version as one short text that sorts in the same way."""
+    time = F.replace("version.time", F.lit("\0"), F.lit("\0\1"))
+    sequence = F.lpad(F.hex(F.col("version.sequence").bitwiseXOR(-(1 << 63))), 16, "0")
+    return F.concat(time, F.lit("\0\0"), F.col("version.rank").cast("string"), sequence)
 
 
-def _merged(catalogue: DataFrame, changes: DataFrame, values: dict[str, str], *extras: str) -> DataFrame:
-    """Every book with `values`, SQL over its stored fields and its net changes, and with its `effect`."""
-    differs = " OR ".join(f"({value}) IS DISTINCT FROM {name}" for name, value in values.items())
+def _paired(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each book's `old` row and `new` settings, the last (stamp, value) of each field that was set.
+
+    The two meet in key ranges, so the one shuffle of the stored rows also gives the order in which they are written.
+    """
+    versions = "versions" if "versions" in catalogue.columns else F.lit(None).cast(_VERSIONS).alias("versions")
+    latest = [F.max(F.when(change_sets(name), F.expr(f"struct(stamp, {name} AS value)"))) for name in VALUE_FIELDS]
+    settings = F.struct(*(setting.alias(name) for name, setting in zip(VALUE_FIELDS, latest)))
+    net = changes.withColumn("stamp", _stamp()).groupBy("book_id").agg(settings.alias("new"))
+    return (
+        catalogue.select("book_id", F.struct(*VALUE_FIELDS, versions).alias("old"))
+        .unionByName(net, allowMissingColumns=True)
+        .repartitionByRange("book_id")
+        .groupBy("book_id")
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
+    )
+
+
+def _merged(paired: DataFrame, takes: str, *extras: str) -> DataFrame:
+    """Apply the new settings for which `takes`, SQL about a `{field}`, holds."""
+
+    def chosen(field: str, new: str, old: str) -> str:
+        return f"IF({takes.format(field=field)}, new.{field}.{new}, {old}.{field}) AS {field}"
+
+    versions = ", ".join(chosen(name, "stamp", "old.versions") for name in VALUE_FIELDS)
+    values = [chosen(name, "value", "old") for name in VALUE_FIELDS]
+    changed = ", ".join(f"IF({name} <=> old.{name}, NULL, '{name}')" for name in sorted(VALUE_FIELDS))
+    effect = F.when(F.isnull("old"), "inserted").when(F.col("changed_fields") != "", "modified").otherwise("unchanged")
     return (
-        catalogue.withColumn("stored", F.lit(True))
-        .join(_net_changes(changes), "book_id", "full")
-        .selectExpr(
-            "book_id",
-            *(f"{value} AS {name}" for name, value in values.items()),
-            *extras,
-            f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {differs} THEN 'modified' ELSE 'unchanged' END AS effect",
-        )
+        paired.selectExpr("book_id", *values, f"struct({versions}) AS versions", *extras, "old")
+        .withColumn("changed_fields", F.expr(f"concat_ws(',', {changed})"))
+        .withColumn("effect", effect)
+        .drop("old")
+        .sortWithinPartitions("book_id")
     )
 
 
 def upsert(catalogue: DataFrame, changes: DataFrame, clear_errors: bool = False) -> DataFrame:
-    """The catalogue after the changes, with each book's `effect`: 'inserted', 'modified' or 'unchanged'.
+    """The catalogue after the changes, in key order, with `versions`, `changed_fields` and each book's `effect`.
 
-    Stored values count as older than all changes. With `clear_errors`, a book whose last change is a success
-    loses its `error_info` and is marked `cleared`.
+    That is 'inserted', 'modified' or 'unchanged'. Stored values count as older than all changes. With
+    `clear_errors`, a book whose last change is a success loses its `error_info` and is marked `cleared`.
     """
-    values = {name: f"IF(new_{name} IS NULL, {name}, new_{name}.value)" for name in VALUE_FIELDS}
+    paired, takes = _paired(catalogue, changes), "new.{field} IS NOT NULL"
     if not clear_errors:
-        return _merged(catalogue, changes, values)
-    error, succeeded = values["error_info"], "new_crawl_time.version IS DISTINCT FROM new_error_info.version"
-    values["error_info"] = f"IF({succeeded}, NULL, {error})"
-    return _merged(catalogue, changes, values, f"{succeeded} AND {error} IS NOT NULL AS cleared")
+        return _merged(paired, takes)
+    succeeded = ~F.equal_null("new.crawl_time.stamp", "new.error_info.stamp")
+    error = F.expr("IF(new.error_info IS NULL, old.error_info, new.error_info.value)")
+    erased = F.col("new").withField("error_info", F.expr("struct(new.crawl_time.stamp, string(NULL) AS value)"))
+    paired = paired.withColumn("cleared", succeeded & F.isnotnull(error))
+    return _merged(paired.withColumn("new", F.when(succeeded, erased).otherwise(F.col("new"))), takes, "cleared")
 
 
 def upsert_versioned(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
-    """`upsert` into a VERSIONED_BOOK table, where a change leaves alone the fields that a newer one has set."""
-    newest = {name: f"greatest(new_{name}.version, versions.{name})" for name in VALUE_FIELDS}
-    values = {name: f"IF(new_{name}.version = {newest[name]}, new_{name}.value, {name})" for name in VALUE_FIELDS}
-    versions = ", ".join(f"{version} AS {name}" for name, version in newest.items())
-    return _merged(catalogue, changes, values, f"struct({versions}) AS versions")
+    """Like `upsert`, but a change leaves alone the fields that a newer one has set before."""
+    return _merged(_paired(catalogue, changes), "new.{field}.stamp >= coalesce(old.versions.{field}, '')")
 
 
 def effect_counts() -> list[Column]:

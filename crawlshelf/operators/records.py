@@ -15,7 +15,6 @@ from crawlshelf.functions.books import FETCH_FAILED, PARSE_FAILED, PLACEHOLDERS
 from crawlshelf.functions.columns import looked_up
 from crawlshelf.functions.times import clock_text
 from crawlshelf.operators import details
-from crawlshelf.operators.attempts import distinct_attempts
 from crawlshelf.operators.pages import classify
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.local import local_table
@@ -57,7 +56,7 @@ def parse_pages(pages: DataFrame, groups: Sequence[details.FieldGroup] = details
     """
     is_detail, is_ok = F.col("kind") == "detail", F.col("verdict") == "ok"
     reason = F.when(~is_ok, F.col("verdict")).when(is_detail & ~F.col("html").contains("<"), NO_MARKUP)
-    judged = classify(pages).select("capture_id", "url", "kind", "fetched_at", reason.alias("reason"), "html")
+    judged = classify(pages).select("capture_id", "url", "kind", "fetched_at", "node", reason.alias("reason"), "html")
     return details.extract(judged.withColumn("html", F.when(is_detail & F.isnull("reason"), F.col("html"))), groups)
 
 
@@ -73,13 +72,16 @@ def _as_records(
     return rows.selectExpr(
         f"'{origin}' AS origin",
         f"{source_id} AS source_id",
+        "node",
+        "received_at",
         *values,
         f"array_compact(array({', '.join(present)})) AS present",
     )
 
 
 def _identity(key_prefix: str, time: str) -> dict[str, Column]:
-    return {"book_id": urls.record_key(F.col("url"), key_prefix), "crawl_time": clock_text(F.col(time))}
+    key = urls.record_key(F.col("url"), key_prefix)
+    return {"book_id": key, "crawl_time": clock_text(F.col(time)), "received_at": F.col(time)}
 
 
 def from_pages(parsed: DataFrame) -> DataFrame:
@@ -96,11 +98,12 @@ def from_unparsable_pages(parsed: DataFrame) -> DataFrame:
 
 
 def from_failures(log: DataFrame) -> DataFrame:
-    """A 'fetch_error' record for each attempt that ended in an error."""
+    """A 'fetch_error' record for each attempt that ended in an error. A stream's copies of a row all stay."""
     kind = F.col("error_kind")
     by_status = F.when(kind == "http", F.concat_ws(" ", F.lit("HTTP"), "status"))
     reason = F.coalesce(by_status, looked_up(kind, ERROR_TEXTS), "message", F.lit(""))
-    failures = distinct_attempts(log.where(kind.isNotNull()), "url", "ts", reason.alias("error_info"))
+    failures = log.where(kind.isNotNull()).select("event_id", "url", "ts", "node", reason.alias("error_info"))
+    failures = failures if log.isStreaming else failures.distinct()
     values = _identity("failed", "ts") | {"title": F.lit(FETCH_FAILED)}
     return _as_records(failures.withColumns(values), "fetch_error", "event_id", ERROR_FIELDS)
 

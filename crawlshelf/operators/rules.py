@@ -1,12 +1,14 @@
 """Extraction driven by a table of user-written, tiered regular expressions, and reports on how they fare."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import regex
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls

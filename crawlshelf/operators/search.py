@@ -1,5 +1,7 @@
 """Title search that ignores case, for one keyword or for a table of saved ones."""
 
+from __future__ import annotations
+
 import re
 from functools import partial, reduce
 
@@ -37,7 +39,8 @@ def _search(patterns: dict[int, regex.Pattern], seconds: float, title: str | Non
 
 def _outcomes(patterns: dict[int, regex.Pattern], seconds: float) -> Column:
     """The terms that match a book's title, and those whose match was `abandoned`."""
-    return per_text(partial(_search, patterns, seconds), F.col("title"), "array<struct<term_id long, abandoned boolean>>")
+    search = partial(_search, patterns, seconds)
+    return per_text(search, F.col("title"), "array<struct<term_id long, abandoned boolean>>")
 
 
 def by_title(catalogue: DataFrame, keyword: str | None, literal: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import books
-from crawlshelf.operators.skew import HotKeys, top_per_group
+from crawlshelf.operators.skew import HotKeys, salted_join, top_per_group
 from crawlshelf.sources.scratch import materialize
 
 # A longer tag list is paired up in several pieces, which different tasks take on.
@@ -35,7 +35,7 @@ def overlaps(catalogue: DataFrame, min_books: int = 2) -> DataFrame:
     Pairs are formed within one book's tag list, never among the books of a tag, so hot tags cost nothing extra.
     """
     sizes = materialize(_sizes(catalogue).where(F.col("tag_books") >= min_books))
-    pairs = materialize(_count_pairs(_tag_lists(catalogue, sizes)).where(F.col("books_both") >= min_books))
+    pairs = materialize(count_pairs(_tag_lists(catalogue, sizes)).where(F.col("books_both") >= min_books))
     sized = pairs
     for side in "ab":
         sized = HotKeys(pairs, [f"tag_{side}"]).join(sized, sizes.toDF(f"tag_{side}", f"books_{side}"))
@@ -46,24 +46,23 @@ def overlaps(catalogue: DataFrame, min_books: int = 2) -> DataFrame:
 def _tag_lists(catalogue: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each book's sorted `tags`. Long lists lose the tags that are too rare to be part of any reported pair."""
     lists = catalogue.select("book_id", books.distinct_tags(F.col("js_tags")).alias("tags"))
-    pruned = (
-        lists.where(F.size("tags") > TAGS_PER_PIECE)
-        .select("book_id", F.explode("tags").alias("tag"))
-        .join(frequent, "tag", "left_semi")
-        .groupBy("book_id")
-        .agg(F.collect_list("tag").alias("tags"))
-    )
+    listed = lists.where(F.size("tags") > TAGS_PER_PIECE).select("book_id", F.explode("tags").alias("tag"))
+    kept = salted_join(listed, frequent, ["tag"], "left_semi")
+    pruned = kept.groupBy("book_id").agg(F.collect_list("tag").alias("tags"))
     short = lists.where(F.size("tags").between(2, TAGS_PER_PIECE))
     return short.unionByName(pruned).select(F.sort_array("tags").alias("tags"))
 
 
-def _count_pairs(lists: DataFrame) -> DataFrame:
+def count_pairs(lists: DataFrame) -> DataFrame:
     """A piece is the tail of a list, whose leading tags pair with all after them. Equal pieces are expanded once."""
     length = F.size("tags")
     starts = lists.withColumn("start", F.explode(F.sequence(F.lit(1), length, F.lit(TAGS_PER_PIECE))))
     pieces = starts.groupBy(F.slice("tags", F.col("start"), length).alias("tags")).count()
+    # Pieces are small until they are expanded, so Spark must not be left to merge them into a few tasks.
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pieces.select("*", F.posexplode(F.slice("tags", 1, TAGS_PER_PIECE)).alias("index", "tag_a"))
+        pieces.repartition(tasks, F.xxhash64("tags"))
+        .select("*", F.posexplode(F.slice("tags", 1, TAGS_PER_PIECE)).alias("index", "tag_a"))
         .withColumn("tag_b", F.explode(F.slice("tags", F.col("index") + 2, length)))
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("count").alias("books_both"))

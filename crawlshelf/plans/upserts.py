@@ -5,14 +5,13 @@ They start from the catalogue last published in `output_dir`, or else from the o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlshelf.operators import catalogue, history, keys, merge, records
-from crawlshelf.sources.catalogue import apply_changes, publish_catalogue
+from crawlshelf.operators import catalogue, feed, history, keys, merge, records
+from crawlshelf.sources.catalogue import apply_changes, current_catalogue, publish_catalogue
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize
 
 
-def _upsert_records(source: Source, output: Output, clear_errors: bool) -> DataFrame:
-    delivered = source.read("book_records")
+def _upsert_records(source: Source, output: Output, delivered: DataFrame, clear_errors: bool = False) -> DataFrame:
     output.table("keyless_records").append(delivered.where(~records.has_key()).distinct())
     return apply_changes(source, output, merge.changes_from_records(delivered), clear_errors)
 
@@ -20,13 +19,14 @@ def _upsert_records(source: Source, output: Output, clear_errors: bool) -> DataF
 def catalogue_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge incoming records into `book_catalogue`, field by field. Those without a key go to `keyless_records`."""
     source, output = Source(spark, input_dir), Output(spark, output_dir)
-    _upsert_records(source, output, clear_errors=False)
+    _upsert_records(source, output, source.read("book_records"))
     return catalogue.flattened(output.current("book_catalogue", source))
 
 
 def catalogue_upsert_clear_errors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Like catalogue_upsert, but a later success clears the book's stored error."""
-    merged = _upsert_records(Source(spark, input_dir), Output(spark, output_dir), clear_errors=True)
+    source = Source(spark, input_dir)
+    merged = _upsert_records(source, Output(spark, output_dir), source.read("book_records"), clear_errors=True)
     return merged.select("book_id", "title", "rating_score", "crawl_time", "error_info", "cleared")
 
 
@@ -42,11 +42,23 @@ def harvest_to_catalogue(spark: SparkSession, input_dir: str, output_dir: str |
     return catalogue.flattened(output.current("book_catalogue", source))
 
 
+def record_feed_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add harvested records to the feed `book_records`, merge that into the catalogue, and report on each book.
+
+    The feed only grows, and no record joins it twice, so a stream can follow it.
+    """
+    source, output = Source(spark, input_dir), Output(spark, output_dir)
+    parsed = materialize(records.parse_pages(source.read("crawl_pages").where("kind = 'detail'")))
+    harvested, table = records.harvest(parsed, source.read("fetch_log")), output.table("book_records", feed.FEED)
+    table.append(feed.additions(table.read(), source.read("book_records", schema=feed.FEED), harvested))
+    return feed.outcomes(table.read(), _upsert_records(source, output, table.read()))
+
+
 def clock_key_repair(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace keys made from the clock by keys made from the URL, so that each URL has one row. Lists the moves."""
     output = Output(spark, output_dir)
-    books = output.current("book_catalogue", Source(spark, input_dir))
-    publish_catalogue(output, materialize(keys.repair_clock_keys(books)))
+    books = current_catalogue(Source(spark, input_dir), output)
+    publish_catalogue(output, keys.repair_clock_keys(books))
     return keys.clock_key_moves(books)
 
 

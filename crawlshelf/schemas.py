@@ -69,5 +69,6 @@ KEYS = {
     "url_ledger": ("url",),
     "host_hours": ("host", "hour_start"),
     "worker_runs": ("node", "started_at"),
-    "watched_requests": ("request_id",),
+    "url_queue": ("fingerprint",),
+    "crawl_state": ("fingerprint",),
 }

@@ -1,22 +1,49 @@
 """Publishing the catalogue, which always has unique keys and lies in key order."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlshelf.operators import keys, merge
-from crawlshelf.schemas import BOOK_FIELDS
+from crawlshelf.operators.sieve import Sieve
 from crawlshelf.sources.folders import Output, Source
-from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.table import Table
+
+MAX_LISTED_KEYS = 500
+# Parquet is asked for each key of a list up to this length, and only for the range of a longer one.
+KEYS_PER_LIST = 10
+
+
+def current_catalogue(source: Source, output: Output) -> DataFrame:
+    """The catalogue to start from, with the versions of its fields if it has any."""
+    return output.current("book_catalogue", source, merge.VERSIONED_BOOK)
 
 
 def publish_catalogue(output: Output, books: DataFrame) -> DataFrame:
-    """Check, write and read back. `books` is read more than once, so it should be a stored table."""
+    """Check, write and read back. `books` is read more than once, so it should be cheap to compute."""
     keys.require_unique(books)
-    return output.publish("book_catalogue", keys.in_key_order(books.select(*BOOK_FIELDS)))
+    return output.publish("book_catalogue", keys.in_key_order(books))
 
 
 def apply_changes(source: Source, output: Output, changes: DataFrame, clear_errors: bool = False) -> DataFrame:
     """Publish the current catalogue with `changes` merged in, and `merge_counts`. Returns the merged rows."""
-    merged = materialize(merge.upsert(output.current("book_catalogue", source), changes, clear_errors))
-    publish_catalogue(output, merged)
+    books = current_catalogue(source, output)
+    keys.require_unique(books)
+    merged = output.publish("book_catalogue", merge.upsert(books, changes, clear_errors))
     output.publish("merge_counts", merged.select(merge.effect_counts()))
     return merged
+
+
+def books_among(catalogue: Table, book_ids: DataFrame) -> DataFrame:
+    """The stored books with these distinct ids. The rest of the catalogue is never shuffled.
+
+    A few ids go into the scan, which then skips the row groups and pages of other key ranges.
+    """
+    listed = [row.book_id for row in book_ids.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return catalogue.read(Sieve(book_ids).candidates).join(book_ids, "book_id", "left_semi")
+    lists = (F.col("book_id").isin(listed[at : at + KEYS_PER_LIST]) for at in range(0, len(listed), KEYS_PER_LIST))
+    is_listed = reduce(or_, lists, F.lit(False))
+    return catalogue.read(lambda rows: rows.where(is_listed))

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crawlshelf.schemas import KEYS, SCHEMAS
 from crawlshelf.sources import files
@@ -77,21 +78,21 @@ class Output:
         self.spark, self.path = spark, str(path or unused_path(spark, "output"))
         log.info("publishing to %s", self.path)
 
-    def table(self, name: str, schema: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schema, KEYS.get(name, ()))
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema or SCHEMAS.get(name), KEYS.get(name, ()))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back."""
-        return self.table(name).replace(rows, partition_by=partition_by)
+        return self.table(name, rows.schema).replace(rows, partition_by=partition_by)
 
-    def current(self, name: str, source: Source) -> DataFrame:
+    def current(self, name: str, source: Source, schema: str | None = None) -> DataFrame:
         """A table that runs carry forward: as last published here, or else as `source` holds it."""
-        table = self.table(name, SCHEMAS[name])
-        return table.read() if table.exists() else source.read(name)
+        table = self.table(name, schema)
+        return table.read() if table.exists() else source.read(name, schema=schema)
 
     def extend(self, name: str, source: Source, rows: DataFrame) -> None:
         """Add rows to the `current` table. Only the first run copies what `source` holds."""
-        table = self.table(name, SCHEMAS[name])
+        table = self.table(name)
         table.append(rows if table.exists() else source.read(name).unionByName(rows))
 
     def store_model(self, name: str, model: PipelineModel) -> str:

@@ -6,7 +6,7 @@ was, on object stores too. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from crawlshelf.sources import files
 
+# After every so many deltas, a table is rewritten if they have grown to this share of its bulk. So the rewriting
+# costs a fixed multiple of what was appended, however large the table is.
 DELTAS_PER_COMPACTION = 16
+COMPACTION_SHARE = 0.5
 
 
 class Version(NamedTuple):
@@ -50,33 +53,35 @@ class Table:
         """The folders that no longer contribute rows, for a retention policy to act on."""
         return [version.path for version in self.versions[: -len(self._live())]]
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the deltas are reconciled; the bulk keeps its filter and column pushdown."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Only the deltas are reconciled; the bulk keeps its filter and column pushdown.
+
+        `narrow` may leave out keys before anything is reconciled.
+        """
         live = self._live()
         if not self.key or len(live) < 2:
-            return self._scan(live).drop("version")
-        bulk, deltas = self._scan(live[:1]), self._scan(live[1:])
+            return narrow(self._scan(live).drop("version"))
+        bulk, deltas = narrow(self._scan(live[:1])), narrow(self._scan(live[1:]))
         untouched = bulk.join(deltas, self.key, "left_anti").select(bulk.columns)
         return untouched.union(self._newest_per_key(deltas).select(bulk.columns))
 
-    def read_last_write(self) -> DataFrame:
-        return self._scan(self.versions[-1:])
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, a table of key columns. Only those rows are reconciled."""
-        rows = self._scan(self._live())
-        return self._newest_per_key(rows.join(keys, keys.columns, "left_semi").select(rows.columns))
-
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table and return them as read back. A label is written only once."""
         return self._write(rows, "full", label, partition_by)
 
     def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` and return them as read back. A label is written only once, so replays are harmless."""
-        if self.key and len(self._live()) > DELTAS_PER_COMPACTION:
+        if self.key and self._deltas_outweigh_bulk():
             self.replace(self.read().repartitionByRange(*self.key).sortWithinPartitions(self.key))
         return self._write(rows, "delta", label, partition_by)
 
+    def _deltas_outweigh_bulk(self) -> bool:
+        live = self._live()
+        if len(live) < 2 or (len(live) - 1) % DELTAS_PER_COMPACTION:
+            return False
+        bulk, *deltas = (files.size_in_bytes(self.spark, version.path) for version in live)
+        return sum(deltas) >= COMPACTION_SHARE * bulk
+
     def _write(self, rows: DataFrame, extent: str, label: str, partition_by: Sequence[str]) -> DataFrame:
         self.schema = self.schema or rows.schema
         written = [version for version in self.versions if label and version.label == label]

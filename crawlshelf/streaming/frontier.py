@@ -1,6 +1,12 @@
-"""The frontier and the seen set, kept across batches and restarts."""
+"""The frontier and the seen set, kept across batches and restarts.
 
-from pyspark.sql import DataFrame, SparkSession
+What is known of each URL is an aggregate in Spark's state store. The seen set enters that state once, with the
+first batch, so no later batch has to read it.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlshelf.functions import urls
@@ -9,23 +15,39 @@ from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.queue import HOST_BUDGET
 from crawlshelf.operators.skew import top_per_group
 from crawlshelf.schemas import SCHEMAS
-from crawlshelf.sources.scratch import materialize
-from crawlshelf.streaming.runner import Pace, StreamJob, first_arrivals
+from crawlshelf.streaming.runner import Pace, StreamJob, first_within_watermark
+from crawlshelf.streaming.serving import HostQueues
 
 FRONTIER = (
     "fingerprint string, canonical_url string, priority int, bypass_dedup boolean, "
     "first_found timestamp_ntz, links bigint"
 )
+QUEUED_URL = (
+    "fingerprint string, canonical_url string, host string, priority int, last_found timestamp_ntz, "
+    "last_fetched timestamp_ntz, waiting boolean"
+)
 PASSED_REQUEST = f"{SCHEMAS['queued_requests']}, canonical_url string, fingerprint string"
 
 
-def _per_url(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("fingerprint", "canonical_url").agg(
-        F.max("priority").alias("priority"),
-        F.bool_or("bypass_dedup").alias("bypass_dedup"),
-        F.min("first_found").alias("first_found"),
-        F.sum("links").alias("links"),
-    )
+def sightings(job: StreamJob, pages: DataFrame) -> DataFrame:
+    """The on-site links of arriving pages, and once each fingerprint of the seen set, marked `seen`."""
+    allowed = AllowList(job.source.read("allowed_domains"))
+    return _with_seen_set(job, frontier.with_fingerprints(allowed.onsite(links.requests_from(links.find_links(pages)))))
+
+
+def was_seen() -> Column:
+    """An aggregate over the `sightings` of one fingerprint."""
+    return F.count("seen") > 0
+
+
+def over_links(aggregate: Callable[[Column], Column], name: str, only_bypassing: Column) -> Column:
+    """Aggregate a column over a URL's links or, where a condition holds, over those that bypass deduplication."""
+    value = F.col(name)
+    return F.when(only_bypassing, aggregate(F.when(F.col("bypass_dedup"), value))).otherwise(aggregate(value))
+
+
+def _with_seen_set(job: StreamJob, rows: DataFrame) -> DataFrame:
+    return rows.unionByName(job.seed("seen_fingerprints").withColumn("seen", F.lit(True)), allowMissingColumns=True)
 
 
 def _next_urls(before: DataFrame, changed: DataFrame, budget: int) -> DataFrame:
@@ -46,23 +68,59 @@ def stream_frontier(
 ) -> DataFrame:
     """Collect the links of arriving pages in `url_frontier`, and publish each host's `next_urls` after every batch."""
     job = StreamJob("frontier", spark, input_dir, output_dir, checkpoint_dir, pace)
-    allowed, seen = AllowList(job.source.read("allowed_domains")), job.source.read("seen_fingerprints")
     stored = job.own_table("url_frontier", FRONTIER)
     upcoming = job.own_table("next_urls", f"{FRONTIER}, host string, slot int")
 
-    def handle(requests: DataFrame, label: str) -> None:
-        sighting = {"first_found": F.col("fetched_at"), "links": F.lit(1)}
-        sightings = frontier.with_fingerprints(allowed.onsite(requests)).withColumns(sighting)
-        unseen = frontier.not_among(_per_url(sightings.where("not bypass_dedup")), seen)
-        found = materialize(unseen.union(_per_url(sightings.where("bypass_dedup"))))
-        changed = materialize(_per_url(found.unionByName(stored.lookup(found.select("fingerprint")))))
+    def handle(changed: DataFrame, label: str) -> None:
         upcoming.replace(_next_urls(upcoming.read(), changed, budget), label)
         stored.append(changed, label)
 
-    job.for_each_batch(links.requests_from(links.find_links(job.stream("crawl_pages"))), handle)
+    per_url = sightings(job, job.stream("crawl_pages")).groupBy("fingerprint").agg(
+        F.max("canonical_url").alias("canonical_url"),
+        over_links(F.max, "priority", was_seen()).alias("priority"),
+        F.bool_or("bypass_dedup").alias("bypass_dedup"),
+        over_links(F.min, "fetched_at", was_seen()).alias("first_found"),
+        over_links(F.count, "priority", was_seen()).alias("links"),
+    )
+    job.for_each_batch(per_url.where("links > 0"), handle)
     return stored.read()
 
 
+def stream_frontier_serving(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = Pace(),
+    budget: int = HOST_BUDGET,
+) -> DataFrame:
+    """Serve a running crawl: links join `url_queue` as pages arrive, fetched URLs leave it, and `next_urls` move up.
+
+    Any page or logged attempt counts as a fetch. Only a link that bypasses deduplication makes a URL wait again.
+    """
+    job = StreamJob("frontier_serving", spark, input_dir, output_dir, checkpoint_dir, pace)
+    queues, pages = HostQueues(job, "url_queue", QUEUED_URL, "next_urls", budget), job.stream("crawl_pages")
+    fetches = job.stream("fetch_log").select("url", "ts").union(pages.select("url", "fetched_at"))
+    fetches = fetches.select(urls.fingerprint(F.col("url")).alias("fingerprint"), "ts")
+    is_known = was_seen() | (F.count("ts") > 0)
+    per_url = (
+        sightings(job, pages)
+        .unionByName(fetches, allowMissingColumns=True)
+        .groupBy("fingerprint")
+        .agg(
+            over_links(F.max, "canonical_url", was_seen()).alias("canonical_url"),
+            over_links(F.max, "priority", is_known).alias("priority"),
+            over_links(F.max, "fetched_at", is_known).alias("last_found"),
+            F.max("ts").alias("last_fetched"),
+        )
+        .where(F.isnotnull("canonical_url"))
+        .withColumn("host", urls.host(F.col("canonical_url")))
+        .withColumn("waiting", F.expr("last_fetched IS NULL OR (last_found > last_fetched) IS TRUE"))
+    )
+    job.for_each_batch(per_url, queues.update)
+    return queues.with_slots().where("waiting").drop("waiting")
+
+
 def stream_request_dedup(
     spark: SparkSession,
     input_dir: str,
@@ -72,15 +130,21 @@ def stream_request_dedup(
 ) -> DataFrame:
     """Append each unseen URL's request once to `passed_requests`, and all bypassing ones. Counts them per URL."""
     job = StreamJob("request_dedup", spark, input_dir, output_dir, checkpoint_dir, pace)
-    seen, passed = job.source.read("seen_fingerprints"), job.own_table("passed_requests", PASSED_REQUEST)
-
-    def handle(batch: DataFrame, label: str) -> None:
-        unseen = frontier.not_among(batch.where("not bypass_dedup"), seen)
-        passed.append(unseen.union(batch.where("bypass_dedup")), label)
-
-    requests = frontier.with_fingerprints(job.stream("queued_requests"))
-    firsts = first_arrivals(requests.where("not bypass_dedup"), "fingerprint")
-    job.for_each_batch(firsts.union(requests.where("bypass_dedup")), handle)
+    passed = job.own_table("passed_requests", PASSED_REQUEST)
+    requests = job.stream("queued_requests")
+    claims = requests.where("not bypass_dedup").select(
+        urls.fingerprint(F.col("url")).alias("fingerprint"), F.struct("*").alias("request")
+    )
+    # In a stream the current time is that of the batch, also on a replay. A URL is new if no other batch had it.
+    firsts = (
+        _with_seen_set(job, claims)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("fingerprint")
+        .agg(F.min("request").alias("request"), ((F.min("batch") == F.max("batch")) & ~was_seen()).alias("is_new"))
+        .where("is_new")
+        .select("request.*")
+    )
+    job.for_each_batch(frontier.with_fingerprints(firsts.union(requests.where("bypass_dedup"))), passed.append)
     counts = [F.count_if(~F.col("bypass_dedup")).alias("passed_new"), F.count_if("bypass_dedup").alias("passed_bypass")]
     return passed.read().groupBy("fingerprint", "canonical_url").agg(*counts)
 
@@ -107,7 +171,7 @@ def stream_request_dedup_bounded(
         .withColumn("instant", instant)
         .withWatermark("instant", f"{horizon_hours} hours")
     )
-    firsts = first_arrivals(timed, "fingerprint", within_watermark=True).drop("instant")
+    firsts = first_within_watermark(timed, "fingerprint").drop("instant")
     store = f"{job.output.path}/recently_new_requests"
     job.run(firsts.union(requests.where("bypass_dedup")).writeStream.format("parquet").option("path", store))
     return (

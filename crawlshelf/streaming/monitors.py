@@ -1,25 +1,27 @@
 """Monitors on the arriving fetch log.
 
-No attempt is too late to count, so there are no watermarks. Each batch is summarised, merged with the stored
-rows that it touches, and published as a new version that holds those rows only.
+No attempt is too late to count, so there are no watermarks. Totals live in Spark's state store. Each batch
+publishes the rows it changed, and never reads the published table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crawlshelf.functions import times, urls
-from crawlshelf.functions.columns import is_true, percentage
+from crawlshelf.functions.columns import percentage
 from crawlshelf.operators.attempts import MAX_RETRIES, blocked, retryable, succeeded
-from crawlshelf.operators.skew import salted_join, top_per_group
-from crawlshelf.sources.scratch import materialize
-from crawlshelf.streaming.runner import Pace, StreamJob, first_arrivals
+from crawlshelf.streaming.runner import Pace, StreamJob, thinned, without_copies
 
 # How long a worker may be silent, or a request unanswered, before that is worth an alert.
 ALERT_SECONDS = 5 * times.MINUTE
+_ALERT_MICROSECONDS = ALERT_SECONDS * 1_000_000
 
 LEDGER = (
-    "url string, refused bigint, retries int, gave_up boolean, gave_up_at timestamp_ntz, "
-    "last_refused_at timestamp_ntz, earliest array<timestamp_ntz>"
+    "url string, refused bigint, retries int, gave_up boolean, gave_up_at timestamp_ntz, last_refused_at timestamp_ntz"
 )
 HOST_HOURS = (
     "host string, hour_start timestamp_ntz, attempts bigint, successes bigint, blocked bigint, "
@@ -29,10 +31,8 @@ RUNS = (
     "node string, started_at timestamp_ntz, ended_at timestamp_ntz, attempts bigint, successes bigint, "
     "resumed_at timestamp_ntz, absorbed boolean"
 )
-WATCHED_REQUESTS = (
-    "request_id bigint, url string, kind string, queued_at timestamp_ntz, timely_attempts bigint, served boolean"
-)
-EARLY_ATTEMPTS = "request_id bigint, event_id bigint, ts timestamp_ntz, status int"
+WATCHED_REQUESTS = "request_id bigint, url string, kind string, queued_at timestamp_ntz"
+TIMELY_ATTEMPTS = "request_id bigint, event_id bigint, status int"
 
 
 def stream_attempt_ledger(
@@ -45,33 +45,42 @@ def stream_attempt_ledger(
     """Keep each URL's count of refused attempts in `url_ledger`, and the moment its retries were used up."""
     job = StreamJob("attempt_ledger", spark, input_dir, output_dir, checkpoint_dir, pace)
     ledger = job.own_table("url_ledger", LEDGER)
+    log = job.stream("fetch_log").where(retryable())
+    refusals = without_copies(log.select("event_id", "url", times.to_microseconds(F.col("ts")).alias("at")), "event_id")
+    state = "refused long, moments array<long>"
+    changed = (
+        refusals.mapInPandas(_summarize_refusals, "url string, at long, refused long")
+        .groupBy("url")
+        .applyInPandasWithState(_update_ledger, f"url string, {state}", state, "update", GroupStateTimeout.NoTimeout)
+        .select(
+            "url",
+            "refused",
+            F.least("refused", F.lit(MAX_RETRIES)).cast("int").alias("retries"),
+            (F.col("refused") > MAX_RETRIES).alias("gave_up"),
+            times.from_microseconds(F.get("moments", MAX_RETRIES)).alias("gave_up_at"),
+            times.from_microseconds(F.array_max("moments")).alias("last_refused_at"),
+        )
+    )
+    job.for_each_batch(changed, ledger.append)
+    return ledger.read()
 
-    def handle(refusals: DataFrame, label: str) -> None:
-        ledger.append(_updated_ledger(ledger.lookup(refusals.select("url").distinct()), refusals), label)
 
-    refused = job.stream("fetch_log").where(retryable()).select("event_id", "url", "ts")
-    job.for_each_batch(first_arrivals(refused, "event_id"), handle)
-    return ledger.read().drop("earliest")
+def _summarize_refusals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep each URL's refusals up to the decisive one, and fold the later ones into one row, before the shuffle."""
+    for refusals in batches:
+        place = refusals.groupby("url")["at"].rank(method="first").clip(upper=MAX_RETRIES + 2).rename("place")
+        yield refusals.groupby(["url", place])["at"].agg(at="max", refused="size").reset_index("url")
 
 
-def _updated_ledger(stored: DataFrame, refusals: DataFrame) -> DataFrame:
-    """A late refusal can move the moment of giving up, so each row keeps its `earliest` times up to that one."""
-    decisive = MAX_RETRIES + 1
-    counts = refusals.select("url", F.lit(1).alias("refused"), F.col("ts").alias("last_refused_at"))
-    firsts = (
-        top_per_group(refusals, ["url"], [F.col("ts")], decisive, "place")
-        .select("url", F.array("ts").alias("earliest"))
-    )
-    parts = stored.unionByName(counts, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
-    refused, earliest = F.sum("refused"), F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, decisive)
-    return parts.groupBy("url").agg(
-        refused.alias("refused"),
-        F.least(refused, F.lit(MAX_RETRIES)).cast("int").alias("retries"),
-        (refused > MAX_RETRIES).alias("gave_up"),
-        F.get(earliest, MAX_RETRIES).alias("gave_up_at"),
-        F.max("last_refused_at").alias("last_refused_at"),
-        earliest.alias("earliest"),
-    )
+def _update_ledger(key: tuple[str], summaries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A late refusal can move the moment of giving up, so the state holds all moments up to that one, and the last."""
+    refused, moments = state.getOption or (0, [])
+    for summary in summaries:
+        refused += int(summary["refused"].sum())
+        moments = sorted([*moments, *summary["at"].tolist()])
+        del moments[MAX_RETRIES + 1 : -1]
+    state.update((refused, moments))
+    yield pd.DataFrame({"url": key, "refused": [refused], "moments": [moments]})
 
 
 def stream_host_availability(
@@ -91,7 +100,7 @@ def stream_host_availability(
         "status",
     )
     totals = (
-        first_arrivals(attempts, "event_id")
+        without_copies(attempts, "event_id")
         .groupBy("host", "hour_start")
         .agg(
             F.count("*").alias("attempts"),
@@ -118,48 +127,62 @@ def stream_worker_activity(
     """
     job = StreamJob("worker_activity", spark, input_dir, output_dir, checkpoint_dir, pace)
     runs = job.own_table("worker_runs", RUNS)
-
-    def handle(attempts: DataFrame, label: str) -> None:
-        before = runs.lookup(attempts.select("node").distinct()).where("not absorbed")
-        after = materialize(_join_spans(before.unionByName(_spans(attempts), allowMissingColumns=True)))
-        absorbed = before.join(after, runs.key, "left_anti").withColumn("absorbed", F.lit(True))
-        runs.append(after.subtract(before).unionByName(absorbed), label)
-
-    log = job.stream("fetch_log").select("event_id", "node", "ts", "status")
-    job.for_each_batch(first_arrivals(log, "event_id"), handle)
-    return runs.read().where("not absorbed").drop("absorbed")
-
-
-def _spans(attempts: DataFrame) -> DataFrame:
-    """Attempts within one period of ALERT_SECONDS belong to one run, so a worker has 288 spans a day at most."""
-    return (
-        attempts.groupBy("node", times.period_number(F.col("ts"), ALERT_SECONDS).alias("period"))
-        .agg(
-            F.min("ts").alias("started_at"),
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("attempts"),
-            F.count_if(succeeded()).alias("successes"),
+    log = job.stream("fetch_log").select(
+        "event_id", "node", times.to_microseconds(F.col("ts")).alias("at"), succeeded().cast("long").alias("ok")
+    )
+    changed = (
+        without_copies(log, "event_id")
+        .mapInPandas(_spans, "node string, start long, end long, attempts long, successes long")
+        .groupBy("node")
+        .applyInPandasWithState(
+            _update_runs,
+            "node string, run array<long>, absorbed boolean",
+            "runs array<array<long>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        .select(
+            "node",
+            times.from_microseconds(F.get("run", 0)).alias("started_at"),
+            times.from_microseconds(F.get("run", 1)).alias("ended_at"),
+            F.get("run", 2).alias("attempts"),
+            F.get("run", 3).alias("successes"),
+            times.from_microseconds(F.get("run", 4)).alias("resumed_at"),
+            "absorbed",
         )
-        .drop("period")
     )
+    job.for_each_batch(changed, runs.append)
+    return runs.read().where("not absorbed").drop("absorbed")
 
 
-def _join_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("node").orderBy("started_at")
-    silence = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens_run", is_true(silence > times.seconds(ALERT_SECONDS)))
-        .withColumn("run", F.count_if("opens_run").over(in_order))
-        .groupBy("node", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("successes").alias("successes"),
-        )
-        .withColumns({"resumed_at": F.lead("started_at").over(in_order), "absorbed": F.lit(False)})
-        .drop("run")
-    )
+def _spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Attempts within one period of ALERT_SECONDS belong to one run, so a worker has 288 spans a day at most."""
+    for attempts in batches:
+        periods = attempts.groupby(["node", attempts["at"] // _ALERT_MICROSECONDS])
+        spans = periods.agg(start=("at", "min"), end=("at", "max"), attempts=("ok", "size"), successes=("ok", "sum"))
+        yield spans.reset_index("node")
+
+
+def _update_runs(key: tuple[str], summaries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A run is [start, end, attempts, successes]. It is reported with the start of the next one, if there is one."""
+
+    def reported(runs: list[list[int]]) -> dict[int, list[int]]:
+        return {run[0]: run + following[:1] for run, following in zip(runs, [*runs[1:], []])}
+
+    (runs,) = state.getOption or ([],)
+    before = reported(runs)
+    for summary in summaries:
+        spans, runs = sorted(runs + summary.drop(columns="node").values.tolist()), []
+        for start, end, attempts, successes in spans:
+            if runs and start - (last := runs[-1])[1] <= _ALERT_MICROSECONDS:
+                runs[-1] = [last[0], max(last[1], end), last[2] + attempts, last[3] + successes]
+            else:
+                runs.append([start, end, attempts, successes])
+    state.update((runs,))
+    after = reported(runs)
+    rows = [(*key, run, False) for start, run in after.items() if before.get(start) != run]
+    rows += [(*key, run, True) for start, run in before.items() if start not in after]
+    yield pd.DataFrame(rows, columns=["node", "run", "absorbed"])
 
 
 def stream_overdue_requests(
@@ -171,38 +194,30 @@ def stream_overdue_requests(
 ) -> DataFrame:
     """Match arriving requests with arriving attempts, and list those not fetched successfully in time.
 
-    `watched_requests` holds a tally per request. An attempt that overtakes its request waits in `early_attempts`.
+    Each batch adds to `watched_requests` and `timely_attempts`. An attempt may arrive before its request.
     """
     job = StreamJob("overdue_requests", spark, input_dir, output_dir, checkpoint_dir, pace)
     watched = job.own_table("watched_requests", WATCHED_REQUESTS)
-    early = job.own_table("early_attempts", EARLY_ATTEMPTS)
-    requests = job.stream("queued_requests").select(
-        "request_id", "url", "kind", "queued_at", F.lit(0).alias("timely_attempts"), F.lit(False).alias("served")
-    )
+    matched = job.own_table("timely_attempts", TIMELY_ATTEMPTS)
+    requests = job.stream("queued_requests").select("request_id", "url", "kind", "queued_at")
     attempts = job.stream("fetch_log").where(F.isnotnull("request_id")).select("request_id", "event_id", "ts", "status")
-
-    def handle(batch: DataFrame, label: str) -> None:
-        new_requests = batch.where(F.isnull("event_id")).select(requests.columns)
-        new_attempts = batch.where(F.isnotnull("event_id")).select(attempts.columns)
-        touched = materialize(watched.lookup(new_attempts.select("request_id").distinct()).unionByName(new_requests))
-        matchable = new_attempts.unionByName(early.lookup(new_requests.select("request_id")))
-        early.append(salted_join(new_attempts, touched, ["request_id"], "left_anti"), label)
-        watched.append(_tally(touched, matchable), label)
-
-    job.for_each_batch(requests.unionByName(first_arrivals(attempts, "event_id"), allowMissingColumns=True), handle)
-    return watched.read().where("not served").drop("served")
-
-
-def _tally(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    # Joining on the period as well spreads the attempts at a request that is tried without end.
     queued_at = F.col("queued_at")
+    period = times.period_number(queued_at, ALERT_SECONDS)
+    deadlines = requests.select("request_id", "queued_at", F.explode(F.array(period, period + 1)).alias("period"))
     timely = (
-        salted_join(attempts, requests.select("request_id", "queued_at"), ["request_id"])
+        thinned(attempts, "event_id")
+        .withColumn("period", times.period_number(F.col("ts"), ALERT_SECONDS))
+        .join(deadlines, ["request_id", "period"])
         .where(F.col("ts").between(queued_at, queued_at + times.seconds(ALERT_SECONDS)))
-        .groupBy("request_id")
-        .agg(F.count("*").alias("more"), F.bool_or(succeeded()).alias("succeeded"))
+        .select("request_id", "event_id", "status")
     )
-    updates = {
-        "timely_attempts": F.col("timely_attempts") + F.coalesce("more", F.lit(0)),
-        "served": F.col("served") | is_true(F.col("succeeded")),
-    }
-    return requests.join(timely, "request_id", "left").withColumns(updates).select(requests.columns)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        matched.append(batch.where(F.isnotnull("event_id")).select(timely.columns), label)
+        watched.append(batch.where(F.isnull("event_id")).select(requests.columns), label)
+
+    job.for_each_batch(requests.unionByName(timely, allowMissingColumns=True), handle, mode="append")
+    tally = [F.count_distinct("event_id").alias("timely_attempts"), F.bool_or(succeeded()).alias("served")]
+    tallied = watched.read().join(matched.read().groupBy("request_id").agg(*tally), "request_id", "left")
+    return tallied.where("served is not true").drop("served").fillna({"timely_attempts": 0})

@@ -1,12 +1,15 @@
 """What all streaming jobs share: pacing, replay-safe batches and deduplication."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crawlshelf.schemas import SCHEMAS
 from crawlshelf.session import overridden
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize, scratch_scope
@@ -47,6 +50,7 @@ class StreamJob:
         self.source, self.output = Source(spark, input_dir), Output(spark, output_dir)
         self.checkpoint_dir = str(checkpoint_dir or f"{self.output.path}/checkpoints/{name}")
         self._own_tables: list[Table] = []
+        self._is_finished = False
 
     def own_table(self, name: str, schema: str) -> Table:
         """An output table that belongs to one checkpoint, since another would add the same input to it again."""
@@ -56,6 +60,16 @@ class StreamJob:
     def stream(self, table: str) -> DataFrame:
         return self.source.stream(table, self.pace.files_per_batch)
 
+    def seed(self, table: str) -> DataFrame:
+        """A table as it was on the job's first run, all of it in the first batch, so that it can enter the state."""
+        snapshot = Table(self.spark, f"{self.checkpoint_dir}/seeds/{table}")
+        snapshot.replace(self.source.read(table), "seed")
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(snapshot.versions[0].path)
+
+    def finish(self) -> None:
+        """End a job that would keep running, once it has worked off what has arrived."""
+        self._is_finished = True
+
     def run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval_seconds
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
@@ -63,15 +77,17 @@ class StreamJob:
         with overridden(self.spark, unset):
             query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if self._is_finished and interval:
+                    query.processAllAvailable()
+                    break
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "update") -> None:
         """Call `handle` with each batch, stored, and a label that stays the same if the batch is replayed.
 
-        `handle` must write under that label, and write the table that it reads from last. If it fails, the job
-        stops, and the next run starts with the same batch.
+        `handle` must write under that label. If it fails, the job stops, and the next run starts with the same batch.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -85,17 +101,29 @@ class StreamJob:
                 # The session of a stateful stream has adaptive execution turned off, so the batch leaves it.
                 handle(materialize(batch, self.spark), f"{query_id}-batch-{number}")
 
-        self.run(stream.writeStream.outputMode("update").foreachBatch(on_batch))
+        self.run(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+
+
+def thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that lie close together in a task. Stateful operators do not combine before their shuffle."""
+
+    def one_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(one_per_key, stream.schema)
+
+
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Let one of the rows that are equal in `key` through, across batches and restarts."""
+    return thinned(stream, key).dropDuplicates([key])
 
 
-def first_arrivals(stream: DataFrame, key: str, within_watermark: bool = False) -> DataFrame:
-    """Let one row per key through, across batches and restarts.
+def first_within_watermark(stream: DataFrame, key: str) -> DataFrame:
+    """Let one row per key through for as long as the watermark remembers it.
 
-    Streaming deduplication does not combine before its shuffle, so a salted pass first thins out hot keys. Exact
-    copies must be spread too, so the salt is drawn per row. A retried task draws the same salts as long as
-    `stream` comes from files without a shuffle in between.
+    Only a pass that knows the watermark can thin out hot keys without keeping a late row in place of a timely one,
+    so it is a salted one. A retried task draws the same salts as long as `stream` comes straight from files.
     """
-    drop_repeats = type(stream).dropDuplicatesWithinWatermark if within_watermark else type(stream).dropDuplicates
-    salt = (F.rand(0) * DEDUPLICATION_SALTS).cast("int")
-    thinned = drop_repeats(stream.withColumn("_salt", salt), [key, "_salt"])
-    return drop_repeats(thinned.drop("_salt"), [key])
+    salted = stream.withColumn("_salt", (F.rand(0) * DEDUPLICATION_SALTS).cast("int"))
+    return salted.dropDuplicatesWithinWatermark([key, "_salt"]).drop("_salt").dropDuplicatesWithinWatermark([key])

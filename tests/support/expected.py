@@ -3,8 +3,10 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 
+from crawlshelf.schemas import VALUE_FIELDS
 from crawlshelf.statements import stated_jobs
 from tests.support import naive
 from tests.support.tables import read_table, stated_result
@@ -127,6 +129,98 @@ def _url_frontier(folder: str) -> list[dict]:
     ]
 
 
+def _waiting_urls(folder: str) -> list[dict]:
+    pages = read_table(folder, "crawl_pages")
+    found_at = {page["capture_id"]: page["fetched_at"] for page in pages}
+    fetches = [(page["fetched_at"], page["url"]) for page in pages]
+    fetches += [(row["ts"], row["url"]) for row in read_table(folder, "fetch_log")]
+    last_fetched = {naive.canonical(url): time for time, url in sorted(fetches)}
+    waiting = defaultdict(list)
+    for link in _eligible_links(folder):
+        fetched = last_fetched.get(link["canonical_url"])
+        if fetched is None or link["bypass_dedup"] and found_at[link["capture_id"]] > fetched:
+            waiting[link["canonical_url"]].append(link)
+    rows = [
+        {
+            "fingerprint": naive.sha256(url),
+            "canonical_url": url,
+            "host": naive.host(url),
+            "priority": max(link["priority"] for link in links),
+            "last_found": max(found_at[link["capture_id"]] for link in links),
+            "last_fetched": last_fetched.get(url),
+        }
+        for url, links in waiting.items()
+    ]
+    taken = Counter()
+    for row in sorted(rows, key=lambda row: (-row["priority"], row["canonical_url"])):
+        taken[row["host"]] += 1
+        row["slot"] = taken[row["host"]] if taken[row["host"]] <= 12 else None
+    return rows
+
+
+def _shared_queue(folder: str) -> list[dict]:
+    requests = {row["request_id"]: row for row in read_table(folder, "queued_requests")}
+    asked = {naive.canonical(row["url"]) for row in requests.values() if not row["bypass_dedup"]}
+    found_at = {page["capture_id"]: page["fetched_at"] for page in read_table(folder, "crawl_pages")}
+    bypassing = {"priority": 0, "bypass_dedup": True}
+    pending = [row["request_id"] for row in stated_result("crawl_resume", folder)]
+    stored = [("stored", request_id, requests[request_id]) for request_id in pending]
+    starts = [
+        ("start", row["entry_id"], row | bypassing | {"kind": "index", "queued_at": datetime(2025, 3, 15)})
+        for row in stated_result("start_queue_load", folder)
+        if row["outcome"] == "queued"
+    ]
+    links = [
+        ("link", link["capture_id"], link | {"url": link["canonical_url"], "queued_at": found_at[link["capture_id"]]})
+        for link in _admitted(folder)
+        if link["bypass_dedup"] or link["canonical_url"] not in asked
+    ]
+    retries = [
+        (row["origin"], row["source_id"], row | bypassing | {"queued_at": row["failed_at"] + timedelta(seconds=10)})
+        for row in stated_result("retry_schedule", folder)
+        if row["retried_at"] is None
+    ]
+    domains = read_table(folder, "allowed_domains")
+    rows = [
+        {"origin": origin, "source_id": source_id, "pos": row.get("pos", 0)}
+        | {"canonical_url": naive.canonical(row["url"])}
+        | {name: row[name] for name in ("kind", "priority", "bypass_dedup", "queued_at")}
+        for origin, source_id, row in stored + starts + links + retries
+        if naive.is_onsite(row["url"], domains)
+    ]
+    rows.sort(key=lambda row: (-row["priority"], row["queued_at"], row["origin"], row["source_id"], row["pos"]))
+    return [row | {"queue_pos": place} for place, row in enumerate(rows, 1)]
+
+
+def _feed_outcomes(folder: str) -> list[dict]:
+    given = []
+    for row in {row["event_id"]: row for row in read_table(folder, "book_records") if row["book_id"]}.values():
+        time = f"{row['received_at']:%Y-%m-%d %H:%M:%S}" if row["crawl_time"] is None else row["crawl_time"]
+        fields = {name: row[name] for name in VALUE_FIELDS if name in row["present"]}
+        given.append(("given", row["event_id"], fields | {"book_id": row["book_id"], "crawl_time": time}))
+    rank, by_book = {"given": 0, "fetch_error": 1}, defaultdict(list)
+    for each in sorted(given + _harvested(folder), key=lambda it: (it[2]["crawl_time"], rank.get(it[0], 2), it[1])):
+        by_book[each[2]["book_id"]].append(each)
+    stored, rows = {book["book_id"]: book for book in read_table(folder, "book_catalogue")}, []
+    for book_id, applied in by_book.items():
+        before = stored.get(book_id, {})
+        after = before | {name: value for _, _, fields in applied for name, value in fields.items()}
+        changed = ",".join(sorted(name for name in VALUE_FIELDS if after.get(name) != before.get(name)))
+        origins = [origin for origin, _, _ in applied]
+        rows.append(
+            {name: after.get(name) for name in ("book_id", "title", "rating_score", "crawl_time")}
+            | {
+                "given_records": origins.count("given"),
+                "harvested_records": len(origins) - origins.count("given"),
+                "last_origin": origins[-1],
+                "last_source_id": applied[-1][1],
+                "changed_fields": changed,
+                "outcome": "inserted" if not before else "modified" if changed else "unchanged",
+            }
+        )
+    return rows
+
+
 def _edges(requests: list[dict]) -> set[tuple[str, str]]:
     linked = (request for request in requests if request["parent_url"] is not None)
     edges = {(naive.canonical(request["parent_url"]), naive.canonical(request["url"])) for request in linked}
@@ -181,6 +275,9 @@ EXPECTED: dict[str, Callable[[str], list[dict]]] = {
     "stream_harvest": lambda folder: naive.merged(read_table(folder, "book_catalogue"), _successes(folder)),
     "frontier_cycle": _admitted,
     "stream_frontier": _url_frontier,
+    "stream_frontier_serving": _waiting_urls,
+    "shared_queue_load": _shared_queue,
+    "record_feed_upsert": _feed_outcomes,
     "crawl_depth": _depths,
     "pagination_chains": _chains,
     "link_rank": _ranks,

@@ -1,14 +1,11 @@
-from collections import Counter
+"""The test plays the outside fetcher: it reads each batch that the crawl hands out and delivers the responses."""
 
-import pyarrow.parquet as pq
-import pytest
+from collections import Counter
 
-from crawlshelf.operators.crawl import RESPONSE
-from crawlshelf.plans.crawl import live_crawl_loop, run_crawl
-from crawlshelf.sources.fetchers import outside_fetchers
-from crawlshelf.sources.folders import Output, Source
+from crawlshelf.streaming.crawl import live_crawl_loop
+from crawlshelf.streaming.runner import Pace
 from tests.support import naive
-from tests.support.tables import SITE, attempt, failing_write, page, published, rows_of, to_arrow, write_tables
+from tests.support.tables import SITE, attempt, failing_write, page, published, write_tables
 
 SETUP = {
     "start_urls": [
@@ -16,60 +13,43 @@ SETUP = {
         for n, url in enumerate([f"{SITE}/tag/", f"{SITE}/tag/", "http://off.test/"])
     ],
     "allowed_domains": [{"domain_name": "a.example"}],
+    "seen_fingerprints": [{"fingerprint": naive.fingerprint(SITE + path)} for path in ("/tag/x", "/subject/4/")],
 }
 
 
-def test_a_crawl_follows_links_retries_and_survives_a_stop(spark, tmp_path):
-    books = "".join(
-        f'<a href="{href}"></a>' for href in [*(f"/subject/{n}/" for n in range(1, 5)), "http://off.test/subject/5/"]
-    )
-    folder = write_tables(
-        tmp_path / "in",
-        **SETUP,
-        seen_fingerprints=[{"fingerprint": naive.fingerprint(SITE + path)} for path in ("/tag/x", "/subject/4/")],
-        crawl_pages=[
-            page(1, f"{SITE}/tag/", "index", '<table class="tagCol"><td><a href="x">'),
-            page(
-                2,
-                f"{SITE}/tag/x",
-                "list",
-                f'<div class="info"><h2>{books}</h2></div><span class="next"><a href="#again">',
-            ),
-            page(3, f"{SITE}/subject/1/", "detail", "验证码"),
-            page(4, f"{SITE}/subject/1/", "detail", "<h1><span>Found</span></h1>"),
-        ],
-        fetch_log=[attempt(n, f"{SITE}/subject/2/", n, None, error_kind="dns") for n in range(9)],
-    )
-    with failing_write("crawl_responses", after_writing=True):
-        live_crawl_loop(spark, folder, tmp_path, budget=2, max_retries=1)
-    result = rows_of(live_crawl_loop(spark, folder, tmp_path, budget=2, max_retries=1))
-
-    assert sorted((row["url"].removeprefix(SITE), row["state"], row["attempts"], row["cycle"]) for row in result) == [
-        ("/subject/1/", "fetched", 2, 4),
-        ("/subject/2/", "given_up", 2, 4),
-        ("/subject/3/", "unanswered", 1, 5),
-        ("/tag/", "fetched", 1, 1),
-        ("/tag/x", "fetched", 1, 2),
+def test_a_crawl_follows_links_retries_waits_for_answers_and_ends(spark, tmp_path):
+    def cycle(pace=Pace(), **responses):
+        folder = write_tables(tmp_path / "in", **responses)
+        live_crawl_loop(spark, folder, tmp_path, pace=pace, budget=2, max_retries=1)
+        batch = sorted(published(spark, tmp_path, "fetch_batch"), key=lambda row: row["slot"])
+        return [(row["canonical_url"].removeprefix(SITE), row["kind"], row["failures"]) for row in batch]
+
+    hrefs = [*(f"/subject/{n}/" for n in range(1, 5)), "http://off.test/subject/5/"]
+    books = "".join(f'<a href="{href}"></a>' for href in hrefs)
+    index = page(1, f"{SITE}/tag/", "index", '<table class="tagCol"><td><a href="x">')
+    listing = page(2, f"{SITE}/tag/x", "list", f'<div class="info"><h2>{books}</div><span class="next"><a href="#top">')
+    blocked = page(3, f"{SITE}/subject/1/", "detail", "验证码")
+    errors = [attempt(n, f"{SITE}/subject/2/", n, None, error_kind="dns") for n in (1, 1, 2)]
+    found = [page(3 + n, f"{SITE}/subject/{n}/", "detail", f"<h1><span>Book {n}") for n in (1, 3)]
+
+    assert cycle(**SETUP) == [("/tag/", "index", 0)]
+    assert cycle(crawl_pages=[index]) == [("/tag/x", "list", 0)]
+    with failing_write("crawl_state", after_writing=True):
+        cycle(crawl_pages=[listing])
+    retried_and_unanswered = [("/subject/1/", "detail", 1), ("/subject/3/", "detail", 0)]
+    assert cycle(crawl_pages=[blocked], fetch_log=errors) == retried_and_unanswered
+    assert cycle(Pace(interval_seconds=1), crawl_pages=found) == []
+
+    states = published(spark, tmp_path, "crawl_state")
+    assert sorted((row["canonical_url"].removeprefix(SITE), row["state"], row["failures"]) for row in states) == [
+        ("/subject/1/", "fetched", 1),
+        ("/subject/2/", "given_up", 2),
+        ("/subject/3/", "fetched", 0),
+        ("/tag/", "fetched", 0),
+        ("/tag/x", "fetched", 0),
     ]
-    assert {
-        row["book_id"]: row["title"] for row in published(spark, tmp_path, "book_catalogue")
-    } == {"1": "Found", "2": "请求失败"}
+    titles = {row["book_id"]: row["title"] for row in published(spark, tmp_path, "book_catalogue")}
+    assert titles == {"1": "Book 1", "2": "请求失败", "3": "Book 3"}
     seen = Counter(row["fingerprint"] for row in published(spark, tmp_path, "seen_fingerprints"))
-    assert seen == Counter(naive.fingerprint(SITE + path) for path in ("/tag/", "/tag/x", "/subject/1/", "/subject/4/"))
-
-
-def test_outside_fetchers_get_a_batch_and_answer_through_a_folder(spark, tmp_path):
-    source, output = Source(spark, write_tables(tmp_path / "in", **SETUP)), Output(spark, tmp_path / "out")
-    fetch = outside_fetchers(str(tmp_path), timeout_seconds=0)
-    with pytest.raises(TimeoutError):
-        run_crawl(source, output, fetch, budget=1, max_retries=0)
-
-    (request,) = published(spark, tmp_path, "requests")
-    inbox = tmp_path / "responses" / "cycle-1"
-    inbox.mkdir(parents=True)
-    pq.write_table(
-        to_arrow([request | page(1, request["url"], request["kind"], "")], RESPONSE), inbox / "answers.parquet"
-    )
-    (inbox / "_SUCCESS").touch()
-    result = run_crawl(source, output, fetch, budget=1, max_retries=0)
-    assert [(row.url, row.state) for row in result.collect()] == [(f"{SITE}/tag/", "fetched")]
+    paths = ("/tag/", "/tag/x", "/subject/1/", "/subject/3/", "/subject/4/")
+    assert seen == Counter(naive.fingerprint(SITE + path) for path in paths)

@@ -26,4 +26,5 @@ def test_links_of_hand_made_pages(spark):
 def test_rule_links_are_resolved_only_against_a_lower_case_scheme(spark):
     stored = frame(spark, [{"url": url, "html": "href=b"} for url in ("HTTP://a/", "http://a/")], SCHEMAS["pages"])
     rule = frame(spark, [{"rule_id": 1, "field_name": "any", "tier": 1, "regex": "=(.)"}], SCHEMAS["extract_rules"])
-    assert [row.target for row in rules.extract_links(stored, rule).rows.orderBy("url").collect()] == [None, "http://a/b"]
+    edges = rules.extract_links(stored, rule).rows.orderBy("url")
+    assert [row.target for row in edges.collect()] == [None, "http://a/b"]

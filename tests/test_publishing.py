@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlshelf.operators import keys
-from crawlshelf.plans import catalogue, fetches, frontier, links, pages, records, upserts
+from crawlshelf.plans import catalogue, fetches, frontier, links, pages, queue, records, upserts
 from crawlshelf.schemas import BOOK_FIELDS
 from crawlshelf.sources.folders import Output, Source
 from tests.support import naive
@@ -118,9 +118,99 @@ def test_retries_keep_their_kind_until_the_url_is_given_up(spark, tmp_path):
     fetches.blocked_page_retries(spark, folder, tmp_path)
     retries = published(spark, tmp_path, "retry_requests")
     assert [(row["kind"], row["bypass_dedup"]) for row in retries] == [("detail", True)] * 3
+    assert all(5 <= (row["queued_at"] - at(row["capture_id"])).total_seconds() <= 15 for row in retries)
     assert published(spark, tmp_path, "given_up_urls") == [{"url": SITE, "unusable_pages": 5, "gave_up_at": at(3)}]
 
 
+def test_pending_retries_are_queued_after_evenly_spread_waits(spark, tmp_path):
+    blocked = [page(n * 10_001, f"{SITE}/{n}", "list", "", status=403, fetched_at=at(0)) for n in range(1000)]
+    log = [attempt(1, f"{SITE}/0", 1, 503), attempt(2, f"{SITE}/1", 1)]
+    fetches.retry_schedule(spark, write_tables(tmp_path / "in", crawl_pages=blocked, fetch_log=log), tmp_path)
+    refused, *others = sorted(published(spark, tmp_path, "pending_retries"), key=lambda row: row["origin"])
+    assert (refused["url"], refused["kind"], refused["queued_at"]) == (f"{SITE}/0", "detail", at(11))
+    assert [(row["kind"], row["bypass_dedup"]) for row in others] == [("list", True)] * 998
+    assert all(150 < sum(at(low) <= row["queued_at"] <= at(low + 2) for row in others) < 250 for low in range(5, 15, 2))
+
+
+def test_every_retry_is_reported_under_its_own_number(spark, tmp_path):
+    log = [attempt(n, SITE, n, 200 if n == 6 else 503, request_id=1) for n in range(7)]
+    rows = rows_of(fetches.retry_payoff(spark, write_tables(tmp_path, fetch_log=log)))
+    assert sorted((row["retry_no"], row["successes"]) for row in rows) == [(n, int(n == 6)) for n in range(1, 7)]
+
+
+def test_delays_follow_latency_within_their_limits(spark, tmp_path):
+    timings = [("fast", 200, 100), ("slow", 200, 2000), ("slow", 403, 10), ("dead", 503, 10), ("stuck", 200, 60_000)]
+    log = [attempt(n, f"http://{host}/", n, status, elapsed_ms=ms) for n, (host, status, ms) in enumerate(timings)]
+    rows = rows_of(fetches.host_throttle_delays(spark, write_tables(tmp_path, fetch_log=log)))
+    delays = {row["host"]: (row["delay_s"], row["fetches_per_hour"]) for row in rows}
+    assert delays == {"fast": (5, 720), "slow": (10, 360), "dead": (30, 120), "stuck": (30, 120)}
+
+
+def test_a_tag_list_counts_each_of_its_books_once(spark, tmp_path):
+    linked = [("x", 1), ("x?start=20", 1), ("x?start=20", 2), ("x", 3), ("", 4)]
+    requests = [{"parent_url": f"{SITE}/tag/{name}", "url": f"{SITE}/subject/{number}/"} for name, number in linked]
+    stored = [{"book_id": "1", "title": "A"}, {"book_id": "2", "title": "请求失败"}]
+    folder = write_tables(tmp_path, queued_requests=requests, book_catalogue=stored)
+    assert catalogue.tag_list_coverage(spark, folder).collect() == [(f"{SITE}/tag/x", 3, 1, 1, 1, 33.3)]
+
+
+def test_the_shared_queue_is_written_before_the_seen_set_and_repeats_its_ids(spark, awkward_dir, tmp_path):
+    with failing_write("seen_fingerprints"):
+        queue.shared_queue_load(spark, awkward_dir, tmp_path)
+    first = published(spark, tmp_path, "queued_requests")
+    result = rows_of(queue.shared_queue_load(spark, awkward_dir, tmp_path))
+    assert_same_rows(published(spark, tmp_path, "queued_requests"), first)
+
+    ids = {row["request_id"] for row in first}
+    used = {row["request_id"] for name in ("queued_requests", "fetch_log") for row in read_table(awkward_dir, name)}
+    assert len(ids) == len(result) and ids & used == {row["source_id"] for row in result if row["origin"] == "stored"}
+    new = [row["canonical_url"] for row in result if row["origin"] == "link" and not row["bypass_dedup"]]
+    seen = column(read_table(awkward_dir, "seen_fingerprints"), "fingerprint") + list(map(naive.sha256, new))
+    assert new and column(published(spark, tmp_path, "seen_fingerprints"), "fingerprint") == sorted(seen)
+
+
+def test_requests_are_split_into_an_onsite_and_an_offsite_table(spark, tmp_path):
+    hosts = ["a.example", "x.A.example:80", "xa.example", "a.example.test"]
+    requests = [{"request_id": n, "url": f"http://{host}/"} for n, host in enumerate(hosts)]
+    folder = write_tables(tmp_path / "in", queued_requests=requests, allowed_domains=[{"domain_name": "a.example"}])
+    frontier.offsite_split(spark, folder, tmp_path)
+    assert column(published(spark, tmp_path, "onsite_requests"), "request_id") == [0, 1]
+    assert column(published(spark, tmp_path, "offsite_requests"), "request_id") == [2, 3]
+
+
+def test_error_records_set_five_fields_and_a_harvest_sets_unusable_pages_aside(spark, tmp_path):
+    stored = [
+        page(1, SITE, "detail", "<p>"),
+        page(2, SITE, "detail", "", html="x" * 1000),
+        page(3, SITE, "list", "", status=403),
+        page(4, SITE, "index", "", html="short"),
+        page(5, SITE, "index", ""),
+    ]
+    folder = write_tables(tmp_path / "in", crawl_pages=stored, fetch_log=[attempt(1, SITE, 0, None, error_kind="dns")])
+    for job in (records.fetch_failure_records, records.record_union, upserts.harvest_to_catalogue):
+        job(spark, folder, tmp_path)
+    five = {"book_id", "url", "title", "error_info", "crawl_time"}
+    nineteen = set(BOOK_FIELDS) - {"error_info", "comments_count", "reviews_count", "ebook_price", "ebook_url"}
+    assert [set(row["present"]) for row in published(spark, tmp_path, "failure_records")] == [five]
+    present = {row["origin"]: set(row["present"]) for row in published(spark, tmp_path, "harvested_records")}
+    assert present == {"success": nineteen, "parse_error": five, "fetch_error": five}
+    reasons = {row["capture_id"]: row["reason"] for row in published(spark, tmp_path, "pages_set_aside")}
+    assert reasons == {2: "no markup", 3: "forbidden", 4: "short"}
+
+
+def test_only_a_later_success_clears_the_published_error(spark, tmp_path):
+    stored = [{"book_id": book_id, "error_info": "old", "price": "5"} for book_id in "123"]
+    incoming = [record(1, "1", title="A"), record(2, "2", title="B"), record(3, "2", error_info="new")]
+    folder = write_tables(tmp_path / "in", book_catalogue=stored, book_records=incoming)
+    upserts.catalogue_upsert_clear_errors(spark, folder, tmp_path)
+    books = published(spark, tmp_path, "book_catalogue")
+    assert {row["book_id"]: (row["title"], row["error_info"], row["price"]) for row in books} == {
+        "1": ("A", None, "5"),
+        "2": ("B", "new", "5"),
+        "3": (None, "old", "5"),
+    }
+
+
 def test_records_list_their_fields_and_other_pages_are_set_aside(spark, tmp_path):
     body = "<script>criteria='7:a|7:b'</script><div class=mod-hd><h2><a href=reviews><span>全部0条"
     stored = [
@@ -183,6 +273,14 @@ def test_key_repair_leaves_one_row_per_url_and_nothing_to_repair(spark, tmp_path
     assert upserts.clock_key_repair(spark, tmp_path).isEmpty()
 
 
+def test_the_holder_of_a_repaired_key_wins_a_tie(spark, tmp_path):
+    held = f"error_{naive.sha256('b')}"
+    stored = [{"book_id": key, "url": "b", "crawl_time": "1", "title": key} for key in ("error_9", held)]
+    moves = upserts.clock_key_repair(spark, write_tables(tmp_path / "in", book_catalogue=stored), tmp_path)
+    assert [(row.old_id, row.kept) for row in moves.collect()] == [("error_9", False)]
+    assert column(published(spark, tmp_path, "book_catalogue"), "title") == [held]
+
+
 def test_key_ranges_are_balanced_and_sorted_on_disk(spark, sample_dir, tmp_path):
     placed = sorted(
         rows_of(upserts.catalogue_range_layout(spark, sample_dir, tmp_path)), key=lambda row: row["book_id"]

@@ -36,10 +36,18 @@ def test_later_rows_replace_earlier_ones_across_a_compaction(spark, tmp_path):
     for write in range(last + 1):
         table.append(spark.range(write, write + 2, numPartitions=1).withColumn("write", F.lit(write)))
     assert dict(table.read().collect()) == {key: min(key, last) for key in range(last + 2)}
-    assert dict(table.lookup(spark.range(last, last + 1)).collect()) == {last: last}
+    assert dict(table.read(lambda rows: rows.where(F.col("id") == last)).collect()) == {last: last}
     assert len(table.superseded()) > DELTAS_PER_COMPACTION
 
 
+def test_small_deltas_never_cause_a_large_table_to_be_rewritten(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["id"])
+    table.replace(spark.range(100_000))
+    for _ in range(DELTAS_PER_COMPACTION + 1):
+        table.append(spark.range(1, numPartitions=1))
+    assert table.superseded() == []
+
+
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="fetch_log"):
         Source(spark, str(tmp_path)).read("fetch_log")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crawlshelf.jobs import all_jobs
-from crawlshelf.streaming import catalogue, frontier, monitors, pages
+from crawlshelf.plans import upserts
+from crawlshelf.streaming import catalogue, frontier, monitors, pages, serving
 from crawlshelf.streaming.runner import Pace
 from tests.support import naive
 from tests.support.awkward import awkward_tables
@@ -24,11 +25,12 @@ from tests.support.tables import (
     write_tables,
 )
 
-# Each job's streamed tables, and the table it writes last.
+# Each job's streamed tables, and the main table it writes.
 STREAMS = {
     "stream_catalogue_upsert": (["book_records"], "book_catalogue"),
     "stream_harvest": (["crawl_pages"], "book_catalogue"),
     "stream_frontier": (["crawl_pages"], "url_frontier"),
+    "stream_frontier_serving": (["crawl_pages", "fetch_log"], "url_queue"),
     "stream_request_dedup": (["queued_requests"], "passed_requests"),
     "stream_attempt_ledger": (["fetch_log"], "url_ledger"),
     "stream_host_availability": (["fetch_log"], "host_hours"),
@@ -78,6 +80,44 @@ def test_a_late_record_sets_only_what_no_newer_one_has_set(spark, tmp_path):
     assert [row["event_id"] for row in published(spark, tmp_path, "keyless_records")] == [9]
 
 
+@pytest.mark.parametrize(
+    ("stream", "batch_job"),
+    [
+        (catalogue.stream_catalogue_upsert, upserts.clock_key_repair),
+        (catalogue.stream_harvest, upserts.catalogue_upsert),
+    ],
+)
+def test_a_batch_job_in_between_does_not_let_a_late_record_win(spark, tmp_path, stream, batch_job):
+    def deliver(number, title):
+        if stream is catalogue.stream_harvest:
+            arrived = {"crawl_pages": [page(number, f"{SITE}/subject/1/", "detail", f"<h1><span>{title}")]}
+        else:
+            arrived = {"book_records": [record(number, "1", title=title)]}
+        return write_tables(tmp_path / "in", **arrived)
+
+    stream(spark, folder := deliver(5, "new"), tmp_path)
+    batch_job(spark, folder, tmp_path)
+    assert [row.title for row in stream(spark, deliver(1, "old"), tmp_path).collect()] == ["new"]
+
+
+def test_fetched_urls_make_room_for_those_beyond_the_head_of_the_queue(spark, tmp_path, monkeypatch):
+    def next_urls(linked="", fetched=""):
+        books = "".join(f'<a href="/{name}"></a>' for name in linked)
+        log = [attempt(ord(name), f"{SITE}/{name}", 0) for name in fetched]
+        arrived = [page(len(linked), SITE, "list", f'<div class="info"><h2>{books}')]
+        folder = write_tables(tmp_path / "in", crawl_pages=arrived, fetch_log=log)
+        frontier.stream_frontier_serving(spark, folder, tmp_path, budget=1)
+        return [row["canonical_url"].removeprefix(SITE) for row in published(spark, tmp_path, "next_urls")]
+
+    monkeypatch.setattr(serving, "RESERVE_BUDGETS", 2)
+    # So many domains are joined to the stream instead of becoming one pattern.
+    domains = ["a.example", "books.a.example", *(f"{n}.test" for n in range(200))]
+    write_tables(tmp_path / "in", allowed_domains=[{"domain_name": name} for name in domains])
+    assert next_urls(linked="abcde") == ["/a"]
+    assert next_urls(linked="z", fetched="ac") == ["/b"]
+    assert next_urls(fetched="b") == ["/d"]
+
+
 def test_each_batch_publishes_the_next_urls_of_every_host(spark, tmp_path):
     def listing(capture_id, *hrefs):
         books = "".join(f'<a href="{href}"></a>' for href in hrefs)
