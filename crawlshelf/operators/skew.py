@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SHARE_SETTING = "spark.crawlshelf.minShareRows"
@@ -20,15 +20,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
+def _fair_share(spark: SparkSession, total: int) -> int:
+    floor = int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_SHARE_ROWS)))
+    return max(floor, math.ceil(total / int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def sample_shares(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A sample, and how many of its rows stand for one task's fair share. None if all rows fit one share.
 
     The sample has about SAMPLES_PER_SHARE rows per shuffle partition, whatever the size of the input.
     """
-    conf = rows.sparkSession.conf
     total = rows.count()
-    floor = int(conf.get(MIN_SHARE_SETTING, str(MIN_SHARE_ROWS)))
-    share = max(floor, math.ceil(total / int(conf.get("spark.sql.shuffle.partitions"))))
+    share = _fair_share(rows.sparkSession, total)
     if total <= share:
         return None
     per_share = min(SAMPLES_PER_SHARE, share)
@@ -72,6 +75,23 @@ class HotKeys:
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
+class _CountedKeys(HotKeys):
+    """Hot keys read from a table that has a `count` for each."""
+
+    @cached_property
+    def shares(self) -> dict[int, int]:
+        total, most = self._rows.agg(F.sum("count"), F.max("count")).first()
+        if not total or most <= (share := _fair_share(self._rows.sparkSession, total)):
+            return {}
+        hot = self._rows.where(F.col("count") > share).select(key_hash(self.keys), "count")
+        return {hashed: math.ceil(count / share) for hashed, count in hot.collect()}
+
+
+def counted_join(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A salted join to a stored summary of `rows`, whose `count` names the hot keys. `rows` is read only once."""
+    return _CountedKeys(counts, keys).join(rows, counts)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`HotKeys.join` for one use. `rows` is read more than once, so it should be a stored table.
 
