@@ -33,6 +33,7 @@ FEATURES = [
     *CHARACTER_CLASSES,
     "short_words",
     "long_words",
+    "doubled_words",
     "repeated_words",
     "repeated_phrases",
     "under_10_words",
@@ -143,8 +144,11 @@ def _features(texts: pa.Array) -> pa.Array:
         distinct = np.array([len(each) for each in shingle_sets(words, length)])
         return 1 - np.maximum(distinct, 1) / np.maximum(size - length + 1, 1)
 
-    lengths = [sums(kind, words.offsets) / np.maximum(size, 1) for kind in (words.lengths <= 3, words.lengths > 20)]
+    is_doubled = words.hashes == np.roll(words.hashes, 1)
+    is_doubled[words.offsets[:-1][size > 0]] = False
+    kinds = words.lengths <= 3, words.lengths > 20, is_doubled
+    shares = [sums(kind, words.offsets) / np.maximum(size, 1) for kind in kinds]
     brevity = [np.maximum(1 - size / enough, 0) for enough in (10, 30, 100)]
     # Long prose repeats many of its words too; the power leaves only texts that do little else.
-    columns = [np.sqrt(classes), *lengths, repeated(1) ** 4, repeated(4), *brevity]
+    columns = [np.sqrt(classes), *shares, repeated(1) ** 4, repeated(4), *brevity]
     return matrix_rows(np.column_stack(columns).astype(np.float32))
