@@ -26,6 +26,9 @@ ALPHABETS = {
     "x": ["x"],
     "star": ["*"],
     "zero": ["0"],
+    "a": ["a"],
+    "dash": ["-"],
+    "rule": list("-_+"),
 }
 # The published formats of widely used credentials. They are secrets wherever they stand.
 CREDENTIALS = [
@@ -58,6 +61,10 @@ PLACEHOLDERS = [
 ]
 PLAIN = [
     "{syllable:4:14}",
+    "{syllable:15:150}",
+    "{a:16:300}",
+    "{dash:16:120}",
+    "{rule:16:120}",
     "{Word:1}{syllable:6:10}",
     "{WORD:4:6}",
     "{Word:3:6}",
@@ -112,7 +119,8 @@ def starter_findings(spark: SparkSession, each: int = 12) -> DataFrame:
     # A path is a hint and no more: one time in four it is of the other kind.
     usual = F.col("is_secret") == (F.pmod(seed, F.lit(4)) > 0)
     path = F.when(usual, _pick(_listed(PATHS[True]), seed)).otherwise(_pick(_listed(PATHS[False]), seed))
-    return table.select(_filled(F.col("shape"), seed).alias("value"), "before", "after", path.alias("path"), "is_secret")
+    value = _filled(F.col("shape"), seed)
+    return table.select(value.alias("value"), "before", "after", path.alias("path"), "is_secret")
 
 
 def evident_findings(docs: DataFrame, path: Column) -> DataFrame:

@@ -62,6 +62,7 @@ def features(finding: Column) -> Column:
     longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
     measures = [
         length,
+        F.size(F.array_distinct(F.regexp_extract_all(value, F.lit("(?s)."), 0))),
         rate("[a-z](?=[^a-z])|[A-Z](?=[^A-Za-z])|[0-9](?=[^0-9])"),
         rate("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
         rate("[a-z](?=[A-Z])"),

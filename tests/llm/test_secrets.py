@@ -78,7 +78,8 @@ def test_a_scan_needs_no_python_and_no_shuffle(spark, forest, sample_dir):
 def test_the_path_is_learned_from_reviewed_findings(spark):
     reviewed = [(drawn(seed, 30), "key=", None, ["tests/a.py", ".env"][seed % 2], seed % 2 == 1) for seed in range(200)]
     forest = train_forest(frame(spark, [*reviewed, (None,) * 5, ("x", "", "", "", None)], FINDINGS), trees=9)
-    docs = frame(spark, [(f"key={drawn(999, 30)}", path) for path in ("tests/b.py", "prod.env")], "text string, p string")
+    text = f"key={drawn(999, 30)}"
+    docs = frame(spark, [(text, "tests/b.py"), (text, "prod.env")], "text string, p string")
     assert [len(row.findings) for row in forest.scan(docs, F.col("p")).collect()] == [0, 1]
 
 
