@@ -65,8 +65,8 @@ def sentencepiece_round_trip(spark: SparkSession, input_dir: str, model_path: st
     """The token ids of every document, and whether they decode to its text."""
     vocabulary = Vocabulary.load(model_path)
     encoded = encode(read_table(spark, input_dir, "documents"), vocabulary)
-    round_trip = F.equal_null(decoded("token_ids", vocabulary), F.col("text"))
-    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), round_trip.alias("intact"))
+    intact = F.equal_null(decoded("token_ids", vocabulary), F.col("text")).alias("intact")
+    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), intact)
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ Broken markup is read as browsers roughly do. Unclosed elements end with their p
 their end, and an end tag that matches nothing is ignored. There is no limit on depth or size.
 """
 
-import html
 import re
 from dataclasses import dataclass, field
 
 import xxhash
 
+from crawlshelf.functions.entities import decode_text
+
 # Element names by their role in the HTML standard.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -74,7 +75,7 @@ class Outline:
         self._depths: dict[str, list[int]] = {}
         for _, slash, name, attributes, text in _TOKEN.findall(markup):
             if text:
-                self._add_text(html.unescape(text))
+                self._add_text(decode_text(text))
             elif name:
                 self._add_tag(name.lower(), attributes, bool(slash))
         self._close_from(1)

@@ -86,8 +86,8 @@ def _clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[p
     for columns in batches:
         for portion in portions(columns[0]):
             rows = zip(*(column[portion].to_pylist() for column in columns))
-            cleaned = [_main_text(Outline(html), set(outside or ()), set(inside or ())) for html, outside, inside in rows]
-            yield pa.array(cleaned, _CLEANED)
+            texts = [_main_text(Outline(html), set(outside or ()), set(inside or ())) for html, outside, inside in rows]
+            yield pa.array(texts, _CLEANED)
 
 
 def _main_text(page: Outline, outside: set[int], inside: set[int]) -> tuple[str, int]:

@@ -9,6 +9,7 @@ PAGES = "page_id long, url string, html string"
 ALONE = {
     None: "",
     "": "",
+    f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}",
     "plain &lt;text&gt; 1 < 2": "plain <text> 1 < 2",
     "<title>t</title><script>a='</p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p>one\n  <b>t</b>wo": "one two",
     "<p title='a > b'>x&nbsp;&#233;&amp;amp;<br>y<p>z</b></i><ul><li>1<li>2</ul>": "x é&amp;\ny\nz\n1\n2",
