@@ -58,7 +58,7 @@ def test_code_lengths_equal_the_textbook_method(spark, order):
 
 
 def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
-    tree = train_languages(frame(spark, LESSONS, LABELLED), order=2, max_grams=80).trees["en"]
+    tree = train_languages(frame(spark, LESSONS, LABELLED), order=2, max_grams=3 * 40).trees["en"]
     assert len(tree.grams) == 40
     for context in (b"th", b"e ", b"zz"):
         grams = (int.from_bytes(b"\x01" + context) << 8) + np.arange(256)
