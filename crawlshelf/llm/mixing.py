@@ -107,10 +107,14 @@ def _targets(docs: DataFrame, weights: DataFrame, total_ratio: float, max_repeat
 
 
 def _rank() -> Column:
-    """Random odds over inclusion odds. The probabilities lie between 0 and 1 and are expected to yield the target."""
-    fraction, draw = F.col("fraction"), F.col("doc.draw")
-    inclusion = fraction + fraction * (1 - fraction) * (F.col("doc.preference") - F.col("usual"))
-    return F.try_divide(draw / (1 - draw), F.try_divide(inclusion, 1 - inclusion))
+    """Random odds over inclusion odds.
+
+    For a source's fraction f and a document's lead d over the usual preference, the inclusion probability is
+    f + f(1 - f)d. That lies between 0 and 1 and is expected to yield the target.
+    """
+    fraction, draw, lead = F.col("fraction"), F.col("doc.draw"), F.col("doc.preference") - F.col("usual")
+    included, left_out = fraction * (1 + (1 - fraction) * lead), (1 - fraction) * (1 - fraction * lead)
+    return draw / (1 - draw) * F.try_divide(left_out, included)
 
 
 def _key() -> Column:
