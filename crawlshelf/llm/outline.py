@@ -22,14 +22,6 @@ BLOCKS = HEADINGS | set(
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 CONTAINERS = {"dl", "menu", "ol", "table", "ul"}
 
-# Elements, and words in classes, ids and roles, that mark what surrounds an article.
-FURNITURE_ELEMENTS = {"aside", "button", "dialog", "footer", "menu", "nav", "select", "svg", "template"}
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?

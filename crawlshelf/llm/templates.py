@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import by_portion, portions
-from crawlshelf.llm.outline import BLOCKS, FURNITURE_ELEMENTS, FURNITURE_WORDS, HEADINGS, Element, Outline
+from crawlshelf.llm.outline import BLOCKS, HEADINGS, Element, Outline
 from crawlshelf.operators.skew import salted_join
 from crawlshelf.sources.scratch import materialize
 
@@ -22,6 +22,15 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # Where no article is declared, a block with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.7
 
+# Elements, and words in classes, ids and roles, that mark what surrounds an article.
+FURNITURE_ELEMENTS = {"aside", "button", "dialog", "footer", "menu", "nav", "select", "svg", "template"}
+FURNITURE_WORDS = set(
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+)
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
 _CENSUS = pa.struct({"page": pa.int64(), "subtrees": pa.list_(pa.int64())})
 _CLEANED = pa.struct({"text": pa.string(), "n_template_chars": pa.int64()})
 
@@ -105,7 +114,8 @@ def _main_text(page: Outline, outside: set[int], inside: set[int]) -> tuple[str,
     if declared := next((places for name in ("article", "main") if size_of(places := named(name) & shown)), None):
         recurring = declared & _places([each for each in _blocks(page) if each.digest in inside])
         template = template - declared | (recurring if 2 * size_of(recurring) < size_of(declared) else set())
-        kept, links = declared - template, set()
+        headline = set() if named("h1") & declared else named("h1") & named("main") & shown
+        kept, links = (declared | headline) - template, set()
     else:
         kept, links = shown - template, named("a")
 
@@ -126,7 +136,8 @@ def _furniture(page: Outline, sizes: list[int], declared: set[int]) -> list[Elem
         if each.name in FURNITURE_ELEMENTS or "hidden" in hints:
             found.append(each)
         elif each.name not in HEADINGS and each.name not in ("html", "body", "main"):
-            is_header = (each.name == "header" or "header" in hints) and each.start not in declared
+            is_own = each.start in declared or hints & ARTICLE_WORDS
+            is_header = (each.name == "header" or "header" in hints) and not is_own
             if is_header or each.name == "form" or hints & FURNITURE_WORDS:
                 holds_most = 2 * (before[each.stop] - before[each.start]) > before[-1]
                 if each.name == "header" or not (holds_most and each.start <= landmark < each.stop):

@@ -16,6 +16,8 @@ ALONE = {
     "<header>h</header><nav>n</nav><div class=cookieNotice>c</div><p>text</p><aside>s</aside><form>f</form>": "text",
     "<p>lead</p><article><header><h1>T</h1></header>a<span class='ad'>x</span>b</article>": "T\nab",
     "<main><p>text<div id='comments'><article>reply</article></div><p hidden>no</main>": "text",
+    "<h1>Site</h1><main><h1>T</h1><article>text</article></main>": "T\ntext",
+    "<div class=site-header>Site</div><div class=entry-header><h1>T</h1></div><p>text": "T\ntext",
     "<form><div class='has-sidebar'><h1>T</h1><p>the whole page</div></form>": "T\nthe whole page",
     "<div><a href=/>Home</a> | <a href=/a>About us</a></div><p>See <a href=/b>this</a> as well": "See this as well",
     "<ul><li class=share>s<li>item</ul><p>cut off <a href='": "item\ncut off",
