@@ -5,8 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from crawlshelf.session import create_session
+from crawlshelf.sources.scratch import scratch_scope
 
 # Functions that run in tasks travel with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["create_session"]
+__all__ = ["create_session", "scratch_scope"]

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from crawlshelf.functions.patterns import InvalidPattern
 from crawlshelf.jobs import Job, all_jobs
@@ -28,12 +28,13 @@ def _is_paced(job: Job) -> bool:
     return "pace" in inspect.signature(job).parameters
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlshelf", description="Crawl-data analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"))
+        command.description = description
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder that holds the input tables")
         options = _plain_parameters(job) | (_plain_parameters(Pace) if _is_paced(job) else {})
@@ -49,8 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser = _parser(jobs or all_jobs())
     arguments = parser.parse_args(argv)
 
     def values_for(target: Job | type) -> dict[str, object]:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -54,6 +54,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return stored
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and free all tables that were made on the way to it."""
+    with scratch_scope(spark):
+        stored = materialize(compute())
+        _scope.get().remove(_folders[stored])
+    if (made := _scope.get()) is not None:
+        made.append(_folders[stored])
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables of `materialize` early, once nothing that is still to be computed reads them."""
     for table in tables:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlshelf.sources import files
 from crawlshelf.sources.folders import Source
-from crawlshelf.sources.scratch import materialize, scratch_scope, shared_dir
+from crawlshelf.sources.scratch import materialize, materialize_alone, scratch_scope, shared_dir
 from crawlshelf.sources.table import DELTAS_PER_COMPACTION, Table
 from tests.support.tables import settings
 
@@ -57,7 +57,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, t
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
     with settings(spark, shared), scratch_scope(spark):
         assert ids(materialize(spark.range(2))) == [0, 1]
-        assert list(tmp_path.rglob("*.parquet"))
+        assert ids(materialize_alone(spark, lambda: materialize(spark.range(3)).where("id > 1"))) == [2]
+        assert list(tmp_path.rglob("*.parquet")) and len(list(tmp_path.iterdir())) == 2
     assert not list(tmp_path.iterdir())
 
 
