@@ -3,6 +3,8 @@
 Each stage takes the documents that the stage before it kept. All but the last return them in the same columns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from crawlshelf.llm.mixing import measured
 from crawlshelf.llm.near_duplicates import drop_near_duplicates
 from crawlshelf.llm.pieces import Vocabulary, encode
 from crawlshelf.llm.quality import described, train_ranker
-from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.scratch import materialize, materialize_alone
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each one's result is written to shared storage and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
