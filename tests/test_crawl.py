@@ -17,7 +17,7 @@ SETUP = {
 }
 
 
-def test_a_crawl_follows_links_retries_waits_for_answers_and_ends(spark, tmp_path):
+def test_a_crawl_follows_links_retries_waits_for_answers_and_ends(spark, few_partitions, tmp_path):
     def cycle(pace=Pace(), **responses):
         folder = write_tables(tmp_path / "in", **responses)
         live_crawl_loop(spark, folder, tmp_path, pace=pace, budget=2, max_retries=1)

@@ -25,6 +25,8 @@ from tests.support.tables import (
     write_tables,
 )
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 # Each job's streamed tables, and the main table it writes.
 STREAMS = {
     "stream_catalogue_upsert": (["book_records"], "book_catalogue"),

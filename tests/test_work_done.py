@@ -9,6 +9,8 @@ from crawlshelf.plans import pages
 from tests.support.plans import watched
 from tests.support.tables import SITE, at, attempt, page, record, settings, write_tables
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 STORED = 6000
 
 
@@ -42,7 +44,7 @@ def request(number):
 )
 def test_a_small_batch_neither_reads_nor_shuffles_nor_rewrites_what_is_stored(spark, as_if_large, tmp_path, name):
     # Small pages stand in for the many row groups of a large table.
-    with settings(spark, {"parquet.page.row.count.limit": "100", "spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
         all_jobs()[name](spark, write_tables(tmp_path / "in", **history()), tmp_path)
         folder = write_tables(
             tmp_path / "in",
