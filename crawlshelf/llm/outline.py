@@ -38,6 +38,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     name: str
     attributes: str
+    depth: int
     start: int
     """The place of its first piece in the page's `pieces`; `stop` is the place after its last."""
     stop: int = 0
@@ -56,6 +57,10 @@ class Element:
                 words.add("hidden")
         return words
 
+    def slot(self) -> int:
+        """A hash of its place in the layout, whatever fills it."""
+        return _digest([str(self.depth), self.name, *sorted(self.hints())])
+
 
 class Outline:
     """`pieces` are the decoded texts of a page, with None between blocks. `elements` are those that hold text."""
@@ -63,7 +68,7 @@ class Outline:
     def __init__(self, markup: str):
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
-        self._open = [Element("", "", 0)]
+        self._open = [Element("", "", 0, 0)]
         self._depths: dict[str, list[int]] = {}
         for _, slash, name, attributes, text in _TOKEN.findall(markup):
             if text:
@@ -91,7 +96,7 @@ class Outline:
             self.pieces.append(None)
         if not is_end and name not in VOID and (name in BLOCKS or name == "a" or not attributes.endswith("/")):
             self._depths.setdefault(name, []).append(len(self._open))
-            self._open.append(Element(name, attributes, len(self.pieces)))
+            self._open.append(Element(name, attributes, len(self._open), len(self.pieces)))
 
     def _depth_of(self, *names: str) -> int:
         """How deep the innermost open element of one of these names lies, or 0."""

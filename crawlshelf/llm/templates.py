@@ -1,8 +1,9 @@
 """The main text of web pages, by removing each site's template (Bar-Yossef and Rajagopalan, 2002).
 
 Every block element's subtree is hashed, Spark counts on how many of a host's pages each hash occurs, and the
-subtrees that recur across many of them are deleted. Adverts, comments and some menus differ from page to page, and
-some hosts have a single page, so whatever the markup itself calls furniture goes as well.
+subtrees that recur across many of them are deleted. Adverts and teasers take turns, so each is on few pages; they
+are known by their slot in the layout, which holds little but recurring subtrees. Comments never recur, and some
+hosts have a single page, so whatever the markup itself calls furniture goes as well.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,9 @@ from crawlshelf.operators.skew import salted_join
 from crawlshelf.sources.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+# Subtrees take turns in a slot if this share of its fillings recurs. They are then template from a smaller share on.
+ROTATING_SLOT_SHARE = 0.7
+ROTATING_PAGE_SHARE = 0.01
 # Where no article is declared, a block with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.7
 
@@ -31,7 +35,8 @@ FURNITURE_WORDS = set(
 )
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
-_CENSUS = pa.struct({"page": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_SUBTREE = pa.struct({"subtree": pa.int64(), "slot": pa.int64()})
+_CENSUS = pa.struct({"page": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
 _CLEANED = pa.struct({"text": pa.string(), "n_template_chars": pa.int64()})
 
 
@@ -66,20 +71,24 @@ def main_texts(
 def site_templates(pages: DataFrame, outside: Recurrence, inside: Recurrence) -> DataFrame:
     """For each `host` with a template, the hashes that recur by either rule.
 
-    A list is no longer than the number of subtrees on the host's average page, divided by the rule's share.
+    A list is no longer than the number of subtrees on the host's average page, divided by the least share that counts.
     """
-    census = by_portion(_census, "html", "page long, subtrees array<long>")
+    census = by_portion(_census, "html", "page long, subtrees array<struct<subtree long, slot long>>")
     outlines = pages.where("host is not null").select("host", census.alias("census")).select("host", "census.*")
-    outlines = materialize(outlines.distinct())
-    counts = outlines.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    frequent = materialize(counts.where(F.col("count") >= min(outside.pages, inside.pages)))
-    totals = materialize(outlines.groupBy("host").agg(F.count("*").alias("total")))
+    outlines = materialize(outlines.groupBy("host", "page").agg(F.min("subtrees").alias("subtrees")))
+    count, total = F.col("count"), F.col("total")
+    subtrees = outlines.select("host", F.inline("subtrees")).groupBy("host", "subtree")
+    counts = materialize(subtrees.agg(F.count("*").alias("count"), F.min("slot").alias("slot")))
+    rotates = F.sum(F.when(count > 1, count)) >= ROTATING_SLOT_SHARE * F.sum(count)
+    slots = counts.groupBy("host", "slot").agg(rotates.alias("rotates")).where("rotates is not null")
+    slots = materialize(slots.join(outlines.groupBy("host").agg(F.count("*").alias("total")), "host"))
+    share = F.when(F.col("rotates"), min(ROTATING_PAGE_SHARE, outside.share)).otherwise(outside.share)
     recurs = {
-        name: (F.col("count") >= rule.pages) & (F.col("count") >= rule.share * F.col("total"))
-        for name, rule in {"outside": outside, "inside": inside}.items()
+        "outside": (count >= outside.pages) & (count >= share * total),
+        "inside": (count >= inside.pages) & (count >= inside.share * total),
     }
     return (
-        salted_join(frequent, totals, ["host"])
+        salted_join(counts.where(count >= min(outside.pages, inside.pages)), slots, ["host", "slot"])
         .where(recurs["outside"] | recurs["inside"])
         .groupBy("host")
         .agg(*(F.collect_list(F.when(test, F.col("subtree"))).alias(name) for name, test in recurs.items()))
@@ -87,8 +96,10 @@ def site_templates(pages: DataFrame, outside: Recurrence, inside: Recurrence) ->
 
 
 def _census(markups: pa.Array) -> pa.Array:
-    outlines = map(Outline, markups.to_pylist())
-    return pa.array([(page.digest, sorted({each.digest for each in _blocks(page)})) for page in outlines], _CENSUS)
+    def counted(page: Outline) -> tuple[int, list[tuple[int, int]]]:
+        return page.digest, list({each.digest: each.slot() for each in _blocks(page)}.items())
+
+    return pa.array([counted(Outline(markup)) for markup in markups.to_pylist()], _CENSUS)
 
 
 def _clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

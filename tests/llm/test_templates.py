@@ -48,6 +48,14 @@ def test_unmarked_subtrees_go_only_where_they_recur(spark, as_if_large):
     assert texts[20:] == [f"Welcome to our site\n{prose(number, 9)} our\nPrinted on paper" for number in (20, 21)]
 
 
+def test_adverts_that_take_turns_go_but_equally_common_paragraphs_stay(spark):
+    def page(number):
+        return f"<div class=k7><p>Offer {number % 8}</div><div><p>{prose(number, 9)}<p>Saying {number % 8}</div>"
+
+    texts = extracted(spark, [("//site.example/", page(number)) for number in range(32)])
+    assert texts == [f"{prose(number, 9)}\nSaying {number % 8}" for number in range(32)]
+
+
 def test_an_article_loses_its_standing_notice_but_copies_stay_whole(spark):
     notices = [("//a.example/", f"<article><p>{prose(seed, 30)}<p>Support us</article>") for seed in range(10)]
     copies = [("//b.example/", "<p>the same page</p>")] * 10
