@@ -219,5 +219,6 @@ def stream_overdue_requests(
 
     job.for_each_batch(requests.unionByName(timely, allowMissingColumns=True), handle, mode="append")
     tally = [F.count_distinct("event_id").alias("timely_attempts"), F.bool_or(succeeded()).alias("served")]
-    tallied = watched.read().join(matched.read().groupBy("request_id").agg(*tally), "request_id", "left")
+    tallies = matched.read().groupBy("request_id").agg(*tally)
+    tallied = watched.read().dropDuplicates(["request_id"]).join(tallies, "request_id", "left")
     return tallied.where("served is not true").drop("served").fillna({"timely_attempts": 0})
