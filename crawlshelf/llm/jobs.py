@@ -11,8 +11,8 @@ from crawlshelf.llm.near_duplicates import Similarity, near_duplicate_groups
 from crawlshelf.llm.pieces import Vocabulary, decoded, encode
 from crawlshelf.llm.quality import described, train_ranker
 from crawlshelf.llm.repeats import remove_repeats
+from crawlshelf.llm.secret_forest import train_forest
 from crawlshelf.llm.secret_labels import evident_findings, starter_findings
-from crawlshelf.llm.secrets import train_forest
 from crawlshelf.llm.templates import main_texts
 from crawlshelf.sources.scratch import materialize
 
@@ -21,8 +21,8 @@ MIX_RATIO = 1.5
 MAX_REPEATS = 2
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def html_extraction(spark: SparkSession, input_dir: str) -> DataFrame:

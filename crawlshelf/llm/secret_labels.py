@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlshelf.llm.secrets import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS, candidates
+from crawlshelf.llm.secret_forest import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS, candidates
 from crawlshelf.sources.local import local_table
 
 # In a shape, {name:n} stands for n random items of the alphabet of that name, and {name:n:m} for n to m.

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.jobs import secret_scan
+from crawlshelf.llm.secret_forest import train_forest
 from crawlshelf.llm.secret_labels import starter_findings
-from crawlshelf.llm.secrets import train_forest
 from tests.llm.corpus import cluttered, frame, prose, stored
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
