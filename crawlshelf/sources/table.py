@@ -46,9 +46,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions)
 
-    def has(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions)
-
     def superseded(self) -> list[str]:
         """The folders that no longer contribute rows, for a retention policy to act on."""
         return [version.path for version in self.versions[: -len(self._live())]]
