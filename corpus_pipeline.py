@@ -1,6 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the documents that the stage before it kept. All but the last return them in the same columns.
+Every stage reads texts whole, leaves out any further columns, and turns an empty table into an empty one.
 """
 
 from functools import partial
@@ -19,32 +20,44 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. It learns from the folder's `labels`."""
+    """Drop the documents that the quality classifier rejects. It learns from the folder's `labels`.
+
+    Only the text counts, a null one as empty, so equal texts and repeated rows stay or go together.
+    """
     docs = described(docs.select(COLUMNS))
     ranker = train_ranker(materialize(docs.select("doc_id", "features")), read_table(spark, sf_dir, "labels"))
     return ranker.judge(docs).where("predicted = 1").select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80% alike, keep the one with the smallest id."""
+    """Of documents whose five-word shingles are 80% alike, keep the one with the smallest id.
+
+    Documents without words or without an id are like no other and stay. Identical rows stay once.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Documents without any stay as they are."""
+    """Replace credentials by a marker. Documents without any, null and empty texts among them, stay as they are.
+
+    No row is dropped or merged. `n_chars` follows a redacted text.
+    """
     n_chars = F.when(F.size("findings") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     scanned = scanned_for_secrets(docs.select(COLUMNS))
     return scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents to the sources' target weights. A document taken twice comes as two rows."""
+    """Sample and repeat documents to the sources' target weights. A document taken twice comes as two rows.
+
+    Documents without words go. A null source is a source of its own, and identical rows are taken equally often.
+    """
     _, mix = standard_mix(docs)
     return mix.take(measured(docs.select(COLUMNS))).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into SentencePiece ids."""
+    """Turn every text into SentencePiece ids, one row per row. A null text gives null, an empty one no ids."""
     encoded = encode(docs, Vocabulary.load())
     return encoded.select("doc_id", "lang", "source", "token_ids", F.array_size("token_ids").alias("n_tokens"))
 
