@@ -2,7 +2,7 @@
 
 The distinct words of a batch are concatenated and their suffixes sorted. A binary search for each piece of the
 vocabulary gives the range of its occurrences; every occurrence is an edge between two positions. The edges are
-sorted by position and relaxed, which leaves the best path through each word.
+sorted by position and relaxed, in all words side by side, which leaves the best path through each.
 
 In a unigram model any edge may follow any other. In a merge (BPE) model an edge may follow only a piece from which
 merging would keep it apart. Just one path consists of such neighbours, and it is the one that merging produces.
@@ -10,7 +10,8 @@ merging would keep it apart. Just one path consists of such neighbours, and it i
 
 import os
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from crawlshelf.llm.suffixes import sort_suffixes
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 INDEX_BYTES = 1 << 17
-# A task forgets the words and piece pairs it has seen once there are this many.
-REMEMBERED = 300_000
+# A task remembers the verdicts on so many pairs of pieces. The number is prime, to spread the pairs.
+PAIR_SLOTS = 2_000_003
 
 _UNREACHED = float("-inf")
 
@@ -35,13 +36,10 @@ _UNREACHED = float("-inf")
 class Vocabulary:
     """Pieces by id, with spaces as spaces; None stands for control and byte pieces. `byte_ids` spell any byte."""
 
-    def __init__(
-        self, pieces: Sequence[str | None], scores: Sequence[float], byte_ids: Sequence[int], by_merges: bool
-    ):
-        self.pieces, self.scores, self.byte_ids, self.by_merges = pieces, scores, np.array(byte_ids), by_merges
+    def __init__(self, pieces: Sequence[str | None], scores: Sequence[float], byte_ids: Sequence[int], by_merges: bool):
+        self.pieces, self.by_merges = pieces, by_merges
+        self.scores, self.byte_ids = np.array(scores), np.array(byte_ids)
         self.score_of = {piece: score for piece, score in zip(pieces, scores) if piece}
-        if any(" " in piece.lstrip(" ") for piece in self.score_of):
-            raise ValueError("pieces that span several words are not supported")
         spellings = [(piece or "").encode() for piece in pieces]
         for byte, number in enumerate(byte_ids):
             spellings[number] = bytes([byte])
@@ -51,6 +49,9 @@ class Vocabulary:
         # No UTF-8 text holds the byte 0xFF, so the suffixes that begin with a piece lie between these two bounds.
         self.upper_bounds = np.array([spelling + b"\xff" for spelling, _ in searched])
         self.lower_bounds = np.array([spelling for spelling, _ in searched], self.upper_bounds.dtype)
+        # A word ends between two characters whose adjoining bytes are side by side in no piece.
+        self.ends_word = np.arange(1 << 16) & 0xC0 != 0x80
+        self.ends_word[_byte_pairs(np.frombuffer(b"\xff".join(spellings), np.uint8))] = False
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -69,17 +70,23 @@ class Vocabulary:
         # A merge model's scores are ranks, a unigram model's are logarithms of probabilities.
         return cls(pieces, scores, byte_ids, by_merges=all(score.is_integer() for score in scores))
 
-    def survive_merging(self, *numbers: int) -> bool:
-        """Whether merging the characters of these pieces, best pair first, ends in just these pieces."""
-        wanted = [self.pieces[number] for number in numbers if self.pieces[number]]
-        parts, score_of = list("".join(wanted)), self.score_of
-        while len(parts) > 1:
-            scores = [score_of.get(left + right, _UNREACHED) for left, right in zip(parts, parts[1:])]
-            if (best := max(scores)) == _UNREACHED:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == wanted
+    def stay_apart(self, first: int, second: int) -> bool:
+        """Whether merging the characters of two pieces, best pair first, ends in just these pieces."""
+        head, tail, score_of = self.pieces[first] or "", self.pieces[second] or "", self.score_of.get
+        parts = list(head + tail)
+        scores = [score_of(left + right, _UNREACHED) for left, right in zip(parts, parts[1:])]
+        seam = len(head) - 1
+        while scores and (best := max(scores)) > _UNREACHED:
+            if (at := scores.index(best)) == seam:
+                return False
+            seam -= at < seam
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at], _UNREACHED)
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1], _UNREACHED)
+        return len(parts) == bool(head) + bool(tail)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -87,7 +94,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The ids are those of the SentencePiece library, except that a literal U+2581 is spelled in bytes rather than
     read as a space, so that every text decodes to itself. Invalid UTF-8 counts as U+FFFD. Of unigram paths with
-    equal scores, the one whose last piece is longest wins. Every row is encoded by itself.
+    equal scores, the one whose last piece is longest wins. Every row is encoded by itself and whole, so repeated rows
+    agree and no rows give none. Other columns are passed on.
     """
     text = F.make_valid_utf8("text")
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise(F.col("text"))
@@ -103,66 +111,74 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words, self.paths = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-        self.may_follow: dict[int, bool] = {}
+
+    @cached_property
+    def verdicts(self) -> np.ndarray:
+        """In each slot, twice the last pair that fell there, plus 1 if its pieces stay apart."""
+        return np.full(PAIR_SLOTS, -1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat(texts)
         begins_word = np.zeros(len(data) + 1, bool)
-        begins_word[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        begins_word[1:-1] = self.vocabulary.ends_word[_byte_pairs(data)]
         begins_word[offsets] = True
         bounds = np.flatnonzero(begins_word)
         words = binary(data, bounds).dictionary_encode()
-        paths = self._paths_of(words.dictionary).take(words.indices)
+        found = [self._best_paths(*flat(words.dictionary[part])) for part in portions(words.dictionary, INDEX_BYTES)]
+        paths = pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks().take(words.indices)
         ids = lists(paths.values, paths.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
         return pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
 
-    def _paths_of(self, words: pa.Array) -> pa.Array:
-        if max(len(self.words), len(self.may_follow), self.words.nbytes // 64) > REMEMBERED:
-            self.words, self.paths, self.may_follow = self.words[:0], self.paths[:0], {}
-        new = words.filter(pc.invert(pc.is_in(words, self.words)))
-        found = [self._best_paths(*flat(new[portion])) for portion in portions(new, INDEX_BYTES)]
-        self.words, self.paths = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.paths, *found])
-        return self.paths.take(pc.index_in(words, self.words))
-
     def _best_paths(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Relax the edges from left to right, then walk back from the end."""
-        vocabulary, may_follow = self.vocabulary, self.may_follow
-        scores, count, by_merges = vocabulary.scores, len(vocabulary.pieces), vocabulary.by_merges
-        nothing = int(vocabulary.byte_ids[0])
-        best, last = [0.0] + [_UNREACHED] * len(data), [nothing] * (len(data) + 1)
-        for start, stop, piece, begins_word in self._edges(data, offsets):
-            total = scores[piece] if begins_word else best[start] + scores[piece]
-            if total <= best[stop]:
-                continue
-            if by_merges:
-                if best[stop] != _UNREACHED:
-                    continue
-                before = nothing if begins_word else last[start]
-                if (allowed := may_follow.get(pair := before * count + piece)) is None:
-                    allowed = may_follow[pair] = vocabulary.survive_merging(before, piece)
-                if not allowed:
-                    continue
-            best[stop], last[stop] = total, piece
-        stops, at, sizes = [], len(data), vocabulary.sizes.tolist()
-        while at:
-            stops.append(at)
-            at -= sizes[last[at]]
-        stops.reverse()
-        return lists(np.array(last, np.int32)[stops], np.searchsorted(stops, offsets, "right"))
-
-    def _edges(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
-        """Every occurrence of a piece within a word, by position. A very long word is indexed in several parts."""
         vocabulary = self.vocabulary
-        depth = vocabulary.upper_bounds.itemsize
+        best, last = np.full(len(data) + 1, _UNREACHED), np.full(len(data) + 1, vocabulary.byte_ids[0])
+        best[0] = 0
+        for starts, stops, pieces in self._waves(data, offsets):
+            if vocabulary.by_merges:
+                wins = self._may_follow(last[starts], pieces)
+            else:
+                totals = best[starts] + vocabulary.scores[pieces]
+                np.maximum.at(best, stops, totals)
+                wins = np.flatnonzero(totals == best[stops])[::-1]
+            last[stops[wins]] = pieces[wins]
+        path, at, sizes = [], len(data), vocabulary.sizes[last].tolist()
+        while at:
+            path.append(at)
+            at -= sizes[at]
+        stops = np.array(path[::-1])
+        return lists(last[stops].astype(np.int32), np.searchsorted(stops, offsets, "right"))
+
+    def _may_follow(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        count = len(self.vocabulary.pieces)
+        pairs = before * count + pieces
+        verdicts = self.verdicts[pairs % PAIR_SLOTS]
+        if (is_new := verdicts >> 1 != pairs).any():
+            new, places = np.unique(pairs[is_new], return_inverse=True)
+            judged = 2 * new + [self.vocabulary.stay_apart(*divmod(pair, count)) for pair in new.tolist()]
+            self.verdicts[new % PAIR_SLOTS], verdicts[is_new] = judged, judged[places]
+        return (verdicts & 1).nonzero()[0]
+
+    def _waves(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The edges (starts, stops, pieces) within words, in groups of which each depends on earlier ones only.
+
+        Every path passes a position that no edge spans, so the text after it starts afresh, as if from position 0.
+        A very long word is indexed in several parts.
+        """
+        depth, word_ends = self.vocabulary.upper_bounds.itemsize, np.repeat(offsets[1:], np.diff(offsets))
         for at in range(0, len(data), INDEX_BYTES):
-            origin = max(0, at - depth)
-            starts, pieces = self._occurrences(data[origin : at + INDEX_BYTES + depth], depth)
-            starts += origin
-            stops, words = starts + vocabulary.sizes[pieces], np.searchsorted(offsets, starts, "right")
-            is_edge = (starts >= at) & (starts < at + INDEX_BYTES) & (stops <= offsets[words])
-            columns = (starts, stops, pieces, starts == offsets[words - 1])
-            yield from zip(*(column[is_edge].tolist() for column in columns))
+            margin = max(0, at - 2 * depth)
+            starts, pieces = self._occurrences(data[margin : at + INDEX_BYTES + depth], depth)
+            starts += margin
+            stops = starts + self.vocabulary.sizes[pieces]
+            stops[stops > word_ends[starts]] = 0
+            is_fresh = starts >= np.append(0, np.maximum.accumulate(stops)[:-1])
+            origins = np.maximum.accumulate(starts * is_fresh)
+            kept = np.flatnonzero((stops > at) & (stops <= at + INDEX_BYTES))
+            order = np.sort((stops - np.maximum(origins, at))[kept] << 32 | kept)
+            edges = np.stack([starts * (starts > origins), stops, pieces]).take(order & 0xFFFFFFFF, axis=1)
+            for first, end in pairwise([0, *np.flatnonzero(np.diff(order >> 32)) + 1, len(order)]):
+                yield edges[:, first:end]
 
     def _occurrences(self, data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Where which piece starts, by position. The bytes of a character that is no piece are pieces themselves."""
@@ -182,6 +198,10 @@ class _Encoder:
         return edges >> 32, edges & 0xFFFFFFFF
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def _spell(spellings: pa.Array, token_ids: pa.Array) -> pa.Array:
     ids = token_ids.flatten()
     is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
