@@ -1,4 +1,5 @@
 """Turning a crawl into training data for language models: extraction, filtering, deduplication, mixing and search.
 
-Each module holds one operator on DataFrames; `jobs` applies them to the tables of a folder.
+Each module holds one operator on DataFrames; `jobs` applies them to the tables of a folder. All of them read
+texts whole, however long, and turn an empty table into an empty result. Their working columns never clash with yours.
 """

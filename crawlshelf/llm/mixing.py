@@ -67,7 +67,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, total_ratio: float = 1.0, max_
     No target exceeds `max_repeats` times its source's size; the excess goes to the others by weight. Each source's
     words end within half a document of its target, identical rows counting as one document. A null source is a source
     like any other, and a source without a positive weight gets nothing. Documents without words are never taken.
-    `docs` is read several times, so it should be a stored table without the texts.
+    A long document is taken whole or not at all, documents of equal rank share their fate, and no documents give an
+    empty mix. `docs` is read several times, so it should be a stored table without the texts.
     """
     docs = docs.select("source", "size", "draw", "preference")
     sources = materialize(_targets(docs, weights, total_ratio, max_repeats))

@@ -62,7 +62,9 @@ class Ranker:
     def judge(self, docs: DataFrame) -> DataFrame:
         """To `described` documents add or replace `score` and `predicted`, which is 1 from a score of 0.5 on.
 
-        The score is the chance of being preferred to a document on the threshold. Equal texts score alike.
+        The score is the chance of being preferred to a document on the threshold. It follows from the whole text
+        alone, so equal texts score alike and a null text like the empty one. No rows give none, and other columns are
+        passed on.
         """
         score = 1 / (1 + F.exp(self.threshold - _strength(self.weights)))
         return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

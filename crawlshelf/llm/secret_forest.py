@@ -93,7 +93,8 @@ class SecretForest:
         """Add or replace `findings` (start from 0 and size in characters, score) and the `redacted` form of `text`.
 
         A candidate that scores `threshold` or more is a finding. A null text has none and stays null; a null path
-        counts as empty. Every row is scanned by itself, and no finding repeats the secret.
+        counts as empty. Every row is scanned by itself and whole, so repeated rows agree and no rows give none. Other
+        columns are passed on. No finding repeats the secret.
         """
         path = F.lit(None).cast("string") if path is None else path
 

@@ -57,8 +57,9 @@ def main_texts(
     block, with references decoded and white space collapsed. Articles may well share a paragraph, so `inside` a
     declared one it takes more to be template than `outside`, and one that mostly recurs is a copy and stays whole.
 
-    A null or empty page has the empty text. Pages with the same content count once, and each of them gets a row.
-    A page without a host has no template. Other columns are ignored.
+    A null or empty page has the empty text, and a long one is read to its end. Pages with the same content count once,
+    and each of them gets a row. A page without a host has no template; a null id is passed on. No pages give no
+    rows, and other columns are ignored.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     markup = F.coalesce(F.make_valid_utf8("html"), F.lit(""))
