@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from crawlshelf.llm.batches import by_portion, lists, matrix, matrix_rows, offsets_of, ranges, sums
 from crawlshelf.llm.words import scrambled, shingle_sets, words_of
 from crawlshelf.operators.graph import components
-from crawlshelf.operators.skew import first_per_group, salted_join
+from crawlshelf.operators.skew import counted_join, first_per_group, salted_join
 from crawlshelf.sources.scratch import materialize
 
 BLOCK_SHINGLES = 200_000
@@ -99,11 +99,11 @@ def near_duplicate_groups(
     sketch = by_portion(similarity.sketch, "text", "n_shingles long, fingerprint binary, halves array<long>")
     sketches = materialize(texts.withColumn("sketch", sketch).select("doc_id", "digest", "sketch.*"))
     linkable = sketches.where("doc_id is not null and n_shingles > 0")
-    sets = first_per_group(linkable, ["fingerprint"], ["doc_id", "digest"], uses=F.count("*"))
+    sets = first_per_group(linkable, ["fingerprint"], ["doc_id", "digest"], count=F.count("*"))
     sets = materialize(sets.withColumn("member", F.monotonically_increasing_id()))
 
-    originals = sets.where("uses > 1").select("fingerprint", F.col("doc_id").alias("root"))
-    copies = salted_join(linkable.select("fingerprint", "doc_id"), originals, ["fingerprint"])
+    originals = sets.where("count > 1").select("fingerprint", "count", F.col("doc_id").alias("root"))
+    copies = counted_join(linkable.select("fingerprint", "doc_id"), originals, ["fingerprint"])
     links = copies.select("doc_id", "root").union(_verified_links(sets, texts, similarity, block_shingles))
     groups = components(links.toDF("src", "dst").where("src != dst")).toDF("doc_id", "component")
     return (
@@ -129,13 +129,13 @@ def _circles(sets: DataFrame) -> DataFrame:
     held = F.col("halves")
     keys = F.transform(held, lambda one, at: F.transform(F.slice(held, 1, at), lambda other: F.xxhash64(one, other)))
     entries = materialize(
-        salted_join(halves, shared, ["half"])
+        counted_join(halves, shared, ["half"])
         .groupBy("member")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("typicality"))
     ).select("member", "typicality", F.explode(F.flatten(keys)).alias("key"))
     pivot = F.max_by("member", F.struct("typicality", "member")).alias("pivot")
-    buckets = materialize(entries.groupBy("key").agg(pivot, F.count("*").alias("size")).where("size > 1").drop("size"))
-    return salted_join(entries.drop("typicality"), buckets, ["key"]).select("pivot", "member").distinct()
+    buckets = materialize(entries.groupBy("key").agg(pivot, F.count("*").alias("count")).where("count > 1"))
+    return counted_join(entries.drop("typicality"), buckets, ["key"]).select("pivot", "member").distinct()
 
 
 def _verified_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
