@@ -123,7 +123,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _circles(sets: DataFrame) -> DataFrame:
-    """Each (`pivot`, `member`) that share a bucket. A half key that no other set has cannot fill a bucket."""
+    """Each (`pivot`, `member`). A pivot hands its members over to the most typical pivot that it meets itself."""
+    met = materialize(_pivots_met(sets))
+    heirs = met.groupBy(F.col("member").alias("pivot")).agg(F.max("pivot")["member"].alias("heir"))
+    handed = salted_join(met.withColumn("pivot", F.col("pivot.member")), heirs, ["pivot"])
+    return handed.select(F.col("heir").alias("pivot"), F.explode(F.array("member", "heir")).alias("member")).distinct()
+
+
+def _pivots_met(sets: DataFrame) -> DataFrame:
+    """Each `member` with the `pivot` of each of its buckets. A half key that no other set has cannot fill a bucket."""
     halves = sets.select("member", F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").count().where("count > 1"))
     held = F.col("halves")
@@ -133,7 +141,7 @@ def _circles(sets: DataFrame) -> DataFrame:
         .groupBy("member")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("typicality"))
     ).select("member", "typicality", F.explode(F.flatten(keys)).alias("key"))
-    pivot = F.max_by("member", F.struct("typicality", "member")).alias("pivot")
+    pivot = F.max(F.struct("typicality", "member")).alias("pivot")
     buckets = materialize(entries.groupBy("key").agg(pivot, F.count("*").alias("count")).where("count > 1"))
     return counted_join(entries.drop("typicality"), buckets, ["key"]).select("pivot", "member").distinct()
 
