@@ -23,7 +23,7 @@ from crawlshelf.llm.batches import by_portion, lists, matrix, matrix_rows, offse
 from crawlshelf.llm.words import scrambled, shingle_sets, words_of
 from crawlshelf.operators.graph import components
 from crawlshelf.operators.skew import counted_join, first_per_group, salted_join
-from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.scratch import materialize, materialize_alone
 
 BLOCK_SHINGLES = 200_000
 # A member weighs this much beyond its shingles, which bounds the members of a block too.
@@ -92,7 +92,8 @@ def near_duplicate_groups(
     """For each row: `doc_id`, `n_shingles`, the smallest id that links reach as `component_id`, and `kept`.
 
     A text that is null or has no words is linked with nothing. Rows that share an id are one document, with the
-    links of all their texts. A row without an id has no links and no component, and is kept. Other columns are
+    links of all their texts. A row without an id has no links and no component, and is kept. A similarity right on
+    the threshold is a link, and long texts are compared whole. No documents give no rows, and other columns are
     ignored. `block_shingles` sets the memory of a task and never changes the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
@@ -115,11 +116,13 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that `near_duplicate_groups` keeps, with all their columns. Identical rows stay once."""
-    dropped = materialize(near_duplicate_groups(docs, similarity).where("not kept").select("doc_id").distinct())
-    shared_ids = docs.groupBy("doc_id").count().where("count > 1")
-    kept = salted_join(docs, dropped, ["doc_id"], "left_anti").select(docs.columns)
+    dropped = materialize_alone(
+        docs.sparkSession, lambda: near_duplicate_groups(docs, similarity).where("not kept").select("doc_id").distinct()
+    )
+    kept = salted_join(docs.select("doc_id", F.struct("*").alias("doc")), dropped, ["doc_id"], "left_anti")
     # Comparing whole rows costs a shuffle of the texts, which unique ids make needless.
-    return kept if shared_ids.isEmpty() else kept.distinct()
+    has_unique_ids = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return (kept if has_unique_ids else kept.distinct()).select("doc.*")
 
 
 def _circles(sets: DataFrame) -> DataFrame:
