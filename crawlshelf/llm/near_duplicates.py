@@ -28,8 +28,9 @@ from crawlshelf.sources.scratch import materialize, materialize_alone
 BLOCK_SHINGLES = 200_000
 # A member weighs this much beyond its shingles, which bounds the members of a block too.
 MEMBER_WEIGHT = 1_000
+PREFIX_MARGIN = 8
 
-_VERDICTS = "pivot long, member long, doc_id long, root long, tied boolean, n_shingles long, unlike_pivot array<long>"
+_VERDICTS = "pivot long, member long, doc_id long, root long, tied boolean, n_shingles long, prefix array<long>"
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,11 @@ class Similarity:
 
         roots = np.full(len(sets) + 1, np.iinfo(np.int64).max)
         np.minimum.at(roots, groups, members["doc_id"].to_numpy())
-        is_reported = ~held_by(pivot)[codes] & members["is_split"][0].as_py()
-        unlike_pivot = lists(shingles[is_reported], offsets_of(sums(is_reported, offsets)))
-        found = {"root": roots[groups], "tied": groups < 0, "n_shingles": sizes, "unlike_pivot": unlike_pivot}
+        is_unusual = ~held_by(pivot)[codes] & members["is_split"][0].as_py()
+        unusual = sums(is_unusual, offsets)
+        shown = np.minimum(unusual, sizes * (100 - self.percent) // 100 + 1 + PREFIX_MARGIN)
+        prefixes = lists(shingles[is_unusual][ranges(offsets_of(unusual)[:-1], shown)], offsets_of(shown))
+        found = {"root": roots[groups], "tied": groups < 0, "n_shingles": sizes, "prefix": prefixes}
         return pa.table({name: members[name] for name in ("pivot", "member", "doc_id")} | found)
 
 
@@ -179,9 +182,14 @@ def _verified_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, b
 
 
 def _possible_partners(verdicts: DataFrame, percent: int) -> DataFrame:
-    """Leave out members with so many shingles of their own that nobody in their circle can be similar to them."""
+    """Leave out the members to which nobody in their circle can be similar, by a prefix filter. It is exact.
+
+    Order all shingles by hash, the pivot's last. A set's prefix is as many shingles as a partner may lack, plus
+    PREFIX_MARGIN + 1, so similar sets have that many in common within their prefixes. A member whose prefix has more
+    shingles of its own than a partner may lack has too few left for that.
+    """
     own = (
-        verdicts.select("pivot", "member", F.explode("unlike_pivot").alias("shingle"))
+        verdicts.select("pivot", "member", F.explode("prefix").alias("shingle"))
         .groupBy("pivot", "shingle")
         .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
         .where("holders = 1")
