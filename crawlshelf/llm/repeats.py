@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from crawlshelf.llm.batches import binary, by_portion, flat, lists, offsets_of, portions, ranges, sums
 from crawlshelf.llm.suffixes import sort_suffixes
 from crawlshelf.llm.words import MIXERS
-from crawlshelf.operators.skew import salted_join
+from crawlshelf.operators.skew import counted_join
 from crawlshelf.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 18
@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = BLO
     end inside a character. `block_bytes` sets the memory of a task and never changes the result.
 
     A null text is empty. A null id comes after all others. Rows that share an id are separate documents, in the
-    order of their texts' hashes, so one of several identical rows keeps its text. Other columns are ignored.
+    order of their texts' hashes, so one of several identical rows keeps its text. A long text is searched whole, in
+    several blocks. No documents give no rows, and other columns are ignored.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be 2 or more")
@@ -86,10 +87,10 @@ def _contested_stretches(swept: DataFrame, width: int, block_bytes: int) -> Data
     """The bytes of the stretches that share their anchor with another."""
     stretches = swept.select("row", F.inline("stretches"))
     is_crowded = F.sum(F.col("size") + width - 1) > BLOCKS_PER_ANCHOR * block_bytes
-    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("uses"), is_crowded.alias("crowded"))
-    shared = materialize(anchors.where("uses > 1").drop("uses"))
+    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("count"), is_crowded.alias("crowded"))
+    shared = materialize(anchors.where("count > 1"))
     wanted = F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("wanted")
-    orders = materialize(salted_join(stretches, shared, ["anchor"]).groupBy("row").agg(wanted))
+    orders = materialize(counted_join(stretches, shared, ["anchor"]).groupBy("row").agg(wanted))
     return (
         swept.join(orders, "row")
         .select(*_ORDER, "bytes", "wanted")
@@ -118,8 +119,8 @@ def _repeats_in_crowds(stretches: DataFrame, width: int) -> DataFrame:
     windows = stretches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("size") - 1))).select(
         F.substring("bytes", F.col("step") + 1, width).alias("window"), place.alias("place")
     )
-    buckets = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.count("*").alias("uses"))
-    contested = salted_join(windows, materialize(buckets.where("uses > 1")), ["window"])
+    buckets = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
+    contested = counted_join(windows, materialize(buckets.where("count > 1")), ["window"])
     return contested.where("place > earliest").select("place.row", "place.start", F.lit(1).alias("size"))
 
 
@@ -188,7 +189,8 @@ def _cut_out(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _gram_hashes(data: np.ndarray, width: int) -> tuple[np.ndarray, int]:
     """The hash of the q-gram at each position, and q: the largest power of two within half a window."""
-    hashes, gram = data.astype(np.uint64), 1
+    gram = 8 if width >= 16 else 1
+    hashes = np.ndarray(max(len(data) - gram + 1, 0), f"<u{gram}", data, strides=1).astype(np.uint64)
     while 4 * gram <= width:
         ahead = hashes[gram:]
         hashes = hashes[: len(ahead)] * MIXERS[0]
