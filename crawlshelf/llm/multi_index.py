@@ -26,6 +26,7 @@ MAX_CENTROIDS = 1024
 ENTRIES_PER_CELL = 8
 KMEANS_ITERATIONS = 10
 CALIBRATION_QUERIES = 200
+TASK_QUERIES = 256
 
 _REQUEST = pa.schema(
     {"query_id": pa.int64(), "query": pa.list_(pa.float64()), "shard": pa.int32(), "cells": pa.list_(pa.int32())}
@@ -42,18 +43,23 @@ class Codebooks:
         front, back = np.hsplit(matrix(vectors), [self.front.shape[1]])
         return pa.array(_nearest(front, self.front) * len(self.back) + _nearest(back, self.back), pa.int32())
 
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        front, back = np.split(query, [self.front.shape[1]])
+        return self.front @ -front, self.back @ -back
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """The multi-sequence algorithm: all cells by rising summed distance, looking only at the frontier."""
-        halves = np.split(query, [self.front.shape[1]])
-        distances = [-centroids @ half for centroids, half in zip((self.front, self.back), halves)]
+        distances, width = self.distances(query), len(self.back)
         rows, columns = (np.argsort(each, kind="stable").tolist() for each in distances)
         front, back = (np.sort(each).tolist() for each in distances)
         frontier = [(front[0] + back[0], 0, 0)]
         while frontier:
-            _, row, column = heapq.heappop(frontier)
-            yield rows[row] * len(back) + columns[column]
-            if column + 1 < len(back):
-                heapq.heappush(frontier, (front[row] + back[column + 1], row, column + 1))
+            _, row, column = frontier[0]
+            yield rows[row] * width + columns[column]
+            if column + 1 < width:
+                heapq.heapreplace(frontier, (front[row] + back[column + 1], row, column + 1))
+            else:
+                heapq.heappop(frontier)
             if column == 0 and row + 1 < len(front):
                 heapq.heappush(frontier, (front[row + 1] + back[0], row + 1, 0))
 
@@ -99,15 +105,17 @@ class MultiIndex:
         return self._search(queries, count, max(budget, count + 1))
 
     def _search(self, queries: DataFrame, count: int, budget: int) -> DataFrame:
-        requests = queries.mapInArrow(
+        # A query is few bytes but much work, so the tasks are counted out here.
+        asked = queries.count()
+        requests = queries.repartition(asked // TASK_QUERIES + 1).mapInArrow(
             partial(_requests, self.codebooks, self.layout, budget),
             "query_id long, query array<double>, shard int, cells array<int>",
         )
         hits = search_shards(
             self.entries,
             requests,
-            queries.count(),
-            lambda entries, asked: _rerank(entries, asked, count),
+            asked,
+            lambda entries, wanted: _rerank(entries, wanted, count),
             "query_id long, vec_id long, score double",
         )
         return ranked(hits, count)
@@ -120,9 +128,8 @@ class MultiIndex:
         wanted = homes.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).join(sample, "query_id")
         sizes, needs = np.diff(self.layout.offsets), [0]
         for row in wanted.collect():
-            order, passed = np.fromiter(self.codebooks.traverse(np.array(row.query)), int), np.empty_like(sizes)
-            passed[order] = np.cumsum(sizes[order]) - sizes[order]
-            needs.extend(passed[row.cells] + 1)
+            summed = np.add.outer(*self.codebooks.distances(np.array(row.query))).ravel()
+            needs.extend(sizes @ (summed < summed[cell]) + 1 for cell in row.cells)
         return int(np.quantile(needs, recall, method="higher"))
 
 
