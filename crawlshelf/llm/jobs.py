@@ -8,7 +8,7 @@ from crawlshelf.llm.metric_tree import build_metric_forest
 from crawlshelf.llm.mixing import Mix, measured, plan_mix, repeating_weights
 from crawlshelf.llm.multi_index import build_multi_index
 from crawlshelf.llm.near_duplicates import Similarity, near_duplicate_groups
-from crawlshelf.llm.pieces import Vocabulary, decoded, encode
+from crawlshelf.llm.pieces import Vocabulary, round_trip
 from crawlshelf.llm.quality import described, train_ranker
 from crawlshelf.llm.repeats import remove_repeats
 from crawlshelf.llm.secret_forest import train_forest
@@ -63,10 +63,8 @@ def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
-    vocabulary = Vocabulary.load(model_path)
-    encoded = encode(read_table(spark, input_dir, "documents"), vocabulary)
-    intact = F.equal_null(decoded("token_ids", vocabulary), F.col("text")).alias("intact")
-    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), intact)
+    encoded = round_trip(read_table(spark, input_dir, "documents"), Vocabulary.load(model_path))
+    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), "intact")
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from crawlshelf.llm.suffixes import sort_suffixes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+BATCH_BYTES = 4 << 20
 INDEX_BYTES = 1 << 17
 # A task remembers the verdicts on so many pairs of pieces. The number is prime, to spread the pairs.
 PAIR_SLOTS = 2_000_003
@@ -97,9 +98,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     equal scores, the one whose last piece is longest wins. Every row is encoded by itself and whole, so repeated rows
     agree and no rows give none. Other columns are passed on.
     """
-    text = F.make_valid_utf8("text")
-    spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise(F.col("text"))
-    return docs.withColumn("token_ids", by_portion(_Encoder(vocabulary).encode, spaced, "array<int>", 4 << 20))
+    ids = by_portion(_Encoder(vocabulary).encode, F.make_valid_utf8("text"), "array<int>", BATCH_BYTES)
+    return docs.withColumn("token_ids", ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like `encode`, but also decode the ids in the same pass, and add or replace whether the text is `intact`."""
+    encoder = _Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        intact = pc.equal(_spell(vocabulary.spellings, ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, pc.coalesce(intact, texts.is_null())], ["ids", "intact"])
+
+    both = by_portion(there_and_back, F.make_valid_utf8("text"), "ids array<int>, intact boolean", BATCH_BYTES)
+    results = {"token_ids": F.col("token_ids.ids"), "intact": F.col("token_ids.intact")}
+    return docs.withColumn("token_ids", both).withColumns(results)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -118,7 +132,7 @@ class _Encoder:
         return np.full(PAIR_SLOTS, -1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat(texts)
+        data, offsets = flat(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, "")))
         begins_word = np.zeros(len(data) + 1, bool)
         begins_word[1:-1] = self.vocabulary.ends_word[_byte_pairs(data)]
         begins_word[offsets] = True

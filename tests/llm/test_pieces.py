@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from crawlshelf.llm.jobs import sentencepiece_round_trip
-from crawlshelf.llm.pieces import DEFAULT_MODEL, Vocabulary, decoded, encode
+from crawlshelf.llm.pieces import DEFAULT_MODEL, Vocabulary, decoded, encode, round_trip
 from tests.llm.corpus import cluttered, frame, prose, stored
 
 
@@ -20,7 +20,7 @@ def vocabulary():
     return Vocabulary.load()
 
 
-def round_trip(spark, vocabulary, texts):
+def checked_ids(spark, vocabulary, texts):
     docs = cluttered(frame(spark, [(None, text) for text in texts]).coalesce(2), "token_ids")
     rows = encode(docs, vocabulary).select("token_ids", decoded("token_ids", vocabulary).alias("back")).collect()
     assert [row.back for row in rows] == texts
@@ -32,13 +32,19 @@ def test_awkward_texts_get_the_ids_of_the_library(spark, vocabulary, library):
     texts = ["", " ", "a", "a", "  two  spaces ", "x" + " " * 41 + "y", "tab\t\r\n\0", "<s></s><0x41>", "ﬁ é 12 😀𐍈 梦"]
     texts += ["a" * 300_001, "𐍈é語" * 40_000, prose(1, 100_000)]
     texts += ["".join(chance.choices(pieces + [" "] * 3000, k=chance.randrange(40))) for _ in range(3000)]
-    assert round_trip(spark, vocabulary, texts) == library.encode(texts)
+    assert checked_ids(spark, vocabulary, texts) == library.encode(texts)
 
 
 def test_null_and_the_space_mark_survive(spark, vocabulary):
-    assert round_trip(spark, vocabulary, [None, "a▁b", "▁"])[0] is None
-    assert round_trip(spark, vocabulary, [None]) == [None]
-    assert round_trip(spark, vocabulary, []) == []
+    assert checked_ids(spark, vocabulary, [None, "a▁b", "▁"])[0] is None
+    assert checked_ids(spark, vocabulary, [None]) == [None]
+    assert checked_ids(spark, vocabulary, []) == []
+
+
+def test_a_round_trip_confirms_odd_texts(spark, vocabulary, library):
+    docs = cluttered(frame(spark, [(1, None), (1, ""), (None, " x")]).coalesce(1), "token_ids intact")
+    rows = round_trip(docs, vocabulary).select("token_ids", "intact").collect()
+    assert rows == [(None, True), ([], True), (library.encode(" x"), True)]
 
 
 def test_decoding_skips_what_spells_nothing(spark, vocabulary, library):
@@ -58,7 +64,7 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark):
 
     chance = random.Random(0)
     texts = ["bb"] + ["".join(chance.choices("aab b", k=chance.randint(1, 30))) for _ in range(200)]
-    paths = round_trip(spark, vocabulary, texts)
+    paths = checked_ids(spark, vocabulary, texts)
     assert [sum(vocabulary.scores[piece] for piece in path) for path in paths] == [best(f" {text}") for text in texts]
     assert [vocabulary.pieces[piece] for piece in paths[0]] == [" ", "bb"]
 
