@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import PORTION_BYTES, by_portion, flat, offsets_of, portions, sums
-from crawlshelf.operators.skew import top_per_group
+from crawlshelf.operators.running import ordered, position
+from crawlshelf.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 5
@@ -69,7 +70,8 @@ class LanguageModel:
         """Add or replace `lang_pred` and its posterior probability `score`, from `text` alone.
 
         A text that is null or has no letter is 'und' with score 0, and so is every text if no language was learned.
-        A tie goes to the language that sorts first. Every row is scored by itself.
+        A tie goes to the language that sorts first. Every row is scored by itself and on its whole text, so repeated
+        rows agree and no rows give none. Other columns are passed on.
         """
         guess = by_portion(self._guess, F.make_valid_utf8("text"), "lang string, score double")
         guessed = docs.withColumn("lang_pred", guess)
@@ -113,10 +115,11 @@ def train_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000)
     forms = F.array(*(F.col("gram") % (1 << 8 * length) + (1 << 8 * length) for length in range(1, order + 2)))
     total = F.sum("count").alias("count")
     counts = longest.groupBy("lang", "gram").agg(total).withColumn("gram", F.explode(forms))
-    counts = counts.groupBy("lang", "gram").agg(total)
+    counts = materialize(counts.groupBy("lang", "gram").agg(total))
     # A shorter form is at least as frequent and is the smaller number, so it is never cut before a longer one.
-    kept = top_per_group(counts, ["lang"], [F.desc("count"), F.col("gram")], max_grams // len(names), "place")
-    langs, grams, counts = (column.to_numpy() for column in kept.drop("place").toArrow().columns)
+    ranked = ordered(counts, ["lang"], [-F.col("count"), "gram"]).add(place=position()).rows
+    kept = ranked.where(F.col("place") <= max_grams // len(names)).select("lang", "gram", "count")
+    langs, grams, counts = (column.to_numpy() for column in kept.toArrow().columns)
     trees = {names[lang]: ContextTree(grams[langs == lang], counts[langs == lang]) for lang in np.unique(langs)}
     return LanguageModel(order, trees)
 
