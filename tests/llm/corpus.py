@@ -24,6 +24,11 @@ def cluttered(rows: DataFrame, names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("clutter") for name in names.split()})
 
 
+def annotated(rows: DataFrame) -> DataFrame:
+    """Add columns of the types that Spark can neither hash nor compare."""
+    return rows.withColumns({"meta.data": F.create_map(F.lit("a"), F.lit(1)), "raw": F.parse_json(F.lit("[1]"))})
+
+
 def words(seed: int, count: int) -> list[str]:
     chance = random.Random(seed)
     return ["".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(count)]

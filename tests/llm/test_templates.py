@@ -20,6 +20,9 @@ ALONE = {
     "<div class=site-header>Site</div><div class=entry-header><h1>T</h1></div><p>text": "T\ntext",
     "<form><div class='has-sidebar'><h1>T</h1><p>the whole page</div></form>": "T\nthe whole page",
     "<div><a href=/>Home</a> | <a href=/a>About us</a></div><p>See <a href=/b>this</a> as well": "See this as well",
+    "<article><pre>x = 1 <span class=hljs-comment># one</span></pre><p class=comment>no</article>": "x = 1 # one",
+    "<article class='post comments-open'><h1>T</h1>text</article><div id=comments>a much longer reply</div>": "T\ntext",
+    "<article class='post tag-social category-ads'>text</article><div id=comments>a much longer reply</div>": "text",
     "<ul><li class=share>s<li>item</ul><p>cut off <a href='": "item\ncut off",
     "<div>" * 5000 + "deep" + "</div>" * 5000 + "<footer>f</footer>after": "deep\nafter",
     "<p>line</p>" * 30_000: "\n".join(["line"] * 30_000),
