@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 # Results go back to Spark this many at a time, so that few are Python objects at once.
 RESULTS_PER_BATCH = 1000
@@ -44,6 +44,24 @@ def unpacked(rows: DataFrame, struct: str, **added: Column) -> DataFrame:
     return rows.select(struct, *(column.alias(name) for name, column in added.items())).select(*kept, *added)
 
 
+def comparable(value: Column, kind: DataType) -> Column:
+    """A value of this type in a form that Spark can hash and compare. Maps and variants become JSON."""
+    if _is_comparable(kind):
+        return value
+    if isinstance(kind, StructType):
+        fields = (comparable(value[field.name], field.dataType) for field in kind)
+        return F.when(F.isnotnull(value), F.struct(*fields))
+    return F.to_json(value)
+
+
+def _is_comparable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_comparable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_comparable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def looked_up(key: Column, values: Mapping) -> Column:
     """The constant that `values` holds for the key; null for any other key."""
     return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[key]

@@ -10,6 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crawlshelf.functions.columns import comparable
+
 MIN_SHARE_SETTING = "spark.crawlshelf.minShareRows"
 MIN_SHARE_ROWS = 10_000
 SAMPLES_PER_SHARE = 20
@@ -20,6 +22,10 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
+def _salt(rows: DataFrame, salts: int) -> Column:
+    return F.pmod(F.hash(*(comparable(F.col(field.name), field.dataType) for field in rows.schema)), F.lit(salts))
+
+
 def _fair_share(spark: SparkSession, total: int) -> int:
     floor = int(spark.conf.get(MIN_SHARE_SETTING, str(MIN_SHARE_ROWS)))
     return max(floor, math.ceil(total / int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -69,7 +75,7 @@ class HotKeys:
         # Several salts per share, because salts are hashed to tasks and some of them meet again.
         salts = 4 * max(self.shares.values())
         hot = key_hash(self.keys).isin(list(self.shares))
-        dealt = rows.withColumn("_salt", F.when(hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+        dealt = rows.withColumn("_salt", F.when(hot, _salt(rows, salts)).otherwise(0))
         last_salt = F.when(hot, salts - 1).otherwise(0)
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
@@ -111,8 +117,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
         numbered = candidates.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
         return numbered.where(F.col(place) <= count)
 
-    salt = F.pmod(F.hash(*rows.columns), F.lit(RANKING_SALTS))
-    return ranked(ranked(rows, *keys, salt), *keys)
+    return ranked(ranked(rows, *keys, _salt(rows, RANKING_SALTS)), *keys)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
