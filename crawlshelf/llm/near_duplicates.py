@@ -19,9 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlshelf.functions.columns import comparable
 from crawlshelf.llm.batches import by_portion, lists, matrix, matrix_rows, offsets_of, ranges, sums
 from crawlshelf.llm.words import scrambled, shingle_sets, words_of
 from crawlshelf.operators.graph import components
+from crawlshelf.operators.sieve import Sieve
 from crawlshelf.operators.skew import counted_join, first_per_group, salted_join
 from crawlshelf.sources.scratch import materialize, materialize_alone
 
@@ -123,9 +125,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         docs.sparkSession, lambda: near_duplicate_groups(docs, similarity).where("not kept").select("doc_id").distinct()
     )
     kept = salted_join(docs.select("doc_id", F.struct("*").alias("doc")), dropped, ["doc_id"], "left_anti")
-    # Comparing whole rows costs a shuffle of the texts, which unique ids make needless.
-    has_unique_ids = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return (kept if has_unique_ids else kept.distinct()).select("doc.*")
+    repeated_ids = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated_ids.isEmpty():
+        return kept.select("doc.*")
+    # Comparing whole rows costs a shuffle of their texts, which a row with an id of its own is spared.
+    repeated = Sieve(repeated_ids)
+    doubtful = repeated.candidates(kept).withColumn("content", comparable(F.col("doc"), docs.schema))
+    return repeated.others(kept).select("doc.*").union(doubtful.dropDuplicates(["content"]).select("doc.*"))
 
 
 def _circles(sets: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from crawlshelf.llm.jobs import source_mix, standard_mix
 from crawlshelf.llm.mixing import measured, plan_mix
-from tests.llm.corpus import cluttered, frame, prose, stored
+from tests.llm.corpus import annotated, cluttered, frame, prose, stored
 
 DOCS = "doc_id long, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -77,6 +77,12 @@ def test_a_sliced_source_takes_the_head_of_its_pareto_ranking(spark, as_if_large
     assert sum(row.preference for row in sample) > 0.58 * len(sample)
 
 
+def test_a_hot_source_carries_maps_and_variants(spark, as_if_large):
+    docs = measured(annotated(frame(spark, [(number, "a b", "web") for number in range(200)], DOCS)))
+    taken = plan_mix(docs, frame(spark, [("web", 1.0)], WEIGHTS), 1.5).take(docs).collect()
+    assert [(row["meta.data"], row.raw.toJson()) for row in taken] == [({"a": 1}, "[1]")] * 300
+
+
 def test_an_empty_table(spark):
     sizes, mix = standard_mix(frame(spark, [], DOCS))
     assert mix.take(sizes).collect() == []
