@@ -32,6 +32,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell an article's topics and settings, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![\w-])(?:(?:category|has|no|tag|with)-[\w-]++|\w++-(?:closed|enabled|open)\b)")
 
 
 @dataclass(slots=True)
@@ -52,6 +54,7 @@ class Element:
         for name, value in _ATTRIBUTE.findall(self.attributes):
             name = name.lower()
             if name in ("class", "id", "role"):
+                value = _DESCRIPTIVE_CLASS.sub("", value) if self.name == "article" else value
                 words.update(word.lower() for word in _NAME_PART.findall(value) if word != "hidden")
             elif name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
                 words.add("hidden")

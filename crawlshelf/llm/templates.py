@@ -139,7 +139,11 @@ def _main_text(page: Outline, outside: set[int], inside: set[int]) -> tuple[str,
 
 
 def _furniture(page: Outline, sizes: list[int], declared: set[int]) -> list[Element]:
-    """A form or a suggestive class does not count if it wraps the content, and neither does an article's header."""
+    """A form or a suggestive class does not count if it wraps the content, and neither does an article's header.
+
+    In program code, classes only colour the syntax.
+    """
+    code = _places([each for each in page.elements if each.name in ("code", "pre")])
     before = [0, *accumulate(sizes)]
     landmark = min((each.start for each in page.elements if each.name in ("article", "h1", "main")), default=-1)
     found = []
@@ -147,6 +151,8 @@ def _furniture(page: Outline, sizes: list[int], declared: set[int]) -> list[Elem
         hints = each.hints() if each.attributes else set()
         if each.name in FURNITURE_ELEMENTS or "hidden" in hints:
             found.append(each)
+        elif each.name == "span" and each.start in code:
+            continue
         elif each.name not in HEADINGS and each.name not in ("html", "body", "main"):
             is_own = each.start in declared or hints & ARTICLE_WORDS
             is_header = (each.name == "header" or "header" in hints) and not is_own
