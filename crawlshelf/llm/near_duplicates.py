@@ -162,7 +162,8 @@ def _verified_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, b
     """Links (`doc_id`, `root`) that span what the similar candidate pairs connect."""
     circles = materialize(_circles(sets))
     candidates = sets.join(circles.select("member").distinct(), "member")
-    one_text_each = texts.dropDuplicates(["doc_id", "digest"])
+    wanted_texts = Sieve(candidates.select("doc_id", "digest")).candidates(texts)
+    one_text_each = wanted_texts.dropDuplicates(["doc_id", "digest"])
     contents = materialize(
         candidates.join(one_text_each, ["doc_id", "digest"]).select("member", "doc_id", "n_shingles", "halves", "text")
     )
