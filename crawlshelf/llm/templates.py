@@ -10,8 +10,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import by_portion, portions
@@ -70,7 +71,7 @@ def main_texts(
 
 
 def site_templates(pages: DataFrame, outside: Recurrence, inside: Recurrence) -> DataFrame:
-    """For each `host` with a template, the hashes that recur by either rule.
+    """For each `host` with a template, the hashes that recur by either rule, packed into eight bytes each.
 
     A list is no longer than the number of subtrees on the host's average page, divided by the least share that counts.
     """
@@ -92,10 +93,19 @@ def site_templates(pages: DataFrame, outside: Recurrence, inside: Recurrence) ->
         salted_join(counts.where(count >= min(outside.pages, inside.pages)), slots, ["host", "slot"])
         .where(recurs["outside"] | recurs["inside"])
         .groupBy("host")
-        .agg(*(F.collect_list(F.when(test, F.col("subtree"))).alias(name) for name, test in recurs.items()))
+        .agg(*(_packed(F.when(test, F.col("subtree"))).alias(name) for name, test in recurs.items()))
     )
 
 
+def _packed(hashes: Column) -> Column:
+    """A group's hashes as one value. It travels with every page, and an array would be converted item by item."""
+    return F.listagg(F.unhex(F.lpad(F.hex(hashes), 16, "0")))
+
+
+def _unpacked(hashes: bytes | None) -> set[int]:
+    return set(np.frombuffer(hashes or b"", ">i8").tolist())
+
+
 def _census(markups: pa.Array) -> pa.Array:
     def counted(page: Outline) -> tuple[int, list[tuple[int, int]]]:
         return page.digest, list({each.digest: each.slot() for each in _blocks(page)}.items())
@@ -107,7 +117,7 @@ def _clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[p
     for columns in batches:
         for portion in portions(columns[0]):
             rows = zip(*(column[portion].to_pylist() for column in columns))
-            texts = [_main_text(Outline(html), set(outside or ()), set(inside or ())) for html, outside, inside in rows]
+            texts = [_main_text(Outline(html), _unpacked(outside), _unpacked(inside)) for html, outside, inside in rows]
             yield pa.array(texts, _CLEANED)
 
 
