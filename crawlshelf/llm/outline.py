@@ -89,8 +89,8 @@ class Outline:
     def _add_tag(self, name: str, attributes: str, is_end: bool) -> None:
         if is_end:
             self._close_from(self._depth_of(name))
-        elif name in ENDED_BY and self._depth_of(*ENDED_BY[name]) > self._depth_of(*CONTAINERS):
-            self._close_from(self._depth_of(*ENDED_BY[name]))
+        elif name in ENDED_BY and (sibling := self._open_sibling(name)):
+            self._close_from(sibling)
         elif name in BLOCKS and name != "br":
             self._close_from(self._depth_of("p"))
         elif name == "a":
@@ -101,9 +101,14 @@ class Outline:
             self._depths.setdefault(name, []).append(len(self._open))
             self._open.append(Element(name, attributes, len(self._open), len(self.pieces)))
 
-    def _depth_of(self, *names: str) -> int:
-        """How deep the innermost open element of one of these names lies, or 0."""
-        return max((depths[-1] for name in names if (depths := self._depths.get(name))), default=0)
+    def _depth_of(self, name: str) -> int:
+        """How deep the innermost open element of this name lies, or 0."""
+        return depths[-1] if (depths := self._depths.get(name)) else 0
+
+    def _open_sibling(self, name: str) -> int:
+        """The depth of the item, row or cell that a new one of this name ends, or 0."""
+        depth = max(map(self._depth_of, ENDED_BY[name]))
+        return depth if depth and depth > max(map(self._depth_of, CONTAINERS)) else 0
 
     def _close_from(self, depth: int) -> None:
         while 0 < depth < len(self._open):

@@ -125,7 +125,7 @@ def _main_text(page: Outline, outside: set[int], inside: set[int]) -> tuple[str,
     sizes = [len(piece.strip()) if piece else 0 for piece in page.pieces]
 
     def size_of(places: set[int]) -> int:
-        return sum(sizes[place] for place in places)
+        return sum(map(sizes.__getitem__, places))
 
     def named(name: str) -> set[int]:
         return _places([each for each in page.elements if each.name == name])
@@ -141,9 +141,9 @@ def _main_text(page: Outline, outside: set[int], inside: set[int]) -> tuple[str,
     else:
         kept, links = shown - template, named("a")
 
-    lines = []
-    for is_block, run in groupby(range(len(sizes)), lambda place: page.pieces[place] is not None):
-        if is_block and size_of((block := kept.intersection(run)) & links) < MENU_LINK_SHARE * size_of(block):
+    lines, block_of = [], list(accumulate(piece is None for piece in page.pieces))
+    for _, run in groupby(sorted(place for place in kept if page.pieces[place]), block_of.__getitem__):
+        if size_of((block := set(run)) & links) < MENU_LINK_SHARE * size_of(block):
             lines.append(" ".join("".join(page.pieces[place] for place in sorted(block)).split()))
     return "\n".join(lines), size_of(template)
 
