@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# Spark puts this file into a folder once all its data is there, if the writer has these options.
+MARKER = "_SUCCESS"
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -13,6 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{MARKER}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its folders, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isFile()

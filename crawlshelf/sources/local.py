@@ -4,14 +4,18 @@ import json
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
+def literal_rows(rows: Sequence[dict], schema: str) -> Column:
+    """The rows as one constant array of structs."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+
+
 def local_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """The rows as a literal in the plan. Unlike createDataFrame, this starts no Python workers."""
-    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(literal))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, schema)))
 
 
 def in_chunks(rows: DataFrame, size: int) -> Iterator[list[Row]]:
