@@ -1,8 +1,10 @@
-"""The corpus operators applied to the Parquet tables of a folder: `documents`, `labels`, `pages` and `embeddings`."""
+"""The corpus operators applied to a folder's tables `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlshelf.llm.archives import write_archive
+from crawlshelf.llm.filter_audit import audit_filters, document_signals
 from crawlshelf.llm.language import train_languages
 from crawlshelf.llm.metric_tree import build_metric_forest
 from crawlshelf.llm.mixing import Mix, measured, plan_mix, repeating_weights
@@ -11,10 +13,11 @@ from crawlshelf.llm.near_duplicates import Similarity, near_duplicate_groups
 from crawlshelf.llm.pieces import Vocabulary, round_trip
 from crawlshelf.llm.quality import described, train_ranker
 from crawlshelf.llm.repeats import remove_repeats
+from crawlshelf.llm.resampling import draw, fit_importance
 from crawlshelf.llm.secret_forest import train_forest
 from crawlshelf.llm.secret_labels import evident_findings, starter_findings
 from crawlshelf.llm.templates import main_texts
-from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.scratch import materialize, unused_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RATIO = 1.5
@@ -105,5 +108,25 @@ def scanned_for_secrets(docs: DataFrame) -> DataFrame:
     return train_forest(findings).scan(docs, path)
 
 
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each of the five standard filters removes from each language, in all 120 orders of applying them."""
+    signals = document_signals(read_table(spark, input_dir, "documents"))
+    return audit_filters(signals, read_table(spark, input_dir, "labels"))
+
+
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page in the new folder `output_dir`, equal ones only once, and list the records as read back."""
+    archive = write_archive(read_table(spark, input_dir, "pages"), output_dir or unused_path(spark, "archive"))
+    shown = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return archive.records(payloads=False).select(*shown)
+
+
+def importance_resampling(spark: SparkSession, input_dir: str, percent: int = 5, seed: int = 42) -> DataFrame:
+    """Weigh every document by its likeness to the `benchmark` texts, and rank the `percent` that are drawn."""
+    docs = read_table(spark, input_dir, "documents")
+    weighed = fit_importance(docs, read_table(spark, input_dir, "benchmark")).weigh(docs)
+    return draw(weighed, percent, seed=seed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(fold))

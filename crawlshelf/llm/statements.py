@@ -45,3 +45,43 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, doc_
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)
 GROUP BY doc_id, size
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), arranged AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM arranged JOIN letters ON NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, strpos(filter_order, letter)::INT AS step, letter
+    FROM arranged JOIN letters ON length(filter_order) = 5
+), worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM worded
+), met AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged LEFT JOIN labels USING (doc_id), steps
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (NOT fails AND NOT gone) AS kept,
+    count(*) FILTER (fails AND NOT gone) AS removed,
+    count(*) FILTER (fails AND gone) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+    letter AS "filter"
+FROM met
+GROUP BY part, filter_order, step, letter
+"""

@@ -42,7 +42,8 @@ def stored(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def stated(sql: str, folder: str, table: str) -> list[tuple]:
+def stated(sql: str, folder: str, *tables: str) -> list[tuple]:
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in tables:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return database.sql(sql).fetchall()
