@@ -18,6 +18,10 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            "spark.driver.memory": "6g",
+            # Tests that count the work of a job look its stages up afterwards, so none may have been forgotten.
+            "spark.ui.retainedJobs": "1000000",
+            "spark.ui.retainedStages": "1000000",
             # The sample crawl spans this zone's change to summer time, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
         },
