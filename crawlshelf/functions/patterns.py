@@ -1,51 +1,107 @@
 """User-written, Perl-style regular expressions.
 
-They do not run in the JVM, whose matcher recurses for every repetition of a group and takes the executor with it
-when a text is long. The `regex` package does not recurse, and it can abandon a match that would never end.
+Where a pattern runs depends on its shape alone. Everyday ones run in the JVM, as Spark's own functions. The others,
+above all those that repeat a group without a bound, run in the `regex` package, which does not recurse. Both find
+the same matches, except that classes such as `\\w` know only the characters of their own Unicode version.
 """
 
+from __future__ import annotations
+
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import regex
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-MATCH_SECONDS = 10.0
-# What an abandoned match raises.
-MATCH_FAILURES = (MemoryError, TimeoutError)
+from crawlshelf.functions.pattern_tree import BRACKETS, Node, java_spelling, required_literals, shortest, tree_of
 
-# Quoted text, escapes and classes, inside which special characters mean themselves; then '$' and a plain brace.
+# Quoted text, escapes and classes, inside which special characters mean themselves; groups; '$' and a plain brace.
 _PIECES = re.compile(
-    r"""\\Q(?P<quoted>.*?)(?:\\E|\Z) | \\x\{(?P<code>[0-9A-Fa-f]{1,6})\} | \\[kg][<{'](?P<group>\w+)[>}']
-    | \\[NpP]\{[^}]*\} | \\. | \(\?\#[^)]*\) | (?P<set>\[\^?\]?(?:\\.|\[:\^?[a-z]+:\]|[^\]\\])*+\])
-    | \$ | \{(?![0-9]+(?:,[0-9]*)?\}|,[0-9]+\})""",
+    rf"""\\Q(?P<quoted>.*?)(?:\\E|\Z) | \\(?:x\{{|N\{{U\+)(?P<code>[0-9A-Fa-f]{{1,6}})\}} | \\c(?P<control>[@-_a-z])
+    | \\(?P<reference>[kg][<{{']-?\w+[>}}'] | g-?[0-9]+) | \\[NpP]\{{[^}}0-9,][^}}]*\}} | \\.
+    | \(\?\#[^)]*\) | \(\?\( | \(\?'(?P<name>\w+)' | (?P<capture>\((?![?*]) | \(\?P?<\w+>)
+    | (?P<set>{BRACKETS}) | \$ | \{{(?![0-9]+(?:,[0-9]*)?\}}|,[0-9]+\}})""",
     re.DOTALL | re.VERBOSE,
 )
-# What Perl writes differently.
-_SPELLINGS = {r"\z": r"\Z", r"\Z": r"(?=\n?\Z)", r"\e": r"\x1b", "{": r"\{"}
+_VERTICAL = r"\n-\r\x85\u2028\u2029"
+# What Perl writes differently, inside a class and outside.
+_SET_SPELLINGS = {r"\e": r"\x1b", r"\E": "", r"\v": _VERTICAL}
+_SPELLINGS = _SET_SPELLINGS | {
+    r"\z": r"\Z",
+    r"\Z": r"(?=\n?\Z)",
+    r"\N": r"[^\n]",
+    r"\H": r"[^\h]",
+    r"\v": f"[{_VERTICAL}]",
+    r"\V": f"[^{_VERTICAL}]",
+    "{": r"\{",
+}
+# Looking for more literals than this, one after the other, takes longer than the match that it may save.
+_MAX_GUARDS = 8
 
 
 class InvalidPattern(ValueError):
     """The text is not a regular expression."""
 
 
-def compile_pattern(written: str, ignore_case: bool = False, strict_end: bool = False) -> regex.Pattern:
+@dataclass(frozen=True)
+class Pattern:
+    matcher: regex.Pattern
+    tree: Node | None
+
+    def for_jvm(self, all_matches: bool = False) -> str | None:
+        """The pattern for Spark's functions, or None if it needs `matcher`.
+
+        After an empty match the JVM skips a character, so it cannot list `all_matches` of a pattern that has one.
+        """
+        if self.tree is None or (all_matches and not shortest(self.tree)):
+            return None
+        return java_spelling(self.tree)
+
+    def required(self, fold: Callable[[str], str] = str) -> list[str]:
+        """Texts of which every match holds at least one, once both are folded. [''] if none is known."""
+        return [""] if self.tree is None else sorted(required_literals(self.tree, fold))
+
+    def may_match(self, text: Column) -> Column:
+        """A quick test, on the undecoded bytes, that is true for every text with a match."""
+        literals = self.required()
+        if "" in literals or len(literals) > _MAX_GUARDS:
+            return F.isnotnull(text)
+        return F.greatest(F.lit(False), *map(text.contains, literals))
+
+
+def compile_pattern(written: str, ignore_case: bool = False, strict_end: bool = False) -> Pattern:
     """With `strict_end`, '$' is the very end of the text and does not match before a final line feed."""
     spellings = _SPELLINGS | ({"$": r"\Z"} if strict_end else {})
     try:
-        return regex.compile(_respelled(written, spellings), regex.IGNORECASE if ignore_case else 0)
-    except (regex.error, OverflowError, RecursionError, ValueError) as error:
+        source = _respelled(written, spellings)
+        matcher = regex.compile(source, regex.IGNORECASE if ignore_case else 0, cache_pattern=False)
+    except Exception as error:
+        # Besides its own error, the compiler raises KeyError, OverflowError and others on malformed patterns.
         raise InvalidPattern(f"invalid regular expression {written!r}: {error}") from None
+    return Pattern(matcher, tree_of(source, ignore_case))
 
 
 def _respelled(written: str, spellings: dict[str, str]) -> str:
+    groups = 0
+
     def respell(piece: re.Match) -> str:
+        nonlocal groups
+        groups += bool(piece["capture"] or piece["name"])
         if piece["quoted"] is not None:
-            return regex.escape(piece["quoted"])
+            return re.escape(piece["quoted"])
         if piece["code"]:
             return rf"\U{int(piece['code'], 16):08x}"
-        if piece["group"]:
-            return rf"\g<{piece['group']}>"
+        if piece["control"]:
+            return rf"\x{ord(piece['control']) % 32:02x}"
+        if piece["reference"]:
+            group = piece["reference"][1:].strip("<>{}'")
+            return f"(?P={range(1, groups + 1)[int(group)] if group.startswith('-') else group})"
+        if spellings is not _SET_SPELLINGS and piece["name"]:
+            return f"(?P<{piece['name']}>"
         if piece["set"]:
-            return f"[{_respelled(piece[0][1:-1], {})}]"
+            return f"[{_respelled(piece[0][1:-1], _SET_SPELLINGS)}]"
         return spellings.get(piece[0], piece[0])
 
     return _PIECES.sub(respell, written)

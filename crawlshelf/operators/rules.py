@@ -1,9 +1,14 @@
-"""Extraction driven by a table of user-written, tiered regular expressions, and reports on how they fare."""
+"""Extraction driven by a table of user-written, tiered regular expressions, and reports on how they fare.
+
+The rules become one projection over the pages. A field is a COALESCE of its rules, so a page is spared the later
+ones once one has hit, and a rule is tried only on pages that hold the literal it needs. Python is planned only for
+the patterns that the JVM cannot run; tiers, defaults and cleaning are column expressions for those too.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,122 +16,145 @@ import regex
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from crawlshelf.functions import urls
-from crawlshelf.functions.columns import per_text
-from crawlshelf.functions.patterns import MATCH_FAILURES, MATCH_SECONDS, InvalidPattern, compile_pattern
-from crawlshelf.functions.text import UNICODE_SPACE
+from crawlshelf.functions import text, urls
+from crawlshelf.functions.columns import bind, per_text
+from crawlshelf.functions.patterns import InvalidPattern, Pattern, compile_pattern
 from crawlshelf.operators.skew import first_per_group
 from crawlshelf.sources.local import in_chunks, local_table
 from crawlshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Rules travel with the tasks, so each is compiled once per task. More than this take further scans.
+# Bounds the size of a plan. More rules than this take further scans.
 RULES_PER_SCAN = 500
 
 _UNUSABLE = "rule_id bigint, field_name string, problem string"
-# A tail without '>' is kept in one piece, not searched again from each '<'.
-_TAG = regex.compile(r"<[^>]++>|(<[^>]++\Z)")
 
 
 class Extraction(NamedTuple):
     rows: DataFrame
     unusable: DataFrame
     """The rules that can never match, each with its `problem`."""
-    abandoned: DataFrame
-    """Each page and `rule_id` whose match ran out of time or memory. There the rule counts as a miss."""
 
 
 class _Rule(NamedTuple):
     rule_id: int
+    field_name: str
     tier: int
     strip_tags: bool
-    pattern: regex.Pattern
-
-
-class _Reading(NamedTuple):
-    """What a rule finds in a page, which is a hit unless it is empty, and whether a miss gives the default."""
-
-    find: Callable[[_Rule, str], str | list[str] | None]
-    result_type: str
-    has_default: bool
+    pattern: Pattern
 
 
 def extract_fields(
-    pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN, match_seconds: float = MATCH_SECONDS
+    pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN, match_seconds: float | None = None
 ) -> Extraction:
-    """One row per page and field, with `field_value` and the `tier` that gave it (0 for the default)."""
+    """One row per page and field, with `field_value` and the `tier` that gave it (0 for the default).
 
-    def find(rule: _Rule, html: str) -> str:
-        match = rule.pattern.search(html, timeout=match_seconds)
-        text = match and match[1] or ""
-        return (_TAG.sub(r"\1", text) if rule.strip_tags else text).strip(UNICODE_SPACE)
-
-    extraction = _apply(pages, rules, _Reading(find, "string", has_default=True), rules_per_scan)
+    A match takes the time it needs. To track down a rule that never ends, give `match_seconds`: all rules then run
+    in Python, where they can be stopped, and a longer match fails the job with the rule and the page.
+    """
+    extraction = _apply(pages, rules, False, rules_per_scan, match_seconds)
     return extraction._replace(rows=extraction.rows.withColumnRenamed("found", "field_value"))
 
 
 def extract_links(
-    pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN, match_seconds: float = MATCH_SECONDS
+    pages: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN, match_seconds: float | None = None
 ) -> Extraction:
     """One row per match of each field's first matching rule, with `pos`, `href` and the resolved `target`."""
-
-    def find(rule: _Rule, html: str) -> list[str]:
-        return [match[1] or "" for match in rule.pattern.finditer(html, timeout=match_seconds)]
-
-    extraction = _apply(pages, rules, _Reading(find, "array<string>", has_default=False), rules_per_scan)
+    extraction = _apply(pages, rules, True, rules_per_scan, match_seconds)
     target = F.when(urls.is_web_link(F.col("url")), urls.resolve(F.col("url"), F.col("href")))
     matches = extraction.rows.select("*", F.posexplode("found").alias("pos", "href")).drop("found")
     return extraction._replace(rows=matches.withColumns({"pos": F.col("pos") + 1, "target": target}))
 
 
-def _apply(pages: DataFrame, rules: DataFrame, reading: _Reading, rules_per_scan: int) -> Extraction:
+def _apply(pages: DataFrame, rules: DataFrame, all_matches: bool, per_scan: int, seconds: float | None) -> Extraction:
     """Per page and field, what was `found` by the first rule that hits. A single scan needs no shuffle."""
-    kept, scans, unusable = pages.drop("html").columns, [], []
-    outcome = f"field_name string, found {reading.result_type}, tier int, missed boolean, abandoned array<long>"
-    for number, chunk in enumerate(in_chunks(rules.orderBy("tier", "rule_id"), rules_per_scan)):
-        fields, problems = _by_field(chunk, reading.has_default)
-        outcomes = per_text(partial(_read_fields, fields, reading.find), F.col("html"), f"array<struct<{outcome}>>")
-        # A plain inline makes Spark add a size filter, which would match every page a second time.
-        found = pages.select(*kept, F.inline_outer(outcomes), F.lit(number).alias("scan"))
-        scans.append(materialize(found.where(F.isnotnull("missed"))))
+    scans, unusable = [], []
+    for chunk in in_chunks(rules.orderBy("tier", "rule_id"), per_scan):
+        usable, problems = _compiled(chunk)
+        defaults = {rule.field_name: None if all_matches else rule.default_value for rule in reversed(chunk)}
+        if scans:
+            scans[-1] = materialize(scans[-1])
+        scans.append(_scan(pages, usable, defaults, all_matches, seconds).withColumn("scan", F.lit(len(scans))))
         unusable.append(local_table(pages.sparkSession, problems, _UNUSABLE))
     found = reduce(DataFrame.union, scans)
-    abandoned = found.select(*kept, F.explode("abandoned").alias("rule_id"))
     if len(scans) > 1:
-        found = first_per_group(found, [*kept, "field_name"], ["missed", "scan"])
-    return Extraction(found.drop("missed", "abandoned", "scan"), reduce(DataFrame.union, unusable), abandoned)
+        found = first_per_group(found, [*pages.drop("html").columns, "field_name"], ["missed", "scan"])
+    return Extraction(found.drop("missed", "scan"), reduce(DataFrame.union, unusable))
 
 
-def _by_field(rules: Sequence[Row], has_default: bool) -> tuple[dict[str, tuple[str | None, list[_Rule]]], list[dict]]:
-    """Each field's default and usable rules, and the problems of the other rules."""
-    fields, problems = {}, []
+def _compiled(rules: Sequence[Row]) -> tuple[list[_Rule], list[dict]]:
+    """The usable rules, and the problems of the others."""
+    usable, problems = [], []
     for rule in rules:
-        _, usable = fields.setdefault(rule.field_name, (rule.default_value if has_default else None, []))
         try:
-            if not (pattern := compile_pattern(rule.regex)).groups:
+            if not (pattern := compile_pattern(rule.regex)).matcher.groups:
                 raise InvalidPattern(f"regular expression {rule.regex!r} has no group")
-            usable.append(_Rule(rule.rule_id, rule.tier, rule.strip_tags, pattern))
+            usable.append(_Rule(rule.rule_id, rule.field_name, rule.tier, rule.strip_tags, pattern))
         except InvalidPattern as problem:
             log.warning("rule %d is unusable: %s", rule.rule_id, problem)
             problems.append({"rule_id": rule.rule_id, "field_name": rule.field_name, "problem": str(problem)})
-    return fields, problems
+    return usable, problems
 
 
-def _read_fields(fields: dict[str, tuple[str | None, list[_Rule]]], find: Callable, html: str | None) -> list[tuple]:
-    """Try each field's rules in order. Once one has hit, the page is spared the later ones."""
+def _scan(
+    pages: DataFrame, rules: list[_Rule], defaults: dict[str, str | None], all_matches: bool, seconds: float | None
+) -> DataFrame:
+    kept, kind = pages.drop("html").columns, "array<string>" if all_matches else "string"
+    pages, groups = _first_groups(pages, rules, all_matches, seconds)
+    hits = {name: [] for name in defaults}
+    for rule, group in zip(rules, groups):
+        found = group if all_matches else text.trim_unicode(text.strip_tags(group) if rule.strip_tags else group)
+        hit = bind(found, partial(_unless_empty, rule, all_matches))
+        hits[rule.field_name].append(F.when(rule.pattern.may_match(F.col("html")), hit))
+    fields = [F.coalesce(*hits[name], _outcome(name, F.lit(defaults[name]).cast(kind), 0, True)) for name in hits]
+    outcomes = F.array(*fields).cast(f"array<struct<field_name string, found {kind}, tier int, missed boolean>>")
+    # A plain inline makes Spark add a size filter, which would match every page a second time.
+    return pages.select(*kept, F.inline_outer(outcomes)).where(F.isnotnull("missed"))
 
-    def read(name: str, default: str | None, rules: list[_Rule]) -> tuple:
-        abandoned = []
-        for rule in rules if html is not None else ():
-            try:
-                if found := find(rule, html):
-                    return name, found, rule.tier, False, abandoned
-            except MATCH_FAILURES:
-                abandoned.append(rule.rule_id)
-        return name, default, 0, True, abandoned
 
-    return [read(name, *field) for name, field in fields.items()]
+def _unless_empty(rule: _Rule, is_list: bool, found: Column) -> Column:
+    return F.when(F.size(found) > 0 if is_list else found != "", _outcome(rule.field_name, found, rule.tier, False))
+
+
+def _outcome(field_name: str, found: Column, tier: int, missed: bool) -> Column:
+    values = {"field_name": field_name, "found": found, "tier": tier, "missed": missed}
+    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def _first_groups(
+    pages: DataFrame, rules: list[_Rule], all_matches: bool, seconds: float | None
+) -> tuple[DataFrame, list[Column]]:
+    """For each rule the first group of its first match or of all, and the pages with what those columns need."""
+    html, page, groups, left_over = F.col("html"), F.to_json(F.struct(*pages.drop("html").columns)), [], []
+    for rule in rules:
+        if seconds is None and (java := rule.pattern.for_jvm(all_matches)):
+            groups.append(F.regexp_extract_all(html, F.lit(java), 1) if all_matches else F.regexp_extract(html, java, 1))
+            continue
+        too_slow = F.concat(F.lit(f"rule {rule.rule_id} takes more than {seconds} seconds on page "), page)
+        groups.append(F.coalesce(F.get("_matched", len(left_over)), F.raise_error(too_slow)))
+        left_over.append(rule.pattern)
+    if not left_over:
+        return pages, groups
+    match = partial(_match_in_python, [pattern.matcher for pattern in left_over], all_matches, seconds)
+    wanted = F.when(F.greatest(F.lit(False), *(pattern.may_match(html) for pattern in left_over)), html)
+    matched = per_text(match, wanted, "array<array<string>>" if all_matches else "array<string>")
+    return pages.withColumn("_matched", matched), groups
+
+
+def _match_in_python(
+    matchers: list[regex.Pattern], all_matches: bool, seconds: float | None, html: str | None
+) -> list[str | list[str] | None] | None:
+    """What Spark's extraction functions would give for each pattern, or None for one that ran out of time."""
+
+    def groups(matcher: regex.Pattern) -> str | list[str] | None:
+        found = (match[1] or "" for match in matcher.finditer(html, timeout=seconds))
+        try:
+            return list(found) if all_matches else next(found, "")
+        except TimeoutError:
+            return None
+
+    return None if html is None else list(map(groups, matchers))
 
 
 def coverage(extracted: DataFrame) -> DataFrame:

@@ -1,76 +1,120 @@
-"""Title search that ignores case, for one keyword or for a table of saved ones."""
+"""Title search that ignores case, for one keyword or for a table of saved ones.
 
-from __future__ import annotations
+One keyword is one filter. Saved terms meet the titles in a join on n-grams: a term is filed under a gram of the
+literal that its matches must hold, and is matched exactly against just the titles with that gram. So any number of
+terms takes one scan of the catalogue, and none of them passes through the driver.
+"""
 
 import re
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import lru_cache
 
-import regex
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions.columns import per_text
-from crawlshelf.functions.patterns import MATCH_FAILURES, MATCH_SECONDS, InvalidPattern, compile_pattern
-from crawlshelf.sources.local import in_chunks, local_table
+from crawlshelf.functions.patterns import InvalidPattern, Pattern, compile_pattern
+from crawlshelf.operators.sieve import Sieve
+from crawlshelf.operators.skew import counted_join, salted_join, will_be_broadcast
 from crawlshelf.sources.scratch import materialize
 
-# Keywords travel with the tasks, so each is compiled once per task. More than this take further scans.
-TERMS_PER_SCAN = 500
+# A literal is filed under a gram of the largest size that fits. Every title has the empty gram, which is where
+# terms without a literal, such as '^\d+$', are filed.
+GRAM_SIZES = (0, 1, 2, 4, 8)
 
-_SKIPPED = "term_id bigint, keyword string, problem string"
+_ANALYSIS = "struct<java string, literals array<string>, problem string>"
+_DOT_ABOVE = "\u0307"
 
 
-def _pattern(keyword: str | None, literal: bool) -> regex.Pattern:
+def by_title(catalogue: DataFrame, keyword: str | None, literal: bool = False) -> DataFrame:
+    """The books whose title holds the keyword. An empty one finds nothing, and an invalid one is an error."""
     if not keyword:
-        raise InvalidPattern("empty keyword")
-    return compile_pattern(re.escape(keyword) if literal else keyword, ignore_case=True, strict_end=True)
+        return catalogue.limit(0)
+    written, title = re.escape(keyword) if literal else keyword, F.col("title")
+    java = _pattern(written).for_jvm()
+    return catalogue.where(title.rlike(java) if java else _matches_in_python(title, F.lit(written)))
+
+
+def saved_searches(catalogue: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The matches (term_id, book_id, title) of all saved searches, and the terms skipped for some `problem`."""
+    quoted = F.regexp_replace("keyword", r"\p{Punct}", r"\\$0")
+    terms = terms.select("term_id", "keyword", F.when(F.col("is_literal"), quoted).otherwise(F.col("keyword")))
+    terms = terms.toDF("term_id", "keyword", "written").withColumn("analysis", per_text(_analyse, "written", _ANALYSIS))
+    analysed = materialize(terms.select("term_id", "keyword", "written", "analysis.*"))
+    skipped = analysed.where(F.isnotnull("problem")).select("term_id", "keyword", "problem")
+    return _matches(catalogue, materialize(_filed(analysed.where(F.isnull("problem"))))), skipped
+
+
+def _filed(terms: DataFrame) -> DataFrame:
+    """Each term under one `gram` per literal: the one that the fewest other terms hold. `grams` lists them all."""
+    size = F.array_max(F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= F.length("literal")))
+    literals = terms.select("term_id", F.explode(F.array_distinct(F.transform("literals", _folded))).alias("literal"))
+    options = literals.withColumn("gram", F.explode(_grams(F.col("literal"), size)))
+    rarest = (
+        counted_join(options, materialize(options.groupBy("gram").count()), ["gram"])
+        .groupBy("term_id", "literal")
+        .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
+        .groupBy("term_id")
+        .agg(F.sort_array(F.collect_set("gram")).alias("grams"))
+    )
+    return terms.join(rarest, "term_id").select("term_id", "written", "java", "grams", F.explode("grams").alias("gram"))
 
 
-def _search(patterns: dict[int, regex.Pattern], seconds: float, title: str | None) -> list[tuple[int, bool]]:
-    outcomes = []
-    for term_id, pattern in patterns.items() if title is not None else ():
-        try:
-            if pattern.search(title, timeout=seconds):
-                outcomes.append((term_id, False))
-        except MATCH_FAILURES:
-            outcomes.append((term_id, True))
-    return outcomes
+def _matches(catalogue: DataFrame, filed: DataFrame) -> DataFrame:
+    sizes, needs_python = filed.agg(F.collect_set(F.length("gram")), F.bool_or(F.isnull("java"))).first()
+    titles = catalogue.where(F.isnotnull("title")).select("book_id", "title", _folded(F.col("title")).alias("folded"))
+    grams = F.concat(*(_grams(F.col("folded"), F.lit(size)) for size in sorted(sizes or [0])))
+    postings = titles.withColumn("gram", F.explode_outer(grams))
+    if not will_be_broadcast(filed):
+        postings = materialize(Sieve(filed.select("gram")).candidates(postings))
+    # A title that has several of a term's grams meets it under each. Only the first of those meetings counts.
+    is_first = F.get(F.filter("grams", lambda gram: F.contains("folded", gram)), 0) == F.col("gram")
+    found = salted_join(postings, filed, ["gram"]).where(is_first & (F.isnull("java") | F.rlike("title", "java")))
+    if needs_python:
+        found = found.where(_matches_in_python(F.col("title"), F.when(F.isnull("java"), F.col("written"))))
+    return found.select("term_id", "book_id", "title")
 
 
-def _outcomes(patterns: dict[int, regex.Pattern], seconds: float) -> Column:
-    """The terms that match a book's title, and those whose match was `abandoned`."""
-    search = partial(_search, patterns, seconds)
-    return per_text(search, F.col("title"), "array<struct<term_id long, abandoned boolean>>")
+def _grams(text: Column, size: Column) -> Column:
+    """The distinct substrings of a size; none if the text is shorter."""
+    places = F.array_repeat(F.lit(0), F.length(text) - size + 1)
+    return F.array_distinct(F.transform(places, lambda _, place: F.substring(text, place + 1, size)))
 
 
-def by_title(catalogue: DataFrame, keyword: str | None, literal: bool = False) -> DataFrame:
-    """The books whose title holds the keyword. An empty one finds nothing; an invalid or endless one is an error."""
-    if not keyword:
-        return catalogue.limit(0)
-    outcome = F.explode_outer(_outcomes({0: _pattern(keyword, literal)}, MATCH_SECONDS))
-    endless = F.raise_error(f"the search for {keyword!r} does not end on some title")
-    found = F.when(F.col("_outcome.abandoned"), endless).otherwise(F.isnotnull("_outcome"))
-    return catalogue.withColumn("_outcome", outcome).where(found).drop("_outcome")
-
-
-def saved_searches(
-    catalogue: DataFrame, terms: DataFrame, terms_per_scan: int = TERMS_PER_SCAN, match_seconds: float = MATCH_SECONDS
-) -> tuple[DataFrame, DataFrame]:
-    """The matches of all saved searches, and those skipped for all books or for one `book_id`, with the `problem`."""
-    scans, invalid = [], []
-    for chunk in in_chunks(terms.select("term_id", "keyword", "is_literal"), terms_per_scan):
-        patterns, problems = {}, []
-        for term_id, keyword, literal in chunk:
-            try:
-                patterns[term_id] = _pattern(keyword, literal)
-            except InvalidPattern as problem:
-                problems.append({"term_id": term_id, "keyword": keyword, "problem": str(problem)})
-        found = catalogue.select(F.inline_outer(_outcomes(patterns, match_seconds)), "book_id", "title")
-        scans.append(materialize(found.where(F.isnotnull("term_id"))))
-        invalid.append(local_table(catalogue.sparkSession, problems, _SKIPPED))
-    outcomes = reduce(DataFrame.union, scans)
-    abandoned = outcomes.where("abandoned").join(terms, "term_id").withColumn("problem", F.lit("match abandoned"))
-    skipped = reduce(DataFrame.union, invalid).unionByName(
-        abandoned.select("term_id", "keyword", "problem", "book_id"), allowMissingColumns=True
-    )
-    return outcomes.where("not abandoned").drop("abandoned"), skipped
+def _folded(text: Column) -> Column:
+    """The text with all cases of a letter spelled alike, whatever stands around it. The dot is that of 'İ'."""
+    return F.upper(F.replace(F.lower(text), F.lit(_DOT_ABOVE)))
+
+
+def _fold(text: str) -> str:
+    return text.lower().replace(_DOT_ABOVE, "").upper()
+
+
+def _pattern(written: str) -> Pattern:
+    return compile_pattern(written, ignore_case=True, strict_end=True)
+
+
+def _analyse(written: str | None) -> dict:
+    if not written:
+        return {"problem": "empty keyword"}
+    try:
+        pattern = _pattern(written)
+    except InvalidPattern as problem:
+        return {"problem": str(problem)}
+    return {"java": pattern.for_jvm(), "literals": pattern.required(_fold)}
+
+
+def _matches_in_python(title: Column, written: Column) -> Column:
+    """Whether a title holds a match of a pattern that the JVM cannot run. A null pattern asks for nothing."""
+
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        compiled = lru_cache(4096)(_pattern)
+
+        def holds(title: str | None, written: str | None) -> bool:
+            return title is not None and (written is None or bool(compiled(written).matcher.search(title)))
+
+        for titles, patterns in batches:
+            yield pa.array(map(holds, titles.to_pylist(), patterns.to_pylist()), pa.bool_())
+
+    return F.arrow_udf(apply, "boolean")(F.make_valid_utf8(title), F.make_valid_utf8(written))

@@ -44,7 +44,7 @@ def sample_shares(rows: DataFrame) -> tuple[DataFrame, int] | None:
     return rows.sample(per_share / share, seed=0), per_share
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table passes Spark's own size check for a join without a shuffle."""
     plan = table._jdf.queryExecution().optimizedPlan()
     return plan.stats().sizeInBytes() <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -70,7 +70,7 @@ class HotKeys:
         """Join `rows` to a table with few rows per key: hot rows are dealt out and their partners copied."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
-        if _will_be_broadcast(lookup) or not self.shares:
+        if will_be_broadcast(lookup) or not self.shares:
             return rows.join(lookup, self.keys, how)
         # Several salts per share, because salts are hashed to tasks and some of them meet again.
         salts = 4 * max(self.shares.values())

@@ -51,23 +51,26 @@ def extract_ebook_offer(spark: SparkSession, input_dir: str) -> DataFrame:
     return _extract(spark, input_dir, details.EBOOK_OFFER)
 
 
-def _apply_book_rules(source: Source, *page_columns: str) -> rules.Extraction:
+def _apply_book_rules(source: Source, *page_columns: str, match_seconds: float | None = None) -> rules.Extraction:
     pages = full_detail_pages(source.read("crawl_pages")).select("capture_id", *page_columns, "html")
-    return rules.extract_fields(pages, source.read("extract_rules").where("rule_set = 'book'"))
+    book_rules = source.read("extract_rules").where("rule_set = 'book'")
+    return rules.extract_fields(pages, book_rules, match_seconds=match_seconds)
 
 
 def _reported(extraction: rules.Extraction, output: Output) -> DataFrame:
     output.publish("unusable_rules", extraction.unusable)
-    output.publish("abandoned_matches", extraction.abandoned)
     return extraction.rows
 
 
-def rule_extraction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract fields from detail pages with the user's tiered 'book' rules.
+def rule_extraction(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, match_seconds: float | None = None
+) -> DataFrame:
+    """Extract fields from detail pages with the user's tiered 'book' rules, and publish the `unusable_rules`.
 
-    Publishes `unusable_rules`, and in `abandoned_matches` the pages on which a rule did not come to an end.
+    With `match_seconds`, a match that takes longer fails the job and names its rule and page.
     """
-    return _reported(_apply_book_rules(Source(spark, input_dir)), Output(spark, output_dir))
+    extraction = _apply_book_rules(Source(spark, input_dir), match_seconds=match_seconds)
+    return _reported(extraction, Output(spark, output_dir))
 
 
 def rule_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,9 +83,12 @@ def layout_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return rules.drift(_apply_book_rules(Source(spark, input_dir), "url", "fetched_at").rows)
 
 
-def rule_link_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rule_link_edges(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, match_seconds: float | None = None
+) -> DataFrame:
     """Extract and resolve the links of any site's `pages` with the 'links' rules. Reports like rule_extraction."""
     source = Source(spark, input_dir)
     link_rules = source.read("extract_rules").where("rule_set = 'links'")
-    edges = _reported(rules.extract_links(source.read("pages"), link_rules), Output(spark, output_dir))
+    extraction = rules.extract_links(source.read("pages"), link_rules, match_seconds=match_seconds)
+    edges = _reported(extraction, Output(spark, output_dir))
     return edges.select("page_id", "field_name", "pos", "tier", "href", "target")

@@ -1,9 +1,12 @@
 """Jobs that take their settings from the user: rules, search terms, allow-lists and stages."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from crawlshelf.functions.patterns import InvalidPattern, compile_pattern
+from crawlshelf.functions.patterns import InvalidPattern
+from crawlshelf.jobs import all_jobs
 from crawlshelf.operators import rules, search
 from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.pages import full_detail_pages
@@ -11,7 +14,17 @@ from crawlshelf.operators.records import Stage
 from crawlshelf.plans import catalogue, extraction, records
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Source
-from tests.support.tables import assert_same_rows, frame, published, record, stated_result, write_tables
+from tests.support.plans import watched
+from tests.support.tables import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    frame,
+    published,
+    record,
+    settings,
+    stated_result,
+    write_tables,
+)
 
 
 def test_unusable_rules_are_reported(spark, awkward_dir, tmp_path):
@@ -25,7 +38,7 @@ def test_more_rules_than_one_scan_takes_are_all_tried_in_order(spark, awkward_di
     source = Source(spark, awkward_dir)
     book_rules = source.read("extract_rules").where("rule_set = 'book'")
     pages = full_detail_pages(source.read("crawl_pages"))
-    found, unusable, _ = rules.extract_fields(pages, book_rules, rules_per_scan=2)
+    found, unusable = rules.extract_fields(pages, book_rules, rules_per_scan=2)
     expected = stated_result("rule_extraction", awkward_dir)
     assert_same_rows(found.select("capture_id", "field_name", "field_value", "tier"), expected)
     assert unusable.count() == 2
@@ -43,17 +56,40 @@ def test_a_repeated_group_spans_a_long_page(spark, repeated):
     assert rules.extract_fields(pages, tiers(spark, f"<body[^>]*>({repeated})</body>")).rows.first().field_value == body
 
 
-def test_an_endless_match_is_reported_and_costs_only_its_own_result(spark):
-    endless, texts = "^((?:a|aa)+)$", ["a" * 99 + "b", "aa"]
+def test_a_time_limit_fails_the_job_with_the_rule_and_the_page(spark):
+    endless, texts = "^((?:a|aa)+)$", ["aa", "a" * 99 + "b"]
     pages = frame(spark, [{"page_id": n, "html": text} for n, text in enumerate(texts)], "page_id int, html string")
-    found, _, abandoned = rules.extract_fields(pages, tiers(spark, endless, "(b)"), match_seconds=0.2)
-    assert sorted(found.collect()) == [(0, "f", "b", 2), (1, "f", "aa", 1)]
-    assert abandoned.collect() == [(0, 1)]
+    spared = rules.extract_fields(pages, tiers(spark, "(b)", endless), match_seconds=0.2).rows
+    assert sorted(spared.collect()) == [(0, "f", "aa", 2), (1, "f", "b", 1)]
+    with pytest.raises(Exception, match='rule 1 takes more than 0.2 seconds on page {"page_id":1}'):
+        rules.extract_fields(pages, tiers(spark, endless, "(b)"), match_seconds=0.2).rows.collect()
+
+
+def test_a_long_paragraph_does_not_hide_a_later_match(spark):
+    pages = frame(spark, [{"html": f"<p>{'word ' * 200_000}</p><p>320 pages</p>"}], "html string")
+    assert rules.extract_fields(pages, tiers(spark, "([^<>]+) pages</p>")).rows.first() == ("f", "320", 1)
+
+
+def test_rules_of_both_kinds_share_a_field_and_its_cleaning(spark):
+    texts = ["[ <i>abab</i> ]", "( x )", "[]", None]
+    pages = frame(spark, [{"page_id": n, "html": text} for n, text in enumerate(texts)], "page_id int, html string")
+    mixed = tiers(spark, r"\[((?:ab|[^\]])*)\]", r"\((.*)\)").fillna({"strip_tags": True, "default_value": "none"})
+    found = sorted(rules.extract_fields(pages, mixed).rows.collect())
+    assert [row[2:] for row in found] == [("abab", 1), ("x", 2), ("none", 0), ("none", 0)]
+
+
+def test_an_empty_link_is_followed_by_the_one_that_starts_there(spark):
+    pages = frame(spark, [{"html": "ab"}], "url string, html string")
+    links = rules.extract_links(pages, tiers(spark, "(a*?)")).rows.orderBy("pos")
+    assert [row.href for row in links.collect()] == ["", "a", "", ""]
 
-    terms = frame(spark, [{"term_id": 7, "keyword": endless, "is_literal": False}], SCHEMAS["search_terms"])
-    matches, skipped = search.saved_searches(pages.toDF("book_id", "title"), terms, match_seconds=0.2)
-    assert matches.collect() == [(7, 1, "aa")]
-    assert skipped.collect() == [(7, endless, "match abandoned", 0)]
+
+@pytest.mark.parametrize("job", ["rule_extraction", "rule_coverage", "layout_drift", "rule_link_edges", "title_search"])
+def test_everyday_patterns_run_without_python(spark, sample_dir, job):
+    with watched(spark) as work:
+        assert all_jobs()[job](spark, sample_dir).collect()
+    assert not any("Python" in plan for plan in work.plans)
+    assert work.scans_of(sample_dir, "title" if job == "title_search" else "html") == 1
 
 
 def test_saved_searches_are_read_as_perl_reads_them(spark):
@@ -65,33 +101,48 @@ def test_saved_searches_are_read_as_perl_reads_them(spark):
     assert skipped.isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("pattern", "hit", "miss"),
-    [
-        (r"(?<x>.)\k<x>", "aa", "ab"),
-        (r"[\x{4e66}]\p{Han}", "书书", "书a"),
-        (r"a\Z", "a\n", "a\n\n"),
-        (r"a\z", "a", "a\n"),
-        ("^[[:alpha:]$]{2}{", "a${", "a{"),
-    ],
-)
-def test_perl_spellings(pattern, hit, miss):
-    compiled = compile_pattern(pattern, strict_end=True)
-    assert compiled.search(hit) and not compiled.search(miss)
-
-
 def test_skipped_search_terms_are_reported(spark, awkward_dir, tmp_path):
     catalogue.title_search_batch(spark, awkward_dir, tmp_path)
     assert {row["keyword"] for row in published(spark, tmp_path, "skipped_terms")} == {"(3", "", None}
 
 
-def test_more_terms_than_one_scan_takes_are_all_searched(spark, awkward_dir):
-    source = Source(spark, awkward_dir)
-    matches, skipped = search.saved_searches(
-        source.read("book_catalogue"), source.read("search_terms"), terms_per_scan=4
-    )
-    assert_same_rows(matches, stated_result("title_search_batch", awkward_dir))
-    assert skipped.count() == 6
+def searched(spark, folder, titles, keywords, literal=False):
+    """The (term, title) numbers that the saved searches find."""
+    books = [{"book_id": str(n), "title": title} for n, title in enumerate(titles)]
+    terms = [{"term_id": n, "keyword": keyword, "is_literal": literal} for n, keyword in enumerate(keywords)]
+    found = catalogue.title_search_batch(spark, write_tables(folder, book_catalogue=books, search_terms=terms), folder)
+    return sorted((row.term_id, int(row.book_id)) for row in found.collect())
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_ten_thousand_terms_take_one_scan_and_find_what_a_plain_search_finds(spark, tmp_path, session):
+    draw = random.Random(1)
+    titles = ["".join(draw.choices("abcdeABCéÉ雾灯.+( \\", k=draw.randrange(40))) for _ in range(300)]
+    starts = ((title, draw.randrange(len(title))) for title in draw.choices([t for t in titles if t], k=10_000))
+    keywords = [title[start : start + draw.randrange(2, 14)].swapcase() for title, start in starts]
+    with settings(spark, session), watched(spark) as work:
+        found = searched(spark, tmp_path, titles, keywords, literal=True)
+    assert found == [(t, b) for t, k in enumerate(keywords) for b, title in enumerate(titles) if k.lower() in title.lower()]
+    assert work.scans_of("book_catalogue.parquet", "title") == 1
+
+
+def test_terms_of_every_shape_are_searched_side_by_side(spark, tmp_path):
+    titles = ["Fog Lamp", "ΟΔΟΣ", "İz", "abab", "1984", "", None, "Straße", "\u212aelvin"]
+    wanted = {
+        "fog|lamp": [0],
+        "(?V1)(?V0)x": [],
+        "οδος$": [1],
+        "iz": [2],
+        r"^(ab)\g{-1}$": [3],
+        r"^\d+$": [4],
+        "^$": [5],
+        "STRAẞE": [7],
+        "strasse": [],
+        "(?:kel|ab)+(?:vin)?$": [3, 8],
+    }
+    found = searched(spark, tmp_path, titles, wanted)
+    assert found == [(term, book) for term, books in enumerate(wanted.values()) for book in books]
+    assert [row["term_id"] for row in published(spark, tmp_path, "skipped_terms")] == [1]
 
 
 @pytest.mark.parametrize(
@@ -102,6 +153,7 @@ def test_more_terms_than_one_scan_takes_are_all_searched(spark, awkward_dir):
         ("[$]", False, ["a$ \\E"]),
         ("A$ \\e", True, ["a$ \\E"]),
         (r"\Q$\E", False, ["a$ \\E"]),
+        (r"^(?:a\n?)+$", False, ["A", "a\n"]),
     ],
 )
 def test_title_search_modes(spark, keyword, literal, found):
