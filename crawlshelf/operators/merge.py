@@ -41,15 +41,22 @@ def _stamp() -> Column:
     return F.concat(time, F.lit("\0\0"), F.col("version.rank").cast("string"), sequence)
 
 
-def _paired(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each book's `old` row and `new` settings, the last (stamp, value) of each field that was set.
+def net_settings(changes: DataFrame, *batch: str) -> DataFrame:
+    """Per book, and per value of any `batch` columns, the `new` settings: the last (stamp, value) of each field.
 
-    The two meet in key ranges, so the one shuffle of the stored rows also gives the order in which they are written.
+    The setting of a field that no change sets is null.
     """
-    versions = "versions" if "versions" in catalogue.columns else F.lit(None).cast(_VERSIONS).alias("versions")
     latest = [F.max(F.when(change_sets(name), F.expr(f"struct(stamp, {name} AS value)"))) for name in VALUE_FIELDS]
     settings = F.struct(*(setting.alias(name) for name, setting in zip(VALUE_FIELDS, latest)))
-    net = changes.withColumn("stamp", _stamp()).groupBy("book_id").agg(settings.alias("new"))
+    return changes.withColumn("stamp", _stamp()).groupBy(*batch, "book_id").agg(settings.alias("new"))
+
+
+def _paired(catalogue: DataFrame, net: DataFrame) -> DataFrame:
+    """Each book's `old` row and `new` settings.
+
+    The two meet in key ranges, so the one shuffle of the stored rows also gives the order in which they are written.
+    """
+    versions = "versions" if "versions" in catalogue.columns else F.lit(None).cast(_VERSIONS).alias("versions")
     return (
         catalogue.select("book_id", F.struct(*VALUE_FIELDS, versions).alias("old"))
         .unionByName(net, allowMissingColumns=True)
@@ -84,7 +91,7 @@ def upsert(catalogue: DataFrame, changes: DataFrame, clear_errors: bool = False)
     That is 'inserted', 'modified' or 'unchanged'. Stored values count as older than all changes. With
     `clear_errors`, a book whose last change is a success loses its `error_info` and is marked `cleared`.
     """
-    paired, takes = _paired(catalogue, changes), "new.{field} IS NOT NULL"
+    paired, takes = _paired(catalogue, net_settings(changes)), "new.{field} IS NOT NULL"
     if not clear_errors:
         return _merged(paired, takes)
     succeeded = ~F.equal_null("new.crawl_time.stamp", "new.error_info.stamp")
@@ -94,9 +101,9 @@ def upsert(catalogue: DataFrame, changes: DataFrame, clear_errors: bool = False)
     return _merged(paired.withColumn("new", F.when(succeeded, erased).otherwise(F.col("new"))), takes, "cleared")
 
 
-def upsert_versioned(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
-    """Like `upsert`, but a change leaves alone the fields that a newer one has set before."""
-    return _merged(_paired(catalogue, changes), "new.{field}.stamp >= coalesce(old.versions.{field}, '')")
+def upsert_versioned(catalogue: DataFrame, net: DataFrame) -> DataFrame:
+    """Like `upsert` for `net_settings`, but a setting leaves alone a field that a newer change has set before."""
+    return _merged(_paired(catalogue, net), "new.{field}.stamp >= coalesce(old.versions.{field}, '')")
 
 
 def effect_counts() -> list[Column]:

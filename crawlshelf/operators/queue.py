@@ -45,6 +45,18 @@ def next_batch(requests: DataFrame, size: int) -> DataFrame:
     return top_overall(requests, _serving_order(), size)
 
 
+def in_serving_order(requests: DataFrame, *groups: str) -> DataFrame:
+    """Add each stored request's `place` in its group: by priority, then by age."""
+    return ordered(requests, groups, _serving_order()).add(place=position()).rows
+
+
+def days_in_queue(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the `first_day` and `last_day` on which a request is in the queue. Until it is attempted, it stays."""
+    first_day, attempted = F.to_date("queued_at"), F.to_date("first_attempt")
+    days = {"first_day": first_day, "last_day": F.when(F.isnotnull(attempted), F.greatest(first_day, attempted))}
+    return _with_first_attempt(requests, log).withColumns(days).drop("first_attempt")
+
+
 def unserved(requests: DataFrame, log: DataFrame) -> DataFrame:
     """One request for each URL that no attempt has reached. A bypassing request stands for itself only."""
     marked = requests.join(_attempted_ids(log).withColumn("attempted", F.lit(True)), "request_id", "left")

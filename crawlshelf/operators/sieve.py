@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlshelf.operators.skew import will_be_broadcast
 from crawlshelf.sources.scratch import materialize
 
 BITS_PER_KEY = 5
@@ -40,6 +41,11 @@ class Sieve:
         return rows.join(self._words, self._passes, "left_anti")
 
 
+def sieved(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows worth joining to the stored table `few`: all if that join needs no shuffle, else the candidates."""
+    return rows if will_be_broadcast(few) else Sieve(few.select(key)).candidates(rows)
+
+
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """An inner join to a stored table that has partners for only a small share of `rows`."""
-    return Sieve(few.select(key)).candidates(rows).join(few, key)
+    return sieved(rows, few, key).join(few, key)

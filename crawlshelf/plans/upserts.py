@@ -6,14 +6,13 @@ They start from the catalogue last published in `output_dir`, or else from the o
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlshelf.operators import catalogue, feed, history, keys, merge, records
-from crawlshelf.sources.catalogue import apply_changes, current_catalogue, publish_catalogue
+from crawlshelf.sources.catalogue import apply_changes, current_catalogue, keyed_changes, publish_catalogue
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize
 
 
 def _upsert_records(source: Source, output: Output, delivered: DataFrame, clear_errors: bool = False) -> DataFrame:
-    output.table("keyless_records").append(delivered.where(~records.has_key()).distinct())
-    return apply_changes(source, output, merge.changes_from_records(delivered), clear_errors)
+    return apply_changes(source, output, keyed_changes(output, delivered), clear_errors)
 
 
 def catalogue_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -69,6 +69,10 @@ KEYS = {
     "url_ledger": ("url",),
     "host_hours": ("host", "hour_start"),
     "worker_runs": ("node", "started_at"),
-    "url_queue": ("fingerprint",),
-    "crawl_state": ("fingerprint",),
+    "url_queue": ("host", "fingerprint"),
+    "url_queue_heads": ("host",),
+    "next_urls": ("host", "slot"),
+    "crawl_state": ("host", "fingerprint"),
+    "crawl_state_heads": ("host",),
+    "fetch_batch": ("host", "slot"),
 }

@@ -1,19 +1,10 @@
 """Publishing the catalogue, which always has unique keys and lies in key order."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlshelf.operators import keys, merge
-from crawlshelf.operators.sieve import Sieve
+from crawlshelf.operators import keys, merge, records
 from crawlshelf.sources.folders import Output, Source
-from crawlshelf.sources.table import Table
-
-MAX_LISTED_KEYS = 500
-# Parquet is asked for each key of a list up to this length, and only for the range of a longer one.
-KEYS_PER_LIST = 10
 
 
 def current_catalogue(source: Source, output: Output) -> DataFrame:
@@ -27,6 +18,12 @@ def publish_catalogue(output: Output, books: DataFrame) -> DataFrame:
     return output.publish("book_catalogue", keys.in_key_order(books))
 
 
+def keyed_changes(output: Output, delivered: DataFrame) -> DataFrame:
+    """The records as changes. Those without a key are added to `keyless_records` instead."""
+    output.table("keyless_records").append(delivered.where(~records.has_key()).distinct())
+    return merge.changes_from_records(delivered)
+
+
 def apply_changes(source: Source, output: Output, changes: DataFrame, clear_errors: bool = False) -> DataFrame:
     """Publish the current catalogue with `changes` merged in, and `merge_counts`. Returns the merged rows."""
     books = current_catalogue(source, output)
@@ -36,14 +33,35 @@ def apply_changes(source: Source, output: Output, changes: DataFrame, clear_erro
     return merged
 
 
-def books_among(catalogue: Table, book_ids: DataFrame) -> DataFrame:
-    """The stored books with these distinct ids. The rest of the catalogue is never shuffled.
+class CatalogueSink:
+    """Commits batch after batch to `book_catalogue`, at a cost that follows the batch.
 
-    A few ids go into the scan, which then skips the row groups and pages of other key ranges.
+    A batch reads the files that can hold its books and appends those books. `batch_merge_counts` tells what it did to
+    them, and what it read and wrote.
     """
-    listed = [row.book_id for row in book_ids.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) > MAX_LISTED_KEYS:
-        return catalogue.read(Sieve(book_ids).candidates).join(book_ids, "book_id", "left_semi")
-    lists = (F.col("book_id").isin(listed[at : at + KEYS_PER_LIST]) for at in range(0, len(listed), KEYS_PER_LIST))
-    is_listed = reduce(or_, lists, F.lit(False))
-    return catalogue.read(lambda rows: rows.where(is_listed))
+
+    def __init__(self, source: Source, output: Output):
+        if not output.table("book_catalogue").exists():
+            publish_catalogue(output, current_catalogue(source, output))
+        schema = f"{merge.VERSIONED_BOOK}, changed_fields string, effect string, batch string"
+        self.books, self.counts = output.table("book_catalogue", schema), output.table("batch_merge_counts")
+
+    def apply(self, changes: DataFrame, label: str) -> DataFrame:
+        return self.commit(merge.net_settings(changes), label)
+
+    def commit(self, net: DataFrame, label: str) -> DataFrame:
+        """Merge `net_settings` in, unless that was done under this label. Returns the batch's books after it."""
+        if self.counts.labelled(label):
+            return self.books.rows_of(self.books.labelled(label))
+        stored, versions_before = self.books.look_up(net.select("book_id")), len(self.books.versions)
+        merged = self.books.append(merge.upsert_versioned(stored.rows, net).withColumn("batch", F.lit(label)), label)
+        compacted = self.books.versions[versions_before:-1]
+        work = {
+            "files_opened": F.lit(stored.files_opened),
+            "rows_read": F.lit(stored.rows_in_those_files),
+            "rows_written": F.count("*"),
+            "rows_compacted": F.lit(self.books.rows_of(compacted).count() if compacted else 0),
+        }
+        figures = (figure.cast("bigint").alias(name) for name, figure in work.items())
+        self.counts.append(merged.select(F.lit(label).alias("batch"), *merge.effect_counts(), *figures), label)
+        return merged

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from crawlshelf.schemas import KEYS, SCHEMAS
@@ -17,9 +18,6 @@ from crawlshelf.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# A stream works off a backlog in batches of this size, so that a stop loses little.
-BATCH_BYTES_PER_CORE = 1 << 30
-
 
 class Source:
     """Where input tables lie: one folder, or several separated by commas, of which the first with a table counts.
@@ -38,20 +36,19 @@ class Source:
             return table.read()
         return self._load(self.spark.read, location, location, schema)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table's files as they are delivered, oldest first, or all that jobs write to a published one."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    def published(self, name: str) -> Table | None:
+        """The table, unless it is delivered as plain files."""
+        table = Table(self.spark, self._locate(name), SCHEMAS[name])
+        return table if table.exists() else None
+
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """Follow the files of a table that is not `published` as they are delivered, oldest first."""
         location = followed = self._locate(name)
+        if files.glob(self.spark, f"{location}/version=*"):
+            raise FileNotFoundError(f"no version of {location} is finished yet")
         if files.is_file(self.spark, location):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             followed = f"{location[:-1]}[{location[-1]}]"
-        elif Table(self.spark, location).exists():
-            reader, followed = reader.option("recursiveFileLookup", "true"), f"{location}/version=*"
         return self._load(reader, location, followed, SCHEMAS[name])
 
     def _load(self, reader: Reader, location: str, paths: str, schema: str) -> DataFrame:

@@ -36,11 +36,11 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/crawlshelf-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back, which cuts their lineage and tells Spark their true size.
 
     The table lives until the enclosing `scratch_scope` ends, or else until the application does. It is read back
-    in the session of `rows` unless `spark` names another.
+    in the session of `rows` unless `spark` names another. A filter on `partition_by` reads only its own rows.
     """
     spark = spark or rows.sparkSession
     folder = unused_path(spark, "scratch")
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if (made := _scope.get()) is not None:
         made.append(folder)
     with overridden(rows.sparkSession, FREE_SHUFFLES):
-        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by, compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
     return stored

@@ -1,8 +1,9 @@
 """Output tables that readers never see half written.
 
-Every write goes to a new Parquet folder, `version=<number>.<full|delta>.<label>.<token>`, and counts once Spark
-has put `_SUCCESS` there. Nothing is renamed, overwritten or deleted, so a failed run leaves the table as it
-was, on object stores too. A table has one writer at a time.
+Every write goes to a new Parquet folder, `version=<number>.<extent>.<label>.<token>`, and counts once Spark has put
+`_SUCCESS` there. The extent says which earlier versions it replaces: all (`full`), none (`delta`) or those from a
+number on (`from<number>`). Nothing is renamed, overwritten or deleted, so a failed run leaves the table as it was,
+on object stores too. A table has one writer at a time.
 """
 
 import uuid
@@ -13,54 +14,113 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crawlshelf.operators.sieve import sieved
+from crawlshelf.operators.skew import salted_join
 from crawlshelf.sources import files
+from crawlshelf.sources.key_ranges import cover, ranges_of
+from crawlshelf.sources.scratch import materialize
 
-# After every so many deltas, a table is rewritten if they have grown to this share of its bulk. So the rewriting
-# costs a fixed multiple of what was appended, however large the table is.
-DELTAS_PER_COMPACTION = 16
-COMPACTION_SHARE = 0.5
+# A table with a key never has more live versions than this.
+MAX_LIVE_VERSIONS = 8
+# A lookup reads whole files at worst, so those of a table with a key end here, unless Spark's own setting is given.
+ROWS_PER_KEYED_FILE = 250_000
+# In a table with a key, a row that is true in this column takes its key out of the table.
+REMOVED = "removed"
 
 
 class Version(NamedTuple):
     number: int
-    full: bool
+    first: int
+    """It stands for all versions from this number on."""
     label: str
     path: str
 
     @classmethod
     def at(cls, path: str) -> "Version":
         number, extent, label = path.rpartition("/version=")[2].rpartition(".")[0].split(".", 2)
-        return cls(int(number), extent == "full", label, path)
+        first = {"full": 0, "delta": number}.get(extent, extent.removeprefix("from"))
+        return cls(int(number), int(first), label, path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+class Lookup(NamedTuple):
+    rows: DataFrame
+    files_opened: int
+    rows_in_those_files: int
 
 
 class Table:
-    """The newest full version plus the deltas after it. With a `key`, later rows replace earlier ones."""
+    """The versions that no later one replaces. With a `key`, later rows replace earlier ones."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, key: Sequence[str] = ()
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
-        markers = files.glob(spark, f"{path}/version=*/_SUCCESS")
-        self.versions = [Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        markers = files.glob(spark, f"{path}/version=*/{files.MARKER}")
+        self.versions = [Version.at(marker.rpartition("/")[0]) for marker in markers]
+        self._ranges: Table | None = None
 
     def exists(self) -> bool:
         return bool(self.versions)
 
+    def live(self) -> list[Version]:
+        live: list[Version] = []
+        for version in self.versions:
+            while live and live[-1].number >= version.first:
+                live.pop()
+            live.append(version)
+        return live
+
     def superseded(self) -> list[str]:
         """The folders that no longer contribute rows, for a retention policy to act on."""
-        return [version.path for version in self.versions[: -len(self._live())]]
+        live = set(self.live())
+        return [version.path for version in self.versions if version not in live]
+
+    def labelled(self, label: str) -> list[Version]:
+        return [version for version in self.versions if label and version.label == label]
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. Only the deltas are reconciled; the bulk keeps its filter and column pushdown.
 
         `narrow` may leave out keys before anything is reconciled.
         """
-        live = self._live()
-        if not self.key or len(live) < 2:
-            return narrow(self._scan(live).drop("version"))
-        bulk, deltas = narrow(self._scan(live[:1])), narrow(self._scan(live[1:]))
-        untouched = bulk.join(deltas, self.key, "left_anti").select(bulk.columns)
-        return untouched.union(self._newest_per_key(deltas).select(bulk.columns))
+        if not self.key:
+            return narrow(self.rows_of(self.live()))
+        return _present(self._reconciled(self.live(), narrow)).drop(REMOVED)
+
+    def rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of some versions, as they were written."""
+        return self._scan([version.path for version in versions]).drop("version")
+
+    def look_up(self, keys: DataFrame) -> Lookup:
+        """The current rows with the values of a one-column table in the key's first column.
+
+        However many values there are, only the files whose range of keys holds one of them are read. So that ranges
+        are narrow, write rows `in_key_order`.
+        """
+        keys = materialize(keys.where(F.isnotnull(self.key[0])).distinct())
+        if not self.exists():
+            return Lookup(self.read(), 0, 0)
+        needed = cover(self.file_ranges(), keys)
+        near = self._scan([f"{self.path}/{file}" for file in needed.files]).where(needed.within)
+        join = salted_join if len(self.key) > 1 else lambda rows, *how: rows.join(*how)
+        rows = join(sieved(near, keys, self.key[0]), keys, self.key[:1], "left_semi").select(near.columns)
+        return Lookup(_present(self._newest_per_key(rows)).drop(REMOVED), len(needed.files), needed.rows)
+
+    def file_ranges(self) -> DataFrame:
+        """The key ranges of the live files. Those of a version are worked out once and kept beside the table."""
+        self._ranges = self._ranges or Table(self.spark, f"{self.path}/_key_ranges")
+        labels = {version: f"{version.number}-{version.path.rpartition('.')[2]}" for version in self.live()}
+        for version, label in labels.items():
+            if not self._ranges.labelled(label):
+                self._ranges.append(ranges_of(self._scan([version.path]), self.key[0]), label)
+        return self._ranges.rows_of([self._ranges.labelled(label)[0] for label in labels.values()])
+
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(self.key)
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table and return them as read back. A label is written only once."""
@@ -68,44 +128,64 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` and return them as read back. A label is written only once, so replays are harmless."""
-        if self.key and self._deltas_outweigh_bulk():
-            self.replace(self.read().repartitionByRange(*self.key).sortWithinPartitions(self.key))
+        if self.key and len(self.live()) >= MAX_LIVE_VERSIONS and not self.labelled(label):
+            self._merge_newest()
         return self._write(rows, "delta", label, partition_by)
 
-    def _deltas_outweigh_bulk(self) -> bool:
-        live = self._live()
-        if len(live) < 2 or (len(live) - 1) % DELTAS_PER_COMPACTION:
-            return False
-        bulk, *deltas = (files.size_in_bytes(self.spark, version.path) for version in live)
-        return sum(deltas) >= COMPACTION_SHARE * bulk
+    def commit(self, write: Callable[[str], None], extent: str = "full", label: str = "") -> Version:
+        """Have `write` fill and finish the folder of a new version."""
+        number = self.versions[-1].number + 1 if self.versions else 1
+        version = Version.at(f"{self.path}/version={number:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
+        write(version.path)
+        self.versions.append(version)
+        return version
 
-    def _write(self, rows: DataFrame, extent: str, label: str, partition_by: Sequence[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, extent: str, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         self.schema = self.schema or rows.schema
-        written = [version for version in self.versions if label and version.label == label]
-        if not written:
-            number = self.versions[-1].number + 1 if self.versions else 1
-            written = [Version.at(f"{self.path}/version={number:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")]
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(written[0].path, partitionBy=list(partition_by) or None)
-            self.versions += written
-        return self._scan(written)
-
-    def _live(self) -> list[Version]:
-        start = max((index for index, version in enumerate(self.versions) if version.full), default=0)
-        return self.versions[start:]
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of some versions; if there are several, with a column `version` that sorts by age."""
-        if not versions and self.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+        writer = rows.write.options(**files.MARK_WHEN_FINISHED).partitionBy(*partition_by)
+        if self.key and self.spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0":
+            writer = writer.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE)
+        return self.rows_of(self.labelled(label) or [self.commit(writer.parquet, extent, label)])
+
+    def _merge_newest(self) -> None:
+        live = self.live()
+        start = merge_start([files.size_in_bytes(self.spark, version.path) for version in live])
+        merged = self._reconciled(live[start:])
+        rows, extent = (merged, f"from{live[start].first}") if start else (_present(merged), "full")
+        self._write(self.in_key_order(rows), extent)
+
+    def _reconciled(self, versions: Sequence[Version], narrow: Callable = lambda rows: rows) -> DataFrame:
+        bulk = narrow(self.rows_of(versions[:1]))
+        if len(versions) < 2:
+            return bulk
+        deltas = narrow(self._scan([version.path for version in versions[1:]]))
+        untouched = bulk.join(deltas, self.key, "left_anti").select(bulk.columns)
+        return untouched.union(self._newest_per_key(deltas).select(bulk.columns))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some versions or of their files; if there are several, with a `version` that sorts by age."""
+        if not paths and self.schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"no table has been published at {self.path}")
+            return self.rows_of(self.versions[-1:]).limit(0)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        if len(versions) > 1:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*(version.path for version in versions))
+        return (reader.option("basePath", self.path) if len(paths) > 1 else reader).parquet(*paths)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        if not self.key or "version" not in rows.columns:
-            return rows.drop("version")
+        if "version" not in rows.columns:
+            return rows
         columns = rows.drop("version").columns
         newest = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in self.key]
         return rows.groupBy(self.key).agg(*newest).select(columns)
+
+
+def merge_start(sizes: Sequence[int]) -> int:
+    """From which version on to merge: the oldest that those after it outweigh, or else come closest to outweighing.
+
+    Sizes thus fall geometrically, a row is rewritten a few times, and the bulk only once the deltas rival it.
+    """
+    return min(range(len(sizes) - 1), key=lambda place: max(sizes[place] / (1 + sum(sizes[place + 1 :])), 1))
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows

@@ -1,35 +1,17 @@
 """The catalogue, kept up to date as records or pages arrive.
 
 Each batch reads and writes only the books it touches. Every field remembers the change that set it, so the result
-is the same however late a change arrives and however the input is split into batches.
+is the same however late a change arrives and however the input is split into batches. Batch jobs publish to the
+same catalogue, so a book is read from there and not kept as the stream's own state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlshelf.operators import catalogue, merge, records
-from crawlshelf.sources.catalogue import books_among, current_catalogue, publish_catalogue
+from crawlshelf.sources.catalogue import CatalogueSink
 from crawlshelf.streaming.runner import Pace, StreamJob
 
 
-class CatalogueSink:
-    """Merges batches of changes into `book_catalogue` and counts their effects in `batch_merge_counts`.
-
-    Batch jobs publish to the same catalogue, so a book is read from there and not kept as the stream's own state.
-    """
-
-    def __init__(self, job: StreamJob):
-        if not job.output.table("book_catalogue").exists():
-            publish_catalogue(job.output, current_catalogue(job.source, job.output))
-        self.books = job.output.table("book_catalogue", f"{merge.VERSIONED_BOOK}, effect string")
-        self.counts = job.output.table("batch_merge_counts")
-
-    def apply(self, changes: DataFrame, label: str) -> None:
-        stored = books_among(self.books, changes.select("book_id").distinct())
-        merged = self.books.append(merge.upsert_versioned(stored, changes), label)
-        self.counts.append(merged.select(F.lit(label).alias("batch"), *merge.effect_counts()), label)
-
-
 def stream_catalogue_upsert(
     spark: SparkSession,
     input_dir: str,
@@ -39,13 +21,13 @@ def stream_catalogue_upsert(
 ) -> DataFrame:
     """Merge arriving records into `book_catalogue`. Those without a key go to `keyless_records`."""
     job = StreamJob("catalogue_upsert", spark, input_dir, output_dir, checkpoint_dir, pace)
-    sink, keyless = CatalogueSink(job), job.output.table("keyless_records")
+    sink, keyless = CatalogueSink(job.source, job.output), job.output.table("keyless_records")
 
     def handle(batch: DataFrame, label: str) -> None:
         keyless.append(batch.where(~records.has_key()).distinct(), label)
         sink.apply(merge.changes_from_records(batch), label)
 
-    job.for_each_batch(job.stream("book_records"), handle)
+    job.for_each_batch(lambda: job.stream("book_records"), handle)
     return catalogue.flattened(sink.books.read())
 
 
@@ -58,10 +40,10 @@ def stream_harvest(
 ) -> DataFrame:
     """Extract books from arriving pages and merge them into `book_catalogue`."""
     job = StreamJob("harvest", spark, input_dir, output_dir, checkpoint_dir, pace)
-    sink = CatalogueSink(job)
+    sink = CatalogueSink(job.source, job.output)
 
     def handle(parsed: DataFrame, label: str) -> None:
         sink.apply(merge.changes_from_harvest(records.from_pages(parsed)), label)
 
-    job.for_each_batch(records.parse_pages(job.stream("crawl_pages").where("kind = 'detail'")), handle)
+    job.for_each_batch(lambda: records.parse_pages(job.stream("crawl_pages").where("kind = 'detail'")), handle)
     return catalogue.flattened(sink.books.read())

@@ -1,26 +1,28 @@
 """The crawl itself: handing URLs to outside fetchers and settling the responses that come back.
 
-Fetchers read the table `fetch_batch` and deliver files to `crawl_pages` and `fetch_log`. Each batch of such files
-is one cycle. The library itself never touches the network.
+Fetchers take the `due_requests` of the table `fetch_batch` and deliver files to `crawl_pages` and `fetch_log`. Each
+batch of such files is one cycle. The library itself never touches the network.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlshelf.functions import urls
+from crawlshelf.functions import times, urls
 from crawlshelf.operators import frontier, merge, records, seeds
-from crawlshelf.operators.attempts import MAX_RETRIES
+from crawlshelf.operators.attempts import MAX_RETRIES, Waits
 from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.pages import is_ok
 from crawlshelf.operators.queue import HOST_BUDGET
-from crawlshelf.streaming.catalogue import CatalogueSink
+from crawlshelf.sources.catalogue import CatalogueSink
 from crawlshelf.streaming.frontier import over_links, sightings, was_seen
 from crawlshelf.streaming.runner import Pace, StreamJob, without_copies
 from crawlshelf.streaming.serving import HostQueues
 
 CRAWLED_URL = (
     "fingerprint string, canonical_url string, host string, kind string, priority int, failures bigint, "
-    "state string, waiting boolean"
+    "state string, due_at timestamp_ntz, waiting boolean"
 )
 
 
@@ -32,17 +34,24 @@ def live_crawl_loop(
     pace: Pace = Pace(),
     budget: int = HOST_BUDGET,
     max_retries: int = MAX_RETRIES,
+    waits: Waits = Waits(),
 ) -> DataFrame:
     """Settle the responses that have come in, follow their links, update the catalogue and hand out the next batch.
 
     `crawl_state` holds each wanted URL as 'fetched', 'given_up' or 'waiting'. A URL stays in `fetch_batch` until it
-    is answered, and its `failures` tell a retry from a request that is still out. Once nothing waits, the fetched
-    URLs join `seen_fingerprints`, and a job that runs at an interval ends.
+    is answered. After a failure it has a `due_at`, before which `due_requests` holds it back, and it goes behind its
+    host's other URLs. Once nothing waits, the fetched URLs join `seen_fingerprints`, and a job that runs at an
+    interval ends.
     """
     job = StreamJob("crawl", spark, input_dir, output_dir, checkpoint_dir, pace)
-    queues, catalogue = HostQueues(job, "crawl_state", CRAWLED_URL, "fetch_batch", budget), CatalogueSink(job)
-    pages, log = job.stream("crawl_pages"), job.stream("fetch_log")
-    harvested = records.harvest(records.parse_pages(pages.where("kind = 'detail'")), log)
+    queues = HostQueues(job, "crawl_state", CRAWLED_URL, "fetch_batch", budget, [F.asc_nulls_first("due_at")])
+    catalogue = CatalogueSink(job.source, job.output)
+
+    def news() -> DataFrame:
+        pages, log = job.stream("crawl_pages"), job.stream("fetch_log")
+        harvested = records.harvest(records.parse_pages(pages.where("kind = 'detail'")), log)
+        states = _url_states(job, pages, log, max_retries, waits)
+        return states.unionByName(harvested.select(F.struct("*").alias("record")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, label: str) -> None:
         catalogue.apply(merge.changes_from_harvest(batch.where(F.isnotnull("record")).select("record.*")), label)
@@ -50,9 +59,6 @@ def live_crawl_loop(
         if queues.upcoming.read().isEmpty():
             job.finish()
 
-    news = _url_states(job, pages, log, max_retries).unionByName(
-        harvested.select(F.struct("*").alias("record")), allowMissingColumns=True
-    )
     job.for_each_batch(news, handle)
     if queues.upcoming.read().isEmpty():
         fetched = queues.urls.read().where("state = 'fetched'").select("fingerprint")
@@ -61,12 +67,24 @@ def live_crawl_loop(
     return queues.with_slots().drop("waiting")
 
 
-def _url_states(job: StreamJob, pages: DataFrame, log: DataFrame, max_retries: int) -> DataFrame:
+def due_requests(fetch_batch: DataFrame, now: datetime) -> DataFrame:
+    """The requests that may be fetched at a reading of the crawler's clock.
+
+    Retries are listed last and by their time, so none that still waits keeps a due request out of the batch.
+    """
+    return fetch_batch.where(F.isnull("due_at") | (F.col("due_at") <= F.lit(now.isoformat()).cast("timestamp_ntz")))
+
+
+def _url_states(job: StreamJob, pages: DataFrame, log: DataFrame, max_retries: int, waits: Waits) -> DataFrame:
     """The CRAWLED_URL rows that each batch changes. A failure is an unusable page or a logged error."""
     allowed = AllowList(job.source.read("allowed_domains"))
     starts = frontier.with_fingerprints(allowed.onsite(seeds.start_requests(job.stream("start_urls"))))
-    errors = without_copies(log.where(F.isnotnull("error_kind")).select("event_id", "url"), "event_id")
-    responses = pages.select("url", is_ok().alias("usable")).union(errors.select("url", F.lit(False)))
+    errors = without_copies(log.where(F.isnotnull("error_kind")).select("event_id", "url", "ts"), "event_id")
+    responses = (
+        pages.select("url", is_ok(), F.col("fetched_at") + waits.for_page(F.col("capture_id")))
+        .union(errors.select("url", F.lit(False), F.col("ts") + times.seconds(waits.attempt)))
+        .toDF("url", "usable", "retry_at")
+    )
     failures = F.count_if(~F.col("usable"))
     state = F.when(F.bool_or("usable"), "fetched").when(failures > max_retries, "given_up").otherwise("waiting")
     return (
@@ -80,6 +98,7 @@ def _url_states(job: StreamJob, pages: DataFrame, log: DataFrame, max_retries: i
             over_links(F.max, "priority", was_seen()).alias("priority"),
             failures.alias("failures"),
             state.alias("state"),
+            F.when(state == "waiting", F.max("retry_at")).alias("due_at"),
         )
         .where(F.isnotnull("canonical_url"))
         .withColumns({"host": urls.host(F.col("canonical_url")), "waiting": F.col("state") == "waiting"})

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from crawlshelf.functions import urls
 from crawlshelf.operators import frontier, links
@@ -15,6 +16,7 @@ from crawlshelf.operators.domains import AllowList
 from crawlshelf.operators.queue import HOST_BUDGET
 from crawlshelf.operators.skew import top_per_group
 from crawlshelf.schemas import SCHEMAS
+from crawlshelf.sources.table import Table
 from crawlshelf.streaming.runner import Pace, StreamJob, first_within_watermark
 from crawlshelf.streaming.serving import HostQueues
 
@@ -50,12 +52,12 @@ def _with_seen_set(job: StreamJob, rows: DataFrame) -> DataFrame:
     return rows.unionByName(job.seed("seen_fingerprints").withColumn("seen", F.lit(True)), allowMissingColumns=True)
 
 
-def _next_urls(before: DataFrame, changed: DataFrame, budget: int) -> DataFrame:
-    """A URL only ever moves forward, so each host's new leaders are among its old ones and the changed URLs."""
-    unchanged = before.join(changed, "fingerprint", "left_anti").select(changed.columns)
-    candidates = unchanged.union(changed).withColumn("host", urls.host(F.col("canonical_url")))
+def _next_urls(upcoming: Table, changed: DataFrame, budget: int) -> DataFrame:
+    """A URL only ever moves forward, so a changed host's new leaders are among its old ones and the changed URLs."""
+    changed = changed.withColumn("host", urls.host(F.col("canonical_url")))
+    unchanged = upcoming.look_up(changed.select("host")).rows.join(changed, "fingerprint", "left_anti")
     order = [F.desc("priority"), F.col("first_found"), F.col("canonical_url")]
-    return top_per_group(candidates, ["host"], order, budget, "slot")
+    return top_per_group(unchanged.select(changed.columns).union(changed), ["host"], order, budget, "slot")
 
 
 def stream_frontier(
@@ -72,9 +74,15 @@ def stream_frontier(
     upcoming = job.own_table("next_urls", f"{FRONTIER}, host string, slot int")
 
     def handle(changed: DataFrame, label: str) -> None:
-        upcoming.replace(_next_urls(upcoming.read(), changed, budget), label)
+        upcoming.append(upcoming.in_key_order(_next_urls(upcoming, changed, budget)), label)
         stored.append(changed, label)
 
+    job.for_each_batch(lambda: _linked_urls(job), handle)
+    return stored.read()
+
+
+def _linked_urls(job: StreamJob) -> DataFrame:
+    """The FRONTIER rows that each batch changes."""
     per_url = sightings(job, job.stream("crawl_pages")).groupBy("fingerprint").agg(
         F.max("canonical_url").alias("canonical_url"),
         over_links(F.max, "priority", was_seen()).alias("priority"),
@@ -82,8 +90,7 @@ def stream_frontier(
         over_links(F.min, "fetched_at", was_seen()).alias("first_found"),
         over_links(F.count, "priority", was_seen()).alias("links"),
     )
-    job.for_each_batch(per_url.where("links > 0"), handle)
-    return stored.read()
+    return per_url.where("links > 0")
 
 
 def stream_frontier_serving(
@@ -99,11 +106,18 @@ def stream_frontier_serving(
     Any page or logged attempt counts as a fetch. Only a link that bypasses deduplication makes a URL wait again.
     """
     job = StreamJob("frontier_serving", spark, input_dir, output_dir, checkpoint_dir, pace)
-    queues, pages = HostQueues(job, "url_queue", QUEUED_URL, "next_urls", budget), job.stream("crawl_pages")
+    queues = HostQueues(job, "url_queue", QUEUED_URL, "next_urls", budget)
+    job.for_each_batch(lambda: _queued_urls(job), queues.update)
+    return queues.with_slots().where("waiting").drop("waiting")
+
+
+def _queued_urls(job: StreamJob) -> DataFrame:
+    """The QUEUED_URL rows that each batch changes."""
+    pages = job.stream("crawl_pages")
     fetches = job.stream("fetch_log").select("url", "ts").union(pages.select("url", "fetched_at"))
     fetches = fetches.select(urls.fingerprint(F.col("url")).alias("fingerprint"), "ts")
     is_known = was_seen() | (F.count("ts") > 0)
-    per_url = (
+    return (
         sightings(job, pages)
         .unionByName(fetches, allowMissingColumns=True)
         .groupBy("fingerprint")
@@ -117,8 +131,6 @@ def stream_frontier_serving(
         .withColumn("host", urls.host(F.col("canonical_url")))
         .withColumn("waiting", F.expr("last_fetched IS NULL OR (last_found > last_fetched) IS TRUE"))
     )
-    job.for_each_batch(per_url, queues.update)
-    return queues.with_slots().where("waiting").drop("waiting")
 
 
 def stream_request_dedup(
@@ -131,6 +143,12 @@ def stream_request_dedup(
     """Append each unseen URL's request once to `passed_requests`, and all bypassing ones. Counts them per URL."""
     job = StreamJob("request_dedup", spark, input_dir, output_dir, checkpoint_dir, pace)
     passed = job.own_table("passed_requests", PASSED_REQUEST)
+    job.for_each_batch(lambda: _passing_requests(job), passed.append)
+    counts = [F.count_if(~F.col("bypass_dedup")).alias("passed_new"), F.count_if("bypass_dedup").alias("passed_bypass")]
+    return passed.read().groupBy("fingerprint", "canonical_url").agg(*counts)
+
+
+def _passing_requests(job: StreamJob) -> DataFrame:
     requests = job.stream("queued_requests")
     claims = requests.where("not bypass_dedup").select(
         urls.fingerprint(F.col("url")).alias("fingerprint"), F.struct("*").alias("request")
@@ -144,9 +162,7 @@ def stream_request_dedup(
         .where("is_new")
         .select("request.*")
     )
-    job.for_each_batch(frontier.with_fingerprints(firsts.union(requests.where("bypass_dedup"))), passed.append)
-    counts = [F.count_if(~F.col("bypass_dedup")).alias("passed_new"), F.count_if("bypass_dedup").alias("passed_bypass")]
-    return passed.read().groupBy("fingerprint", "canonical_url").agg(*counts)
+    return frontier.with_fingerprints(firsts.union(requests.where("bypass_dedup")))
 
 
 def stream_request_dedup_bounded(
@@ -163,7 +179,18 @@ def stream_request_dedup_bounded(
     horizon late is lost. Files must arrive in the order of their requests.
     """
     job = StreamJob("request_dedup_bounded", spark, input_dir, output_dir, checkpoint_dir, pace)
-    requests = frontier.with_fingerprints(job.stream("queued_requests"))
+    store = f"{job.output.path}/recently_new_requests"
+
+    def passing() -> DataStreamWriter:
+        requests = frontier.with_fingerprints(job.stream("queued_requests"))
+        return _recently_new(requests, horizon_hours).writeStream.format("parquet").option("path", store)
+
+    job.run(passing)
+    passed = spark.read.schema(PASSED_REQUEST).parquet(store)
+    return passed.select("request_id", "url", "fingerprint", "queued_at", "bypass_dedup")
+
+
+def _recently_new(requests: DataFrame, horizon_hours: int) -> DataFrame:
     # A watermark needs an instant, so the clock is read as UTC.
     instant = F.timestamp_seconds(F.lit(0)) + (F.col("queued_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     timed = (
@@ -171,11 +198,4 @@ def stream_request_dedup_bounded(
         .withColumn("instant", instant)
         .withWatermark("instant", f"{horizon_hours} hours")
     )
-    firsts = first_within_watermark(timed, "fingerprint").drop("instant")
-    store = f"{job.output.path}/recently_new_requests"
-    job.run(firsts.union(requests.where("bypass_dedup")).writeStream.format("parquet").option("path", store))
-    return (
-        spark.read.schema(PASSED_REQUEST)
-        .parquet(store)
-        .select("request_id", "url", "fingerprint", "queued_at", "bypass_dedup")
-    )
+    return first_within_watermark(timed, "fingerprint").drop("instant").union(requests.where("bypass_dedup"))

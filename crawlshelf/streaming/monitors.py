@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from crawlshelf.functions import times, urls
 from crawlshelf.functions.columns import percentage
@@ -19,6 +20,8 @@ from crawlshelf.streaming.runner import Pace, StreamJob, thinned, without_copies
 # How long a worker may be silent, or a request unanswered, before that is worth an alert.
 ALERT_SECONDS = 5 * times.MINUTE
 _ALERT_MICROSECONDS = ALERT_SECONDS * 1_000_000
+# Later than any moment.
+_OPEN = (1 << 63) - 1
 
 LEDGER = (
     "url string, refused bigint, retries int, gave_up boolean, gave_up_at timestamp_ntz, last_refused_at timestamp_ntz"
@@ -45,10 +48,14 @@ def stream_attempt_ledger(
     """Keep each URL's count of refused attempts in `url_ledger`, and the moment its retries were used up."""
     job = StreamJob("attempt_ledger", spark, input_dir, output_dir, checkpoint_dir, pace)
     ledger = job.own_table("url_ledger", LEDGER)
-    log = job.stream("fetch_log").where(retryable())
+    job.for_each_batch(lambda: _ledger_changes(job.stream("fetch_log").where(retryable())), ledger.append)
+    return ledger.read()
+
+
+def _ledger_changes(log: DataFrame) -> DataFrame:
     refusals = without_copies(log.select("event_id", "url", times.to_microseconds(F.col("ts")).alias("at")), "event_id")
     state = "refused long, moments array<long>"
-    changed = (
+    return (
         refusals.mapInPandas(_summarize_refusals, "url string, at long, refused long")
         .groupBy("url")
         .applyInPandasWithState(_update_ledger, f"url string, {state}", state, "update", GroupStateTimeout.NoTimeout)
@@ -61,8 +68,6 @@ def stream_attempt_ledger(
             times.from_microseconds(F.array_max("moments")).alias("last_refused_at"),
         )
     )
-    job.for_each_batch(changed, ledger.append)
-    return ledger.read()
 
 
 def _summarize_refusals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,13 +98,18 @@ def stream_host_availability(
     """Keep each host's hourly success rate in `host_hours`."""
     job = StreamJob("host_availability", spark, input_dir, output_dir, checkpoint_dir, pace)
     hours = job.own_table("host_hours", HOST_HOURS)
-    attempts = job.stream("fetch_log").select(
+    job.for_each_batch(lambda: _hourly_totals(job.stream("fetch_log")), hours.append)
+    return hours.read()
+
+
+def _hourly_totals(log: DataFrame) -> DataFrame:
+    attempts = log.select(
         "event_id",
         urls.host(F.col("url")).alias("host"),
         times.period_start(F.col("ts"), times.HOUR).alias("hour_start"),
         "status",
     )
-    totals = (
+    return (
         without_copies(attempts, "event_id")
         .groupBy("host", "hour_start")
         .agg(
@@ -110,8 +120,6 @@ def stream_host_availability(
         )
         .withColumn("availability_pct", percentage(F.col("successes"), F.col("attempts")))
     )
-    job.for_each_batch(totals, hours.append)
-    return hours.read()
 
 
 def stream_worker_activity(
@@ -127,20 +135,17 @@ def stream_worker_activity(
     """
     job = StreamJob("worker_activity", spark, input_dir, output_dir, checkpoint_dir, pace)
     runs = job.own_table("worker_runs", RUNS)
-    log = job.stream("fetch_log").select(
-        "event_id", "node", times.to_microseconds(F.col("ts")).alias("at"), succeeded().cast("long").alias("ok")
-    )
-    changed = (
-        without_copies(log, "event_id")
+    job.for_each_batch(lambda: _changed_runs(job.stream("fetch_log")), runs.append)
+    return runs.read().where("not absorbed").drop("absorbed")
+
+
+def _changed_runs(log: DataFrame) -> DataFrame:
+    at, ok = times.to_microseconds(F.col("ts")).alias("at"), succeeded().cast("long").alias("ok")
+    return (
+        without_copies(log.select("event_id", "node", at, ok), "event_id")
         .mapInPandas(_spans, "node string, start long, end long, attempts long, successes long")
         .groupBy("node")
-        .applyInPandasWithState(
-            _update_runs,
-            "node string, run array<long>, absorbed boolean",
-            "runs array<array<long>>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+        .transformWithStateInPandas(_WorkerRuns(), "node string, run array<long>, absorbed boolean", "Update", "None")
         .select(
             "node",
             times.from_microseconds(F.get("run", 0)).alias("started_at"),
@@ -151,8 +156,6 @@ def stream_worker_activity(
             "absorbed",
         )
     )
-    job.for_each_batch(changed, runs.append)
-    return runs.read().where("not absorbed").drop("absorbed")
 
 
 def _spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,26 +166,49 @@ def _spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield spans.reset_index("node")
 
 
-def _update_runs(key: tuple[str], summaries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A run is [start, end, attempts, successes]. It is reported with the start of the next one, if there is one."""
+class _WorkerRuns(StatefulProcessor):
+    """A worker's runs, each [start, end, attempts, successes], as a chain in map state.
 
-    def reported(runs: list[list[int]]) -> dict[int, list[int]]:
-        return {run[0]: run + following[:1] for run, following in zip(runs, [*runs[1:], []])}
+    A run is stored under the start of the next one, and the last under _OPEN. A batch walks back from there until its
+    earliest attempt, and writes only the entries that change.
+    """
 
-    (runs,) = state.getOption or ([],)
-    before = reported(runs)
-    for summary in summaries:
-        spans, runs = sorted(runs + summary.drop(columns="node").values.tolist()), []
-        for start, end, attempts, successes in spans:
-            if runs and start - (last := runs[-1])[1] <= _ALERT_MICROSECONDS:
-                runs[-1] = [last[0], max(last[1], end), last[2] + attempts, last[3] + successes]
-            else:
-                runs.append([start, end, attempts, successes])
-    state.update((runs,))
-    after = reported(runs)
-    rows = [(*key, run, False) for start, run in after.items() if before.get(start) != run]
-    rows += [(*key, run, True) for start, run in before.items() if start not in after]
-    yield pd.DataFrame(rows, columns=["node", "run", "absorbed"])
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.chain = handle.getMapState("runs", "resumed long", "start long, end long, attempts long, successes long")
+
+    def handleInputRows(self, key: tuple[str], rows: Iterator[pd.DataFrame], _: TimerValues) -> Iterator[pd.DataFrame]:
+        arrived: list[list[int]] = []
+        for summary in rows:
+            arrived = _joined(arrived + summary.drop(columns="node").values.tolist())
+        before = self._since(arrived[0][0])
+        runs = _joined(arrived + list(before.values()))
+        after = dict(zip([*(run[0] for run in runs[1:]), _OPEN], runs))
+        changed = {resumed: run for resumed, run in after.items() if before.get(resumed) != run}
+        for resumed in before.keys() - after.keys():
+            self.chain.removeKey((resumed,))
+        for resumed, run in changed.items():
+            self.chain.updateValue((resumed,), tuple(run))
+        starts = {run[0] for run in runs}
+        reported = [(*key, run if resumed == _OPEN else [*run, resumed], False) for resumed, run in changed.items()]
+        reported += [(*key, run, True) for run in before.values() if run[0] not in starts]
+        yield pd.DataFrame(reported, columns=["node", "run", "absorbed"])
+
+    def _since(self, moment: int) -> dict[int, list[int]]:
+        """The entries from the last run that starts by `moment` on. Its start stays, and so do all entries before."""
+        entries, resumed = {}, _OPEN
+        while resumed > moment and (run := self.chain.getValue((resumed,))):
+            entries[resumed], resumed = list(run), run[0]
+        return entries
+
+
+def _joined(spans: list[list[int]]) -> list[list[int]]:
+    runs = []
+    for start, end, attempts, successes in sorted(spans):
+        if runs and start - (last := runs[-1])[1] <= _ALERT_MICROSECONDS:
+            runs[-1] = [last[0], max(last[1], end), last[2] + attempts, last[3] + successes]
+        else:
+            runs.append([start, end, attempts, successes])
+    return runs
 
 
 def stream_overdue_requests(
@@ -199,6 +225,19 @@ def stream_overdue_requests(
     job = StreamJob("overdue_requests", spark, input_dir, output_dir, checkpoint_dir, pace)
     watched = job.own_table("watched_requests", WATCHED_REQUESTS)
     matched = job.own_table("timely_attempts", TIMELY_ATTEMPTS)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        matched.append(batch.where(F.isnotnull("event_id")).select("request_id", "event_id", "status"), label)
+        watched.append(batch.where(F.isnull("event_id")).drop("event_id", "status"), label)
+
+    job.for_each_batch(lambda: _requests_and_timely_attempts(job), handle, mode="append")
+    tally = [F.count_distinct("event_id").alias("timely_attempts"), F.bool_or(succeeded()).alias("served")]
+    tallies = matched.read().groupBy("request_id").agg(*tally)
+    tallied = watched.read().dropDuplicates(["request_id"]).join(tallies, "request_id", "left")
+    return tallied.where("served is not true").drop("served").fillna({"timely_attempts": 0})
+
+
+def _requests_and_timely_attempts(job: StreamJob) -> DataFrame:
     requests = job.stream("queued_requests").select("request_id", "url", "kind", "queued_at")
     attempts = job.stream("fetch_log").where(F.isnotnull("request_id")).select("request_id", "event_id", "ts", "status")
     # Joining on the period as well spreads the attempts at a request that is tried without end.
@@ -212,13 +251,4 @@ def stream_overdue_requests(
         .where(F.col("ts").between(queued_at, queued_at + times.seconds(ALERT_SECONDS)))
         .select("request_id", "event_id", "status")
     )
-
-    def handle(batch: DataFrame, label: str) -> None:
-        matched.append(batch.where(F.isnotnull("event_id")).select(timely.columns), label)
-        watched.append(batch.where(F.isnull("event_id")).select(requests.columns), label)
-
-    job.for_each_batch(requests.unionByName(timely, allowMissingColumns=True), handle, mode="append")
-    tally = [F.count_distinct("event_id").alias("timely_attempts"), F.bool_or(succeeded()).alias("served")]
-    tallies = matched.read().groupBy("request_id").agg(*tally)
-    tallied = watched.read().dropDuplicates(["request_id"]).join(tallies, "request_id", "left")
-    return tallied.where("served is not true").drop("served").fillna({"timely_attempts": 0})
+    return requests.unionByName(timely, allowMissingColumns=True)

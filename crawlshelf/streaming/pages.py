@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from crawlshelf.operators.pages import classify
 from crawlshelf.streaming.runner import Pace, StreamJob
 
+CLASSIFIED_PAGE = (
+    "capture_id bigint, url string, kind string, fetched_at timestamp_ntz, body_bytes bigint, verdict string"
+)
+
 
 def stream_page_intake(
     spark: SparkSession,
@@ -17,11 +22,11 @@ def stream_page_intake(
     """Classify arriving pages and append each once to `classified_pages`, under `shelf=ok` or `shelf=set_aside`."""
     job = StreamJob("page_intake", spark, input_dir, output_dir, checkpoint_dir, pace)
     shelf = F.when(F.col("verdict") == "ok", "ok").otherwise("set_aside")
-    pages = classify(job.stream("crawl_pages")).withColumn("shelf", shelf)
     store = f"{job.output.path}/classified_pages"
-    job.run(pages.writeStream.format("parquet").partitionBy("shelf").option("path", store))
-    return (
-        spark.read.schema(pages.schema)
-        .parquet(store)
-        .select("capture_id", "url", "kind", "fetched_at", "body_bytes", "verdict")
-    )
+
+    def shelving() -> DataStreamWriter:
+        pages = classify(job.stream("crawl_pages")).withColumn("shelf", shelf)
+        return pages.writeStream.format("parquet").partitionBy("shelf").option("path", store)
+
+    job.run(shelving)
+    return spark.read.schema(CLASSIFIED_PAGE).parquet(store).drop("shelf")

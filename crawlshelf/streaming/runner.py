@@ -12,10 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.session import overridden
 from crawlshelf.sources.folders import Output, Source
+from crawlshelf.sources.following import Follower
 from crawlshelf.sources.scratch import materialize, scratch_scope
 from crawlshelf.sources.table import Table
 
 DEDUPLICATION_SALTS = 64
+# A stream works off a backlog in batches of this size, so that a stop loses little.
+BATCH_BYTES_PER_CORE = 1 << 30
 
 # Exact deduplication keeps state for every row, which outgrows the heap.
 STATE_DEFAULTS = {
@@ -49,6 +52,7 @@ class StreamJob:
         self.spark, self.pace = spark, pace
         self.source, self.output = Source(spark, input_dir), Output(spark, output_dir)
         self.checkpoint_dir = str(checkpoint_dir or f"{self.output.path}/checkpoints/{name}")
+        self._followers: dict[str, Follower] = {}
         self._own_tables: list[Table] = []
         self._is_finished = False
 
@@ -58,7 +62,20 @@ class StreamJob:
         return self._own_tables[-1]
 
     def stream(self, table: str) -> DataFrame:
-        return self.source.stream(table, self.pace.files_per_batch)
+        """The rows of an input table as they arrive, in delivered files or in the versions that a job publishes."""
+        reader, cores = self.spark.readStream, self.spark.sparkContext.defaultParallelism
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        if published := self.source.published(table):
+            return self.follow(table, published.path).stream(reader).drop("version_no")
+        return self.source.stream(table, reader)
+
+    def follow(self, table: str, path: str) -> Follower:
+        """This job's progress through an input table that is published at `path`."""
+        self._followers[table] = Follower(self.spark, path, SCHEMAS[table], f"{self.checkpoint_dir}/followed/{table}")
+        return self._followers[table]
 
     def seed(self, table: str) -> DataFrame:
         """A table as it was on the job's first run, all of it in the first batch, so that it can enter the state."""
@@ -70,22 +87,33 @@ class StreamJob:
         """End a job that would keep running, once it has worked off what has arrived."""
         self._is_finished = True
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, plan: Callable[[], DataStreamWriter]) -> None:
+        """Run a stream. It is planned anew, on the same checkpoint, whenever a followed table gains a version."""
+        self._run_once(plan())
+        while self.pace.interval_seconds and not self._is_finished and self._is_outdated():
+            self._run_once(plan())
+
+    def _run_once(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval_seconds
         trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
         unset = {name: value for name, value in STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
         with overridden(self.spark, unset):
             query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
         try:
-            while not query.awaitTermination(1):
-                if self._is_finished and interval:
+            while not query.awaitTermination(interval or 1):
+                if interval and (self._is_finished or self._is_outdated()):
                     query.processAllAvailable()
                     break
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "update") -> None:
-        """Call `handle` with each batch, stored, and a label that stays the same if the batch is replayed.
+    def _is_outdated(self) -> bool:
+        return any(follower.has_news() for follower in self._followers.values())
+
+    def for_each_batch(
+        self, plan: Callable[[], DataFrame], handle: Callable[[DataFrame, str], None], mode: str = "update"
+    ) -> None:
+        """Call `handle` with each batch of a stream, stored, and a label that stays the same if it is replayed.
 
         `handle` must write under that label. If it fails, the job stops, and the next run starts with the same batch.
         """
@@ -101,7 +129,7 @@ class StreamJob:
                 # The session of a stateful stream has adaptive execution turned off, so the batch leaves it.
                 handle(materialize(batch, self.spark), f"{query_id}-batch-{number}")
 
-        self.run(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        self.run(lambda: plan().writeStream.outputMode(mode).foreachBatch(on_batch))
 
 
 def thinned(stream: DataFrame, key: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Each host's next URLs, kept current while URLs join and leave a queue of any length."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlshelf.operators.skew import top_per_group
 from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.table import REMOVED
 from crawlshelf.streaming.runner import StreamJob
 
 RESERVE_BUDGETS = 32
@@ -13,40 +16,55 @@ RESERVE_BUDGETS = 32
 class HostQueues:
     """A table of URLs that are `waiting` or not, and a published list of each host's first `budget` waiting ones.
 
-    A batch works on the heads of the queues only, which hold RESERVE_BUDGETS lists per host. A head that is not the
-    whole queue ends in an `edge`, a row that marks up to where it is complete. The whole table is read just when a
-    host has been served up to its edge, and then all heads are filled again.
+    A batch works on the heads of its own hosts' queues, which hold RESERVE_BUDGETS lists each. A head that is not the
+    whole queue ends in an `edge`, a row that marks up to where it is complete. A host that has been served up to its
+    edge is refilled from the files of its queue. All three tables lie in ranges of hosts, so other hosts' files stay
+    closed, and a host of any size is spread over many.
     """
 
-    def __init__(self, job: StreamJob, name: str, schema: str, list_name: str, budget: int):
+    def __init__(
+        self, job: StreamJob, name: str, schema: str, list_name: str, budget: int, first_by: Sequence[Column] = ()
+    ):
         if budget < 1:
             raise ValueError("the budget must allow at least one request per host")
-        self.budget, self.urls = budget, job.own_table(name, schema)
-        self.heads = job.own_table(f"{name}_heads", f"{schema}, edge boolean, slot int")
-        self.upcoming = job.own_table(list_name, f"{schema}, slot int")
+        self.budget, self._order = budget, [*first_by, F.desc("priority"), F.col("canonical_url"), F.desc("edge")]
+        self.urls = job.own_table(name, schema)
+        self.heads = job.own_table(f"{name}_heads", f"host string, head array<struct<slot int, edge boolean, {schema}>>")
+        self.upcoming = job.own_table(list_name, f"{schema}, slot int, {REMOVED} boolean")
 
     def update(self, changed: DataFrame, label: str) -> None:
         """Take in the changed rows (fingerprint, canonical_url, host, priority, waiting, ...) of one batch."""
-        self.urls.append(changed, label)
-        before = self.heads.read().drop("slot")
-        untouched = before.where("not edge").join(changed, "fingerprint", "left_anti")
-        heads = materialize(self._heads(changed, before.where("edge"), untouched))
-        is_listed = F.col("slot") <= self.budget
-        if not heads.where(F.col("edge") & is_listed).isEmpty():
-            heads = self._heads(self.urls.read())
-        self.upcoming.replace(self.heads.replace(heads, label).where(is_listed).drop("edge"), label)
+        changed = self.urls.append(self.urls.in_key_order(changed), label)
+        # Noting the new files' hosts now spares a later refill from reading them.
+        self.urls.file_ranges()
+        hosts, entry = changed.select("host").distinct(), F.struct("slot", "edge", *changed.columns)
+        heads = self._current_heads(changed).groupBy("host").agg(F.sort_array(F.collect_list(entry)).alias("head"))
+        stored = self.heads.append(self.heads.in_key_order(hosts.join(heads, "host", "left")), label)
+        slots = stored.select("*", F.explode(F.sequence(F.lit(1), F.lit(self.budget))).alias("slot"))
+        entry = F.try_element_at("head", "slot")
+        fields = (F.col(name) if name == "host" else entry[name].alias(name) for name in changed.columns)
+        listed = slots.select(*fields, "slot", F.isnull(entry).alias(REMOVED))
+        self.upcoming.append(self.upcoming.in_key_order(listed), label)
 
     def with_slots(self) -> DataFrame:
         """All URLs, the listed ones with their `slot`."""
         return self.urls.read().join(self.upcoming.read().select("fingerprint", "slot"), "fingerprint", "left")
 
+    def _current_heads(self, changed: DataFrame) -> DataFrame:
+        before = self.heads.look_up(changed.select("host")).rows.select(F.inline("head")).drop("slot")
+        untouched = before.where("not edge").join(changed, "fingerprint", "left_anti")
+        heads = materialize(self._heads(changed, before.where("edge"), untouched))
+        exhausted = heads.where(F.col("edge") & (F.col("slot") <= self.budget)).select("host")
+        if exhausted.isEmpty():
+            return heads
+        return heads.join(exhausted, "host", "left_anti").unionByName(self._heads(self.urls.look_up(exhausted).rows))
+
     def _heads(self, urls: DataFrame, *earlier: DataFrame) -> DataFrame:
         candidates, depth = urls.where("waiting").withColumn("edge", F.lit(False)), RESERVE_BUDGETS * self.budget
         for rows in earlier:
             candidates = candidates.unionByName(rows)
-        order = [F.desc("priority"), F.col("canonical_url"), F.desc("edge")]
         return (
-            top_per_group(candidates, ["host"], order, depth + 1, "slot")
+            top_per_group(candidates, ["host"], self._order, depth + 1, "slot")
             .withColumn("edge", F.col("edge") | (F.col("slot") > depth))
             .withColumn("last", F.min(F.when(F.col("edge"), F.col("slot"))).over(Window.partitionBy("host")))
             .where("last is null or slot <= last")

@@ -2,10 +2,11 @@
 
 from collections import Counter
 
-from crawlshelf.streaming.crawl import live_crawl_loop
+from crawlshelf.sources.folders import Output
+from crawlshelf.streaming.crawl import due_requests, live_crawl_loop
 from crawlshelf.streaming.runner import Pace
 from tests.support import naive
-from tests.support.tables import SITE, attempt, failing_write, page, published, write_tables
+from tests.support.tables import SITE, at, attempt, failing_write, page, published, write_tables
 
 SETUP = {
     "start_urls": [
@@ -36,8 +37,10 @@ def test_a_crawl_follows_links_retries_waits_for_answers_and_ends(spark, few_par
     assert cycle(crawl_pages=[index]) == [("/tag/x", "list", 0)]
     with failing_write("crawl_state", after_writing=True):
         cycle(crawl_pages=[listing])
-    retried_and_unanswered = [("/subject/1/", "detail", 1), ("/subject/3/", "detail", 0)]
-    assert cycle(crawl_pages=[blocked], fetch_log=errors) == retried_and_unanswered
+    unanswered_and_retried = [("/subject/3/", "detail", 0), ("/subject/1/", "detail", 1)]
+    assert cycle(crawl_pages=[blocked], fetch_log=errors) == unanswered_and_retried
+    batch = Output(spark, tmp_path).table("fetch_batch").read()
+    assert [due_requests(batch, at(3 + waited)).count() for waited in (4.999, 15)] == [1, 2]
     assert cycle(Pace(interval_seconds=1), crawl_pages=found) == []
 
     states = published(spark, tmp_path, "crawl_state")

@@ -6,8 +6,9 @@ import pytest
 
 from crawlshelf.jobs import all_jobs
 from crawlshelf.plans import pages
+from crawlshelf.streaming import serving
 from tests.support.plans import watched
-from tests.support.tables import SITE, at, attempt, page, record, settings, write_tables
+from tests.support.tables import SITE, at, attempt, page, published, record, settings, write_tables
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -61,6 +62,39 @@ def test_a_small_batch_neither_reads_nor_shuffles_nor_rewrites_what_is_stored(sp
         assert work.rows_read < STORED / 5 and work.rows_shuffled < 200
 
 
+def test_a_large_batch_reads_only_the_files_of_its_books(spark, as_if_large, tmp_path):
+    stored = [{"book_id": f"{n:06}"} for n in range(60_000)]
+    changed = [record(n, f"{n:06}", title="new") for n in (*range(2500), *range(40_000, 42_500))]
+    folder = write_tables(tmp_path / "in", book_catalogue=stored, book_records=changed)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2000"}):
+        assert all_jobs()["stream_catalogue_upsert"](spark, folder, tmp_path).where("title = 'new'").count() == 5000
+    (report,) = published(spark, tmp_path, "batch_merge_counts")
+    assert report["files_opened"] <= 5 and report["rows_read"] <= 10_000 and report["rows_written"] == 5000
+
+
+def test_refilling_one_host_leaves_the_queues_of_the_others_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "RESERVE_BUDGETS", 1)
+    links = "".join(f'<a href="//h{n % 60:02}.a.example/{n // 60:03}"></a>' for n in range(STORED))
+    listing = page(1, f"{SITE}/tag/x", "list", f'<div class="info"><h2>{links}')
+    folder = write_tables(tmp_path / "in", allowed_domains=[{"domain_name": "a.example"}], crawl_pages=[listing])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "300"}):
+        all_jobs()["stream_frontier_serving"](spark, folder, tmp_path, budget=1)
+        write_tables(tmp_path / "in", fetch_log=[attempt(1, "https://h07.a.example/000", 9)])
+        with watched(spark) as work:
+            all_jobs()["stream_frontier_serving"](spark, folder, tmp_path, budget=1)
+    assert work.rows_read < STORED / 10 and work.rows_written < 20
+    upcoming = {row["canonical_url"] for row in published(spark, tmp_path, "next_urls")}
+    assert upcoming == {f"https://h{host:02}.a.example/00{int(host == 7)}" for host in range(60)}
+
+
+def test_the_state_written_for_a_worker_does_not_grow_with_its_history(spark, tmp_path):
+    for numbers in (range(3000), [3000]):
+        folder = write_tables(tmp_path / "in", fetch_log=[attempt(n, SITE, n * 400) for n in numbers])
+        all_jobs()["stream_worker_activity"](spark, folder, tmp_path)
+    first, second = (sum(file.stat().st_size for file in tmp_path.rglob(f"{batch}.changelog")) for batch in (1, 2))
+    assert 0 < second < first / 50
+
+
 @pytest.mark.parametrize("job", [pages.latest_pages, pages.page_intake])
 def test_only_the_few_bodies_that_must_meet_others_are_shuffled(spark, as_if_large, tmp_path, job):
     stored = [page(n, f"{SITE}/{n % 4}", "index", random.Random(n).randbytes(10_000).hex()) for n in range(200)]
