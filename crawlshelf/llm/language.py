@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import PORTION_BYTES, by_portion, flat, offsets_of, portions, sums
-from crawlshelf.operators.running import ordered, position
+from crawlshelf.operators.running import ordered, running_sum
 from crawlshelf.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -96,30 +96,32 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
 
-def train_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
-    """Count the contexts of up to `order` bytes in every `text` that has a `lang`. Repeated rows count each time.
+def train_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 16 << 20) -> LanguageModel:
+    """Count all contexts of up to `order` bytes in a sample of the rows that have a `text` and a `lang`.
 
-    Case is folded and each run of ASCII digits, punctuation and white space is one space, since those tell more
-    about a text's origin than about its language. The languages share `max_grams` equally, which bounds the model:
-    each keeps its most frequent grams, so its tree is deep only where there is evidence.
+    The languages share `sample_bytes` equally, which bounds the model: each takes whole texts, in the order of their
+    hashes, until its share is reached. Repeated rows count each time. Case is folded and each run of ASCII digits,
+    punctuation and white space is one space, since those tell more about a text's origin than about its language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-    labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna(subset="lang")
-    names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
+    lots = materialize(labelled.selectExpr("lang", "xxhash64(text) AS lot", "octet_length(text) AS size").distinct())
+    names = sorted(row.lang for row in lots.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not names:
         return LanguageModel(order, {})
-    longest = labelled.mapInArrow(partial(_count_grams, names, order), "lang long, gram long, count long")
+    drawn = ordered(lots, ["lang"], ["lot", "size"]).add(taken=running_sum(F.col("size"))).rows
+    drawn = drawn.where(F.col("taken") - F.col("size") < sample_bytes / len(names))
+    # One row per language, so MAX_LANGUAGES at most.
+    last_lots = F.broadcast(drawn.groupBy("lang").agg(F.max("lot").alias("last")))
+    sample = labelled.join(last_lots, "lang").where(F.xxhash64("text") <= F.col("last"))
+    longest = sample.mapInArrow(partial(_count_grams, names, order), "lang long, gram long, count long")
     forms = F.array(*(F.col("gram") % (1 << 8 * length) + (1 << 8 * length) for length in range(1, order + 2)))
     total = F.sum("count").alias("count")
     counts = longest.groupBy("lang", "gram").agg(total).withColumn("gram", F.explode(forms))
-    counts = materialize(counts.groupBy("lang", "gram").agg(total))
-    # A shorter form is at least as frequent and is the smaller number, so it is never cut before a longer one.
-    ranked = ordered(counts, ["lang"], [-F.col("count"), "gram"]).add(place=position()).rows
-    kept = ranked.where(F.col("place") <= max_grams // len(names)).select("lang", "gram", "count")
-    langs, grams, counts = (column.to_numpy() for column in kept.toArrow().columns)
+    langs, grams, counts = (column.to_numpy() for column in counts.groupBy("lang", "gram").agg(total).toArrow().columns)
     trees = {names[lang]: ContextTree(grams[langs == lang], counts[langs == lang]) for lang in np.unique(langs)}
     return LanguageModel(order, trees)
 

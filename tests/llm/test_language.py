@@ -57,9 +57,12 @@ def test_code_lengths_equal_the_textbook_method(spark, order):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
-    tree = train_languages(frame(spark, LESSONS, LABELLED), order=2, max_grams=3 * 40).trees["en"]
-    assert len(tree.grams) == 40
+def test_a_bounded_sample_keeps_every_gram_of_its_texts_and_is_a_distribution(spark, as_if_large):
+    tree = train_languages(frame(spark, LESSONS, LABELLED), order=2, sample_bytes=3 * 30).trees["en"]
+    assert {gram.to_bytes(4).lstrip(b"\0")[1:] for gram in tree.grams.tolist()} in [
+        {context[start:] + bytes([byte]) for context, byte in steps(text, 2) for start in range(3)}
+        for _, text in LESSONS[:2]
+    ]
     for context in (b"th", b"e ", b"zz"):
         grams = (int.from_bytes(b"\x01" + context) << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(grams, 2)).sum() == pytest.approx(1)
