@@ -9,21 +9,25 @@ windows share a bucket, and all but the earliest are repeats. No task can hold t
    of windows whose anchor occurs elsewhere are dealt into blocks by anchor and get suffix arrays again.
 
 Hashes only bring windows together; bytes decide. An anchor with more text than a block can hold, such as a phrase in
-ever new surroundings, is refined by the shuffle instead: its windows are grouped by all of their bytes.
+ever new surroundings, is dealt over several blocks, and the windows that survive there meet again under a finer key.
+Equal windows hold their anchor at the same offset, and all windows in a range of offsets overlap in a core around it.
+The finer key is a hash of that core, and each further meeting halves the ranges.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import binary, by_portion, flat, lists, offsets_of, portions, ranges, sums
 from crawlshelf.llm.suffixes import sort_suffixes
 from crawlshelf.llm.words import MIXERS
+from crawlshelf.operators.sieve import sieved
 from crawlshelf.operators.skew import counted_join
 from crawlshelf.sources.scratch import materialize
 
@@ -47,13 +51,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = BLO
     order of their texts' hashes, so one of several identical rows keeps its text. A long text is searched whole, in
     several blocks. No documents give no rows, and other columns are ignored.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be 2 or more")
+    if not 2 <= min_bytes <= block_bytes:
+        raise ValueError("min_bytes must be between 2 and block_bytes")
     swept = materialize(_sweep_neighbours(docs, min_bytes, block_bytes))
-    stretches = materialize(_contested_stretches(swept, min_bytes, block_bytes))
-    distant = _repeats_by_anchor(stretches.where("not crowded"), min_bytes, block_bytes).union(
-        _repeats_in_crowds(stretches.where("crowded"), min_bytes)
-    )
+    distant = _distant_repeats(_contested_stretches(swept, min_bytes, block_bytes), min_bytes, block_bytes)
     distant = materialize(distant.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("distant")))
     repeats = F.concat("repeats", F.coalesce("distant", F.array())).alias("repeats")
     return (
@@ -83,45 +84,81 @@ def _sweep_neighbours(docs: DataFrame, width: int, block_bytes: int) -> DataFram
     )
 
 
+def _shared_anchors(stretches: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    """Each `anchor` of several stretches, with their `count` and the number of `parts` that they must be dealt into."""
+    parts = F.ceil(F.sum(F.col("size") + width - 1) / (BLOCKS_PER_ANCHOR * block_bytes)).alias("parts")
+    return materialize(stretches.groupBy("anchor").agg(F.count("*").alias("count"), parts).where("count > 1"))
+
+
 def _contested_stretches(swept: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """The bytes of the stretches that share their anchor with another."""
     stretches = swept.select("row", F.inline("stretches"))
-    is_crowded = F.sum(F.col("size") + width - 1) > BLOCKS_PER_ANCHOR * block_bytes
-    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("count"), is_crowded.alias("crowded"))
-    shared = materialize(anchors.where("count > 1"))
-    wanted = F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("wanted")
+    shared = _shared_anchors(stretches, width, block_bytes)
+    wanted = F.collect_list(F.struct("start", "size", "anchor", "parts")).alias("wanted")
     orders = materialize(counted_join(stretches, shared, ["anchor"]).groupBy("row").agg(wanted))
     return (
         swept.join(orders, "row")
         .select(*_ORDER, "bytes", "wanted")
-        .mapInArrow(partial(_excerpts, width), f"{_DOCUMENT}, {_STRETCH}, anchor long, crowded boolean")
+        .mapInArrow(partial(_excerpts, width), f"{_DOCUMENT}, {_STRETCH}, anchor long, parts long")
     )
 
 
-def _repeats_by_anchor(stretches: DataFrame, width: int, block_bytes: int) -> DataFrame:
+def _distant_repeats(stretches: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    """Let stretches meet in suffix arrays until all that share a key have been in one."""
+    found, offsets_per_key = [], width
+    while True:
+        offsets_per_key = max(offsets_per_key // 2, 1)
+        met = materialize(_meet(materialize(stretches), width, block_bytes, offsets_per_key))
+        found.append(met.where("anchor is null").select("row", "start", "size"))
+        if (unsettled := met.where("anchor is not null")).isEmpty():
+            return reduce(DataFrame.union, found)
+        shared = _shared_anchors(unsettled, width, block_bytes)
+        stretches = counted_join(sieved(unsettled, shared, "anchor"), shared, ["anchor"])
+
+
+def _meet(stretches: DataFrame, width: int, block_bytes: int, offsets_per_key: int) -> DataFrame:
+    """The runs of repeated windows, and with a finer `anchor` the other windows of anchors in several parts."""
     total = stretches.agg(F.sum(F.col("size") + width - 1)).first()[0] or 0
-    block = F.pmod(F.xxhash64("anchor"), F.lit(total // block_bytes + 1)).alias("block")
+    part = F.pmod(F.xxhash64("row", "start"), F.col("parts"))
+    block = F.pmod(F.xxhash64("anchor", part), F.lit(total // block_bytes + 1)).alias("block")
 
     def find(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([(name, "ascending") for name in [*_ORDER, "start"]])
         data, offsets = flat(pieces["bytes"])
-        starts, sizes = _runs(_later_windows(data, _window_starts(offsets, width), width))
-        piece = np.searchsorted(offsets, starts, "right") - 1
-        starts = (starts - offsets[piece] + pieces["start"].to_numpy()[piece]).astype(np.int32)
-        return pa.table({"row": pieces["row"].take(piece), "start": starts, "size": sizes})
-
-    blocks = stretches.select(block, *_ORDER, "start", "bytes").groupBy("block")
-    return blocks.applyInArrow(find, f"row long, {_STRETCH}")
 
-
-def _repeats_in_crowds(stretches: DataFrame, width: int) -> DataFrame:
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *_ORDER, (F.col("start") + F.col("step")).alias("start"))
-    windows = stretches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("size") - 1))).select(
-        F.substring("bytes", F.col("step") + 1, width).alias("window"), place.alias("place")
-    )
-    buckets = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
-    contested = counted_join(windows, materialize(buckets.where("count > 1")), ["window"])
-    return contested.where("place > earliest").select("place.row", "place.start", F.lit(1).alias("size"))
+        def located(starts: np.ndarray, sizes: np.ndarray, excerpts: pa.Array, anchors: pa.Array) -> pa.Table:
+            piece = np.searchsorted(offsets, starts, "right") - 1
+            starts = (starts - offsets[piece] + pieces["start"].to_numpy()[piece]).astype(np.int32)
+            columns = [*pieces.select(_ORDER).take(piece).columns, excerpts, starts, sizes, anchors]
+            return pa.table(columns, [*_ORDER, "bytes", "start", "size", "anchor"])
+
+        is_window = _window_starts(offsets, width)
+        starts, sizes = _runs(is_later := _later_windows(data, is_window, width))
+        repeats = located(starts, sizes, pa.nulls(len(starts), pa.binary()), pa.nulls(len(starts), pa.int64()))
+        is_unsettled = is_window & ~is_later & np.repeat(pieces["parts"].to_numpy() > 1, np.diff(offsets))
+        if not is_unsettled.any():
+            return repeats
+        starts, sizes, keys = _finer_stretches(data, offsets, is_unsettled, width, offsets_per_key)
+        excerpts = binary(data[ranges(starts, sizes + width - 1)], offsets_of(sizes + width - 1))
+        return pa.concat_tables([repeats, located(starts, sizes, excerpts, keys)])
+
+    blocks = stretches.select(block, *_ORDER, "start", "bytes", "parts").groupBy("block")
+    return blocks.applyInArrow(find, f"{_DOCUMENT}, {_STRETCH}, anchor long")
+
+
+def _finer_stretches(
+    data: np.ndarray, offsets: np.ndarray, is_wanted: np.ndarray, width: int, offsets_per_key: int
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Cut windows into runs that hold their anchor in one range of offsets: the starts, sizes and hashes of cores."""
+    hashes = _gram_hashes(data, width)[0]
+    lowest = np.repeat(_anchors(data, width)[offsets[:-1]], np.diff(offsets))
+    anchored, windows = np.flatnonzero(hashes == lowest[: len(hashes)]), np.flatnonzero(is_wanted)
+    # A core begins where the last window of its range would.
+    cores = np.zeros(len(data), np.int64)
+    cores[windows] = windows + (anchored[np.searchsorted(anchored, windows)] - windows) % offsets_per_key
+    starts, sizes = _runs(is_wanted, cores != np.roll(cores, 1))
+    keys = (xxhash.xxh3_64_intdigest(data[core : core + width - offsets_per_key + 1]) >> 1 for core in cores[starts])
+    return starts, sizes, pa.array(keys, pa.int64())
 
 
 def _sweep(width: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from crawlshelf.llm.jobs import suffix_array_dedup
 from crawlshelf.llm.repeats import remove_repeats
 from crawlshelf.llm.suffixes import sort_suffixes
 from tests.llm.corpus import cluttered, frame, prose, stored
+from tests.support.plans import watched
 
 
 def brute_force(rows, width):
@@ -82,6 +83,16 @@ def test_small_blocks_and_crowded_anchors_lose_nothing(spark, as_if_large, width
     assert_exact(frame(spark, rows), rows, width, block_bytes=block_bytes)
 
 
+def test_a_phrase_in_ever_new_surroundings_costs_no_more_once_it_outgrows_a_block(spark):
+    def shuffled_per_byte(count):
+        rows = [(seed, f"{prose(seed, 25)}{prose(0, 40)[:95]}{prose(-seed - 10**6, 25)}") for seed in range(1, count)]
+        with watched(spark) as work:
+            assert_exact(frame(spark, rows), rows, 100, block_bytes=1 << 16)
+        return work.bytes_shuffled / sum(len(text) for _, text in rows)
+
+    assert shuffled_per_byte(4000) < 1.5 * shuffled_per_byte(1000)
+
+
 def test_a_text_of_many_blocks_repeats_itself_far_apart(spark):
     passage = prose(4, 50)
     rows = [(1, passage + prose(5, 120_000) + passage + "ha" * 200_000), (2, passage)]
