@@ -8,7 +8,8 @@ with probability 0.000006, and one of 0.8 with 0.0002.
 Candidate pairs are never listed. The most typical member of a bucket is its pivot, and the members of all buckets
 with one pivot form a circle. A task verifies a circle and reports only which members hang together. A circle too
 large for a task is verified in blocks, each with the pivot. Only members that this does not tie to the pivot, and
-that share enough shingles with the circle to have a partner at all, then visit the other blocks.
+that share enough shingles with the circle to have a partner at all, then meet again. They travel as the hashes in
+which they differ from the pivot, so a task takes thousands of them.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.functions.columns import comparable
-from crawlshelf.llm.batches import by_portion, lists, matrix, matrix_rows, offsets_of, ranges, sums
+from crawlshelf.llm.batches import by_portion, matrix, matrix_rows, offsets_of, ranges, sums
 from crawlshelf.llm.words import scrambled, shingle_sets, words_of
 from crawlshelf.operators.graph import components
 from crawlshelf.operators.sieve import Sieve
@@ -30,9 +31,12 @@ from crawlshelf.sources.scratch import materialize, materialize_alone
 BLOCK_SHINGLES = 200_000
 # A member weighs this much beyond its shingles, which bounds the members of a block too.
 MEMBER_WEIGHT = 1_000
+# A task holds this many ready hashes in the memory that it needs to make one from text.
+HASHES_PER_SHINGLE = 4
 PREFIX_MARGIN = 8
 
-_VERDICTS = "pivot long, member long, doc_id long, root long, tied boolean, n_shingles long, prefix array<long>"
+_UNITED = "pivot long, member long, doc_id long, root long, tied boolean"
+_VERDICTS = f"{_UNITED}, n_shingles long, halves array<long>, prefix array<long>, changes array<long>"
 
 
 @dataclass(frozen=True)
@@ -58,37 +62,48 @@ class Similarity:
         return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "halves"])
 
     def verify(self, members: pa.Table) -> pa.Table:
-        """Unite the candidates of one block whose sets are similar. Members that are `tied` start out united."""
-        sets = shingle_sets(words_of(members["text"]), self.shingle_words)
-        sizes, shingles = np.array([len(each) for each in sets]), np.concatenate(sets).view(np.int64)
-        offsets, halves = offsets_of(sizes), matrix(members["halves"])
-        codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
-
-        def held_by(member: int) -> np.ndarray:
-            is_held = np.zeros(len(codes), bool)
-            is_held[codes[offsets[member] : offsets[member + 1]]] = True
-            return is_held
-
-        is_tied = members["tied"].to_numpy()
-        pivot = is_tied.argmax()
-        groups = np.where(is_tied, -1, np.arange(len(sets)))
+        """Unite the candidates of one block, by their texts.
+
+        In a split circle a member also gets its `changes`, the shingles that only one of it and the pivot has, and a
+        `prefix`, the first few of its shingles that the pivot lacks.
+        """
+        sets = [each.view(np.int64) for each in shingle_sets(words_of(members["text"]), self.shingle_words)]
+        sizes, pivot = np.array([len(each) for each in sets]), sets[members["tied"].to_numpy().argmax()]
+        prefixes = changes = [None] * len(sets)
+        if members["is_split"][0].as_py():
+            unusual = [each[~np.isin(each, pivot, assume_unique=True)] for each in sets]
+            shown = sizes * (100 - self.percent) // 100 + 1 + PREFIX_MARGIN
+            prefixes = [each[:count] for each, count in zip(unusual, shown)]
+            changes = [np.setxor1d(each, pivot, assume_unique=True) for each in sets]
+        found = self._united(members, sets, sizes) | {"n_shingles": sizes, "halves": members["halves"]}
+        hashes = pa.list_(pa.int64())
+        return pa.table(found | {"prefix": pa.array(prefixes, hashes), "changes": pa.array(changes, hashes)})
+
+    def verify_changes(self, members: pa.Table) -> pa.Table:
+        """Unite the candidates of one block by their `changes`. Two sets differ in just what those differ in."""
+        changes = [each.values.to_numpy() for each in members["changes"]]
+        return pa.table(self._united(members, changes, members["n_shingles"].to_numpy()))
+
+    def _united(self, members: pa.Table, sets: list[np.ndarray], sizes: np.ndarray) -> dict[str, np.ndarray]:
+        """Each member's `root`, and whether it is `tied` to the pivot. Members that are tied start out united."""
+        lengths, halves = np.array([len(each) for each in sets]), matrix(members["halves"]).T.copy()
+        offsets, coded = offsets_of(lengths), pa.array(np.concatenate(sets)).dictionary_encode()
+        codes, is_held = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
+        groups = np.where(members["tied"].to_numpy(), -1, np.arange(len(sets)))
         for member in range(1, len(sets)):
-            share_a_table = (halves[:member] == halves[member]).sum(1) >= 2
+            share_a_table = (halves[:, :member] == halves[:, member, None]).sum(0, dtype=np.int16) >= 2
             others = np.flatnonzero(share_a_table & (groups[:member] != groups[member]))
-            theirs = codes[ranges(offsets[others], sizes[others])]
-            common = sums(held_by(member)[theirs], offsets_of(sizes[others]))
-            linked = others[100 * common >= self.percent * (sizes[member] + sizes[others] - common)]
-            united = np.append(groups[linked], groups[member])
-            groups[np.isin(groups, united)] = united.min()
-
+            is_held[own := codes[offsets[member] : offsets[member + 1]]] = True
+            shared = sums(is_held[codes[ranges(offsets[others], lengths[others])]], offsets_of(lengths[others]))
+            is_held[own] = False
+            both, differing = sizes[member] + sizes[others], lengths[member] + lengths[others] - 2 * shared
+            if len(linked := others[100 * (both - differing) >= self.percent * (both + differing)]):
+                united = np.append(groups[linked], groups[member])
+                groups[np.isin(groups, united)] = united.min()
         roots = np.full(len(sets) + 1, np.iinfo(np.int64).max)
         np.minimum.at(roots, groups, members["doc_id"].to_numpy())
-        is_unusual = ~held_by(pivot)[codes] & members["is_split"][0].as_py()
-        unusual = sums(is_unusual, offsets)
-        shown = np.minimum(unusual, sizes * (100 - self.percent) // 100 + 1 + PREFIX_MARGIN)
-        prefixes = lists(shingles[is_unusual][ranges(offsets_of(unusual)[:-1], shown)], offsets_of(shown))
-        found = {"root": roots[groups], "tied": groups < 0, "n_shingles": sizes, "prefix": prefixes}
-        return pa.table({name: members[name] for name in ("pivot", "member", "doc_id")} | found)
+        named = {name: members[name] for name in ("pivot", "member", "doc_id")}
+        return named | {"root": roots[groups], "tied": groups < 0}
 
 
 def near_duplicate_groups(
@@ -167,25 +182,23 @@ def _verified_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, b
     contents = materialize(
         candidates.join(one_text_each, ["doc_id", "digest"]).select("member", "doc_id", "n_shingles", "halves", "text")
     )
-
-    def verified(seats: DataFrame, *block: str) -> DataFrame:
-        seated = seats.join(contents.drop("n_shingles"), "member").groupBy("pivot", *block)
-        return seated.applyInArrow(lambda members: similarity.verify(members), _VERDICTS)
-
     weighed = circles.join(contents.select("member", "n_shingles"), "member")
-    counts = weighed.groupBy("pivot").agg(_blocks_for(F.lit(True), block_shingles).alias("blocks"))
+    weight = F.col("n_shingles") + MEMBER_WEIGHT
+    counts = weighed.groupBy("pivot").agg(_blocks_for(weight, block_shingles).alias("blocks"))
     split = materialize(counts.where("blocks > 1"))
     blocks, is_pivot = F.coalesce("blocks", F.lit(1)), F.col("member") == F.col("pivot")
     visits = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_own_block(blocks)))
     seats = salted_join(circles, split, ["pivot"], "left").select(
         "pivot", "member", is_pivot.alias("tied"), (blocks > 1).alias("is_split"), F.explode(visits).alias("block")
     )
-    verdicts = materialize(verified(seats, "block"))
-    if not split.isEmpty():
-        unsettled = salted_join(verdicts, split, ["pivot"], "left_semi")
-        across = _seats_across_blocks(_possible_partners(unsettled, similarity.percent), block_shingles)
-        verdicts = verdicts.union(verified(across, "low", "high"))
-    return verdicts.select("doc_id", "root")
+    seated = seats.join(contents.drop("n_shingles"), "member").groupBy("pivot", "block")
+    verdicts = materialize(seated.applyInArrow(lambda members: similarity.verify(members), _VERDICTS))
+    links = verdicts.select("doc_id", "root")
+    if split.isEmpty():
+        return links
+    unsettled = _possible_partners(verdicts.where("prefix is not null"), similarity.percent)
+    across = _seats_across_blocks(unsettled, HASHES_PER_SHINGLE * block_shingles).groupBy("pivot", "low", "high")
+    return links.union(across.applyInArrow(lambda met: similarity.verify_changes(met), _UNITED).select(links.columns))
 
 
 def _possible_partners(verdicts: DataFrame, percent: int) -> DataFrame:
@@ -196,34 +209,37 @@ def _possible_partners(verdicts: DataFrame, percent: int) -> DataFrame:
     shingles of its own than a partner may lack has too few left for that.
     """
     own = (
-        verdicts.select("pivot", "member", F.explode("prefix").alias("shingle"))
+        verdicts.select("pivot", "member", "n_shingles", F.explode("prefix").alias("shingle"))
         .groupBy("pivot", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("member", "n_shingles")))
         .where("holders = 1")
-        .groupBy("pivot", "member")
+        .groupBy("pivot", "member", "n_shingles")
         .agg(F.count("*").alias("own"))
     )
-    members = verdicts.select("pivot", "member", "tied", "n_shingles").join(own, ["pivot", "member"], "left")
-    return materialize(members.where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles")))
+    is_lonely = 100 * F.col("own") > (100 - percent) * F.col("n_shingles")
+    lonely = materialize(own.where(is_lonely).select("pivot", "member"))
+    return materialize(verdicts.drop("root", "prefix").join(lonely, ["pivot", "member"], "left_anti"))
 
 
-def _seats_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+def _seats_across_blocks(members: DataFrame, block_hashes: int) -> DataFrame:
     """Let each block of loose members meet every block of its circle. Tied members need not meet each other."""
     tied, loose_blocks, tied_blocks = F.col("tied"), F.col("loose_blocks"), F.col("tied_blocks")
+    weight = F.size("changes") + F.size("halves")
     counts = members.groupBy("pivot").agg(
-        _blocks_for(~tied, block_shingles).alias("loose_blocks"), _blocks_for(tied, block_shingles).alias("tied_blocks")
+        _blocks_for(F.when(tied, 0).otherwise(weight), block_hashes).alias("loose_blocks"),
+        _blocks_for(F.when(tied, weight).otherwise(0), block_hashes).alias("tied_blocks"),
     )
     own = F.when(tied, loose_blocks + _own_block(tied_blocks)).otherwise(_own_block(loose_blocks))
     met = F.sequence(F.lit(0), F.when(tied, loose_blocks).otherwise(loose_blocks + tied_blocks) - 1)
     return (
         salted_join(members, materialize(counts.where(loose_blocks > 0)), ["pivot"])
-        .select("pivot", "member", "tied", own.alias("own"), F.explode(met).alias("met"))
-        .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met"), "is_split": F.lit(False)})
+        .select(*members.columns, own.alias("own"), F.explode(met).alias("met"))
+        .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
     )
 
 
-def _blocks_for(included: Column, block_shingles: int) -> Column:
-    return F.ceil(F.sum(F.when(included, F.col("n_shingles") + MEMBER_WEIGHT).otherwise(0)) / block_shingles)
+def _blocks_for(weight: Column, capacity: int) -> Column:
+    return F.ceil(F.sum(weight) / capacity)
 
 
 def _own_block(blocks: Column) -> Column:
