@@ -4,10 +4,15 @@ One more coordinate lifts all vectors of a shard onto a sphere, where a larger i
 smaller Euclidean distance. Each shard gets a tree, stored as one row per page. An entry of a page has its distance
 to the page's routing object and, if it leads to another page, the radius that covers all below it. A query opens
 pages best first. Both stored numbers bound distances by the triangle inequality, so entries and whole pages are
-ruled out unseen. Bounds are floating point with slack; scores, ranks and ties are settled in integers.
+ruled out unseen.
+
+Above the trees stands a root page that every task holds. Its entries are regions with covering radii, and
+neighbouring regions share a shard. A query first searches its most promising shard, and with the score to beat
+travels only to the shards whose regions can still reach it. Bounds have slack; scores, ranks and ties are exact.
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,15 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import matrix
-from crawlshelf.llm.vectors import SHARD_COMPONENTS, dealt, finite_vectors, of_usual_length, ranked, search_shards
+from crawlshelf.llm.vectors import (
+    SHARD_COMPONENTS,
+    Layout,
+    Space,
+    all_of,
+    finite_vectors,
+    queries_of,
+    ranked,
+    search_shards,
+    spaces_of,
+)
 from crawlshelf.sources.scratch import materialize
 
 PAGE_ENTRIES = 256
-# Inner products of vectors up to this squared length fit a 64-bit integer.
-MAX_SQUARED_LENGTH = 2.0**62
+# The root page has this many entries at most, and no more numbers than a shard.
+ROOT_ENTRIES = 1024
 
-_PAGES = """shard int, page int, ids array<long>, vectors array<long>, lifts array<double>,
+# Vectors hold whole numbers as doubles, whose sums are exact below this size.
+_EXACT = 2.0**52
+_LONG = np.iinfo(np.int64)
+_PAGES = """shard int, page int, ids array<long>, vectors array<double>, lifts array<double>,
     parent_distances array<double>, radii array<double>, children array<long>"""
+_REQUESTS = "query_id long, query array<double>, floor long, shard int"
+_HITS = "query_id long, vec_id long, score long"
 _HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -39,32 +59,50 @@ class Page(NamedTuple):
     """The page that each entry leads to; empty in a leaf."""
 
 
+@dataclass(frozen=True)
+class Root:
+    """The regions of the vectors of one length. No vector lies further from its region's router than the radius."""
+
+    routers: np.ndarray
+    radii: np.ndarray
+    layout: Layout
+
+    def shards_for(self, query: np.ndarray, floor: int | None) -> list[int]:
+        """Without a `floor`, the shard to search first. With one, all others that can hold a score as high."""
+        regions = np.flatnonzero(np.diff(self.layout.offsets))
+        products, length = (self.routers @ query)[regions], np.linalg.norm(query)
+        first = self.layout.offsets[regions[products.argmax()]] // self.layout.shard_size
+        if floor is None:
+            return [first]
+        reaching = regions[products + length * self.radii[regions] >= (floor if floor > _LONG.min else -np.inf)]
+        return [shard for shard, _ in self.layout.by_shard(reaching) if shard != first]
+
+    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, (query, floor) in enumerate(zip(matrix(batch["query"]), batch["floor"].to_pylist())):
+                shards = pa.array(self.shards_for(query, floor), pa.int32())
+                yield batch.take(np.full(len(shards), place)).append_column("shard", shards)
+
+
 @dataclass(frozen=True)
 class MetricForest:
     """Made by `build_metric_forest`."""
 
-    pages: DataFrame
-    shards: int
-    length: int
+    by_length: dict[int, tuple[Root, DataFrame]]
     scale: int
 
     def search(self, queries: DataFrame, count: int) -> DataFrame:
         """For queries (vec_id, embedding), the `count` highest scores: `query_id`, `rank`, `vec_id` and `score`.
 
         Ties go to the smaller id, and a query never finds its own id. Queries are rounded and filtered like the
-        indexed vectors. Rows that share an id count as one, with their best score.
+        indexed vectors. Rows that share an id count as one, with their best score. If a score that belongs in the
+        result does not fit 64 bits, the job fails and names the pair.
         """
-        usable = _rounded(queries, self.scale).where(F.size("vector") == self.length)
-        queries = materialize(usable.toDF("query_id", "query").distinct())
-        requests = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
-        hits = search_shards(
-            self.pages,
-            requests,
-            queries.count(),
-            lambda pages, asked: _answer(pages, asked, count),
-            "query_id long, vec_id long, score long",
-        )
-        return ranked(hits, count)
+        rounded = _rounded(queries, self.scale)
+        hits = (_hits(*trees, queries_of(rounded, length), count) for length, trees in self.by_length.items())
+        too_large = F.format_string("the score of vector %d for query %d does not fit 64 bits", "vec_id", "query_id")
+        score = F.when(F.col("score").isin(_LONG.min, _LONG.max), F.raise_error(too_large)).otherwise(F.col("score"))
+        return ranked(all_of(queries.sparkSession, hits, _HITS), count).withColumn("score", score)
 
 
 def build_metric_forest(
@@ -72,12 +110,26 @@ def build_metric_forest(
 ) -> MetricForest:
     """Index every row (vec_id, embedding), with each component x turned into floor(scale * x).
 
-    Rows take no part if the id or the vector is null, if the vector holds a null or non-finite number, if its length
-    is not the commonest, or if it is so large that scores could overflow. Other columns are ignored. An empty index
-    finds nothing. The sizes of pages and shards never change a result.
+    Rows take no part if the id or the vector is null, or if the vector holds a null or non-finite number. Vectors of
+    each length, however great, are searched among themselves, and large components are scored in wider arithmetic.
+    Other columns are ignored. An empty index finds nothing. The sizes of pages and shards never change a result.
     """
-    vectors, length, count = of_usual_length(_rounded(embeddings, scale))
-    shards = count * length // shard_components + 1
+    spaces = spaces_of(_rounded(embeddings, scale))
+    return MetricForest({space.length: _trees(space, page_entries, shard_components) for space in spaces}, scale)
+
+
+def _trees(space: Space, page_entries: int, shard_components: int) -> tuple[Root, DataFrame]:
+    regions = min(ROOT_ENTRIES, SHARD_COMPONENTS // space.length, 4 * space.count // page_entries)
+    routers = _chained(space.sample(max(regions, 1)))
+
+    def region_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(((routers**2).sum(1) - 2 * matrix(vectors) @ routers.T).argmin(1), pa.int32())
+
+    def reach(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        """The distance to the router, with slack for the rounding of products with it."""
+        centres = routers[cells.to_numpy()]
+        distances = np.linalg.norm(matrix(vectors) - centres, axis=1)
+        return pa.array(distances + 1e-9 * (distances + np.linalg.norm(centres, axis=1)))
 
     def paged(shard: pa.Table) -> pa.Table:
         pages = build_tree(shard["vec_id"].to_numpy(), matrix(shard["vector"]), page_entries)
@@ -85,8 +137,29 @@ def build_metric_forest(
         numbers = np.arange(len(pages), dtype=np.int32)
         return pa.table({"shard": pa.repeat(shard["shard"][0], len(pages)), "page": numbers} | columns)
 
-    pages = vectors.withColumn("shard", dealt(shards)).groupBy("shard").applyInArrow(paged, _PAGES)
-    return MetricForest(materialize(pages), shards, length, scale)
+    entries, layout = space.filed(region_of, len(routers), shard_components)
+    radii = dict(entries.groupBy("cell").agg(F.max(F.arrow_udf(reach, "double")("vector", "cell"))).collect())
+    root = Root(routers, np.array([radii.get(region, 0.0) for region in range(len(routers))]), layout)
+    return root, materialize(entries.groupBy("shard").applyInArrow(paged, _PAGES))
+
+
+def _hits(root: Root, pages: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    def visit(asking: DataFrame) -> DataFrame:
+        requests = asking.mapInArrow(lambda batches: root.requests(batches), _REQUESTS)
+        return search_shards(pages, requests, lambda stored, wanted: _answer(stored, wanted, count), _HITS)
+
+    nearest = materialize(visit(queries.withColumn("floor", F.lit(None).cast("long"))))
+    to_beat = queries.join(ranked(nearest, count).where(F.col("rank") == count), "query_id", "left")
+    return nearest.union(visit(to_beat.select(*queries.columns, F.coalesce("score", F.lit(_LONG.min)).alias("floor"))))
+
+
+def _chained(points: np.ndarray) -> np.ndarray:
+    """The points in an order in which each is followed by the nearest of those left."""
+    remoteness, order = (points**2).sum(1) - 2 * points @ points.T, [0]
+    while len(order) < len(points):
+        remoteness[:, order[-1]] = np.inf
+        order.append(remoteness[order[-1]].argmin())
+    return points[order]
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, capacity: int) -> list[Page]:
@@ -121,23 +194,28 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, capacity: int) -> list[Page
     return pages
 
 
-def search_tree(pages: list[Page], query: np.ndarray, count: int, own_id: int) -> tuple[dict[int, int], int]:
-    """The best scores by id, and how many inner products it took to find them."""
+def search_tree(
+    pages: list[Page], query: np.ndarray, count: int, own_id: int, floor: float = -np.inf
+) -> tuple[dict[int, int], int]:
+    """The best scores of `floor` or more by id, and how many inner products it took to find them."""
     root = pages[-1]
     both_squares = float(query @ query) + float(root.vectors[0] @ root.vectors[0]) + root.lifts[0] ** 2
+    if not np.isfinite(4 * both_squares):
+        raise OverflowError(f"the scores for query {own_id} are beyond all range")
     slack = 1e-6 * np.sqrt(both_squares)
+    whole = np.frompyfunc(int, 1, 1) if both_squares >= _EXACT else np.asarray
 
     def distance(scores: np.ndarray | int) -> np.ndarray:
-        return np.sqrt(np.maximum(both_squares - 2.0 * scores, 0))
+        return np.sqrt(np.maximum(both_squares - 2 * np.asarray(scores, float), 0))
 
     best: dict[int, int] = {}
-    floor, reach, computed = np.iinfo(np.int64).min, np.inf, 0
+    query, reach, computed = whole(query), distance(floor) + slack, 0
     queue = [(0.0, len(pages) - 1, 0.0)]
     while queue and queue[0][0] <= reach:
         _, number, to_router = heapq.heappop(queue)
         page = pages[number]
         possible = (np.abs(page.parent_distances - to_router) - page.radii <= reach).nonzero()[0]
-        scores = page.vectors[possible] @ query
+        scores = whole(page.vectors[possible]) @ query
         computed += len(possible)
         if len(page.children):
             to_entries = distance(scores)
@@ -145,7 +223,7 @@ def search_tree(pages: list[Page], query: np.ndarray, count: int, own_id: int) -
             for child in zip(nearest_below.tolist(), page.children[possible].tolist(), to_entries.tolist()):
                 heapq.heappush(queue, child)
         elif (is_good := scores >= floor).any():
-            for found, score in zip(page.ids[possible[is_good]].tolist(), scores[is_good].tolist()):
+            for found, score in zip(page.ids[possible[is_good]].tolist(), map(int, scores[is_good])):
                 best[found] = max(score, best.get(found, score))
             best.pop(own_id, None)
             best = dict(sorted(best.items(), key=lambda hit: (-hit[1], hit[0]))[:count])
@@ -156,9 +234,9 @@ def search_tree(pages: list[Page], query: np.ndarray, count: int, own_id: int) -
 
 
 def _rounded(rows: DataFrame, scale: int) -> DataFrame:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x * scale) + 1) ** 2)
-    fitting = finite_vectors(rows).where(squared_length <= MAX_SQUARED_LENGTH)
-    return fitting.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    """From _EXACT on, every double is a whole number."""
+    whole = F.transform("vector", lambda x: F.when(F.abs(x * scale) < _EXACT, F.floor(x * scale)).otherwise(x * scale))
+    return finite_vectors(rows).withColumn("vector", whole)
 
 
 def _answer(stored: pa.Table, requests: pa.Table, count: int) -> pa.Table:
@@ -167,9 +245,10 @@ def _answer(stored: pa.Table, requests: pa.Table, count: int) -> pa.Table:
     columns = stored.sort_by("page").select(Page._fields).columns
     pages = [Page(*(cell.values.to_numpy() for cell in row)) for row in zip(*columns)]
     pages = [page._replace(vectors=page.vectors.reshape(len(page.ids), -1)) for page in pages]
+    floors = (floor if floor is not None and floor > _LONG.min else -np.inf for floor in requests["floor"].to_pylist())
     hits = [
-        {"query_id": query_id, "vec_id": found, "score": score}
-        for query_id, query in zip(requests["query_id"].to_pylist(), matrix(requests["query"]))
-        for found, score in search_tree(pages, query, count, query_id)[0].items()
+        {"query_id": query_id, "vec_id": found, "score": min(max(score, _LONG.min), _LONG.max)}
+        for query_id, query, floor in zip(requests["query_id"].to_pylist(), matrix(requests["query"]), floors)
+        for found, score in search_tree(pages, query, count, query_id, floor)[0].items()
     ]
     return pa.Table.from_pylist(hits, _HIT)

@@ -18,8 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlshelf.llm.batches import by_portion, matrix, offsets_of, ranges
-from crawlshelf.llm.vectors import SHARD_COMPONENTS, finite_vectors, leaders, of_usual_length, ranked, search_shards
+from crawlshelf.llm.batches import matrix
+from crawlshelf.llm.vectors import (
+    SHARD_COMPONENTS,
+    Layout,
+    all_of,
+    finite_vectors,
+    leaders,
+    queries_of,
+    ranked,
+    search_shards,
+    spaces_of,
+)
 from crawlshelf.sources.scratch import materialize
 
 MAX_CENTROIDS = 1024
@@ -31,6 +41,7 @@ TASK_QUERIES = 256
 _REQUEST = pa.schema(
     {"query_id": pa.int64(), "query": pa.list_(pa.float64()), "shard": pa.int32(), "cells": pa.list_(pa.int32())}
 )
+_HITS = "query_id long, vec_id long, score double"
 _HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -64,33 +75,11 @@ class Codebooks:
                 heapq.heappush(frontier, (front[row + 1] + back[0], row + 1, 0))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """All entries in a row, cell after cell, cut into shards of about `shard_size`."""
-
-    offsets: np.ndarray
-    shard_size: int
-
-    def place(self, cells: pa.Array, lots: pa.Array) -> pa.Array:
-        starts, stops = self.offsets[cells.to_numpy()], self.offsets[cells.to_numpy() + 1]
-        return pa.array((starts + lots.to_numpy() % (stops - starts)) // self.shard_size, pa.int32())
-
-    def by_shard(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Sort occupied cells into the shards that hold them."""
-        cells = np.sort(cells)
-        first = self.offsets[cells] // self.shard_size
-        spans = (self.offsets[cells + 1] - 1) // self.shard_size - first + 1
-        shards, starts = np.unique(ranges(first, spans), return_index=True)
-        return zip(shards.tolist(), np.split(np.repeat(cells, spans), starts[1:]))
-
-
 @dataclass(frozen=True)
 class MultiIndex:
     """Made by `build_multi_index`."""
 
-    entries: DataFrame
-    codebooks: Codebooks
-    layout: Layout
+    by_length: dict[int, "_Cells"]
 
     def search(self, queries: DataFrame, count: int, budget: int | None = None, recall: float = 0.97) -> DataFrame:
         """For queries (vec_id, embedding), the `count` nearest found: `query_id`, `rank`, `vec_id` and `score`.
@@ -99,31 +88,33 @@ class MultiIndex:
         a sample of the queries reaches `recall`. Ties go to the smaller id, and a query never finds its own id.
         Queries are filtered like the indexed vectors. Rows that share an id count as one, with their best score.
         """
-        length = self.codebooks.front.shape[1] + self.codebooks.back.shape[1]
-        queries = materialize(_usable(queries).where(F.size("vector") == length).toDF("query_id", "query").distinct())
-        budget = budget or self._budget_for(queries, count, recall)
-        return self._search(queries, count, max(budget, count + 1))
+        hits = []
+        for length, cells in self.by_length.items():
+            asked = queries_of(_usable(queries), length)
+            hits.append(cells.hits(asked, count, max(budget or cells.budget_for(asked, count, recall), count + 1)))
+        return ranked(all_of(queries.sparkSession, hits, _HITS), count)
+
 
-    def _search(self, queries: DataFrame, count: int, budget: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Cells:
+    """The index of the vectors of one length."""
+
+    codebooks: Codebooks
+    entries: DataFrame
+    layout: Layout
+
+    def hits(self, queries: DataFrame, count: int, budget: int) -> DataFrame:
         # A query is few bytes but much work, so the tasks are counted out here.
-        asked = queries.count()
-        requests = queries.repartition(asked // TASK_QUERIES + 1).mapInArrow(
+        requests = queries.repartition(queries.count() // TASK_QUERIES + 1).mapInArrow(
             partial(_requests, self.codebooks, self.layout, budget),
             "query_id long, query array<double>, shard int, cells array<int>",
         )
-        hits = search_shards(
-            self.entries,
-            requests,
-            asked,
-            lambda entries, wanted: _rerank(entries, wanted, count),
-            "query_id long, vec_id long, score double",
-        )
-        return ranked(hits, count)
+        return search_shards(self.entries, requests, lambda entries, wanted: _rerank(entries, wanted, count), _HITS)
 
-    def _budget_for(self, queries: DataFrame, count: int, recall: float) -> int:
+    def budget_for(self, queries: DataFrame, count: int, recall: float) -> int:
         """Search exhaustively for a few queries, and see how many entries their traversals pass to each neighbour."""
         sample = materialize(queries.orderBy(F.xxhash64("query_id", "query")).limit(CALIBRATION_QUERIES))
-        neighbours = materialize(self._search(sample, count, int(self.layout.offsets[-1])))
+        neighbours = materialize(ranked(self.hits(sample, count, int(self.layout.offsets[-1])), count))
         homes = neighbours.join(self.entries, "vec_id").groupBy("query_id", "vec_id").agg(F.min("cell").alias("cell"))
         wanted = homes.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).join(sample, "query_id")
         sizes, needs = np.diff(self.layout.offsets), [0]
@@ -138,24 +129,18 @@ def build_multi_index(
 ) -> MultiIndex:
     """Index every row (vec_id, embedding). The codebooks are fitted on a sample of `sample_components` numbers.
 
-    Rows take no part if the id or the vector is null, if the vector is zero or holds a null or non-finite number,
-    or if its length is not the commonest. Other columns are ignored. An empty index finds nothing.
+    Rows take no part if the id or the vector is null, or if the vector is zero or holds a null or non-finite number.
+    Vectors of each length, however great, are indexed and searched among themselves. Other columns are ignored. An
+    empty index finds nothing.
     """
-    vectors, length, count = of_usual_length(_usable(embeddings))
-    sample = np.zeros((1, 0))
-    if count:
-        drawn = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_components // length + 1)
-        sample = matrix(drawn.select("vector").toArrow()["vector"])
-    centroids = min(MAX_CENTROIDS, math.isqrt(count // ENTRIES_PER_CELL) + 1)
-    codebooks = Codebooks(*(_kmeans(half, centroids) for half in np.hsplit(sample, [length // 2])))
-
-    filed = materialize(vectors.withColumn("cell", by_portion(codebooks.cells_of, "vector", "int", 4096 * length)))
-    sizes = np.zeros(len(codebooks.front) * len(codebooks.back), np.int64)
-    occupied = filed.groupBy("cell").count().toArrow()
-    sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()
-    layout = Layout(offsets_of(sizes), shard_components // max(length, 1) + 1)
-    shard = F.arrow_udf(lambda cells, lots: layout.place(cells, lots), "int")("cell", "lot")
-    return MultiIndex(filed.select("vec_id", "vector", "cell", shard.alias("shard")), codebooks, layout)
+    by_length = {}
+    for space in spaces_of(_usable(embeddings)):
+        sample = space.sample(sample_components // space.length + 1)
+        centroids = min(MAX_CENTROIDS, math.isqrt(space.count // ENTRIES_PER_CELL) + 1)
+        books = Codebooks(*(_kmeans(half, centroids) for half in np.hsplit(sample, [space.length // 2])))
+        filed = space.filed(books.cells_of, len(books.front) * len(books.back), shard_components)
+        by_length[space.length] = _Cells(books, *filed)
+    return MultiIndex(by_length)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -201,16 +186,15 @@ def _rerank(entries: pa.Table, requests: pa.Table, count: int) -> pa.Table:
     vectors, ids = matrix(entries["vector"]), entries["vec_id"].to_numpy()
     queries, query_ids = matrix(requests["query"]), requests["query_id"].to_numpy()
     cells, starts = np.unique(entries["cell"].to_numpy(), return_index=True)
-    is_asked = np.zeros((len(cells) + 1, len(queries)), bool)
-    asked = pc.fill_null(pc.index_in(pc.list_flatten(requests["cells"]), pa.array(cells)), len(cells))
-    is_asked[asked.to_numpy(), pc.list_parent_indices(requests["cells"]).to_numpy()] = True
+    by_cell = np.argsort(asked := pc.list_flatten(requests["cells"]).to_numpy(), kind="stable")
+    asked, asking = asked[by_cell], pc.list_parent_indices(requests["cells"]).to_numpy()[by_cell]
 
     # A matrix product rounds differently from place to place, so it only preselects, with this much to spare.
     slack = 1e-12 * np.abs(queries).sum(1) * np.abs(vectors).max()
     floors = np.full(len(queries), -np.inf)
     held, waiting = [], 0
-    for cell, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-        askers = np.flatnonzero(is_asked[cell])
+    for cell, start, stop in zip(cells, starts, [*starts[1:], len(ids)]):
+        askers = asking[asked.searchsorted(cell) : asked.searchsorted(cell, "right")]
         for at in range(start, stop, 256):
             products = queries[askers] @ vectors[at : min(at + 256, stop)].T
             rows, columns = np.nonzero(products >= floors[askers, None])

@@ -1,18 +1,68 @@
-"""What the vector searches share: the vectors that take part, the meeting of queries and shards, and the ranking."""
+"""What the vector searches share: the vectors that take part, shards, their meeting with queries, and the ranking."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from crawlshelf.operators.skew import top_per_group
+from crawlshelf.llm.batches import by_portion, matrix, offsets_of, ranges
+from crawlshelf.operators.skew import salted_join, top_per_group
+from crawlshelf.sources.local import local_table
 from crawlshelf.sources.scratch import materialize
 
 SHARD_COMPONENTS = 1 << 20
-BLOCK_QUERIES = 1024
+# A block of requests holds as many numbers as a shard, so copies of shards weigh no more than the requests do.
+BLOCK_COMPONENTS = SHARD_COMPONENTS
+
+
+@dataclass(frozen=True)
+class Layout:
+    """All entries in a row, cell after cell, cut into shards of about `shard_size`."""
+
+    offsets: np.ndarray
+    shard_size: int
+
+    def place(self, cells: pa.Array, lots: pa.Array) -> pa.Array:
+        starts, stops = self.offsets[cells.to_numpy()], self.offsets[cells.to_numpy() + 1]
+        return pa.array((starts + lots.to_numpy() % (stops - starts)) // self.shard_size, pa.int32())
+
+    def by_shard(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Sort occupied cells into the shards that hold them."""
+        cells = np.sort(cells)
+        first = self.offsets[cells] // self.shard_size
+        spans = (self.offsets[cells + 1] - 1) // self.shard_size - first + 1
+        shards, starts = np.unique(ranges(first, spans), return_index=True)
+        return zip(shards.tolist(), np.split(np.repeat(cells, spans), starts[1:]))
+
+
+@dataclass(frozen=True)
+class Space:
+    """The stored vectors of one length, each with an evenly spread `lot`. Only these have inner products."""
+
+    vectors: DataFrame
+    length: int
+    count: int
+
+    def sample(self, size: int) -> np.ndarray:
+        drawn = self.vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(size)
+        return matrix(drawn.select("vector").toArrow()["vector"])
+
+    def filed(
+        self, cell_of: Callable[[pa.Array], pa.Array], cells: int, shard_components: int
+    ) -> tuple[DataFrame, Layout]:
+        """The vectors with their `cell` and `shard`. Neighbouring cells share a shard; a large one fills several."""
+        filed = materialize(self.vectors.withColumn("cell", by_portion(cell_of, "vector", "int", 4096 * self.length)))
+        sizes, occupied = np.zeros(cells, np.int64), filed.groupBy("cell").count().toArrow()
+        sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()
+        layout = Layout(offsets_of(sizes), shard_components // self.length + 1)
+        shard = F.arrow_udf(lambda cells, lots: layout.place(cells, lots), "int")("cell", "lot")
+        return filed.select("vec_id", "vector", "cell", shard.alias("shard")), layout
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -22,28 +72,33 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where(F.isnotnull("vec_id") & (F.size("vector") > 0) & is_finite)
 
 
-def of_usual_length(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """Store the vectors of the commonest length, each with an evenly spread `lot`. Also gives length and count."""
+def spaces_of(vectors: DataFrame) -> list[Space]:
     stored = materialize(vectors.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
-    usual = stored.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, count = usual or (0, 0)
-    return stored.where(F.size("vector") == length), length, count
+    lengths = stored.groupBy(F.size("vector")).count().collect()
+    return [Space(stored.where(F.size("vector") == length), length, count) for length, count in lengths]
 
 
-def dealt(parts: int | Column, by: Column | str = "lot") -> Column:
-    return F.pmod(by, F.lit(parts)).cast("int")
+def queries_of(vectors: DataFrame, length: int) -> DataFrame:
+    return materialize(vectors.where(F.size("vector") == length).toDF("query_id", "query").distinct())
 
 
 def search_shards(
-    index: DataFrame, requests: DataFrame, queries: int, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    index: DataFrame, requests: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call `search` with the rows of each `shard` and its requests, for one block of the `queries` at a time."""
-    blocks = queries // BLOCK_QUERIES + 1
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    requests = requests.withColumn("block", dealt(blocks, F.xxhash64("query_id", "query")))
+    """Call `search` with the rows of a `shard` and one block of its requests. A shard without any stays where it is."""
+    requests = materialize(requests)
+    numbers = sum(F.size(field.name) if isinstance(field.dataType, ArrayType) else 1 for field in requests.schema)
+    blocks = materialize(requests.groupBy("shard").agg(F.ceil(F.sum(numbers) / BLOCK_COMPONENTS).alias("blocks")))
+    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.pmod(F.xxhash64("query_id", "query"), F.col("blocks"))
+    copies = index.join(blocks, "shard").withColumn("block", F.explode(every)).drop("blocks")
+    requests = salted_join(requests, blocks, ["shard"]).withColumn("block", own).drop("blocks")
     return copies.groupBy("shard", "block").cogroup(requests.groupBy("shard", "block")).applyInArrow(search, schema)
 
 
+def all_of(spark: SparkSession, hits: Iterable[DataFrame], schema: str) -> DataFrame:
+    return reduce(DataFrame.union, hits, local_table(spark, [], schema))
+
+
 def leaders(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     """The places of each query's `count` best different ids, by query and best first."""
     by_id = np.lexsort([-scores, ids, queries])

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from crawlshelf.llm.metric_tree import build_metric_forest, build_tree, search_t
 from crawlshelf.llm.multi_index import Codebooks, build_multi_index
 from crawlshelf.llm.statements import HIGHEST_INTEGER_PRODUCTS
 from tests.llm.corpus import cluttered, frame, stated, stored
+from tests.support.plans import watched
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
 UNUSABLE = [
@@ -17,16 +19,16 @@ UNUSABLE = [
     (920, [float("nan")] * 5),
     (930, [float("-inf")] * 5),
     (940, []),
-    (950, [9.0, 9.0]),
     (None, [9.0] * 5),
 ]
 ZERO = (960, [0.0] * 5)
+OF_ANOTHER_LENGTH = [(950 + number, [float(number), *[0.5] * 40_000]) for number in range(3)]
 
 
 def brute_force(rows, every, count):
     best = defaultdict(dict)
     for query_id, query in (row for row in rows if row[0] % every == 0):
-        for vec_id, vector in (row for row in rows if row[0] != query_id):
+        for vec_id, vector in (row for row in rows if row[0] != query_id and len(row[1]) == len(query)):
             score = np.cumsum(np.multiply(query, vector))[-1].item()
             best[query_id][vec_id] = max(score, best[query_id].get(vec_id, score))
     return sorted(
@@ -37,12 +39,12 @@ def brute_force(rows, every, count):
 
 
 def awkward_vectors():
-    """Vectors of very different lengths, a third of them the same, and some rows or ids twice."""
+    """Vectors of very different norms, a third of them the same, and some rows or ids twice."""
     chance = np.random.default_rng(0)
     drawn = (chance.normal(size=(300, 5)) * chance.lognormal(size=(300, 1))).astype(np.float32)
     drawn[::3] = drawn[0]
     rows = list(enumerate(drawn.tolist(), -20))
-    return [*rows, *rows[:25], (40, rows[7][1])]
+    return [*rows, *rows[:25], (40, rows[7][1]), *OF_ANOTHER_LENGTH]
 
 
 def searched(spark, build, rows, count, **options):
@@ -58,7 +60,7 @@ def test_cells_are_traversed_by_summed_distance():
 
 
 def test_the_multi_index_is_exact_with_a_full_budget(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK_QUERIES", 12)
+    monkeypatch.setattr(vectors, "BLOCK_COMPONENTS", 150)
     rows = awkward_vectors()
     found = searched(spark, lambda table: build_multi_index(table, 500, 200), [*rows, *UNUSABLE, ZERO], 7, budget=999)
     assert found == brute_force(rows, 10, 7)
@@ -82,13 +84,33 @@ def test_the_approximate_job_has_high_recall_and_exact_scores(spark, sample_dir)
 
 
 def test_the_forest_is_exact_on_awkward_vectors(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK_QUERIES", 12)
-    rows = [*awkward_vectors(), ZERO]
-    odd = [*rows, *UNUSABLE, (970, [1e30] * 5)]
+    monkeypatch.setattr(vectors, "BLOCK_COMPONENTS", 150)
+    rows = [*awkward_vectors(), ZERO, (971, [1e7, 0.0, 0.0, 0.0, 0.0]), (972, [0.0, 2.0**38, 1 / 256, 0.0, 0.0])]
+    odd = [*rows, *UNUSABLE]
     found = searched(spark, lambda table: build_metric_forest(table, page_entries=4, shard_components=500), odd, 5)
     assert found == brute_force([(key, np.floor(256 * np.array(each)).astype(int)) for key, each in rows], 10, 5)
 
 
+def test_only_a_score_of_the_result_can_overflow(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [-1e30])]
+    assert searched(spark, build_metric_forest, rows, 1) == [(0, 1, 1, 256 * 512)]
+    with pytest.raises(Exception, match="score of vector 2 for query 0 does not fit"):
+        searched(spark, build_metric_forest, rows, 2)
+
+
+@pytest.mark.parametrize("build", [build_multi_index, partial(build_metric_forest, page_entries=32)])
+def test_clustered_vectors_shuffle_in_proportion_to_their_number(spark, build):
+    def shuffled(count):
+        chance = np.random.default_rng(count)
+        drawn = chance.normal(size=(count // 100, 32))[np.arange(count) // 100] + chance.normal(size=(count, 32)) / 20
+        rows = enumerate((drawn / np.linalg.norm(drawn, axis=1, keepdims=True)).astype(np.float32).tolist())
+        with watched(spark) as work:
+            assert len(searched(spark, partial(build, shard_components=8000), rows, 5)) == count // 2
+        return work.bytes_shuffled
+
+    assert shuffled(8000) < 5 * shuffled(2000)
+
+
 @pytest.mark.parametrize("spread", [3, 1000])
 def test_a_tree_skips_most_products_and_no_tie(spread):
     drawn = np.random.default_rng(3).integers(-spread, spread, (4000, 3))
