@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.batches import by_portion, flat, matrix, matrix_rows, sums
-from crawlshelf.llm.words import shingle_sets, words_of
+from crawlshelf.llm.words import Words, scrambled, shingle_sets, words_of
 from crawlshelf.operators.skew import salted_join
 from crawlshelf.sources.scratch import materialize
 
@@ -29,6 +29,8 @@ CHARACTER_CLASSES = {
     "brackets": "<>{}[]",
     "symbols": "#$%&*+=@^`",
 }
+# Words and pairs of words are hashed into this many features, by which the ranker tells what a text is about.
+GRAM_BUCKETS = 48
 FEATURES = [
     *CHARACTER_CLASSES,
     "short_words",
@@ -39,6 +41,7 @@ FEATURES = [
     "under_10_words",
     "under_30_words",
     "under_100_words",
+    *(f"grams_{bucket}" for bucket in range(GRAM_BUCKETS)),
 ]
 OPPONENTS = 8
 # Strengths are counted in steps of this size, which makes quantiles exact and repeatable.
@@ -101,10 +104,12 @@ def bradley_terry(differences: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
     """The weights with the least mean logistic loss on rows of winner's minus loser's features, by Newton's method."""
     weights = np.zeros(differences.shape[1])
     for _ in range(50):
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        slope = ridge * weights - upset @ differences / len(differences)
-        curvature = differences.T * (upset * (1 - upset)) @ differences / len(differences)
-        change = np.linalg.solve(curvature + ridge * np.eye(len(weights)), slope)
+        slope, curvature = ridge * weights, ridge * np.eye(len(weights))
+        for pairs in (part.astype(float) for part in np.array_split(differences, len(differences) // 8192 + 1)):
+            upset = np.exp(-np.logaddexp(0, pairs @ weights))
+            slope -= upset @ pairs / len(differences)
+            curvature += pairs.T * (upset * (1 - upset)) @ pairs / len(differences)
+        change = np.linalg.solve(curvature, slope)
         weights -= change
         if np.abs(change).max() < 1e-8:
             break
@@ -118,7 +123,9 @@ def _sample(examples: DataFrame, size: int) -> pa.ChunkedArray:
 def _preference_differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     """Pair every example with some of the other kind."""
     turns = np.arange(OPPONENTS * max(len(good), len(bad)))
-    return good[turns % len(good)].astype(float) - bad[np.random.default_rng(0).permutation(turns) % len(bad)]
+    differences = good[turns % len(good)]
+    differences -= bad[np.random.default_rng(0).permutation(turns) % len(bad)]
+    return differences
 
 
 def _quantile_cut(steps: np.ndarray, docs: np.ndarray, gains: np.ndarray, share: float | None) -> tuple[float, float]:
@@ -132,7 +139,8 @@ def _quantile_cut(steps: np.ndarray, docs: np.ndarray, gains: np.ndarray, share:
 
 
 def _strength(weights: list[float]) -> Column:
-    return sum(F.col("features")[place].cast("double") * weight for place, weight in enumerate(weights))
+    terms = F.zip_with("features", F.lit(weights), lambda feature, weight: feature.cast("double") * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def _features(texts: pa.Array) -> pa.Array:
@@ -152,5 +160,16 @@ def _features(texts: pa.Array) -> pa.Array:
     shares = [sums(kind, words.offsets) / np.maximum(size, 1) for kind in kinds]
     brevity = [np.maximum(1 - size / enough, 0) for enough in (10, 30, 100)]
     # Long prose repeats many of its words too; the power leaves only texts that do little else.
-    columns = [np.sqrt(classes), *shares, repeated(1) ** 4, repeated(4), *brevity]
+    columns = [np.sqrt(classes), *shares, repeated(1) ** 4, repeated(4), *brevity, _gram_shares(words)]
     return matrix_rows(np.column_stack(columns).astype(np.float32))
+
+
+def _gram_shares(words: Words) -> np.ndarray:
+    """The share of each text's words and pairs of words that falls into each bucket."""
+    size = np.diff(words.offsets)
+    owners = np.repeat(np.arange(len(size)), size)
+    is_pair = owners[1:] == owners[:-1]
+    grams = np.concatenate([words.hashes, (scrambled(words.hashes[:-1]) + words.hashes[1:])[is_pair]])
+    cells = np.concatenate([owners, owners[1:][is_pair]]) * GRAM_BUCKETS + (grams % GRAM_BUCKETS).view(np.int64)
+    counts = np.bincount(cells, minlength=len(size) * GRAM_BUCKETS).reshape(-1, GRAM_BUCKETS)
+    return counts / np.maximum(2 * size - 1, 1)[:, None]

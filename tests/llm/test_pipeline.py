@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from crawlshelf.llm.pieces import Vocabulary, decoded
 from crawlshelf.sources.scratch import materialize
@@ -36,6 +38,18 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(map(tuple, spelled)) == Counter((row.doc_id, row.text) for row in mixed)
 
 
+@pytest.mark.parametrize(("place", "staying"), [*enumerate([[3], [1, 2, 3], [1, 2, 3], [3], [1, 2, 3]])])
+def test_each_stage_alone_takes_null_and_empty_texts(spark, tmp_path, place, staying):
+    frame(spark, [(1, 0), (3, 1)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, None, None, None, None), (2, "", "", "", 0), (3, prose(3, 50), "en", "a", 7)]
+    found = sorted(corpus_pipeline.STAGES[place][1](spark, frame(spark, rows, DOCUMENTS), str(tmp_path)).collect())
+    assert sorted({row.doc_id for row in found}) == staying
+    if "token_ids" in found[0]:
+        assert [row.token_ids for row in found[:2]] == [None, []]
+    else:
+        assert set(found) <= set(rows)
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

@@ -1,10 +1,18 @@
+import math
 import zlib
 
 import numpy as np
 import pytest
 
 from crawlshelf.llm.jobs import quality_scores
-from crawlshelf.llm.quality import bradley_terry, described, train_ranker
+from crawlshelf.llm.quality import (
+    CHARACTER_CLASSES,
+    GRAM_BUCKETS,
+    STRENGTH_STEP,
+    bradley_terry,
+    described,
+    train_ranker,
+)
 from crawlshelf.sources.scratch import materialize
 from tests.llm.corpus import cluttered, frame, prose, stored, words
 
@@ -35,6 +43,56 @@ def test_the_weights_behind_noisy_preferences_are_recovered():
     assert bradley_terry(np.where(wins[:, None], differences, -differences)) == pytest.approx(truth, abs=0.05)
 
 
+def plain_features(text):
+    data = (text or "").encode()
+    split = data.lower().split()
+    phrases = list(zip(split, split[1:], split[2:], split[3:]))
+    counts = [sum(len(word) <= 3 for word in split), sum(len(word) > 20 for word in split)]
+    return [
+        *((sum(chr(byte) in kind for byte in data) / max(len(data), 1)) ** 0.5 for kind in CHARACTER_CLASSES.values()),
+        *(count / max(len(split), 1) for count in [*counts, sum(a == b for a, b in zip(split, split[1:]))]),
+        (1 - len(set(split)) / len(split)) ** 4 if split else 0,
+        1 - len(set(phrases)) / len(phrases) if phrases else 0,
+        *(max(1 - len(split) / enough, 0) for enough in (10, 30, 100)),
+    ]
+
+
+def test_the_features_equal_plain_ones(spark):
+    texts = [None, "", "One", "a A\na|{é} " + "x" * 21, *(junk(seed, 20) for seed in range(3)), prose(1, 200)]
+    for row in described(frame(spark, enumerate(texts))).collect():
+        assert row.features[:-GRAM_BUCKETS] == pytest.approx(plain_features(row.text), abs=1e-6)
+        assert sum(row.features[-GRAM_BUCKETS:]) == pytest.approx(float(bool(row.text)), abs=1e-6)
+
+
+def test_no_other_weights_have_a_smaller_pair_loss():
+    def loss(weights):
+        return np.mean([math.log(1 + math.exp(-pair @ weights)) for pair in differences]) + 0.05 * weights @ weights
+
+    differences = np.random.default_rng(1).normal(0.3, size=(200, 4))
+    best = bradley_terry(differences, ridge=0.1)
+    assert all(loss(best) < loss(best + step) for step in np.vstack([np.eye(4), -np.eye(4)]) / 1000)
+
+
+def test_no_other_cut_agrees_with_more_labels(spark, lessons):
+    noisy = {number: int((number % 4 > 0) != (number % 7 == 0)) for number in range(200)}
+    judged = train_ranker(lessons, frame(spark, noisy.items(), LABELS)).judge(lessons).collect()
+    steps = {row.doc_id: math.log(row.score / (1 - row.score)) / STRENGTH_STEP for row in judged}
+    # A cut cannot part documents within one step of each other.
+    cuts = [cut for cut in steps.values() if not any(cut - 1 < step < cut for step in steps.values())]
+    best = max(sum((steps[key] >= cut) == label for key, label in noisy.items()) for cut in cuts)
+    assert sum(row.predicted == noisy[row.doc_id] for row in judged) >= best
+
+
+def test_texts_of_the_same_shape_are_told_apart_by_their_words(spark):
+    def text(number):
+        topic = ["casino", "jackpot"] if number % 2 else ["garden", "harvest"]
+        return " ".join(topic[place % 2] if place % 3 == 0 else word for place, word in enumerate(words(number, 90)))
+
+    docs = materialize(described(frame(spark, [(number, text(number)) for number in range(120)])))
+    ranker = train_ranker(docs, frame(spark, [(number, 1 - number % 2) for number in range(60)], LABELS))
+    assert all(row.predicted == 1 - row.doc_id % 2 for row in ranker.judge(docs).collect())
+
+
 def test_odd_rows(spark, lessons, labels):
     ranker = train_ranker(lessons, labels, max_examples=15)
     assert ranker.rejected_share == 0.25
