@@ -15,7 +15,7 @@ from crawlshelf.llm.quality import described, train_ranker
 from crawlshelf.llm.repeats import remove_repeats
 from crawlshelf.llm.resampling import draw, fit_importance
 from crawlshelf.llm.secret_forest import train_forest
-from crawlshelf.llm.secret_labels import evident_findings, starter_findings
+from crawlshelf.llm.secret_labels import look_alikes, starter_findings
 from crawlshelf.llm.templates import main_texts
 from crawlshelf.sources.scratch import materialize, unused_path
 
@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def html_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every page, without its site's template and other furniture."""
     texts = main_texts(read_table(spark, input_dir, "pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_chars")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_chars", "n_fallback_chars")
 
 
 def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,16 +96,20 @@ def minhash_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, input_dir, "documents"), Similarity(percent=85))
 
 
-def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The credentials in every document, and its text without them."""
-    scanned = scanned_for_secrets(read_table(spark, input_dir, "documents"))
+def secret_scan(spark: SparkSession, input_dir: str, reviewed_path: str | None = None) -> DataFrame:
+    """The credentials in every document, and its text without them.
+
+    `reviewed_path` is a Parquet table of findings (value, before, after, path, is_secret) to learn from.
+    """
+    reviewed = spark.read.parquet(reviewed_path) if reviewed_path else None
+    scanned = scanned_for_secrets(read_table(spark, input_dir, "documents"), reviewed)
     return scanned.select("doc_id", F.size("findings").alias("n_secrets"), "findings", "redacted")
 
 
-def scanned_for_secrets(docs: DataFrame) -> DataFrame:
-    """Scan with a forest that has learned from the starter findings and the evident ones. `source` is the path."""
+def scanned_for_secrets(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    """Scan with `source` as the path. Without `reviewed` findings, learn from the starter ones and the look-alikes."""
     path = F.col("source").cast("string")
-    findings = starter_findings(docs.sparkSession).unionByName(evident_findings(docs, path))
+    findings = reviewed or starter_findings(docs.sparkSession).unionByName(look_alikes(docs, path))
     return train_forest(findings).scan(docs, path)
 
 

@@ -1,11 +1,15 @@
-"""The outline of one web page: its text in order, a hash for each subtree, and what the markup says about its parts.
+"""The outline of one web page: its text in order, hashes for each subtree, and what the markup says about its parts.
 
 Broken markup is read as browsers roughly do. Unclosed elements end with their parent or at a sibling that implies
 their end, and an end tag that matches nothing is ignored. There is no limit on depth or size.
 """
 
+from __future__ import annotations
+
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import xxhash
 
@@ -20,58 +24,72 @@ BLOCKS = HEADINGS | set(
     tr ul""".split()
 )
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+# The blocks that lay a page out, as opposed to those that structure a text.
+BOXES = set("article aside body center dialog div footer form header html main menu nav section table".split())
 CONTAINERS = {"dl", "menu", "ol", "table", "ul"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
-    | <(iframe|noscript|script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\s*+>|\Z)
+    | <(iframe|noscript|script|style|textarea|title)(?=[\s/>])(?!/>){_ATTRIBUTES}(?<![\s"']/)
+      .*?(?:</\1\s*+>|\Z)
     | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
     | (<?[^<]++|<)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HINTING = re.compile("class|id|role|style", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes that tell an article's topics and settings, not what it is.
+# Classes that tell an element's topics and settings, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![\w-])(?:(?:category|has|no|tag|with)-[\w-]++|\w++-(?:closed|enabled|open)\b)")
 
 
-@dataclass(slots=True)
+class Hints(NamedTuple):
+    """The words of an element's classes and role, those of its id, and whether it is not shown."""
+
+    classes: frozenset[str] = frozenset()
+    id: frozenset[str] = frozenset()
+    hidden: bool = False
+
+
+_NO_HINTS = Hints()
+
+
+@dataclass(slots=True, eq=False)
 class Element:
     name: str
-    attributes: str
-    depth: int
+    hints: Hints
+    parent: Element | None
     start: int
     """The place of its first piece in the page's `pieces`; `stop` is the place after its last."""
     stop: int = 0
+    box: Element | None = None
+    """The innermost of the BOXES that it lies in or is."""
+    slot: int = 0
+    """For a box, a hash of its place in the layout, whatever fills it."""
     content: list[str] = field(default_factory=list)
-    digest: int | None = None
-    """A hash of the names and texts in its subtree, whatever their attributes. None if it holds no text."""
-
-    def hints(self) -> set[str]:
-        """The words of its class, id and role, and 'hidden' if it is not shown."""
-        words = set()
-        for name, value in _ATTRIBUTE.findall(self.attributes):
-            name = name.lower()
-            if name in ("class", "id", "role"):
-                value = _DESCRIPTIVE_CLASS.sub("", value) if self.name == "article" else value
-                words.update(word.lower() for word in _NAME_PART.findall(value) if word != "hidden")
-            elif name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
-                words.add("hidden")
-        return words
-
-    def slot(self) -> int:
-        """A hash of its place in the layout, whatever fills it."""
-        return _digest([str(self.depth), self.name, *sorted(self.hints())])
+    digest: int = 0
+    """A hash of the names and texts in its subtree, whatever their attributes."""
+    shapes: set[int] = field(default_factory=set)
+    skeleton: int = 0
+    """A hash of its name and classes and of the different skeletons of the blocks and links in it."""
+
+    def holds(self, other: Element) -> bool:
+        return self.start <= other.start and other.stop <= self.stop
 
 
 class Outline:
-    """`pieces` are the decoded texts of a page, with None between blocks. `elements` are those that hold text."""
+    """`pieces` are the decoded texts of a page, with None between blocks; each has a size and lies in a box.
+
+    `elements` are those that hold text, in the order in which they end.
+    """
 
     def __init__(self, markup: str):
         self.pieces: list[str | None] = []
+        self.boxes: list[Element | None] = []
         self.elements: list[Element] = []
-        self._open = [Element("", "", 0, 0)]
+        self._open = [Element("", _NO_HINTS, None, 0)]
+        self._open[0].box = self._open[0]
         self._depths: dict[str, list[int]] = {}
         for _, slash, name, attributes, text in _TOKEN.findall(markup):
             if text:
@@ -80,9 +98,18 @@ class Outline:
                 self._add_tag(name.lower(), attributes, bool(slash))
         self._close_from(1)
         self.digest = _digest(self._open[0].content)
+        self.blocks = [each for each in self.elements if each.name in BLOCKS]
+        self.sizes = [len(piece.strip()) if piece else 0 for piece in self.pieces]
+
+    def named(self, *names: str) -> list[Element]:
+        return [each for each in self.elements if each.name in names] if self._depths.keys() & names else []
+
+    def size_of(self, places: Iterable[int]) -> int:
+        return sum(map(self.sizes.__getitem__, places))
 
     def _add_text(self, text: str) -> None:
         self.pieces.append(text)
+        self.boxes.append(self._open[-1].box)
         if words := text.split():
             self._open[-1].content.append(" ".join(words))
 
@@ -97,9 +124,17 @@ class Outline:
             self._close_from(self._depth_of("a"))
         if name in BLOCKS:
             self.pieces.append(None)
+            self.boxes.append(None)
         if not is_end and name not in VOID and (name in BLOCKS or name == "a" or not attributes.endswith("/")):
-            self._depths.setdefault(name, []).append(len(self._open))
-            self._open.append(Element(name, attributes, len(self._open), len(self.pieces)))
+            self._begin(name, _hints(attributes) if _HINTING.search(attributes) else _NO_HINTS)
+
+    def _begin(self, name: str, hints: Hints) -> None:
+        parent = self._open[-1]
+        element = Element(name, hints, parent, len(self.pieces), box=parent.box)
+        if name in BOXES:
+            element.box, element.slot = element, _digest([str(parent.box.slot), name, *sorted(hints.classes)])
+        self._depths.setdefault(name, []).append(len(self._open))
+        self._open.append(element)
 
     def _depth_of(self, name: str) -> int:
         """How deep the innermost open element of this name lies, or 0."""
@@ -115,9 +150,33 @@ class Outline:
             element = self._open.pop()
             self._depths[element.name].pop()
             if element.content:
-                element.stop, element.digest = len(self.pieces), _digest([element.name, *element.content])
-                self._open[-1].content.append(f"<{element.digest}>")
-                self.elements.append(element)
+                self._end(element)
+
+    def _end(self, element: Element) -> None:
+        element.stop, element.digest = len(self.pieces), _digest([element.name, *element.content])
+        element.parent.content.append(f"<{element.digest}>")
+        if element.name in BLOCKS or element.name == "a":
+            element.skeleton = _digest([element.name, *sorted(element.hints.classes), str(sum(element.shapes))])
+            element.parent.shapes.add(element.skeleton)
+        else:
+            element.parent.shapes |= element.shapes
+        self.elements.append(element)
+
+
+def places_in(elements: list[Element]) -> set[int]:
+    """The places of the pieces inside any of the elements, which come in the order in which they end."""
+    places, start = set(), None
+    for each in reversed(elements):
+        if start is None or each.stop <= start:
+            places.update(range(start := each.start, each.stop))
+    return places
+
+
+def _hints(attributes: str) -> Hints:
+    given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    classes = _DESCRIPTIVE_CLASS.sub("", f"{given.get('class', '')} {given.get('role', '')}")
+    words = (frozenset(map(str.lower, _NAME_PART.findall(names))) for names in (classes, given.get("id", "")))
+    return Hints(*words, "hidden" in given or "display:none" in given.get("style", "").lower().replace(" ", ""))
 
 
 def _digest(parts: list[str]) -> int:

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,20 @@ from crawlshelf.sources.scratch import materialize
 REDACTION = "[SECRET]"
 NEIGHBOUR_CHARS = 48
 
-CANDIDATE = r"""(?x) (?<![A-Za-z0-9+/_-]) (?:
-      -----BEGIN\ [A-Z\ ]{0,30}PRIVATE\ KEY----- [A-Za-z0-9+/=\r\n]*+ (?:-----END\ [A-Z\ ]{1,45}-----)?
-    | (?<=:) [^\s:/@]{4,}+ (?=@[A-Za-z0-9])
-    | (?<=[:=]|[:=][\ "']|[:=]\ ["']) (?!//) [^\s"',;&]{8,}+
-    | (?:[A-Za-z0-9]{2,4}+\.)? [A-Za-z0-9+/_-]{16,}+ (?:\.[A-Za-z0-9+/_-]{6,}+){0,4}+ ={0,2}+ (?!@)
+PASSWORD_WORDS = "pass|pwd|secret"
+# What stands between an assignment sign and its value. No other candidate begins with any of it.
+LEAD = r"""(?>>?[\ \t]*["'`]?)"""
+# A private key; the password in a URL; any assigned value, quoted ones up to the closing quote; any long token. A
+# quoted text with spaces, and a URL, are searched for candidates instead, unless assigned to something like a password.
+CANDIDATE = rf"""(?x) (?<![A-Za-z0-9+/_-]) (?:
+      -----BEGIN\ [A-Z\ ]{{0,30}}PRIVATE\ KEY----- [A-Za-z0-9+/=\r\n]*+ (?:-----END\ [A-Z\ ]{{1,45}}-----)?
+    | (?<=[:=]) (?![:=]) (?:
+          (?<=:) [^\s:/@>"'`]++ (?=@[A-Za-z0-9])
+        | (?<=(?i:{PASSWORD_WORDS})\w{{0,20}}\W{{1,60}}) {LEAD} (?<=(["'`])) (?:(?!\1)[^\\\n]|\\.)++ (?=\1)
+        | {LEAD} (?!//|[A-Za-z][A-Za-z0-9+.]*+://|-----BEGIN) (?:
+              (?<=(["'`])) (?:(?!\2)\S)++ (?=\2)
+            | (?:[^\s"'`,;&]++|&(?!\w++=))++ ) )
+    | (?:[A-Za-z0-9]{{2,4}}+\.)? [A-Za-z0-9+/_-]{{16,}}+ (?:\.[A-Za-z0-9+/_-]{{6,}}+){{0,4}}+ ={{0,2}}+ (?!@)
 )"""
 
 # Words that are common in code, configuration and placeholders.
@@ -59,6 +68,10 @@ def features(finding: Column) -> Column:
     def share(pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
 
+    def follows(words: str) -> Column:
+        return before.rlike(rf"(?i)(?:{words})\w*\W{{1,8}}(?:is\W{{1,3}})?\z")
+
+    in_url = before.rlike(r"://[^\s:/]*:\z")
     longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
     measures = [
         length,
@@ -74,9 +87,10 @@ def features(finding: Column) -> Column:
         share(f"(?i){longest_first}"),
         path.rlike(f"(?i){EXAMPLE_PATHS}"),
         path.rlike(f"(?i){CONFIG_PATHS}"),
-        before.rlike(rf"(?i)(?:{SECRET_WORDS})\w*\W{{1,5}}(?:is\W{{1,3}})?\z|://[^\s:/]*:\z"),
-        before.rlike(rf"(?i)(?:{HARMLESS_WORDS})\w*\W{{1,5}}(?:is\W{{1,3}})?\z"),
-        before.rlike(r"""[:=] ?["']?\z"""),
+        follows(SECRET_WORDS) | in_url,
+        follows(PASSWORD_WORDS) | in_url,
+        follows(HARMLESS_WORDS),
+        before.rlike(rf"[:=]{LEAD}\z"),
         F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![.@])\b(?:{EXAMPLE_WORDS})\b"),
     ]
     return F.array(*(measure.cast("double") for measure in measures))
@@ -113,12 +127,16 @@ class SecretForest:
         return unpacked(scanned, "doc", findings=_findings(threshold), redacted=redacted)
 
 
-def train_forest(findings: DataFrame, trees: int = 25, depth: int = 9, max_examples: int = 10_000) -> SecretForest:
+def train_forest(findings: DataFrame, trees: int = 25, depth: int = 11, max_examples: int = 10_000) -> SecretForest:
     """Learn from findings (value, before, after, path, is_secret); at most `max_examples` of each kind, by hash.
 
     Findings without a value or label are ignored, and repeated ones count once. Unless both kinds are present nothing
     can be learned, and every candidate counts as a secret.
     """
+    return compiled(fit_trees(findings, trees, depth, max_examples))
+
+
+def fit_trees(findings: DataFrame, trees: int, depth: int, max_examples: int) -> RandomForestClassificationModel | None:
     finding = F.struct("value", "before", "after", "path").alias("finding")
     labelled = materialize(findings.dropna(subset=["value", "is_secret"]).select(finding, "is_secret").distinct())
     secret, harmless = (
@@ -126,13 +144,18 @@ def train_forest(findings: DataFrame, trees: int = 25, depth: int = 9, max_examp
         for kind in (True, False)
     )
     if secret.isEmpty() or harmless.isEmpty():
-        return SecretForest("1D")
+        return None
     sample = secret.union(harmless).repartition(1).sortWithinPartitions("finding", "is_secret")
     examples = materialize(sample.select(features(F.col("finding")).alias("f"), F.col("is_secret").cast("double")))
     learner = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=0)
-    model = learner.setFeatureSubsetStrategy("0.4").fit(examples.withColumn("features", array_to_vector("f")))
+    return learner.setFeatureSubsetStrategy("0.4").fit(examples.withColumn("features", array_to_vector("f")))
+
+
+def compiled(model: RandomForestClassificationModel | None) -> SecretForest:
+    if model is None:
+        return SecretForest("1D")
     votes = (_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees)
-    return SecretForest(f"({' + '.join(votes)}) / {trees}")
+    return SecretForest(f"({' + '.join(votes)}) / {model.getNumTrees}")
 
 
 def _as_sql(lines: Iterator[str]) -> str:
@@ -148,16 +171,23 @@ def _with_pieces(text: Column, use: Callable[[Column, Column], Column]) -> Colum
     """Cut a text into its candidate values and the gaps around them, of which there is one more."""
     text = F.coalesce(text, F.lit(""))
 
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
-        return bind(gaps, lambda gaps: use(values, gaps))
+    def with_lead(gap: Column, match: Column) -> Column:
+        return F.concat_ws("", gap, F.regexp_extract(match, f"^{LEAD}", 0))
+
+    def with_gaps(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+        values = F.transform(matches, lambda match: F.regexp_replace(match, f"^{LEAD}", ""))
+        return bind(F.array(values, F.zip_with(gaps, matches, with_lead)), lambda both: use(both[0], both[1]))
 
     return bind(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_gaps)
 
 
 def _in_context(values: Column, gaps: Column, path: Column) -> Column:
     def finding(value: Column, place: Column) -> Column:
-        before, after = F.right(gaps[place], F.lit(NEIGHBOUR_CHARS)), F.left(gaps[place + 1], F.lit(NEIGHBOUR_CHARS))
+        earlier = F.get(gaps, place - 1), F.get(values, place - 1), gaps[place]
+        ends = (F.right(each, F.lit(8 * NEIGHBOUR_CHARS)) for each in earlier)
+        squeezed = F.regexp_replace(F.concat_ws("", *ends), r"\h++", " ")
+        before, after = F.right(squeezed, F.lit(NEIGHBOUR_CHARS)), F.left(gaps[place + 1], F.lit(NEIGHBOUR_CHARS))
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), path.alias("path"))
 
     return F.transform(values, finding)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlshelf.llm.secret_forest import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS, candidates
+from crawlshelf.llm.secret_forest import DICTIONARY, SECRET_WORDS, candidates
 from crawlshelf.sources.local import local_table
 
 # In a shape, {name:n} stands for n random items of the alphabet of that name, and {name:n:m} for n to m.
@@ -15,6 +15,7 @@ ALPHABETS = {
     "base64": list(string.ascii_letters + string.digits + "+/"),
     "urlsafe": list(string.ascii_letters + string.digits + "-_"),
     "typed": list(string.ascii_letters + string.digits * 2 + "!#$%*?"),
+    "sign": list("&,;:@"),
     "upper": list(string.ascii_uppercase + string.digits),
     "hex": list("0123456789abcdef"),
     "HEX": list("0123456789ABCDEF"),
@@ -46,7 +47,13 @@ CREDENTIALS = [
 # These are secrets only if the words before them say so.
 DIGESTS = ["{hex:32}", "{hex:40}", "{hex:64}", "{HEX:32:40}", "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}"]
 RANDOM_STRINGS = ["{alnum:16:48}", "{base64:40}", "{base64:43}=", "{typed:10:20}"]
+# These only if they are called passwords; the last ones need quotes.
+PASSWORDS = ["{typed:5:12}", "{alnum:6:12}", "{syllable:2:4}{digit:1:4}", "{Word:1}{digit:2:4}{typed:0:1}"]
+QUOTED_PASSWORDS = ["{typed:2:8}{sign:1}{typed:2:8}", "{alnum:2:6} {syllable:1:3} {typed:2:6}"]
+# These never are.
+SHORT_VALUES = "{word:1} {Word:1} {WORD:1} {digit:1:3} {syllable:1:3} Bearer Basic {star:1:7} ${word:1}".split()
 PLACEHOLDERS = [
+    "{word:1}.{word:1}_{word:1}(",
     "your_{word:1}_key_here",
     "<{word:1}-{word:1}>",
     "${{WORD:1}_{WORD:1}}",
@@ -89,9 +96,11 @@ CONFIDING = [
     ("the key is ", " and"),
     ("postgres://admin:", "@db.example.com"),
 ]
+QUOTING = [('password = "', '"'), ("'passwd' => '", "',")]
+NAMING = [*QUOTING, ("DB_PASS=", "\n"), ("pwd: ", " and"), ("redis://app:", "@cache.example.com")]
 IDENTIFYING = [("commit ", "\n"), ("sha256: ", "\n"), ('checksum = "', '"'), ("request_id=", " "), ("md5 ", " ")]
 NEUTRAL = [("as it says in ", " and so on"), ("\n", "\n"), ("see ", ". Then")]
-ASSIGNING = [('name = "', '"'), ("Contact: ", "\n"), ("?page=", "&")]
+ASSIGNING = [('name = "', '"'), ("Contact: ", "\n"), ("?page=", "&"), ("'mode' => '", "',")]
 EXPLAINING = [('for example token = "', '"'), ("API_KEY=", " # replace this")]
 COMMON_PATHS = ["", "", "src/app.py", "notes.txt"]
 PATHS = {True: [*COMMON_PATHS, ".env", "config/prod.yaml"], False: [*COMMON_PATHS, "docs/setup.md", "deps.lock"]}
@@ -105,6 +114,10 @@ def starter_findings(spark: SparkSession, each: int = 12) -> DataFrame:
         (DIGESTS + RANDOM_STRINGS, IDENTIFYING, False),
         (DIGESTS + PLAIN, NEUTRAL + ASSIGNING, False),
         (PLACEHOLDERS, CONFIDING + EXPLAINING + NEUTRAL, False),
+        (PASSWORDS, NAMING + NAMING + NAMING, True),
+        (QUOTED_PASSWORDS, QUOTING + QUOTING + QUOTING, True),
+        (PASSWORDS + SHORT_VALUES, ASSIGNING + IDENTIFYING, False),
+        (SHORT_VALUES, CONFIDING, False),
     ]
     rows = [
         {"shape": shape, "before": before, "after": after, "is_secret": is_secret}
@@ -123,19 +136,16 @@ def starter_findings(spark: SparkSession, each: int = 12) -> DataFrame:
     return table.select(value.alias("value"), "before", "after", path.alias("path"), "is_secret")
 
 
-def evident_findings(docs: DataFrame, path: Column) -> DataFrame:
-    """The candidates in `text` whose nature is beyond doubt. They teach a forest the corpus's own look-alikes.
+def look_alikes(docs: DataFrame, path: Column, documents: int = 10_000) -> DataFrame:
+    """Candidates that are no secrets beyond doubt, from about so many `documents`, chosen by the hash of their `text`.
 
-    A long, well mixed value assigned to a name like 'token' is a secret. A value of letters alone or without any
-    letter, with no such name before it, is none.
+    They have letters alone or no letter at all, and no name like 'token' before them. No secret of the corpus is
+    among them, so a forest has never seen the ones that it finds.
     """
-    value, before = F.col("value"), F.col("before")
-    is_mixed = F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= F.greatest(F.lit(4), F.length(value) / 10)
-    is_assigned = before.rlike(rf"""(?i)(?:{SECRET_WORDS})["']? ?[:=] ?["']?\z""")
-    is_secret = is_mixed & is_assigned & ~before.rlike(f"(?i){HARMLESS_WORDS}")
-    is_plain = value.rlike("^(?:[A-Z]?[a-z]+|[^A-Za-z]+)$") & ~before.rlike(f"(?i){SECRET_WORDS}|://")
-    found = docs.select(F.inline_outer(candidates(F.col("text"), path)))
-    return found.withColumn("is_secret", is_secret).where(is_secret | is_plain)
+    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(docs.count() // documents + 1)) == 0)
+    is_plain = F.col("value").rlike("^(?:[A-Z]?[a-z]+|[^A-Za-z]+)$") & ~F.col("before").rlike(f"(?i){SECRET_WORDS}|://")
+    found = drawn.select(F.inline_outer(candidates(F.col("text"), path)))
+    return found.where(is_plain).withColumn("is_secret", F.lit(False))
 
 
 def _listed(items: Sequence[str]) -> Column:

@@ -1,97 +1,95 @@
 """The main text of web pages, by removing each site's template (Bar-Yossef and Rajagopalan, 2002).
 
-Every block element's subtree is hashed, Spark counts on how many of a host's pages each hash occurs, and the
-subtrees that recur across many of them are deleted. Adverts and teasers take turns, so each is on few pages; they
-are known by their slot in the layout, which holds little but recurring subtrees. Comments never recur, and some
-hosts have a single page, so whatever the markup itself calls furniture goes as well.
+Every block element's subtree is hashed twice: with its text, and as a skeleton of tags and classes, which stays the
+same while a menu, an advert or a comment section changes its words. Spark counts on how many of a host's pages each
+hash occurs, and the subtrees that recur across many of them are deleted. The frame of the article recurs as well, so
+the article is located first, and neither it nor anything around it goes for its skeleton.
+
+Counts say nothing about a host with a page or two, or about a notice that one page has alone. For what they leave,
+the markup's own words are the fallback.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlshelf.llm.article import Article, find_article, marked_furniture, menus
 from crawlshelf.llm.batches import by_portion, portions
-from crawlshelf.llm.outline import BLOCKS, HEADINGS, Element, Outline
+from crawlshelf.llm.outline import BOXES, Element, Outline, places_in
 from crawlshelf.operators.skew import salted_join
 from crawlshelf.sources.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-# Subtrees take turns in a slot if this share of its fillings recurs. They are then template from a smaller share on.
-ROTATING_SLOT_SHARE = 0.7
-ROTATING_PAGE_SHARE = 0.01
-# Where no article is declared, a block with this share of its text in links is a menu.
-MENU_LINK_SHARE = 0.7
-
-# Elements, and words in classes, ids and roles, that mark what surrounds an article.
-FURNITURE_ELEMENTS = {"aside", "button", "dialog", "footer", "menu", "nav", "select", "svg", "template"}
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-ARTICLE_WORDS = {"article", "entry", "post", "story"}
-
-_SUBTREE = pa.struct({"subtree": pa.int64(), "slot": pa.int64()})
-_CENSUS = pa.struct({"page": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
-_CLEANED = pa.struct({"text": pa.string(), "n_template_chars": pa.int64()})
+
+_CENSUS = pa.struct({"page": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_CLEANED = pa.struct({"text": pa.string(), "n_template_chars": pa.int64(), "n_fallback_chars": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on this many of a host's different pages, and on this share of them."""
+    """A subtree recurs if it is on at least this many of a host's different pages, and on this share of them."""
 
     pages: int
-    share: float
+    percent: int
 
 
 def main_texts(
-    pages: DataFrame, outside: Recurrence = Recurrence(3, 0.4), inside: Recurrence = Recurrence(8, 0.8)
+    pages: DataFrame,
+    outside: Recurrence = Recurrence(3, 40),
+    inside: Recurrence = Recurrence(8, 80),
+    fallback: bool = True,
 ) -> DataFrame:
-    """For each row (page_id, url, html): `page_id`, `url`, its `text` and the `n_template_chars` that recurred.
+    """For each row (page_id, url, html): `page_id`, `url`, its `text`, and how many characters each step deleted.
 
-    The text is what is left of the declared articles, or else of the main element, or else of the page: one line per
-    block, with references decoded and white space collapsed. Articles may well share a paragraph, so `inside` a
-    declared one it takes more to be template than `outside`, and one that mostly recurs is a copy and stays whole.
+    The text has one line per block, with references decoded and white space collapsed. Articles may well share a
+    paragraph, so `inside` a declared one it takes more to be template than `outside`, and one that mostly recurs is a
+    copy and stays whole. The `fallback` then deletes marked furniture, and all that is left beside a declared article.
 
     A null or empty page has the empty text, and a long one is read to its end. Pages with the same content count once,
     and each of them gets a row. A page without a host has no template; a null id is passed on. No pages give no
     rows, and other columns are ignored.
     """
+
+    def clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        unpacked = lru_cache(1024)(_unpacked)
+        for columns in batches:
+            for portion in portions(columns[0]):
+                rows = zip(*(column[portion].to_pylist() for column in columns))
+                texts = [_main_text(Outline(html), *map(unpacked, hashes), fallback) for html, *hashes in rows]
+                yield pa.array(texts, _CLEANED)
+
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     markup = F.coalesce(F.make_valid_utf8("html"), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), markup.alias("html"))
-    known = salted_join(pages, materialize(site_templates(pages, outside, inside)), ["host"], "left")
-    cleaned = F.arrow_udf(_clean, "text string, n_template_chars long")("html", "outside", "inside")
-    return known.withColumn("cleaned", cleaned).select("page_id", "url", "cleaned.*")
+    known = salted_join(pages, materialize(site_templates(subtree_counts(pages), outside, inside)), ["host"], "left")
+    cleaned = F.arrow_udf(clean, "text string, n_template_chars long, n_fallback_chars long")
+    return known.withColumn("cleaned", cleaned("html", "outside", "inside")).select("page_id", "url", "cleaned.*")
+
+
+def subtree_counts(pages: DataFrame) -> DataFrame:
+    """For each `host` and `subtree` hash: the `count` of different pages that have it, of the host's `total`."""
+    census = by_portion(_census, "html", "page long, subtrees array<long>")
+    outlines = pages.where("host is not null").select("host", census.alias("census")).select("host", "census.*")
+    outlines = materialize(outlines.groupBy("host", "page").agg(F.min("subtrees").alias("subtrees")))
+    counts = materialize(outlines.withColumn("subtree", F.explode("subtrees")).groupBy("host", "subtree").count())
+    return salted_join(counts, materialize(outlines.groupBy("host").agg(F.count("*").alias("total"))), ["host"])
 
 
-def site_templates(pages: DataFrame, outside: Recurrence, inside: Recurrence) -> DataFrame:
+def site_templates(counts: DataFrame, outside: Recurrence, inside: Recurrence) -> DataFrame:
     """For each `host` with a template, the hashes that recur by either rule, packed into eight bytes each.
 
-    A list is no longer than the number of subtrees on the host's average page, divided by the least share that counts.
+    A list is no longer than the number of hashes of the host's average page, divided by the least share that counts.
     """
-    census = by_portion(_census, "html", "page long, subtrees array<struct<subtree long, slot long>>")
-    outlines = pages.where("host is not null").select("host", census.alias("census")).select("host", "census.*")
-    outlines = materialize(outlines.groupBy("host", "page").agg(F.min("subtrees").alias("subtrees")))
-    count, total = F.col("count"), F.col("total")
-    subtrees = outlines.select("host", F.inline("subtrees")).groupBy("host", "subtree")
-    counts = materialize(subtrees.agg(F.count("*").alias("count"), F.min("slot").alias("slot")))
-    rotates = F.sum(F.when(count > 1, count)) >= ROTATING_SLOT_SHARE * F.sum(count)
-    slots = counts.groupBy("host", "slot").agg(rotates.alias("rotates")).where("rotates is not null")
-    slots = materialize(slots.join(outlines.groupBy("host").agg(F.count("*").alias("total")), "host"))
-    share = F.when(F.col("rotates"), min(ROTATING_PAGE_SHARE, outside.share)).otherwise(outside.share)
-    recurs = {
-        "outside": (count >= outside.pages) & (count >= share * total),
-        "inside": (count >= inside.pages) & (count >= inside.share * total),
-    }
+    count, total, rules = F.col("count"), F.col("total"), {"outside": outside, "inside": inside}
+    recurs = {name: (count >= rule.pages) & (100 * count >= rule.percent * total) for name, rule in rules.items()}
     return (
-        salted_join(counts.where(count >= min(outside.pages, inside.pages)), slots, ["host", "slot"])
-        .where(recurs["outside"] | recurs["inside"])
+        counts.where((count >= min(outside.pages, inside.pages)) & (recurs["outside"] | recurs["inside"]))
         .groupBy("host")
         .agg(*(_packed(F.when(test, F.col("subtree"))).alias(name) for name, test in recurs.items()))
     )
@@ -107,80 +105,41 @@ def _unpacked(hashes: bytes | None) -> set[int]:
 
 
 def _census(markups: pa.Array) -> pa.Array:
-    def counted(page: Outline) -> tuple[int, list[tuple[int, int]]]:
-        return page.digest, list({each.digest: each.slot() for each in _blocks(page)}.items())
+    def counted(page: Outline) -> tuple[int, list[int]]:
+        return page.digest, list({hashed for each in page.blocks for hashed in (each.digest, each.skeleton)})
 
     return pa.array([counted(Outline(markup)) for markup in markups.to_pylist()], _CENSUS)
 
 
-def _clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for columns in batches:
-        for portion in portions(columns[0]):
-            rows = zip(*(column[portion].to_pylist() for column in columns))
-            texts = [_main_text(Outline(html), _unpacked(outside), _unpacked(inside)) for html, outside, inside in rows]
-            yield pa.array(texts, _CLEANED)
-
-
-def _main_text(page: Outline, outside: set[int], inside: set[int]) -> tuple[str, int]:
-    sizes = [len(piece.strip()) if piece else 0 for piece in page.pieces]
-
-    def size_of(places: set[int]) -> int:
-        return sum(map(sizes.__getitem__, places))
-
-    def named(name: str) -> set[int]:
-        return _places([each for each in page.elements if each.name == name])
-
-    everything = set(range(len(sizes)))
-    shown = everything - _places(_furniture(page, sizes, named("article") | named("main")))
-    template = _places([each for each in _blocks(page) if each.digest in outside])
-    if declared := next((places for name in ("article", "main") if size_of(places := named(name) & shown)), None):
-        recurring = declared & _places([each for each in _blocks(page) if each.digest in inside])
-        template = template - declared | (recurring if 2 * size_of(recurring) < size_of(declared) else set())
-        headline = set() if named("h1") & declared else named("h1") & named("main") & shown
-        kept, links = (declared | headline) - template, set()
-    else:
-        kept, links = shown - template, named("a")
-
-    lines, block_of = [], list(accumulate(piece is None for piece in page.pieces))
-    for _, run in groupby(sorted(place for place in kept if page.pieces[place]), block_of.__getitem__):
-        if size_of((block := set(run)) & links) < MENU_LINK_SHARE * size_of(block):
-            lines.append(" ".join("".join(page.pieces[place] for place in sorted(block)).split()))
-    return "\n".join(lines), size_of(template)
-
-
-def _furniture(page: Outline, sizes: list[int], declared: set[int]) -> list[Element]:
-    """A form or a suggestive class does not count if it wraps the content, and neither does an article's header.
-
-    In program code, classes only colour the syntax.
-    """
-    code = _places([each for each in page.elements if each.name in ("code", "pre")])
-    before = [0, *accumulate(sizes)]
-    landmark = min((each.start for each in page.elements if each.name in ("article", "h1", "main")), default=-1)
-    found = []
-    for each in page.elements:
-        hints = each.hints() if each.attributes else set()
-        if each.name in FURNITURE_ELEMENTS or "hidden" in hints:
-            found.append(each)
-        elif each.name == "span" and each.start in code:
-            continue
-        elif each.name not in HEADINGS and each.name not in ("html", "body", "main"):
-            is_own = each.start in declared or hints & ARTICLE_WORDS
-            is_header = (each.name == "header" or "header" in hints) and not is_own
-            if is_header or each.name == "form" or hints & FURNITURE_WORDS:
-                holds_most = 2 * (before[each.stop] - before[each.start]) > before[-1]
-                if each.name == "header" or not (holds_most and each.start <= landmark < each.stop):
-                    found.append(each)
-    return found
-
-
-def _blocks(page: Outline) -> list[Element]:
-    return [each for each in page.elements if each.name in BLOCKS]
-
-
-def _places(elements: list[Element]) -> set[int]:
-    """The places of the pieces inside any of the elements, which come in the order in which they end."""
-    places, start = set(), None
-    for each in reversed(elements):
-        if start is None or each.stop <= start:
-            places.update(range(start := each.start, each.stop))
-    return places
+def _main_text(page: Outline, outside: set[int], inside: set[int], fallback: bool) -> tuple[str, int, int]:
+    marked, link_lists = marked_furniture(page), menus(page)
+    recurring = places_in([each for each in page.blocks if each.digest in outside])
+    article = find_article(page, marked, recurring)
+    template = _template(page, article, link_lists, recurring, outside, inside)
+    left_over = _furniture(page, article, marked, link_lists) - template if fallback else set()
+    gone = template | left_over
+    kept = (piece for place, piece in enumerate(page.pieces) if piece is None or place not in gone)
+    blocks = ("".join(block) for is_gap, block in groupby(kept, lambda piece: piece is None) if not is_gap)
+    lines = (" ".join(block.split()) for block in blocks)
+    return "\n".join(filter(None, lines)), page.size_of(template), page.size_of(left_over)
+
+
+def _template(
+    page: Outline, article: Article, link_lists: list[Element], recurring: set[int], outside: set[int], inside: set[int]
+) -> set[int]:
+    """Text recurs by its words. Boxes beside the article, and lists of links anywhere, also recur by their skeleton."""
+    if article.is_declared:
+        own = {*article.span, *article.headline}
+        standing = own & places_in([each for each in page.blocks if each.digest in inside])
+        recurring = recurring - own | (standing if 2 * page.size_of(standing) < page.size_of(own) else set())
+    boxes = [each for each in page.blocks if each.name in BOXES and each.skeleton in outside]
+    links = [each for each in link_lists if each.skeleton in (outside if article.is_beside(each) else inside)]
+    boxes, links = list(filter(article.is_beside, boxes)), [each for each in links if each not in article.holders]
+    return recurring | places_in(boxes) | places_in(links)
+
+
+def _furniture(page: Outline, article: Article, marked: list[Element], link_lists: list[Element]) -> set[int]:
+    found = places_in([each for each in marked if each not in article.holders])
+    if article.is_declared:
+        return found | set(range(len(page.pieces))) - {*article.span, *article.headline}
+    return found | places_in(list(filter(article.is_beside, link_lists)))

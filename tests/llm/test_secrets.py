@@ -5,10 +5,11 @@ import re
 import string
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from crawlshelf.llm.jobs import secret_scan
-from crawlshelf.llm.secret_forest import train_forest
+from crawlshelf.llm.secret_forest import SecretForest, compiled, features, fit_trees, train_forest
 from crawlshelf.llm.secret_labels import starter_findings
 from tests.llm.corpus import cluttered, frame, prose, stored
 
@@ -49,10 +50,50 @@ def test_unseen_secrets_are_found(spark, forest):
     assert len(missed) <= 0.03 * len(cases), missed
 
 
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [
+        ("user=bob password={} port=5432", "{:.7}"),
+        ("db_password" + " " * 50 + '=  "{}"  # set by hand', "{:.12}"),
+        ("['password' => '{}', 'host' => 'localhost']", "{:.12}"),
+        ('adminPassword := "{}"', "{0:.5}&x={0:.4}; \\\"z"),
+        ('a_very_long_name_for_the_password="{}"', "{:.12}"),
+        ('url = "mysql://root:{}@db.example.org/shop"', "{:.12}"),
+        ('note = "he pasted {} here"', "ghp_{}"),
+    ],
+)
+def test_everyday_assignments_are_redacted_whole(spark, forest, text, value):
+    found = scanned(spark, forest, [text.format(value.format(drawn(seed, 36))) for seed in range(20)])
+    assert [row.redacted for row in found] == [text.format("[SECRET]")] * 20
+
+
+def test_the_features_equal_plain_ones_and_the_votes_those_of_the_fitted_trees(spark):
+    findings = starter_findings(spark, each=1)
+    model = fit_trees(findings, trees=5, depth=6, max_examples=1000)
+    rows = findings.select("value", features(F.struct("value", "before", "after", "path")).alias("f"))
+    trees = model.trees
+    for value, f, votes in rows.withColumn("votes", F.expr(compiled(model).votes)).collect()[::7]:
+        assert votes == sum(tree.predict(Vectors.dense(f)) for tree in trees) / 5
+        pairs = list(zip(value, value[1:]))
+        counts = [
+            sum(a.isalnum() and b.isalnum() and a.isdigit() != b.isdigit() for a, b in pairs),
+            sum(a.islower() and b.isupper() for a, b in pairs),
+            sum(a == b for a, b in pairs),
+            *(sum(map(kind, value)) for kind in (str.isdigit, str.isupper, lambda each: not each.isalnum())),
+        ]
+        assert f[:2] + f[3:9] == pytest.approx([len(value), len(set(value)), *(each / len(value) for each in counts)])
+
+
+def test_a_score_right_on_the_threshold_is_a_finding(spark):
+    docs, undecided = frame(spark, [(1, "a=b")]), SecretForest("0.5D")
+    assert [undecided.scan(docs, threshold=cut).first().redacted for cut in (0.5, 0.51)] == ["a=[SECRET]", "a=b"]
+
+
 def test_look_alikes_are_left_alone(spark, forest):
     texts = ['api_key = "your_api_key_here"', "password: ********", "TOKEN=${ACCESS_TOKEN}", "secret = settings.secret"]
     texts += ["Donaudampfschifffahrtsgesellschaft", "an AbstractSingletonProxyFactoryBean", "card 4111111111111111"]
     texts += ["see https://example.org/library/2024/how-to-bake-bread", "mail: someone.else.42@mail1.example.com"]
+    texts += ["note: we meet at 12:30", "x = 1; mode => 'fast'", "password = None", "use_token: true", "=" * 200_000]
     texts += ["SPDX-License-Identifier: Apache-2.0", "-" * 60, "call +1-555-0100-2030-4050"]
     texts += [f"{name} {drawn(seed, 40, HEX)}" for seed in range(20) for name in ("commit", "sha1:")]
     assert [row.text for row in scanned(spark, forest, texts) if row.findings or row.redacted != row.text] == []
@@ -75,12 +116,12 @@ def test_a_scan_needs_no_python_and_no_shuffle(spark, forest, sample_dir):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan.toString())
 
 
-def test_the_path_is_learned_from_reviewed_findings(spark):
+def test_the_job_learns_the_path_from_reviewed_findings(spark, tmp_path):
     reviewed = [(drawn(seed, 30), "key=", None, ["tests/a.py", ".env"][seed % 2], seed % 2 == 1) for seed in range(200)]
-    forest = train_forest(frame(spark, [*reviewed, (None,) * 5, ("x", "", "", "", None)], FINDINGS), trees=9)
-    text = f"key={drawn(999, 30)}"
-    docs = frame(spark, [(text, "tests/b.py"), (text, "prod.env")], "text string, p string")
-    assert [len(row.findings) for row in forest.scan(docs, F.col("p")).collect()] == [0, 1]
+    frame(spark, [*reviewed, (None,) * 5, ("x", "", "", "", None)], FINDINGS).write.parquet(f"{tmp_path}/reviewed")
+    docs = [(number, f"key={drawn(999, 30)}", path) for number, path in enumerate(["tests/b.py", "prod.env"])]
+    frame(spark, docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(row[:2] for row in secret_scan(spark, tmp_path, f"{tmp_path}/reviewed").collect()) == [(0, 0), (1, 1)]
 
 
 def test_without_labels_every_candidate_is_reported(spark):

@@ -1,11 +1,15 @@
 import html
 import re
+from collections import Counter
+
+import pytest
 
 from crawlshelf.llm.jobs import html_extraction
-from crawlshelf.llm.templates import main_texts
-from tests.llm.corpus import cluttered, frame, prose, stored
+from crawlshelf.llm.templates import Recurrence, main_texts, subtree_counts
+from tests.llm.corpus import cluttered, frame, prose, stored, words
 
 PAGES = "page_id long, url string, html string"
+LONG = prose(0, 60)
 ALONE = {
     None: "",
     "": "",
@@ -23,6 +27,15 @@ ALONE = {
     "<article><pre>x = 1 <span class=hljs-comment># one</span></pre><p class=comment>no</article>": "x = 1 # one",
     "<article class='post comments-open'><h1>T</h1>text</article><div id=comments>a much longer reply</div>": "T\ntext",
     "<article class='post tag-social category-ads'>text</article><div id=comments>a much longer reply</div>": "text",
+    f"<div class=has-sidebar><article>text</article></div><div id=comments>{LONG}</div>": "text",
+    f"<div class=content-sidebar><article>text</article></div><ol class=comments><article>{LONG}</ol>": "text",
+    f"<form><p>text</form><footer>{LONG}</footer>": "text",
+    f"<div class=ad-layout><h1>T</h1><p>text</div><div id=cookie-bar>{LONG}</div>": "T\ntext",
+    "<h1><a href=/>T</a></h1><p>See <a href=/r>the full report</a>.": "T\nSee the full report.",
+    "<article>a<section id=related-work>b</section><section id=social-security>c</section></article>": "a\nb\nc",
+    f"<main><h1>T</h1><p>{LONG}</main><div><article>teaser</article></div>": f"T\n{LONG}",
+    f"<div><h1>T</h1><p>{LONG}</div><div class=related><article>teaser</article></div>": f"T\n{LONG}",
+    "<article>a<svg><title/><style x='1' /></svg><p>b<h3 class=comments-title>3 comments</h3></article>": "a\nb",
     "<ul><li class=share>s<li>item</ul><p>cut off <a href='": "item\ncut off",
     "<div>" * 5000 + "deep" + "</div>" * 5000 + "<footer>f</footer>after": "deep\nafter",
     "<p>line</p>" * 30_000: "\n".join(["line"] * 30_000),
@@ -70,16 +83,55 @@ def test_an_article_loses_its_standing_notice_but_copies_stay_whole(spark):
     ]
 
 
+def test_unmarked_furniture_with_changing_text_goes_by_its_skeleton(spark):
+    def page(number):
+        menu = "".join(f"<li><a href=/>{word}</a>" for word in words(number, 2 + number))
+        story = f"<h1>T{number}</h1><div class=lede>{prose(number, 5)}</div><div class=copy><p>{prose(number, 40)}"
+        above, below = prose(100 + number, 4), prose(200 + number, 9)
+        return f"<ul>{menu}</ul><div class=k>{above}</div>{story}</div><div class=z><p>{below}"
+
+    texts = extracted(spark, [("//site.example/", page(number)) for number in range(5)])
+    assert texts == [f"T{number}\n{prose(number, 5)}\n{prose(number, 40)}" for number in range(5)]
+
+
+@pytest.mark.parametrize(("sharing", "total", "goes"), [(4, 10, True), (4, 11, False), (3, 3, True), (2, 2, False)])
+def test_a_subtree_right_on_the_threshold_is_template(spark, sharing, total, goes):
+    pages = [("//site.example/", f"<p>{prose(seed, 9)}" + "<p>Shared" * (seed < sharing)) for seed in range(total)]
+    assert ("Shared" not in extracted(spark, pages)[0]) == goes
+
+
+def test_the_counts_equal_a_plain_recount(spark, as_if_large):
+    def subtrees(items, footer):
+        texts = {("li", item) for item in items} | {("ul", *items), ("div", footer)}
+        return texts | {"li", "ul", f"div.{footer[0]}"}
+
+    made = [(f"h{seed % 3}", tuple(words(seed % 7, 1 + seed % 4)), words(seed % 5, 1)[0]) for seed in range(500)]
+    pages = [(host, f"<ul><li>{'<li>'.join(items)}</ul><div class={text[0]}>{text}") for host, items, text in made]
+    totals = Counter(host for host, *_ in set(made))
+    counts = Counter((host, subtree) for host, *page in set(made) for subtree in subtrees(*page))
+    found = subtree_counts(frame(spark, pages, "host string, html string")).select("host", "count", "total")
+    assert sorted(found.collect()) == sorted((host, count, totals[host]) for (host, _), count in counts.items())
+
+
 def test_null_ids_and_an_empty_table(spark):
-    assert main_texts(frame(spark, [(None, None, "x")] * 2, PAGES)).collect() == [(None, None, "x", 0)] * 2
+    assert main_texts(frame(spark, [(None, None, "x")] * 2, PAGES)).collect() == [(None, None, "x", 0, 0)] * 2
     assert extracted(spark, []) == []
 
 
-def test_the_job_finds_the_articles_of_the_sample(spark, sample_dir):
-    def article(markup):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"(?s)<article>(.*)</article>", markup)[1].replace("<b>", ""))
-        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+def article(markup):
+    blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"(?s)<article>(.*)</article>", markup)[1].replace("<b>", ""))
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
 
+def test_the_job_finds_the_articles_of_the_sample(spark, sample_dir):
     pages = [(page["page_id"], page["url"], article(page["html"])) for page in stored(sample_dir, "pages")]
     found = sorted(row[:4] for row in html_extraction(spark, sample_dir).collect())
     assert found == [(*page, len(page[2])) for page in pages]
+
+
+def test_where_hosts_have_enough_pages_the_counts_alone_leave_the_articles(spark, samples):
+    pages, never = spark.read.parquet(f"{samples}/sf0.1/pages.parquet"), Recurrence(10**9, 100)
+    articles = {(page["page_id"], article(page["html"])) for page in stored(samples / "sf0.1", "pages")}
+    assert set(main_texts(pages, fallback=False).select("page_id", "text").collect()) == articles
+    assert not set(main_texts(pages, never, never, fallback=False).select("page_id", "text").collect()) & articles
+    assert main_texts(pages).where("n_fallback_chars > 0").isEmpty()
