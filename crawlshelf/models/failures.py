@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,13 @@ from crawlshelf.sources.scratch import materialize
 # How quickly the weight of an earlier outcome fades: a short memory for streaks and a long one for moods.
 FADING_SECONDS = (20, 300)
 OUTCOMES = ("success", "block", "error")
-HASH_SLOTS = 1 << 15
 ITERATIONS = 25
 # The strength of the L2 penalty, in attempts.
 SHRINKAGE_ATTEMPTS = 3.0
 
 _HISTORY = [f"{outcome}_{memory}" for outcome in OUTCOMES for memory in (*FADING_SECONDS, "was_last")]
-FEATURES = ["host", "kind", "hour", *_HISTORY]
+_CATEGORIES = ["host", "kind", "hour"]
+FEATURES = [*_CATEGORIES, *_HISTORY]
 
 
 def examples(log: DataFrame) -> DataFrame:
@@ -55,13 +55,16 @@ def examples(log: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame) -> PipelineModel:
-    """A logistic regression or, unless both outcomes occur, a model that gives all attempts one chance."""
+    """A logistic regression with a weight for each known host. Unless both outcomes occur, all get one chance."""
     count, failures = training.agg(F.count("*"), F.count_if("failed")).first()
     if failures in (0, count):
         chance = (failures + 1) / (count + 2)
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {chance}D AS failure_chance FROM __THIS__")])
+    numbers, flags = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("number", "flags"))
     stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_SLOTS),
+        StringIndexer(inputCols=_CATEGORIES, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=[*flags, *_HISTORY], outputCol="features"),
         LogisticRegression(regParam=SHRINKAGE_ATTEMPTS / count, standardization=False, maxIter=ITERATIONS),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.col("failed").cast("double")))

@@ -129,7 +129,7 @@ def _first_groups(
     html, page, groups, left_over = F.col("html"), F.to_json(F.struct(*pages.drop("html").columns)), [], []
     for rule in rules:
         if seconds is None and (java := rule.pattern.for_jvm(all_matches)):
-            groups.append(F.regexp_extract_all(html, F.lit(java), 1) if all_matches else F.regexp_extract(html, java, 1))
+            groups.append(F.call_function("regexp_extract_all" if all_matches else "regexp_extract", html, F.lit(java)))
             continue
         too_slow = F.concat(F.lit(f"rule {rule.rule_id} takes more than {seconds} seconds on page "), page)
         groups.append(F.coalesce(F.get("_matched", len(left_over)), F.raise_error(too_slow)))

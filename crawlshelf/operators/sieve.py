@@ -44,8 +44,3 @@ class Sieve:
 def sieved(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The rows worth joining to the stored table `few`: all if that join needs no shuffle, else the candidates."""
     return rows if will_be_broadcast(few) else Sieve(few.select(key)).candidates(rows)
-
-
-def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """An inner join to a stored table that has partners for only a small share of `rows`."""
-    return sieved(rows, few, key).join(few, key)

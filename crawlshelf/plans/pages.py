@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlshelf.operators import layouts, pages
-from crawlshelf.operators.sieve import Sieve, join_few
+from crawlshelf.operators.picking import all_picked, split_by_ids
+from crawlshelf.operators.skew import salted_join
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Output, Source
 from crawlshelf.sources.scratch import materialize
@@ -21,18 +22,27 @@ def page_intake(spark: SparkSession, input_dir: str, output_dir: str | None = No
     quarantine = output.table("page_quarantine", f"{SCHEMAS['crawl_pages']}, outcome string")
     arrived = Source(spark, input_dir).read("crawl_pages", raw=True)
     # Only the few doubtful pages are compared with others. All other bodies go straight from the scan to the store.
-    doubtful = Sieve(pages.doubtful_fetches(arrived, store.read()))
-    suspects, rivals = materialize(pages.with_deliveries(doubtful.candidates(arrived))), store.read(doubtful.candidates)
+    doubtful = materialize(pages.doubtful_fetches(arrived, store.read()))
+    doubted, rivals = (salted_join(rows.drop("html"), doubtful, doubtful.columns) for rows in (arrived, store.read()))
+    splits = split_by_ids(arrived, doubted.select("capture_id"))
+    suspects = materialize(pages.with_deliveries(all_picked(splits)))
     outcomes = materialize(pages.intake_outcomes(suspects, rivals))
     loaded = rivals.select("capture_id").union(quarantine.read().select("capture_id"))
-    judged = join_few(suspects, materialize(outcomes.join(loaded, "capture_id", "left_anti")), "capture_id")
+    judged = _with_bodies(materialize(outcomes.join(loaded, "capture_id", "left_anti")), suspects)
     quarantine.append(judged.where("outcome != 'accepted'").drop("delivery", "fetch_day"))
     cleared = judged.where("outcome = 'accepted'").drop("outcome")
-    store.append(pages.with_deliveries(doubtful.others(arrived)).unionByName(cleared), partition_by=["fetch_day"])
+    *earlier, last = (pages.with_deliveries(split.others) for split in splits)
+    for rows in (*earlier, last.unionByName(cleared)):
+        store.append(rows, partition_by=["fetch_day"])
     listed = arrived.join(outcomes, "capture_id", "left").fillna({"outcome": "accepted"})
     return listed.select("capture_id", "outcome", F.to_date("fetched_at").alias("fetch_day"))
 
 
+def _with_bodies(chosen: DataFrame, scan: DataFrame) -> DataFrame:
+    """Join a stored table to its pages. No other page is shuffled."""
+    return all_picked(split_by_ids(scan, chosen.select("capture_id"))).join(chosen, "capture_id")
+
+
 def page_verdict(spark: SparkSession, input_dir: str) -> DataFrame:
     """Classify every stored page as usable, blocked or broken."""
     classified = pages.classify(Source(spark, input_dir).read("crawl_pages"))
@@ -53,7 +63,7 @@ def latest_pages(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Compact the store to the newest usable copy of each URL. Publishes `latest_pages`, bodies included."""
     stored = Source(spark, input_dir).read("crawl_pages")
     latest = pages.latest_copies(stored)
-    compacted = join_few(stored.drop("fetched_at"), materialize(latest), "capture_id")
+    compacted = _with_bodies(materialize(latest), stored.drop("fetched_at"))
     return Output(spark, output_dir).publish("latest_pages", compacted).select(latest.columns)
 
 

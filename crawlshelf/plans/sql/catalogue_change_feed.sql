@@ -20,7 +20,8 @@ WITH batches AS (
         book_id,
         record_count,
         count(value_before) = 0 AS is_new,
-        string_agg(field_name, ',' ORDER BY field_name) FILTER (value_after <> coalesce(value_before, 'null')) AS changed,
+        string_agg(field_name, ',' ORDER BY field_name)
+            FILTER (value_after <> coalesce(value_before, 'null')) AS changed,
         json_group_object(field_name, value_after::JSON) AS book
     FROM states
     GROUP BY batch_day, book_id, record_count

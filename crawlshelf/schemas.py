@@ -59,6 +59,9 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Published tables that lie in buckets, with the column on which others join them.
+BUCKETED = {"seen_fingerprints": "fingerprint"}
+
 # Published tables in which a later row replaces an earlier one, with the columns that identify a row.
 KEYS = {
     "book_catalogue": ("book_id",),

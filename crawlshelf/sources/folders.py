@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from crawlshelf.schemas import KEYS, SCHEMAS
+from crawlshelf.schemas import BUCKETED, KEYS, SCHEMAS
 from crawlshelf.sources import files
+from crawlshelf.sources.bucketed import BucketedTable
 from crawlshelf.sources.formats import FORMATS, Reader
 from crawlshelf.sources.scratch import unused_path
 from crawlshelf.sources.table import Table
@@ -32,7 +33,7 @@ class Source:
     def read(self, name: str, raw: bool = False, schema: str | None = None) -> DataFrame:
         """With `raw`, read the delivered files even if a job has published a table of that name."""
         location, schema = self._locate(name, raw), schema or SCHEMAS[name]
-        if (table := Table(self.spark, location, schema, KEYS.get(name, ()))).exists():
+        if (table := _table(self.spark, name, location, schema)).exists():
             return table.read()
         return self._load(self.spark.read, location, location, schema)
 
@@ -76,7 +77,7 @@ class Output:
         log.info("publishing to %s", self.path)
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schema or SCHEMAS.get(name), KEYS.get(name, ()))
+        return _table(self.spark, name, f"{self.path}/{name}", schema or SCHEMAS.get(name))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back."""
@@ -106,3 +107,9 @@ class Output:
             for figure, value in figures.items()
         ]
         self.publish(name, self.spark.range(1, numPartitions=1).select(columns))
+
+
+def _table(spark: SparkSession, name: str, path: str, schema: StructType | str | None) -> Table:
+    if name in BUCKETED:
+        return BucketedTable(spark, path, SCHEMAS[name], BUCKETED[name])
+    return Table(spark, path, schema, KEYS.get(name, ()))

@@ -128,8 +128,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` and return them as read back. A label is written only once, so replays are harmless."""
-        if self.key and len(self.live()) >= MAX_LIVE_VERSIONS and not self.labelled(label):
-            self._merge_newest()
+        if not self.labelled(label):
+            self._merge_if_due()
         return self._write(rows, "delta", label, partition_by)
 
     def commit(self, write: Callable[[str], None], extent: str = "full", label: str = "") -> Version:
@@ -147,8 +147,9 @@ class Table:
             writer = writer.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE)
         return self.rows_of(self.labelled(label) or [self.commit(writer.parquet, extent, label)])
 
-    def _merge_newest(self) -> None:
-        live = self.live()
+    def _merge_if_due(self) -> None:
+        if not self.key or len(live := self.live()) < MAX_LIVE_VERSIONS:
+            return
         start = merge_start([files.size_in_bytes(self.spark, version.path) for version in live])
         merged = self._reconciled(live[start:])
         rows, extent = (merged, f"from{live[start].first}") if start else (_present(merged), "full")

@@ -29,7 +29,8 @@ class HostQueues:
             raise ValueError("the budget must allow at least one request per host")
         self.budget, self._order = budget, [*first_by, F.desc("priority"), F.col("canonical_url"), F.desc("edge")]
         self.urls = job.own_table(name, schema)
-        self.heads = job.own_table(f"{name}_heads", f"host string, head array<struct<slot int, edge boolean, {schema}>>")
+        entry = f"struct<slot int, edge boolean, {schema}>"
+        self.heads = job.own_table(f"{name}_heads", f"host string, head array<{entry}>")
         self.upcoming = job.own_table(list_name, f"{schema}, slot int, {REMOVED} boolean")
 
     def update(self, changed: DataFrame, label: str) -> None:

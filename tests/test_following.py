@@ -73,7 +73,8 @@ def test_a_running_stream_takes_up_versions_as_they_are_finished(spark, tmp_path
             job.finish()
 
     publish(spark, tmp_path, "queued_requests", [request(1)])
-    (running := threading.Thread(target=job.for_each_batch, args=(lambda: job.stream("queued_requests"), handle))).start()
+    running = threading.Thread(target=job.for_each_batch, args=(lambda: job.stream("queued_requests"), handle))
+    running.start()
     while running.is_alive() and not batches:
         time.sleep(0.1)
     publish(spark, tmp_path, "queued_requests", [request(1), request(2)])
@@ -93,7 +94,8 @@ def test_each_request_is_delivered_once_across_stops_and_further_days(spark, tmp
         return stream_queue_delivery(spark, folder, tmp_path / "out")
 
     log = [attempt(1, SITE, 5, request_id=1), attempt(2, SITE, DAY, request_id=2)]
-    folder = write_tables(tmp_path / "in", queued_requests=[request(1), request(2, 9, 1), request(3, DAY)], fetch_log=log)
+    queued = [request(1), request(2, 9, priority=1), request(3, DAY)]
+    folder = write_tables(tmp_path / "in", queued_requests=queued, fetch_log=log)
     with failing_write("new_rows"):
         deliver()
     write_tables(tmp_path / "in", queued_requests=[request(5, 2 * DAY), request(4, 2 * DAY)])
@@ -112,4 +114,5 @@ def test_the_shared_queue_is_delivered_as_it_is_published(spark, awkward_dir, tm
     delivered = stream_queue_delivery(spark, tmp_path, tmp_path).orderBy("place").collect()
     queue = published(spark, tmp_path, "queued_requests")
     queue.sort(key=lambda row: (-row["priority"], row["queued_at"], row["request_id"]))
-    assert [(row.request_id, row.queue_length) for row in delivered] == [(row["request_id"], len(queue)) for row in queue]
+    assert [row.request_id for row in delivered] == [row["request_id"] for row in queue]
+    assert {row.queue_length for row in delivered} == {len(queue)}

@@ -2,11 +2,11 @@ import json
 
 import pytest
 
-from crawlshelf.plans import catalogue, upserts
+from crawlshelf.plans import catalogue, pages, upserts
 from crawlshelf.schemas import SCHEMAS
 from crawlshelf.sources.folders import Source
 from crawlshelf.streaming.catalogue import stream_catalogue_upsert
-from tests.support.tables import assert_same_rows, read_table
+from tests.support.tables import SITE, assert_same_rows, page, read_table
 
 
 def write_lines(path, *documents):
@@ -30,6 +30,12 @@ def test_a_document_sets_exactly_the_keys_it_has(spark, tmp_path, job):
     assert [tuple(book) for book in result.collect()] == [("雾灯", None, "4", "2025-03-09 02:30:00")]
 
 
+def test_pages_are_picked_out_of_json_lines_too(spark, tmp_path):
+    stored = (page(number, SITE, "index", "") | {"fetched_at": "2025-03-09T02:30:00"} for number in (1, 2))
+    write_lines(tmp_path / "crawl_pages.jsonl", *stored)
+    assert [row.capture_id for row in pages.latest_pages(spark, tmp_path).collect()] == [2]
+
+
 def test_a_malformed_line_is_not_passed_over(spark, tmp_path):
     # The second line is cut off on purpose.
     (tmp_path / "book_catalogue.jsonl").write_text('{"book_id": "1", "title": "a"}\n{"book_id": "2", "tit')

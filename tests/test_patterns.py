@@ -62,7 +62,8 @@ def test_patterns_that_are_proven_safe_survive_long_texts(spark):
 
 
 @pytest.mark.parametrize(
-    "written", [r"(?:ab|\n)*", r"(?:[^<]|<(?!/p))+?", "(.)*", ".{0,50000}", "(?:a|bc){900}", r"(a)\1", "(?x)a b", "a(?i)b"]
+    "written",
+    [r"(?:ab|\n)*", r"(?:[^<]|<(?!/p))+?", "(.)*", ".{0,50000}", "(?:a|bc){900}", r"(a)\1", "(?x)a b", "a(?i)b"],
 )
 def test_what_may_recurse_without_bound_or_is_not_understood_stays_out_of_the_jvm(written):
     assert compile_pattern(written).for_jvm() is None

@@ -1,6 +1,7 @@
 """Jobs that take their settings from the user: rules, search terms, allow-lists and stages."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,7 +123,8 @@ def test_ten_thousand_terms_take_one_scan_and_find_what_a_plain_search_finds(spa
     keywords = [title[start : start + draw.randrange(2, 14)].swapcase() for title, start in starts]
     with settings(spark, session), watched(spark) as work:
         found = searched(spark, tmp_path, titles, keywords, literal=True)
-    assert found == [(t, b) for t, k in enumerate(keywords) for b, title in enumerate(titles) if k.lower() in title.lower()]
+    pairs = product(enumerate(map(str.lower, keywords)), enumerate(map(str.lower, titles)))
+    assert found == [(term, book) for (term, keyword), (book, title) in pairs if keyword in title]
     assert work.scans_of("book_catalogue.parquet", "title") == 1
 
 

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlshelf.sources import files
+from crawlshelf.sources.bucketed import BucketedTable
 from crawlshelf.sources.folders import Source
 from crawlshelf.sources.scratch import materialize, materialize_alone, scratch_scope, shared_dir
-from crawlshelf.sources.table import Table
+from crawlshelf.sources.table import MAX_LIVE_VERSIONS, Table
 from tests.support.tables import settings
 
 
@@ -31,6 +32,15 @@ def test_a_label_is_written_once(spark, tmp_path):
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 0, 1, 1]
 
 
+def test_a_bucketed_table_merges_its_small_versions_and_keeps_its_buckets(spark, few_partitions, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id bigint", "id")
+    for number in range(MAX_LIVE_VERSIONS + 1):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(2 + number)}):
+            table.append(spark.range(number, number + 1, numPartitions=1))
+    assert ids(table.read().distinct()) == list(range(MAX_LIVE_VERSIONS + 1))
+    assert [version.label for version in table.live()] == ["2", "2"]
+
+
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="fetch_log"):
         Source(spark, str(tmp_path)).read("fetch_log")

@@ -5,10 +5,22 @@ import random
 import pytest
 
 from crawlshelf.jobs import all_jobs
+from crawlshelf.operators import picking
 from crawlshelf.plans import pages
 from crawlshelf.streaming import serving
 from tests.support.plans import watched
-from tests.support.tables import SITE, at, attempt, page, published, record, settings, write_tables
+from tests.support.tables import (
+    SITE,
+    assert_same_rows,
+    at,
+    attempt,
+    page,
+    published,
+    record,
+    settings,
+    stated_result,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -95,14 +107,34 @@ def test_the_state_written_for_a_worker_does_not_grow_with_its_history(spark, tm
     assert 0 < second < first / 50
 
 
+@pytest.mark.parametrize("groups", [1, 2])
 @pytest.mark.parametrize("job", [pages.latest_pages, pages.page_intake])
-def test_only_the_few_bodies_that_must_meet_others_are_shuffled(spark, as_if_large, tmp_path, job):
-    stored = [page(n, f"{SITE}/{n % 4}", "index", random.Random(n).randbytes(10_000).hex()) for n in range(200)]
-    folder = write_tables(tmp_path / "in", crawl_pages=[*stored, stored[0] | {"capture_id": 200}])
+def test_only_the_few_bodies_that_must_meet_others_are_shuffled(spark, as_if_large, tmp_path, monkeypatch, job, groups):
+    monkeypatch.setattr(picking, "MAX_WORDS", 3 - groups)
+    stored = [page(n, f"{SITE}/{n % 4}", "index", random.Random(n).randbytes(10_000).hex()) for n in range(-200, 0)]
+    write_tables(tmp_path / "in", crawl_pages=stored)
+    folder = write_tables(tmp_path / "in", crawl_pages=[stored[-1] | {"capture_id": 200}])
     with watched(spark) as work:
-        job(spark, folder, tmp_path / "out").collect()
+        assert_same_rows(job(spark, folder, tmp_path / "out"), stated_result(job.__name__, folder))
     assert work.bytes_shuffled < sum(len(row["html"]) for row in stored) / 10
-    assert work.scans_of("in/crawl_pages.parquet", "html") == 2
+    assert groups > 1 or work.scans_of("in/crawl_pages.parquet", "html") == 2
+    name, count = ("latest_pages", 4) if job is pages.latest_pages else ("crawl_pages", 200)
+    bodies = [row["html"] for row in published(spark, tmp_path / "out", name)]
+    assert sorted(bodies) == sorted(row["html"] for row in stored[-count:])
+
+
+def test_the_published_seen_set_is_never_shuffled_again(spark, as_if_large, tmp_path):
+    def listing(number):
+        return page(number, f"{SITE}/tag/x", "list", f'<div class="info"><h2><a href="/subject/{number}/">')
+
+    shelf, tables = tmp_path / "it's here", history() | {"crawl_pages": [listing(0)]}
+    all_jobs()["frontier_cycle"](spark, write_tables(tmp_path / "in", **tables), shelf)
+    for number in (1, 2):
+        folder = write_tables(tmp_path / "in", crawl_pages=[listing(number)])
+        with watched(spark) as work:
+            assert [row.capture_id for row in all_jobs()["frontier_cycle"](spark, folder, shelf).collect()] == [number]
+        assert work.rows_shuffled < 50
+    assert len(published(spark, shelf, "seen_fingerprints")) == STORED + 3 and not spark.catalog.listTables()
 
 
 def test_an_upsert_shuffles_and_writes_the_stored_books_once(spark, as_if_large, tmp_path):
