@@ -105,10 +105,12 @@ class Table:
         if not self.exists():
             return Lookup(self.read(), 0, 0)
         needed = cover(self.file_ranges(), keys)
-        near = self._scan([f"{self.path}/{file}" for file in needed.files]).where(needed.within)
-        join = salted_join if len(self.key) > 1 else lambda rows, *how: rows.join(*how)
-        rows = join(sieved(near, keys, self.key[0]), keys, self.key[:1], "left_semi").select(near.columns)
-        return Lookup(_present(self._newest_per_key(rows)).drop(REMOVED), len(needed.files), needed.rows)
+        scan = self._scan([f"{self.path}/{file}" for file in needed.files])
+        near = sieved(scan.where(needed.within), keys, self.key[0])
+        # A mere part of the key, such as a host, may be hot.
+        found = salted_join(near, keys, keys.columns) if len(self.key) > 1 else near.join(keys, self.key)
+        current = _present(self._newest_per_key(found.select(scan.columns))).drop(REMOVED)
+        return Lookup(current, len(needed.files), needed.rows)
 
     def file_ranges(self) -> DataFrame:
         """The key ranges of the live files. Those of a version are worked out once and kept beside the table."""

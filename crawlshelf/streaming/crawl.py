@@ -56,7 +56,7 @@ def live_crawl_loop(
     def handle(batch: DataFrame, label: str) -> None:
         catalogue.apply(merge.changes_from_harvest(batch.where(F.isnotnull("record")).select("record.*")), label)
         queues.update(batch.where(F.isnull("record")).drop("record"), label)
-        if queues.upcoming.read().isEmpty():
+        if pace.interval_seconds and queues.upcoming.read().isEmpty():
             job.finish()
 
     job.for_each_batch(news, handle)
