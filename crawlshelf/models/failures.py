@@ -60,9 +60,12 @@ def train(training: DataFrame) -> PipelineModel:
     if failures in (0, count):
         chance = (failures + 1) / (count + 2)
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {chance}D AS failure_chance FROM __THIS__")])
-    numbers, flags = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("number", "flags"))
+    names, numbers, flags = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("name", "number", "flags"))
+    # The encoder refuses an empty value, which is the host of a URL without one.
+    named = ", ".join(f"'=' || {name} AS {name}_name" for name in _CATEGORIES)
     stages = [
-        StringIndexer(inputCols=_CATEGORIES, outputCols=numbers, handleInvalid="keep"),
+        SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__"),
+        StringIndexer(inputCols=names, outputCols=numbers, handleInvalid="keep"),
         OneHotEncoder(inputCols=numbers, outputCols=flags),
         VectorAssembler(inputCols=[*flags, *_HISTORY], outputCol="features"),
         LogisticRegression(regParam=SHRINKAGE_ATTEMPTS / count, standardization=False, maxIter=ITERATIONS),
