@@ -2,49 +2,55 @@
 
 import numpy as np
 
-INITIAL_GRAM = 5
-
 
 def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of `data`, ordered by the first `depth` bytes, and each position's bucket pointer.
 
-    Suffixes start in buckets by their first q-gram, and point to the slot at which their bucket ends. A bucket of
+    Suffixes start in buckets by their first q-gram, and point to the slot at which their bucket begins. A bucket of
     several suffixes is sorted by the pointers of the suffixes some bytes further on, and split where those differ.
     The new pointers at once serve as keys for the sub-buckets, so the offset can grow by all that is known. Open
     buckets are refined side by side. Suffixes of `depth` bytes or more share a pointer just if that many agree.
     """
-    size, known = len(data), min(INITIAL_GRAM, depth)
-    bits = size.bit_length()
-    padded = np.concatenate([data, np.zeros(known, np.uint8)])
-    keys = np.zeros(size, np.int64)
-    for place in range(known):
-        keys <<= 8
-        keys |= padded[place : place + size]
-    suffixes, pointers = np.empty(size, np.int32), np.zeros(size + depth, np.int32)
+    size, bits = len(data), len(data).bit_length()
+    keys, gram = _initial_grams(data, depth, 1 << 63 - bits)
+    suffixes, pointers, known = np.empty(size, np.int32), np.zeros(size + depth, np.int32), gram
     slots = members = np.arange(size)
     while len(slots):
-        keys, members = _sorted_by(keys, members, bits)
-        ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-        sizes = np.diff(ends, prepend=-1)
-        buckets = np.repeat(slots[ends] + 1, sizes)
+        # Suffixes that agree beyond a few words mostly go on agreeing, so few of their buckets split.
+        keys, members = _sorted_by(keys, members, bits, nearly_sorted=known > 2 * gram)
+        begins = np.ones(len(slots) + 1, bool)
+        begins[1:-1] = keys[1:] != keys[:-1]
+        buckets = np.maximum.accumulate(slots * begins[:-1]) + 1
         suffixes[slots], pointers[members] = members, buckets
         if known == depth:
             break
-        is_open = np.ones(len(slots), bool)
-        is_open[ends] = sizes > 1
-        still_open = np.flatnonzero(is_open)
-        slots, members = slots[still_open], members[still_open]
+        still_open = np.flatnonzero(~(begins[:-1] & begins[1:]))
+        slots, members = slots.take(still_open), members.take(still_open)
         offset = min(known, depth - known)
-        keys = buckets[still_open] << bits | pointers[members + offset]
+        keys = buckets.take(still_open) << bits | pointers[offset:].take(members)
         known += offset
     return suffixes, pointers[:size]
 
 
-def _sorted_by(keys: np.ndarray, members: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _initial_grams(data: np.ndarray, depth: int, limit: int) -> tuple[np.ndarray, int]:
+    """Each position's q-gram as a number below `limit`, and q, which is larger for a smaller alphabet."""
+    is_letter = np.bincount(data, minlength=256) > 0
+    is_letter[0] = True
+    letters = int(is_letter.sum())
+    gram = max(length for length in range(1, min(depth, 64) + 1) if letters**length <= limit)
+    ranks = np.append((is_letter.cumsum() - 1).astype(np.uint8).take(data), np.zeros(gram, np.uint8))
+    keys = np.zeros(len(data), np.int64)
+    for place in range(gram):
+        keys *= letters
+        keys += ranks[place : place + len(data)]
+    return keys, gram
+
+
+def _sorted_by(keys: np.ndarray, members: np.ndarray, bits: int, nearly_sorted: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where key and member fit into one number, a plain sort replaces the much slower indirect one."""
     if int(keys.max()).bit_length() + bits > 63:
         order = np.argsort(keys, kind="stable")
         return keys[order], members[order]
     packed = keys << bits | members
-    packed.sort()
+    packed.sort(stable=nearly_sorted)
     return packed >> bits, packed & ((1 << bits) - 1)
