@@ -20,17 +20,18 @@ from crawlshelf.sources.scratch import materialize
 REDACTION = "[SECRET]"
 NEIGHBOUR_CHARS = 48
 
+SECRET_WORDS = "api.?key|auth|bearer|credential|key|pass|private|pwd|secret|token"
 PASSWORD_WORDS = "pass|pwd|secret"
 # What stands between an assignment sign and its value. No other candidate begins with any of it.
 LEAD = r"""(?>>?[\ \t]*["'`]?)"""
 # A private key; the password in a URL; any assigned value, quoted ones up to the closing quote; any long token. A
-# quoted text with spaces, and a URL, are searched for candidates instead, unless assigned to something like a password.
+# value with spaces, a URL and a nested assignment are searched instead, unless they are quoted as a password.
 CANDIDATE = rf"""(?x) (?<![A-Za-z0-9+/_-]) (?:
       -----BEGIN\ [A-Z\ ]{{0,30}}PRIVATE\ KEY----- [A-Za-z0-9+/=\r\n]*+ (?:-----END\ [A-Z\ ]{{1,45}}-----)?
     | (?<=[:=]) (?![:=]) (?:
           (?<=:) [^\s:/@>"'`]++ (?=@[A-Za-z0-9])
         | (?<=(?i:{PASSWORD_WORDS})\w{{0,20}}\W{{1,60}}) {LEAD} (?<=(["'`])) (?:(?!\1)[^\\\n]|\\.)++ (?=\1)
-        | {LEAD} (?!//|[A-Za-z][A-Za-z0-9+.]*+://|-----BEGIN) (?:
+        | {LEAD} (?!//|[A-Za-z][A-Za-z0-9+.]*+://|-----BEGIN|[\w.-]{{0,40}}?(?i:{SECRET_WORDS})\w{{0,20}}+[:=]) (?:
               (?<=(["'`])) (?:(?!\2)\S)++ (?=\2)
             | (?:[^\s"'`,;&]++|&(?!\w++=))++ ) )
     | (?:[A-Za-z0-9]{{2,4}}+\.)? [A-Za-z0-9+/_-]{{16,}}+ (?:\.[A-Za-z0-9+/_-]{{6,}}+){{0,4}}+ ={{0,2}}+ (?!@)
@@ -45,7 +46,6 @@ DICTIONARY = """
     response sample secret server service session set settings src string system test text the this todo token true
     type update user usr value version with xxx your
 """.split()
-SECRET_WORDS = "api.?key|auth|bearer|credential|key|pass|private|pwd|secret|token"
 HARMLESS_WORDS = r"build|checksum|commit|digest|etag|hash|id\b|integrity|md5|order|revision|sha.?\d|uuid|version"
 EXAMPLE_WORDS = "dummy|example|fake|placeholder|replace|sample"
 EXAMPLE_PATHS = r"\b(?:docs?|examples?|fixtures?|samples?|tests?)\b|\.(?:lock|md|rst|sum)$"

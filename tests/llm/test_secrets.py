@@ -53,6 +53,7 @@ def test_unseen_secrets_are_found(spark, forest):
 @pytest.mark.parametrize(
     ("text", "value"),
     [
+        ("env: DB_PASSWORD={}", "{:.12}"),
         ("user=bob password={} port=5432", "{:.7}"),
         ("db_password" + " " * 50 + '=  "{}"  # set by hand', "{:.12}"),
         ("['password' => '{}', 'host' => 'localhost']", "{:.12}"),
@@ -130,6 +131,7 @@ def test_without_labels_every_candidate_is_reported(spark):
 
 
 def test_the_job_redacts_the_tokens_of_the_sample_and_nothing_else(spark, sample_dir):
+    """None of them is among the findings that the forest learns from."""
     token = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
     expected = {doc["doc_id"]: token.subn("[SECRET]", doc["text"]) for doc in stored(sample_dir, "documents")}
     assert {row.doc_id: (row.redacted, row.n_secrets) for row in secret_scan(spark, sample_dir).collect()} == expected
