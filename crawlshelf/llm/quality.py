@@ -117,7 +117,9 @@ def bradley_terry(differences: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, size: int) -> pa.ChunkedArray:
-    return examples.orderBy(F.xxhash64("doc_id"), "features").limit(size).toArrow()["features"]
+    """The examples with the lowest hashes. Only a few more than those reach the one task that cuts the list."""
+    lot, share = F.xxhash64("doc_id"), (1.1 * size + 100) / max(examples.count(), 1)
+    return examples.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "features").limit(size).toArrow()["features"]
 
 
 def _preference_differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
