@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 
 import regex
@@ -21,6 +21,8 @@ import regex
 MAX_FRAMES = 2000
 
 CAPTURE, ATOMIC = "(", "(?>"
+# Java's spellings of the very end, and of '$' without and with the multi-line flag.
+TEXT_END, LINE_ENDS = r"\z", (r"(?=\n?\z)", r"(?![^\n])")
 BRACKETS = r"\[\^?+\]?+(?:\\.|\[:\^?[a-z]+:\]|[^\]\\])*+\]"
 
 _CHARACTER = r"\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[afnrt]|\\[^0-9A-Za-z]"
@@ -36,8 +38,8 @@ _ATOM = re.compile(
 _COUNT = re.compile(r"(?:(?P<sign>[*+?])|\{(?P<least>[0-9]*)(?:,(?P<most>[0-9]*))?\})(?P<manner>[?+]?)")
 _FLAGS, _BAR, _CLOSE, _END = map(re.compile, (r"\(\?([ims]+)\)", r"\|", r"\)", r"\Z"))
 _SIGNS = {"*": (0, math.inf), "+": (1, math.inf), "?": (0, 1)}
-_ANCHORS = {"^": r"\A", "$": r"(?=\n?\z)", r"\A": r"\A", r"\Z": r"\z", r"\b": r"\b"}
-_LINE_ANCHORS = _ANCHORS | {"^": r"(?<![^\n])", "$": r"(?![^\n])"}
+_ANCHORS = {"^": r"\A", "$": LINE_ENDS[0], r"\A": r"\A", r"\Z": TEXT_END, r"\b": r"\b"}
+_LINE_ANCHORS = _ANCHORS | {"^": r"(?<![^\n])", "$": LINE_ENDS[1]}
 # All characters that have another case. They lie in the first two planes.
 _CASED = "".join(regex.findall(r"\p{Changes_When_Casemapped}+", "".join(map(chr, range(0x20000)))))
 
@@ -48,6 +50,11 @@ class OneOf:
 
     java: str
     variants: str = ""
+    written: tuple[str, ...] = field(default=(), compare=False)
+    """The sets that it unites, as the `regex` package reads them."""
+
+
+ANY = OneOf(".", written=("(?s).",))
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,7 @@ class Choice:
 
 @dataclass(frozen=True)
 class Group:
-    """A capturing or atomic group, or a look-around. Groups that merely enclose leave no node."""
+    """A capturing or atomic group, or a look-around. Groups that merely enclose, or that nobody reads, leave none."""
 
     body: Node
     opening: str
@@ -88,10 +95,13 @@ class _Unusual(Exception):
     """The pattern uses syntax for which there is no node, such as a back reference."""
 
 
-def tree_of(source: str, ignore_case: bool) -> Node | None:
-    """The tree of a pattern that the `regex` package accepts, or None if it goes beyond everyday syntax."""
+def tree_of(source: str, ignore_case: bool, groups_read: int) -> Node | None:
+    """The tree of a pattern that the `regex` package accepts, or None if it goes beyond everyday syntax.
+
+    Only the first `groups_read` groups capture, so that the inner one of `((.|\\n)*)` is a plain set.
+    """
     try:
-        return _Reader(source).whole({"i"} if ignore_case else set())
+        return _Reader(source, groups_read).whole({"i"} if ignore_case else set())
     except (_Unusual, RecursionError):
         return None
 
@@ -124,7 +134,7 @@ def required_literals(node: Node, fold: Callable[[str], str]) -> frozenset[str]:
         return isinstance(part, OneOf) and len(set(map(fold, part.variants))) == 1
 
     found = [frozenset([""])]
-    for literal, parts in groupby(_in_line(node), is_literal):
+    for literal, parts in groupby(in_line(node), is_literal):
         if literal:
             found.append(frozenset(["".join(part.variants[0] for part in parts)]))
             continue
@@ -136,13 +146,13 @@ def required_literals(node: Node, fold: Callable[[str], str]) -> frozenset[str]:
     return max(found, key=lambda texts: (min(map(len, texts)), -len(texts)))
 
 
-def _in_line(node: Node) -> Iterator[Node]:
+def in_line(node: Node) -> Iterator[Node]:
     """The nodes that match one after the other."""
     if isinstance(node, Series):
         for part in node.parts:
-            yield from _in_line(part)
+            yield from in_line(part)
     elif isinstance(node, Group) and node.opening == CAPTURE:
-        yield from _in_line(node.body)
+        yield from in_line(node.body)
     else:
         yield node
 
@@ -164,7 +174,7 @@ def _frames(node: Node, may_capture: bool = True) -> float:
             return 4 + max(_frames(part, may_capture) for part in parts)
         case Group(body, "("):
             return 2 + _frames(body) if may_capture else math.inf
-        case Group(body, "(?<=" | "(?<!") if not all(map(_is_narrow_literal, _in_line(body))):
+        case Group(body, "(?<=" | "(?<!") if not all(map(_is_narrow_literal, in_line(body))):
             return math.inf
         case Group(body):
             return 4 + _frames(body, may_capture=False)
@@ -186,7 +196,7 @@ def _run_start(tree: Node) -> str:
 
     Tried inside the run as well, `([^<>]+) pages` would take time quadratic in the length of a paragraph.
     """
-    match next(_in_line(tree), None):
+    match next(in_line(tree), None):
         case Repeat(OneOf("."), _, math.inf):
             return r"\G"
         case Repeat(OneOf(java), _, math.inf):
@@ -210,8 +220,8 @@ def _java(node: Node) -> str:
 
 
 class _Reader:
-    def __init__(self, source: str):
-        self.source, self.place, self.names = source, 0, set()
+    def __init__(self, source: str, groups_read: int):
+        self.source, self.place, self.names, self.captures_left = source, 0, set(), groups_read
 
     def whole(self, flags: set[str]) -> Node:
         while leading := self._take(_FLAGS):
@@ -234,7 +244,10 @@ class _Reader:
             return options[0]
         if not all(isinstance(option, OneOf) for option in options):
             return Choice(tuple(options))
-        return OneOf("." if OneOf(".") in options else f"[{''.join(f'[{option.java}]' for option in options)}]")
+        if ANY in options:
+            return ANY
+        written = tuple(each for option in options for each in option.written)
+        return OneOf(f"[{''.join(f'[{option.java}]' for option in options)}]", written=written)
 
     def _series(self, flags: set[str]) -> Node:
         parts = []
@@ -250,12 +263,15 @@ class _Reader:
             self.names.add(atom["name"])
         if atom["scope"]:
             return self._choice((flags | set(atom["on"])) - set(atom["off"] or ""))
+        if atom["capture"] and not self.captures_left:
+            return self._choice(flags)
         if atom["capture"] or atom["special"]:
+            self.captures_left -= bool(atom["capture"])
             return Group(self._choice(flags), atom["special"] or CAPTURE)
         if atom["anchor"]:
             return Anchor((_LINE_ANCHORS if "m" in flags else _ANCHORS)[atom[0]])
         if atom["dot"]:
-            return OneOf("." if "s" in flags else r"[^\n]")
+            return ANY if "s" in flags else OneOf(r"[^\n]", written=(".",))
         return (_set if atom["set"] else _literal)(atom[0], "i" in flags)
 
 
@@ -270,7 +286,7 @@ def _literal(written: str, ignore_case: bool) -> OneOf:
     if ignore_case and character in _CASED:
         variants += _other_cases(written)
     java = "".join(map(_escaped, variants))
-    return OneOf(java if variants == character else f"[{java}]", variants)
+    return OneOf(java if variants == character else f"[{java}]", variants, (f"[{re.escape(variants)}]",))
 
 
 def _set(written: str, ignore_case: bool) -> OneOf:
@@ -283,7 +299,7 @@ def _set(written: str, ignore_case: bool) -> OneOf:
         spelled = (_escaped(_character(end)) for end in ends if end)
         members.append(named.replace("{", "{Is") if named else "-".join(spelled))
     members += map(_escaped, _other_cases(written) if ignore_case else "")
-    return OneOf(f"{opening}{''.join(members)}]")
+    return OneOf(f"{opening}{''.join(members)}]", written=(f"(?i){written}" if ignore_case else written,))
 
 
 def _character(written: str) -> str:

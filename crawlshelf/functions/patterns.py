@@ -1,8 +1,8 @@
 """User-written, Perl-style regular expressions.
 
 Where a pattern runs depends on its shape alone. Everyday ones run in the JVM, as Spark's own functions. The others,
-above all those that repeat a group without a bound, run in the `regex` package, which does not recurse. Both find
-the same matches, except that classes such as `\\w` know only the characters of their own Unicode version.
+above all those that may retreat through a repeated group, run in the `regex` package, which does not recurse. Both
+find the same matches, except that classes such as `\\w` know only the characters of their own Unicode version.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlshelf.functions.pattern_loops import with_flat_loops
 from crawlshelf.functions.pattern_tree import BRACKETS, Node, java_spelling, required_literals, shortest, tree_of
 
 # Quoted text, escapes and classes, inside which special characters mean themselves; groups; '$' and a plain brace.
@@ -57,7 +58,10 @@ class Pattern:
         """
         if self.tree is None or (all_matches and not shortest(self.tree)):
             return None
-        return java_spelling(self.tree)
+        try:
+            return java_spelling(self.tree) or java_spelling(with_flat_loops(self.tree))
+        except RecursionError:
+            return None
 
     def required(self, fold: Callable[[str], str] = str) -> list[str]:
         """Texts of which every match holds at least one, once both are folded. [''] if none is known."""
@@ -71,8 +75,11 @@ class Pattern:
         return F.greatest(F.lit(False), *map(text.contains, literals))
 
 
-def compile_pattern(written: str, ignore_case: bool = False, strict_end: bool = False) -> Pattern:
-    """With `strict_end`, '$' is the very end of the text and does not match before a final line feed."""
+def compile_pattern(written: str, ignore_case: bool = False, strict_end: bool = False, groups_read: int = 1) -> Pattern:
+    """With `strict_end`, '$' is the very end of the text and does not match before a final line feed.
+
+    In the JVM, only the first `groups_read` groups capture.
+    """
     spellings = _SPELLINGS | ({"$": r"\Z"} if strict_end else {})
     try:
         source = _respelled(written, spellings)
@@ -80,7 +87,7 @@ def compile_pattern(written: str, ignore_case: bool = False, strict_end: bool =
     except Exception as error:
         # Besides its own error, the compiler raises KeyError, OverflowError and others on malformed patterns.
         raise InvalidPattern(f"invalid regular expression {written!r}: {error}") from None
-    return Pattern(matcher, tree_of(source, ignore_case))
+    return Pattern(matcher, tree_of(source, ignore_case, groups_read))
 
 
 def _respelled(written: str, spellings: dict[str, str]) -> str:

@@ -92,7 +92,7 @@ def _fold(text: str) -> str:
 
 
 def _pattern(written: str) -> Pattern:
-    return compile_pattern(written, ignore_case=True, strict_end=True)
+    return compile_pattern(written, ignore_case=True, strict_end=True, groups_read=0)
 
 
 def _analyse(written: str | None) -> dict:

@@ -61,9 +61,64 @@ def test_patterns_that_are_proven_safe_survive_long_texts(spark):
     assert lengths == [len(text)] * len(safe)
 
 
+def test_everyday_rules_that_repeat_a_group_run_in_the_jvm_over_long_pages(spark):
+    many = 100_000
+    cases = [
+        (r"<p>((.|\n)*?)</p>", "<p>{}</p>", "a😀\n" * many),
+        (r"((?:ab|\n)*)", "{}a", "ab\n" * many),
+        (r"pages:(?:&nbsp;|\s|<[^>]+>)*(\d+)", "pages:" + "&nbsp; <b>" * many + "{}", "320"),
+        (r"(\d{1,3}(,\d{3})*) votes", "of {} votes", "1" + ",000" * many),
+        (r'title: "((?:[^"\\]|\\.)*)"', 'title: "{}"', '😀\\"a' * many),
+        (r"(?s)<p>((?:(?!</p>).)*)</p>", "<p>{}</p></p>", "<b>😀\n" * many),
+        (r"^((?:\w+(?:-\w+)*;)+?)$", "{}\n", "a-b-c;" * many),
+    ]
+    javas = [compile_pattern(written).for_jvm() for written, _, _ in cases]
+    assert all(javas)
+    pages = [page.format(value) for _, page, value in cases]
+    found = evaluate(spark, lambda page, java: F.call_function("regexp_extract", page, java), pages, javas)
+    assert [got == value for got, (_, _, value) in zip(found, cases)] == [True] * len(cases)
+
+
+def random_loop(draw: random.Random, depth: int = 1) -> str:
+    """A repeated group over so few letters that it often has to retreat."""
+
+    def piece() -> str:
+        if depth and draw.random() < 0.15:
+            return random_loop(draw, depth - 1)
+        atom = draw.choice(["a", "b", "c", "\n", "[ab]", "[^a]", "."])
+        return draw.choice(["", "", "", "", "(?!a)", "(?!ab)"]) + atom + draw.choice(["", "", "", "?", "+", "*", "+?"])
+
+    options = ("".join(piece() for _ in range(draw.randint(1, 2))) for _ in range(draw.randint(1, 2)))
+    return f"(?:{'|'.join(options)}){draw.choice(['*', '*', '+', '*?', '+?'])}"
+
+
+def test_loops_that_are_made_possessive_find_the_same_matches(spark):
+    draw, cases = random.Random(1), []
+    for _ in range(4000):
+        ending = draw.choice(["", "a", "ab", "c", "b?", "b?c", "$", r"\z", r"\b", "(?=c)", "(?:a|bc)", "(?m:$)"])
+        pattern = compile_pattern(written := f"({random_loop(draw)}){ending}")
+        if java := pattern.for_jvm():
+            for text in ("".join(draw.choices("aabbc\n", k=draw.randrange(10))) for _ in range(20)):
+                cases.append((text, java, written, (match := pattern.matcher.search(text)) and match[1]))
+    texts, javas, *_ = zip(*cases)
+    found = evaluate(spark, lambda text, java: F.get(F.regexp_extract_all(text, java, 1), 0), list(texts), list(javas))
+    assert len(cases) > 10_000
+    assert [case for got, case in zip(found, cases) if got != case[-1]] == []
+
+
+def test_a_search_reads_no_group_and_so_may_repeat_its_first():
+    assert compile_pattern("^(fog|lamp)+s", groups_read=0).for_jvm()
+    assert not compile_pattern("^(fog|lamp)+s").for_jvm()
+
+
+@pytest.mark.parametrize("written", ["(?:a|ab)*c", "(?:ab?)+b", r"(?:\d+,?)*x", r"(?m)(?:\na)*$", "(?:(?!ab).)*a"])
+def test_a_loop_that_may_have_to_retreat_stays_out_of_the_jvm(written):
+    assert compile_pattern(written).for_jvm() is None
+
+
 @pytest.mark.parametrize(
     "written",
-    [r"(?:ab|\n)*", r"(?:[^<]|<(?!/p))+?", "(.)*", ".{0,50000}", "(?:a|bc){900}", r"(a)\1", "(?x)a b", "a(?i)b"],
+    [r"(?:ab|\n)*a", r"(?:[^<]|<(?!/p))+?", "(.)*", ".{0,50000}", "(?:a|bc){900}", r"(a)\1", "(?x)a b", "a(?i)b"],
 )
 def test_what_may_recurse_without_bound_or_is_not_understood_stays_out_of_the_jvm(written):
     assert compile_pattern(written).for_jvm() is None

@@ -141,6 +141,7 @@ def test_terms_of_every_shape_are_searched_side_by_side(spark, tmp_path):
         "STRAẞE": [7],
         "strasse": [],
         "(?:kel|ab)+(?:vin)?$": [3, 8],
+        "(?:kel|kelv|ab)+(?:vin)?$": [3, 8],
     }
     found = searched(spark, tmp_path, titles, wanted)
     assert found == [(term, book) for term, books in enumerate(wanted.values()) for book in books]
@@ -156,6 +157,7 @@ def test_terms_of_every_shape_are_searched_side_by_side(spark, tmp_path):
         ("A$ \\e", True, ["a$ \\E"]),
         (r"\Q$\E", False, ["a$ \\E"]),
         (r"^(?:a\n?)+$", False, ["A", "a\n"]),
+        (r"^(?:a|a\n)+$", False, ["A", "a\n"]),
     ],
 )
 def test_title_search_modes(spark, keyword, literal, found):
