@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 # Spark puts this file into a folder once all its data is there, if the writer has these options.
 MARKER = "_SUCCESS"
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Without this option, a stream silently skips a file that is a week older than the newest it has seen.
+OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def _locate(spark: SparkSession, path: str):

@@ -50,7 +50,7 @@ class Source:
         if files.is_file(self.spark, location):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             followed = f"{location[:-1]}[{location[-1]}]"
-        return self._load(reader, location, followed, SCHEMAS[name])
+        return self._load(reader.options(**files.OF_ANY_AGE), location, followed, SCHEMAS[name])
 
     def _load(self, reader: Reader, location: str, paths: str, schema: str) -> DataFrame:
         return FORMATS.get(location.rpartition(".")[2], FORMATS["parquet"])(reader, paths, schema)

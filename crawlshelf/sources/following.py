@@ -1,8 +1,8 @@
 """Following a published table as a stream: only its finished versions, and each of its rows once.
 
 A file stream knows nothing of commits, so it is given the names of the finished versions instead of the table's
-folder. The first version and all appended ones are read where they lie. A version that replaces others repeats their
-rows, so its ids are looked up among those delivered before, and the stream reads a copy of just the new rows.
+folder. Each version's ids are looked up among those delivered before. The first version, and an appended one whose ids
+are all new, is read where it lies. Of any other version, the stream reads a copy of just the new rows.
 """
 
 from collections.abc import Collection
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from crawlshelf.sources import files
 from crawlshelf.sources.scratch import materialize, scratch_scope
 from crawlshelf.sources.table import Table, Version
 
@@ -22,6 +23,7 @@ class Follower:
         self.spark, self.schema = spark, schema
         self.table = Table(spark, path, schema)
         self._delivered = Table(spark, f"{state_dir}/delivered", "id bigint, version_no int", key=["id"])
+        self._overlapping = Table(spark, f"{state_dir}/overlapping", "version_no int")
         self._new_rows = Table(spark, f"{state_dir}/new_rows", f"{schema}, version_no int")
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
@@ -29,7 +31,7 @@ class Follower:
         while _reached(self._new_rows) < self._newest():
             with scratch_scope(self.spark):
                 self._admit()
-        added = _load(reader, self.table, list(filter(_only_adds, self.table.versions)))
+        added = _load(reader, self.table, self._read_in_place())
         return added.select("*", _version_number()).union(_load(reader, self._new_rows, self._new_rows.versions))
 
     def has_news(self) -> bool:
@@ -49,9 +51,23 @@ class Follower:
             firsts = materialize(firsts)
             firsts = firsts.join(self._delivered.look_up(firsts.select("id")).rows, "id", "left_anti")
         firsts = self._delivered.append(self._delivered.in_key_order(firsts), str(upto))
-        repeating = self._identified([version for version in pending if not _only_adds(version)])
+        self._note_overlaps(pending, firsts, str(upto))
+        in_place = set(self._read_in_place())
+        repeating = self._identified([version for version in pending if version not in in_place])
         self._new_rows.append(repeating.join(firsts, ["id", "version_no"], "left_semi").drop("id"), str(upto))
 
+    def _note_overlaps(self, pending: list[Version], firsts: DataFrame, label: str) -> None:
+        """Note the appended versions that hold an earlier one's ids, as when a publisher sends a batch again."""
+        if appended := [version for version in pending if _only_adds(version) and version.number > 1]:
+            repeats = self._identified(appended).join(firsts, ["id", "version_no"], "left_anti")
+            if not repeats.isEmpty():
+                self._overlapping.append(repeats.select("version_no").distinct(), label)
+
+    def _read_in_place(self) -> list[Version]:
+        noted = self._overlapping.read().collect() if self._overlapping.exists() else []
+        overlapping = {row.version_no for row in noted}
+        return [version for version in self.table.versions if _only_adds(version) and version.number not in overlapping]
+
     def _identified(self, versions: list[Version]) -> DataFrame:
         """A row without an id is told by a hash of its values."""
         rows = version_rows(self.table, {version.number for version in versions})
@@ -80,4 +96,5 @@ def _reached(progress: Table) -> int:
 
 def _load(reader: DataStreamReader, table: Table, versions: list[Version]) -> DataFrame:
     names = ",".join(["version=none", *(version.name for version in versions)])
-    return reader.schema(table.schema).option("recursiveFileLookup", "true").parquet(f"{table.path}/{{{names}}}")
+    reader = reader.schema(table.schema).options(recursiveFileLookup="true", **files.OF_ANY_AGE)
+    return reader.parquet(f"{table.path}/{{{names}}}")

@@ -1,5 +1,6 @@
 """A stream over a published table sees finished versions only, and each row once."""
 
+import os
 import shutil
 import threading
 import time
@@ -64,6 +65,38 @@ def test_only_the_new_rows_of_finished_versions_arrive(spark, tmp_path, job, tab
     assert arrived() == 4
 
 
+def arriving_ids(spark, folder, output):
+    """The requests that one more run of a stream gets."""
+    job, ids = StreamJob("any", spark, folder, output, None, Pace()), []
+    job.for_each_batch(lambda: job.stream("queued_requests"), lambda batch, _: ids.extend(batch.collect()))
+    return sorted(row.request_id for row in ids)
+
+
+def test_rows_that_are_appended_again_arrive_once(spark, tmp_path):
+    def append(*ids):
+        Output(spark, tmp_path).table("queued_requests").append(frame(spark, map(request, ids), schema))
+
+    schema = SCHEMAS["queued_requests"]
+    append(1, 2)
+    append(2, 3)
+    assert arriving_ids(spark, tmp_path, tmp_path / "out") == [1, 2, 3]
+    append(1, 3, 4)
+    append(5)
+    with failing_write("overlapping", after_writing=True):
+        arriving_ids(spark, tmp_path, tmp_path / "out")
+    assert arriving_ids(spark, tmp_path, tmp_path / "out") == [4, 5]
+    copied = published(spark, tmp_path / "out/checkpoints/any/followed/queued_requests", "new_rows")
+    assert sorted(row["request_id"] for row in copied) == [3, 4]
+
+
+def test_a_backfilled_file_arrives_however_old_it_is(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", queued_requests=[request(1)])
+    assert arriving_ids(spark, folder, tmp_path / "out") == [1]
+    write_tables(tmp_path / "in", queued_requests=[request(2)])
+    os.utime(f"{folder}/queued_requests.parquet/part-1.parquet", (DAY, DAY))
+    assert arriving_ids(spark, folder, tmp_path / "out") == [2]
+
+
 def test_a_running_stream_takes_up_versions_as_they_are_finished(spark, tmp_path):
     job, batches = StreamJob("any", spark, tmp_path, tmp_path / "out", None, Pace(interval_seconds=1)), []
 
