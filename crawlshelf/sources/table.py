@@ -3,7 +3,7 @@
 Every write goes to a new Parquet folder, `version=<number>.<extent>.<label>.<token>`, and counts once Spark has put
 `_SUCCESS` there. The extent says which earlier versions it replaces: all (`full`), none (`delta`) or those from a
 number on (`from<number>`). Nothing is renamed, overwritten or deleted, so a failed run leaves the table as it was,
-on object stores too. A table has one writer at a time.
+on object stores too. Writers may take turns, but a table has one at a time.
 """
 
 import uuid
@@ -59,13 +59,17 @@ class Table:
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, key: Sequence[str] = ()
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
-        markers = files.glob(spark, f"{path}/version=*/{files.MARKER}")
-        self.versions = [Version.at(marker.rpartition("/")[0]) for marker in markers]
+        self.versions = self._finished("*")
         self._ranges: Table | None = None
 
     def exists(self) -> bool:
         return bool(self.versions)
 
+    def catch_up(self) -> None:
+        """Take in the versions that other jobs have finished since the table was opened."""
+        while newer := self._finished(f"{self._next_number():09d}.*"):
+            self.versions += newer
+
     def live(self) -> list[Version]:
         live: list[Version] = []
         for version in self.versions:
@@ -102,6 +106,7 @@ class Table:
         are narrow, write rows `in_key_order`.
         """
         keys = materialize(keys.where(F.isnotnull(self.key[0])).distinct())
+        self.catch_up()
         if not self.exists():
             return Lookup(self.read(), 0, 0)
         needed = cover(self.file_ranges(), keys)
@@ -126,22 +131,30 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table and return them as read back. A label is written only once."""
+        self.catch_up()
         return self._write(rows, "full", label, partition_by)
 
     def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` and return them as read back. A label is written only once, so replays are harmless."""
+        self.catch_up()
         if not self.labelled(label):
             self._merge_if_due()
         return self._write(rows, "delta", label, partition_by)
 
     def commit(self, write: Callable[[str], None], extent: str = "full", label: str = "") -> Version:
         """Have `write` fill and finish the folder of a new version."""
-        number = self.versions[-1].number + 1 if self.versions else 1
-        version = Version.at(f"{self.path}/version={number:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
+        version = Version.at(f"{self.path}/version={self._next_number():09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
         write(version.path)
         self.versions.append(version)
         return version
 
+    def _finished(self, names: str) -> list[Version]:
+        markers = files.glob(self.spark, f"{self.path}/version={names}/{files.MARKER}")
+        return [Version.at(marker.rpartition("/")[0]) for marker in markers]
+
+    def _next_number(self) -> int:
+        return self.versions[-1].number + 1 if self.versions else 1
+
     def _write(self, rows: DataFrame, extent: str, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         self.schema = self.schema or rows.schema
         writer = rows.write.options(**files.MARK_WHEN_FINISHED).partitionBy(*partition_by)

@@ -48,6 +48,19 @@ def test_small_versions_merge_with_each_other_and_leave_the_bulk_alone(spark, tm
     assert reopened.live()[0].number == 1 and len(reopened.superseded()) >= MAX_LIVE_VERSIONS
 
 
+def test_a_table_that_is_kept_open_builds_on_what_another_job_published_meanwhile(spark, tmp_path):
+    def written(by, *ids):
+        return keys(spark, ids).withColumn("by", F.lit(by))
+
+    kept_open = Table(spark, str(tmp_path), key=["id"])
+    kept_open.replace(written("nobody", 1, 2))
+    Table(spark, str(tmp_path), key=["id"]).replace(written("batch", 1, 2))
+    assert dict(kept_open.look_up(keys(spark, [2])).rows.collect()) == {2: "batch"}
+    Table(spark, str(tmp_path), key=["id"]).replace(written("batch", 1, 2, 3))
+    kept_open.append(written("stream", 2), "batch-1")
+    assert dict(Table(spark, str(tmp_path), key=["id"]).read().collect()) == {1: "batch", 2: "stream", 3: "batch"}
+
+
 def test_deltas_that_rival_the_bulk_replace_it(spark, tmp_path):
     table, last = Table(spark, str(tmp_path), key=["id"]), MAX_LIVE_VERSIONS
     for write in range(last + 1):
