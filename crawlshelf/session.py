@@ -10,6 +10,11 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch of a stream and each round of a loop runs the same plans. These let it reuse their compiled code,
+    # which overflows the default cache of 100 classes and is otherwise kept apart by stage and by session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
