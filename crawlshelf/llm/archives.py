@@ -6,6 +6,9 @@ offset in that frame. Tasks write and read the bundles themselves, on any file s
 
 Only the bundles that the index names count, and Spark commits the index last. A bundle is named for its content
 and appears under that name once it is whole, so a task that is lost or runs twice adds no record.
+
+Since frames are independent, damage costs only the records of its own frames: `Archive.losses` lists them, and all
+others can still be fetched. Since bundles describe themselves, `rebuild_index` makes a lost index again.
 """
 
 import re
@@ -29,7 +32,7 @@ from pyspark.sql.types import StructType
 from crawlshelf.llm import warc
 from crawlshelf.llm.batches import PORTION_BYTES
 from crawlshelf.llm.seekable import DamagedArchive, SeekableReader, SeekableWriter
-from crawlshelf.operators.skew import counted_join, salted_join
+from crawlshelf.operators.skew import counted_join, first_per_group, salted_join
 from crawlshelf.sources import files
 from crawlshelf.sources.scratch import materialize
 
@@ -78,6 +81,24 @@ class Archive:
         restored = self._read(placed.select("page_id", "url", "place.*"), "page_id long, url string, payload binary")
         return restored.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
+    def losses(self) -> DataFrame:
+        """The `record_id`, `page_id` and `url` of the pages to archive again, each with its `problem`.
+
+        Every frame is unpacked and checked. A page is lost with its own record, or with the response that it revisits.
+        A bundle that is missing or has no valid seek table loses all its records. A sound archive gives no rows.
+        """
+        place, tasks = ["bundle", "frame"], int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        frames = self.index.select(place).distinct().repartition(tasks, "bundle").sortWithinPartitions(place)
+        broken = materialize(_mapped(frames, partial(_faults, self.folder), "bundle string, frame int, problem string"))
+        responses = self.index.where("record_id = payload_record").join(broken, place)
+        payloads = materialize(responses.groupBy("payload_record").agg(F.min("problem").alias("inherited")))
+        return (
+            salted_join(self.index, payloads, ["payload_record"], "left")
+            .join(broken, place, "left")
+            .select("record_id", "page_id", "url", F.coalesce("problem", "inherited").alias("problem"))
+            .where(F.isnotnull("problem"))
+        )
+
     def _read(self, entries: DataFrame, schema: str) -> DataFrame:
         """Entries of one frame lie together, and those of a payload that many pages share are cut by page."""
         order = ["bundle", "frame", "offset", "page_id"]
@@ -107,6 +128,21 @@ def write_archive(
     return Archive(spark, folder)
 
 
+def rebuild_index(spark: SparkSession, folder: str) -> Archive:
+    """Index the `bundles` of a folder that has no `index`, from their seek tables and records alone.
+
+    A record is listed once, however many bundles or identical rows hold it, and under its URL as the record spells
+    it. No bundles give an empty archive. A damaged one fails the job, and so does an index that is already there.
+    """
+    folder, tasks = files.qualified(spark, str(folder)), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = spark.read.load(f"{folder}/bundles", "binaryFile", pathGlobFilter="*.warc.zst")
+    bundles = listed.select(F.substring_index("path", "/", -1).alias("bundle")).repartition(tasks)
+    entries = _mapped(bundles, partial(_entries, folder), INDEX)
+    index = first_per_group(entries, ["record_id"], ["bundle", "frame", "offset"])
+    index.write.options(**files.MARK_WHEN_FINISHED).parquet(f"{folder}/index")
+    return Archive(spark, folder)
+
+
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Equal payloads are found by SHA-256, since different pages can be made to share the SHA-1 that records state."""
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -176,6 +212,32 @@ def _scan(folder: str, payloads: bool, bundles: Iterable[dict]) -> Iterator[dict
                     yield (record if payloads else record._replace(payload=None))._asdict()
 
 
+def _entries(folder: str, bundles: Iterable[dict]) -> Iterator[dict]:
+    for row in bundles:
+        with _opened(folder, row["bundle"]) as reader:
+            for number in range(reader.frames):
+                for record, span in warc.located_records(reader.frame(number)):
+                    place = row | {"frame": number, "offset": span.start, "length": len(span)}
+                    named = {"record_id": record.record_id, "page_id": record.page_id, "url": record.url}
+                    yield place | named | {"payload_record": record.refers_to_record or record.record_id}
+
+
+def _faults(folder: str, frames: Iterable[dict]) -> Iterator[dict]:
+    """The sorted frames that cannot be read. A file system that merely fails to answer fails the task instead."""
+    for bundle, in_bundle in groupby(frames, itemgetter("bundle")):
+        try:
+            with _opened(folder, bundle) as reader:
+                for row in in_bundle:
+                    try:
+                        reader.frame(row["frame"])
+                    except DamagedArchive as error:
+                        yield row | {"problem": f"bundle {bundle} is damaged: {error}"}
+        except DamagedArchive as error:
+            yield from [row | {"problem": str(error)} for row in in_bundle]
+        except FileNotFoundError:
+            yield from [row | {"problem": f"bundle {bundle} is missing"} for row in in_bundle]
+
+
 def _seek(folder: str, entries: Iterable[dict]) -> Iterator[dict]:
     """Each sorted entry, filled up with the fields of the record at its place."""
     for bundle, in_bundle in groupby(entries, itemgetter("bundle")):

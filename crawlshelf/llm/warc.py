@@ -63,6 +63,11 @@ def formatted(record: Record, date: str) -> bytes:
 
 def records_in(data: bytes, start: int = 0) -> Iterator[Record]:
     """The records from an offset on. A response's payload is checked against its stated size and digest."""
+    return (record for record, _ in located_records(data, start))
+
+
+def located_records(data: bytes, start: int = 0) -> Iterator[tuple[Record, range]]:
+    """Each of the `records_in` the data, with the offsets of its bytes."""
     while start < len(data):
         if not data.startswith(VERSION.encode(), start):
             raise DamagedArchive(f"no record begins at offset {start}")
@@ -86,7 +91,7 @@ def records_in(data: bytes, start: int = 0) -> Iterator[Record]:
             found = len(record.payload), base32(hashlib.sha1(record.payload).digest())
             if found != (record.payload_bytes, record.payload_digest):
                 raise DamagedArchive(f"the payload of {record.record_id} does not match its digest")
-        yield record
+        yield record, range(start, stop + len(_BREAK))
         start = stop + len(_BREAK)
 
 
