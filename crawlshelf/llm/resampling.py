@@ -3,16 +3,20 @@
 Corpus and target are each a distribution over buckets of hashed n-grams. A document weighs the log ratio of the two,
 summed over its features. Adding Gumbel noise and taking the highest scores draws without replacement, in proportion
 to that ratio. All logarithms are whole thousandths, so no sum depends on the order of its terms.
+
+A model keeps the exact totals of its buckets. So it can be stored, take in further documents and be aimed at another
+target, all without counting the corpus again.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlshelf.functions.columns import unpacked
@@ -20,6 +24,7 @@ from crawlshelf.llm.batches import by_portion, offsets_of, portions, sums
 from crawlshelf.llm.hashed_grams import GramHasher, HeadSize, fit_hasher
 from crawlshelf.operators.running import ordered, position
 from crawlshelf.sources.scratch import materialize
+from crawlshelf.sources.table import Table
 
 LOG_SCALE = 1000
 # A quantile's rank is off by one part in this many at most.
@@ -29,21 +34,36 @@ _ACCURACY = 1000
 @dataclass(frozen=True)
 class ImportanceModel:
     hasher: Broadcast[GramHasher]
-    gains: np.ndarray
-    """For each bucket, the log of its smoothed share in the target over that in the corpus, rounded down."""
+    corpus_totals: np.ndarray
+    target_totals: np.ndarray
+
+    @cached_property
+    def gains(self) -> np.ndarray:
+        """For each bucket, the log of its smoothed share in the target over that in the corpus, rounded down."""
+        found, wanted = self.corpus_totals + 1, self.target_totals + 1
+        ratios = wanted * float(found.sum()) / (found * float(wanted.sum()))
+        return np.floor(LOG_SCALE * np.log(ratios)).astype(np.int64)
+
+    def with_documents(self, docs: DataFrame) -> Self:
+        """The model of the corpus plus these rows. Only they are read, and a row that it holds already counts again."""
+        return replace(self, corpus_totals=self.corpus_totals + bucket_totals(docs, self.hasher))
+
+    def aimed_at(self, target: DataFrame) -> Self:
+        """The model of the same corpus for another target. Only that is read."""
+        return replace(self, target_totals=bucket_totals(target, self.hasher))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the totals as the next version of a table with one row per bucket, for `load_importance`."""
+        totals = {"bucket": np.arange(len(self.gains)), "corpus": self.corpus_totals, "target": self.target_totals}
+        rows = spark.createDataFrame(pa.table(totals)).withColumn("order", F.lit(self.hasher.value.order))
+        Table(spark, str(path)).replace(rows)
 
     def weigh(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, and the `n_words`, `n_features` and `weight` of its whole `text`; 0 without words."""
-        weighed = by_portion(self._weigh, "text", "n_words long, n_features long, weight long")
+        weigh = partial(_weigh, self.hasher, self.gains)
+        weighed = by_portion(weigh, "text", "n_words long, n_features long, weight long")
         return docs.select("doc_id", weighed.alias("weighed")).select("doc_id", "weighed.*")
 
-    def _weigh(self, texts: pa.Array) -> pa.Array:
-        counts, weights = [], np.zeros(len(texts), np.int64)
-        for buckets, per_text in self.hasher.value.features(texts):
-            counts.append(per_text)
-            weights += sums(self.gains.take(buckets), offsets_of(per_text))
-        return pa.StructArray.from_arrays([counts[0], sum(counts), weights], ["n_words", "n_features", "weight"])
-
 
 def fit_importance(
     docs: DataFrame, target: DataFrame, order: int = 3, buckets: int = 10_000, head: HeadSize = HeadSize()
@@ -55,9 +75,14 @@ def fit_importance(
     if order < 1 or buckets < 1:
         raise ValueError("order and buckets must be at least 1")
     hasher = docs.sparkSession.sparkContext.broadcast(fit_hasher(docs, order, buckets, head))
-    found, wanted = (bucket_totals(texts, hasher) + 1 for texts in (docs, target))
-    ratios = wanted * float(found.sum()) / (found * float(wanted.sum()))
-    return ImportanceModel(hasher, np.floor(LOG_SCALE * np.log(ratios)).astype(np.int64))
+    return ImportanceModel(hasher, bucket_totals(docs, hasher), bucket_totals(target, hasher))
+
+
+def load_importance(path: str, docs: DataFrame, head: HeadSize = HeadSize()) -> ImportanceModel:
+    """The model last saved at `path`. `docs` are the texts to come: they choose the head and change no result."""
+    stored = Table(docs.sparkSession, str(path)).read().toArrow().sort_by("bucket")
+    hasher = docs.sparkSession.sparkContext.broadcast(fit_hasher(docs, stored["order"][0].as_py(), len(stored), head))
+    return ImportanceModel(hasher, stored["corpus"].to_numpy(), stored["target"].to_numpy())
 
 
 def bucket_totals(docs: DataFrame, hasher: Broadcast[GramHasher]) -> np.ndarray:
@@ -95,6 +120,14 @@ def _gumbel_noise(seed: int) -> Column:
     return F.floor(-LOG_SCALE * F.ln(-F.ln(uniform)))
 
 
+def _weigh(hasher: Broadcast[GramHasher], gains: np.ndarray, texts: pa.Array) -> pa.Array:
+    counts, weights = [], np.zeros(len(texts), np.int64)
+    for buckets, per_text in hasher.value.features(texts):
+        counts.append(per_text)
+        weights += sums(gains.take(buckets), offsets_of(per_text))
+    return pa.StructArray.from_arrays([counts[0], sum(counts), weights], ["n_words", "n_features", "weight"])
+
+
 def _count_buckets(hasher: Broadcast[GramHasher], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(hasher.value.buckets, np.int64)
     for batch in batches:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from crawlshelf.llm import hashed_grams
 from crawlshelf.llm.hashed_grams import HeadSize, continued, fit_hasher
 from crawlshelf.llm.jobs import importance_resampling
-from crawlshelf.llm.resampling import draw, fit_importance
+from crawlshelf.llm.resampling import draw, fit_importance, load_importance
 from tests.llm.corpus import annotated, cluttered, frame, prose, stored
 
 SHOWN = ("doc_id", "n_features", "weight", "score", "rank")
@@ -87,6 +87,14 @@ def test_equal_scores_go_to_the_smaller_id_and_a_row_without_one_is_never_drawn(
     assert Counter((row.score, row.place) for row in drawn) == {(0, "clutter"): 59, (None, "clutter"): 1}
 
 
+def test_a_stored_model_takes_in_new_documents_and_a_new_target_as_if_fitted_afresh(spark, tmp_path):
+    docs, targets = list(enumerate([None, *(prose(seed % 30, 25) for seed in range(60))])), [prose(3, 25), prose(4, 9)]
+    earlier, later = frame(spark, docs[:40]), frame(spark, docs[40:])
+    fit_importance(earlier, frame(spark, [(0, prose(1, 25))])).save(spark, tmp_path)
+    model = load_importance(tmp_path, later).with_documents(later).aimed_at(frame(spark, enumerate(targets)))
+    assert Counter(draw(model.weigh(frame(spark, docs))).select(*SHOWN).collect()) == plain_resampling(docs, targets)
+
+
 def test_empty_tables(spark):
     docs, nothing = [(1, "a b a")], frame(spark, [])
     assert draw(fit_importance(nothing, frame(spark, docs)).weigh(nothing)).isEmpty()
