@@ -31,6 +31,7 @@ class BucketedTable(Table):
             return narrow(self.spark.table(name))
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
+        self.catch_up()
         return self._write_buckets(rows, "full", int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def _merge_if_due(self) -> None:

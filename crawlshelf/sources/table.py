@@ -66,9 +66,10 @@ class Table:
         return bool(self.versions)
 
     def catch_up(self) -> None:
-        """Take in the versions that other jobs have finished since the table was opened."""
-        while newer := self._finished(f"{self._next_number():09d}.*"):
-            self.versions += newer
+        """Take in the versions that other jobs have finished meanwhile, without opening the folders of older ones."""
+        known = f"{self._last_number():09d}"
+        greater = (f"{known[:place]}[{int(digit) + 1}-9]" for place, digit in enumerate(known) if digit != "9")
+        self.versions += self._finished(f"{{{','.join(greater)}}}*")
 
     def live(self) -> list[Version]:
         live: list[Version] = []
@@ -143,7 +144,7 @@ class Table:
 
     def commit(self, write: Callable[[str], None], extent: str = "full", label: str = "") -> Version:
         """Have `write` fill and finish the folder of a new version."""
-        version = Version.at(f"{self.path}/version={self._next_number():09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
+        version = Version.at(f"{self.path}/version={self._last_number() + 1:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
         write(version.path)
         self.versions.append(version)
         return version
@@ -152,8 +153,8 @@ class Table:
         markers = files.glob(self.spark, f"{self.path}/version={names}/{files.MARKER}")
         return [Version.at(marker.rpartition("/")[0]) for marker in markers]
 
-    def _next_number(self) -> int:
-        return self.versions[-1].number + 1 if self.versions else 1
+    def _last_number(self) -> int:
+        return self.versions[-1].number if self.versions else 0
 
     def _write(self, rows: DataFrame, extent: str, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         self.schema = self.schema or rows.schema

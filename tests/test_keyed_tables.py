@@ -61,6 +61,18 @@ def test_a_table_that_is_kept_open_builds_on_what_another_job_published_meanwhil
     assert dict(Table(spark, str(tmp_path), key=["id"]).read().collect()) == {1: "batch", 2: "stream", 3: "batch"}
 
 
+def test_catching_up_finds_every_later_version_across_gaps_and_skips_unfinished_ones(spark, tmp_path):
+    table, finished = Table(spark, str(tmp_path)), []
+    (tmp_path / "version=000000500.delta..unfinished").mkdir()
+    for numbers in ([], [1], [9], [10, 19], [], [99, 100, 101, 2000]):
+        for number in numbers:
+            (folder := tmp_path / f"version={number:09d}.delta..token").mkdir()
+            (folder / "_SUCCESS").touch()
+        finished += numbers
+        table.catch_up()
+        assert [version.number for version in table.versions] == finished
+
+
 def test_deltas_that_rival_the_bulk_replace_it(spark, tmp_path):
     table, last = Table(spark, str(tmp_path), key=["id"]), MAX_LIVE_VERSIONS
     for write in range(last + 1):
