@@ -144,7 +144,8 @@ class Table:
 
     def commit(self, write: Callable[[str], None], extent: str = "full", label: str = "") -> Version:
         """Have `write` fill and finish the folder of a new version."""
-        version = Version.at(f"{self.path}/version={self._last_number() + 1:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
+        number = self._last_number() + 1
+        version = Version.at(f"{self.path}/version={number:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
         write(version.path)
         self.versions.append(version)
         return version
