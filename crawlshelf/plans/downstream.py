@@ -45,6 +45,6 @@ def document_store_export(spark: SparkSession, input_dir: str, output_dir: str |
     """
     output = Output(spark, output_dir)
     changes = keyed_changes(output, Source(spark, input_dir).read("book_records"))
-    writer = documents.update_documents(merge.net_settings(changes)).write.options(**files.MARK_WHEN_FINISHED)
+    writer = documents.update_documents(merge.net_settings(changes)).write.options(**files.LEAVE_UNMARKED)
     export = output.table("book_updates").commit(writer.text)
     return documents.described(spark.read.text(export.path).toDF("document"))

@@ -49,7 +49,8 @@ def record_feed_upsert(spark: SparkSession, input_dir: str, output_dir: str | No
     source, output = Source(spark, input_dir), Output(spark, output_dir)
     parsed = materialize(records.parse_pages(source.read("crawl_pages").where("kind = 'detail'")))
     harvested, table = records.harvest(parsed, source.read("fetch_log")), output.table("book_records", feed.FEED)
-    table.append(feed.additions(table.read(), source.read("book_records", schema=feed.FEED), harvested))
+    additions = feed.additions(table.read(), source.read("book_records", schema=feed.FEED), harvested)
+    table.append(additions, after=table.last_number())
     return feed.outcomes(table.read(), _upsert_records(source, output, table.read()))
 
 

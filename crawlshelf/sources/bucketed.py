@@ -30,22 +30,16 @@ class BucketedTable(Table):
             self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION {folders!r}")
             return narrow(self.spark.table(name))
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        self.catch_up()
-        return self._write_buckets(rows, "full", int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-
     def _merge_if_due(self) -> None:
         if len(live := self.live()) >= MAX_LIVE_VERSIONS:
             merged = live[merge_start([files.size_in_bytes(self.spark, version.path) for version in live]) :]
             self._write(self.rows_of(merged), f"from{merged[0].first}")
 
     def _write(self, rows: DataFrame, extent: str, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        buckets = self._buckets() or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._write_buckets(rows, extent, buckets)
-
-    def _write_buckets(self, rows: DataFrame, extent: str, buckets: int) -> DataFrame:
+        kept = None if extent == "full" else self._buckets()
+        buckets = kept or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = rows.repartition(buckets, self.column)
-        writer = dealt.write.bucketBy(buckets, self.column).options(**files.MARK_WHEN_FINISHED)
+        writer = dealt.write.bucketBy(buckets, self.column).options(**files.LEAVE_UNMARKED)
 
         def write(folder: str) -> None:
             with self._catalog_entry() as name:

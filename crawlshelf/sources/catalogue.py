@@ -1,9 +1,12 @@
 """Publishing the catalogue, which always has unique keys and lies in key order."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlshelf.operators import keys, merge, records
+from crawlshelf.sources.claims import ConcurrentWrite, retried
 from crawlshelf.sources.folders import Output, Source
 
 
@@ -37,12 +40,16 @@ class CatalogueSink:
     """Commits batch after batch to `book_catalogue`, at a cost that follows the batch.
 
     A batch reads the files that can hold its books and appends those books. `batch_merge_counts` tells what it did to
-    them, and what it read and wrote.
+    them, and what it read and wrote. Several sinks may share a catalogue: a batch that another one overtakes is merged
+    again, into the books as they are then.
     """
 
     def __init__(self, source: Source, output: Output):
-        if not output.table("book_catalogue").exists():
-            publish_catalogue(output, current_catalogue(source, output))
+        if not (table := output.table("book_catalogue")).exists():
+            keys.require_unique(books := source.read("book_catalogue", schema=merge.VERSIONED_BOOK))
+            # Of sinks that start together, the first brings in the stored books.
+            with suppress(ConcurrentWrite):
+                table.replace(keys.in_key_order(books), after=0)
         schema = f"{merge.VERSIONED_BOOK}, changed_fields string, effect string, batch string"
         self.books, self.counts = output.table("book_catalogue", schema), output.table("batch_merge_counts")
 
@@ -53,8 +60,12 @@ class CatalogueSink:
         """Merge `net_settings` in, unless that was done under this label. Returns the batch's books after it."""
         if self.counts.labelled(label):
             return self.books.rows_of(self.books.labelled(label))
+        return retried(lambda: self._merge(net, label))
+
+    def _merge(self, net: DataFrame, label: str) -> DataFrame:
         stored, versions_before = self.books.look_up(net.select("book_id")), len(self.books.versions)
-        merged = self.books.append(merge.upsert_versioned(stored.rows, net).withColumn("batch", F.lit(label)), label)
+        books = merge.upsert_versioned(stored.rows, net).withColumn("batch", F.lit(label))
+        merged = self.books.append(books, label, after=self.books.last_number())
         compacted = self.books.versions[versions_before:-1]
         work = {
             "files_opened": F.lit(stored.files_opened),

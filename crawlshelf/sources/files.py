@@ -1,10 +1,12 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark puts this file into a folder once all its data is there, if the writer has these options.
 MARKER = "_SUCCESS"
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+LEAVE_UNMARKED = dict.fromkeys(MARK_WHEN_FINISHED, "false")
 # Without this option, a stream silently skips a file that is a week older than the newest it has seen.
 OF_ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -39,6 +41,29 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in a folder; nothing if it is missing."""
+    system, location = _locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else ()
+    return sorted(status.getPath().getName() for status in listed)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless it is there or another job makes it at the same moment."""
+    system, location = _locate(spark, path)
+    try:
+        system.createNewFile(location)
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Like the shell's `mv`, this moves into a target that is a folder."""
+    system, location = _locate(spark, path)
+    system.rename(location, _locate(spark, target)[1])
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

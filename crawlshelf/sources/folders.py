@@ -70,10 +70,14 @@ class Source:
 
 
 class Output:
-    """A folder of published tables. Without a path it is a new folder on shared storage."""
+    """A folder of published tables. Without a path it is a new folder on shared storage.
+
+    Publishing or extending a table that was read as `current` raises ConcurrentWrite if it has changed since.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark, self.path = spark, str(path or unused_path(spark, "output"))
+        self._read_at: dict[str, int] = {}
         log.info("publishing to %s", self.path)
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
@@ -81,17 +85,19 @@ class Output:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back."""
-        return self.table(name, rows.schema).replace(rows, partition_by=partition_by)
+        after = self._read_at.pop(name, None)
+        return self.table(name, rows.schema).replace(rows, partition_by=partition_by, after=after)
 
     def current(self, name: str, source: Source, schema: str | None = None) -> DataFrame:
         """A table that runs carry forward: as last published here, or else as `source` holds it."""
         table = self.table(name, schema)
+        self._read_at[name] = table.last_number()
         return table.read() if table.exists() else source.read(name, schema=schema)
 
     def extend(self, name: str, source: Source, rows: DataFrame) -> None:
         """Add rows to the `current` table. Only the first run copies what `source` holds."""
-        table = self.table(name)
-        table.append(rows if table.exists() else source.read(name).unionByName(rows))
+        table, after = self.table(name), self._read_at.pop(name, None)
+        table.append(rows if table.exists() else source.read(name).unionByName(rows), after=after)
 
     def store_model(self, name: str, model: PipelineModel) -> str:
         """Save a model beside its earlier versions, in a folder named for the time, and return that folder."""

@@ -1,9 +1,9 @@
 """Output tables that readers never see half written.
 
-Every write goes to a new Parquet folder, `version=<number>.<extent>.<label>.<token>`, and counts once Spark has put
-`_SUCCESS` there. The extent says which earlier versions it replaces: all (`full`), none (`delta`) or those from a
-number on (`from<number>`). Nothing is renamed, overwritten or deleted, so a failed run leaves the table as it was,
-on object stores too. Writers may take turns, but a table has one at a time.
+Every write goes to a new Parquet folder, `version=<number>.<extent>.<label>.<token>`, and counts once `_SUCCESS` is
+there. The extent says which earlier versions it replaces: all (`full`), none (`delta`) or those from a number on
+(`from<number>`). No version is renamed, overwritten or deleted, so a failed run leaves the table as it was, on object
+stores too. Jobs that write at the same time take turns by their `claims`.
 """
 
 import uuid
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from crawlshelf.operators.sieve import sieved
 from crawlshelf.operators.skew import salted_join
-from crawlshelf.sources import files
+from crawlshelf.sources import claims, files
 from crawlshelf.sources.key_ranges import cover, ranges_of
 from crawlshelf.sources.scratch import materialize
 
@@ -65,9 +65,12 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions)
 
+    def last_number(self) -> int:
+        return self.versions[-1].number if self.versions else 0
+
     def catch_up(self) -> None:
         """Take in the versions that other jobs have finished meanwhile, without opening the folders of older ones."""
-        known = f"{self._last_number():09d}"
+        known = f"{self.last_number():09d}"
         greater = (f"{known[:place]}[{int(digit) + 1}-9]" for place, digit in enumerate(known) if digit != "9")
         self.versions += self._finished(f"{{{','.join(greater)}}}*")
 
@@ -130,36 +133,53 @@ class Table:
     def in_key_order(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.key).sortWithinPartitions(self.key)
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table and return them as read back. A label is written only once."""
-        self.catch_up()
-        return self._write(rows, "full", label, partition_by)
+    def replace(
+        self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = (), after: int | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table and return them as read back. `label` and `after` are those of `append`."""
+        return self._in_turn(lambda: self._write(rows, "full", label, partition_by), after)
 
-    def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add `rows` and return them as read back. A label is written only once, so replays are harmless."""
-        self.catch_up()
-        if not self.labelled(label):
-            self._merge_if_due()
-        return self._write(rows, "delta", label, partition_by)
+    def append(
+        self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = (), after: int | None = None
+    ) -> DataFrame:
+        """Add `rows` and return them as read back. A label is written only once, so replays are harmless.
+
+        Rows that were worked out from the table must come right `after` its `last_number` of that time. If another
+        job got in between, they would undo its changes, so ConcurrentWrite is raised instead.
+        """
+
+        def write() -> DataFrame:
+            if not self.labelled(label):
+                self._merge_if_due()
+            return self._write(rows, "delta", label, partition_by)
+
+        return self._in_turn(write, after)
 
     def commit(self, write: Callable[[str], None], extent: str = "full", label: str = "") -> Version:
-        """Have `write` fill and finish the folder of a new version."""
-        number = self._last_number() + 1
+        """Have `write` fill the folder of the next version and leave it unmarked. It counts if it wins its number."""
+        number = claims.next_number(self.spark, self.path, self.last_number())
         version = Version.at(f"{self.path}/version={number:09d}.{extent}.{label}.{uuid.uuid4().hex[:8]}")
         write(version.path)
+        claims.finish(self.spark, self.path, number, version.name)
         self.versions.append(version)
         return version
 
+    def _in_turn(self, write: Callable[[], DataFrame], after: int | None) -> DataFrame:
+        def attempt() -> DataFrame:
+            self.catch_up()
+            if after not in (None, self.last_number()):
+                raise claims.ConcurrentWrite(self.path)
+            return write()
+
+        return claims.retried(attempt) if after is None else attempt()
+
     def _finished(self, names: str) -> list[Version]:
         markers = files.glob(self.spark, f"{self.path}/version={names}/{files.MARKER}")
         return [Version.at(marker.rpartition("/")[0]) for marker in markers]
 
-    def _last_number(self) -> int:
-        return self.versions[-1].number if self.versions else 0
-
     def _write(self, rows: DataFrame, extent: str, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         self.schema = self.schema or rows.schema
-        writer = rows.write.options(**files.MARK_WHEN_FINISHED).partitionBy(*partition_by)
+        writer = rows.write.options(**files.LEAVE_UNMARKED).partitionBy(*partition_by)
         if self.key and self.spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0":
             writer = writer.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE)
         return self.rows_of(self.labelled(label) or [self.commit(writer.parquet, extent, label)])
