@@ -9,6 +9,7 @@ retreat can end in a match, the possessive `*+` finds the same matches and keeps
 """
 
 import math
+import string
 from dataclasses import replace
 from itertools import combinations, product
 
@@ -61,6 +62,21 @@ def with_flat_loops(node: Node, after: tuple[Node, ...] = ()) -> Node:
     return node
 
 
+def are_disjoint(one: OneOf, other: OneOf) -> bool:
+    return not _overlap(frozenset([one]), frozenset([other]))
+
+
+def holds_every_character(wanted: OneOf) -> bool:
+    """True of `(?s).` and of its other spellings, such as `[\\s\\S]`."""
+
+    def holds(characters: str) -> bool:
+        for written in wanted.written:
+            characters = regex.sub(f"{written}+", "", characters)
+        return not characters
+
+    return wanted == ANY or (holds(string.printable) and holds(_all_characters()))
+
+
 def _keeps_all(loop: Repeat, after: tuple[Node, ...]) -> bool:
     rest = list(in_line(Series(after)))
     if not loop.manner and all(isinstance(part, Repeat) and not part.least for part in rest):

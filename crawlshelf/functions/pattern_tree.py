@@ -28,11 +28,25 @@ BRACKETS = r"\[\^?+\]?+(?:\\.|\[:\^?[a-z]+:\]|[^\]\\])*+\]"
 _CHARACTER = r"\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[afnrt]|\\[^0-9A-Za-z]"
 # The classes that Perl and Java define alike.
 _NAMED = r"\\[dDsSwW]|\\[pP]\{(?:[LMNPSZ]|Cyrillic|Greek|Han|Hangul|Hiragana|Katakana|Latin)\}"
-_MEMBER = re.compile(rf"({_NAMED})(?!-.)|({_CHARACTER}|(?!\[:)[^\\])(?:-({_CHARACTER}|[^\\\[])|(?!-.))", re.DOTALL)
+# The classes that Java lacks or defines differently, with their members in its spelling.
+_SPELLED_OUT = {
+    "[:alnum:]": r"\p{IsAlphabetic}0-9",
+    "[:alpha:]": r"\p{IsAlphabetic}",
+    "[:blank:]": r"\t\p{Zs}",
+    "[:digit:]": "0-9",
+    "[:lower:]": r"\p{IsLowercase}",
+    "[:space:]": r"\s",
+    "[:upper:]": r"\p{IsUppercase}",
+    "[:word:]": r"\w",
+    "[:xdigit:]": "0-9A-Fa-f",
+    r"\h": r"\t\p{Zs}",
+}
+_CLASS = "|".join([_NAMED, *map(re.escape, _SPELLED_OUT)])
+_MEMBER = re.compile(rf"({_CLASS})(?!-.)|({_CHARACTER}|(?!\[:)[^\\])(?:-({_CHARACTER}|[^\\\[])|(?!-.))", re.DOTALL)
 _ATOM = re.compile(
     rf"""(?P<scope>\(\?(?P<on>[ims]*)(?:-(?P<off>[ims]+))?:) | (?P<special>\(\?(?:<?[=!]|>))
     | (?P<capture>\((?![?*]) | \(\?P?<(?P<name>\w+)>) | (?P<anchor>[\^$] | \\[AZb]) | (?P<dot>\.)
-    | (?P<set>{BRACKETS} | {_NAMED}) | (?P<character>{_CHARACTER} | [^\\()\[|*+?{{])""",
+    | (?P<set>{BRACKETS} | {_NAMED} | \\h) | (?P<character>{_CHARACTER} | [^\\()\[|*+?{{])""",
     re.DOTALL | re.VERBOSE,
 )
 _COUNT = re.compile(r"(?:(?P<sign>[*+?])|\{(?P<least>[0-9]*)(?:,(?P<most>[0-9]*))?\})(?P<manner>[?+]?)")
@@ -106,9 +120,13 @@ def tree_of(source: str, ignore_case: bool, groups_read: int) -> Node | None:
         return None
 
 
-def java_spelling(tree: Node) -> str | None:
-    """The pattern in Java's syntax, or None unless the JVM is sure to survive it and to find the same matches."""
-    return f"(?sU){_run_start(tree)}{_java(tree)}" if _frames(tree) <= MAX_FRAMES else None
+def suits_jvm(tree: Node) -> bool:
+    """Whether the JVM is sure to survive the pattern and to find the same matches."""
+    return _frames(tree) <= MAX_FRAMES
+
+
+def java_spelling(tree: Node) -> str:
+    return f"(?sU){_run_start(tree)}{_java(tree)}"
 
 
 def shortest(node: Node) -> int:
@@ -297,7 +315,7 @@ def _set(written: str, ignore_case: bool) -> OneOf:
             raise _Unusual
         (named, *ends), place = member.groups(), member.end()
         spelled = (_escaped(_character(end)) for end in ends if end)
-        members.append(named.replace("{", "{Is") if named else "-".join(spelled))
+        members.append(_SPELLED_OUT.get(named, named.replace("{", "{Is")) if named else "-".join(spelled))
     members += map(_escaped, _other_cases(written) if ignore_case else "")
     return OneOf(f"{opening}{''.join(members)}]", written=(f"(?i){written}" if ignore_case else written,))
 

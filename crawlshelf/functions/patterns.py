@@ -15,8 +15,17 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlshelf.functions.pattern_gaps import with_settled_landmarks
 from crawlshelf.functions.pattern_loops import with_flat_loops
-from crawlshelf.functions.pattern_tree import BRACKETS, Node, java_spelling, required_literals, shortest, tree_of
+from crawlshelf.functions.pattern_tree import (
+    BRACKETS,
+    Node,
+    java_spelling,
+    required_literals,
+    shortest,
+    suits_jvm,
+    tree_of,
+)
 
 # Quoted text, escapes and classes, inside which special characters mean themselves; groups; '$' and a plain brace.
 _PIECES = re.compile(
@@ -51,15 +60,17 @@ class Pattern:
     matcher: regex.Pattern
     tree: Node | None
 
-    def for_jvm(self, all_matches: bool = False) -> str | None:
+    def for_jvm(self, all_matches: bool = False, group_only: bool = False) -> str | None:
         """The pattern for Spark's functions, or None if it needs `matcher`.
 
         After an empty match the JVM skips a character, so it cannot list `all_matches` of a pattern that has one.
+        `group_only` is for callers that read just the first match's group and take an empty one for a miss.
         """
         if self.tree is None or (all_matches and not shortest(self.tree)):
             return None
         try:
-            return java_spelling(self.tree) or java_spelling(with_flat_loops(self.tree))
+            tree = self.tree if suits_jvm(self.tree) else with_flat_loops(self.tree)
+            return java_spelling(with_settled_landmarks(tree, group_only)) if suits_jvm(tree) else None
         except RecursionError:
             return None
 

@@ -128,7 +128,7 @@ def _first_groups(
     """For each rule the first group of its first match or of all, and the pages with what those columns need."""
     html, page, groups, left_over = F.col("html"), F.to_json(F.struct(*pages.drop("html").columns)), [], []
     for rule in rules:
-        if seconds is None and (java := rule.pattern.for_jvm(all_matches)):
+        if seconds is None and (java := rule.pattern.for_jvm(all_matches, group_only=not all_matches)):
             groups.append(F.call_function("regexp_extract_all" if all_matches else "regexp_extract", html, F.lit(java)))
             continue
         too_slow = F.concat(F.lit(f"rule {rule.rule_id} takes more than {seconds} seconds on page "), page)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 import regex
@@ -106,6 +107,53 @@ def test_loops_that_are_made_possessive_find_the_same_matches(spark):
     assert [case for got, case in zip(found, cases) if got != case[-1]] == []
 
 
+def random_landmarks(draw: random.Random) -> str:
+    """Landmarks, steady or not, with gaps between them and a group around any stretch of the two."""
+    marks = ["a", "b", "c", "ab", "😀", "[ab]", "a[^c]*c", "a+b", "b?c", "a+", "b??", "a*a", "(?:abc|b)", "(?>abc|b)"]
+    marks += ["", r"\b", "^", "$", "(?=a)", "b(?!c)", "(?<=a)b", "a{1,2}c", "a[ab]*?b"]
+    gaps = ["(?s:.)*?"] * 4 + ["(?s:.)+?", "(?s:.)*", "(?s:.)*+", r"[\s\S]*?", r"(?:.|\n){2,}?", ".*?", "[^c]*?"]
+    parts = [draw.choice(gaps if place % 2 else marks) for place in range(draw.choice([3, 5, 7]))]
+    start, stop = sorted(draw.sample(range(len(parts) + 1), 2))
+    return "".join([*parts[:start], "(", *parts[start:stop], ")", *parts[stop:]])
+
+
+def test_landmarks_that_are_settled_find_the_same_matches(spark):
+    draw, cases = random.Random(2), []
+    for _ in range(3000):
+        pattern = compile_pattern(written := random_landmarks(draw))
+        javas, compared = (pattern.for_jvm(), pattern.for_jvm(group_only=True)), None if pattern.for_jvm(True) else 1
+        for text in ("".join(draw.choices("aaabbbcc\n😀", k=draw.randrange(24))) for _ in range(15)):
+            cases.append((text, *javas, written, compared, [match[1] for match in pattern.matcher.finditer(text)]))
+
+    def groups(text, java, group_only):
+        return F.struct(F.regexp_extract_all(text, java, 1), F.call_function("regexp_extract", text, group_only))
+
+    texts, javas, group_javas, *_ = map(list, zip(*cases))
+    assert sum("(?>" in java and "(?>" not in written for _, java, _, written, *_ in cases) > 10_000
+    for (every, first), (*case, compared, expected) in zip(evaluate(spark, groups, texts, javas, group_javas), cases):
+        assert (every[:compared], first) == (expected[:compared], "".join(expected[:1])), case
+
+
+@pytest.mark.parametrize("group_only", [False, True])
+def test_a_page_of_unclosed_items_is_missed_in_one_pass(spark, group_only):
+    rules = [r"(?s)<li>(.*?)</li>", r"(?is)<li[^>]*>.*?<b>(.*?)</b>.*?</li>", r"<li>([\s\S]*)</li>", r"(?s)(<li>).*?x"]
+    javas = [compile_pattern(written).for_jvm(group_only=group_only) for written in rules]
+    pages, started = ["</li>" + "<li>an <b>entry</b> of a list" * 30_000] * len(rules), time.monotonic()
+    found = evaluate(spark, lambda page, java: F.call_function("regexp_extract", page, java), pages, javas)
+    # Running to the end of the page from every item would take minutes for each rule.
+    assert found == [""] * len(rules) and time.monotonic() - started < 30
+
+
+def test_posix_classes_hold_the_same_characters_in_the_jvm(spark):
+    names = ["alnum", "alpha", "blank", "digit", "lower", "space", "upper", "word", "xdigit"]
+    sets = [r"\h", r"\H", *(f"[{sign}[:{name}:]<]" for name in names for sign in ("", "^"))]
+    patterns = [compile_pattern(f"({written})") for written in [*sets, "(?i:[[:alnum:]])", "(?i:[^[:xdigit:]])"]]
+    text = "".join(map(chr, range(1, 0x250))) + "᠎ 　٣雾Ａ😀"
+    javas = [pattern.for_jvm() for pattern in patterns]
+    found = evaluate(spark, lambda text, java: F.regexp_extract_all(text, java, 1), [text] * len(javas), javas)
+    assert found == [pattern.matcher.findall(text) for pattern in patterns]
+
+
 def test_a_search_reads_no_group_and_so_may_repeat_its_first():
     assert compile_pattern("^(fog|lamp)+s", groups_read=0).for_jvm()
     assert not compile_pattern("^(fog|lamp)+s").for_jvm()
