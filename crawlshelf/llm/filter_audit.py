@@ -86,10 +86,37 @@ def audit_filters(
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each `part` of an audit, the `filter_order` of the least `cost`, beside the `worst_cost` of any order.
+
+    All orders keep the same documents, but a filter is paid for every document that reaches it. `costs` holds each
+    filter's price per document; one that it lacks is free. Of equal orders the first by alphabet is named.
+    """
+    price = F.coalesce(*(F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items()), F.lit(0.0))
+    paid = F.sort_array(F.collect_list(price * (F.col("kept") + F.col("removed"))))
+    # Adding an order's few steps from the smallest on gives equal orders exactly equal sums.
+    orders = audit.groupBy("part", "filter_order").agg(F.aggregate(paid, F.lit(0.0), lambda a, b: a + b).alias("cost"))
+    best, worst = F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst_cost")
+    return orders.groupBy("part").agg(best, worst).select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
+def filter_verdicts(signals: DataFrame, filters: Mapping[str, Column | str] = STANDARD_FILTERS) -> DataFrame:
+    """The documents behind an audit's numbers: each row's `doc_id` and `part`, and the filters that it `failed`.
+
+    `removed_by` is the first of them in the order of `filters`, and null for a row that is kept.
+    """
+    marks = F.array(*(F.when(_fails(condition), name) for name, condition in filters.items())).cast("array<string>")
+    judged = signals.select("doc_id", "part", F.array_compact(marks).alias("failed"))
+    return judged.withColumn("removed_by", F.get("failed", 0))
+
+
+def _fails(condition: Column | str) -> Column:
+    return is_true(F.expr(condition) if isinstance(condition, str) else condition)
+
+
 def _failure_sets(signals: DataFrame, labels: DataFrame, conditions: Sequence[Column | str]) -> DataFrame:
     """How many `documents`, `good` ones and `toxic` ones of each part have `failed` each set of filters, as bits."""
-    tests = (is_true(F.expr(condition) if isinstance(condition, str) else condition) for condition in conditions)
-    failed = sum(test.cast("int") * (1 << place) for place, test in enumerate(tests))
+    failed = sum(_fails(condition).cast("int") * (1 << place) for place, condition in enumerate(conditions))
     marks = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
     return (
         signals.select("doc_id", "part", failed.alias("failed"))

@@ -52,6 +52,16 @@ class ImportanceModel:
         """The model of the same corpus for another target. Only that is read."""
         return replace(self, target_totals=bucket_totals(target, self.hasher))
 
+    def divergence(self, selection: DataFrame | None = None) -> float:
+        """The Kullback-Leibler divergence of the target from the corpus, or from the texts of a `selection`, in nats.
+
+        A draw has worked if it comes out lower than a random selection of its size. Buckets are smoothed as for
+        `gains`, so an empty selection counts as an even one.
+        """
+        totals = self.corpus_totals if selection is None else bucket_totals(selection, self.hasher)
+        found, wanted = ((counts + 1) / (counts + 1).sum() for counts in (totals, self.target_totals))
+        return float(wanted @ np.log(wanted / found))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the totals as the next version of a table with one row per bucket, for `load_importance`."""
         totals = {"bucket": np.arange(len(self.gains)), "corpus": self.corpus_totals, "target": self.target_totals}

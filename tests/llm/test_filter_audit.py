@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crawlshelf.llm.filter_audit import audit_filters, document_signals
+from crawlshelf.llm.filter_audit import audit_filters, cheapest_orders, document_signals, filter_verdicts
 from crawlshelf.llm.jobs import filter_interactions
 from crawlshelf.llm.statements import FILTER_INTERACTIONS
 from crawlshelf.llm.transducer import Transducer, WordSpans
@@ -97,8 +97,33 @@ def test_own_filters_and_parts(spark):
         audit_filters(signals, labels, {"short": "words < 2"})
 
 
+def test_verdicts_name_the_documents_and_the_cheapest_order_beats_every_other_on_them(spark):
+    texts = [None, "a", "a#", "a b#", "a b#", "A B", "a b", "a c#"]
+    docs = [(number, text, "en") for number, text in enumerate(texts)] + [(None, "a b", None)]
+    filters = {"S": "words < 2", "X": "symbols > 0", "E": "is_copy", "C": "nullif(capitals, 0) > 0"}
+    signals, costs = document_signals(frame(spark, docs, DOCS)), {"S": 1, "X": 1.25, "E": 20}
+    verdicts = filter_verdicts(cluttered(signals, "failed removed_by"), filters).collect()
+    expected = dict(enumerate(["S", "S", "SX", "X", "XE", "C", "", "X"])) | {None: ""}
+    assert {row.doc_id: ("".join(row.failed), row.removed_by) for row in verdicts} == {
+        doc_id: (failed, failed[:1] or None) for doc_id, failed in expected.items()
+    }
+
+    def paid(order):
+        left, total = [row.failed for row in verdicts if row.part == "en"], 0
+        for name in order:
+            total += costs.get(name, 0) * len(left)
+            left = [failed for failed in left if name not in failed]
+        return total
+
+    orders = sorted((paid(order), "".join(order)) for order in permutations(filters))
+    found = cheapest_orders(audit_filters(signals, frame(spark, [], LABELS), filters), costs)
+    assert sorted(found.collect()) == [("", "CESX", 22.25, 22.25), ("en", orders[0][1], orders[0][0], orders[-1][0])]
+
+
 def test_no_documents_give_no_rows(spark):
-    assert audit_filters(document_signals(frame(spark, [], DOCS)), frame(spark, [(1, 1, 1)], LABELS)).isEmpty()
+    signals = document_signals(frame(spark, [], DOCS))
+    audit = audit_filters(signals, frame(spark, [(1, 1, 1)], LABELS))
+    assert audit.isEmpty() and cheapest_orders(audit, {}).isEmpty() and filter_verdicts(signals).isEmpty()
 
 
 def test_the_job_matches_its_statement(spark, sample_dir):

@@ -95,6 +95,22 @@ def test_a_stored_model_takes_in_new_documents_and_a_new_target_as_if_fitted_afr
     assert Counter(draw(model.weigh(frame(spark, docs))).select(*SHOWN).collect()) == plain_resampling(docs, targets)
 
 
+def test_a_draw_lies_nearer_to_the_target_than_the_corpus_or_other_documents_do(spark):
+    def plain_divergence(texts):
+        found, wanted = (Counter([*range(10_000), *sum(map(plain_buckets, side), [])]) for side in (texts, targets))
+        corpus, target = found.total(), wanted.total()
+        shares = ((wanted[n] / target, found[n] / corpus) for n in range(10_000))
+        return pytest.approx(sum(ours * math.log(ours / theirs) for ours, theirs in shares))
+
+    texts, targets = [prose(seed % 20, 200) for seed in range(100)], [prose(7, 200)] * 5
+    docs = frame(spark, enumerate(texts))
+    model = fit_importance(docs, frame(spark, enumerate(targets)))
+    drawn = model.divergence(docs.join(draw(model.weigh(docs)).where("rank > 0"), "doc_id"))
+    assert drawn == plain_divergence(targets) and model.divergence() == plain_divergence(texts)
+    assert model.divergence(docs.limit(0)) == plain_divergence([])
+    assert drawn < min(model.divergence(), model.divergence(docs.where("doc_id < 5")))
+
+
 def test_empty_tables(spark):
     docs, nothing = [(1, "a b a")], frame(spark, [])
     assert draw(fit_importance(nothing, frame(spark, docs)).weigh(nothing)).isEmpty()
