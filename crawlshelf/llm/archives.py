@@ -14,16 +14,17 @@ others can still be fetched. Since bundles describe themselves, `rebuild_index`
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +33,7 @@ from pyspark.sql.types import StructType
 from crawlshelf.llm import warc
 from crawlshelf.llm.batches import PORTION_BYTES
 from crawlshelf.llm.seekable import DamagedArchive, SeekableReader, SeekableWriter
+from crawlshelf.operators.picking import split_by_ids
 from crawlshelf.operators.skew import counted_join, first_per_group, salted_join
 from crawlshelf.sources import files
 from crawlshelf.sources.scratch import materialize
@@ -122,8 +124,12 @@ def write_archive(
     """
     spark = pages.sparkSession
     folder = files.qualified(spark, str(folder))
+    if files.exists(spark, f"{folder}/index"):
+        raise FileExistsError(f"an archive already exists in {folder}")
     stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    index = _mapped(_planned_records(pages, min_revisit_bytes), partial(_pack, folder, stamp, packing), INDEX)
+    pack = partial(_pack, folder, stamp, packing)
+    *earlier, last = (_mapped(part, pack, INDEX) for part in _planned_records(pages, min_revisit_bytes))
+    index = reduce(DataFrame.union, map(materialize, earlier), last)
     index.write.options(**files.MARK_WHEN_FINISHED).parquet(f"{folder}/index")
     return Archive(spark, folder)
 
@@ -143,26 +149,55 @@ def rebuild_index(spark: SparkSession, folder: str) -> Archive:
     return Archive(spark, folder)
 
 
-def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Equal payloads are found by SHA-256, since different pages can be made to share the SHA-1 that records state."""
+def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> list[DataFrame]:
+    """The records to write, in parts to be used one after the other.
+
+    Bitmaps of ids take the revisits out of the scan, so a payload goes from its file to its bundle within one task.
+    Only revisits that their id does not single out, because it is null or a response has it too, need a join.
+    """
+    scan = _as_scan(pages.select(F.col("page_id").cast("long"), "url", "html"))
+    outlines = materialize(_described(scan).drop("payload"))
+    revisits = materialize(_revisits(outlines.where(F.col("payload_bytes") >= min_revisit_bytes)))
+    in_all, revisiting = (rows.groupBy("page_id").count() for rows in (outlines, revisits))
+    singled_out = materialize(in_all.join(revisiting, ["page_id", "count"]).select("page_id"))
+    parts = [_described(split.others) for split in split_by_ids(scan, singled_out)]
+
+    identity = F.struct("page_id", "content")
+    ambiguous = salted_join(revisits.select("page_id", "content", "record_id"), singled_out, ["page_id"], "left_anti")
+    if not ambiguous.isEmpty():
+        unwanted = materialize(ambiguous.select(identity.alias("revisit")).distinct())
+        parts = [part.join(unwanted, identity == F.col("revisit"), "left_anti") for part in parts]
+    added = [revisits.limit(0)] * (len(parts) - 1) + [revisits]
+    return [part.unionByName(rows, allowMissingColumns=True).drop("content") for part, rows in zip(parts, added)]
+
+
+def _as_scan(rows: DataFrame) -> DataFrame:
+    """The rows as they are if each comes from a file, and else as a stored table."""
+    with suppress(AnalysisException):
+        if rows.inputFiles() and rows.where(F.isnull("_metadata.file_path")).isEmpty():
+            return rows
+    return materialize(rows)
+
+
+def _described(pages: DataFrame) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    described = (
-        pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
+    return (
+        pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload)
         .withColumn("content", F.unhex(F.sha2("payload", 256)))
         .withColumn("record_id", _record_id())
         .withColumns({"payload_bytes": F.length("payload").cast("long"), "sha1": F.unhex(F.sha1("payload"))})
     )
-    outlines = materialize(described.where(F.col("payload_bytes") >= min_revisit_bytes).drop("payload"))
+
+
+def _revisits(outlines: DataFrame) -> DataFrame:
+    """Equal payloads are found by SHA-256, since different pages can be made to share the SHA-1 that records state."""
     holder = F.max(F.struct("page_id", "record_id")).alias("holder")
     shared = materialize(outlines.groupBy("content").agg(holder, F.count("*").alias("count")).where("count > 1"))
-    revisits = materialize(
+    return (
         counted_join(outlines, shared, ["content"])
         .where("NOT page_id <=> holder.page_id")
         .selectExpr(*outlines.columns, "holder.page_id AS refers_to", "holder.record_id AS refers_to_record")
     )
-    identity = F.struct("page_id", "content")
-    responses = described.join(revisits.select(identity.alias("revisit")), identity == F.col("revisit"), "left_anti")
-    return responses.unionByName(revisits, allowMissingColumns=True).drop("content")
 
 
 def _record_id() -> Column:
