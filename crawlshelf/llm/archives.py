@@ -174,7 +174,7 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> list[DataFrame
 def _as_scan(rows: DataFrame) -> DataFrame:
     """The rows as they are if each comes from a file, and else as a stored table."""
     with suppress(AnalysisException):
-        if rows.inputFiles() and rows.where(F.isnull("_metadata.file_path")).isEmpty():
+        if rows.inputFiles() and rows.select("_metadata.file_path").where("file_path IS NULL").isEmpty():
             return rows
     return materialize(rows)
 
